@@ -18,7 +18,9 @@ def author_name() -> Column:
 def author_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author's posts, reception and active days, and their share of the site's posts."""
     counters = ("views", "likes", "comments")
-    posts = read_current_posts(spark, data_dir, author_name(), "post_date", *counters).dropna(subset="author")
+    posts = read_current_posts(
+        spark, data_dir, author_name(), "post_date", *counters
+    ).dropna(subset="author")
     profiles = summarize(
         posts,
         ["site", "author"],
@@ -36,10 +38,14 @@ def author_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def author_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly cohorts: of the authors who first posted in a month, how many post months later."""
     month = F.trunc("post_date", "month").alias("month")
-    posts = read_current_posts(spark, data_dir, author_name(), month).dropna(subset=["author", "month"])
+    posts = read_current_posts(spark, data_dir, author_name(), month).dropna(
+        subset=["author", "month"]
+    )
     # An author's set of months, like a cohort's window below, is as short as the calendar.
     authors = summarize(posts, ["site", "dataset", "author"], months=F.collect_set("month"))
-    active = authors.select("dataset", F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
+    active = authors.select(
+        "dataset", F.array_min("months").alias("cohort"), F.explode("months").alias("month")
+    )
     months_later = F.months_between("month", "cohort").cast("int").alias("months_later")
     cohorts = summarize(active, ["dataset", "cohort", months_later], active_authors=F.count("*"))
     size = F.max("active_authors").over(Window.partitionBy("dataset", "cohort"))

@@ -11,16 +11,20 @@ from forumflow.datasets import QUESTIONS
 from forumflow.functions.dates import month_text, utc_date
 from forumflow.functions.text import has_text, or_empty, strip
 from forumflow.operators.keyed import lookup, named, summarize, total, with_subtotals
-from forumflow.operators.ordered import by_number, by_ranges, with_row_number, with_running_sum
+from forumflow.operators.ordered import by_number, by_sorting, with_row_number, with_running_sum
 from forumflow.operators.posts import COUNTERS, read_current_posts
 from forumflow.sources.storage import stage
 
 
 def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """New posts per site, dataset and day of publication, without gaps and with a 7-day total."""
-    posts = read_current_posts(spark, data_dir, "post_date", "views", "comments").dropna(subset="post_date")
+    posts = read_current_posts(
+        spark, data_dir, "post_date", "views", "comments"
+    ).dropna(subset="post_date")
     counts = {"posts": F.count("*"), "views": total("views"), "comments": total("comments")}
-    active = summarize(posts, ["site", "dataset", F.col("post_date").alias("active_date")], **counts)
+    active = summarize(
+        posts, ["site", "dataset", F.col("post_date").alias("active_date")], **counts
+    )
 
     # One row per day, so even the largest site's window is as short as the calendar.
     series = Window.partitionBy("site", "dataset")
@@ -29,9 +33,14 @@ def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     days = spans.withColumn("post_date", F.explode(F.sequence("active_date", "until")))
     is_active = F.col("post_date") == F.col("active_date")
     filled = days.select(
-        "site", "dataset", "post_date", *[F.when(is_active, F.col(c)).otherwise(0).alias(c) for c in counts]
+        "site",
+        "dataset",
+        "post_date",
+        *[F.when(is_active, F.col(c)).otherwise(0).alias(c) for c in counts],
+    )
+    return filled.withColumn(
+        "posts_7d", F.sum("posts").over(series.orderBy("post_date").rowsBetween(-6, 0))
     )
-    return filled.withColumn("posts_7d", F.sum("posts").over(series.orderBy("post_date").rowsBetween(-6, 0)))
 
 
 def engagement_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,25 +52,43 @@ def engagement_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         data_dir,
         *COUNTERS,
-        *named(category=or_empty(strip("category")), post_month=month_text("post_date"), filled=has_text("content")),
+        *named(
+            category=or_empty(strip("category")),
+            post_month=month_text("post_date"),
+            filled=has_text("content"),
+        ),
     ).dropna(subset="post_month")
     levels = ["dataset", "category", "post_month"]
     group = ["depth", *levels]
-    measures = {"posts": F.count("*"), "with_content": F.count_if("filled"), **{c: total(c) for c in COUNTERS}}
+    measures = {
+        "posts": F.count("*"),
+        "with_content": F.count_if("filled"),
+        **{c: total(c) for c in COUNTERS},
+    }
     sums = {name: F.sum(name) for name in measures}
 
     finest = summarize(posts, [*levels, F.col("views").alias("value")], **measures)
-    histogram = stage(summarize(with_subtotals(finest, levels), [*group, "value"], **sums), "histogram")
+    histogram = stage(
+        summarize(with_subtotals(finest, levels), [*group, "value"], **sums), "histogram"
+    )
     medians = histogram_medians(histogram.dropna(subset="value"), group, "value", "posts")
-    return summarize(histogram, group, **sums).join(medians, group, "left").withColumnRenamed("median", "median_views")
+    return (
+        summarize(histogram, group, **sums)
+        .join(medians, group, "left")
+        .withColumnRenamed("median", "median_views")
+    )
 
 
-def histogram_medians(histogram: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:
+def histogram_medians(
+    histogram: DataFrame, keys: Sequence[str], value: str, count: str
+) -> DataFrame:
     """The exact ``median`` of each group, from how often each of its integer values occurs.
 
     Spark's exact percentile would hold all of a group's distinct values in one task's memory.
     """
-    ranked = with_running_sum(histogram.select(*keys, value, count), by_number(keys, value), "last", F.col(count))
+    ranked = with_running_sum(
+        histogram.select(*keys, value, count), by_number(keys, value), "last", F.col(count)
+    )
     sizes = summarize(histogram, keys, size=F.sum(count))
     last, size = F.col("last"), F.col("size")
     is_middle = (2 * (last - F.col(count)) <= size) & (2 * last >= size)
@@ -75,7 +102,9 @@ def top_posts(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame
     posts = posts.dropna(subset=["post_month", "views"])
     group = ["site", "dataset", "post_month"]
     # Spark applies the limit on the place before the shuffle too: each task sends only its best.
-    ranking = Window.partitionBy(*group).orderBy(F.desc("views"), F.zeroifnull("likes").desc(), "post_id")
+    ranking = Window.partitionBy(*group).orderBy(
+        F.desc("views"), F.zeroifnull("likes").desc(), "post_id"
+    )
     best = posts.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)
     share = F.try_divide("views", "all_views").alias("view_share")
     return best.join(summarize(posts, group, all_views=F.sum("views")), group).select(
@@ -86,12 +115,15 @@ def top_posts(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame
 def unanswered_questions(spark: SparkSession, data_dir: str, min_days: int = 7) -> DataFrame:
     """The questions that had no answer ``min_days`` after they were asked, most viewed first."""
     days_open = F.date_diff(utc_date("crawled_at"), "post_date").alias("days_open")
-    posts = read_current_posts(spark, data_dir, "title", "post_date", "views", "comments", days_open)
+    posts = read_current_posts(
+        spark, data_dir, "title", "post_date", "views", "comments", days_open
+    )
     waiting = posts.where(
-        (F.col("dataset") == QUESTIONS.name) & (F.col("comments") == 0) & (F.col("days_open") >= min_days)
+        (F.col("dataset") == QUESTIONS.name)
+        & (F.col("comments") == 0)
+        & (F.col("days_open") >= min_days)
     )
-    interest = F.struct(*named(unknown=F.col("views").isNull(), falling=F.bitwise_not("views")))
-    rows, order = by_ranges(waiting.withColumn("interest", interest), ["site"], ["interest", "post_date", "post_id"])
+    rows, order = by_sorting(waiting, ["site"], F.desc_nulls_last("views"), "post_date", "post_id")
     return with_row_number(rows, order, "priority").select(
         "site", "post_id", "title", "post_date", "days_open", "views", "priority"
     )

@@ -15,7 +15,9 @@ from forumflow.sources.tables import read_table
 _MICROS_PER_DAY = 86_400_000_000
 
 
-def post_edit_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def post_edit_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each post's versions of title and text, with the period in which each one was valid.
 
     Sightings without text are failed fetches and are ignored. An undone edit is a new version.
@@ -34,7 +36,11 @@ def _versions(sightings: DataFrame) -> DataFrame:
     """One row per stretch of a post's sightings with the same ``text``, with its first snapshot."""
     order = by_time(POST_KEY, "crawled_at", "snapshot_id")
     differs = ~F.col("text").eqNullSafe(F.col("previous.text"))
-    marked = with_previous(sightings, order, "text").withColumn("opens", differs).drop("text", "previous")
+    marked = (
+        with_previous(sightings, order, "text")
+        .withColumn("opens", differs)
+        .drop("text", "previous")
+    )
     opens, own = F.col("opens"), F.col("own_version")
     numbered = with_running_sum(stage(marked, "edits"), order, "own_version", opens.cast("int"))
 
@@ -55,7 +61,9 @@ def counter_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The views, likes and comments that each post gained between successive crawls."""
     counters = ("views", "likes", "comments")
     instant = [*POST_KEY, "crawled_at"]
-    snapshots = read_table(spark, data_dir, "post_snapshots").select(*instant, "snapshot_id", *counters)
+    snapshots = read_table(spark, data_dir, "post_snapshots").select(
+        *instant, "snapshot_id", *counters
+    )
     crawls = last_per_key(snapshots, instant, F.col("snapshot_id"))
     steps = with_previous(crawls, by_time(POST_KEY, "crawled_at"), "crawled_at", *counters)
 

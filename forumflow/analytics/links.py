@@ -25,13 +25,19 @@ def link_graph(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
     # A token can only be an address if it opens like one. This bounded set of hashes drops nearly
     # all of the text before any shuffle, and never a true link.
     openings = snapshots.select(_opening(F.col("url"))).distinct().collect()
-    candidates = F.filter(tokens("content"), lambda token: _opening(token).isin([row[0] for row in openings]))
-    latest = current_posts(snapshots, [F.col("url").alias("node"), "post_date", candidates.alias("candidates")])
+    candidates = F.filter(
+        tokens("content"), lambda token: _opening(token).isin([row[0] for row in openings])
+    )
+    latest = current_posts(
+        snapshots, [F.col("url").alias("node"), "post_date", candidates.alias("candidates")]
+    )
     posts = stage(latest.dropna(subset="node"), "posts")
 
     mentions = posts.select(F.col("node").alias("src"), F.explode("candidates").alias("dst"))
     links = lookup(
-        mentions.where(F.col("src") != F.col("dst")), posts.select(F.col("node").alias("dst")).distinct(), ["dst"]
+        mentions.where(F.col("src") != F.col("dst")),
+        posts.select(F.col("node").alias("dst")).distinct(),
+        ["dst"],
     )
     return posts.drop("candidates"), stage(links.select("src", "dst").distinct(), "links")
 
@@ -44,7 +50,9 @@ def post_link_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank posts by the links that other posts make to them (PageRank; the scores sum to 1)."""
     posts, links = link_graph(read_table(spark, data_dir, "post_snapshots"))
     ranks = graph.page_rank(stage(posts.select("node").distinct(), "nodes"), links)
-    return ranks.select("node", "in_degree", "out_degree", "score").toDF("url", "in_links", "out_links", "score")
+    return ranks.select("node", "in_degree", "out_degree", "score").toDF(
+        "url", "in_links", "out_links", "score"
+    )
 
 
 def discussion_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +63,10 @@ def discussion_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linked_post_reach(
-    spark: SparkSession, data_dir: str, start: date = date(2026, 1, 1), end: date = date(2026, 1, 31)
+    spark: SparkSession,
+    data_dir: str,
+    start: date = date(2026, 1, 1),
+    end: date = date(2026, 1, 31),
 ) -> DataFrame:
     """The posts published from ``start`` to ``end`` and all that they lead to, at any depth.
 

@@ -57,7 +57,9 @@ def approx_view_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("site", "dataset", "posts", *quantiles)
 
 
-def approx_frequent_terms(spark: SparkSession, data_dir: str, min_share: float = 0.001) -> DataFrame:
+def approx_frequent_terms(
+    spark: SparkSession, data_dir: str, min_share: float = 0.001
+) -> DataFrame:
     """Estimate the words that make up at least ``min_share`` of each dataset's text.
 
     No such word is missed. Counts are never too low, and too high by under a fifth of that share.
@@ -71,11 +73,15 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str, min_share: float =
         frequent=F.call_function("approx_top_k", F.col("word"), reported, tracked),
         total_words=F.count("*"),
     )
-    terms = sketches.select("dataset", F.inline("frequent").alias("word", "occurrences"), "total_words")
+    terms = sketches.select(
+        "dataset", F.inline("frequent").alias("word", "occurrences"), "total_words"
+    )
     return terms.where(F.col("occurrences") / F.col("total_words") >= min_share)
 
 
-def approx_seen_posts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def approx_seen_posts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Test the requested posts against a Bloom filter of the stored ones, which is saved for reuse.
 
     A stored post is never taken for a new one; a new one is rarely taken for a stored one.
@@ -83,6 +89,8 @@ def approx_seen_posts(spark: SparkSession, data_dir: str, output_dir: str | None
     snapshots = read_table(spark, data_dir, "post_snapshots")
     seen = save(bloom.build_filter(snapshots, POST_KEY), output_dir, "seen_posts_filter")
     kind, item_id = F.col("kind"), F.col("item_id")
-    details = read_table(spark, data_dir, "responses").where(kind.isin(detail_kinds()) & item_id.isNotNull())
+    details = read_table(spark, data_dir, "responses").where(
+        kind.isin(detail_kinds()) & item_id.isNotNull()
+    )
     requested = details.select("site", *named(dataset=dataset_of_kind(kind), post_id=item_id))
     return bloom.with_membership(requested.distinct(), POST_KEY, seen, "maybe_seen")

@@ -24,16 +24,24 @@ def tag_pairs(spark: SparkSession, data_dir: str, min_posts: int = 2) -> DataFra
     posts = read_current_posts(spark, data_dir, F.sort_array(clean_tags("tags")).alias("tags"))
     distinct_sets = summarize(posts.where(F.array_size("tags") > 0), ["tags"], posts=F.count("*"))
     tag_sets, tagged = stage_measured(
-        distinct_sets.withColumn("set_id", F.monotonically_increasing_id()), "tag_sets", posts=total("posts")
+        distinct_sets.withColumn("set_id", F.monotonically_increasing_id()),
+        "tag_sets",
+        posts=total("posts"),
     )
     uses = tag_sets.select("set_id", "posts", F.explode("tags").alias("tag"))
     counts = summarize(uses, ["tag"], tag_posts=F.sum("posts"))
     frequent = stage(counts.where(F.col("tag_posts") >= min_posts), "tags")
 
     # Equal sets are paired once, and a tag that is too rare by itself is in no frequent pair.
-    pruned = summarize(uses.join(frequent, "tag"), ["set_id", "posts"], tags=F.sort_array(F.collect_list("tag")))
+    pruned = summarize(
+        uses.join(frequent, "tag"), ["set_id", "posts"], tags=F.sort_array(F.collect_list("tag"))
+    )
     pairs = summarize(_ordered_pairs(pruned), ["tag_a", "tag_b"], posts=F.sum("posts"))
-    lift = F.col("posts") * float(tagged["posts"]) / (F.col("posts_a").cast("double") * F.col("posts_b"))
+    lift = (
+        F.col("posts")
+        * float(tagged["posts"])
+        / (F.col("posts_a").cast("double") * F.col("posts_b"))
+    )
     return (
         pairs.where(F.col("posts") >= min_posts)
         .join(frequent.toDF("tag_a", "posts_a"), "tag_a")
@@ -45,7 +53,9 @@ def tag_pairs(spark: SparkSession, data_dir: str, min_posts: int = 2) -> DataFra
 def _ordered_pairs(tag_sets: DataFrame) -> DataFrame:
     """The pairs within one post's sorted ``tags``. A very long list is shared among tasks."""
     size = F.array_size("tags")
-    slices = tag_sets.where(size > 1).withColumn("start", F.explode(F.sequence(F.lit(1), size, F.lit(_TAGS_PER_SLICE))))
+    slices = tag_sets.where(size > 1).withColumn(
+        "start", F.explode(F.sequence(F.lit(1), size, F.lit(_TAGS_PER_SLICE)))
+    )
     firsts = slices.repartition(shuffle_width(tag_sets.sparkSession), "set_id", "start").select(
         "*", F.posexplode(F.slice("tags", F.col("start"), _TAGS_PER_SLICE)).alias("offset", "tag_a")
     )
@@ -57,12 +67,16 @@ def keyword_mentions(
     spark: SparkSession, data_dir: str, keywords: Sequence[str] = DEFAULT_KEYWORDS
 ) -> DataFrame:
     """Month by month, the share of each dataset's posts that mention each keyword."""
-    mentions = F.array(*[F.struct(*named(keyword=F.lit(k), mentioned=_mentions(k))) for k in keywords])
+    mentions = F.array(
+        *[F.struct(*named(keyword=F.lit(k), mentioned=_mentions(k))) for k in keywords]
+    )
     month = F.trunc("post_date", "month").alias("post_month")
     posts = read_current_posts(spark, data_dir, month, "views", mentions.alias("mentions"))
     mentioned = F.col("mentioned")
     return summarize(
-        posts.dropna(subset="post_month").select("dataset", "post_month", "views", F.inline("mentions")),
+        posts.dropna(subset="post_month").select(
+            "dataset", "post_month", "views", F.inline("mentions")
+        ),
         ["dataset", "post_month", "keyword"],
         posts=F.count("*"),
         mentions=F.count_if(mentioned),
@@ -102,7 +116,11 @@ def trending_terms(
     # With 25 decimals, different fractions of counts below 10**12 never compare equal.
     rise = now.cast("decimal(13,0)") / before.cast("decimal(24,0)")
     ranking = Window.partitionBy("week_start").orderBy(rise.desc(), F.desc("posts"), "word")
-    growth = now.cast("double") * F.col("previous_week_posts") / (before.cast("double") * F.col("week_posts"))
+    growth = (
+        now.cast("double")
+        * F.col("previous_week_posts")
+        / (before.cast("double") * F.col("week_posts"))
+    )
     return (
         counts.where(is_word)
         .withColumn("place", F.row_number().over(ranking))

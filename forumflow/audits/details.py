@@ -35,7 +35,9 @@ def category_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         category=F.max_by("category", F.struct("crawled_at", "run_id")),
         has_body=F.bool_or(has_text("content")),
     )
-    counts = summarize(articles, ["category"], articles=F.count("*"), with_body=F.count_if("has_body"))
+    counts = summarize(
+        articles, ["category"], articles=F.count("*"), with_body=F.count_if("has_body")
+    )
     return counts.withColumn("coverage", F.col("with_body") / F.col("articles"))
 
 
@@ -66,11 +68,17 @@ def listing_detail_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     reader = ListingReader([BOARD], ["post_id", *fields])
     pages = with_codes(reader.accepted_pages(responses), read_table(spark, data_dir, "feeds"))
     post, place = ["run_id", "post_id"], F.struct("feed_id", "page", "pos").alias("place")
-    records = reader.records(pages).where(F.col("post_id") != "").select(*post, "site", *fields, place)
-    pairs = first_per_key(records, post, F.col("place")).join(post_details(responses, fields, [BOARD]), post)
+    records = (
+        reader.records(pages).where(F.col("post_id") != "").select(*post, "site", *fields, place)
+    )
+    pairs = first_per_key(records, post, F.col("place")).join(
+        post_details(responses, fields, [BOARD]), post
+    )
 
     sides = [
-        F.struct(*named(field_name=F.lit(column), listed=F.col(field), shown=F.col("detail")[field]))
+        F.struct(
+            *named(field_name=F.lit(column), listed=F.col(field), shown=F.col("detail")[field])
+        )
         for column, field in zip(SHARED_COLUMNS, fields)
     ]
     is_listed, is_shown = has_text("listed"), has_text("shown")
@@ -104,7 +112,9 @@ def unchanged_refetches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layout_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the days on which a site's detail pages still load but have stopped yielding text."""
-    details = accepted_details(read_table(spark, data_dir, "responses"), [has_text("content").alias("filled")])
+    details = accepted_details(
+        read_table(spark, data_dir, "responses"), [has_text("content").alias("filled")]
+    )
     days = summarize(
         details,
         ["site", "kind", utc_date("fetched_at").alias("fetch_date")],
@@ -112,7 +122,11 @@ def layout_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         blank_pages=F.count_if(~F.col("filled")),
     )
     # One row per day, so even the largest site's window is as short as the calendar.
-    earlier = Window.partitionBy("site", "kind").orderBy("fetch_date").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (
+        Window.partitionBy("site", "kind")
+        .orderBy("fetch_date")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
     shares = days.withColumns(
         {
             "blank_share": F.col("blank_pages") / F.col("pages"),

@@ -81,7 +81,11 @@ def sliding_loads(responses: DataFrame) -> DataFrame:
     )
     own_block = F.floor(F.col("micros") / _MICROS_PER_BLOCK)
     reached_block = F.floor((F.col("micros") + _MICROS_PER_SECOND) / _MICROS_PER_BLOCK)
-    last_second = Window.partitionBy("run_id", "block").orderBy("micros").rangeBetween(1 - _MICROS_PER_SECOND, 0)
+    last_second = (
+        Window.partitionBy("run_id", "block")
+        .orderBy("micros")
+        .rangeBetween(1 - _MICROS_PER_SECOND, 0)
+    )
     return (
         instants.withColumn("block", F.explode(F.sequence(own_block, reached_block)))
         .withColumn("load", F.sum("attempts").over(last_second))
@@ -124,11 +128,15 @@ def expired_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     expiries = summarize(decided.where(outcome == "auth_failed"), ["run_id"], expiry=F.min(refusal))
     came_before = (outcome == "ok") & (F.col("fetched_at") < F.col("expiry.expired_at"))
     progress = summarize(
-        lookup(decided, expiries, ["run_id"]), ["run_id", "expiry"], pages_before=F.count_if(came_before)
+        lookup(decided, expiries, ["run_id"]),
+        ["run_id", "expiry"],
+        pages_before=F.count_if(came_before),
     )
     declared = summarize(crawl.page_counts, ["run_id"], pages=F.sum("page_count"))
     return (
-        progress.join(crawl.runs.where(F.col("crawler") == QUESTIONS.crawler), "run_id", "left_semi")
+        progress.join(
+            crawl.runs.where(F.col("crawler") == QUESTIONS.crawler), "run_id", "left_semi"
+        )
         .join(declared, "run_id", "left")
         .select(
             *("run_id", "expiry.expired_at", "expiry.feed_id", "expiry.page", "pages_before"),

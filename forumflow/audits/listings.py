@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumflow.datasets import ARTICLES, BOARD
+from forumflow.functions import dates
 from forumflow.functions import variants as V
 from forumflow.functions.cases import switch
 from forumflow.operators import requests
 from forumflow.operators.crawl import POSITION, RUN_POST, Crawl, lacks_needed_id
 from forumflow.operators.keyed import lookup, named, summarize, total
-from forumflow.operators.listings import ITEM_PATHS, ListingReader, with_codes
+from forumflow.operators.layouts import JSON_LAYOUTS
+from forumflow.operators.listings import ListingReader, with_codes
 from forumflow.operators.ordered import by_number, with_previous
 from forumflow.operators.paging import RUN_FEED
-from forumflow.operators.runs import post_date
+from forumflow.operators.runs import in_window, post_date
 from forumflow.sources.storage import save, stage
 from forumflow.sources.tables import read_table
 
@@ -49,7 +51,9 @@ def _kept_items(screened: DataFrame) -> DataFrame:
     return firsts.select("run_id", "place.feed_id", "place.page", "place.pos")
 
 
-def listing_item_fates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def listing_item_fates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Account for every listed item: 'kept', or the first reason for which it was dropped.
 
     The reasons are 'invalid', 'undated', 'outside', 'after_stop', 'no_id' and 'repeat'. Items that
@@ -59,7 +63,9 @@ def listing_item_fates(spark: SparkSession, data_dir: str, output_dir: str | Non
     # Joined by place, not by key: a place is unique however often a post repeats.
     kept = _kept_items(screened).withColumn("if_first", F.lit("kept"))
     fate = F.coalesce("fate", "if_first", F.lit("repeat")).alias("fate")
-    judged = screened.join(kept, _ITEM, "left").select(*_ITEM, "dataset", "post_id", fate, "response_id")
+    judged = screened.join(kept, _ITEM, "left").select(
+        *_ITEM, "dataset", "post_id", fate, "response_id"
+    )
     fates = stage(judged, "fates")
     save(fates.where(F.col("fate").isin(*QUARANTINED_FATES)), output_dir, "item_quarantine")
     return fates.drop("response_id")
@@ -77,7 +83,9 @@ def record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     kept = summarize(_kept_items(screened_items(crawl)), RUN_FEED, kept=F.count("*"))
     feeds = crawl.extents.select(*RUN_FEED, "dataset")
-    counts = stage(feeds.join(read, RUN_FEED, "left").join(kept, RUN_FEED, "left").fillna(0), "counts")
+    counts = stage(
+        feeds.join(read, RUN_FEED, "left").join(kept, RUN_FEED, "left").fillna(0), "counts"
+    )
     datasets = summarize(counts, ["run_id", "dataset"], dataset_kept=F.sum("kept"))
     return lookup(counts, datasets, ["run_id", "dataset"]).select(*counts.columns, "dataset_kept")
 
@@ -99,6 +107,31 @@ def cutoff_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def undated_post_recovery(
+    spark: SparkSession, data_dir: str, time_zone: str = "Asia/Seoul"
+) -> DataFrame:
+    """The items dropped as undated that a more patient reading puts inside their run's window.
+
+    ``rule`` names the reading: a 'compact' or 'unpadded' date, or a 'relative' one such as "3 hours
+    ago", which is counted back from the fetch in the sites' time zone.
+    """
+    screened = screened_items(Crawl.load(spark, data_dir, fields=_FATE_FIELDS))
+    text = F.col("date_text")
+    days = {
+        "unpadded": dates.unpadded_date(text),
+        "compact": dates.iso_date(text),
+        "relative": dates.relative_date(text, "fetched_at", time_zone),
+    }
+    readings = F.array(
+        *[F.struct(*named(rule=F.lit(rule), post_date=day)) for rule, day in days.items()]
+    )
+    first = F.slice(F.filter(readings, lambda reading: reading["post_date"].isNotNull()), 1, 1)
+    recovered = screened.where(F.col("fate") == "undated").select("*", F.inline(first))
+    return recovered.where(in_window(F.col("post_date"))).select(
+        *_ITEM, "dataset", "post_id", "date_text", "rule", "post_date"
+    )
+
+
 def crossposted_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles that a site lists in several category feeds, with those feeds in crawl order."""
     reader = ListingReader([ARTICLES], ["post_id"])
@@ -123,7 +156,9 @@ def listing_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Stopping early is only safe while feeds run newest first.
     """
-    pages = ListingReader(fields=["date_text"]).accepted_pages(read_table(spark, data_dir, "responses"))
+    pages = ListingReader(fields=["date_text"]).accepted_pages(
+        read_table(spark, data_dir, "responses")
+    )
     days = F.array_compact(F.transform("items", lambda item: post_date(item["date_text"])))
     dated = (
         with_codes(pages, read_table(spark, data_dir, "feeds"))
@@ -148,10 +183,11 @@ def listing_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields and JSON types the items of each kind of listing have, to spot schema drift."""
-    kind = F.col("kind")
-    listings = requests.loaded(read_table(spark, data_dir, "responses"), list(ITEM_PATHS))
-    items = switch(kind, {k: V.array_at(F.col("document"), path) for k, path in ITEM_PATHS.items()})
-    objects = F.array_compact(F.transform(items, lambda item: V.members_at(item)))
+    layouts = {dataset.listing_kind: layout for dataset, layout in JSON_LAYOUTS.items()}
+    listings = requests.loaded(read_table(spark, data_dir, "responses"), list(layouts))
+    objects = switch(
+        F.col("kind"), {kind: layout.raw_objects(F.col("body")) for kind, layout in layouts.items()}
+    )
     # Each item also gets an entry of nulls, whose count is the number of all items.
     entries = F.transform(
         objects,
@@ -159,7 +195,7 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
             F.map_entries(F.transform_values(members, lambda _, value: V.json_type(value))), None
         ),
     )
-    pages = listings.withColumn("document", V.parse_document("body")).select(
+    pages = listings.select(
         "response_id", "kind", "site", "fetched_at", F.flatten(entries).alias("entries")
     )
     counted = summarize(
@@ -176,5 +212,7 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         profile.where(is_field)
         .join(totals, "kind")
-        .select("kind", "field_name", "json_type", "items", share, "sites", "first_seen", "last_seen")
+        .select(
+            "kind", "field_name", "json_type", "items", share, "sites", "first_seen", "last_seen"
+        )
     )

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from forumflow.functions.dates import utc_date
 from forumflow.functions.text import digest
-from forumflow.functions.variants import string_at
 from forumflow.operators import checkpoints
 from forumflow.operators.crawl import POSITION, RUN_POST, Crawl
 from forumflow.operators.keyed import named, summarize
@@ -20,8 +19,10 @@ from forumflow.sources.tables import read_table
 
 def checkpoint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which saved crawl states are usable, what they hold, and which one each restart would use."""
-    inspected = checkpoints.inspect(read_table(spark, data_dir, "crawl_checkpoints"))
-    finished = F.filter("records", lambda record: string_at(record, "$.content_text") != "")
+    inspected = checkpoints.inspect(
+        read_table(spark, data_dir, "crawl_checkpoints"), ["content_text"]
+    )
+    finished = F.filter("records", lambda record: F.length(record["content_text"]) > 0)
     counted = inspected.withColumns(
         {
             "finished": F.array_size(finished).cast("bigint"),
@@ -60,7 +61,9 @@ def run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     change = (
         F.when(old.isNull(), "added")
         .when(new.isNull(), "removed")
-        .when(~old["title"].eqNullSafe(new["title"]) | (old["content"] != new["content"]), "changed")
+        .when(
+            ~old["title"].eqNullSafe(new["title"]) | (old["content"] != new["content"]), "changed"
+        )
     )
     changes = pairs.withColumnRenamed("later_run_id", "run_id").withColumn("change", change)
     return changes.where(F.col("change").isNotNull()).select(*RUN_POST, "previous_run_id", "change")
@@ -102,7 +105,9 @@ def window_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     reached = F.max(last_day).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     after_gap = F.date_diff(first_day, "reached") > 1
     stretches = summarize(
-        windows.withColumn("reached", reached).withColumn("stretch", F.count_if(after_gap).over(in_order)),
+        windows.withColumn("reached", reached).withColumn(
+            "stretch", F.count_if(after_gap).over(in_order)
+        ),
         ["feed_id", "stretch"],
         opening=F.min(F.struct(first_day, "reached")),
         last_day=F.max(last_day),
@@ -110,7 +115,9 @@ def window_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("feed_id", "opening.*", "last_day", "runs")
 
     def days(first: Column, last: Column, run_count: Column) -> Column:
-        return F.struct(*named(first_day=first, last_day=last, covered=run_count > 0, runs=run_count))
+        return F.struct(
+            *named(first_day=first, last_day=last, covered=run_count > 0, runs=run_count)
+        )
 
     gap = days(F.date_add("reached", 1), F.date_sub(first_day, 1), F.lit(0).cast("bigint"))
     both = F.array(F.when(after_gap, gap), days(first_day, last_day, F.col("runs")))

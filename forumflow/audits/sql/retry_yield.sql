@@ -1,0 +1,20 @@
+-- How many requests of each kind first loaded at each attempt.
+WITH requests AS (
+    SELECT kind, min(attempt) FILTER (status = 200) AS attempt
+    FROM (
+        SELECT *,
+               CASE WHEN kind IN ('article_list', 'board_list', 'question_list', 'post_list')
+                        THEN feed_id || '/' || page
+                    WHEN kind IN ('article_json', 'article_html', 'board_detail') THEN item_id
+                    WHEN kind = 'home' THEN ''
+               END AS target
+        FROM responses
+    )
+    WHERE target IS NOT NULL
+    GROUP BY run_id, kind, target
+)
+SELECT kind, attempt, count(*) AS requests,
+       attempt <= CASE kind WHEN 'board_list' THEN 1 WHEN 'board_detail' THEN 3 ELSE 4 END
+           AS within_budget
+FROM requests
+GROUP BY kind, attempt

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Phrases of relative dates: minutes ago, hours ago, days ago, just now, today.
-RELATIVE_PHRASES = ("분 전", "시간 전", "일 전", "방금", "오늘")
+# Phrases of relative dates (minutes, hours, days ago; just now; today) -> minutes per unit.
+RELATIVE_PHRASES = {"분 전": 1, "시간 전": 60, "일 전": 1440, "방금": 0, "오늘": 0}
 
 _ISO_INSTANT = r"\A\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:?\d\d)?)?\z"
 
@@ -42,6 +42,25 @@ def inferred_year(text: Column, crawl_year: Column) -> Column:
     return F.coalesce(written, F.when(text.rlike("|".join(RELATIVE_PHRASES)), crawl_year))
 
 
+def relative_date(text: Column, read_at: Column | str, time_zone: str) -> Column:
+    """The day, in the site's time zone, that a relative date meant when it was read; else null."""
+    amount = F.regexp_extract(text, r"(?<!\d)(\d{1,4}) ?\S+ 전", 1).try_cast("bigint")
+    minutes = F.coalesce(
+        *[
+            F.when(text.contains(phrase), amount * unit if unit else F.lit(0))
+            for phrase, unit in RELATIVE_PHRASES.items()
+        ]
+    )
+    posted_at = F.timestamp_seconds(F.unix_seconds(read_at) - 60 * minutes)
+    return F.convert_timezone(F.lit("UTC"), F.lit(time_zone), utc_clock(posted_at)).cast("date")
+
+
+def unpadded_date(text: Column | str) -> Column:
+    """The first date in a text like 2026.1.5, whose month and day may have one digit."""
+    written = F.regexp_extract(text, r"20\d\d[-./]\d\d?[-./]\d\d?(?!\d)", 0)
+    return F.translate(written, "./", "--").try_cast("date")
+
+
 def month_text(day: Column | str) -> Column:
     """A date's month as YYYY-MM."""
     return F.date_format(day, "yyyy-MM")

@@ -7,6 +7,7 @@ every row, even under ``when``, so callers pass null for the rows that they want
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Callable
 
@@ -19,7 +20,7 @@ from pyspark.sql.types import DataType
 
 from forumflow.functions import markup
 from forumflow.functions.cases import first_where
-from forumflow.functions.markup import ATTRIBUTES, MARKUP, Element, Page, text_of
+from forumflow.functions.markup import ATTRIBUTES, MARKUP, Page, text_of
 
 # The helpers travel with the tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(markup)
@@ -74,9 +75,13 @@ def body_html(html: Column | str) -> Column:
 
 def script_by_id(html: Column | str, script_id: str) -> Column:
     """The content of the first script element with the given id; null if there is none."""
-    skipped = r"""(?:[^\s>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+)|\s++)*?"""
-    wanted = rf"""\A<(?i:script)(?=\s){skipped}(?i:id)\s*=\s*(["']?)\Q{script_id}\E\1[\s/>]"""
-    script = first_where(F.regexp_extract_all(html, F.lit(MARKUP), 0), lambda tag: tag.rlike(wanted))
+    script_id = re.escape(script_id)
+    own_id = rf"""(?i:id)\s*+=\s*+(?:"{script_id}"|'{script_id}'|{script_id}[\s>])"""
+    other_part = r"""(?:[^\s>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+)|\s++)"""
+    wanted = rf"\A<(?i:script)(?=\s)(?:(?!{own_id}){other_part})*+{own_id}"
+    script = first_where(
+        F.regexp_extract_all(html, F.lit(MARKUP), 0), lambda tag: tag.rlike(wanted)
+    )
     return F.regexp_replace(script, rf"(?i)\A<{ATTRIBUTES}>|</script(?=[\s/>])[^>]*+>?\z", "")
 
 
@@ -86,68 +91,55 @@ def _read_rich_texts(texts: list[str]) -> list[str]:
 
 def _read_listing(html: str) -> dict:
     page = Page(html)
-    rows = page.all(page.all(page.all([page.root], "table"), "tbody"), "tr")
-    addresses = (link.get("href") for link in page.all([page.root], "a"))
+    addresses = (page.attribute(link, "href") for link in page.all("a"))
     return {
-        "rows": [_read_row(page, row) for row in rows],
+        "rows": [_read_row(page, row) for row in page.all("table tbody tr")],
         "pager_links": [address for address in addresses if "page=" in address],
     }
 
 
-def _read_row(page: Page, row: Element) -> dict:
-    links = page.all([page.first(row, "td", "title")], "a")
-    replies = [link for link in links if link.has_class("replyNum")]
-    title = next((link for link in links if link not in replies or link.has_class("hx")), None)
-    time = page.first(row, "td", "time")
+def _read_row(page: Page, row: int) -> dict:
+    cell, time = page.first("td.title", row), page.first("td.time", row)
+    replies = page.all("a.replyNum", cell)
+    titles = {*page.all("a", cell)}.difference(replies).union(page.all("a.hx", cell))
+    title = min(titles, default=None)
     return {
-        "row_class": row.get("class"),
+        "row_class": page.attribute(row, "class"),
         "title": page.text(title),
-        "href": title.get("href") if title else "",
-        "viewer": title.get("data-viewer") if title else "",
-        "replies": page.text(replies[0]) if replies else "",
-        "category": page.text(page.first(row, "td", "cate")),
+        "href": page.attribute(title, "href"),
+        "viewer": page.attribute(title, "data-viewer"),
+        "replies": page.text(min(replies, default=None)),
+        "category": page.text(page.first("td.cate", row)),
         "day": page.text(time),
-        "time": time.get("title") if time else "",
-        "views": page.text(page.first(row, "td", "m_no")),
+        "time": page.attribute(time, "title"),
+        "views": page.text(page.first("td.m_no", row)),
     }
 
 
-def _without_adverts(html: str) -> tuple[Page, Element | None]:
-    """A post's page without the adverts inside its body, and that body."""
+def _cleaned(html: str, *unwanted: str) -> tuple[Page, int | None]:
+    """A post's page without some of the elements inside its body, and that body."""
     page = Page(html)
-    page = page.without(page.all([page.first(page.root, css="xe_content")], css="ads"))
-    return page, page.first(page.root, css="xe_content")
+    body = page.first(".xe_content")
+    page = page.without([element for path in unwanted for element in page.all(path, body)])
+    return page, page.first(".xe_content")
 
 
 def _read_detail(html: str) -> dict:
-    page, body = _without_adverts(html)
-    top = [page.root]
-    dates = [span for span in page.all(top, "span", "date") if span.has_class("m_no")]
-    sides = page.all(page.all(top, css="btm_area"), css="side")
-    counters = page.all([side for side in sides if side.has_class("fr")][:1], "span")
-    votes = page.all(page.all([page.first(page.root, css="rd_vote")], "a"), "b")
-    tags = {
-        *page.all(page.all(top, css="tag_list"), "a"),
-        *page.all(page.all(top, css="tags"), "a"),
-        *page.all(top, "a", "tag"),
-    }
+    page, body = _cleaned(html, ".ads")
+    tags = {*page.all(".tag_list a"), *page.all(".tags a"), *page.all("a.tag")}
     return {
         "content": page.text(body, "\n"),
-        "category": page.text(page.first(page.root, "strong", "cate")),
-        "date_text": page.text(dates[0]) if dates else "",
-        "tags": [page.text(tag) for tag in sorted(tags, key=lambda tag: tag.index)],
+        "category": page.text(page.first("strong.cate")),
+        "date_text": page.text(page.first("span.date.m_no")),
+        "tags": [page.text(tag) for tag in sorted(tags)],
         "counters": [
-            {"label": page.leading_text(span), "figure": page.text(page.first(span, "b"))}
-            for span in counters
+            {"label": page.leading_text(span), "figure": page.text(page.first("b", span))}
+            for span in page.all("span", page.first(".btm_area .side.fr"))
         ],
-        "votes": [page.text(vote) for vote in votes],
+        "votes": [page.text(vote) for vote in page.all("a b", page.first(".rd_vote"))],
     }
 
 
 def _read_body_html(html: str) -> str:
-    page, body = _without_adverts(html)
-    if body is None:
-        return ""
-    inner = Page(page.inner_html(body))
-    inner = inner.without(inner.all([inner.root], "#code"))
-    return f"<{body.tag}{body.attributes}>{inner.html}</{body.tag}>"
+    page, body = _cleaned(html, "script", "style", ".ads")
+    return "" if body is None else page.html(body)

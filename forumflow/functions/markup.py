@@ -8,34 +8,43 @@ cut off is read as far as it goes.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Callable
 from html import unescape
 from html.entities import html5
 
-# These patterns mean the same to Python and to Spark, and never backtrack over a tag.
+# These patterns mean the same to Python and to Spark, and take time linear in the page.
 ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
-_COMMENT = r"!--(?:-?>|.*?(?:--!?>|$))"
-_DECLARATION = r"[!?/][^>]*+>?"
 _CODE = "|".join(
-    rf"{tag}(?=[\s/>]){ATTRIBUTES}>.*?(?:</{tag}(?=[\s/>])[^>]*+>?|$)" for tag in ("script", "style")
+    rf"{name}(?=[\s/>]){ATTRIBUTES}>.*?(?:</{name}(?=[\s/>])[^>]*+>?|$)"
+    for name in ("script", "style")
 )
-MARKUP = rf"(?is)<(?:{_CODE}|/?[a-z]{ATTRIBUTES}>?|{_COMMENT}|{_DECLARATION})"
+MARKUP = rf"(?is)(<(?:{_CODE}|/?[a-z]{ATTRIBUTES}>?|!--(?:-?>|.*?(?:--!?>|$))|[!?/][^>]*+>?))"
 
 _SPLITTER = re.compile(MARKUP, re.ASCII)
-_TAGS = re.compile(
-    rf"(?is)<(?:({_CODE})|(/?)([a-z][^\s/>]*+)({ATTRIBUTES})>?|{_COMMENT}|{_DECLARATION})", re.ASCII
+_TAG = re.compile(rf"<(/?)([A-Za-z][^\s/>]*+)({ATTRIBUTES})|", re.ASCII)
+_ATTRIBUTE = re.compile(
+    r"""(?s)([^\s/=]++)(?:\s*+=\s*+(?:(["'])(.*?)(?:\2|\Z)|(\S*+)))?""", re.ASCII
 )
-_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY_IN_ATTRIBUTE = re.compile(r"&(#\w+;?|\w+;|\w++(?!=))", re.ASCII)
 
-# Elements that HTML defines to have no content and no end tag.
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Elements that hold no text or other elements: HTML's void elements, then scripts and styles.
+_CHILDLESS = {
+    *"area base br col embed hr img input link meta source track wbr script style".split()
+}
 
+# Stands for the whole page where an element is expected.
+ROOT = -1
 
-def text_of(html: str, separator: str = "\n") -> str:
+
+def text_of(html: str) -> str:
     """The decoded, trimmed, non-empty pieces of text outside comments, scripts and styles."""
-    pieces = [unescape(piece).strip() for piece in _SPLITTER.split(html) if piece]
-    return separator.join(filter(None, pieces))
+    return _join(_SPLITTER.split(html)[::2], "\n")
+
+
+def _join(pieces: list[str], separator: str) -> str:
+    return separator.join(filter(None, [unescape(piece).strip() for piece in pieces if piece]))
 
 
 def _decode_entity(match: re.Match) -> str:
@@ -43,93 +52,118 @@ def _decode_entity(match: re.Match) -> str:
     return unescape(match[0]) if match[1][0] == "#" or match[1] in html5 else match[0]
 
 
-class Element:
-    """An element: a span of the page's text, and a span of its elements in document order."""
+class _Tag:
+    """One piece of markup. Its ``labels`` are its name and its classes, each class after a dot."""
+
+    __slots__ = ("name", "is_end", "is_childless", "attributes", "labels")
+
+    def __init__(self, markup: str):
+        slash, name, written = _TAG.match(markup).groups("")
+        self.name = name = name.lower()
+        self.is_end = bool(slash)
+        self.is_childless = name in _CHILDLESS or written[-2:] in ("/", " /", '"/', "'/")
+        self.attributes = {
+            key.lower(): quoted or bare for key, _, quoted, bare in _ATTRIBUTE.findall(written)
+        }
+        self.labels = {name, *["." + css for css in self.attributes.get("class", "").split()]}
 
-    __slots__ = ("tag", "attributes", "start", "inner_start", "inner_end", "end", "index", "stop")
 
-    def __init__(self, tag: str, attributes: str, span: tuple[int, int], index: int):
-        self.tag = tag
-        self.attributes = attributes
-        self.start = span[0]
-        self.inner_start = self.inner_end = self.end = span[1]
-        self.index = index
-        self.stop = index + 1
+def _steps(path: str) -> list[tuple[set[str], str]]:
+    """For each step of a path, the labels that an element needs and the one to look it up by."""
+    steps = [re.findall(r"\.?[^.]+", step) for step in path.split()]
+    return [(set(labels), labels[-1]) for labels in steps]
 
-    def get(self, name: str) -> str:
-        """The decoded value of an attribute; '' if it is absent."""
-        for key, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(self.attributes):
-            if key.lower() == name:
-                value = double_quoted or single_quoted or bare
-                return _ENTITY_IN_ATTRIBUTE.sub(_decode_entity, value) if "&" in value else value
-        return ""
 
-    def has_class(self, name: str) -> bool:
-        return name in self.attributes and name in self.get("class").split()
+class _Memo(dict):
+    """A bounded cache of a function of short texts. Unlike ``lru_cache``, it can be shipped."""
+
+    def __init__(self, function: Callable[[str], object]):
+        self.function = function
+
+    def __missing__(self, text: str):
+        if len(self) >= 4096:
+            self.clear()
+        value = self.function(text)
+        return self.setdefault(text, value) if len(text) <= 1024 else value
+
+
+# Pages of one site repeat the same few tags, so each is taken apart only once.
+_TAGS, _STEPS = _Memo(_Tag), _Memo(_steps)
 
 
 class Page:
-    """The elements of one HTML text. Scripts and styles appear as elements of tag ``#code``."""
+    """One HTML text. An element is the position of its start tag, or None if it is absent."""
 
     def __init__(self, html: str):
-        self.html = html
-        self.root = Element("#root", "", (0, 0), 0)
-        self.elements = elements = [self.root]
-        unclosed, depths = [self.root], {}
-        for match in _TAGS.finditer(html):
-            code, closing, tag, attributes = match.groups("")
-            tag = tag.lower()
-            if closing:
-                while depths.get(tag):
-                    element = unclosed.pop()
-                    depths[element.tag] -= 1
-                    element.inner_end = element.end = match.start()
-                    element.stop = len(elements)
-                    if element.tag == tag:
-                        element.end = match.end()
-                        break
-            elif tag or code:
-                elements.append(Element(tag or "#code", attributes, match.span(), len(elements)))
-                if tag and tag not in _VOID_TAGS and attributes[-2:] not in ("/", " /", '"/', "'/"):
-                    unclosed.append(elements[-1])
-                    depths[tag] = depths.get(tag, 0) + 1
-        for element in unclosed:
-            element.inner_end = element.end = len(html)
-            element.stop = len(elements)
-
-    def all(self, scopes: Iterable[Element | None], tag: str = "", css: str = "") -> list[Element]:
-        """The elements of a tag and class inside any of the scopes, in document order."""
-        found, seen = [], 0
-        for scope in filter(None, scopes):
-            found += [
-                element
-                for element in self.elements[max(scope.index + 1, seen) : scope.stop]
-                if (not tag or element.tag == tag) and (not css or element.has_class(css))
-            ]
-            seen = max(seen, scope.stop)
+        self._parts = _SPLITTER.split(html)
+        self._tags = tags = [_TAGS[markup] for markup in self._parts[1::2]]
+        # Where each element ends; the extra entry is that of ROOT.
+        self._ends = ends = [len(tags)] * (len(tags) + 1)
+        self._labelled = labelled = defaultdict(list)
+        unclosed, depths = [], defaultdict(int)
+        for position, tag in enumerate(tags):
+            name = tag.name
+            if tag.is_end:
+                closed = None
+                while closed != name and depths[name]:
+                    start, closed = unclosed.pop()
+                    ends[start] = position
+                    depths[closed] -= 1
+                continue
+            for label in tag.labels:
+                labelled[label].append(position)
+            if name and not tag.is_childless:
+                unclosed.append((position, name))
+                depths[name] += 1
+            else:
+                ends[position] = position
+
+    def all(self, path: str, scope: int | None = ROOT) -> list[int]:
+        """The elements inside the scope that match a path like 'div.side a', in document order."""
+        found = [scope]
+        for required, label in _STEPS[path]:
+            candidates, scopes, found, stop = self._labelled.get(label), found, [], 0
+            if scope is None or not candidates:
+                break
+            for outer in scopes:
+                start = bisect_left(candidates, outer + 1, stop)
+                stop = bisect_left(candidates, self._ends[outer], start)
+                found += [e for e in candidates[start:stop] if required <= self._tags[e].labels]
         return found
 
-    def first(self, scope: Element, tag: str = "", css: str = "") -> Element | None:
-        for element in self.elements[scope.index + 1 : scope.stop]:
-            if (not tag or element.tag == tag) and (not css or element.has_class(css)):
-                return element
-        return None
+    def first(self, path: str, scope: int | None = ROOT) -> int | None:
+        found = self.all(path, scope)
+        return found[0] if found else None
 
-    def inner_html(self, element: Element | None) -> str:
-        return self.html[element.inner_start : element.inner_end] if element else ""
+    def attribute(self, element: int | None, name: str) -> str:
+        written = "" if element is None else self._tags[element].attributes.get(name, "")
+        if written.count("&") == written.count("&amp;"):
+            return written.replace("&amp;", "&")
+        return _ENTITY_IN_ATTRIBUTE.sub(_decode_entity, written)
 
-    def text(self, element: Element | None, separator: str = "") -> str:
-        return text_of(self.inner_html(element), separator)
+    def text(self, element: int | None, separator: str = "") -> str:
+        return "" if element is None else _join(self._inside(element)[::2], separator)
 
-    def leading_text(self, element: Element) -> str:
+    def leading_text(self, element: int) -> str:
         """An element's first piece of text, decoded but not trimmed."""
-        return unescape(next(filter(None, _SPLITTER.split(self.inner_html(element))), ""))
+        return unescape(next(filter(None, self._inside(element)[::2]), ""))
+
+    def html(self, element: int) -> str:
+        """An element as it was written, with an end tag even if the page has none."""
+        start_tag, name = self._parts[2 * element + 1], self._tags[element].name
+        return "".join([start_tag, *self._inside(element), f"</{name}>"])
 
-    def without(self, unwanted: Iterable[Element]) -> Page:
+    def without(self, elements: list[int]) -> Page:
         """The page with an empty comment, which still parts the text, in place of each element."""
         kept, position = [], 0
-        for element in sorted(unwanted, key=lambda element: element.index):
-            if element.start >= position:
-                kept.append(self.html[position : element.start])
-                position = element.end
-        return Page("<!---->".join([*kept, self.html[position:]])) if kept else self
+        for element in sorted(elements):
+            if 2 * element >= position:
+                kept += [*self._parts[position : 2 * element + 1], "<!---->"]
+                end, name = self._ends[element], self._tags[element].name
+                has_own_end = end < len(self._tags) and self._tags[end].name == name
+                position = 2 * end + 1 + has_own_end
+        return Page("".join(kept + self._parts[position:])) if kept else self
+
+    def _inside(self, element: int) -> list[str]:
+        """Text and markup in turns, from the element's start tag to the tag that closes it."""
+        return self._parts[2 * element + 2 : 2 * self._ends[element] + 1]

@@ -1,7 +1,9 @@
 """Typed reads of JSON whose fields may be absent, null or of any type.
 
-Documents are held as variants, which keep each value's JSON type and tell keys apart by case.
-Every reader takes a variant and a JSON path, and gives null where the value has another type.
+A document is parsed as a variant and cast to a declared schema in one step. Unlike ``from_json``,
+this tells keys apart by case and turns a value of the wrong type into null without losing its
+neighbours. Declare a field as ``STRING`` to accept only JSON strings, or as ``ANY`` to keep its
+type for one of the readers below.
 """
 
 from __future__ import annotations
@@ -12,7 +14,11 @@ from pyspark.sql import functions as F
 from forumflow.functions.cases import let, switch
 from forumflow.functions.text import or_empty, strip
 
-_END_MARK = "end-of-document-5f0c1b7e"
+# Every JSON type converts to text, but only strings convert to binary.
+STRING = "binary"
+ANY = "variant"
+
+_END_MARK = "end_of_document_5f0c1b7e"
 
 # Integers beyond 64 bits are stored as long decimals; short decimals were written like 12.0.
 _INTEGER_TYPES = r"\A(BIGINT|DECIMAL\((19|[23]\d),0\))\z"
@@ -20,46 +26,61 @@ _INTEGER_TYPES = r"\A(BIGINT|DECIMAL\((19|[23]\d),0\))\z"
 # The first letters of a variant's type name -> its JSON type. All other types are numbers.
 _JSON_TYPES = {"VO": "null", "BO": "boolean", "ST": "string", "AR": "array", "OB": "object"}
 
+# How the values that count as empty, other than null and '', are printed.
+_EMPTY_VALUES = r"\A(0|-?0\.0|false|\[\]|\{\})\z"
+
 
-def parse_document(text: Column | str) -> Column:
-    """Parse a text that is wholly one JSON value; null for any other text.
+def _with_end_mark(text: Column | str) -> Column:
+    """Parse a text as the head of an array whose next element is a mark.
 
-    Spark's parser ignores whatever follows the first value. The text is therefore parsed as the
-    head of an array, and counts only if the very next element is the mark put behind it.
+    Spark's parser ignores whatever follows the first value of a text. Here the mark is the second
+    element only if the text was exactly one value.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    return let(wrapped, lambda pair: F.when(text_at(pair, "$[1]") == _END_MARK, at(pair, "$[0]")))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]')))
 
 
-def at(value: Column, path: str) -> Column:
-    return F.try_variant_get(value, path, "variant")
+def is_json(text: Column | str) -> Column:
+    """Whether a text is wholly one JSON value."""
+    return F.try_variant_get(_with_end_mark(text), f"$[1].{_END_MARK}", "boolean").isNotNull()
+
+
+def parse_document(text: Column | str, fields: str) -> Column:
+    """A struct whose ``object`` has the declared fields of a JSON text.
 
+    The struct is null unless the text is wholly JSON; ``object`` is null if that is no object.
+    """
+    schema = f"array<struct<{fields}, {_END_MARK} boolean>>"
+    return let(
+        F.try_variant_get(_with_end_mark(text), "$", schema),
+        lambda pair: F.when(F.get(pair, 1)[_END_MARK], F.struct(pair[0].alias("object"))),
+    )
 
-def text_at(value: Column, path: str = "$") -> Column:
-    """A value of any type as text."""
-    return F.try_variant_get(value, path, "string")
 
+def untrimmed(field: Column) -> Column:
+    """The text of a field declared as ``STRING``; '' if there was no string."""
+    return or_empty(field.cast("string"))
 
-def string_at(value: Column, path: str = "$") -> Column:
-    """A JSON string. Every type converts to text, but only strings convert to binary."""
-    return F.try_variant_get(value, path, "binary").cast("string")
 
+def trimmed(field: Column) -> Column:
+    return strip(untrimmed(field))
 
-def trimmed_at(value: Column, path: str = "$") -> Column:
-    """A JSON string without outer white space; '' if there is no string."""
-    return or_empty(strip(string_at(value, path)))
 
+def at(value: Column, path: str) -> Column:
+    return F.try_variant_get(value, path, ANY)
 
-def array_at(value: Column, path: str = "$") -> Column:
-    return F.try_variant_get(value, path, "array<variant>")
 
+def as_string(value: Column) -> Column:
+    """A JSON string; null for any other value."""
+    return F.try_variant_get(value, "$", STRING).cast("string")
 
-def members_at(value: Column, path: str = "$") -> Column:
-    return F.try_variant_get(value, path, "map<string,variant>")
 
+def as_array(value: Column) -> Column:
+    return F.try_variant_get(value, "$", f"array<{ANY}>")
 
-def is_object(value: Column, path: str = "$") -> Column:
-    return F.try_variant_get(value, path, "struct<>").isNotNull()
+
+def as_number(value: Column) -> Column:
+    """A JSON number as a double; null for any other value."""
+    return F.when(json_type(value) == "number", F.try_variant_get(value, "$", "double"))
 
 
 def json_type(value: Column) -> Column:
@@ -68,36 +89,29 @@ def json_type(value: Column) -> Column:
     return let(initials, lambda key: switch(key, _JSON_TYPES).when(key.isNotNull(), "number"))
 
 
-def number_at(value: Column, path: str = "$") -> Column:
-    """A JSON number as a double."""
-    return F.when(json_type(at(value, path)) == "number", F.try_variant_get(value, path, "double"))
+def integer_text(value: Column) -> Column:
+    """A JSON integer in decimal; null for any other value."""
+    return F.when(F.schema_of_variant(value).rlike(_INTEGER_TYPES), _printed(value))
 
 
-def integer_at(value: Column, path: str = "$") -> Column:
-    """A JSON integer as decimal text."""
-    return F.when(F.schema_of_variant(at(value, path)).rlike(_INTEGER_TYPES), text_at(value, path))
+def label_text(value: Column) -> Column:
+    """A string trimmed, an integer in decimal, anything else as ''."""
+    return or_empty(strip(as_string(value)), integer_text(value))
 
 
-def truncated_at(value: Column, path: str = "$") -> Column:
-    """A number or boolean as a truncated integer, a string trimmed, anything else as ''."""
+def truncated_text(value: Column) -> Column:
+    """A string trimmed, a number or boolean as a truncated integer, anything else as ''."""
     return or_empty(
-        strip(string_at(value, path)),
-        F.try_variant_get(value, path, "bigint").cast("string"),
-        F.try_variant_get(value, path, "decimal(38,0)").cast("string"),
+        strip(as_string(value)),
+        F.try_variant_get(value, "$", "bigint").cast("string"),
+        F.try_variant_get(value, "$", "decimal(38,0)").cast("string"),
     )
 
 
-def is_filled(value: Column, path: str = "$") -> Column:
-    """Whether a value is there and is not null, false, zero or empty."""
-    return F.coalesce(
-        string_at(value, path) != "",
-        F.try_variant_get(value, path, "boolean"),
-        F.array_size(F.map_keys(members_at(value, path))) > 0,
-        F.array_size(array_at(value, path)) > 0,
-        F.lit(False),
-    )
+def filled_text(value: Column) -> Column:
+    """A value as text; '' if it is absent, null, false, zero or empty. The string '0' stays."""
+    return or_empty(as_string(value), F.regexp_replace(_printed(value), _EMPTY_VALUES, ""))
 
 
-def filled_at(value: Column, path: str = "$") -> Column:
-    """A value as text; '' if it is absent, null, false, zero or empty."""
-    return F.when(is_filled(value, path), text_at(value, path)).otherwise("")
+def _printed(value: Column) -> Column:
+    return F.try_variant_get(value, "$", "string")

@@ -9,7 +9,7 @@ from importlib import resources
 from pyspark.sql import DataFrame
 
 from forumflow.analytics import authors, engagement, history, links, sketches, terms
-from forumflow.audits import details, fetching, listings, runs
+from forumflow.audits import details, fetching, listings, runs, tuning
 from forumflow.learning import labels, reception, topics
 from forumflow.plans import archive, capture, exports, extraction, frontiers, posts, steps
 from forumflow.streaming import monitors, records, sightings
@@ -18,7 +18,7 @@ Job = Callable[..., DataFrame]
 
 _MODULES = (
     *(exports, posts, steps, extraction, frontiers, capture, archive),
-    *(fetching, listings, details, runs),
+    *(fetching, listings, details, runs, tuning),
     *(history, engagement, authors, terms, links, sketches),
     *(records, monitors, sightings),
     *(labels, reception, topics),

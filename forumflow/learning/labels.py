@@ -30,7 +30,9 @@ def predict_category(
         best = named(category=F.get("labels", 0), predicted=F.get("suggested", 0))
         predictions = results.save_predictions(labelled.select(*POST_KEY, *best, "confidence"))
         is_right = (F.col("category") == F.col("predicted")).cast("int")
-        results.save_report(summarize(predictions, [], tested=F.count(is_right), accuracy=F.avg(is_right)))
+        results.save_report(
+            summarize(predictions, [], tested=F.count(is_right), accuracy=F.avg(is_right))
+        )
     return predictions
 
 
@@ -41,19 +43,30 @@ def suggest_tags(
 
     Reports the share of the tagged ones among them that are suggested one of their own tags.
     """
-    snapshots = read_table(spark, data_dir, "post_snapshots").where(F.col("dataset").isin(names(DETAILED)))
+    snapshots = read_table(spark, data_dir, "post_snapshots").where(
+        F.col("dataset").isin(names(DETAILED))
+    )
     with publish_results(spark, output_dir, "suggest_tags") as results:
         labelled = _learn_and_suggest(snapshots, clean_tags("tags"), cutoff, results.model_path)
-        checks = named(tagged=F.array_size("labels") > 0, hit=F.arrays_overlap("labels", "suggested"))
+        checks = named(
+            tagged=F.array_size("labels") > 0, hit=F.arrays_overlap("labels", "suggested")
+        )
         predictions = results.save_predictions(labelled.select(*POST_KEY, *checks, "suggested"))
         hit_share = F.avg(F.col("hit").cast("int"))
-        results.save_report(summarize(predictions.where("tagged"), [], tested=F.count("*"), hit_share=hit_share))
+        results.save_report(
+            summarize(predictions.where("tagged"), [], tested=F.count("*"), hit_share=hit_share)
+        )
     return predictions.drop("hit")
 
 
-def _learn_and_suggest(snapshots: DataFrame, labels: Column, cutoff: date, model_path: str) -> DataFrame:
+def _learn_and_suggest(
+    snapshots: DataFrame, labels: Column, cutoff: date, model_path: str
+) -> DataFrame:
     """Train on the labelled posts before the cutoff, and suggest labels for all other posts."""
-    columns = [*named(words=prose_words(), labels=labels), is_training(F.array_size(labels) > 0, cutoff)]
+    columns = [
+        *named(words=prose_words(), labels=labels),
+        is_training(F.array_size(labels) > 0, cutoff),
+    ]
     posts = stage(current_posts(snapshots, columns), "posts")
     model = Labeller.train(posts.where("is_training"), model_path)
     return model.suggest(posts.where(~F.col("is_training")), SUGGESTIONS)

@@ -1,6 +1,6 @@
 """Linear models of how a post will be received: its views, and whether a question is answered.
 
-Words and traits are hashed into a fixed number of features, so the models do not grow with the data.
+Words and traits are hashed into a fixed number of features, so a model's size is fixed too.
 """
 
 from __future__ import annotations
@@ -60,9 +60,15 @@ def predict_views(
     expected = F.expm1(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_MAX_LOG_VIEWS)))
     with publish_results(spark, output_dir, "predict_views") as results:
         estimated = _fit_and_apply(posts, model, expected, results.model_path)
-        predictions = results.save_predictions(estimated.select(*POST_KEY, views, *named(expected_views=F.col("estimate"))))
+        predictions = results.save_predictions(
+            estimated.select(*POST_KEY, views, *named(expected_views=F.col("estimate")))
+        )
         error = F.log1p("expected_views") - F.log1p(views)
-        results.save_report(summarize(predictions, [], tested=F.count(error), log_error=F.sqrt(F.avg(error * error))))
+        results.save_report(
+            summarize(
+                predictions, [], tested=F.count(error), log_error=F.sqrt(F.avg(error * error))
+            )
+        )
     return predictions
 
 
@@ -79,20 +85,32 @@ def predict_answered(
         trait("length", magnitude(F.length("content"))),
     )
     answered = F.col("comments") > 0
-    examples = named(answered=answered, tokens=F.concat(prose_words(), traits), label=answered.cast("double"))
-    posts = read_current_posts(spark, data_dir, *examples, is_training(answered.isNotNull(), cutoff))
+    examples = named(
+        answered=answered, tokens=F.concat(prose_words(), traits), label=answered.cast("double")
+    )
+    posts = read_current_posts(
+        spark, data_dir, *examples, is_training(answered.isNotNull(), cutoff)
+    )
     questions = posts.where(F.col("dataset") == QUESTIONS.name)
     # Unstandardized, the penalty weighs most on rare words, which would otherwise be overfitted.
-    model = LogisticRegression(family="binomial", regParam=0.02, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4)
+    model = LogisticRegression(
+        family="binomial", regParam=0.02, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4
+    )
     with publish_results(spark, output_dir, "predict_answered") as results:
-        estimated = _fit_and_apply(questions, model, vector_to_array("probability")[1], results.model_path)
+        estimated = _fit_and_apply(
+            questions, model, vector_to_array("probability")[1], results.model_path
+        )
         probability = F.col("estimate").alias("probability")
-        predictions = results.save_predictions(estimated.select("site", "post_id", "answered", probability))
+        predictions = results.save_predictions(
+            estimated.select("site", "post_id", "answered", probability)
+        )
         results.save_report(_ordering_report(predictions.dropna()))
     return predictions
 
 
-def _fit_and_apply(posts: DataFrame, estimator: Estimator, estimate: Column, model_path: str) -> DataFrame:
+def _fit_and_apply(
+    posts: DataFrame, estimator: Estimator, estimate: Column, model_path: str
+) -> DataFrame:
     """Fit ``label`` on the training posts' ``tokens``, and add an ``estimate`` to the other posts.
 
     Without training posts there is no model, and the estimate is null.

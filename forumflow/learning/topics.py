@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import (
+    IDF,
+    CountVectorizer,
+    CountVectorizerModel,
+    SQLTransformer,
+    VectorAssembler,
+)
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +25,6 @@ VOCABULARY_SIZE = 2**15
 WORDS_PER_TOPIC = 10
 
 # A word helps to tell topics apart if it is in so many posts, but not in over this share of them.
-# A collection too small for that uses all of its words.
 MIN_WORD_POSTS = 5
 MAX_WORD_SHARE = 0.15
 
@@ -38,7 +43,7 @@ def post_topics(
     with publish_results(spark, output_dir, "post_topics") as results:
         assigned = posts.withColumn("topic", F.lit(0))
         if seen["count"]:
-            model = _topic_finder(topics, seen["count"]).fit(posts)
+            model = _fit_topics(posts, seen["count"], topics)
             model.save(results.model_path)
             assigned = stage(model.transform(posts).select(assigned.columns), "topics")
         # The descriptions are one short row per topic.
@@ -46,27 +51,49 @@ def post_topics(
         return results.save_predictions(described.select(*POST_KEY, "topic", "topic_words"))
 
 
-def _topic_finder(topics: int, post_count: int) -> Pipeline:
+def _fit_topics(posts: DataFrame, post_count: int, topics: int) -> PipelineModel:
+    clusters = KMeans(
+        k=topics,
+        predictionCol="topic",
+        distanceMeasure="cosine",
+        initMode="random",
+        maxIter=10,
+        seed=1,
+    )
+    stages = [
+        _fit_vocabulary(posts, post_count),
+        IDF(inputCol="counts", outputCol="weights"),
+        # A post without known words still needs a direction to have a cosine.
+        SQLTransformer(statement="SELECT *, 1e-3 AS floor FROM __THIS__"),
+        VectorAssembler(inputCols=["weights", "floor"], outputCol="features"),
+        clusters,
+    ]
+    return Pipeline(stages=stages).fit(posts)
+
+
+def _fit_vocabulary(posts: DataFrame, post_count: int) -> CountVectorizerModel:
+    """The words that help to tell topics apart, or all words if there are none such."""
     counter = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE)
     if post_count * MAX_WORD_SHARE >= 10 * MIN_WORD_POSTS:
-        counter.setMinDF(MIN_WORD_POSTS).setMaxDF(MAX_WORD_SHARE)
-    return Pipeline(
-        stages=[
-            counter,
-            IDF(inputCol="counts", outputCol="weights"),
-            # A post without known words still needs a direction to have a cosine.
-            SQLTransformer(statement="SELECT *, 1e-3 AS floor FROM __THIS__"),
-            VectorAssembler(inputCols=["weights", "floor"], outputCol="features"),
-            KMeans(k=topics, predictionCol="topic", distanceMeasure="cosine", initMode="random", maxIter=12, seed=1),
-        ]
-    )
+        selective = counter.copy().setMinDF(MIN_WORD_POSTS).setMaxDF(MAX_WORD_SHARE).fit(posts)
+        if selective.vocabulary:
+            return selective
+    return counter.fit(posts)
 
 
 def typical_words(assigned: DataFrame) -> DataFrame:
     """Per topic, as ``topic_words``, the words that are both frequent in it and peculiar to it."""
-    counts = summarize(assigned.select("topic", F.explode("words").alias("word")), ["topic", "word"], posts=F.count("*"))
+    counts = summarize(
+        assigned.select("topic", F.explode("words").alias("word")),
+        ["topic", "word"],
+        posts=F.count("*"),
+    )
     typicality = F.col("posts") * (F.col("posts") / F.sum("posts").over(Window.partitionBy("word")))
     ranking = Window.partitionBy("topic").orderBy(F.desc("typicality"), "word")
-    ranked = counts.withColumn("typicality", typicality).withColumn("place", F.row_number().over(ranking))
+    ranked = counts.withColumn("typicality", typicality).withColumn(
+        "place", F.row_number().over(ranking)
+    )
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))
-    return summarize(ranked.where(F.col("place") <= WORDS_PER_TOPIC), ["topic"], topic_words=in_order["word"])
+    return summarize(
+        ranked.where(F.col("place") <= WORDS_PER_TOPIC), ["topic"], topic_words=in_order["word"]
+    )

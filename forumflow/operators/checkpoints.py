@@ -2,26 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumflow.datasets import BOARD, field_of
 from forumflow.functions import variants as V
 from forumflow.functions.dates import iso_instant
-from forumflow.functions.text import or_empty
 from forumflow.operators.keyed import lookup, summarize
 
 LIST_STAGE = "list"
 DETAIL_STAGE = "detail"
+STAGES = (LIST_STAGE, DETAIL_STAGE)
+
 
+def inspect(checkpoints: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """Replace each payload by ``usable`` and, if it is, ``last_page`` and the array ``records``.
 
-def inspect(checkpoints: DataFrame) -> DataFrame:
-    """Replace each payload by ``usable`` and, if it is, ``last_page`` and the array ``records``."""
-    state = F.col("state")
-    read = checkpoints.withColumn("state", V.parse_document("payload")).withColumns(
+    The records hold the given columns as fields declared as ``variants.STRING``.
+    """
+    record = ", ".join(f"{column} {V.STRING}" for column in columns)
+    parsed = V.parse_document("payload", f"last_page {V.ANY}, records array<struct<{record}>>")
+    read = checkpoints.withColumn("state", parsed["object"]).withColumns(
         {
-            "last_page": V.integer_at(state, "$.last_page").try_cast("bigint"),
-            "records": _records(state),
+            "last_page": V.integer_text(F.col("state.last_page")).try_cast("bigint"),
+            "records": F.array_compact("state.records"),
         }
     )
     usable = F.coalesce((F.col("last_page") >= 0) & F.col("records").isNotNull(), F.lit(False))
@@ -33,7 +39,9 @@ def with_choice(inspected: DataFrame) -> DataFrame:
     """Add ``chosen``: whether a checkpoint is the latest usable one of its run and stage."""
     latest = summarize(inspected, ["run_id", "stage"], latest=F.max(_if_usable()))
     chosen = F.col("checkpoint_id").eqNullSafe(F.col("latest.checkpoint_id"))
-    return lookup(inspected, latest, ["run_id", "stage"]).withColumn("chosen", chosen).drop("latest")
+    return (
+        lookup(inspected, latest, ["run_id", "stage"]).withColumn("chosen", chosen).drop("latest")
+    )
 
 
 def with_restart_points(runs: DataFrame, checkpoints: DataFrame) -> DataFrame:
@@ -41,7 +49,7 @@ def with_restart_points(runs: DataFrame, checkpoints: DataFrame) -> DataFrame:
 
     That is the latest usable checkpoint of its furthest stage. Other runs get nulls.
     """
-    known = inspect(checkpoints.where(F.col("stage").isin(LIST_STAGE, DETAIL_STAGE)))
+    known = inspect(checkpoints.where(F.col("stage").isin(*STAGES)))
     point = F.struct("stage", "checkpoint_id", "last_page")
     furthest = F.max_by(point, _if_usable(F.col("stage") == DETAIL_STAGE))
     points = summarize(known, ["run_id"], point=furthest).select(
@@ -56,17 +64,10 @@ def _if_usable(*first: Column) -> Column:
 
 def saved_records(checkpoints: DataFrame) -> DataFrame:
     """One row per saved record: ``checkpoint_id``, its place ``pos``, its fields and crawl time."""
-    record = F.col("record")
-    saved = checkpoints.select(
-        "checkpoint_id", F.posexplode(_records(V.parse_document("payload"))).alias("pos", "record")
+    columns = ["document_srl", *BOARD.csv_columns]
+    saved = inspect(checkpoints, columns).select(
+        "checkpoint_id", F.posexplode(F.coalesce("records", F.array())).alias("pos", "record")
     )
-    texts = [
-        or_empty(V.string_at(record, f"$.{column}")).alias(field_of(column))
-        for column in ("document_srl", *BOARD.csv_columns)
-    ]
+    texts = [V.untrimmed(F.col("record")[column]).alias(field_of(column)) for column in columns]
     fields = saved.select("checkpoint_id", "pos", *texts)
     return fields.withColumn("crawled_at", iso_instant(F.col("crawled_at")))
-
-
-def _records(state: Column) -> Column:
-    return F.filter(V.array_at(state, "$.records"), lambda record: V.is_object(record))

@@ -40,6 +40,7 @@ class Crawl:
 
     ``runs`` must carry their windows (``with_windows``). If ``checkpoints`` are given, they must
     also carry their restart points (``with_restart_points``), and stopped runs go on from there.
+    Without ``stop_early``, the pages after a feed's stop page are read too.
     """
 
     responses: DataFrame
@@ -48,6 +49,7 @@ class Crawl:
     datasets: Sequence[Dataset] = DATASETS
     fields: Sequence[str] = RECORD_FIELDS
     checkpoints: DataFrame | None = None
+    stop_early: bool = True
 
     @classmethod
     def load(
@@ -94,7 +96,9 @@ class Crawl:
         )
         pages = self.reader.accepted_pages(self.responses).join(settings, [*RUN_FEED, "dataset"])
         wanted = F.transform("items", lambda item: is_wanted(item["date_text"]))
-        is_new = F.col("stage").isNull() | (~_merging_details() & (F.col("page") > F.col("last_page")))
+        is_new = (
+            F.col("stage").isNull() | (~_merging_details() & (F.col("page") > F.col("last_page")))
+        )
         is_read = is_valid() & F.col("is_page") & (F.col("page") >= F.col("first_page")) & is_new
         counted = pages.withColumn("wanted", wanted).withColumns(
             {
@@ -116,7 +120,7 @@ class Crawl:
     def listed_pages(self) -> DataFrame:
         """The pages of valid runs within their page counts; ``is_cut`` if after the stop page."""
         limits = self.extents.select(*RUN_FEED, "page_count", "stop_page", "reason")
-        is_cut = F.coalesce(F.col("page") > F.col("stop_page"), F.lit(False))
+        is_cut = F.coalesce(F.col("page") > F.col("stop_page"), F.lit(False)) & self.stop_early
         pages = self.pages.where("is_read").join(limits, RUN_FEED)
         return pages.where(paging.is_counted(F.col("page"))).withColumn("is_cut", is_cut)
 
@@ -177,7 +181,9 @@ class Crawl:
             return records.withColumn("origin", F.lit("listing"))
         fields = sorted({field for fields in offered.values() for field in fields})
         joined = records.join(post_details(self.responses, fields, sources), RUN_POST, "left")
-        was_finished = _merging_details() & (F.col("content") != "" if "content" in fields else False)
+        was_finished = (
+            _merging_details() & (F.col("content") != "" if "content" in fields else False)
+        )
         origin = (
             F.when(was_finished, "checkpoint")
             .when(~_takes_details() | ~F.col("dataset").isin(names(sources)), "listing")

@@ -28,6 +28,8 @@ CONTENT_KEYS = (
 )
 PART_KEYS = ("value", "html", "text", "body", "content")
 
+_ARTICLE_ROOTS = f"pageProps {V.ANY}, props struct<pageProps {V.ANY}>"
+
 EMBEDDED_JSON_ID = "__NEXT_DATA__"
 FALLBACK_KIND = "article_html"
 
@@ -44,12 +46,14 @@ def parse_articles(responses: DataFrame) -> DataFrame:
     """Replace the body of article details by ``content``, ``readable`` and ``body_bytes``."""
     is_html = F.col("kind") == FALLBACK_KIND
     source = F.when(is_html, script_by_id("body", EMBEDDED_JSON_ID)).otherwise(F.col("body"))
-    parsed = _without_body(responses, ARTICLES, document=V.parse_document(source))
+    parsed = _without_body(responses, ARTICLES, document=V.parse_document(source, _ARTICLE_ROOTS))
     document = F.col("document")
     texts = parsed.withColumns(
-        {"readable": is_html | document.isNotNull(), "content": _raw_texts(document)}
+        {"readable": is_html | document.isNotNull(), "content": _raw_texts(document["object"])}
+    )
+    return texts.drop("document").withColumn(
+        "content", or_empty(_first_text(rich_texts("content")))
     )
-    return texts.drop("document").withColumn("content", or_empty(_first_text(rich_texts("content"))))
 
 
 def _members(value: Column, keys: Sequence[str]) -> Column:
@@ -63,12 +67,12 @@ def _first_text(texts: Column) -> Column:
 
 def _raw_texts(document: Column) -> Column:
     """For each container of an article, the first text that is not blank before cleaning."""
-    root = F.when(V.is_filled(document, "$.pageProps"), V.at(document, "$.pageProps")).otherwise(
-        V.at(document, "$.props.pageProps")
-    )
+    outer, nested = document["pageProps"], document["props"]["pageProps"]
+    root = F.when(nested.isNull() | (V.filled_text(outer) != ""), outer).otherwise(nested)
     containers = let(root, lambda value: _members(value, ARTICLE_CONTAINERS))
     texts = F.transform(
-        containers, lambda container: _first_text(F.transform(_members(container, CONTENT_KEYS), _flatten))
+        containers,
+        lambda container: _first_text(F.transform(_members(container, CONTENT_KEYS), _flatten)),
     )
     return F.array_compact(texts)
 
@@ -76,13 +80,16 @@ def _raw_texts(document: Column) -> Column:
 def _flatten(value: Column) -> Column:
     """The trimmed text in a string, in an object, or in a list of both."""
 
-    def of_list_entry(entry: Column) -> Column:
-        member = first_where(_members(entry, PART_KEYS), lambda part: V.is_filled(part))
-        return V.trimmed_at(F.coalesce(member, entry))
+    def text(part: Column) -> Column:
+        return strip(V.as_string(part))
 
-    lines = F.array_remove(F.transform(V.array_at(value), of_list_entry), "")
-    parts = F.transform(_members(value, PART_KEYS), lambda part: V.trimmed_at(part))
-    return F.coalesce(strip(V.string_at(value)), F.array_join(lines, "\n"), _first_text(parts))
+    def line(entry: Column) -> Column:
+        member = first_where(_members(entry, PART_KEYS), lambda part: V.filled_text(part) != "")
+        return text(F.coalesce(member, entry))
+
+    of_list = F.array_join(F.array_remove(F.transform(V.as_array(value), line), ""), "\n")
+    of_object = _first_text(F.transform(_members(value, PART_KEYS), text))
+    return F.coalesce(text(value), of_list, of_object)
 
 
 def parse_board(responses: DataFrame) -> DataFrame:
@@ -158,14 +165,18 @@ def post_details(
     requests are decided in one aggregation, so the texts are shuffled once, on the post's key.
     """
     is_fallback = F.col("kind") == FALLBACK_KIND
-    response = F.struct("kind", "status", "fetched_at", has_text("content").alias("filled"), *fields)
+    response = F.struct(
+        "kind", "status", "fetched_at", has_text("content").alias("filled"), *fields
+    )
     decided = summarize(
         _parse_contenders(responses, datasets),
         ["run_id", "dataset", F.col("item_id").alias("post_id")],
         main=requests.deciding(response, ~is_fallback),
         fallback=requests.deciding(response, is_fallback),
     )
-    main, fallback = (F.when(F.col(f"{tier}.status") == 200, F.col(tier)) for tier in ("main", "fallback"))
+    main, fallback = (
+        F.when(F.col(f"{tier}.status") == 200, F.col(tier)) for tier in ("main", "fallback")
+    )
     return decided.withColumns(
         {
             "detail": F.coalesce(F.when(main["filled"], main), fallback, main),

@@ -39,7 +39,9 @@ def page_rank(
     """
     linked = stage(degrees(edges), "degrees")
     shares = linked.select(F.col("node").alias("src"), "out_degree")
-    weighted = edges.join(shares, "src").select("src", "dst", (damping / F.col("out_degree")).alias("weight"))
+    weighted = edges.join(shares, "src").select(
+        "src", "dst", (damping / F.col("out_degree")).alias("weight")
+    )
     paths, size = _staged_with_size(weighted, "paths")
 
     flowing = nodes.select("node", F.lit(1.0).alias("mass"))
@@ -93,9 +95,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     merges = []
     for seed in itertools.count():
-        neighbours = stack([edges, edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))])
-        ranked = [F.struct(*named(rank=F.xxhash64(F.lit(seed), end), node=F.col(end))) for end in ("src", "dst")]
-        chosen = neighbours.groupBy(F.col("src").alias("node")).agg(F.min(F.least(*ranked))["node"].alias("root"))
+        neighbours = stack(
+            [edges, edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))]
+        )
+        ranked = [
+            F.struct(*named(rank=F.xxhash64(F.lit(seed), end), node=F.col(end)))
+            for end in ("src", "dst")
+        ]
+        chosen = neighbours.groupBy(F.col("src").alias("node")).agg(
+            F.min(F.least(*ranked))["node"].alias("root")
+        )
         merges.append(stage(chosen, "merges"))
         moved = _renamed(_renamed(edges, "src", merges[-1]), "dst", merges[-1])
         between = moved.where(F.col("src") != F.col("dst")).select(
@@ -110,7 +119,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     while merges:
         later = labels.toDF("root", "final_root", "step")
         labels = merges.pop().join(later, "root", "left").select(
-            "node", *named(root=F.coalesce("final_root", "root"), step=F.coalesce("step", F.lit(len(merges))))
+            "node",
+            *named(
+                root=F.coalesce("final_root", "root"), step=F.coalesce("step", F.lit(len(merges)))
+            ),
         )
     labels = stage(labels, "labels")
     components = summarize(labels, ["root", "step"], component=F.min("node"), size=F.count("*"))
@@ -121,7 +133,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _follow(nodes: DataFrame, paths: DataFrame):
     """The rows of nodes joined to the paths that leave them, grouped by where those arrive."""
-    return paths.join(nodes.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node"))
+    return paths.join(nodes.withColumnRenamed("node", "src"), "src").groupBy(
+        F.col("dst").alias("node")
+    )
 
 
 def _doubled(paths: DataFrame, edge_count: int) -> DataFrame | None:
@@ -130,7 +144,9 @@ def _doubled(paths: DataFrame, edge_count: int) -> DataFrame | None:
     if (degrees(paths).agg(F.sum(through)).first()[0] or 0) > _DOUBLING_ALLOWANCE * edge_count:
         return None
     joined = paths.toDF("src", "via", "first").join(paths.toDF("via", "dst", "second"), "via")
-    return stage(summarize(joined, ["src", "dst"], weight=F.sum(F.col("first") * F.col("second"))), "paths")
+    return stage(
+        summarize(joined, ["src", "dst"], weight=F.sum(F.col("first") * F.col("second"))), "paths"
+    )
 
 
 def _without_nodes(edges: DataFrame, nodes: DataFrame) -> DataFrame:

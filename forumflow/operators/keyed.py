@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column, **extra: Column) -> DataFrame:
+def first_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Column, **extra: Column
+) -> DataFrame:
     """The row with the smallest ``order`` for each key, with further aggregates by name.
 
     This is an aggregation, not a window: every task sends on one row per key at most.
@@ -53,11 +55,16 @@ def with_subtotals(rows: DataFrame, levels: Sequence[str]) -> DataFrame:
     depth = F.col("depth")
     repeated = rows.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(len(levels)))))
     return repeated.withColumns(
-        {level: F.when(depth > index, F.col(level)).otherwise("*") for index, level in enumerate(levels)}
+        {
+            level: F.when(depth > index, F.col(level)).otherwise("*")
+            for index, level in enumerate(levels)
+        }
     )
 
 
-def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join rows to a summary that was grouped by the same keys, where a key may be hot.
 
     Spark broadcasts a summary that measures small enough. Otherwise it splits a hot key's rows

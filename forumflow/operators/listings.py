@@ -17,177 +17,15 @@ from forumflow.datasets import (
     BOARD,
     DATASETS,
     FEED_POSTS,
-    QUESTIONS,
     RECORD_FIELDS,
     Dataset,
     listing_kinds,
 )
-from forumflow.functions import variants as V
-from forumflow.functions.cases import let, switch
+from forumflow.functions.cases import switch
 from forumflow.functions.html import html_text, listing_cells
-from forumflow.functions.text import digits, is_digits, non_empty, or_empty, strip
+from forumflow.functions.text import non_empty
 from forumflow.operators import requests
-
-# The array of items in each kind of JSON listing.
-ITEM_PATHS = {
-    ARTICLES.listing_kind: "$.content",
-    QUESTIONS.listing_kind: "$.results",
-    FEED_POSTS.listing_kind: "$.results",
-}
-
-# Parts of a class attribute that mark a board row as a notice or a header.
-NON_POST_ROW_CLASSES = ("notice", "head", "bd_hd")
-MIN_TITLE_LENGTH = 2
-
-FieldReader = Callable[[Column], Column]
-
-
-@dataclass(frozen=True)
-class _Layout:
-    """How to read one dataset's listings."""
-
-    items: Callable[[], Column]
-    declared_pages: Callable[[], Column]
-    is_post: FieldReader
-    fields: dict[str, FieldReader]
-
-
-def _json(read: Callable[[Column, str], Column], path: str) -> FieldReader:
-    return lambda item: read(item, f"$.{path}")
-
-
-def _json_items(dataset: Dataset) -> Callable[[], Column]:
-    return lambda: V.array_at(F.col("document"), ITEM_PATHS[dataset.listing_kind])
-
-
-def _untrimmed_at(value: Column, path: str) -> Column:
-    return or_empty(V.string_at(value, path))
-
-
-def _label_at(value: Column, path: str) -> Column:
-    """A trimmed string, or an integer in decimal; '' for anything else."""
-    return or_empty(strip(V.string_at(value, path)), V.integer_at(value, path))
-
-
-def _declared_total_pages() -> Column:
-    document = F.col("document")
-    spelled = F.regexp_extract(V.string_at(document, "$.totalPages"), r"\A[0-9]+\z", 0)
-    return F.coalesce(V.number_at(document, "$.totalPages"), spelled.try_cast("double"))
-
-
-def _pages_for_item_count() -> Column:
-    document = F.col("document")
-    page_size = F.greatest(F.array_size(V.array_at(document, "$.results")), F.lit(1))
-    return F.ceil(V.number_at(document, "$.count") / page_size).cast("double")
-
-
-def _highest_pager_link() -> Column:
-    def page_of(link: Column) -> Column:
-        return F.regexp_extract(link, r"page=(\d+)", 1).try_cast("double")
-
-    return F.array_max(F.transform("cells.pager_links", page_of))
-
-
-def _author_part(key: str, of_bare_name: FieldReader) -> FieldReader:
-    """Read from an author that is an object, the JSON text of one, or a bare name."""
-
-    def read(item: Column) -> Column:
-        text = V.string_at(item, "$.author")
-        author = F.when(text.isNull(), V.at(item, "$.author")).otherwise(V.parse_document(text))
-        return let(
-            author,
-            lambda value: F.when(value.isNull(), of_bare_name(text)).otherwise(
-                _label_at(value, f"$.{key}")
-            ),
-        )
-
-    return read
-
-
-def _description_html(item: Column) -> Column:
-    is_blank = V.trimmed_at(item, "$.description") == ""
-    return F.when(is_blank, _untrimmed_at(item, "$.descriptionhtml")).otherwise("")
-
-
-def _is_board_post(row: Column) -> Column:
-    is_notice = row["row_class"].rlike("|".join(NON_POST_ROW_CLASSES))
-    return ~is_notice & (F.char_length(row["title"]) >= MIN_TITLE_LENGTH)
-
-
-def _board_post_id(row: Column) -> Column:
-    return F.regexp_extract(F.concat_ws(" ", row["href"], row["viewer"]), r"document_srl=(\d+)", 1)
-
-
-def _board_date(row: Column) -> Column:
-    time = F.regexp_extract(strip(row["time"]), r"\A\d\d:\d\d\z", 0)
-    return F.concat_ws(" ", row["day"], non_empty(time))
-
-
-_SOCIAL_FIELDS = {
-    "post_id": _json(V.truncated_at, "id"),
-    "title": _json(V.trimmed_at, "title"),
-    "content": _json(V.trimmed_at, "description"),
-    "date_text": _json(V.trimmed_at, "createdat"),
-    "views": _json(V.truncated_at, "view_count"),
-    "likes": _json(V.truncated_at, "like_count"),
-}
-
-_LAYOUTS = {
-    ARTICLES: _Layout(
-        items=_json_items(ARTICLES),
-        declared_pages=_declared_total_pages,
-        is_post=lambda item: is_digits(_label_at(item, "$.id")),
-        fields={
-            "post_id": _json(_label_at, "id"),
-            "title": _json(V.trimmed_at, "title"),
-            "category": _json(_untrimmed_at, "category.defaultLabel"),
-            "author": _json(_untrimmed_at, "displayAuthor.nickname"),
-            "date_text": _json(V.trimmed_at, "dateCreated"),
-            "views": _json(V.filled_at, "viewCount"),
-            "likes": _json(V.filled_at, "assentCount"),
-            "dislikes": _json(V.filled_at, "dissentCount"),
-            "comments": _json(V.filled_at, "noteCount"),
-        },
-    ),
-    BOARD: _Layout(
-        items=lambda: F.col("cells.rows"),
-        declared_pages=_highest_pager_link,
-        is_post=_is_board_post,
-        fields={
-            "post_id": _board_post_id,
-            "title": lambda row: row["title"],
-            "url": lambda row: row["href"],
-            "category": lambda row: row["category"],
-            "date_text": _board_date,
-            "views": lambda row: digits(row["views"]),
-            "comments": lambda row: digits(row["replies"]),
-        },
-    ),
-    QUESTIONS: _Layout(
-        items=_json_items(QUESTIONS),
-        declared_pages=_pages_for_item_count,
-        is_post=V.is_object,
-        fields={
-            **_SOCIAL_FIELDS,
-            "author": _json(V.trimmed_at, "author_name"),
-            "author_headline": _json(V.trimmed_at, "author_headline"),
-            "comments": _json(V.truncated_at, "answer_count"),
-        },
-    ),
-    FEED_POSTS: _Layout(
-        items=_json_items(FEED_POSTS),
-        declared_pages=_pages_for_item_count,
-        is_post=V.is_object,
-        fields={
-            **_SOCIAL_FIELDS,
-            "content_html": _description_html,
-            "author": _author_part("name", lambda name: or_empty(strip(name))),
-            "author_headline": _author_part("headline", lambda name: F.lit("")),
-            "comments": _json(V.truncated_at, "comment_count"),
-            "saves": _json(V.truncated_at, "save_count"),
-        },
-    ),
-}
+from forumflow.operators.layouts import JSON_LAYOUTS, read_board_page
 
 
 @dataclass(frozen=True)
@@ -217,24 +55,26 @@ class ListingReader:
         * ``declared_pages``: the feed's length according to this page.
         * ``items``: a record for each raw item, or null where the item is no post.
         """
-        kind, body = F.col("kind"), F.col("body")
-        is_board = kind == BOARD.listing_kind
-        parsed = responses.withColumn("document", V.parse_document(F.when(~is_board, body)))
-        if BOARD in self.datasets:
-            parsed = parsed.withColumn("cells", listing_cells(F.when(is_board, body)))
-
-        def by_kind(read: Callable[[Dataset], object]) -> Column:
-            return switch(kind, {dataset.listing_kind: read(dataset) for dataset in self.datasets})
-
-        return parsed.withColumns(
-            {
-                "dataset": by_kind(lambda dataset: dataset.name),
-                "readable": is_board | F.col("document").isNotNull(),
-                "is_page": is_board | V.is_object(F.col("document")),
-                "declared_pages": by_kind(lambda dataset: _LAYOUTS[dataset].declared_pages()),
-                "items": F.coalesce(by_kind(self._read_items), F.array()),
-            }
-        ).drop("url", "body", "document", "cells")
+        kind, body, content = F.col("kind"), F.col("body"), F.col("page_content")
+
+        def by_kind(value: Callable[[Dataset], object]) -> Column:
+            return switch(kind, {dataset.listing_kind: value(dataset) for dataset in self.datasets})
+
+        def read_page(dataset: Dataset) -> Column:
+            if dataset is BOARD:
+                cells = listing_cells(F.when(kind == BOARD.listing_kind, body))
+                return read_board_page(cells, self._item_fields)
+            return JSON_LAYOUTS[dataset].read_page(body, self._item_fields)
+
+        parts = {
+            "dataset": by_kind(lambda dataset: dataset.name),
+            "readable": content.isNotNull(),
+            "is_page": content["is_page"],
+            "declared_pages": content["declared_pages"],
+            "items": F.coalesce(content["items"], F.array()),
+        }
+        parsed = responses.withColumn("page_content", by_kind(read_page))
+        return parsed.withColumns(parts).drop("url", "body", "page_content")
 
     def records(self, pages: DataFrame) -> DataFrame:
         """One row per record of parsed pages: the page's columns, ``pos`` and the fields.
@@ -260,18 +100,6 @@ class ListingReader:
         needs_html = "content" in self.fields and FEED_POSTS in self.datasets
         return [*self.fields, "content_html"] if needs_html else list(self.fields)
 
-    def _read_items(self, dataset: Dataset) -> Column:
-        layout = _LAYOUTS[dataset]
-
-        def record(item: Column) -> Column:
-            values = [
-                (layout.fields[name](item) if name in layout.fields else F.lit("")).alias(name)
-                for name in self._item_fields
-            ]
-            return F.when(layout.is_post(item), F.struct(*values))
-
-        return F.transform(layout.items(), record)
-
 
 def with_codes(pages: DataFrame, feeds: DataFrame) -> DataFrame:
     """Add each feed's ``code``. A board page of an unknown feed is dropped: it has no addresses."""

@@ -54,13 +54,15 @@ def by_time(keys: Sequence[str], instant: str, *tie_breakers: str) -> Ordering:
     return Ordering(keys, [instant, *tie_breakers], F.floor(F.unix_seconds(instant) / 60))
 
 
-def by_ranges(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> tuple[DataFrame, Ordering]:
-    """Order by any columns, in blocks of about equal size that Spark finds by sampling.
+def by_sorting(
+    rows: DataFrame, keys: Sequence[str], *by: Column | str
+) -> tuple[DataFrame, Ordering]:
+    """Order by anything: a distributed sort gives the rows ascending numbers to be ordered by.
 
-    The rows are staged, because another evaluation could draw other borders.
+    The rows are staged, because another evaluation could split them, and so number them, otherwise.
     """
-    ranged = rows.repartitionByRange(*keys, *by).withColumn("_range", F.spark_partition_id())
-    return stage(ranged, "ranges"), Ordering(keys, by, F.col("_range"))
+    placed = rows.orderBy(*keys, *by).withColumn("_place", F.monotonically_increasing_id())
+    return stage(placed, "sorted"), by_number(keys, "_place")
 
 
 def with_previous(rows: DataFrame, order: Ordering, *columns: str) -> DataFrame:
@@ -81,7 +83,9 @@ def with_previous(rows: DataFrame, order: Ordering, *columns: str) -> DataFrame:
 
 def with_running_sum(rows: DataFrame, order: Ordering, name: str, value: Column) -> DataFrame:
     """Add the sum of a non-null value over the group's rows up to and including this one."""
-    return _with_running(rows, order, name, value, F.sum, lambda own, rest: own + F.zeroifnull(rest))
+    return _with_running(
+        rows, order, name, value, F.sum, lambda own, rest: own + F.zeroifnull(rest)
+    )
 
 
 def with_running_max(rows: DataFrame, order: Ordering, name: str, value: Column) -> DataFrame:
@@ -103,17 +107,20 @@ def _with_running(
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
     """Combine a running aggregate inside the block with the aggregate of all earlier blocks."""
-    block = [*order.keys, "_block"]
-    blocked = order.with_blocks(rows)
-    earlier = _up_to(Window.partitionBy(*order.keys).orderBy("_block"), -1)
+    # As one struct, the keys are never null: null keys match, and Spark adds no null filter to one
+    # side of the join, which would keep it from computing ``rows`` once for both sides.
+    block = F.struct(*named(group=F.struct(*order.keys), number=order.block))
+    blocked = rows.withColumn("_block", block)
+    earlier = _up_to(Window.partitionBy("_block.group").orderBy("_block.number"), -1)
     carried = (
-        summarize(blocked, block, _whole=aggregate(value))
-        .select(*block, aggregate("_whole").over(earlier).alias("_carried"))
+        summarize(blocked, ["_block"], _whole=aggregate(value))
+        .select("_block", aggregate("_whole").over(earlier).alias("_carried"))
         .where(F.col("_carried").isNotNull())
     )
+    so_far = _up_to(Window.partitionBy("_block").orderBy(*order.by), 0)
     return (
-        blocked.withColumn(name, aggregate(value).over(_up_to(order.inside_block, 0)))
-        .join(carried, block, "left")
+        blocked.withColumn(name, aggregate(value).over(so_far))
+        .join(carried, "_block", "left")
         .withColumn(name, combine(F.col(name), F.col("_carried")))
         .select(*rows.columns, name)
     )
@@ -137,7 +144,9 @@ def first_streak(rows: DataFrame, order: Ordering, streaks: Mapping[str, Streak]
         F.struct(*named(streak=F.lit(name), _met=streak.condition, _length=streak.length))
         for name, streak in streaks.items()
     ]
-    tested = order.with_blocks(rows).select(*order.keys, *order.by, "_block", F.inline(F.array(*rules)))
+    tested = order.with_blocks(rows).select(
+        *order.keys, *order.by, "_block", F.inline(F.array(*rules))
+    )
     position, length = F.struct(*order.by), F.col("_length")
 
     # A row's streak reaches back to ``_broken``, the number of the last row that failed the test.
@@ -156,13 +165,17 @@ def first_streak(rows: DataFrame, order: Ordering, streaks: Mapping[str, Streak]
     # A streak from an earlier block can only be completed by this block's opening rows.
     borders = counted.where(
         (F.col("_number") < length) | (position == F.col("_first")) | F.col("_ends_block")
-    )
+    ).repartition(*order.keys)
     group = Window.partitionBy(*order.keys, "streak").orderBy(*order.by)
     block_size = F.when(F.col("_ends_block"), F.col("_number"))
-    borders = borders.withColumn("_offset", F.sum(block_size).over(_up_to(group, -1))).fillna(0, "_offset")
+    borders = borders.withColumn(
+        "_offset", F.sum(block_size).over(_up_to(group, -1))
+    ).fillna(0, "_offset")
     broken = F.max(F.col("_offset") + F.col("_broken")).over(_up_to(group, 0))
     reach = F.col("_offset") + F.col("_number") - F.coalesce(broken, F.lit(0))
-    completing = borders.withColumn("_reach", reach).where(F.col("_met") & (F.col("_reach") >= length))
+    completing = borders.withColumn("_reach", reach).where(
+        F.col("_met") & (F.col("_reach") >= length)
+    )
     earliest = summarize(completing, order.keys, _row=F.min(F.struct(*order.by, "streak")))
     return earliest.select(*order.keys, "_row.*")
 

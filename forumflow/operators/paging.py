@@ -23,7 +23,9 @@ _HIGHEST_PAGE = 2**31 - 1
 
 def with_page_counts(run_feeds: DataFrame, pages: DataFrame) -> DataFrame:
     """Add to each run's feeds the ``page_count`` that their accepted first page declares."""
-    first_pages = pages.select(*RUN_FEED, "dataset", F.col("page").alias("first_page"), "declared_pages")
+    first_pages = pages.select(
+        *RUN_FEED, "dataset", F.col("page").alias("first_page"), "declared_pages"
+    )
     declared, limit = F.col("declared_pages"), F.col("max_pages")
     of_board = F.coalesce(
         F.when(limit > 0, limit),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from forumflow.datasets import ARTICLES, SOCIAL, detail_kinds, listing_kinds
 from forumflow.functions.cases import switch
 from forumflow.functions.text import WHITE_SPACE, non_empty
-from forumflow.functions.variants import parse_document
+from forumflow.functions.variants import is_json
 from forumflow.operators.keyed import summarize
 
 REQUEST = ("run_id", "kind", "feed_id", "page", "item_id")
@@ -59,13 +59,13 @@ def request_attempts(responses: DataFrame) -> DataFrame:
 
 def is_readable() -> Column:
     """Whether a body can be used: one of a JSON kind must be wholly valid JSON."""
-    return ~F.col("kind").isin(*JSON_KINDS) | parse_document("body").isNotNull()
+    return ~F.col("kind").isin(*JSON_KINDS) | is_json("body")
 
 
 def judge_attempts(responses: DataFrame) -> DataFrame:
     """Each attempt of a request, with the struct ``final`` set if no retry would follow it."""
     outcome = F.when(has_loaded() & is_readable(), "ok").otherwise(_refusal())
-    judged = request_attempts(responses).withColumn("outcome", F.when(_within_budget(), outcome))
+    judged = request_attempts(responses).withColumn("outcome", F.when(within_budget(), outcome))
     final = F.struct("attempt", "response_id", "outcome", "status", "fetched_at")
     return judged.select(
         *REQUEST, "response_id", F.when(F.col("outcome").isNotNull(), final).alias("final")
@@ -111,7 +111,7 @@ def contenders(responses: DataFrame, kinds: Sequence[str]) -> DataFrame:
     Parse these, add a column ``readable`` and pass them to ``accepted``. Parsing before choosing
     costs a few surplus parses, but the bodies never have to be shuffled or read twice.
     """
-    attempts = request_attempts(responses.where(F.col("kind").isin(*kinds) & _within_budget()))
+    attempts = request_attempts(responses.where(F.col("kind").isin(*kinds) & within_budget()))
     final = attempts.where(has_loaded() | _refusal().isNotNull())
     return final.withColumn("body", F.when(F.col("status") == 200, F.col("body")))
 
@@ -135,15 +135,17 @@ def home_build_ids(responses: DataFrame) -> DataFrame:
     build_id = non_empty(F.regexp_extract("body", f'"buildId"{space}:{space}"([^"]+)"', 1))
     found = F.struct("attempt", "response_id", build_id.alias("build_id"))
     homes = responses.where(F.col("kind") == HOME_KIND)
-    first = summarize(homes, ["run_id"], home=F.min(F.when(_within_budget() & has_loaded(), found)))
+    first = summarize(homes, ["run_id"], home=F.min(F.when(within_budget() & has_loaded(), found)))
     return first.select("run_id", "home.response_id", "home.build_id")
 
 
 def has_loaded() -> Column:
+    """Whether a response has status 200 and a body."""
     return (F.col("status") == 200) & F.col("body").isNotNull()
 
 
-def _within_budget() -> Column:
+def within_budget() -> Column:
+    """Whether the kind's crawler would have made this attempt; later ones are replays."""
     budget = switch(F.col("kind"), ATTEMPT_BUDGETS).otherwise(DEFAULT_ATTEMPT_BUDGET)
     return F.col("attempt") <= budget
 

@@ -49,7 +49,9 @@ def with_windows(runs: DataFrame) -> DataFrame:
     )
     no_day = F.lit(None).cast("date")
     # Unlike a projection, a generator keeps later filters from copying the whole expression.
-    return runs.select("*", F.inline(F.array(F.coalesce(chosen, window("invalid", no_day, no_day)))))
+    return runs.select(
+        "*", F.inline(F.array(F.coalesce(chosen, window("invalid", no_day, no_day))))
+    )
 
 
 def is_valid() -> Column:
@@ -65,7 +67,9 @@ def covered_feeds(
     their crawler reads.
     """
     crawler = F.col("crawler")
-    scope = F.when(crawler == BOARD.crawler, F.col("feed_id").cast("string")).otherwise(F.col("site"))
+    scope = F.when(
+        crawler == BOARD.crawler, F.col("feed_id").cast("string")
+    ).otherwise(F.col("site"))
     offered = (
         feeds.where(F.col("dataset").isin(names(datasets)))
         .withColumn("crawler", switch(F.col("dataset"), {d.name: d.crawler for d in datasets}))
@@ -83,7 +87,7 @@ def post_date(date_text: Column) -> Column:
 
 
 def in_window(day: Column) -> Column:
-    """Whether a day lies in the row's window, where a null bound is no limit; null without a day."""
+    """Whether a day lies in the row's window (a null bound is no limit); null without a day."""
     return day.between(F.coalesce("start_date", day), F.coalesce("end_date", day))
 
 

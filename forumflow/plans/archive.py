@@ -93,21 +93,31 @@ def with_name_parts(files: DataFrame) -> DataFrame:
         "start_date": dates.exact_date(F.coalesce(first, F.concat(year, F.lit("0101")))),
         "end_date": dates.exact_date(F.coalesce(last, F.concat(year, F.lit("1231")))),
     }
-    has_real_days = first.isNull() | (F.col("start_date").isNotNull() & F.col("end_date").isNotNull())
+    has_real_days = (
+        first.isNull() | (F.col("start_date").isNotNull() & F.col("end_date").isNotNull())
+    )
     is_regular = F.col("written_at").isNotNull() & has_real_days
-    return files.withColumns(parts).withColumns({name: F.when(is_regular, F.col(name)) for name in parts})
+    return files.withColumns(parts).withColumns(
+        {name: F.when(is_regular, F.col(name)) for name in parts}
+    )
 
 
-def import_csv_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def import_csv_exports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Read earlier CSV exports of all four layouts into one table; a second import adds nothing.
 
     Damaged records and files of no known layout go to a quarantine table.
     """
-    rows = stage(parse_exports(read_table(spark, data_dir, "csv_exports").drop("file_name")), "records")
+    rows = stage(
+        parse_exports(read_table(spark, data_dir, "csv_exports").drop("file_name")), "records"
+    )
     key = ("file_id", "record_no")
     # A foreign file is reported once, not once for each of its records.
     is_reported = F.col("dataset").isNotNull() | (F.col("record_no") == 0)
-    damaged = rows.where(F.col("problem").isNotNull() & is_reported).select(*key, "problem", "record")
+    damaged = rows.where(
+        F.col("problem").isNotNull() & is_reported
+    ).select(*key, "problem", "record")
     Table.of_job(spark, output_dir, "import_quarantine").append_unseen(damaged, *key)
     records = rows.where(is_sound()).select(*key, "site", "dataset", "post_key", *_HEADER_NAMES)
     return Table.of_job(spark, output_dir, "imported_records").append_unseen(records, *key)
@@ -132,7 +142,9 @@ def csv_export_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def merge_csv_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_csv_exports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """One record per post from overlapping exports: that of the newest file, with the newest text.
 
     The text is taken apart from the rest, so that a failed detail in a newer file never erases it.

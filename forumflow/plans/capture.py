@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,26 +31,47 @@ def load_capture(
     response that either table holds.
     """
     runs, feeds = (read_table(spark, data_dir, name) for name in ("crawl_runs", "feeds"))
-    table, quarantine = (Table.of_job(spark, output_dir, name) for name in ("responses", "response_quarantine"))
-    lines = read_capture(spark, capture_dir).dropDuplicates(["response_id", "line"])
-    new = quarantine.unseen(quarantine.unseen(table.unseen(lines, "response_id"), "response_id"), "line")
+    table, quarantine = (
+        Table.of_job(spark, output_dir, name) for name in ("responses", "response_quarantine")
+    )
+    new = _new_lines(read_capture(spark, capture_dir), [table, quarantine])
     judged = stage(with_verdicts(new, runs, feeds), "capture")
 
     is_stored = F.col("verdict") == STORED
     # Nearly every job reads only some kinds, so that is what the table is partitioned by.
     stored = table.append(judged.where(is_stored).drop("verdict", "line"), partition_by=["kind"])
     rejected = quarantine.append(judged.where(~is_stored))
-    held = stack([stored.withColumn("verdict", F.lit(STORED)), rejected.where(F.col("line").isNull())])
-    sizes = named(fetch_date=utc_date("fetched_at"), body_bytes=F.octet_length("body").cast("bigint"))
+    held = stack(
+        [stored.withColumn("verdict", F.lit(STORED)), rejected.where(F.col("line").isNull())]
+    )
+    sizes = named(
+        fetch_date=utc_date("fetched_at"), body_bytes=F.octet_length("body").cast("bigint")
+    )
     return held.select("response_id", "run_id", "site", "kind", "fetched_at", *sizes, "verdict")
 
 
+def _new_lines(lines: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    """One copy of each response or unreadable line that none of the tables holds yet.
+
+    One key serves for both, so the bodies are shuffled once and no task gets all the null ids.
+    """
+    parts = lines.select("response_id", "line").schema
+    identity = F.struct(*parts.names).alias("identity")
+    new = lines.select("*", identity).dropDuplicates(["identity"])
+    for table in tables:
+        if table.current():
+            new = new.join(table.read(parts).select(identity), "identity", "left_anti")
+    return new.drop("identity")
+
+
 def read_capture(spark: SparkSession, capture_dir: str) -> DataFrame:
-    """The responses in JSON-lines files. An unreadable line gives nulls, and its text in ``line``."""
+    """The responses in JSON-lines files. An unreadable line has only its text, in ``line``."""
     options = {"columnNameOfCorruptRecord": "damaged", "timeZone": "UTC"}
     row, text = F.col("row"), F.col("value")
     # Unlike a projection, a generator makes sure that each line is parsed only once.
-    parsed = F.explode(F.array(F.from_json(text, f"{SCHEMAS['responses']}, damaged string", options)))
+    parsed = F.explode(
+        F.array(F.from_json(text, f"{SCHEMAS['responses']}, damaged string", options))
+    )
     lines = spark.read.text(capture_dir).where(strip(text) != "").select(text, parsed.alias("row"))
     is_whole = row["damaged"].isNull()
     for name in _REQUIRED:
@@ -78,7 +101,9 @@ def with_verdicts(lines: DataFrame, runs: DataFrame, feeds: DataFrame) -> DataFr
     )
 
 
-def compact_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def compact_responses(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write a new response table with only the newest accepted copy of every address.
 
     Returns, per address, the copy that was kept and how many copies and versions there were.
@@ -98,5 +123,12 @@ def compact_responses(spark: SparkSession, data_dir: str, output_dir: str | None
     kept = candidates.join(addresses.drop("url"), "response_id")
     sized = kept.withColumn("body_bytes", F.octet_length("body").cast("bigint"))
     return save(sized, output_dir, "compacted_responses").select(
-        "url", "response_id", "kind", "fetched_at", "body_bytes", "copies", "versions", "first_fetched_at"
+        "url",
+        "response_id",
+        "kind",
+        "fetched_at",
+        "body_bytes",
+        "copies",
+        "versions",
+        "first_fetched_at",
     )

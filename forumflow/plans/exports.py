@@ -7,20 +7,31 @@ exports are replaced. See ``sources.export_folder`` for the layout on disk.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import logging
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumflow.datasets import ARTICLES, BOARD, DATASETS, FEED_POSTS, QUESTIONS, Dataset, exported
-from forumflow.operators.checkpoints import DETAIL_STAGE, LIST_STAGE, with_restart_points
+from forumflow.operators.checkpoints import DETAIL_STAGE, LIST_STAGE, STAGES, with_restart_points
 from forumflow.operators.crawl import Crawl
-from forumflow.operators.runs import with_windows
+from forumflow.operators.runs import is_valid, with_windows
 from forumflow.sources.export_folder import ExportFolder
 from forumflow.sources.storage import output_folder, stage_measured
 from forumflow.sources.tables import check_schema, read_table
 
+log = logging.getLogger(__name__)
+
+# Each batch scans the responses again, so their number stays fixed however many runs there are.
+MAX_BATCHES = 8
+
+# Up to so many run ids (8 MB) are broadcast, to skip the bodies of all other runs.
+MAX_BROADCAST_RUNS = 1_000_000
+
 _BOARD_COLUMNS = ("run_id", "document_srl", "row_no", *BOARD.csv_columns)
 
 
@@ -36,7 +47,8 @@ class ExportJob:
     datasets: Sequence[Dataset]
     condition: str = "true"
     stages: Sequence[str] = ()
-    runs_per_batch: int = 500_000
+    stop_early: bool = True
+    runs_per_batch: int = 250_000
 
     def run(
         self, spark: SparkSession, data_dir: str, output_dir: str | None, resume: bool
@@ -52,31 +64,40 @@ class ExportJob:
             runs = with_restart_points(runs, checkpoints)
 
         folder = ExportFolder(spark, output_folder(spark, output_dir, self.name))
-        due = (folder.unfinished(runs) if resume else runs).where(self.condition)
-        for batch, id_range in self._batches(due, even_if_empty=not folder.exists()):
-            # A batch is bounded in size, so its ids can be broadcast to skip other runs' bodies.
-            ids = F.broadcast(batch.select("run_id"))
-            own = responses.where(id_range).join(ids, "run_id", "left_semi")
-            crawl = Crawl(own, batch, feeds, self.datasets, checkpoints=checkpoints)
+        due, tally = stage_measured(
+            (folder.unfinished(runs) if resume else runs).where(self.condition),
+            "runs",
+            runs=F.count("*"),
+            invalid=F.count_if(~is_valid()),
+        )
+        log.info("%s: %d runs due, %d with invalid settings", self.name, *tally.values())
+        if folder.exists() and not tally["runs"]:
+            return folder
+        if tally["runs"] <= MAX_BROADCAST_RUNS:
+            responses = responses.join(F.broadcast(due.select("run_id")), "run_id", "left_semi")
+
+        for id_range in self._id_ranges(due, tally["runs"]):
+            batch, fetched = due.where(id_range), responses.where(id_range)
+            crawl = Crawl(
+                fetched,
+                batch,
+                feeds,
+                self.datasets,
+                checkpoints=checkpoints,
+                stop_early=self.stop_early,
+            )
             folder.add(batch, crawl.posts(numbered=True), self.datasets)
         return folder
 
-    def _batches(self, runs: DataFrame, even_if_empty: bool) -> Iterator[tuple[DataFrame, Column]]:
-        """Runs with consecutive ids, each time with a range test that Parquet scans can use."""
-        run_id = F.col("run_id")
-        while True:
-            batch, ids = stage_measured(
-                runs.orderBy(run_id).limit(self.runs_per_batch),
-                "runs",
-                count=F.count("*"),
-                lowest=F.min(run_id),
-                highest=F.max(run_id),
-            )
-            if ids["count"] or even_if_empty:
-                yield batch, run_id.between(ids["lowest"], ids["highest"])
-            if ids["count"] < self.runs_per_batch:
-                return
-            runs, even_if_empty = runs.where(run_id > ids["highest"]), False
+    def _id_ranges(self, runs: DataFrame, count: int) -> list[Column]:
+        """Tests that split the runs into batches of consecutive ids, which Parquet can skip by."""
+        batches = min(math.ceil(count / self.runs_per_batch), MAX_BATCHES)
+        if batches <= 1:
+            return [F.lit(True)]
+        run_id, shares = F.col("run_id"), [index / batches for index in range(1, batches)]
+        cuts = runs.agg(F.percentile_approx(run_id, shares)).first()[0]
+        inner = [(run_id > lower) & (run_id <= upper) for lower, upper in pairwise(cuts)]
+        return [run_id <= cuts[0], *inner, run_id > cuts[-1]]
 
 
 def export_all_runs(
@@ -87,9 +108,27 @@ def export_all_runs(
     Stopped board runs go on from their checkpoints. Each run and dataset gets the outcome
     'written', 'empty' or 'invalid', with its number of records and of records with content.
     """
+    job = ExportJob("export_all_runs", DATASETS, stages=STAGES)
+    return _checked_manifest(job, spark, data_dir, output_dir, resume)
+
+
+def export_whole_windows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, resume: bool = True
+) -> DataFrame:
+    """Like ``export_all_runs``, but read every captured page instead of stopping early.
+
+    On stored pages an early stop saves no download, and it loses the posts of a window that lies
+    behind a few pages of newer ones.
+    """
+    job = ExportJob("export_whole_windows", DATASETS, stages=STAGES, stop_early=False)
+    return _checked_manifest(job, spark, data_dir, output_dir, resume)
+
+
+def _checked_manifest(
+    job: ExportJob, spark: SparkSession, data_dir: str, output_dir: str | None, resume: bool
+) -> DataFrame:
     for name in ("responses", "crawl_runs", "feeds", "crawl_checkpoints"):
         check_schema(spark, data_dir, name)
-    job = ExportJob("export_all_runs", DATASETS, stages=(LIST_STAGE, DETAIL_STAGE))
     return job.run(spark, data_dir, output_dir, resume).manifest().drop("batch", "path")
 
 
@@ -149,7 +188,9 @@ def questions_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, resume: bool = False
 ) -> DataFrame:
     """Export the dated questions within each social run's bounds, once per id."""
-    rows = ExportJob("questions_export", [QUESTIONS]).run(spark, data_dir, output_dir, resume).rows()
+    rows = (
+        ExportJob("questions_export", [QUESTIONS]).run(spark, data_dir, output_dir, resume).rows()
+    )
     return rows.select(exported(["run_id", "row_no", *QUESTIONS.csv_columns]))
 
 
@@ -157,5 +198,7 @@ def feed_posts_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, resume: bool = False
 ) -> DataFrame:
     """Export the dated feed posts within each social run's bounds, once per id, as plain text."""
-    rows = ExportJob("feed_posts_export", [FEED_POSTS]).run(spark, data_dir, output_dir, resume).rows()
+    rows = (
+        ExportJob("feed_posts_export", [FEED_POSTS]).run(spark, data_dir, output_dir, resume).rows()
+    )
     return rows.select(exported(["run_id", "row_no", *FEED_POSTS.csv_columns]))

@@ -49,7 +49,9 @@ def feed_post_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return _records(spark, data_dir, FEED_POSTS, FEED_POSTS.csv_columns)
 
 
-def _records(spark: SparkSession, data_dir: str, dataset: Dataset, columns: Sequence[str]) -> DataFrame:
+def _records(
+    spark: SparkSession, data_dir: str, dataset: Dataset, columns: Sequence[str]
+) -> DataFrame:
     reader = ListingReader([dataset], [field_of(column) for column in columns])
     pages = reader.loaded_pages(read_table(spark, data_dir, "responses"))
     if dataset is BOARD:

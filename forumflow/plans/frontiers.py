@@ -55,7 +55,9 @@ def detail_frontier(spark: SparkSession, data_dir: str, output_dir: str | None =
     is_article = F.col("dataset") == ARTICLES.name
     records = crawl.unique_records.where(is_article | F.col("fetch_detail"))
     built = lookup(records, requests.home_build_ids(crawl.responses), ["run_id"], "left")
-    json_url = F.format_string("https://%s/_next/data/%s/articles/%s.json", "site", "build_id", "post_id")
+    json_url = F.format_string(
+        "https://%s/_next/data/%s/articles/%s.json", "site", "build_id", "post_id"
+    )
     first_choice = F.when(~is_article, F.col("url")).when(F.col("build_id").isNotNull(), json_url)
     tiers = [
         F.struct(*named(tier=F.lit(1), url=first_choice)),
@@ -81,7 +83,9 @@ def detail_refetch_queue(
     donor = F.max_by("run_id", F.struct("crawled_at", "run_id"))
     donors = summarize(posts.where("filled"), ["dataset", "url"], donor_run_id=donor)
     failures = requests.failure_outcomes(crawl.responses, last_resorts).select(
-        "run_id", "outcome", *named(dataset=dataset_of_kind(F.col("kind")), post_id=F.col("item_id"))
+        "run_id",
+        "outcome",
+        *named(dataset=dataset_of_kind(F.col("kind")), post_id=F.col("item_id")),
     )
     reason = F.coalesce(F.when(F.col("loaded"), "no_text"), "outcome", F.lit("never_requested"))
     blank = posts.where(~F.col("filled")).join(failures, RUN_POST, "left")
@@ -89,7 +93,11 @@ def detail_refetch_queue(
         *RUN_POST, "url", reason.alias("reason"), "donor_run_id"
     )
     queue = save(queue, output_dir, "detail_refetch_queue")
-    save(queue.where(F.col("donor_run_id").isNull()).select("url").distinct(), output_dir, "refetch_urls")
+    save(
+        queue.where(F.col("donor_run_id").isNull()).select("url").distinct(),
+        output_dir,
+        "refetch_urls",
+    )
     return queue
 
 
@@ -98,10 +106,14 @@ def changed_post_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A post is worth it if it was new, had no stored text, or its title or comment count had changed.
     """
-    crawl = Crawl.load(spark, data_dir, DETAILED, ["post_id", "url", "date_text", "title", "comments"])
+    crawl = Crawl.load(
+        spark, data_dir, DETAILED, ["post_id", "url", "date_text", "title", "comments"]
+    )
     listed = typed_posts(crawl.posts(numbered=True)).where(F.col("post_id").isNotNull())
     listed = listed.select("run_id", "row_no", *POST_KEY, "url", "title", "comments", "crawled_at")
-    snapshots = read_table(spark, data_dir, "post_snapshots").where(F.col("dataset").isin(names(DETAILED)))
+    snapshots = read_table(spark, data_dir, "post_snapshots").where(
+        F.col("dataset").isin(names(DETAILED))
+    )
 
     known = F.col("known")
     reason = (
@@ -122,7 +134,9 @@ def _with_snapshot_of_the_time(listed: DataFrame, snapshots: DataFrame) -> DataF
     Both tables are merged into one timeline per post. A join on the post would instead compare
     every sighting of a much-crawled post with each of its snapshots.
     """
-    state = F.struct("crawled_at", "snapshot_id", "title", "comments", has_text("content").alias("filled"))
+    state = F.struct(
+        "crawled_at", "snapshot_id", "title", "comments", has_text("content").alias("filled")
+    )
     states = summarize(snapshots, [*POST_KEY, "crawled_at"], state=F.max(state))
     # Snapshots have no run, which sorts them before the rows listed at the same instant.
     order = by_time(POST_KEY, "crawled_at", "run_id", "row_no")

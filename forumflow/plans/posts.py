@@ -46,9 +46,13 @@ def latest_posts(spark: SparkSession, data_dir: str, output_dir: str | None = No
     )
     # Counted apart, because a distinct count would shuffle every snapshot's text twice.
     counts = summarize(
-        read_table(spark, data_dir, "post_snapshots"), POST_KEY, sightings=F.count_distinct("snapshot_id")
+        read_table(spark, data_dir, "post_snapshots"),
+        POST_KEY,
+        sightings=F.count_distinct("snapshot_id"),
+    )
+    posts = latest.join(counts, POST_KEY).select(
+        *POST_KEY, *POST_VALUES, "snapshot_id", "first_seen", "sightings"
     )
-    posts = latest.join(counts, POST_KEY).select(*POST_KEY, *POST_VALUES, "snapshot_id", "first_seen", "sightings")
     return save(posts, output_dir, "latest_posts")
 
 
@@ -60,7 +64,9 @@ def upsert_posts(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """
     crawled = typed_posts(Crawl.load(spark, data_dir).posts()).where(F.col("post_id").isNotNull())
     order = F.struct("crawled_at", "run_id", *POSITION).alias("order")
-    incoming = last_per_key(crawled.select(*POST_KEY, *POST_VALUES, order), POST_KEY, F.col("order"))
+    incoming = last_per_key(
+        crawled.select(*POST_KEY, *POST_VALUES, order), POST_KEY, F.col("order")
+    )
     table, stored = _stored_posts(spark, data_dir, output_dir)
     return table.replace(merge_posts(stored, incoming))
 
@@ -70,7 +76,9 @@ def apply_deletions(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Returns the verdict on every post.
     """
-    snapshots, responses = (read_table(spark, data_dir, name) for name in ("post_snapshots", "responses"))
+    snapshots, responses = (
+        read_table(spark, data_dir, name) for name in ("post_snapshots", "responses")
+    )
     verdicts = stage(deletion_verdicts(snapshots, responses), "verdicts")
     removals = verdicts.where("deleted").select(*POST_KEY, "deleted_at")
     table, stored = _stored_posts(spark, data_dir, output_dir)
@@ -85,7 +93,9 @@ def deletion_verdicts(snapshots: DataFrame, responses: DataFrame) -> DataFrame:
     A 404 on an article's JSON address proves nothing, as the build id in it may have gone stale.
     """
     kind, status = F.col("kind"), F.col("status")
-    evidence = responses.where(kind.isin(detail_kinds()) & F.col("item_id").isNotNull()).withColumns(
+    evidence = responses.where(
+        kind.isin(detail_kinds()) & F.col("item_id").isNotNull()
+    ).withColumns(
         {"dataset": dataset_of_kind(kind), "post_id": F.col("item_id")}
     )
     signs_of_life = stack(
@@ -95,17 +105,23 @@ def deletion_verdicts(snapshots: DataFrame, responses: DataFrame) -> DataFrame:
         ]
     )
     alive = (
-        summarize(signs_of_life, POST_KEY, crawled_at=F.max("crawled_at"), loaded_at=F.max("fetched_at"))
+        summarize(
+            signs_of_life, POST_KEY, crawled_at=F.max("crawled_at"), loaded_at=F.max("fetched_at")
+        )
         .where(F.col("crawled_at").isNotNull())
         .select(*POST_KEY, F.greatest("crawled_at", "loaded_at").alias("last_alive_at"))
     )
     not_found = evidence.where((status == 404) & kind.isin(FALLBACK_KIND, *BOARD.detail_kinds))
     since = lookup(not_found, alive, POST_KEY).where(F.col("fetched_at") > F.col("last_alive_at"))
     deaths = summarize(since, POST_KEY, deleted_at=F.min("fetched_at"))
-    return alive.join(deaths, POST_KEY, "left").withColumn("deleted", F.col("deleted_at").isNotNull())
+    return alive.join(deaths, POST_KEY, "left").withColumn(
+        "deleted", F.col("deleted_at").isNotNull()
+    )
 
 
-def _stored_posts(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[Table, DataFrame]:
+def _stored_posts(
+    spark: SparkSession, data_dir: str, output_dir: str | None
+) -> tuple[Table, DataFrame]:
     """The table of current posts and its rows; a new table starts with the latest snapshots."""
     table = Table.of_job(spark, output_dir, "current_posts")
     latest = current_posts(read_table(spark, data_dir, "post_snapshots"))
@@ -153,7 +169,7 @@ def common_csv_export(
 ) -> DataFrame:
     """Write the posts published from ``start`` to ``end`` as CSV in one layout for all datasets.
 
-    Each dataset gets a folder. Returns the files as read back, which proves that they hold the text.
+    Each dataset gets a folder. Returns the records as read back from the files.
     """
     posts = read_current_posts(spark, data_dir, "title", "author", "post_date", "url", "content")
     wanted = posts.where(F.col("post_date").between(start, end))

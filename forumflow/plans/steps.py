@@ -33,7 +33,7 @@ def build_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The length of each run's feeds, from the page total, item total or pager of the first page."""
+    """The length of each run's feeds, from their first page's total or pager links."""
     return Crawl.load(spark, data_dir).page_counts.select(*RUN_FEED, "dataset", "page_count")
 
 

@@ -19,7 +19,9 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, folder: str, columns: Sequence[str], split_by: Sequence[str]) -> None:
+def write_csv(
+    rows: DataFrame, folder: str, columns: Sequence[str], split_by: Sequence[str]
+) -> None:
     """Write the columns as CSV files, in a subfolder for each value of ``split_by``.
 
     Rows that are sorted within their partitions, first by ``split_by``, keep their order.

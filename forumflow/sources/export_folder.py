@@ -77,7 +77,9 @@ class ExportFolder:
     def add(self, runs: DataFrame, rows: DataFrame, datasets: Sequence[Dataset]) -> None:
         """Write the exports of a batch of runs, and then list them as finished."""
         with self._batches.publish() as batch:
-            rows.withColumn("batch", F.lit(batch)).select(*_ROW_TYPES).write.parquet(f"{batch}/rows")
+            rows.withColumn(
+                "batch", F.lit(batch)
+            ).select(*_ROW_TYPES).write.parquet(f"{batch}/rows")
             stored = self._read_rows(batch)
             exports = _name_exports(runs, datasets)
             for dataset in datasets:
@@ -132,7 +134,9 @@ def _write_files(rows: DataFrame, folder: str, dataset: Dataset) -> None:
 
 
 def _manifest_entries(exports: DataFrame, rows: DataFrame, batch: str) -> DataFrame:
-    counts = summarize(rows, EXPORT, records=F.count("*"), with_content=F.count_if(has_text("content")))
+    counts = summarize(
+        rows, EXPORT, records=F.count("*"), with_content=F.count_if(has_text("content"))
+    )
     is_written = F.col("records").isNotNull()
     path = F.format_string(
         "%s/%s/site=%s/run_id=%d/export_name=%s",

@@ -40,7 +40,7 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
-    """The folder of a named output: below ``output_dir``, or else a new one in the shared folder."""
+    """The folder of a named output: below ``output_dir``, else a new one in the shared folder."""
     return f"{output_dir}/{name}" if output_dir else new_folder(spark, name)
 
 

@@ -60,7 +60,9 @@ def read_stream(
 def check_schema(spark: SparkSession, data_dir: str, name: str) -> None:
     """Fail early on a table that a declared schema would read as nulls, or not at all."""
     stored = dict(spark.read.parquet(f"{data_dir}/{name}.parquet").dtypes)
-    declared = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(SCHEMAS[name])}
+    declared = {
+        field.name: field.dataType.simpleString() for field in StructType.fromDDL(SCHEMAS[name])
+    }
     problems = [
         f"{column} should be {wanted} but is {stored.get(column, 'missing')}"
         for column, wanted in declared.items()

@@ -29,12 +29,18 @@ def stream_request_outcomes(
     A request shows 'exhausted' until an attempt that decides it has arrived.
     """
     outcomes = requests.outcome_log(read_stream(spark, data_dir, "responses"))
-    return upsert_stream(outcomes, output_folder(spark, output_dir, "stream_request_outcomes"), requests.REQUEST)
+    return upsert_stream(
+        outcomes, output_folder(spark, output_dir, "stream_request_outcomes"), requests.REQUEST
+    )
 
 
-def stream_error_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep each site's failures and throttling per five minutes up to date, and flag bad windows."""
-    responses = read_stream(spark, data_dir, "responses").select("response_id", "site", "status", "fetched_at")
+def stream_error_rates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Count each site's failures and throttling per five minutes, and flag the bad windows."""
+    responses = read_stream(spark, data_dir, "responses").select(
+        "response_id", "site", "status", "fetched_at"
+    )
     status, attempts = F.col("status"), F.col("attempts")
     windows = summarize(
         requests.distinct_responses(responses),
@@ -45,18 +51,29 @@ def stream_error_rates(spark: SparkSession, data_dir: str, output_dir: str | Non
     )
     alert = (attempts >= ALERT_MIN_ATTEMPTS) & (F.col("failures") >= ALERT_FAILURE_SHARE * attempts)
     rates = windows.select(
-        "site", F.col("window.start").alias("window_start"), "attempts", "failures", "throttled", alert.alias("alert")
+        "site",
+        F.col("window.start").alias("window_start"),
+        "attempts",
+        "failures",
+        "throttled",
+        alert.alias("alert"),
+    )
+    return upsert_stream(
+        rates, output_folder(spark, output_dir, "stream_error_rates"), ["site", "window_start"]
     )
-    return upsert_stream(rates, output_folder(spark, output_dir, "stream_error_rates"), ["site", "window_start"])
 
 
-def stream_feed_progress(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_feed_progress(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep up to date the ``last_page`` up to which each run's feeds are complete and can resume.
 
     Loaded pages are remembered as bits, so repeats need no state and a late page fills its hole.
     """
     folder = output_folder(spark, output_dir, "stream_feed_progress")
-    marks = page_marks(read_stream(spark, data_dir, "responses"), read_table(spark, data_dir, "feeds"))
+    marks = page_marks(
+        read_stream(spark, data_dir, "responses"), read_table(spark, data_dir, "feeds")
+    )
     bitmaps = MergedTable(spark, f"{folder}/bitmaps", marks.schema, merge_marks)
     progress = UpsertTable(spark, f"{folder}/table", feed_progress(marks).schema, RUN_FEED)
 
@@ -101,9 +118,14 @@ def feed_progress(marks: DataFrame) -> DataFrame:
     word, bits = F.col("word"), F.col("bits")
     # A hole may lie in a word that no response touched: the first, or one after a known word.
     probes = marks.select("*", F.explode(F.array(word, word + 1, F.lit(0))).alias("probe"))
-    padded = probes.withColumns({"bits": F.when(F.col("probe") == word, bits).otherwise(0), "word": F.col("probe")})
+    padded = probes.withColumns(
+        {"bits": F.when(F.col("probe") == word, bits).otherwise(0), "word": F.col("probe")}
+    )
     leading_pages = F.length(F.regexp_extract(F.bin(bits), r"1*\z", 0))
-    hole = F.when(leading_pages < _PAGES_PER_WORD, F.col("first_page") + word * _PAGES_PER_WORD + leading_pages)
+    hole = F.when(
+        leading_pages < _PAGES_PER_WORD,
+        F.col("first_page") + word * _PAGES_PER_WORD + leading_pages,
+    )
     return summarize(
         merge_marks(padded),
         RUN_FEED,

@@ -34,9 +34,16 @@ def stream_listing_records(
     reader = ListingReader(fields=["post_id", "title", "date_text"])
     pages = reader.loaded_pages(read_stream(spark, data_dir, "responses"))
     windows = with_windows(read_table(spark, data_dir, "crawl_runs")).where(is_valid())
-    placed = with_codes(pages, read_table(spark, data_dir, "feeds")).join(windows.select("run_id", *WINDOW), "run_id")
+    placed = with_codes(pages, read_table(spark, data_dir, "feeds")).join(
+        windows.select("run_id", *WINDOW), "run_id"
+    )
     records = reader.records(placed).where(is_wanted(F.col("date_text"))).select(
-        "response_id", "pos", "run_id", "dataset", *reader.fields, F.col("fetched_at").alias("crawled_at")
+        "response_id",
+        "pos",
+        "run_id",
+        "dataset",
+        *reader.fields,
+        F.col("fetched_at").alias("crawled_at"),
     )
     return append_stream(records, output_folder(spark, output_dir, "stream_listing_records"))
 
@@ -71,7 +78,9 @@ def stream_board_enrichment(
     )
     in_time = (F.col("fetched") - F.col("listed")).between(0, DETAIL_DELAY_MICROS)
     pairs = merge_detail(rows.join(details, ["run_id", "post_id", "period"]).where(in_time))
-    enriched = pairs.select("listing_response_id", "pos", "detail_response_id", "run_id", *exported(_ENRICHED_COLUMNS))
+    enriched = pairs.select(
+        "listing_response_id", "pos", "detail_response_id", "run_id", *exported(_ENRICHED_COLUMNS)
+    )
     return append_stream(enriched, output_folder(spark, output_dir, "stream_board_enrichment"))
 
 

@@ -13,13 +13,21 @@ from forumflow.sources.tables import read_stream
 from forumflow.streaming.sinks import MergedTable, append_stream, for_each_batch
 
 
-def stream_new_posts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_new_posts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Announce each post exactly once, with a sighting from the first batch that holds it."""
-    sightings = read_stream(spark, data_dir, "post_snapshots").select(*POST_KEY, "snapshot_id", "title", "crawled_at")
-    return append_stream(sightings.dropDuplicates(POST_KEY), output_folder(spark, output_dir, "stream_new_posts"))
+    sightings = read_stream(spark, data_dir, "post_snapshots").select(
+        *POST_KEY, "snapshot_id", "title", "crawled_at"
+    )
+    return append_stream(
+        sightings.dropDuplicates(POST_KEY), output_folder(spark, output_dir, "stream_new_posts")
+    )
 
 
-def stream_upsert_posts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_upsert_posts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep a table of current posts up to date, never losing text to a failed fetch.
 
     An older sighting that arrives late can supply missing text, but overwrites nothing.
@@ -29,7 +37,9 @@ def stream_upsert_posts(spark: SparkSession, data_dir: str, output_dir: str | No
         "content_recency", F.when(has_text("content"), recency())
     )
     posts = MergedTable(spark, f"{folder}/table", sightings.schema, merge_sightings)
-    for_each_batch(sightings, folder, lambda batch, batch_id: posts.add(merge_sightings(batch), batch_id))
+    for_each_batch(
+        sightings, folder, lambda batch, batch_id: posts.add(merge_sightings(batch), batch_id)
+    )
     return posts.read().select(*POST_KEY, *POST_VALUES, "snapshot_id")
 
 

@@ -53,7 +53,9 @@ class UpsertTable(MergedTable):
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str]):
         stamped = StructType(list(schema)).add("batch_id", "long")
-        super().__init__(spark, root, stamped, lambda rows: last_per_key(rows, keys, F.col("batch_id")))
+        super().__init__(
+            spark, root, stamped, lambda rows: last_per_key(rows, keys, F.col("batch_id"))
+        )
         self._columns = schema.names
 
     def add(self, changes: DataFrame, batch_id: int) -> None:
@@ -82,5 +84,7 @@ def for_each_batch(rows: DataFrame, folder: str, apply: Callable[[DataFrame, int
 
 
 def _run_to_end(writer: DataStreamWriter, folder: str) -> None:
-    query = writer.option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True).start()
+    query = (
+        writer.option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True).start()
+    )
     query.awaitTermination()

@@ -52,10 +52,19 @@ def capture(request, data_root, tmp_path_factory):
     """The data folder of each input named by ``--captures``."""
     if not request.param.startswith("messy"):
         return f"{data_root}/{request.param}"
-    tables = MessyCapture(int(request.param.removeprefix("messy"))).tables()
-    return write_tables(tmp_path_factory.mktemp("messy"), **tables)
+    return _write_messy(tmp_path_factory, seed=int(request.param.removeprefix("messy")))
 
 
 @pytest.fixture(scope="session")
 def model(capture):
     return CrawlModel(capture)
+
+
+@pytest.fixture(scope="session")
+def messy(tmp_path_factory):
+    """The model of one messy capture, which lies in its ``data_dir``."""
+    return CrawlModel(_write_messy(tmp_path_factory, seed=1))
+
+
+def _write_messy(tmp_path_factory, seed):
+    return write_tables(tmp_path_factory.mktemp("messy"), **MessyCapture(seed).tables())

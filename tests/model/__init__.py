@@ -1 +1,41 @@
-"""A slow, plain-Python statement of what the jobs return, sharing no code with the library."""
+"""A slow, plain statement of what the jobs return, which shares no logic with the library."""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+import duckdb
+
+from forumflow.jobs import JOBS, plain_sql
+from forumflow.sources.tables import SCHEMAS
+from tests.model import archive, jobs, links
+from tests.model.crawl import CrawlModel
+
+_FUNCTIONS = vars(archive) | vars(jobs) | vars(links)
+
+EXACT_JOBS = [
+    name
+    for name, job in JOBS.items()
+    if name in _FUNCTIONS or hasattr(CrawlModel, name) or plain_sql(job)
+]
+
+
+def expected_results(name, model):
+    """A job's rows according to the Python model, to its plain SQL, or to both."""
+    if name in _FUNCTIONS:
+        yield _FUNCTIONS[name](model)
+    if hasattr(CrawlModel, name):
+        yield getattr(model, name)
+    if statement := plain_sql(JOBS[name]):
+        yield run_sql(statement, model.data_dir)
+
+
+def run_sql(statement, data_dir):
+    with duckdb.connect() as connection:
+        for table in SCHEMAS:
+            path = Path(data_dir) / f"{table}.parquet"
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
+        result = connection.execute(statement)
+        names = [column[0] for column in result.description]
+        return [dict(zip(names, row)) for row in result.fetchall()]

@@ -10,7 +10,12 @@ from datetime import UTC, date, datetime
 from tests.model.crawl import by, grouped
 from tests.model.payloads import loose_day
 
-TELLTALES = {"save_count": "feed_posts", "id": "questions", "created_at": "articles", "url": "board"}
+TELLTALES = {
+    "save_count": "feed_posts",
+    "id": "questions",
+    "created_at": "articles",
+    "url": "board",
+}
 NAME = re.compile(
     r"(articles|board|questions|feed_posts)_(?:(\d{4}-\d\d-\d\d)_to_(\d{4}-\d\d-\d\d)_|(20\d\d)_)?"
     r"(\d{8}_\d{4})\.csv"
@@ -21,7 +26,7 @@ def import_csv_exports(m):
     rows = []
     for file in m.table("csv_exports"):
         # An unclosed quote swallows the extra line, so the last record is either that or damaged.
-        text = (file["file_text"] or "").removeprefix("﻿") + "\nend"
+        text = (file["file_text"] or "").removeprefix("\ufeff") + "\nend"
         header, *records = filter(None, csv.reader(io.StringIO(text, newline="")))
         dataset = next((TELLTALES[name] for name in TELLTALES if name in header), None)
         for number, values in enumerate(records[:-1], 1):
@@ -59,7 +64,9 @@ def csv_export_catalog(m):
             days = [loose_day(row["date_text"]) for row in records[(file["file_id"],)]]
             outside = sum(not start <= day <= end for day in days if day and start)
             is_copy = file is not original and file["file_text"] is not None
-            yield file["file_id"], *named, start, end, len(days), outside, original["file_id"] if is_copy else None
+            yield file[
+                "file_id"
+            ], *named, start, end, len(days), outside, original["file_id"] if is_copy else None
 
 
 def merge_csv_exports(m):

@@ -1,4 +1,4 @@
-"""Each run replayed on its own, page by page. A property named after a job lists that job's rows."""
+"""Each run replayed on its own, page by page. A property named after a job lists its rows."""
 
 from __future__ import annotations
 
@@ -16,7 +16,9 @@ from tests.model.markup import tree
 DETAIL_DATASET = {"article_json": "articles", "article_html": "articles", "board_detail": "board"}
 KIND_OF = {dataset: kind for kind, dataset in P.DATASET_OF.items()}
 DATASETS_OF = {"articles": ["articles"], "board": ["board"], "social": ["questions", "feed_posts"]}
-SAVED_FIELDS = "document_srl title url category date views assent dissent comments tags content_text"
+SAVED_FIELDS = (
+    "document_srl title url category date views assent dissent comments tags content_text"
+)
 
 
 def by(*names):
@@ -75,8 +77,9 @@ def final_outcome(response):
 
 
 class CrawlModel:
-    def __init__(self, data_dir):
+    def __init__(self, data_dir, stop_early=True):
         self.data_dir = data_dir
+        self.stop_early = stop_early
         self._items = {}
 
     def table(self, name):
@@ -147,7 +150,9 @@ class CrawlModel:
         if response["response_id"] not in self._items:
             code = self.feeds.get(response["feed_id"], {}).get("code")
             is_placed = code is not None or response["kind"] != "board_list"
-            self._items[response["response_id"]] = P.listing_items(response, code) if is_placed else []
+            self._items[response["response_id"]] = (
+                P.listing_items(response, code) if is_placed else []
+            )
         return self._items[response["response_id"]]
 
     def records(self, responses):
@@ -156,7 +161,9 @@ class CrawlModel:
     def feeds_of(self, run):
         scope = "feed_id" if run["crawler"] == "board" else "site"
         datasets = DATASETS_OF.get(run["crawler"], [])
-        return [f for f in self.feeds.values() if f["dataset"] in datasets and f[scope] == run[scope]]
+        return [
+            f for f in self.feeds.values() if f["dataset"] in datasets and f[scope] == run[scope]
+        ]
 
     def page(self, run, feed, number):
         return self.accepted(run["run_id"], KIND_OF[feed["dataset"]], feed["feed_id"], number)
@@ -182,27 +189,40 @@ class CrawlModel:
         first = feed["first_page"]
         for number in range(max(first, after + 1), first + self.page_count(run, feed)):
             response = self.page(run, feed, number)
-            if not response or not (feed["dataset"] == "board" or isinstance(P.load(response["body"]), dict)):
+            if (
+                not response
+                or not (feed["dataset"] == "board" or isinstance(P.load(response["body"]), dict))
+            ):
                 continue
             items = self.items(response)
             hits = sum(bool(item and wanted(item, run)) for item in items)
-            pages.append(response | {"raw_rows": len(items), "hits": hits, "cut": bool(stop["reason"])})
+            pages.append(
+                response | {"raw_rows": len(items), "hits": hits, "cut": bool(stop["reason"])}
+            )
             streaks = {"no_hits": ("hits", feed["streak_limit"])}
             if feed["dataset"] == "board":
                 streaks["empty"] = ("raw_rows", 3)
             for reason, (measure, limit) in streaks.items():
-                if not pages[-1]["cut"] and [page[measure] for page in pages[-limit:]] == [0] * limit:
+                if (
+                    not pages[-1]["cut"]
+                    and [page[measure] for page in pages[-limit:]] == [0] * limit
+                ):
                     stop = {"stop_page": number, "reason": reason}
         return pages, stop
 
     @cached_property
     def walks(self):
-        return [(run, feed, *self.walk(run, feed)) for run in self.valid_runs() for feed in self.feeds_of(run)]
+        return [
+            (run, feed, *self.walk(run, feed))
+            for run in self.valid_runs()
+            for feed in self.feeds_of(run)
+        ]
 
     def collected(self, run, dataset, after=-1):
         feeds = [feed for feed in self.feeds_of(run) if feed["dataset"] == dataset]
-        pages = [page for feed in feeds for page in self.walk(run, feed, after)[0] if not page["cut"]]
-        return [record for record in self.records(pages) if wanted(record, run)]
+        pages = [page for feed in feeds for page in self.walk(run, feed, after)[0]]
+        read = [page for page in pages if not (page["cut"] and self.stop_early)]
+        return [record for record in self.records(read) if wanted(record, run)]
 
     def text_of(self, response):
         if response and response["kind"] == "board_detail":
@@ -215,13 +235,19 @@ class CrawlModel:
         for run in self.valid_runs("articles"):
             for row in numbered(firsts(self.collected(run, "articles"), "post_id")):
                 kinds = ("article_json", "article_html")
-                texts = {k: self.text_of(self.accepted(run["run_id"], k, row["post_id"])) for k in kinds}
+                texts = {
+                    k: self.text_of(self.accepted(run["run_id"], k, row["post_id"])) for k in kinds
+                }
                 source = next(filter(texts.get, kinds), None)
-                rows.append(row | {"tags": "", "content_text": texts.get(source, ""), "source": source})
+                rows.append(
+                    row | {"tags": "", "content_text": texts.get(source, ""), "source": source}
+                )
         return rows
 
     def social_export(self, dataset):
-        exports = (firsts(self.collected(run, dataset), "post_id") for run in self.valid_runs("social"))
+        exports = (
+            firsts(self.collected(run, dataset), "post_id") for run in self.valid_runs("social")
+        )
         return [row for export in exports for row in numbered(export)]
 
     @cached_property
@@ -261,14 +287,20 @@ class CrawlModel:
 
     @cached_property
     def checkpoint_audit(self):
-        rows = sorted(self.table("crawl_checkpoints"), key=by("saved_at", "checkpoint_id"), reverse=True)
+        rows = sorted(
+            self.table("crawl_checkpoints"), key=by("saved_at", "checkpoint_id"), reverse=True
+        )
         for row in rows:
-            last_page, saved = (P.dig(P.load(row["payload"]), key) for key in ("last_page", "records"))
+            last_page, saved = (
+                P.dig(P.load(row["payload"]), key) for key in ("last_page", "records")
+            )
             row |= dict.fromkeys(("last_page", "records", "finished")) | {"chosen": False}
             row["usable"] = type(last_page) is int and last_page >= 0 and isinstance(saved, list)
             if row["usable"]:
                 row["saved"] = [record for record in saved if isinstance(record, dict)]
-                finished = sum(bool(P.string(record.get("content_text"))) for record in row["saved"])
+                finished = sum(
+                    bool(P.string(record.get("content_text"))) for record in row["saved"]
+                )
                 row |= {"last_page": last_page, "records": len(row["saved"]), "finished": finished}
         for row in firsts([row for row in rows if row["usable"]], "run_id", "stage"):
             row["chosen"] = True
@@ -297,9 +329,13 @@ class CrawlModel:
     def board_resumed_details(self):
         rows = []
         for _, _, saved in self.restarts("detail"):
-            for row in numbered(firsts([row for row in saved if row["document_srl"]], "document_srl")):
+            for row in numbered(
+                firsts([row for row in saved if row["document_srl"]], "document_srl")
+            ):
                 response = not row["content_text"] and self.board_detail_of(row)
-                origin = "checkpoint" if row["content_text"] else "detail" if response else "pending"
+                origin = (
+                    "checkpoint" if row["content_text"] else "detail" if response else "pending"
+                )
                 rows.append(self.merged(row, response) | {"origin": origin})
         return rows
 
@@ -311,16 +347,27 @@ class CrawlModel:
         for run in self.run_windows:
             for dataset in DATASETS_OF.get(run["crawler"], []):
                 is_bare = dataset == "board" and not run["fetch_detail"]
-                job = jobs.get(run["run_id"], "board_listing_export" if is_bare else f"{dataset}_export")
+                job = jobs.get(
+                    run["run_id"], "board_listing_export" if is_bare else f"{dataset}_export"
+                )
                 rows = [row for row in getattr(self, job) if row["run_id"] == run["run_id"]]
-                window = {"range": "{start_date}_to_{end_date}_", "year": "{only_year}_"}.get(run["mode"], "")
+                window = {
+                    "range": "{start_date}_to_{end_date}_",
+                    "year": "{only_year}_",
+                }.get(run["mode"], "")
                 name = f"{dataset}_{window.format(**run)}{run['started_at']:%Y%m%d_%H%M}"
                 entry = {
                     "dataset": dataset,
-                    "outcome": "invalid" if run["mode"] == "invalid" else "written" if rows else "empty",
+                    "outcome": "invalid"
+                    if run["mode"] == "invalid"
+                    else "written"
+                    if rows
+                    else "empty",
                     "export_name": name if rows else None,
                     "records": len(rows),
-                    "with_content": sum(bool(r.get("content_text") or r.get("description")) for r in rows),
+                    "with_content": sum(
+                        bool(r.get("content_text") or r.get("description")) for r in rows
+                    ),
                     "rows": rows,
                 }
                 manifest.append(run | entry)
@@ -338,11 +385,19 @@ class CrawlModel:
                 "dislikes": row.get("dissent"),
                 "comments": row[replies.get(row["dataset"], "comments")],
             }
-            post = {name: row.get(name) or None for name in ("post_id", "title", "author", "url", "category")}
-            post |= {k: int(v) if re.fullmatch("[0-9]{1,18}", v or "") else None for k, v in counters.items()}
+            post = {
+                name: row.get(name) or None
+                for name in ("post_id", "title", "author", "url", "category")
+            }
+            post |= {
+                k: int(v) if re.fullmatch("[0-9]{1,18}", v or "") else None
+                for k, v in counters.items()
+            }
             post["content"] = row.get("content_text") or row.get("description") or None
             post["tags"] = [tag for tag in row.get("tags", "").split(", ") if tag] or None
-            posts.append(row | post | {"site": self.runs[row["run_id"]]["site"], "post_date": P.day_of(row)})
+            posts.append(
+                row | post | {"site": self.runs[row["run_id"]]["site"], "post_date": P.day_of(row)}
+            )
         return posts
 
 
@@ -351,4 +406,4 @@ def _instant(text):
         moment = datetime.fromisoformat(text)
     except (TypeError, ValueError):
         return None
-    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+    return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)

@@ -3,17 +3,29 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
-from datetime import timedelta
-from itertools import pairwise
+from collections import Counter, defaultdict
+from datetime import date, timedelta
+from itertools import groupby, pairwise
 
 from tests.model import payloads as P
-from tests.model.crawl import DETAIL_DATASET, KIND_OF, by, firsts, grouped, inside, wanted
+from tests.model.crawl import (
+    DETAIL_DATASET,
+    KIND_OF,
+    CrawlModel,
+    by,
+    firsts,
+    grouped,
+    inside,
+    wanted,
+)
 from tests.model.markup import tree
 
 POST = ("site", "dataset", "post_id")
 COLLECTED = ("no_id", "repeat", "kept")
 
+# Stands for "no lower limit"; it is earlier than any window in the inputs.
+DAWN = date(2020, 1, 1)
+
 
 def article_records(m):
     return m.records(m.with_status_200("article_list"))
@@ -32,11 +44,18 @@ def feed_post_records(m):
 
 
 def article_bodies(m):
-    return [r | {"content_text": m.text_of(r)} for r in m.with_status_200("article_json", "article_html")]
+    return [
+        r | {"content_text": m.text_of(r)}
+        for r in m.with_status_200("article_json", "article_html")
+    ]
 
 
 def board_details(m):
-    return [r | P.board_detail(r["body"]) for r in m.with_status_200("board_detail") if r["body"] is not None]
+    return [
+        r | P.board_detail(r["body"])
+        for r in m.with_status_200("board_detail")
+        if r["body"] is not None
+    ]
 
 
 board_detail_counters = board_details
@@ -56,8 +75,12 @@ def listing_dates(m):
 def build_ids(m):
     homes = [row for row in m.responses.values() if row["kind"] == "home"]
     for (run_id,), rows in grouped(homes, "run_id").items():
-        loaded = [r for r in rows if r["attempt"] <= 4 and r["status"] == 200 and r["body"] is not None]
-        home = min(loaded, key=by("attempt", "response_id"), default={"response_id": None, "body": ""})
+        loaded = [
+            r for r in rows if r["attempt"] <= 4 and r["status"] == 200 and r["body"] is not None
+        ]
+        home = min(
+            loaded, key=by("attempt", "response_id"), default={"response_id": None, "body": ""}
+        )
         found = re.findall(r'"buildId"\s*:\s*"([^"]+)"', home["body"])
         yield run_id, home["response_id"], found[0] if found else None
 
@@ -84,11 +107,19 @@ def page_frontier(m):
 def missing_pages(m):
     restarted = {row["run_id"] for row in m.checkpoint_audit}
     for run, feed, _, stop in m.walks:
-        count = stop["stop_page"] - feed["first_page"] + 1 if stop["reason"] else m.page_count(run, feed)
+        count = (
+            stop["stop_page"] - feed["first_page"] + 1
+            if stop["reason"]
+            else m.page_count(run, feed)
+        )
         for page, url in _addresses(feed, max(count, 1)):
-            request = m.requests.get((run["run_id"], KIND_OF[feed["dataset"]], feed["feed_id"], page), {})
+            request = m.requests.get(
+                (run["run_id"], KIND_OF[feed["dataset"]], feed["feed_id"], page), {}
+            )
             if request.get("outcome") != "ok" and run["run_id"] not in restarted:
-                yield run["run_id"], feed["feed_id"], page, url, request.get("outcome", "never_requested")
+                yield run["run_id"], feed["feed_id"], page, url, request.get(
+                    "outcome", "never_requested"
+                )
 
 
 def page_hits(m):
@@ -97,9 +128,13 @@ def page_hits(m):
 
 def listing_cutoffs(m):
     for run, feed, pages, stop in m.walks:
-        kept, cut = ([page["hits"] for page in pages if page["cut"] == side] for side in (False, True))
+        kept, cut = (
+            [page["hits"] for page in pages if page["cut"] == side] for side in (False, True)
+        )
         if pages:
-            yield run["run_id"], feed["feed_id"], *stop.values(), len(kept), sum(kept), len(cut), sum(cut)
+            yield run["run_id"], feed[
+                "feed_id"
+            ], *stop.values(), len(kept), sum(kept), len(cut), sum(cut)
 
 
 def listing_item_fates(m):
@@ -108,7 +143,10 @@ def listing_item_fates(m):
         is_board = feed["dataset"] == "board"
         for page in pages:
             for pos, item in enumerate(m.items(page)):
-                key = item and (run["run_id"], feed["dataset"], item["url" if is_board else "post_id"])
+                key = (
+                    item
+                    and (run["run_id"], feed["dataset"], item["url" if is_board else "post_id"])
+                )
                 reasons = {
                     "invalid": not item,
                     "undated": item and wanted(item, run) is None,
@@ -120,7 +158,12 @@ def listing_item_fates(m):
                 fate = next(filter(reasons.get, reasons), "kept")
                 if fate == "kept":
                     keys.add(key)
-                own = {"pos": pos, "post_id": item and item["post_id"], "fate": fate, "site": run["site"]}
+                own = {
+                    "pos": pos,
+                    "post_id": item and item["post_id"],
+                    "fate": fate,
+                    "site": run["site"],
+                }
                 rows.append(page | stop | own | {"dataset": feed["dataset"]})
     return rows
 
@@ -153,7 +196,10 @@ def detail_frontier(m):
         yield row | {"tier": 2}
         site, build = m.runs[row["run_id"]]["site"], builds.get(row["run_id"])
         if build:
-            yield row | {"tier": 1, "url": f"https://{site}/_next/data/{build}/articles/{row['post_id']}.json"}
+            yield row | {
+                "tier": 1,
+                "url": f"https://{site}/_next/data/{build}/articles/{row['post_id']}.json",
+            }
 
 
 def detail_refetch_queue(m):
@@ -183,7 +229,10 @@ def changed_post_frontier(m):
             "comments": (known.get("comments") or 0) != (post["comments"] or 0),
         }
         if post["dataset"] in ("articles", "board") and post["post_id"] and any(reasons.values()):
-            yield post | {"snapshot_id": known.get("snapshot_id"), "reason": next(filter(reasons.get, reasons))}
+            yield post | {
+                "snapshot_id": known.get("snapshot_id"),
+                "reason": next(filter(reasons.get, reasons)),
+            }
 
 
 def upsert_posts(m):
@@ -205,7 +254,9 @@ def backfill_posts(m):
             texts[response["site"], DETAIL_DATASET[response["kind"]], response["item_id"]] = text
     sightings = [record for record in m.records(m.all_accepted(*P.DATASET_OF)) if record["post_id"]]
     for key, rows in grouped(sightings, *POST).items():
-        content = next((row["description"] for row in rows[::-1] if row.get("description")), texts.get(key))
+        content = next(
+            (row["description"] for row in rows[::-1] if row.get("description")), texts.get(key)
+        )
         seen = rows[0]["crawled_at"], rows[-1]["crawled_at"], len(grouped(rows, "run_id"))
         yield *key, rows[-1]["title"], rows[-1]["date_text"], content, *seen
 
@@ -223,7 +274,9 @@ def compact_responses(m):
 def category_coverage(m):
     articles = [
         {"category": rows[-1]["category"], "body": any(row["content_text"] for row in rows)}
-        for rows in grouped(sorted(m.articles_export, key=by("crawled_at", "run_id")), "url").values()
+        for rows in grouped(
+            sorted(m.articles_export, key=by("crawled_at", "run_id")), "url"
+        ).values()
     ]
     for (category,), rows in grouped(articles, "category").items():
         with_body = sum(row["body"] for row in rows)
@@ -235,7 +288,10 @@ def article_tier_report(m):
     for (run_id,), rows in grouped(m.articles_export, "run_id").items():
         sources = Counter(row["source"] for row in rows)
         fallbacks = [row["post_id"] for row in rows if row["source"] == "article_html"]
-        finals = [m.requests.get((run_id, "article_json", post_id), {}).get("final") for post_id in fallbacks]
+        finals = [
+            m.requests.get((run_id, "article_json", post_id), {}).get("final")
+            for post_id in fallbacks
+        ]
         stale = [final["fetched_at"] for final in finals if final and final["status"] == 404]
         counts = len(rows), sources["article_json"], sources["article_html"], sources[None]
         yield run_id, builds.get(run_id), *counts, len(stale), min(stale, default=None)
@@ -252,12 +308,18 @@ def crossposted_articles(m):
 
 def listing_detail_conflicts(m):
     records = sorted(m.records(m.all_accepted("board_list")), key=by("feed_id", "page", "pos"))
-    paired = [r for r in firsts(records, "run_id", "post_id") if r["post_id"] and m.board_detail_of(r)]
+    paired = [
+        r for r in firsts(records, "run_id", "post_id") if r["post_id"] and m.board_detail_of(r)
+    ]
     for (site,), rows in grouped(paired, "site").items():
         details = [P.board_detail(m.board_detail_of(row)["body"]) for row in rows]
         for name in ("category", "date", "views", "comments"):
-            cases = Counter((bool(r[name]), bool(d[name]), r[name] == d[name]) for r, d in zip(rows, details))
-            yield site, name, cases[1, 1, 1], cases[1, 1, 0], cases[1, 0, 0], cases[0, 1, 0], cases[0, 0, 1]
+            cases = Counter(
+                (bool(r[name]), bool(d[name]), r[name] == d[name]) for r, d in zip(rows, details)
+            )
+            yield site, name, cases[
+                1, 1, 1
+            ], cases[1, 1, 0], cases[1, 0, 0], cases[0, 1, 0], cases[0, 0, 1]
 
 
 def run_diff(m):
@@ -266,7 +328,11 @@ def run_diff(m):
     for runs in grouped(in_order, "site", "crawler", "feed_id").values():
         for pair in pairwise(runs):
             shared = (
-                [p for p in exports[(run["run_id"],)] if all(inside(p["post_date"], r) for r in pair)]
+                [
+                    p
+                    for p in exports[(run["run_id"],)]
+                    if all(inside(p["post_date"], r) for r in pair)
+                ]
                 for run in pair
             )
             old, new = (grouped(posts, "dataset", "post_id") for posts in shared)
@@ -274,7 +340,10 @@ def run_diff(m):
                 change = "added" if key not in old else "removed" if key not in new else None
                 if not change:
                     contents = {old[key][0]["content"], new[key][0]["content"]} - {None}
-                    change = (old[key][0]["title"] != new[key][0]["title"] or len(contents) > 1) and "changed"
+                    change = (
+                        (old[key][0]["title"] != new[key][0]["title"] or len(contents) > 1)
+                        and "changed"
+                    )
                 if change:
                     yield pair[1]["run_id"], *key, pair[0]["run_id"], change
 
@@ -292,11 +361,17 @@ def listing_order_audit(m):
 
 
 def expired_logins(m):
-    refusals = [request["final"] for request in m.resolve_responses if request["outcome"] == "auth_failed"]
+    refusals = [
+        request["final"] for request in m.resolve_responses if request["outcome"] == "auth_failed"
+    ]
     for first in firsts(sorted(refusals, key=by("fetched_at", "response_id")), "run_id"):
         run = m.runs.get(first["run_id"], {})
         if run.get("crawler") == "social":
-            pages = [p for p in m.all_accepted("question_list", "post_list") if p["run_id"] == run["run_id"]]
+            pages = [
+                p
+                for p in m.all_accepted("question_list", "post_list")
+                if p["run_id"] == run["run_id"]
+            ]
             before = sum(page["fetched_at"] < first["fetched_at"] for page in pages)
             declared = sum(m.page_count(run, feed) for feed in m.feeds_of(run))
             yield *by("run_id", "fetched_at", "feed_id", "page")(first), before, declared
@@ -305,17 +380,34 @@ def expired_logins(m):
 def payload_field_profile(m):
     types = {type(None): "null", bool: "boolean", str: "string", list: "array", dict: "object"}
     for kind in ("article_list", "question_list", "post_list"):
-        items = [(r, item) for r in m.with_status_200(kind) for item in P.raw_items(r) if type(item) is dict]
-        fields = [r | {"name": k, "type": types.get(type(v), "number")} for r, i in items for k, v in i.items()]
+        items = [
+            (r, item)
+            for r in m.with_status_200(kind)
+            for item in P.raw_items(r)
+            if type(item) is dict
+        ]
+        fields = [
+            r | {"name": k, "type": types.get(type(v), "number")}
+            for r, i in items
+            for k, v in i.items()
+        ]
         for key, rows in grouped(fields, "name", "type").items():
             times = [row["fetched_at"] for row in rows]
-            yield kind, *key, len(rows), len(rows) / len(items), len(grouped(rows, "site")), min(times), max(times)
+            yield kind, *key, len(rows), len(rows) / len(items), len(
+                grouped(rows, "site")
+            ), min(times), max(times)
 
 
 def unchanged_refetches(m):
     for key, rows in grouped(m.all_accepted(*DETAIL_DATASET), "site", "kind").items():
-        pairs = [pair for fetches in grouped(rows, "item_id").values() for pair in pairwise(fetches)]
-        wasted = [len(new["body"].encode()) for old, new in pairs if "" != m.text_of(new) == m.text_of(old)]
+        pairs = [
+            pair for fetches in grouped(rows, "item_id").values() for pair in pairwise(fetches)
+        ]
+        wasted = [
+            len(new["body"].encode())
+            for old, new in pairs
+            if "" != m.text_of(new) == m.text_of(old)
+        ]
         yield *key, len(rows), len(pairs), len(wasted), sum(wasted)
 
 
@@ -341,9 +433,67 @@ def stream_listing_records(m):
 
 
 def stream_board_enrichment(m):
-    details = grouped([r for r in m.with_status_200("board_detail") if r["body"] is not None], "run_id", "item_id")
+    details = grouped(
+        [r for r in m.with_status_200("board_detail") if r["body"] is not None], "run_id", "item_id"
+    )
     for row in board_records(m):
         for detail in details[row["run_id"], row["post_id"]] if row["post_id"] else ():
             if timedelta() <= detail["fetched_at"] - row["crawled_at"] <= timedelta(hours=1):
-                ids = {"listing_response_id": row["response_id"], "detail_response_id": detail["response_id"]}
+                ids = {
+                    "listing_response_id": row["response_id"],
+                    "detail_response_id": detail["response_id"],
+                }
                 yield m.merged(row, detail) | ids
+
+
+def window_coverage_gaps(m):
+    asked = defaultdict(list)
+    for run in m.valid_runs():
+        last = min(run["end_date"] or date.max, run["started_at"].date())
+        days = range((run["start_date"] or DAWN).toordinal(), last.toordinal() + 1)
+        for feed in m.feeds_of(run) if days else ():
+            asked[feed["feed_id"]].append(days)
+    for feed_id, windows in asked.items():
+        covered = set().union(*windows)
+        for is_covered, stretch in groupby(
+            range(min(covered), max(covered) + 1), covered.__contains__
+        ):
+            stretch = list(stretch)
+            first, last = date.fromordinal(stretch[0]), date.fromordinal(stretch[-1])
+            runs = sum(days[0] in stretch for days in windows)
+            yield feed_id, None if first == DAWN else first, last, is_covered, runs
+
+
+def export_whole_windows(m):
+    return CrawlModel(m.data_dir, stop_early=False).export_all_runs
+
+
+def streak_limit_advice(m):
+    needs = defaultdict(list)
+    for _, feed, pages, _ in m.walks:
+        marks = "".join("x" if page["hits"] else "." for page in pages)
+        if "x" in marks:
+            needs[feed["feed_id"]].append(max(map(len, re.findall(r"\.*x", marks))))
+    for feed_id, limits in needs.items():
+        limit = m.feeds[feed_id]["streak_limit"]
+        yield feed_id, limit, max(limits), len(limits), sum(needed > limit for needed in limits)
+
+
+def undated_post_recovery(m):
+    units = {"분 전": timedelta(minutes=1), "시간 전": timedelta(hours=1), "일 전": timedelta(days=1)}
+    for item in listing_item_fates(m):
+        if item["fate"] != "undated":
+            continue
+        text, now = m.items(item)[item["pos"]]["date_text"], item["fetched_at"] + timedelta(hours=9)
+        ago = [
+            int(amount) * units[unit]
+            for amount, unit in re.findall(f"([0-9]+)({'|'.join(units)})", text)
+        ]
+        days = {
+            "unpadded": P.real_day(r"(20\d\d)[-./](\d+)[-./](\d+)", text),
+            "compact": P.iso_day(text),
+            "relative": (now - ago[0]).date() if ago else re.search("방금|오늘", text) and now.date(),
+        }
+        rule = next(filter(days.get, days), None)
+        if rule and inside(days[rule], m.runs[item["run_id"]]):
+            yield item | {"date_text": text, "rule": rule, "post_date": days[rule]}

@@ -9,7 +9,9 @@ from tests.model.crawl import by, firsts
 
 
 def current_posts(m):
-    newest_first = sorted(m.table("post_snapshots"), key=by("crawled_at", "snapshot_id"), reverse=True)
+    newest_first = sorted(
+        m.table("post_snapshots"), key=by("crawled_at", "snapshot_id"), reverse=True
+    )
     return firsts(newest_first, "site", "dataset", "post_id")
 
 
@@ -44,7 +46,9 @@ def components(nodes, edges):
 
 def hops(starts, edges):
     reached = {node: (0, node) for node in starts}
-    while steps := [(reached[s][0] + 1, reached[s][1], d) for s, d in edges if s in reached and d not in reached]:
+    while steps := [
+        (reached[s][0] + 1, reached[s][1], d) for s, d in edges if s in reached and d not in reached
+    ]:
         reached |= {node: (count, origin) for count, origin, node in sorted(steps, reverse=True)}
     return [(node, *way) for node, way in reached.items()]
 
@@ -59,5 +63,7 @@ def discussion_clusters(m):
 
 def linked_post_reach(m):
     dated = [post for post in current_posts(m) if post["url"] is not None and post["post_date"]]
-    starts = {post["url"] for post in dated if date(2026, 1, 1) <= post["post_date"] <= date(2026, 1, 31)}
+    starts = {
+        post["url"] for post in dated if date(2026, 1, 1) <= post["post_date"] <= date(2026, 1, 31)
+    }
     return hops(starts, link_graph(m)[1])

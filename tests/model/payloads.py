@@ -71,7 +71,9 @@ def year_of(text, crawl_year):
 
 
 def day_of(record):
-    return (loose_day if record["dataset"] in ("articles", "board") else iso_day)(record["date_text"])
+    return (
+        loose_day if record["dataset"] in ("articles", "board") else iso_day
+    )(record["date_text"])
 
 
 def raw_items(response):
@@ -133,7 +135,11 @@ def _social_item(item, response, code):
 def _board_row(row, response, code):
     cell, time = row.first("td.title"), row.first("td.time")
     links = [a for a in cell.all("a") if a.matches(".hx") or not a.matches(".replyNum")]
-    if re.search("notice|head|bd_hd", row.attribute("class")) or not links or len(links[0].text()) < 2:
+    if (
+        re.search("notice|head|bd_hd", row.attribute("class"))
+        or not links
+        or len(links[0].text()) < 2
+    ):
         return None
     href, host = links[0].attribute("href"), f"https://{response['site']}"
     ids = [
@@ -202,3 +208,8 @@ def _raw_text(value):
             entries = [next(filter(None, (dig(e, key) for key in INNER_KEYS)), e) for e in value]
             return "\n".join(filter(None, (string(entry).strip() for entry in entries)))
     return string(value).strip()
+
+
+def words_of(post):
+    text = f"{post['title'] or ''} {post['content'] or ''}"
+    return "".join(c if c.isalpha() or c.isdecimal() else " " for c in text).lower().split()

@@ -68,3 +68,8 @@ def assert_rows(frame, expected, tolerance=1e-9):
     for found_row, wanted_row in zip(found, wanted):
         assert found_row == roughly(wanted_row), columns
     assert len(found) == len(wanted)
+
+
+def files_in(folder):
+    """Every file below a folder, with the time it was last written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

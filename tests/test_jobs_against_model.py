@@ -2,41 +2,17 @@
 
 from __future__ import annotations
 
-from pathlib import Path
-
-import duckdb
 import pytest
 
-from forumflow.jobs import JOBS, plain_sql
-from forumflow.sources.tables import SCHEMAS
-from tests.model import archive, jobs, links
-from tests.model.crawl import CrawlModel
+from forumflow.jobs import JOBS
+from tests.model import EXACT_JOBS, expected_results
 from tests.support import assert_rows
 
-FUNCTIONS = vars(archive) | vars(jobs) | vars(links)
-EXACT_JOBS = [
-    name for name, job in JOBS.items() if name in FUNCTIONS or hasattr(CrawlModel, name) or plain_sql(job)
-]
 TOLERANCES = {"post_link_rank": 1e-3}
 
 
-def run_sql(statement, data_dir):
-    with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(data_dir) / f"{table}.parquet"
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
-        result = connection.execute(statement)
-        names = [column[0] for column in result.description]
-        return [dict(zip(names, row)) for row in result.fetchall()]
-
-
 @pytest.mark.parametrize("name", EXACT_JOBS)
 def test_job_returns_the_expected_rows(spark, capture, model, name):
     result = JOBS[name](spark, capture)
-    if name in FUNCTIONS:
-        assert_rows(result, FUNCTIONS[name](model), TOLERANCES.get(name, 1e-9))
-    if hasattr(CrawlModel, name):
-        assert_rows(result, getattr(model, name))
-    if statement := plain_sql(JOBS[name]):
-        assert_rows(result, run_sql(statement, capture))
+    for expected in expected_results(name, model):
+        assert_rows(result, expected, TOLERANCES.get(name, 1e-9))
