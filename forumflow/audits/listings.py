@@ -61,7 +61,8 @@ def listing_item_fates(
     """
     screened = screened_items(Crawl.load(spark, data_dir, fields=_FATE_FIELDS))
     # Joined by place, not by key: a place is unique however often a post repeats.
-    kept = _kept_items(screened).withColumn("if_first", F.lit("kept"))
+    # Spark would size this side by the compressed pages and might broadcast it; the hint says no.
+    kept = _kept_items(screened).withColumn("if_first", F.lit("kept")).hint("merge")
     fate = F.coalesce("fate", "if_first", F.lit("repeat")).alias("fate")
     judged = screened.join(kept, _ITEM, "left").select(
         *_ITEM, "dataset", "post_id", fate, "response_id"

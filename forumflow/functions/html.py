@@ -36,16 +36,22 @@ _DETAIL_PARTS = """struct<
     counters: array<struct<label: string, figure: string>>, votes: array<string>>"""
 
 
-def _per_page(read: Callable[[str], object], result_type: str, html: Column | str) -> Column:
-    """Apply a reader to every non-null text of a column, one Arrow batch at a time."""
+def _per_value(read: Callable, result_type: str, values: Column | str) -> Column:
+    """Apply a reader to every non-null value of a column, one Arrow batch at a time."""
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
     def read_html(batch: pa.Array) -> pa.Array:
-        texts = batch.to_pylist()
-        return pa.array([None if text is None else read(text) for text in texts], arrow_type)
+        # By default a numeric entity of thousands of digits would raise an error.
+        sys.set_int_max_str_digits(0)
+        results = [None if value is None else read(value) for value in batch.to_pylist()]
+        return pa.array(results, arrow_type)
+
+    return F.arrow_udf(read_html, spark_type)(values)
 
-    return F.arrow_udf(read_html, spark_type)(html)
+
+def _per_page(read: Callable[[str], object], result_type: str, html: Column | str) -> Column:
+    return _per_value(read, result_type, F.make_valid_utf8(html))
 
 
 def html_text(html: Column | str) -> Column:
@@ -55,7 +61,7 @@ def html_text(html: Column | str) -> Column:
 
 def rich_texts(texts: Column | str) -> Column:
     """Clean an array of texts that may be HTML. One without both '<' and '>' is only trimmed."""
-    return _per_page(_read_rich_texts, "array<string>", texts)
+    return _per_value(_read_rich_texts, "array<string>", texts)
 
 
 def listing_cells(html: Column | str) -> Column:

@@ -16,9 +16,10 @@ from forumflow.operators.keyed import lookup, named, stack, summarize
 from forumflow.operators.posts import POST_KEY
 
 # A word speaks for a label if they share this many standard deviations more posts than chance
-# gives, and at least this multiple of them.
+# gives, and if that surplus is this share of the word's posts. The second test does not loosen as
+# the data grow, so a word never has more than a few labels and scoring stays linear in the text.
 MIN_SIGNIFICANCE = 2.0
-MIN_LIFT = 1.25
+MIN_SURPLUS_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -49,13 +50,13 @@ class Labeller:
         overall = summarize(posts.select(word), ["word"], word_posts=F.count("*"))
         shared, expected = F.col("shared"), F.col("word_posts") * F.col("prior")
         lift = (shared + 1) / (expected + 1)
-        is_telling = (
-            (lift >= MIN_LIFT) & (shared - expected >= MIN_SIGNIFICANCE * F.sqrt(expected + 1))
+        needed = F.greatest(
+            MIN_SIGNIFICANCE * F.sqrt(expected + 1), MIN_SURPLUS_SHARE * F.col("word_posts")
         )
         evidence = (
             lookup(together.where(shared > MIN_SIGNIFICANCE), overall, ["word"])
             .join(_read_priors(spark, path), "label")
-            .where(is_telling)
+            .where(shared - expected >= needed)
         )
         evidence.select(
             "word", "label", F.log(lift).alias("weight")

@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import (
-    IDF,
-    CountVectorizer,
-    CountVectorizerModel,
-    SQLTransformer,
-    VectorAssembler,
-)
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,13 +17,16 @@ from forumflow.operators.keyed import summarize
 from forumflow.operators.posts import POST_KEY, read_current_posts
 from forumflow.sources.storage import stage, stage_measured
 
-VOCABULARY_SIZE = 2**15
 WORDS_PER_TOPIC = 10
 
-# A word helps to tell topics apart if it is in so many posts, but not in over this share of them.
+# Topics are told apart by the commonest words, except those in over this share of all posts.
+VOCABULARY_SIZE = 8192
 MIN_WORD_POSTS = 5
 MAX_WORD_SHARE = 0.15
 
+# Every post also holds this token with a tiny weight, so that each vector has a direction.
+_FILLER, _FILLER_WEIGHT = "", 1e-3
+
 
 def post_topics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, topics: int = 12
@@ -45,40 +44,38 @@ def post_topics(
         if seen["count"]:
             model = _fit_topics(posts, seen["count"], topics)
             model.save(results.model_path)
-            assigned = stage(model.transform(posts).select(assigned.columns), "topics")
+            assigned = stage(model.transform(with_tokens(posts)).select(assigned.columns), "topics")
         # The descriptions are one short row per topic.
         described = assigned.join(F.broadcast(typical_words(assigned)), "topic")
         return results.save_predictions(described.select(*POST_KEY, "topic", "topic_words"))
 
 
 def _fit_topics(posts: DataFrame, post_count: int, topics: int) -> PipelineModel:
-    clusters = KMeans(
-        k=topics,
-        predictionCol="topic",
-        distanceMeasure="cosine",
-        initMode="random",
-        maxIter=10,
-        seed=1,
-    )
+    """A model that adds ``topic`` to rows with the ``tokens`` of ``with_tokens``."""
+    counts = summarize(posts.select(F.explode("words").alias("word")), ["word"], posts=F.count("*"))
+    telling = counts.where(F.col("posts").between(MIN_WORD_POSTS, MAX_WORD_SHARE * post_count))
+    vocabulary = telling.orderBy(F.desc("posts"), "word").take(VOCABULARY_SIZE)
+    weights = {_FILLER: _FILLER_WEIGHT} | {word: math.log(post_count / n) for word, n in vocabulary}
     stages = [
-        _fit_vocabulary(posts, post_count),
-        IDF(inputCol="counts", outputCol="weights"),
-        # A post without known words still needs a direction to have a cosine.
-        SQLTransformer(statement="SELECT *, 1e-3 AS floor FROM __THIS__"),
-        VectorAssembler(inputCols=["weights", "floor"], outputCol="features"),
-        clusters,
+        CountVectorizerModel.from_vocabulary(list(weights), "tokens", "counts"),
+        ElementwiseProduct(
+            scalingVec=list(weights.values()), inputCol="counts", outputCol="features"
+        ),
+        KMeans(
+            k=topics,
+            predictionCol="topic",
+            distanceMeasure="cosine",
+            initMode="random",
+            maxIter=10,
+            seed=1,
+        ),
     ]
-    return Pipeline(stages=stages).fit(posts)
+    return Pipeline(stages=stages).fit(with_tokens(posts))
 
 
-def _fit_vocabulary(posts: DataFrame, post_count: int) -> CountVectorizerModel:
-    """The words that help to tell topics apart, or all words if there are none such."""
-    counter = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE)
-    if post_count * MAX_WORD_SHARE >= 10 * MIN_WORD_POSTS:
-        selective = counter.copy().setMinDF(MIN_WORD_POSTS).setMaxDF(MAX_WORD_SHARE).fit(posts)
-        if selective.vocabulary:
-            return selective
-    return counter.fit(posts)
+def with_tokens(posts: DataFrame) -> DataFrame:
+    """Prepare rows with an array of distinct ``words`` for the topic model."""
+    return posts.withColumn("tokens", F.array_append("words", _FILLER))
 
 
 def typical_words(assigned: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ def is_training(has_label: Column, cutoff: date) -> Column:
 
 def prose_words() -> Column:
     """The distinct words of a post's title and text, without those inside links."""
-    prose = F.regexp_replace(F.concat_ws(" ", "title", "content"), r"https?://\S+", " ")
+    prose = F.regexp_replace(F.concat_ws(" ", "title", "content"), r"(?U)\bhttps?://\S+", " ")
     return F.array_distinct(words(prose))
 
 

@@ -137,6 +137,11 @@ def save(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     return Table.of_job(rows.sparkSession, output_dir, name).replace(rows)
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    file_system, path = _hadoop_path(spark, location)
+    return file_system.isFile(path)
+
+
 def _hadoop_path(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,6 +1,7 @@
 """The input tables: their declared schemas, and batch and stream readers.
 
-A data folder holds each table as ``<name>.parquet``, which is a file or a folder of files.
+A data folder holds each table as ``<name>.parquet``, which is a file or a folder of files. A table
+that a job has published there under the plain name, as ``load_capture`` does, is read instead.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from forumflow.session import configure
+from forumflow.sources.storage import Versions, is_file
 
 SCHEMAS = {
     # One row per logged HTTP attempt. Rows that are equal in response_id are copies.
@@ -42,8 +44,12 @@ class SchemaError(ValueError):
     """An input table lacks a declared column, or holds it with another type."""
 
 
+def _location(spark: SparkSession, data_dir: str, name: str) -> str:
+    return Versions(spark, f"{data_dir}/{name}").current() or f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return configure(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return configure(spark).read.schema(SCHEMAS[name]).parquet(_location(spark, data_dir, name))
 
 
 def read_stream(
@@ -51,15 +57,17 @@ def read_stream(
 ) -> DataFrame:
     """A table's files as a stream, in the order of their arrival."""
     reader = configure(spark).readStream.schema(SCHEMAS[name])
-    # The braces make the path a pattern, which may match a single file as well as a folder.
-    return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(
-        f"{data_dir}/{{{name}.parquet}}"
-    )
+    location = _location(spark, data_dir, name)
+    if is_file(spark, location):
+        # A stream takes a folder or a pattern; the braces turn the file's name into a pattern.
+        parent, _, file_name = location.rpartition("/")
+        location = f"{parent}/{{{file_name}}}"
+    return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(location)
 
 
 def check_schema(spark: SparkSession, data_dir: str, name: str) -> None:
     """Fail early on a table that a declared schema would read as nulls, or not at all."""
-    stored = dict(spark.read.parquet(f"{data_dir}/{name}.parquet").dtypes)
+    stored = dict(spark.read.parquet(_location(spark, data_dir, name)).dtypes)
     declared = {
         field.name: field.dataType.simpleString() for field in StructType.fromDDL(SCHEMAS[name])
     }

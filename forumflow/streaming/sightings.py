@@ -12,6 +12,8 @@ from forumflow.sources.storage import output_folder
 from forumflow.sources.tables import read_stream
 from forumflow.streaming.sinks import MergedTable, append_stream, for_each_batch
 
+_SALTS = 64
+
 
 def stream_new_posts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -20,9 +22,11 @@ def stream_new_posts(
     sightings = read_stream(spark, data_dir, "post_snapshots").select(
         *POST_KEY, "snapshot_id", "title", "crawled_at"
     )
-    return append_stream(
-        sightings.dropDuplicates(POST_KEY), output_folder(spark, output_dir, "stream_new_posts")
-    )
+    # A stream drops repeats only after the shuffle, so a much-seen post is first thinned in parts.
+    salted = sightings.withColumn("salt", F.spark_partition_id() % _SALTS)
+    thinned = salted.dropDuplicates([*POST_KEY, "salt"]).drop("salt")
+    folder = output_folder(spark, output_dir, "stream_new_posts")
+    return append_stream(thinned.dropDuplicates(POST_KEY), folder)
 
 
 def stream_upsert_posts(

@@ -139,3 +139,9 @@ def test_long_texts_do_not_exhaust_the_pattern_matcher(spark):
         html.script_by_id(page, "x"),
     )
     assert tuple(found.first()) == (2, True, "1")
+
+
+def test_broken_bytes_and_absurd_entities_do_not_stop_a_job(spark):
+    broken = F.unhex(F.lit("61FF")).cast("string")
+    page = F.concat(broken, F.lit("<p>&#" + "9" * 5000 + ";"))
+    assert spark.range(1).select(html.html_text(page)).first()[0] == "a\ufffd\n\ufffd"
