@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forumflow.functions.text import non_empty, strip
-from forumflow.operators.keyed import lookup, summarize, total
+from forumflow.operators.keyed import lookup, total
 from forumflow.operators.posts import read_current_posts
 
 
@@ -18,19 +18,18 @@ def author_name() -> Column:
 def author_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author's posts, reception and active days, and their share of the site's posts."""
     counters = ("views", "likes", "comments")
-    posts = read_current_posts(
-        spark, data_dir, author_name(), "post_date", *counters
-    ).dropna(subset="author")
-    profiles = summarize(
-        posts,
-        ["site", "author"],
-        posts=F.count("*"),
-        **{name: total(name) for name in counters},
-        first_date=F.min("post_date"),
-        last_date=F.max("post_date"),
-        active_days=F.count_distinct("post_date"),
+    posts = (
+        read_current_posts(spark, data_dir, author_name(), "post_date", *counters)
+        .dropna(subset="author")
     )
-    sites = summarize(posts, ["site"], site_posts=F.count("*"))
+    profiles = posts.groupBy("site", "author").agg(
+        F.count("*").alias("posts"),
+        *[total(name).alias(name) for name in counters],
+        F.min("post_date").alias("first_date"),
+        F.max("post_date").alias("last_date"),
+        F.count_distinct("post_date").alias("active_days"),
+    )
+    sites = posts.groupBy("site").agg(F.count("*").alias("site_posts"))
     share = F.col("posts") / F.col("site_posts")
     return lookup(profiles, sites, ["site"]).withColumn("site_share", share).drop("site_posts")
 
@@ -42,11 +41,13 @@ def author_retention(spark: SparkSession, data_dir: str) -> DataFrame:
         subset=["author", "month"]
     )
     # An author's set of months, like a cohort's window below, is as short as the calendar.
-    authors = summarize(posts, ["site", "dataset", "author"], months=F.collect_set("month"))
+    authors = posts.groupBy("site", "dataset", "author").agg(F.collect_set("month").alias("months"))
     active = authors.select(
         "dataset", F.array_min("months").alias("cohort"), F.explode("months").alias("month")
     )
     months_later = F.months_between("month", "cohort").cast("int").alias("months_later")
-    cohorts = summarize(active, ["dataset", "cohort", months_later], active_authors=F.count("*"))
+    cohorts = active.groupBy("dataset", "cohort", months_later).agg(
+        F.count("*").alias("active_authors")
+    )
     size = F.max("active_authors").over(Window.partitionBy("dataset", "cohort"))
     return cohorts.withColumns({"cohort_size": size, "retention": F.col("active_authors") / size})

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from forumflow.datasets import QUESTIONS
 from forumflow.functions.dates import month_text, utc_date
 from forumflow.functions.text import has_text, or_empty, strip
-from forumflow.operators.keyed import lookup, named, summarize, total, with_subtotals
+from forumflow.operators.keyed import aliased, lookup, total, with_subtotals
 from forumflow.operators.ordered import by_number, by_sorting, with_row_number, with_running_sum
 from forumflow.operators.posts import COUNTERS, read_current_posts
 from forumflow.sources.storage import stage
@@ -18,12 +18,14 @@ from forumflow.sources.storage import stage
 
 def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """New posts per site, dataset and day of publication, without gaps and with a 7-day total."""
-    posts = read_current_posts(
-        spark, data_dir, "post_date", "views", "comments"
-    ).dropna(subset="post_date")
+    posts = (
+        read_current_posts(spark, data_dir, "post_date", "views", "comments")
+        .dropna(subset="post_date")
+    )
     counts = {"posts": F.count("*"), "views": total("views"), "comments": total("comments")}
-    active = summarize(
-        posts, ["site", "dataset", F.col("post_date").alias("active_date")], **counts
+    active = (
+        posts.groupBy("site", "dataset", F.col("post_date").alias("active_date"))
+        .agg(*aliased(counts))
     )
 
     # One row per day, so even the largest site's window is as short as the calendar.
@@ -52,12 +54,10 @@ def engagement_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         data_dir,
         *COUNTERS,
-        *named(
-            category=or_empty(strip("category")),
-            post_month=month_text("post_date"),
-            filled=has_text("content"),
-        ),
-    ).dropna(subset="post_month")
+        or_empty(strip("category")).alias("category"),
+        month_text("post_date").alias("post_month"),
+        has_text("content").alias("filled"),
+    )
     levels = ["dataset", "category", "post_month"]
     group = ["depth", *levels]
     measures = {
@@ -67,13 +67,18 @@ def engagement_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     sums = {name: F.sum(name) for name in measures}
 
-    finest = summarize(posts, [*levels, F.col("views").alias("value")], **measures)
+    finest = (
+        posts.dropna(subset="post_month")
+        .groupBy(*levels, F.col("views").alias("value"))
+        .agg(*aliased(measures))
+    )
     histogram = stage(
-        summarize(with_subtotals(finest, levels), [*group, "value"], **sums), "histogram"
+        with_subtotals(finest, levels).groupBy(*group, "value").agg(*aliased(sums)), "histogram"
     )
     medians = histogram_medians(histogram.dropna(subset="value"), group, "value", "posts")
     return (
-        summarize(histogram, group, **sums)
+        histogram.groupBy(*group)
+        .agg(*aliased(sums))
         .join(medians, group, "left")
         .withColumnRenamed("median", "median_views")
     )
@@ -89,10 +94,15 @@ def histogram_medians(
     ranked = with_running_sum(
         histogram.select(*keys, value, count), by_number(keys, value), "last", F.col(count)
     )
-    sizes = summarize(histogram, keys, size=F.sum(count))
+    sizes = histogram.groupBy(*keys).agg(F.sum(count).alias("size"))
     last, size = F.col("last"), F.col("size")
     is_middle = (2 * (last - F.col(count)) <= size) & (2 * last >= size)
-    return summarize(lookup(ranked, sizes, keys).where(is_middle), keys, median=F.avg(value))
+    return (
+        lookup(ranked, sizes, keys)
+        .where(is_middle)
+        .groupBy(*keys)
+        .agg(F.avg(value).alias("median"))
+    )
 
 
 def top_posts(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
@@ -107,7 +117,7 @@ def top_posts(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame
     )
     best = posts.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)
     share = F.try_divide("views", "all_views").alias("view_share")
-    return best.join(summarize(posts, group, all_views=F.sum("views")), group).select(
+    return best.join(posts.groupBy(*group).agg(F.sum("views").alias("all_views")), group).select(
         *group, "place", "post_id", "title", "views", share
     )
 

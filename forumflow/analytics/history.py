@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumflow.functions.text import digest
-from forumflow.operators.keyed import last_per_key, named, summarize
+from forumflow.operators.keyed import aliased, last_per_key
 from forumflow.operators.ordered import by_time, with_previous, with_running_sum
 from forumflow.operators.posts import POST_KEY
 from forumflow.sources.storage import save, stage
@@ -47,13 +47,15 @@ def _versions(sightings: DataFrame) -> DataFrame:
     # The sighting that opens a version is also the one that closes the version before it.
     concerned = F.sequence(F.when(opens & (own > 1), own - 1).otherwise(own), own)
     is_own = F.col("version") == own
-    return summarize(
-        numbered.withColumn("version", F.explode(concerned.cast("array<int>"))),
-        [*POST_KEY, "version"],
-        snapshot_id=F.min(F.when(is_own & opens, F.col("snapshot_id"))),
-        valid_from=F.min("crawled_at"),
-        valid_to=F.min(F.when(~is_own, F.col("crawled_at"))),
-        sightings=F.count_if(is_own),
+    return (
+        numbered.withColumn("version", F.explode(concerned.cast("array<int>")))
+        .groupBy(*POST_KEY, "version")
+        .agg(
+            F.min(F.when(is_own & opens, F.col("snapshot_id"))).alias("snapshot_id"),
+            F.min("crawled_at").alias("valid_from"),
+            F.min(F.when(~is_own, F.col("crawled_at"))).alias("valid_to"),
+            F.count_if(is_own).alias("sightings"),
+        )
     )
 
 
@@ -72,10 +74,8 @@ def counter_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     days = (F.unix_micros("crawled_at") - F.unix_micros(previous["crawled_at"])) / _MICROS_PER_DAY
     return steps.where(previous.isNotNull()).select(
         *instant,
-        *named(
-            previous_at=previous["crawled_at"],
-            **gains,
-            views_per_day=gains["views_gained"] / days,
-            fell=F.least(*gains.values(), F.lit(0)) < 0,
-        ),
+        previous["crawled_at"].alias("previous_at"),
+        *aliased(gains),
+        (gains["views_gained"] / days).alias("views_per_day"),
+        (F.least(*gains.values(), F.lit(0)) < 0).alias("fell"),
     )

@@ -12,7 +12,7 @@ from forumflow.datasets import dataset_of_kind, detail_kinds
 from forumflow.functions.dates import month_text, utc_date
 from forumflow.functions.text import words
 from forumflow.operators import bloom
-from forumflow.operators.keyed import named, summarize, with_subtotals
+from forumflow.operators.keyed import aliased, with_subtotals
 from forumflow.operators.posts import POST_KEY, read_current_posts
 from forumflow.sources.storage import save
 from forumflow.sources.tables import read_table
@@ -35,23 +35,30 @@ def approx_distinct_posts(spark: SparkSession, data_dir: str) -> DataFrame:
         "posts": F.xxhash64(*POST_KEY),
         "authors": F.when(F.col("author").isNotNull(), F.xxhash64("site", "author")),
     }
-    monthly = summarize(
-        snapshots,
-        ["dataset", month_text(utc_date("crawled_at")).alias("crawl_month")],
-        **{name: F.hll_sketch_agg(value, _HLL_PRECISION) for name, value in identities.items()},
+    monthly = (
+        snapshots.groupBy("dataset", month_text(utc_date("crawled_at")).alias("crawl_month")).agg(
+            *[
+                F.hll_sketch_agg(value, _HLL_PRECISION).alias(name)
+                for name, value in identities.items()
+            ]
+        )
     )
     levels = ["dataset", "crawl_month"]
     estimates = {name: F.hll_sketch_estimate(F.hll_union_agg(name)) for name in identities}
-    return summarize(with_subtotals(monthly, levels), ["depth", *levels], **estimates)
+    return with_subtotals(monthly, levels).groupBy("depth", *levels).agg(*aliased(estimates))
 
 
 def approx_view_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and the upper percentiles of views for each site and dataset."""
-    groups = summarize(
-        read_current_posts(spark, data_dir, "views").dropna(subset="views"),
-        ["site", "dataset"],
-        posts=F.count("*"),
-        values=F.percentile_approx("views", list(QUANTILES.values()), _QUANTILE_ACCURACY),
+    groups = (
+        read_current_posts(spark, data_dir, "views")
+        .dropna(subset="views")
+        .groupBy("site", "dataset")
+        .agg(
+            F.count("*").alias("posts"),
+            F.percentile_approx("views", list(QUANTILES.values()), _QUANTILE_ACCURACY)
+            .alias("values"),
+        )
     )
     quantiles = [F.col("values")[index].alias(name) for index, name in enumerate(QUANTILES)]
     return groups.select("site", "dataset", "posts", *quantiles)
@@ -67,11 +74,9 @@ def approx_frequent_terms(
     posts = read_current_posts(spark, data_dir, "title", "content")
     uses = posts.select("dataset", F.explode(words("title", "content")).alias("word"))
     reported, tracked = (F.lit(math.ceil(factor / min_share)) for factor in (1.25, 20))
-    sketches = summarize(
-        uses,
-        ["dataset"],
-        frequent=F.call_function("approx_top_k", F.col("word"), reported, tracked),
-        total_words=F.count("*"),
+    sketches = uses.groupBy("dataset").agg(
+        F.call_function("approx_top_k", F.col("word"), reported, tracked).alias("frequent"),
+        F.count("*").alias("total_words"),
     )
     terms = sketches.select(
         "dataset", F.inline("frequent").alias("word", "occurrences"), "total_words"
@@ -92,5 +97,7 @@ def approx_seen_posts(
     details = read_table(spark, data_dir, "responses").where(
         kind.isin(detail_kinds()) & item_id.isNotNull()
     )
-    requested = details.select("site", *named(dataset=dataset_of_kind(kind), post_id=item_id))
+    requested = details.select(
+        "site", dataset_of_kind(kind).alias("dataset"), item_id.alias("post_id")
+    )
     return bloom.with_membership(requested.distinct(), POST_KEY, seen, "maybe_seen")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forumflow.functions.text import clean_tags, words
-from forumflow.operators.keyed import named, summarize, total
+from forumflow.operators.keyed import total
 from forumflow.operators.posts import read_current_posts
 from forumflow.session import shuffle_width
 from forumflow.sources.storage import stage, stage_measured
@@ -22,21 +22,25 @@ _TAGS_PER_SLICE = 64
 def tag_pairs(spark: SparkSession, data_dir: str, min_posts: int = 2) -> DataFrame:
     """The pairs of tags that share at least ``min_posts`` posts, and their lift over chance."""
     posts = read_current_posts(spark, data_dir, F.sort_array(clean_tags("tags")).alias("tags"))
-    distinct_sets = summarize(posts.where(F.array_size("tags") > 0), ["tags"], posts=F.count("*"))
+    distinct_sets = (
+        posts.where(F.array_size("tags") > 0).groupBy("tags").agg(F.count("*").alias("posts"))
+    )
     tag_sets, tagged = stage_measured(
         distinct_sets.withColumn("set_id", F.monotonically_increasing_id()),
         "tag_sets",
         posts=total("posts"),
     )
     uses = tag_sets.select("set_id", "posts", F.explode("tags").alias("tag"))
-    counts = summarize(uses, ["tag"], tag_posts=F.sum("posts"))
+    counts = uses.groupBy("tag").agg(F.sum("posts").alias("tag_posts"))
     frequent = stage(counts.where(F.col("tag_posts") >= min_posts), "tags")
 
     # Equal sets are paired once, and a tag that is too rare by itself is in no frequent pair.
-    pruned = summarize(
-        uses.join(frequent, "tag"), ["set_id", "posts"], tags=F.sort_array(F.collect_list("tag"))
+    pruned = (
+        uses.join(frequent, "tag")
+        .groupBy("set_id", "posts")
+        .agg(F.sort_array(F.collect_list("tag")).alias("tags"))
     )
-    pairs = summarize(_ordered_pairs(pruned), ["tag_a", "tag_b"], posts=F.sum("posts"))
+    pairs = _ordered_pairs(pruned).groupBy("tag_a", "tag_b").agg(F.sum("posts").alias("posts"))
     lift = (
         F.col("posts")
         * float(tagged["posts"])
@@ -68,20 +72,17 @@ def keyword_mentions(
 ) -> DataFrame:
     """Month by month, the share of each dataset's posts that mention each keyword."""
     mentions = F.array(
-        *[F.struct(*named(keyword=F.lit(k), mentioned=_mentions(k))) for k in keywords]
+        *[F.struct(F.lit(k).alias("keyword"), _mentions(k).alias("mentioned")) for k in keywords]
     )
     month = F.trunc("post_date", "month").alias("post_month")
     posts = read_current_posts(spark, data_dir, month, "views", mentions.alias("mentions"))
+    tested = posts.dropna(subset="post_month").select("*", F.inline("mentions"))
     mentioned = F.col("mentioned")
-    return summarize(
-        posts.dropna(subset="post_month").select(
-            "dataset", "post_month", "views", F.inline("mentions")
-        ),
-        ["dataset", "post_month", "keyword"],
-        posts=F.count("*"),
-        mentions=F.count_if(mentioned),
-        mention_share=F.count_if(mentioned) / F.count("*"),
-        views=total(F.when(mentioned, F.col("views"))),
+    return tested.groupBy("dataset", "post_month", "keyword").agg(
+        F.count("*").alias("posts"),
+        F.count_if(mentioned).alias("mentions"),
+        (F.count_if(mentioned) / F.count("*")).alias("mention_share"),
+        total(F.when(mentioned, F.col("views"))).alias("views"),
     )
 
 
@@ -96,20 +97,24 @@ def trending_terms(
 ) -> DataFrame:
     """Each week's words whose share of posts rose most against the week before."""
     monday = F.trunc("post_date", "week").alias("week_start")
-    used = F.array_distinct(words("title", "content")).alias("words")
-    posts = read_current_posts(spark, data_dir, monday, used).dropna(subset="week_start")
+    posts = read_current_posts(spark, data_dir, monday, "title", "content")
     # Every post also gets the empty word, whose count is the week's number of posts.
-    uses = posts.select("week_start", F.explode(F.array_append("words", "")).alias("word"))
+    used = F.array_append(F.array_distinct(words("title", "content")), "")
+    uses = posts.dropna(subset="week_start").select("week_start", F.explode(used).alias("word"))
 
     # One row per week, so even the commonest word's window is as short as the calendar.
     week_before = Window.partitionBy("word").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
-    counts = summarize(uses, ["week_start", "word"], posts=F.count("*")).withColumn(
-        "previous_posts", F.coalesce(F.sum("posts").over(week_before), F.lit(0))
+    counts = (
+        uses.groupBy("week_start", "word")
+        .agg(F.count("*").alias("posts"))
+        .withColumn("previous_posts", F.coalesce(F.sum("posts").over(week_before), F.lit(0)))
     )
     is_word = F.col("word") != ""
     counts = stage(counts.where(~is_word | (F.col("posts") >= min_posts)), "word_counts")
     weeks = counts.where(~is_word & (F.col("previous_posts") > 0)).select(
-        "week_start", *named(week_posts=F.col("posts"), previous_week_posts=F.col("previous_posts"))
+        "week_start",
+        F.col("posts").alias("week_posts"),
+        F.col("previous_posts").alias("previous_week_posts"),
     )
 
     now, before = F.col("posts") + 1, F.col("previous_posts") + 1

@@ -11,7 +11,7 @@ from forumflow.functions.text import digest, has_text, non_empty
 from forumflow.operators import requests
 from forumflow.operators.crawl import Crawl
 from forumflow.operators.details import FALLBACK_KIND, accepted_details, post_details
-from forumflow.operators.keyed import first_per_key, named, summarize, total
+from forumflow.operators.keyed import first_per_key, total
 from forumflow.operators.listings import ListingReader, with_codes
 from forumflow.operators.ordered import by_time, with_previous
 from forumflow.sources.tables import read_table
@@ -29,14 +29,17 @@ ALERT_MAX_BASELINE = 0.25
 def category_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, how many distinct articles the runs collected and how many have a body."""
     fields = ["post_id", "url", "date_text", "category", "content"]
-    articles = summarize(
-        Crawl.load(spark, data_dir, [ARTICLES], fields).posts(),
-        ["url"],
-        category=F.max_by("category", F.struct("crawled_at", "run_id")),
-        has_body=F.bool_or(has_text("content")),
+    articles = (
+        Crawl.load(spark, data_dir, [ARTICLES], fields)
+        .posts()
+        .groupBy("url")
+        .agg(
+            F.max_by("category", F.struct("crawled_at", "run_id")).alias("category"),
+            F.bool_or(has_text("content")).alias("has_body"),
+        )
     )
-    counts = summarize(
-        articles, ["category"], articles=F.count("*"), with_body=F.count_if("has_body")
+    counts = articles.groupBy("category").agg(
+        F.count("*").alias("articles"), F.count_if("has_body").alias("with_body")
     )
     return counts.withColumn("coverage", F.col("with_body") / F.col("articles"))
 
@@ -47,15 +50,17 @@ def article_tier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     filled = has_text("content")
     from_html = filled & (F.col("detail.kind") == FALLBACK_KIND)
     is_stale = from_html & (F.col("main_status") == 404)
-    counts = summarize(
-        crawl.posts(),
-        ["run_id"],
-        articles=F.count("*"),
-        from_json=F.count_if(filled & ~from_html),
-        from_html=F.count_if(from_html),
-        without_text=F.count_if(~filled),
-        stale_build=F.count_if(is_stale),
-        stale_since=F.min(F.when(is_stale, F.col("main_fetched_at"))),
+    counts = (
+        crawl.posts()
+        .groupBy("run_id")
+        .agg(
+            F.count("*").alias("articles"),
+            F.count_if(filled & ~from_html).alias("from_json"),
+            F.count_if(from_html).alias("from_html"),
+            F.count_if(~filled).alias("without_text"),
+            F.count_if(is_stale).alias("stale_build"),
+            F.min(F.when(is_stale, F.col("main_fetched_at"))).alias("stale_since"),
+        )
     )
     builds = requests.home_build_ids(crawl.responses).select("run_id", "build_id")
     return builds.join(counts, "run_id", "right")
@@ -77,20 +82,24 @@ def listing_detail_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     sides = [
         F.struct(
-            *named(field_name=F.lit(column), listed=F.col(field), shown=F.col("detail")[field])
+            F.lit(column).alias("field_name"),
+            F.col(field).alias("listed"),
+            F.col("detail")[field].alias("shown"),
         )
         for column, field in zip(SHARED_COLUMNS, fields)
     ]
     is_listed, is_shown = has_text("listed"), has_text("shown")
     is_equal = F.col("listed") == F.col("shown")
-    return summarize(
-        pairs.select("site", F.inline(F.array(*sides))),
-        ["site", "field_name"],
-        agree=F.count_if(is_listed & is_equal),
-        differ=F.count_if(is_listed & is_shown & ~is_equal),
-        listing_only=F.count_if(is_listed & ~is_shown),
-        detail_only=F.count_if(~is_listed & is_shown),
-        neither=F.count_if(~is_listed & ~is_shown),
+    return (
+        pairs.select("site", F.inline(F.array(*sides)))
+        .groupBy("site", "field_name")
+        .agg(
+            F.count_if(is_listed & is_equal).alias("agree"),
+            F.count_if(is_listed & is_shown & ~is_equal).alias("differ"),
+            F.count_if(is_listed & ~is_shown).alias("listing_only"),
+            F.count_if(~is_listed & is_shown).alias("detail_only"),
+            F.count_if(~is_listed & ~is_shown).alias("neither"),
+        )
     )
 
 
@@ -100,13 +109,15 @@ def unchanged_refetches(spark: SparkSession, data_dir: str) -> DataFrame:
     fetches = accepted_details(read_table(spark, data_dir, "responses"), [text, "body_bytes"])
     order = by_time(["site", "kind", "item_id"], "fetched_at", "response_id")
     is_unchanged = F.col("text") == F.col("previous.text")
-    return summarize(
-        with_previous(fetches, order, "text"),
-        ["site", "kind"],
-        fetches=F.count("*"),
-        refetches=F.count("previous"),
-        unchanged=F.count_if(is_unchanged),
-        wasted_bytes=total(F.when(is_unchanged, F.col("body_bytes"))),
+    return (
+        with_previous(fetches, order, "text")
+        .groupBy("site", "kind")
+        .agg(
+            F.count("*").alias("fetches"),
+            F.count("previous").alias("refetches"),
+            F.count_if(is_unchanged).alias("unchanged"),
+            total(F.when(is_unchanged, F.col("body_bytes"))).alias("wasted_bytes"),
+        )
     )
 
 
@@ -115,11 +126,8 @@ def layout_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     details = accepted_details(
         read_table(spark, data_dir, "responses"), [has_text("content").alias("filled")]
     )
-    days = summarize(
-        details,
-        ["site", "kind", utc_date("fetched_at").alias("fetch_date")],
-        pages=F.count("*"),
-        blank_pages=F.count_if(~F.col("filled")),
+    days = details.groupBy("site", "kind", utc_date("fetched_at").alias("fetch_date")).agg(
+        F.count("*").alias("pages"), F.count_if(~F.col("filled")).alias("blank_pages")
     )
     # One row per day, so even the largest site's window is as short as the calendar.
     earlier = (

@@ -10,7 +10,7 @@ from forumflow.functions.cases import switch
 from forumflow.functions.dates import utc_date
 from forumflow.operators import requests
 from forumflow.operators.crawl import Crawl
-from forumflow.operators.keyed import lookup, summarize, total
+from forumflow.operators.keyed import aliased, lookup, total
 from forumflow.operators.ordered import by_time, with_running_sum
 from forumflow.sources.storage import stage
 from forumflow.sources.tables import read_table
@@ -24,7 +24,7 @@ _MICROS_PER_BLOCK = 10 * _MICROS_PER_SECOND
 
 def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts by class of status, retries and volume per site, kind of request and UTC day."""
-    responses = read_table(spark, data_dir, "responses").withColumn("body", F.octet_length("body"))
+    responses = read_table(spark, data_dir, "responses").withColumn("size", F.octet_length("body"))
     status = F.col("status")
     classes = {
         "succeeded": status == 200,
@@ -34,14 +34,16 @@ def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
         "transport_errors": status.isNull(),
     }
     counts = {name: F.count_if(test) for name, test in classes.items()}
-    return summarize(
-        requests.distinct_responses(responses),
-        ["site", "kind", utc_date("fetched_at").alias("fetch_date")],
-        attempts=F.count("*"),
-        **counts,
-        other_statuses=F.count("*") - sum(counts.values()),
-        retries=F.count_if(F.col("attempt") > 1),
-        body_bytes=total("body"),
+    return (
+        requests.distinct_responses(responses)
+        .groupBy("site", "kind", utc_date("fetched_at").alias("fetch_date"))
+        .agg(
+            F.count("*").alias("attempts"),
+            *aliased(counts),
+            (F.count("*") - sum(counts.values())).alias("other_statuses"),
+            F.count_if(F.col("attempt") > 1).alias("retries"),
+            total("size").alias("body_bytes"),
+        )
     )
 
 
@@ -49,21 +51,25 @@ def rate_cap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each run's request rate, over a sliding second, compares with its crawler's cap."""
     runs = read_table(spark, data_dir, "crawl_runs")
     caps = runs.select("run_id", switch(F.col("crawler"), RATE_CAPS).alias("rate_cap")).dropna()
-    loads = summarize(
-        sliding_loads(read_table(spark, data_dir, "responses")),
-        ["run_id", "load"],
-        attempts=F.sum("attempts"),
-        throttled=F.sum("throttled"),
-        micros=F.min("micros"),
+    loads = (
+        sliding_loads(read_table(spark, data_dir, "responses"))
+        .groupBy("run_id", "load")
+        .agg(
+            F.sum("attempts").alias("attempts"),
+            F.sum("throttled").alias("throttled"),
+            F.min("micros").alias("micros"),
+        )
     )
-    return summarize(
-        loads.join(caps, "run_id"),
-        ["run_id", "rate_cap"],
-        attempts=F.sum("attempts"),
-        peak_load=F.max("load"),
-        peak_at=F.timestamp_micros(F.max_by("micros", "load")),
-        over_cap=total(F.when(F.col("load") > F.col("rate_cap"), F.col("attempts"))),
-        throttled=F.sum("throttled"),
+    return (
+        loads.join(caps, "run_id")
+        .groupBy("run_id", "rate_cap")
+        .agg(
+            F.sum("attempts").alias("attempts"),
+            F.max("load").alias("peak_load"),
+            F.timestamp_micros(F.max_by("micros", "load")).alias("peak_at"),
+            total(F.when(F.col("load") > F.col("rate_cap"), F.col("attempts"))).alias("over_cap"),
+            F.sum("throttled").alias("throttled"),
+        )
     )
 
 
@@ -73,22 +79,23 @@ def sliding_loads(responses: DataFrame) -> DataFrame:
     Time is cut into blocks, so that a long run spreads over many tasks. An instant in the last
     second of a block is also lent to the next block, whose first loads reach back to it.
     """
-    instants = summarize(
-        responses.select("run_id", "fetched_at", "response_id", "status").distinct(),
-        ["run_id", F.unix_micros("fetched_at").alias("micros")],
-        attempts=F.count("*"),
-        throttled=F.count_if(F.col("status") == 429),
+    instants = (
+        responses.select("run_id", "fetched_at", "response_id", "status")
+        .distinct()
+        .groupBy("run_id", F.unix_micros("fetched_at").alias("micros"))
+        .agg(F.count("*").alias("attempts"), F.count_if(F.col("status") == 429).alias("throttled"))
     )
     own_block = F.floor(F.col("micros") / _MICROS_PER_BLOCK)
     reached_block = F.floor((F.col("micros") + _MICROS_PER_SECOND) / _MICROS_PER_BLOCK)
-    last_second = (
-        Window.partitionBy("run_id", "block")
-        .orderBy("micros")
-        .rangeBetween(1 - _MICROS_PER_SECOND, 0)
+    # A difference of running sums; a sliding frame would be added up afresh for every row.
+    timeline = Window.partitionBy("run_id", "block").orderBy("micros")
+    until_now, until_a_second_ago = (
+        F.sum("attempts").over(timeline.rangeBetween(Window.unboundedPreceding, end))
+        for end in (0, -_MICROS_PER_SECOND)
     )
     return (
         instants.withColumn("block", F.explode(F.sequence(own_block, reached_block)))
-        .withColumn("load", F.sum("attempts").over(last_second))
+        .withColumn("load", until_now - F.coalesce(until_a_second_ago, F.lit(0)))
         .where(F.col("block") == own_block)
         .drop("block")
     )
@@ -102,20 +109,21 @@ def outage_episodes(spark: SparkSession, data_dir: str, min_failures: int = 3) -
     order = by_time(["site"], "fetched_at", "response_id")
     counted = with_running_sum(responses, order, "recoveries", recovery)
     # An episode's failures and the response that ends it have seen the same earlier recoveries.
-    episodes = summarize(
-        counted,
-        ["site", (F.col("recoveries") - recovery).alias("episode")],
-        first=F.min(F.struct("fetched_at", "response_id")),
-        ended_at=F.max(F.when(failed, F.col("fetched_at"))),
-        failures=F.count_if(failed),
-        urls=F.count_distinct(F.when(failed, F.col("url"))),
-        recovered_at=F.max(F.when(~failed, F.col("fetched_at"))),
+    episodes = counted.groupBy("site", (F.col("recoveries") - recovery).alias("episode")).agg(
+        F.min(F.struct("fetched_at", "response_id")).alias("first"),
+        F.max(F.when(failed, F.col("fetched_at"))).alias("ended_at"),
+        F.count_if(failed).alias("failures"),
+        F.count_distinct(F.when(failed, F.col("url"))).alias("urls"),
+        F.max(F.when(~failed, F.col("fetched_at"))).alias("recovered_at"),
     )
     return episodes.where(F.col("failures") >= min_failures).select(
         "site",
         F.col("first.response_id").alias("first_response_id"),
         F.col("first.fetched_at").alias("started_at"),
-        *("ended_at", "failures", "urls", "recovered_at"),
+        "ended_at",
+        "failures",
+        "urls",
+        "recovered_at",
     )
 
 
@@ -125,21 +133,28 @@ def expired_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     decided = stage(requests.outcomes(crawl.responses, listing_kinds(SOCIAL)), "outcomes")
     outcome = F.col("outcome")
     refusal = F.struct(F.col("fetched_at").alias("expired_at"), "response_id", "feed_id", "page")
-    expiries = summarize(decided.where(outcome == "auth_failed"), ["run_id"], expiry=F.min(refusal))
+    expiries = (
+        decided.where(outcome == "auth_failed")
+        .groupBy("run_id")
+        .agg(F.min(refusal).alias("expiry"))
+    )
     came_before = (outcome == "ok") & (F.col("fetched_at") < F.col("expiry.expired_at"))
-    progress = summarize(
-        lookup(decided, expiries, ["run_id"]),
-        ["run_id", "expiry"],
-        pages_before=F.count_if(came_before),
+    progress = (
+        lookup(decided, expiries, ["run_id"])
+        .groupBy("run_id", "expiry")
+        .agg(F.count_if(came_before).alias("pages_before"))
     )
-    declared = summarize(crawl.page_counts, ["run_id"], pages=F.sum("page_count"))
+    declared = crawl.page_counts.groupBy("run_id").agg(F.sum("page_count").alias("pages"))
+    social_runs = crawl.runs.where(F.col("crawler") == QUESTIONS.crawler)
     return (
-        progress.join(
-            crawl.runs.where(F.col("crawler") == QUESTIONS.crawler), "run_id", "left_semi"
-        )
+        progress.join(social_runs, "run_id", "left_semi")
         .join(declared, "run_id", "left")
         .select(
-            *("run_id", "expiry.expired_at", "expiry.feed_id", "expiry.page", "pages_before"),
+            "run_id",
+            "expiry.expired_at",
+            "expiry.feed_id",
+            "expiry.page",
+            "pages_before",
             F.zeroifnull("pages").alias("pages_declared"),
         )
     )

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from forumflow.datasets import ARTICLES, BOARD
 from forumflow.functions import dates
 from forumflow.functions import variants as V
-from forumflow.functions.cases import switch
+from forumflow.functions.cases import computed_once, switch
 from forumflow.operators import requests
 from forumflow.operators.crawl import POSITION, RUN_POST, Crawl, lacks_needed_id
-from forumflow.operators.keyed import lookup, named, summarize, total
+from forumflow.operators.keyed import lookup, total
 from forumflow.operators.layouts import JSON_LAYOUTS
 from forumflow.operators.listings import ListingReader, with_codes
 from forumflow.operators.ordered import by_number, with_previous
@@ -34,7 +34,7 @@ def screened_items(crawl: Crawl) -> DataFrame:
     items = crawl.reader.items(crawl.listed_pages)
     wanted = F.get("wanted", "pos")
     fate = (
-        F.when(F.col("post_id").isNull(), "invalid")
+        F.when(~F.col("is_post"), "invalid")
         .when(wanted.isNull(), "undated")
         .when(~wanted, "outside")
         .when(F.col("is_cut"), "after_stop")
@@ -47,7 +47,9 @@ def screened_items(crawl: Crawl) -> DataFrame:
 def _kept_items(screened: DataFrame) -> DataFrame:
     """The place of the first collected item of each key."""
     collected = screened.where(F.col("fate").isNull())
-    firsts = summarize(collected, ["run_id", "dataset", "key"], place=F.min(F.struct(*POSITION)))
+    firsts = collected.groupBy("run_id", "dataset", "key").agg(
+        F.min(F.struct(*POSITION)).alias("place")
+    )
     return firsts.select("run_id", "place.feed_id", "place.page", "place.pos")
 
 
@@ -75,19 +77,17 @@ def listing_item_fates(
 def record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and feed, the pages and items read and the records before and after deduplication."""
     crawl = Crawl.load(spark, data_dir, fields=_FATE_FIELDS)
-    read = summarize(
-        crawl.listed_pages,
-        RUN_FEED,
-        pages=F.count("*"),
-        items=F.sum("raw_rows"),
-        collected=total(F.when(~F.col("is_cut"), F.col("hits"))),
-    )
-    kept = summarize(_kept_items(screened_items(crawl)), RUN_FEED, kept=F.count("*"))
+    read = crawl.listed_pages.groupBy(*RUN_FEED).agg(
+        F.count("*").alias("pages"),
+        F.sum("raw_rows").alias("items"),
+        total(F.when(~F.col("is_cut"), F.col("hits"))).alias("collected"),
+    )
+    kept = _kept_items(screened_items(crawl)).groupBy(*RUN_FEED).agg(F.count("*").alias("kept"))
     feeds = crawl.extents.select(*RUN_FEED, "dataset")
     counts = stage(
         feeds.join(read, RUN_FEED, "left").join(kept, RUN_FEED, "left").fillna(0), "counts"
     )
-    datasets = summarize(counts, ["run_id", "dataset"], dataset_kept=F.sum("kept"))
+    datasets = counts.groupBy("run_id", "dataset").agg(F.sum("kept").alias("dataset_kept"))
     return lookup(counts, datasets, ["run_id", "dataset"]).select(*counts.columns, "dataset_kept")
 
 
@@ -95,14 +95,16 @@ def cutoff_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wanted posts that a run lost by stopping early, and whether another run has them."""
     screened = screened_items(Crawl.load(spark, data_dir, fields=_FATE_FIELDS))
     is_collected, is_cut = F.col("fate").isNull(), F.col("fate") == "after_stop"
-    per_run = summarize(
-        screened.where((is_collected | is_cut) & (F.col("post_id") != "")),
-        ["run_site", *RUN_POST],
-        is_kept=F.bool_or(is_collected),
-        cut=F.min(F.when(is_cut, F.struct(*POSITION, "stop_page"))),
+    per_run = (
+        screened.where((is_collected | is_cut) & (F.col("post_id") != ""))
+        .groupBy("run_site", *RUN_POST)
+        .agg(
+            F.bool_or(is_collected).alias("is_kept"),
+            F.min(F.when(is_cut, F.struct(*POSITION, "stop_page"))).alias("cut"),
+        )
     )
     posts, on_site = stage(per_run, "posts"), ["run_site", "dataset", "post_id"]
-    anywhere = summarize(posts, on_site, kept_elsewhere=F.bool_or("is_kept"))
+    anywhere = posts.groupBy(*on_site).agg(F.bool_or("is_kept").alias("kept_elsewhere"))
     return lookup(posts.where(~F.col("is_kept")), anywhere, on_site).select(
         *RUN_POST, "cut.feed_id", "cut.page", "cut.stop_page", "kept_elsewhere"
     )
@@ -124,7 +126,7 @@ def undated_post_recovery(
         "relative": dates.relative_date(text, "fetched_at", time_zone),
     }
     readings = F.array(
-        *[F.struct(*named(rule=F.lit(rule), post_date=day)) for rule, day in days.items()]
+        *[F.struct(F.lit(rule).alias("rule"), day.alias("post_date")) for rule, day in days.items()]
     )
     first = F.slice(F.filter(readings, lambda reading: reading["post_date"].isNotNull()), 1, 1)
     recovered = screened.where(F.col("fate") == "undated").select("*", F.inline(first))
@@ -138,15 +140,20 @@ def crossposted_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     reader = ListingReader([ARTICLES], ["post_id"])
     records = reader.records(reader.accepted_pages(read_table(spark, data_dir, "responses")))
     feeds = read_table(spark, data_dir, "feeds").select("feed_id", "feed_rank", "code")
-    per_feed = summarize(records, ["site", "post_id", "feed_id"], sightings=F.count("*"))
-    articles = summarize(
-        per_feed.join(feeds, "feed_id"),
-        ["site", F.col("post_id").alias("article_id")],
-        feed_count=F.count("*"),
-        feeds=F.sort_array(F.collect_list(F.struct("feed_rank", "feed_id", "code"))),
-        sightings=F.sum("sightings"),
-    )
-    listed_in = named(feed_codes=F.col("feeds.code"), first_feed_id=F.col("feeds")[0]["feed_id"])
+    per_feed = records.groupBy("site", "post_id", "feed_id").agg(F.count("*").alias("sightings"))
+    articles = (
+        per_feed.join(feeds, "feed_id")
+        .groupBy("site", F.col("post_id").alias("article_id"))
+        .agg(
+            F.count("*").alias("feed_count"),
+            F.sort_array(F.collect_list(F.struct("feed_rank", "feed_id", "code"))).alias("feeds"),
+            F.sum("sightings").alias("sightings"),
+        )
+    )
+    listed_in = [
+        F.col("feeds.code").alias("feed_codes"),
+        F.col("feeds")[0]["feed_id"].alias("first_feed_id"),
+    ]
     return articles.where(F.col("feed_count") > 1).select(
         "site", "article_id", "feed_count", *listed_in, "sightings"
     )
@@ -163,7 +170,7 @@ def listing_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     days = F.array_compact(F.transform("items", lambda item: post_date(item["date_text"])))
     dated = (
         with_codes(pages, read_table(spark, data_dir, "feeds"))
-        .select("response_id", "kind", *RUN_FEED, "page", F.explode(F.array(days)).alias("days"))
+        .select("response_id", "kind", *RUN_FEED, "page", computed_once(days).alias("days"))
         .where(F.array_size("days") > 0)
         .withColumn("newest", F.array_max("days"))
     )
@@ -172,13 +179,11 @@ def listing_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "response_id",
         *RUN_FEED,
         "page",
-        *named(
-            dated=F.array_size("days").cast("bigint"),
-            newest=F.col("newest"),
-            oldest=F.array_min("days"),
-            previous_page=F.col("previous.page"),
-            out_of_order=F.array_size(too_new).cast("bigint"),
-        ),
+        F.array_size("days").cast("bigint").alias("dated"),
+        "newest",
+        F.array_min("days").alias("oldest"),
+        F.col("previous.page").alias("previous_page"),
+        F.array_size(too_new).cast("bigint").alias("out_of_order"),
     )
 
 
@@ -199,13 +204,18 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = listings.select(
         "response_id", "kind", "site", "fetched_at", F.flatten(entries).alias("entries")
     )
-    counted = summarize(
-        requests.distinct_responses(pages).select("*", F.explode("entries").alias("entry")),
-        ["kind", *named(field_name=F.col("entry.key"), json_type=F.col("entry.value"))],
-        items=F.count("*"),
-        sites=F.count_distinct("site"),
-        first_seen=F.min("fetched_at"),
-        last_seen=F.max("fetched_at"),
+    counted = (
+        requests.distinct_responses(pages)
+        .select("*", F.explode("entries").alias("entry"))
+        .groupBy(
+            "kind", F.col("entry.key").alias("field_name"), F.col("entry.value").alias("json_type")
+        )
+        .agg(
+            F.count("*").alias("items"),
+            F.count_distinct("site").alias("sites"),
+            F.min("fetched_at").alias("first_seen"),
+            F.max("fetched_at").alias("last_seen"),
+        )
     )
     profile, is_field = stage(counted, "profile"), F.col("field_name").isNotNull()
     totals = profile.where(~is_field).select("kind", F.col("items").alias("all_items"))

@@ -9,7 +9,6 @@ from forumflow.functions.dates import utc_date
 from forumflow.functions.text import digest
 from forumflow.operators import checkpoints
 from forumflow.operators.crawl import POSITION, RUN_POST, Crawl
-from forumflow.operators.keyed import named, summarize
 from forumflow.operators.ordered import by_time, with_previous
 from forumflow.operators.posts import typed_posts
 from forumflow.operators.runs import covered_feeds, in_window, is_valid, with_windows
@@ -51,20 +50,12 @@ def run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     def version_in(run: str) -> Column:
         return F.min_by("version", F.when(F.col("run_id") == F.col(run), F.struct(*POSITION)))
 
-    pairs = summarize(
-        compared,
-        ["later_run_id", "previous_run_id", "dataset", "post_id"],
-        old=version_in("previous_run_id"),
-        new=version_in("later_run_id"),
+    pairs = compared.groupBy("later_run_id", "previous_run_id", "dataset", "post_id").agg(
+        version_in("previous_run_id").alias("old"), version_in("later_run_id").alias("new")
     )
     old, new = F.col("old"), F.col("new")
-    change = (
-        F.when(old.isNull(), "added")
-        .when(new.isNull(), "removed")
-        .when(
-            ~old["title"].eqNullSafe(new["title"]) | (old["content"] != new["content"]), "changed"
-        )
-    )
+    differs = ~old["title"].eqNullSafe(new["title"]) | (old["content"] != new["content"])
+    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").when(differs, "changed")
     changes = pairs.withColumnRenamed("later_run_id", "run_id").withColumn("change", change)
     return changes.where(F.col("change").isNotNull()).select(*RUN_POST, "previous_run_id", "change")
 
@@ -74,12 +65,10 @@ def _comparisons(runs: DataFrame) -> DataFrame:
     order = by_time(["site", "crawler", "feed_id"], "started_at", "run_id")
     paired = with_previous(runs.where(is_valid()), order, "run_id", "start_date", "end_date")
     pairs = paired.where(F.col("previous").isNotNull()).select(
-        *named(
-            later_run_id=F.col("run_id"),
-            previous_run_id=F.col("previous.run_id"),
-            start_date=F.greatest("start_date", "previous.start_date"),
-            end_date=F.least("end_date", "previous.end_date"),
-        )
+        F.col("run_id").alias("later_run_id"),
+        F.col("previous.run_id").alias("previous_run_id"),
+        F.greatest("start_date", "previous.start_date").alias("start_date"),
+        F.least("end_date", "previous.end_date").alias("end_date"),
     )
     return pairs.withColumn("run_id", F.explode(F.array("later_run_id", "previous_run_id")))
 
@@ -91,32 +80,38 @@ def window_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     runs = with_windows(read_table(spark, data_dir, "crawl_runs")).where(is_valid())
     first_day, last_day = F.col("first_day"), F.col("last_day")
-    asked = runs.withColumns(
-        {"first_day": F.col("start_date"), "last_day": F.least("end_date", utc_date("started_at"))}
-    ).where(first_day.isNull() | (first_day <= last_day))
+    asked = (
+        runs.withColumn("first_day", F.col("start_date"))
+        .withColumn("last_day", F.least("end_date", utc_date("started_at")))
+        .where(first_day.isNull() | (first_day <= last_day))
+    )
     # One row per first day, so even the busiest feed's window is as short as the calendar.
-    windows = summarize(
-        covered_feeds(asked, read_table(spark, data_dir, "feeds")),
-        ["feed_id", "first_day"],
-        last_day=F.max(last_day),
-        runs=F.count("*"),
+    windows = (
+        covered_feeds(asked, read_table(spark, data_dir, "feeds"))
+        .groupBy("feed_id", "first_day")
+        .agg(F.max(last_day).alias("last_day"), F.count("*").alias("runs"))
     )
     in_order = Window.partitionBy("feed_id").orderBy(first_day)
     reached = F.max(last_day).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     after_gap = F.date_diff(first_day, "reached") > 1
-    stretches = summarize(
-        windows.withColumn("reached", reached).withColumn(
-            "stretch", F.count_if(after_gap).over(in_order)
-        ),
-        ["feed_id", "stretch"],
-        opening=F.min(F.struct(first_day, "reached")),
-        last_day=F.max(last_day),
-        runs=F.sum("runs"),
-    ).select("feed_id", "opening.*", "last_day", "runs")
+    stretches = (
+        windows.withColumn("reached", reached)
+        .withColumn("stretch", F.count_if(after_gap).over(in_order))
+        .groupBy("feed_id", "stretch")
+        .agg(
+            F.min(F.struct(first_day, "reached")).alias("opening"),
+            F.max(last_day).alias("last_day"),
+            F.sum("runs").alias("runs"),
+        )
+        .select("feed_id", "opening.*", "last_day", "runs")
+    )
 
     def days(first: Column, last: Column, run_count: Column) -> Column:
         return F.struct(
-            *named(first_day=first, last_day=last, covered=run_count > 0, runs=run_count)
+            first.alias("first_day"),
+            last.alias("last_day"),
+            (run_count > 0).alias("covered"),
+            run_count.alias("runs"),
         )
 
     gap = days(F.date_add("reached", 1), F.date_sub(first_day, 1), F.lit(0).cast("bigint"))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from forumflow.datasets import detail_kinds, listing_kinds
 from forumflow.operators import requests
 from forumflow.operators.crawl import Crawl
-from forumflow.operators.keyed import summarize
 from forumflow.operators.ordered import by_number, with_running_sum
 from forumflow.operators.paging import RUN_FEED
 from forumflow.sources.tables import read_table
@@ -24,21 +23,18 @@ def streak_limit_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = with_running_sum(pages, by_number(RUN_FEED, "page"), "hit_pages", is_hit.cast("int"))
     # A page with hits is grouped with the fruitless pages that lead up to it.
     approach = (F.col("hit_pages") - is_hit.cast("int")).alias("approach")
-    approaches = summarize(
-        counted,
-        [*RUN_FEED, "streak_limit", approach],
-        pages=F.count("*"),
-        arrives=F.bool_or(is_hit),
+    approaches = counted.groupBy(*RUN_FEED, "streak_limit", approach).agg(
+        F.count("*").alias("pages"), F.bool_or(is_hit).alias("arrives")
     )
-    per_run = summarize(
-        approaches.where("arrives"), [*RUN_FEED, "streak_limit"], needed=F.max("pages")
+    per_run = (
+        approaches.where("arrives")
+        .groupBy(*RUN_FEED, "streak_limit")
+        .agg(F.max("pages").alias("needed"))
     )
-    return summarize(
-        per_run,
-        ["feed_id", "streak_limit"],
-        needed_limit=F.max("needed"),
-        runs=F.count("*"),
-        runs_cut_short=F.count_if(F.col("needed") > F.col("streak_limit")),
+    return per_run.groupBy("feed_id", "streak_limit").agg(
+        F.max("needed").alias("needed_limit"),
+        F.count("*").alias("runs"),
+        F.count_if(F.col("needed") > F.col("streak_limit")).alias("runs_cut_short"),
     )
 
 
@@ -49,10 +45,11 @@ def retry_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     first_loaded = F.min(F.when(F.col("status") == 200, F.col("attempt")))
     attempts = requests.request_attempts(read_table(spark, data_dir, "responses"))
-    counts = summarize(
-        summarize(attempts, requests.REQUEST, attempt=first_loaded),
-        ["kind", "attempt"],
-        requests=F.count("*"),
+    counts = (
+        attempts.groupBy(*requests.REQUEST)
+        .agg(first_loaded.alias("attempt"))
+        .groupBy("kind", "attempt")
+        .agg(F.count("*").alias("requests"))
     )
     return counts.withColumn("within_budget", requests.within_budget())
 
@@ -63,13 +60,15 @@ def run_timings(spark: SparkSession, data_dir: str) -> DataFrame:
         "run_id", "response_id", "kind", "fetched_at"
     )
     is_listing = F.col("kind").isin(listing_kinds())
-    spans = summarize(
-        responses.distinct(),
-        ["run_id"],
-        listing_attempts=F.count_if(is_listing),
-        detail_attempts=F.count_if(F.col("kind").isin(detail_kinds())),
-        listed_at=F.max(F.when(is_listing, F.col("fetched_at"))),
-        finished_at=F.max("fetched_at"),
+    spans = (
+        responses.distinct()
+        .groupBy("run_id")
+        .agg(
+            F.count_if(is_listing).alias("listing_attempts"),
+            F.count_if(F.col("kind").isin(detail_kinds())).alias("detail_attempts"),
+            F.max(F.when(is_listing, F.col("fetched_at"))).alias("listed_at"),
+            F.max("fetched_at").alias("finished_at"),
+        )
     )
     minutes = [
         ((F.unix_micros(end) - F.unix_micros("started_at")) / 60e6).alias(name)

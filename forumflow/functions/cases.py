@@ -1,4 +1,4 @@
-"""Small builders for conditional expressions."""
+"""Small builders for choosing between values, and for evaluating a costly one only once."""
 
 from __future__ import annotations
 
@@ -28,3 +28,11 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     Spark shares no subexpressions inside lambdas or conditional branches.
     """
     return F.transform(F.array(value), use)[0]
+
+
+def computed_once(value: Column) -> Column:
+    """A costly value for a new column that is going to be filtered on.
+
+    Spark copies the expression of an ordinary column into every filter on it, but not a generator.
+    """
+    return F.explode(F.array(value))

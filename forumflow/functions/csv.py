@@ -37,6 +37,6 @@ def is_complete(record: Column) -> Column:
 
 def _unquote(field: Column) -> Column:
     inside = F.regexp_replace(field, f'\\A"({_INSIDE_QUOTES})"', "$1")
-    return F.when(
-        field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))
-    ).otherwise(field)
+    return (
+        F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    )

@@ -51,7 +51,9 @@ def _per_value(read: Callable, result_type: str, values: Column | str) -> Column
 
 
 def _per_page(read: Callable[[str], object], result_type: str, html: Column | str) -> Column:
-    return _per_value(read, result_type, F.make_valid_utf8(html))
+    """The same for pages, which travel as bytes because a captured one may not be valid UTF-8."""
+    raw = (F.col(html) if isinstance(html, str) else html).cast("binary")
+    return _per_value(lambda page: read(page.decode(errors="replace")), result_type, raw)
 
 
 def html_text(html: Column | str) -> Column:

@@ -17,11 +17,11 @@ from forumflow.streaming import monitors, records, sightings
 Job = Callable[..., DataFrame]
 
 _MODULES = (
-    *(exports, posts, steps, extraction, frontiers, capture, archive),
-    *(fetching, listings, details, runs, tuning),
-    *(history, engagement, authors, terms, links, sketches),
-    *(records, monitors, sightings),
-    *(labels, reception, topics),
+    exports, posts, steps, extraction, frontiers, capture, archive,
+    fetching, listings, details, runs, tuning,
+    history, engagement, authors, terms, links, sketches,
+    records, monitors, sightings,
+    labels, reception, topics,
 )
 
 # A job is a public function whose first parameters are a session and a data folder.

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forumflow.operators.keyed import lookup, named, stack, summarize
+from forumflow.operators.keyed import lookup, stack
 from forumflow.operators.posts import POST_KEY
 
 # A word speaks for a label if they share this many standard deviations more posts than chance
@@ -31,9 +31,8 @@ class Labeller:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Labeller:
-        evidence = spark.read.schema(
-            "word string, label string, weight double"
-        ).parquet(f"{path}/evidence")
+        schema = "word string, label string, weight double"
+        evidence = spark.read.schema(schema).parquet(f"{path}/evidence")
         return cls(_read_priors(spark, path), evidence)
 
     @classmethod
@@ -41,13 +40,16 @@ class Labeller:
         """Learn from posts with arrays of distinct ``words`` and ``labels``, and save the model."""
         spark = posts.sparkSession
         labelled = posts.select("words", F.explode("labels").alias("label"))
-        summarize(
-            labelled, ["label"], prior=F.count("*") / posts.count()
-        ).write.parquet(f"{path}/priors")
+        priors = labelled.groupBy("label").agg((F.count("*") / posts.count()).alias("prior"))
+        priors.write.parquet(f"{path}/priors")
 
         word = F.explode("words").alias("word")
-        together = summarize(labelled.select("label", word), ["word", "label"], shared=F.count("*"))
-        overall = summarize(posts.select(word), ["word"], word_posts=F.count("*"))
+        together = (
+            labelled.select("label", word)
+            .groupBy("word", "label")
+            .agg(F.count("*").alias("shared"))
+        )
+        overall = posts.select(word).groupBy("word").agg(F.count("*").alias("word_posts"))
         shared, expected = F.col("shared"), F.col("word_posts") * F.col("prior")
         lift = (shared + 1) / (expected + 1)
         needed = F.greatest(
@@ -57,10 +59,9 @@ class Labeller:
             lookup(together.where(shared > MIN_SIGNIFICANCE), overall, ["word"])
             .join(_read_priors(spark, path), "label")
             .where(shared - expected >= needed)
+            .select("word", "label", F.log(lift).alias("weight"))
         )
-        evidence.select(
-            "word", "label", F.log(lift).alias("weight")
-        ).write.parquet(f"{path}/evidence")
+        evidence.write.parquet(f"{path}/evidence")
         return cls.load(spark, path)
 
     def suggest(self, posts: DataFrame, count: int) -> DataFrame:
@@ -68,31 +69,31 @@ class Labeller:
 
         Confidence is the best label's share of the odds of the suggested ones.
         """
-        matches = posts.select(
-            *POST_KEY, F.explode("words").alias("word")
-        ).join(self.evidence, "word")
+        matches = (
+            posts.select(*POST_KEY, F.explode("words").alias("word")).join(self.evidence, "word")
+        )
         # Weights are positive, so of the labels without evidence only the commonest can rank.
         commonest = self.priors.orderBy(F.desc("prior"), "label").take(count)
         defaults = F.lit([row.label for row in commonest]).cast("array<string>")
         candidates = stack([matches, posts.select(*POST_KEY, F.explode(defaults).alias("label"))])
-        weighed = summarize(candidates, [*POST_KEY, "label"], weight=F.sum("weight"))
+        weighed = candidates.groupBy(*POST_KEY, "label").agg(F.sum("weight").alias("weight"))
         scored = weighed.join(self.priors, "label").withColumn(
             "score", F.log("prior") + F.zeroifnull("weight")
         )
 
         ranking = Window.partitionBy(*POST_KEY).orderBy(F.desc("score"), "label")
-        best = scored.withColumn(
-            "place", F.row_number().over(ranking)
-        ).where(F.col("place") <= count)
-        ranked = summarize(
-            best, POST_KEY, best=F.sort_array(F.collect_list(F.struct("place", "label", "score")))
+        best = (
+            scored.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= count)
+        )
+        ranked = best.groupBy(*POST_KEY).agg(
+            F.sort_array(F.collect_list(F.struct("place", "label", "score"))).alias("best")
         )
         top_score = F.col("best")[0]["score"]
         odds = F.aggregate(
             "best.score", F.lit(0.0), lambda so_far, score: so_far + F.exp(score - top_score)
         )
         suggestions = ranked.select(
-            *POST_KEY, *named(suggested=F.col("best.label"), confidence=1 / odds)
+            *POST_KEY, F.col("best.label").alias("suggested"), (1 / odds).alias("confidence")
         )
         return posts.join(suggestions, POST_KEY, "left").withColumn(
             "suggested", F.coalesce("suggested", F.array())

@@ -11,7 +11,6 @@ from forumflow.datasets import DETAILED, names
 from forumflow.functions.text import clean_tags, non_empty, strip
 from forumflow.learning.labeller import Labeller
 from forumflow.learning.training import DEFAULT_CUTOFF, is_training, prose_words, publish_results
-from forumflow.operators.keyed import named, summarize
 from forumflow.operators.posts import POST_KEY, current_posts
 from forumflow.sources.storage import stage
 from forumflow.sources.tables import read_table
@@ -27,11 +26,11 @@ def predict_category(
     category = F.array_compact(F.array(non_empty(strip("category"))))
     with publish_results(spark, output_dir, "predict_category") as results:
         labelled = _learn_and_suggest(snapshots, category, cutoff, results.model_path)
-        best = named(category=F.get("labels", 0), predicted=F.get("suggested", 0))
+        best = [F.get("labels", 0).alias("category"), F.get("suggested", 0).alias("predicted")]
         predictions = results.save_predictions(labelled.select(*POST_KEY, *best, "confidence"))
         is_right = (F.col("category") == F.col("predicted")).cast("int")
         results.save_report(
-            summarize(predictions, [], tested=F.count(is_right), accuracy=F.avg(is_right))
+            predictions.agg(F.count(is_right).alias("tested"), F.avg(is_right).alias("accuracy"))
         )
     return predictions
 
@@ -48,13 +47,16 @@ def suggest_tags(
     )
     with publish_results(spark, output_dir, "suggest_tags") as results:
         labelled = _learn_and_suggest(snapshots, clean_tags("tags"), cutoff, results.model_path)
-        checks = named(
-            tagged=F.array_size("labels") > 0, hit=F.arrays_overlap("labels", "suggested")
-        )
+        checks = [
+            (F.array_size("labels") > 0).alias("tagged"),
+            F.arrays_overlap("labels", "suggested").alias("hit"),
+        ]
         predictions = results.save_predictions(labelled.select(*POST_KEY, *checks, "suggested"))
         hit_share = F.avg(F.col("hit").cast("int"))
         results.save_report(
-            summarize(predictions.where("tagged"), [], tested=F.count("*"), hit_share=hit_share)
+            predictions.where("tagged").agg(
+                F.count("*").alias("tested"), hit_share.alias("hit_share")
+            )
         )
     return predictions.drop("hit")
 
@@ -63,10 +65,10 @@ def _learn_and_suggest(
     snapshots: DataFrame, labels: Column, cutoff: date, model_path: str
 ) -> DataFrame:
     """Train on the labelled posts before the cutoff, and suggest labels for all other posts."""
-    columns = [
-        *named(words=prose_words(), labels=labels),
-        is_training(F.array_size(labels) > 0, cutoff),
-    ]
-    posts = stage(current_posts(snapshots, columns), "posts")
+    latest = current_posts(snapshots, ["title", "content", "post_date", labels.alias("labels")])
+    training = is_training(F.array_size("labels") > 0, cutoff)
+    posts = stage(
+        latest.select(*POST_KEY, prose_words().alias("words"), "labels", training), "posts"
+    )
     model = Labeller.train(posts.where("is_training"), model_path)
     return model.suggest(posts.where(~F.col("is_training")), SUGGESTIONS)

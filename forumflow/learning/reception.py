@@ -27,7 +27,6 @@ from forumflow.learning.training import (
     publish_results,
     trait,
 )
-from forumflow.operators.keyed import named, summarize
 from forumflow.operators.posts import POST_KEY, read_current_posts
 from forumflow.sources.storage import stage_measured
 
@@ -38,6 +37,27 @@ MAX_ITERATIONS = 30
 _MAX_LOG_VIEWS = 43.7
 
 
+def view_tokens() -> Column:
+    """The ``tokens`` that the model of views expects of a post."""
+    return F.array(
+        trait("site", "site"),
+        trait("dataset", "dataset"),
+        trait("category", strip("category")),
+        trait("age", magnitude(F.date_diff(utc_date("crawled_at"), "post_date"), 2)),
+        trait("length", magnitude(F.length("content"))),
+    )
+
+
+def question_tokens() -> Column:
+    """The ``tokens`` that the model of answers expects of a question."""
+    traits = F.array(
+        trait("site", "site"),
+        trait("asks", F.col("title").contains("?")),
+        trait("length", magnitude(F.length("content"))),
+    )
+    return F.concat(prose_words(), traits)
+
+
 def predict_views(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
@@ -47,28 +67,18 @@ def predict_views(
     squared error of ln(1 + views).
     """
     views = F.col("views")
-    traits = F.array(
-        trait("site", "site"),
-        trait("dataset", "dataset"),
-        trait("category", strip("category")),
-        trait("age", magnitude(F.date_diff(utc_date("crawled_at"), "post_date"), 2)),
-        trait("length", magnitude(F.length("content"))),
-    )
-    examples = named(tokens=traits, label=F.log1p(views))
+    examples = [view_tokens().alias("tokens"), F.log1p(views).alias("label")]
     posts = read_current_posts(spark, data_dir, views, *examples, is_training(views >= 0, cutoff))
     model = LinearRegression(regParam=0.05, maxIter=MAX_ITERATIONS, tol=1e-3)
     expected = F.expm1(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_MAX_LOG_VIEWS)))
     with publish_results(spark, output_dir, "predict_views") as results:
         estimated = _fit_and_apply(posts, model, expected, results.model_path)
         predictions = results.save_predictions(
-            estimated.select(*POST_KEY, views, *named(expected_views=F.col("estimate")))
+            estimated.select(*POST_KEY, views, F.col("estimate").alias("expected_views"))
         )
         error = F.log1p("expected_views") - F.log1p(views)
-        results.save_report(
-            summarize(
-                predictions, [], tested=F.count(error), log_error=F.sqrt(F.avg(error * error))
-            )
-        )
+        log_error = F.sqrt(F.avg(error * error)).alias("log_error")
+        results.save_report(predictions.agg(F.count(error).alias("tested"), log_error))
     return predictions
 
 
@@ -79,15 +89,12 @@ def predict_answered(
 
     Reports the share of pairs of an answered and an unanswered question that are ordered rightly.
     """
-    traits = F.array(
-        trait("site", "site"),
-        trait("asks", F.col("title").contains("?")),
-        trait("length", magnitude(F.length("content"))),
-    )
     answered = F.col("comments") > 0
-    examples = named(
-        answered=answered, tokens=F.concat(prose_words(), traits), label=answered.cast("double")
-    )
+    examples = [
+        answered.alias("answered"),
+        question_tokens().alias("tokens"),
+        answered.cast("double").alias("label"),
+    ]
     posts = read_current_posts(
         spark, data_dir, *examples, is_training(answered.isNotNull(), cutoff)
     )
@@ -131,5 +138,8 @@ def _ordering_report(tested: DataFrame) -> DataFrame:
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0)
     labelled = tested.withColumn("label", F.col("answered").cast("double"))
     share = evaluator.evaluate(labelled) if 0 < answered < count else None
-    figures = named(tested=F.lit(count).cast("bigint"), ordered_pairs=F.lit(share).cast("double"))
+    figures = [
+        F.lit(count).cast("bigint").alias("tested"),
+        F.lit(share).cast("double").alias("ordered_pairs"),
+    ]
     return tested.sparkSession.range(0, 1, 1, 1).select(*figures)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from forumflow.functions.cases import let
 from forumflow.functions.text import words
 from forumflow.learning.training import prose_words, publish_results
-from forumflow.operators.keyed import summarize
 from forumflow.operators.posts import POST_KEY, read_current_posts
 from forumflow.sources.storage import stage, stage_measured
 
@@ -35,9 +34,11 @@ def post_topics(
 
     The topics are clusters of TF-IDF vectors by cosine distance (spherical k-means).
     """
+    # A post that has nothing but links goes by the words in those.
     terms = let(prose_words(), lambda prose: F.when(F.array_size(prose) > 0, prose))
     terms = F.coalesce(terms, F.array_distinct(words("title", "content"))).alias("words")
-    worded = read_current_posts(spark, data_dir, terms).where(F.array_size("words") > 0)
+    latest = read_current_posts(spark, data_dir, "title", "content")
+    worded = latest.select(*POST_KEY, terms).where(F.array_size("words") > 0)
     posts, seen = stage_measured(worded, "posts", count=F.count("*"))
     with publish_results(spark, output_dir, "post_topics") as results:
         assigned = posts.withColumn("topic", F.lit(0))
@@ -52,7 +53,11 @@ def post_topics(
 
 def _fit_topics(posts: DataFrame, post_count: int, topics: int) -> PipelineModel:
     """A model that adds ``topic`` to rows with the ``tokens`` of ``with_tokens``."""
-    counts = summarize(posts.select(F.explode("words").alias("word")), ["word"], posts=F.count("*"))
+    counts = (
+        posts.select(F.explode("words").alias("word"))
+        .groupBy("word")
+        .agg(F.count("*").alias("posts"))
+    )
     telling = counts.where(F.col("posts").between(MIN_WORD_POSTS, MAX_WORD_SHARE * post_count))
     vocabulary = telling.orderBy(F.desc("posts"), "word").take(VOCABULARY_SIZE)
     weights = {_FILLER: _FILLER_WEIGHT} | {word: math.log(post_count / n) for word, n in vocabulary}
@@ -80,10 +85,10 @@ def with_tokens(posts: DataFrame) -> DataFrame:
 
 def typical_words(assigned: DataFrame) -> DataFrame:
     """Per topic, as ``topic_words``, the words that are both frequent in it and peculiar to it."""
-    counts = summarize(
-        assigned.select("topic", F.explode("words").alias("word")),
-        ["topic", "word"],
-        posts=F.count("*"),
+    counts = (
+        assigned.select("topic", F.explode("words").alias("word"))
+        .groupBy("topic", "word")
+        .agg(F.count("*").alias("posts"))
     )
     typicality = F.col("posts") * (F.col("posts") / F.sum("posts").over(Window.partitionBy("word")))
     ranking = Window.partitionBy("topic").orderBy(F.desc("typicality"), "word")
@@ -91,6 +96,8 @@ def typical_words(assigned: DataFrame) -> DataFrame:
         "place", F.row_number().over(ranking)
     )
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))
-    return summarize(
-        ranked.where(F.col("place") <= WORDS_PER_TOPIC), ["topic"], topic_words=in_order["word"]
+    return (
+        ranked.where(F.col("place") <= WORDS_PER_TOPIC)
+        .groupBy("topic")
+        .agg(in_order["word"].alias("topic_words"))
     )

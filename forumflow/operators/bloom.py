@@ -12,7 +12,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forumflow.operators.keyed import summarize
 
 # Together these give about 0.15% false positives at 21 bits per key.
 KEYS_PER_WORD = 3
@@ -23,7 +22,9 @@ def build_filter(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The filter of the rows' keys: ``word``, its ``bits``, and the filter's ``word_count``."""
     estimate = rows.agg(F.approx_count_distinct(F.xxhash64(*keys))).first()[0]
     word_count = estimate // KEYS_PER_WORD + 1
-    words = summarize(rows, [_word(keys, word_count).alias("word")], bits=F.bit_or(_bits(keys)))
+    words = rows.groupBy(_word(keys, word_count).alias("word")).agg(
+        F.bit_or(_bits(keys)).alias("bits")
+    )
     return words.withColumn("word_count", F.lit(word_count).cast("bigint"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from forumflow.datasets import BOARD, field_of
 from forumflow.functions import variants as V
 from forumflow.functions.dates import iso_instant
-from forumflow.operators.keyed import lookup, summarize
+from forumflow.operators.keyed import lookup
 
 LIST_STAGE = "list"
 DETAIL_STAGE = "detail"
@@ -37,7 +37,7 @@ def inspect(checkpoints: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
 
 def with_choice(inspected: DataFrame) -> DataFrame:
     """Add ``chosen``: whether a checkpoint is the latest usable one of its run and stage."""
-    latest = summarize(inspected, ["run_id", "stage"], latest=F.max(_if_usable()))
+    latest = inspected.groupBy("run_id", "stage").agg(F.max(_if_usable()).alias("latest"))
     chosen = F.col("checkpoint_id").eqNullSafe(F.col("latest.checkpoint_id"))
     return (
         lookup(inspected, latest, ["run_id", "stage"]).withColumn("chosen", chosen).drop("latest")
@@ -52,8 +52,10 @@ def with_restart_points(runs: DataFrame, checkpoints: DataFrame) -> DataFrame:
     known = inspect(checkpoints.where(F.col("stage").isin(*STAGES)))
     point = F.struct("stage", "checkpoint_id", "last_page")
     furthest = F.max_by(point, _if_usable(F.col("stage") == DETAIL_STAGE))
-    points = summarize(known, ["run_id"], point=furthest).select(
-        "run_id", F.lit(BOARD.crawler).alias("crawler"), "point.*"
+    points = (
+        known.groupBy("run_id")
+        .agg(furthest.alias("point"))
+        .select("run_id", F.lit(BOARD.crawler).alias("crawler"), "point.*")
     )
     return runs.join(points, ["run_id", "crawler"], "left")
 

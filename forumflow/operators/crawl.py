@@ -36,8 +36,9 @@ RUN_POST = ["run_id", "dataset", "post_id"]
 
 @dataclass(frozen=True)
 class Crawl:
-    """The runs of some datasets, read for some record fields (``date_text`` among them).
+    """The runs of some datasets, read for some record fields.
 
+    Every step needs ``date_text``; removing repeats needs ``post_id``, and ``url`` on boards.
     ``runs`` must carry their windows (``with_windows``). If ``checkpoints`` are given, they must
     also carry their restart points (``with_restart_points``), and stopped runs go on from there.
     Without ``stop_early``, the pages after a feed's stop page are read too.
@@ -91,8 +92,15 @@ class Crawl:
         settings = self.run_feeds.select(
             *RUN_FEED,
             *WINDOW,
-            *("dataset", "run_site", "code", "feed_rank", "first_page", "streak_limit"),
-            *("fetch_detail", "stage", "last_page"),
+            "dataset",
+            "run_site",
+            "code",
+            "feed_rank",
+            "first_page",
+            "streak_limit",
+            "fetch_detail",
+            "stage",
+            "last_page",
         )
         pages = self.reader.accepted_pages(self.responses).join(settings, [*RUN_FEED, "dataset"])
         wanted = F.transform("items", lambda item: is_wanted(item["date_text"]))
@@ -145,7 +153,7 @@ class Crawl:
 
     @cached_property
     def unique_records(self) -> DataFrame:
-        """The first record of each post in each run. Boards need the field ``url`` for this.
+        """The first record of each post in each run.
 
         A board run that fetches details needs ids and drops records without one. Any other board
         run tells posts apart by their address.
@@ -172,18 +180,15 @@ class Crawl:
         return self._with_details(records)
 
     def _with_details(self, records: DataFrame) -> DataFrame:
-        offered = {
-            dataset: [field for field in DETAIL_FIELDS.get(dataset, ()) if field in self.fields]
-            for dataset in self.datasets
-        }
-        sources = [dataset for dataset, fields in offered.items() if fields]
+        wanted = set(self.fields)
+        sources = [d for d in self.datasets if wanted.intersection(DETAIL_FIELDS.get(d, ()))]
         if not sources:
             return records.withColumn("origin", F.lit("listing"))
-        fields = sorted({field for fields in offered.values() for field in fields})
+        fields = sorted(wanted & {field for source in sources for field in DETAIL_FIELDS[source]})
         joined = records.join(post_details(self.responses, fields, sources), RUN_POST, "left")
-        was_finished = (
-            _merging_details() & (F.col("content") != "" if "content" in fields else False)
-        )
+        was_finished = F.lit(False)
+        if self.checkpoints is not None:
+            was_finished = _merging_details() & (F.col("content") != "")
         origin = (
             F.when(was_finished, "checkpoint")
             .when(~_takes_details() | ~F.col("dataset").isin(names(sources)), "listing")

@@ -13,7 +13,7 @@ from forumflow.functions.cases import first_where, let
 from forumflow.functions.html import detail_parts, rich_texts, script_by_id
 from forumflow.functions.text import digits, has_text, non_empty, or_empty, strip
 from forumflow.operators import requests
-from forumflow.operators.keyed import stack, summarize
+from forumflow.operators.keyed import stack
 
 # Where an article's JSON may keep the text, each list in order of preference: the object that
 # stands for the article, the key of its text, and the key inside a text that is itself an object.
@@ -168,22 +168,25 @@ def post_details(
     response = F.struct(
         "kind", "status", "fetched_at", has_text("content").alias("filled"), *fields
     )
-    decided = summarize(
-        _parse_contenders(responses, datasets),
-        ["run_id", "dataset", F.col("item_id").alias("post_id")],
-        main=requests.deciding(response, ~is_fallback),
-        fallback=requests.deciding(response, is_fallback),
+    decided = (
+        _parse_contenders(responses, datasets)
+        .groupBy("run_id", "dataset", F.col("item_id").alias("post_id"))
+        .agg(
+            requests.deciding(response, ~is_fallback).alias("main"),
+            requests.deciding(response, is_fallback).alias("fallback"),
+        )
     )
     main, fallback = (
         F.when(F.col(f"{tier}.status") == 200, F.col(tier)) for tier in ("main", "fallback")
     )
-    return decided.withColumns(
-        {
-            "detail": F.coalesce(F.when(main["filled"], main), fallback, main),
-            "main_status": F.col("main.status"),
-            "main_fetched_at": F.col("main.fetched_at"),
-        }
-    ).drop("main", "fallback")
+    return decided.select(
+        "run_id",
+        "dataset",
+        "post_id",
+        F.coalesce(F.when(main["filled"], main), fallback, main).alias("detail"),
+        F.col("main.status").alias("main_status"),
+        F.col("main.fetched_at").alias("main_fetched_at"),
+    )
 
 
 def merge_detail(records: DataFrame) -> DataFrame:

@@ -7,12 +7,10 @@ logarithmic number of steps.
 
 from __future__ import annotations
 
-import itertools
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from forumflow.operators.keyed import lookup, named, stack, summarize
+from forumflow.operators.keyed import lookup, stack
 from forumflow.sources.storage import stage, stage_measured
 
 # Paths are doubled in length only if that takes at most so many joined rows per original edge.
@@ -22,8 +20,8 @@ _DOUBLING_ALLOWANCE = 2
 def degrees(edges: DataFrame) -> DataFrame:
     """The ``in_degree`` and ``out_degree`` of every node that has an edge."""
     ends = edges.select(F.posexplode(F.array("dst", "src")).alias("is_source", "node"))
-    return summarize(
-        ends, ["node"], in_degree=F.sum(1 - F.col("is_source")), out_degree=F.sum("is_source")
+    return ends.groupBy("node").agg(
+        F.sum(1 - F.col("is_source")).alias("in_degree"), F.sum("is_source").alias("out_degree")
     )
 
 
@@ -53,12 +51,13 @@ def page_rank(
         if (seen["largest"] or 0) <= tolerance:
             break
         doubled = _doubled(paths, size) if may_double else None
-        may_double = doubled is not None
-        paths, flowing = (doubled, flowing.union(gain)) if may_double else (paths, gain)
+        if doubled is None:
+            flowing, may_double = gain, False
+        else:
+            paths, flowing = doubled, flowing.union(gain)
 
-    masses, seen = stage_measured(
-        summarize(stack(gains), ["node"], mass=F.sum("mass")), "masses", total=F.sum("mass")
-    )
+    gathered = stack(gains).groupBy("node").agg(F.sum("mass").alias("mass"))
+    masses, seen = stage_measured(gathered, "masses", total=F.sum("mass"))
     scores = masses.select("node", (F.col("mass") / F.lit(seen["total"])).alias("score"))
     return scores.join(linked, "node", "left").fillna(0, ["in_degree", "out_degree"])
 
@@ -69,7 +68,9 @@ def shortest_hops(starts: DataFrame, edges: DataFrame) -> DataFrame:
     The frontier always holds the last ``stride`` layers of the search, and ``paths`` the walks of
     exactly that many edges, so one step finds the next ``stride`` layers.
     """
-    frontier = stage(starts.select("node", *named(hops=F.lit(0), origin=F.col("node"))), "starts")
+    frontier = stage(
+        starts.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin")), "starts"
+    )
     paths, size = _staged_with_size(edges.select("src", "dst", F.lit(0.0).alias("weight")), "paths")
     layers, stride = [frontier], 1
     while True:
@@ -93,49 +94,67 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     contraction; Bögeholz, Brand and Todor, 2020). Each step shrinks the graph by a constant factor
     on average, whatever its shape.
     """
-    merges = []
-    for seed in itertools.count():
-        neighbours = stack(
-            [edges, edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))]
-        )
-        ranked = [
-            F.struct(*named(rank=F.xxhash64(F.lit(seed), end), node=F.col(end)))
-            for end in ("src", "dst")
-        ]
-        chosen = neighbours.groupBy(F.col("src").alias("node")).agg(
-            F.min(F.least(*ranked))["node"].alias("root")
-        )
-        merges.append(stage(chosen, "merges"))
-        moved = _renamed(_renamed(edges, "src", merges[-1]), "dst", merges[-1])
-        between = moved.where(F.col("src") != F.col("dst")).select(
-            *named(src=F.least("src", "dst"), dst=F.greatest("src", "dst"))
-        )
-        edges, count = _staged_with_size(between.distinct(), "edges")
-        if not count:
-            break
+    merges, edge_count = [], None
+    while edge_count != 0:
+        roots = stage(_least_neighbours(edges, seed=len(merges)), "merges")
+        edges, edge_count = _staged_with_size(_contracted(edges, roots), "edges")
+        merges.append(roots)
+
+    labels = stage(_final_roots(merges), "labels")
+    components = labels.groupBy("root", "step").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
+    return nodes.join(lookup(labels, components, ["root", "step"]), "node", "left").select(
+        "node",
+        F.coalesce("component", "node").alias("component"),
+        F.coalesce("size", F.lit(1)).alias("size"),
+    )
 
-    # A root names a component only together with the step that completed the component.
-    labels = merges.pop().withColumn("step", F.lit(len(merges)))
-    while merges:
+
+def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """Each linked ``node`` and its ``root``: the least by hash of itself and its neighbours."""
+    ranked = [
+        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
+        for end in ("src", "dst")
+    ]
+    ends = edges.select(
+        F.explode(F.array("src", "dst")).alias("node"), F.least(*ranked).alias("least")
+    )
+    return ends.groupBy("node").agg(F.min("least")["node"].alias("root"))
+
+
+def _contracted(edges: DataFrame, roots: DataFrame) -> DataFrame:
+    """The distinct edges that remain between different roots."""
+    first, second = F.col("src_root"), F.col("dst_root")
+    return (
+        edges.join(roots.toDF("src", "src_root"), "src")
+        .join(roots.toDF("dst", "dst_root"), "dst")
+        .where(first != second)
+        .select(F.least(first, second).alias("src"), F.greatest(first, second).alias("dst"))
+        .distinct()
+    )
+
+
+def _final_roots(merges: list[DataFrame]) -> DataFrame:
+    """Follow each node through the merges of all steps, starting from the small last ones.
+
+    A ``root`` names a component only together with the ``step`` that completed the component.
+    """
+    labels = merges[-1].withColumn("step", F.lit(len(merges) - 1))
+    for step in reversed(range(len(merges) - 1)):
         later = labels.toDF("root", "final_root", "step")
-        labels = merges.pop().join(later, "root", "left").select(
+        labels = merges[step].join(later, "root", "left").select(
             "node",
-            *named(
-                root=F.coalesce("final_root", "root"), step=F.coalesce("step", F.lit(len(merges)))
-            ),
+            F.coalesce("final_root", "root").alias("root"),
+            F.coalesce("step", F.lit(step)).alias("step"),
         )
-    labels = stage(labels, "labels")
-    components = summarize(labels, ["root", "step"], component=F.min("node"), size=F.count("*"))
-    return nodes.join(lookup(labels, components, ["root", "step"]), "node", "left").select(
-        "node", *named(component=F.coalesce("component", "node"), size=F.coalesce("size", F.lit(1)))
-    )
+    return labels
 
 
-def _follow(nodes: DataFrame, paths: DataFrame):
+def _follow(nodes: DataFrame, paths: DataFrame) -> GroupedData:
     """The rows of nodes joined to the paths that leave them, grouped by where those arrive."""
-    return paths.join(nodes.withColumnRenamed("node", "src"), "src").groupBy(
-        F.col("dst").alias("node")
-    )
+    leaving = paths.join(nodes.withColumnRenamed("node", "src"), "src")
+    return leaving.groupBy(F.col("dst").alias("node"))
 
 
 def _doubled(paths: DataFrame, edge_count: int) -> DataFrame | None:
@@ -144,9 +163,8 @@ def _doubled(paths: DataFrame, edge_count: int) -> DataFrame | None:
     if (degrees(paths).agg(F.sum(through)).first()[0] or 0) > _DOUBLING_ALLOWANCE * edge_count:
         return None
     joined = paths.toDF("src", "via", "first").join(paths.toDF("via", "dst", "second"), "via")
-    return stage(
-        summarize(joined, ["src", "dst"], weight=F.sum(F.col("first") * F.col("second"))), "paths"
-    )
+    weight = F.sum(F.col("first") * F.col("second")).alias("weight")
+    return stage(joined.groupBy("src", "dst").agg(weight), "paths")
 
 
 def _without_nodes(edges: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -156,10 +174,6 @@ def _without_nodes(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return kept.select(edges.columns)
 
 
-def _renamed(edges: DataFrame, end: str, merges: DataFrame) -> DataFrame:
-    return edges.join(merges.toDF(end, "root"), end).withColumn(end, F.col("root")).drop("root")
-
-
 def _staged_with_size(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
     staged, seen = stage_measured(rows, name, rows_seen=F.count("*"))
     return staged, seen["rows_seen"]

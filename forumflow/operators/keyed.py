@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -32,16 +32,12 @@ def _one_per_key(
     extra: dict[str, Column],
 ) -> DataFrame:
     rest = F.struct(*[name for name in rows.columns if name not in keys])
-    chosen = summarize(rows, keys, _row=choose(rest, order), **extra)
+    chosen = rows.groupBy(*keys).agg(choose(rest, order).alias("_row"), *aliased(extra))
     return chosen.select(*keys, "_row.*", *extra)
 
 
-def summarize(rows: DataFrame, keys: Sequence[str | Column], **aggregates: Column) -> DataFrame:
-    """Group by the keys and compute aggregates by name."""
-    return rows.groupBy(*keys).agg(*named(**aggregates))
-
-
-def named(**columns: Column) -> list[Column]:
+def aliased(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns of a mapping, each under its key."""
     return [column.alias(name) for name, column in columns.items()]
 
 

@@ -16,7 +16,7 @@ from forumflow.datasets import ARTICLES, FEED_POSTS, QUESTIONS
 from forumflow.functions import variants as V
 from forumflow.functions.cases import let
 from forumflow.functions.text import digits, is_digits, non_empty, strip
-from forumflow.operators.keyed import named
+from forumflow.operators.keyed import aliased
 
 # Parts of a class attribute that mark a board row as a notice or a header.
 NON_POST_ROW_CLASSES = ("notice", "head", "bd_hd")
@@ -30,7 +30,7 @@ def _records(
 ) -> Column:
     def record(item: Column) -> Column:
         values = {name: readers[name](item) if name in readers else F.lit("") for name in fields}
-        return F.when(is_post(item), F.struct(*named(**values)))
+        return F.when(is_post(item), F.struct(*aliased(values)))
 
     return F.transform(items, record)
 
@@ -69,11 +69,12 @@ class JsonLayout:
         def content(document: Column) -> Column:
             page = document["object"]
             items = page[self.items_key]
-            parts = named(
-                is_page=page.isNotNull(),
-                declared_pages=self.pages_for_size(page[self.size_key], items),
-                items=_records(items, self.requirement or F.isnotnull, self.fields, fields),
-            )
+            parts = [
+                page.isNotNull().alias("is_page"),
+                self.pages_for_size(page[self.size_key], items).alias("declared_pages"),
+                _records(items, self.requirement or F.isnotnull, self.fields, fields)
+                .alias("items"),
+            ]
             return F.when(document.isNotNull(), F.struct(*parts))
 
         return let(V.parse_document(body, schema), content)
@@ -178,11 +179,11 @@ def read_board_page(cells: Column, fields: Sequence[str]) -> Column:
     }
 
     def content(page: Column) -> Column:
-        parts = named(
-            is_page=F.lit(True),
-            declared_pages=F.array_max(F.transform(page["pager_links"], _linked_page)),
-            items=_records(page["rows"], _is_board_post, readers, fields),
-        )
+        parts = [
+            F.lit(True).alias("is_page"),
+            F.array_max(F.transform(page["pager_links"], _linked_page)).alias("declared_pages"),
+            _records(page["rows"], _is_board_post, readers, fields).alias("items"),
+        ]
         return F.struct(*parts)
 
     return let(cells, content)

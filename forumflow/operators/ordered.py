@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from forumflow.operators.keyed import named, summarize
 from forumflow.sources.storage import stage
 
 BLOCK_WIDTH = 4096
@@ -109,11 +108,12 @@ def _with_running(
     """Combine a running aggregate inside the block with the aggregate of all earlier blocks."""
     # As one struct, the keys are never null: null keys match, and Spark adds no null filter to one
     # side of the join, which would keep it from computing ``rows`` once for both sides.
-    block = F.struct(*named(group=F.struct(*order.keys), number=order.block))
+    block = F.struct(F.struct(*order.keys).alias("group"), order.block.alias("number"))
     blocked = rows.withColumn("_block", block)
     earlier = _up_to(Window.partitionBy("_block.group").orderBy("_block.number"), -1)
     carried = (
-        summarize(blocked, ["_block"], _whole=aggregate(value))
+        blocked.groupBy("_block")
+        .agg(aggregate(value).alias("_whole"))
         .select("_block", aggregate("_whole").over(earlier).alias("_carried"))
         .where(F.col("_carried").isNotNull())
     )
@@ -141,43 +141,52 @@ def first_streak(rows: DataFrame, order: Ordering, streaks: Mapping[str, Streak]
     streaks which that row completes.
     """
     rules = [
-        F.struct(*named(streak=F.lit(name), _met=streak.condition, _length=streak.length))
+        F.struct(
+            F.lit(name).alias("streak"),
+            streak.condition.alias("_met"),
+            streak.length.alias("_length"),
+        )
         for name, streak in streaks.items()
     ]
-    tested = order.with_blocks(rows).select(
-        *order.keys, *order.by, "_block", F.inline(F.array(*rules))
+    tested = (
+        order.with_blocks(rows)
+        .select(*order.keys, *order.by, "_block", F.inline(F.array(*rules)))
+        .where(F.col("_length").isNotNull())
+    )
+    group = Window.partitionBy(*order.keys, "streak").orderBy(*order.by)
+    earlier_rows = F.sum(F.when(F.col("_ends_block"), F.col("_number"))).over(_up_to(group, -1))
+    last_failure = F.max(F.col("_offset") + F.col("_failure")).over(_up_to(group, 0))
+    reach = F.col("_offset") + F.col("_number") - F.coalesce(last_failure, F.lit(0))
+    return (
+        _streak_candidates(tested, order)
+        .repartition(*order.keys)
+        .withColumn("_offset", F.coalesce(earlier_rows, F.lit(0)))
+        .withColumn("_reach", reach)
+        .where(F.col("_met") & (F.col("_reach") >= F.col("_length")))
+        .groupBy(*order.keys)
+        .agg(F.min(F.struct(*order.by, "streak")).alias("_row"))
+        .select(*order.keys, "_row.*")
     )
-    position, length = F.struct(*order.by), F.col("_length")
 
-    # A row's streak reaches back to ``_broken``, the number of the last row that failed the test.
+
+def _streak_candidates(tested: DataFrame, order: Ordering) -> DataFrame:
+    """Thin each block to the few rows that decide where its group's first streak is completed.
+
+    Those are its opening rows, which may complete a streak from an earlier block, the first row
+    that completes one by itself, and its last row. ``_number`` counts the block's rows, and
+    ``_failure`` is the number of the latest one that did not meet the condition.
+    """
     block = Window.partitionBy(*order.keys, "streak", "_block")
     inside = block.orderBy(*order.by)
-    counted = tested.where(length.isNotNull()).withColumn("_number", F.row_number().over(inside))
-    counted = counted.withColumns(
-        {
-            "_broken": F.max(F.when(~F.col("_met"), F.col("_number"))).over(_up_to(inside, 0)),
-            "_ends_block": F.lead("_number").over(inside).isNull(),
-        }
-    )
-    completes_inside = F.col("_met") & (F.col("_number") - F.zeroifnull("_broken") >= length)
-    counted = counted.withColumn("_first", F.min(F.when(completes_inside, position)).over(block))
-
-    # A streak from an earlier block can only be completed by this block's opening rows.
-    borders = counted.where(
-        (F.col("_number") < length) | (position == F.col("_first")) | F.col("_ends_block")
-    ).repartition(*order.keys)
-    group = Window.partitionBy(*order.keys, "streak").orderBy(*order.by)
-    block_size = F.when(F.col("_ends_block"), F.col("_number"))
-    borders = borders.withColumn(
-        "_offset", F.sum(block_size).over(_up_to(group, -1))
-    ).fillna(0, "_offset")
-    broken = F.max(F.col("_offset") + F.col("_broken")).over(_up_to(group, 0))
-    reach = F.col("_offset") + F.col("_number") - F.coalesce(broken, F.lit(0))
-    completing = borders.withColumn("_reach", reach).where(
-        F.col("_met") & (F.col("_reach") >= length)
+    place, number, length = F.struct(*order.by), F.col("_number"), F.col("_length")
+    completes = F.col("_met") & (number - F.zeroifnull("_failure") >= length)
+    return (
+        tested.withColumn("_number", F.row_number().over(inside))
+        .withColumn("_failure", F.max(F.when(~F.col("_met"), number)).over(_up_to(inside, 0)))
+        .withColumn("_ends_block", F.lead(number).over(inside).isNull())
+        .withColumn("_first", F.min(F.when(completes, place)).over(block))
+        .where((number < length) | (place == F.col("_first")) | F.col("_ends_block"))
     )
-    earliest = summarize(completing, order.keys, _row=F.min(F.struct(*order.by, "streak")))
-    return earliest.select(*order.keys, "_row.*")
 
 
 def _up_to(window: WindowSpec, offset: int) -> WindowSpec:

@@ -16,9 +16,9 @@ from forumflow.sources.tables import read_table
 POST_KEY = ["site", "dataset", "post_id"]
 COUNTERS = ("views", "likes", "dislikes", "comments")
 POST_VALUES = (
-    *("title", "author", "post_date", "url", "content", "category"),
+    "title", "author", "post_date", "url", "content", "category",
     *COUNTERS,
-    *("tags", "crawled_at"),
+    "tags", "crawled_at",
 )
 
 _TEXTS = ("post_id", "title", "author", "url", "content", "category")
@@ -44,7 +44,7 @@ def recency() -> Column:
 def current_posts(snapshots: DataFrame, columns: Sequence[str | Column] = POST_VALUES) -> DataFrame:
     """The key of each post, and columns or named expressions of its latest snapshot.
 
-    Only what is asked for is shuffled, so reduce long texts here rather than afterwards.
+    Only what is asked for is shuffled, so ask for a fact about a long text rather than the text.
     """
     sightings = snapshots.select(*POST_KEY, *columns, recency().alias("_recency"))
     return last_per_key(sightings, POST_KEY, F.col("_recency")).drop("_recency")

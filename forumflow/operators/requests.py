@@ -11,7 +11,7 @@ from forumflow.datasets import ARTICLES, SOCIAL, detail_kinds, listing_kinds
 from forumflow.functions.cases import switch
 from forumflow.functions.text import WHITE_SPACE, non_empty
 from forumflow.functions.variants import is_json
-from forumflow.operators.keyed import summarize
+from forumflow.operators.keyed import aliased
 
 REQUEST = ("run_id", "kind", "feed_id", "page", "item_id")
 
@@ -78,13 +78,17 @@ def decide(judged: DataFrame, **extra: Column) -> DataFrame:
     ``response_id``, ``status`` and ``fetched_at`` are those of the deciding response, and null if
     the outcome is 'exhausted'. Further aggregates may be given by name.
     """
-    return summarize(judged, REQUEST, final=F.min("final"), **extra).select(
-        *REQUEST,
-        F.coalesce("final.outcome", F.lit("exhausted")).alias("outcome"),
-        "final.response_id",
-        "final.status",
-        "final.fetched_at",
-        *extra,
+    return (
+        judged.groupBy(*REQUEST)
+        .agg(F.min("final").alias("final"), *aliased(extra))
+        .select(
+            *REQUEST,
+            F.coalesce("final.outcome", F.lit("exhausted")).alias("outcome"),
+            "final.response_id",
+            "final.status",
+            "final.fetched_at",
+            *extra,
+        )
     )
 
 
@@ -125,7 +129,11 @@ def deciding(value: Column, among: Column | bool = True) -> Column:
 def accepted(parsed: DataFrame) -> DataFrame:
     """Of parsed ``contenders``, the one response of each request whose outcome is 'ok'."""
     kept = [name for name in parsed.columns if name not in (*REQUEST, "attempt", "readable")]
-    decided = summarize(parsed, REQUEST, row=deciding(F.struct(*kept))).select(*REQUEST, "row.*")
+    decided = (
+        parsed.groupBy(*REQUEST)
+        .agg(deciding(F.struct(*kept)).alias("row"))
+        .select(*REQUEST, "row.*")
+    )
     return decided.where(F.col("status") == 200).drop("status")
 
 
@@ -135,7 +143,9 @@ def home_build_ids(responses: DataFrame) -> DataFrame:
     build_id = non_empty(F.regexp_extract("body", f'"buildId"{space}:{space}"([^"]+)"', 1))
     found = F.struct("attempt", "response_id", build_id.alias("build_id"))
     homes = responses.where(F.col("kind") == HOME_KIND)
-    first = summarize(homes, ["run_id"], home=F.min(F.when(within_budget() & has_loaded(), found)))
+    first = homes.groupBy("run_id").agg(
+        F.min(F.when(within_budget() & has_loaded(), found)).alias("home")
+    )
     return first.select("run_id", "home.response_id", "home.build_id")
 
 

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from forumflow.datasets import ARTICLES, BOARD, DATASETS, QUESTIONS, SOCIAL, Dataset, names
 from forumflow.functions import dates
-from forumflow.functions.cases import let, switch
+from forumflow.functions.cases import computed_once, let, switch
 from forumflow.functions.text import or_empty, strip
-from forumflow.operators.keyed import named
 
 WINDOW = ("mode", "start_date", "end_date")
 
@@ -31,7 +30,9 @@ def with_windows(runs: DataFrame) -> DataFrame:
     readable = [(text == "") | bound.isNotNull() for text, bound in zip(typed, bounds)]
 
     def window(mode: str, first: Column, last: Column) -> Column:
-        return F.struct(*named(mode=F.lit(mode), start_date=first, end_date=last))
+        return F.struct(
+            F.lit(mode).alias("mode"), first.alias("start_date"), last.alias("end_date")
+        )
 
     def day(month: int, day_of_month: int) -> Column:
         return F.make_date(year, F.lit(month), F.lit(day_of_month))
@@ -48,10 +49,8 @@ def with_windows(runs: DataFrame) -> DataFrame:
         .when((crawler == QUESTIONS.crawler) & readable[0] & readable[1], window("open", *bounds))
     )
     no_day = F.lit(None).cast("date")
-    # Unlike a projection, a generator keeps later filters from copying the whole expression.
-    return runs.select(
-        "*", F.inline(F.array(F.coalesce(chosen, window("invalid", no_day, no_day))))
-    )
+    settled = computed_once(F.coalesce(chosen, window("invalid", no_day, no_day)))
+    return runs.withColumn("window", settled).select(*runs.columns, "window.*")
 
 
 def is_valid() -> Column:
@@ -67,9 +66,9 @@ def covered_feeds(
     their crawler reads.
     """
     crawler = F.col("crawler")
-    scope = F.when(
-        crawler == BOARD.crawler, F.col("feed_id").cast("string")
-    ).otherwise(F.col("site"))
+    scope = (
+        F.when(crawler == BOARD.crawler, F.col("feed_id").cast("string")).otherwise(F.col("site"))
+    )
     offered = (
         feeds.where(F.col("dataset").isin(names(datasets)))
         .withColumn("crawler", switch(F.col("dataset"), {d.name: d.crawler for d in datasets}))

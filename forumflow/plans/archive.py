@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from forumflow.datasets import ARTICLES, BOARD, DATASETS, FEED_POSTS, QUESTIONS, SOCIAL, names
 from forumflow.functions import dates
+from forumflow.functions.cases import computed_once
 from forumflow.functions.csv import csv_fields, csv_records, is_complete
 from forumflow.functions.text import digest, non_empty
-from forumflow.operators.keyed import lookup, named, summarize
+from forumflow.operators.keyed import aliased, lookup
 from forumflow.sources.storage import Table, save, stage
 from forumflow.sources.tables import read_table
 
@@ -52,13 +53,17 @@ def parse_exports(files: DataFrame) -> DataFrame:
         **{field: place(*aliases) for field, aliases in _HEADER_NAMES.items()},
     }
     about = [name for name in files.columns if name != "file_text"]
-    layout = named(dataset=dataset, width=F.array_size(header), places=F.struct(*named(**places)))
+    layout = [
+        dataset.alias("dataset"),
+        F.array_size(header).alias("width"),
+        F.struct(*aliased(places)).alias("places"),
+    ]
     records = (
         files.withColumn("records", csv_records("file_text"))
         .withColumn("header", csv_fields(F.get("records", 0)))
         .select(*about, "records", *layout)
         .select("*", F.posexplode_outer("records").alias("record_no", "record"))
-        .withColumn("values", csv_fields("record"))
+        .withColumn("values", computed_once(csv_fields("record")))
     )
     problem = (
         F.when(F.col("dataset").isNull(), "unrecognized_file")
@@ -70,7 +75,7 @@ def parse_exports(files: DataFrame) -> DataFrame:
         *about,
         F.zeroifnull("record_no").cast("bigint").alias("record_no"),
         "dataset",
-        *named(**fields),
+        *aliased(fields),
         "problem",
         F.when(F.col("problem").isNotNull(), F.col("record")).alias("record"),
     )
@@ -109,15 +114,14 @@ def import_csv_exports(
 
     Damaged records and files of no known layout go to a quarantine table.
     """
-    rows = stage(
-        parse_exports(read_table(spark, data_dir, "csv_exports").drop("file_name")), "records"
-    )
+    files = read_table(spark, data_dir, "csv_exports").drop("file_name")
+    rows = stage(parse_exports(files), "records")
     key = ("file_id", "record_no")
     # A foreign file is reported once, not once for each of its records.
     is_reported = F.col("dataset").isNotNull() | (F.col("record_no") == 0)
-    damaged = rows.where(
-        F.col("problem").isNotNull() & is_reported
-    ).select(*key, "problem", "record")
+    damaged = (
+        rows.where(F.col("problem").isNotNull() & is_reported).select(*key, "problem", "record")
+    )
     Table.of_job(spark, output_dir, "import_quarantine").append_unseen(damaged, *key)
     records = rows.where(is_sound()).select(*key, "site", "dataset", "post_key", *_HEADER_NAMES)
     return Table.of_job(spark, output_dir, "imported_records").append_unseen(records, *key)
@@ -128,14 +132,16 @@ def csv_export_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     files = with_name_parts(read_table(spark, data_dir, "csv_exports"))
     named_as = ["named_dataset", "written_at", "start_date", "end_date"]
     is_inside = dates.loose_date("date_text").between(F.col("start_date"), F.col("end_date"))
-    counted = summarize(
-        parse_exports(files.withColumn("digest", digest("file_text"))),
-        ["file_id", "site", "digest", *named_as],
-        records=F.count_if(is_sound()),
-        outside=F.count_if(is_sound() & ~is_inside),
+    counted = (
+        parse_exports(files.withColumn("digest", digest("file_text")))
+        .groupBy("file_id", "site", "digest", *named_as)
+        .agg(
+            F.count_if(is_sound()).alias("records"),
+            F.count_if(is_sound() & ~is_inside).alias("outside"),
+        )
     )
     catalog = stage(counted, "catalog")
-    originals = summarize(catalog, ["site", "digest"], original=F.min("file_id"))
+    originals = catalog.groupBy("site", "digest").agg(F.min("file_id").alias("original"))
     copy_of = F.when(F.col("original") < F.col("file_id"), F.col("original")).alias("copy_of")
     return lookup(catalog, originals, ["site", "digest"], "left").select(
         "file_id", *named_as, "records", "outside", copy_of
@@ -151,12 +157,15 @@ def merge_csv_exports(
     """
     records = parse_exports(with_name_parts(read_table(spark, data_dir, "csv_exports")))
     newness = F.struct("written_at", "file_id", -F.col("record_no"))
-    merged = summarize(
-        records.where(is_sound() & F.col("post_key").isNotNull()),
-        ["site", "dataset", "post_key"],
-        newest=F.max_by(F.struct("file_id", "title", "author", "date_text", "views"), newness),
-        content=F.max_by("content", F.when(F.col("content").isNotNull(), newness)),
-        files=F.count_distinct("file_id"),
+    merged = (
+        records.where(is_sound() & F.col("post_key").isNotNull())
+        .groupBy("site", "dataset", "post_key")
+        .agg(
+            F.max_by(F.struct("file_id", "title", "author", "date_text", "views"), newness)
+            .alias("newest"),
+            F.max_by("content", F.when(F.col("content").isNotNull(), newness)).alias("content"),
+            F.count_distinct("file_id").alias("files"),
+        )
     )
     flat = merged.select("*", "newest.*")
     columns = ["site", "dataset", "post_key", "file_id", *_HEADER_NAMES, "files"]

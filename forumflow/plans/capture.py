@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumflow.datasets import detail_kinds, listing_kinds
+from forumflow.functions.cases import computed_once
 from forumflow.functions.dates import utc_date
 from forumflow.functions.text import digest, strip
 from forumflow.operators import requests
-from forumflow.operators.keyed import named, stack, summarize
+from forumflow.operators.keyed import stack
 from forumflow.sources.storage import Table, save, stage
 from forumflow.sources.tables import SCHEMAS, read_table
 
@@ -44,9 +45,10 @@ def load_capture(
     held = stack(
         [stored.withColumn("verdict", F.lit(STORED)), rejected.where(F.col("line").isNull())]
     )
-    sizes = named(
-        fetch_date=utc_date("fetched_at"), body_bytes=F.octet_length("body").cast("bigint")
-    )
+    sizes = [
+        utc_date("fetched_at").alias("fetch_date"),
+        F.octet_length("body").cast("bigint").alias("body_bytes"),
+    ]
     return held.select("response_id", "run_id", "site", "kind", "fetched_at", *sizes, "verdict")
 
 
@@ -68,15 +70,12 @@ def read_capture(spark: SparkSession, capture_dir: str) -> DataFrame:
     """The responses in JSON-lines files. An unreadable line has only its text, in ``line``."""
     options = {"columnNameOfCorruptRecord": "damaged", "timeZone": "UTC"}
     row, text = F.col("row"), F.col("value")
-    # Unlike a projection, a generator makes sure that each line is parsed only once.
-    parsed = F.explode(
-        F.array(F.from_json(text, f"{SCHEMAS['responses']}, damaged string", options))
-    )
+    parsed = computed_once(F.from_json(text, f"{SCHEMAS['responses']}, damaged string", options))
     lines = spark.read.text(capture_dir).where(strip(text) != "").select(text, parsed.alias("row"))
     is_whole = row["damaged"].isNull()
     for name in _REQUIRED:
         is_whole &= row[name].isNotNull()
-    split = lines.select(*named(row=F.when(is_whole, row), line=F.when(~is_whole, text)))
+    split = lines.select(F.when(is_whole, row).alias("row"), F.when(~is_whole, text).alias("line"))
     return split.select("row.*", "line").drop("damaged")
 
 
@@ -111,13 +110,15 @@ def compact_responses(
     responses = read_table(spark, data_dir, "responses")
     contenders = requests.contenders(responses, requests.KNOWN_KINDS)
     measured = contenders.withColumns({"readable": requests.is_readable(), "body": digest("body")})
-    addresses = summarize(
-        requests.accepted(measured),
-        ["url"],
-        response_id=F.max_by("response_id", F.struct("fetched_at", "response_id")),
-        copies=F.count("*"),
-        versions=F.count_distinct("body"),
-        first_fetched_at=F.min("fetched_at"),
+    addresses = (
+        requests.accepted(measured)
+        .groupBy("url")
+        .agg(
+            F.max_by("response_id", F.struct("fetched_at", "response_id")).alias("response_id"),
+            F.count("*").alias("copies"),
+            F.count_distinct("body").alias("versions"),
+            F.min("fetched_at").alias("first_fetched_at"),
+        )
     )
     candidates = requests.distinct_responses(requests.loaded(responses, requests.KNOWN_KINDS))
     kept = candidates.join(addresses.drop("url"), "response_id")

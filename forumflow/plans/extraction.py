@@ -12,7 +12,6 @@ from forumflow.functions import dates
 from forumflow.functions.html import body_html, html_text
 from forumflow.functions.text import or_empty
 from forumflow.operators import details, requests
-from forumflow.operators.keyed import summarize
 from forumflow.operators.listings import ListingReader, with_codes
 from forumflow.sources.tables import read_table
 
@@ -66,12 +65,16 @@ def listing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     records = reader.records(with_codes(pages, read_table(spark, data_dir, "feeds")))
     keys = ["dataset", "date_text", dates.utc_year("fetched_at").alias("crawl_year")]
     text = F.col("date_text")
-    return summarize(records, keys, records=F.count("*")).withColumns(
-        {
-            "loose_date": dates.loose_date(text),
-            "iso_date": dates.iso_date(text),
-            "inferred_year": dates.inferred_year(text, F.col("crawl_year")),
-        }
+    return (
+        records.groupBy(*keys)
+        .agg(F.count("*").alias("records"))
+        .withColumns(
+            {
+                "loose_date": dates.loose_date(text),
+                "iso_date": dates.iso_date(text),
+                "inferred_year": dates.inferred_year(text, F.col("crawl_year")),
+            }
+        )
     )
 
 

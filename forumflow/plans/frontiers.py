@@ -10,7 +10,7 @@ from forumflow.functions.text import has_text
 from forumflow.operators import requests
 from forumflow.operators.crawl import RUN_POST, Crawl
 from forumflow.operators.details import FALLBACK_KIND
-from forumflow.operators.keyed import lookup, named, stack, summarize
+from forumflow.operators.keyed import lookup, stack
 from forumflow.operators.ordered import by_time, with_running_max
 from forumflow.operators.paging import RUN_FEED, expand_pages
 from forumflow.operators.posts import POST_KEY, typed_posts
@@ -60,8 +60,8 @@ def detail_frontier(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
     first_choice = F.when(~is_article, F.col("url")).when(F.col("build_id").isNotNull(), json_url)
     tiers = [
-        F.struct(*named(tier=F.lit(1), url=first_choice)),
-        F.struct(*named(tier=F.lit(2), url=F.when(is_article, F.col("url")))),
+        F.struct(F.lit(1).alias("tier"), first_choice.alias("url")),
+        F.struct(F.lit(2).alias("tier"), F.when(is_article, F.col("url")).alias("url")),
     ]
     addresses = built.select(*RUN_POST, F.inline(F.array(*tiers))).where(F.col("url").isNotNull())
     return save(addresses, output_dir, "detail_frontier")
@@ -76,16 +76,20 @@ def detail_refetch_queue(
     """
     crawl = Crawl.load(spark, data_dir, DETAILED, ["post_id", "url", "date_text", "content"])
     last_resorts = [FALLBACK_KIND, *BOARD.detail_kinds]
-    flags = named(filled=has_text("content"), loaded=F.col("detail.kind").isin(last_resorts))
+    flags = [
+        has_text("content").alias("filled"),
+        F.col("detail.kind").isin(last_resorts).alias("loaded"),
+    ]
     exported = crawl.posts().where(F.col("origin") != "listing")
     posts = stage(exported.select(*RUN_POST, "url", "crawled_at", *flags), "posts")
 
     donor = F.max_by("run_id", F.struct("crawled_at", "run_id"))
-    donors = summarize(posts.where("filled"), ["dataset", "url"], donor_run_id=donor)
+    donors = posts.where("filled").groupBy("dataset", "url").agg(donor.alias("donor_run_id"))
     failures = requests.failure_outcomes(crawl.responses, last_resorts).select(
         "run_id",
         "outcome",
-        *named(dataset=dataset_of_kind(F.col("kind")), post_id=F.col("item_id")),
+        dataset_of_kind(F.col("kind")).alias("dataset"),
+        F.col("item_id").alias("post_id"),
     )
     reason = F.coalesce(F.when(F.col("loaded"), "no_text"), "outcome", F.lit("never_requested"))
     blank = posts.where(~F.col("filled")).join(failures, RUN_POST, "left")
@@ -123,9 +127,10 @@ def changed_post_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.zeroifnull(known["comments"]) != F.zeroifnull("comments"), "comments")
     )
     compared = _with_snapshot_of_the_time(stage(listed, "listed"), snapshots)
-    return compared.select(
-        "run_id", "row_no", "dataset", "post_id", "url", "known.snapshot_id", reason.alias("reason")
-    ).where(F.col("reason").isNotNull())
+    changed = compared.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return changed.select(
+        "run_id", "row_no", "dataset", "post_id", "url", "known.snapshot_id", "reason"
+    )
 
 
 def _with_snapshot_of_the_time(listed: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -137,7 +142,7 @@ def _with_snapshot_of_the_time(listed: DataFrame, snapshots: DataFrame) -> DataF
     state = F.struct(
         "crawled_at", "snapshot_id", "title", "comments", has_text("content").alias("filled")
     )
-    states = summarize(snapshots, [*POST_KEY, "crawled_at"], state=F.max(state))
+    states = snapshots.groupBy(*POST_KEY, "crawled_at").agg(F.max(state).alias("state"))
     # Snapshots have no run, which sorts them before the rows listed at the same instant.
     order = by_time(POST_KEY, "crawled_at", "run_id", "row_no")
     timeline = with_running_max(stack([listed, states]), order, "known", F.col("state"))

@@ -11,7 +11,7 @@ from forumflow.datasets import BOARD, dataset_of_kind, detail_kinds
 from forumflow.functions.text import has_text
 from forumflow.operators.crawl import POSITION, Crawl
 from forumflow.operators.details import FALLBACK_KIND, accepted_details
-from forumflow.operators.keyed import last_per_key, lookup, named, stack, summarize
+from forumflow.operators.keyed import last_per_key, lookup, stack
 from forumflow.operators.listings import ListingReader, with_codes
 from forumflow.operators.posts import (
     POST_KEY,
@@ -38,18 +38,10 @@ def unify_posts(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 def latest_posts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each post's latest snapshot, with when the post was first seen and how often."""
-    latest = last_per_key(
-        read_table(spark, data_dir, "post_snapshots"),
-        POST_KEY,
-        recency(),
-        first_seen=F.min("crawled_at"),
-    )
+    snapshots = read_table(spark, data_dir, "post_snapshots")
+    latest = last_per_key(snapshots, POST_KEY, recency(), first_seen=F.min("crawled_at"))
     # Counted apart, because a distinct count would shuffle every snapshot's text twice.
-    counts = summarize(
-        read_table(spark, data_dir, "post_snapshots"),
-        POST_KEY,
-        sightings=F.count_distinct("snapshot_id"),
-    )
+    counts = snapshots.groupBy(*POST_KEY).agg(F.count_distinct("snapshot_id").alias("sightings"))
     posts = latest.join(counts, POST_KEY).select(
         *POST_KEY, *POST_VALUES, "snapshot_id", "first_seen", "sightings"
     )
@@ -60,13 +52,19 @@ def upsert_posts(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Merge the runs' posts into the table of current posts, and return it with each ``action``.
 
     Older rows never replace newer ones and missing text never erases text, so merging the same
-    input again changes nothing.
+    input again changes nothing. A post that ``apply_deletions`` removed from the same table comes
+    back only if it was crawled after its deletion.
     """
     crawled = typed_posts(Crawl.load(spark, data_dir).posts()).where(F.col("post_id").isNotNull())
     order = F.struct("crawled_at", "run_id", *POSITION).alias("order")
     incoming = last_per_key(
         crawled.select(*POST_KEY, *POST_VALUES, order), POST_KEY, F.col("order")
     )
+    removed = Table.of_job(spark, output_dir, "removed_posts")
+    if removed.current():
+        deletions = removed.read().groupBy(*POST_KEY).agg(F.max("deleted_at").alias("deleted_at"))
+        is_alive = F.col("deleted_at").isNull() | (F.col("crawled_at") > F.col("deleted_at"))
+        incoming = incoming.join(deletions, POST_KEY, "left").where(is_alive)
     table, stored = _stored_posts(spark, data_dir, output_dir)
     return table.replace(merge_posts(stored, incoming))
 
@@ -76,9 +74,8 @@ def apply_deletions(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Returns the verdict on every post.
     """
-    snapshots, responses = (
-        read_table(spark, data_dir, name) for name in ("post_snapshots", "responses")
-    )
+    snapshots = read_table(spark, data_dir, "post_snapshots")
+    responses = read_table(spark, data_dir, "responses")
     verdicts = stage(deletion_verdicts(snapshots, responses), "verdicts")
     removals = verdicts.where("deleted").select(*POST_KEY, "deleted_at")
     table, stored = _stored_posts(spark, data_dir, output_dir)
@@ -93,10 +90,10 @@ def deletion_verdicts(snapshots: DataFrame, responses: DataFrame) -> DataFrame:
     A 404 on an article's JSON address proves nothing, as the build id in it may have gone stale.
     """
     kind, status = F.col("kind"), F.col("status")
-    evidence = responses.where(
-        kind.isin(detail_kinds()) & F.col("item_id").isNotNull()
-    ).withColumns(
-        {"dataset": dataset_of_kind(kind), "post_id": F.col("item_id")}
+    evidence = (
+        responses.where(kind.isin(detail_kinds()) & F.col("item_id").isNotNull()).withColumns(
+            {"dataset": dataset_of_kind(kind), "post_id": F.col("item_id")}
+        )
     )
     signs_of_life = stack(
         [
@@ -105,15 +102,14 @@ def deletion_verdicts(snapshots: DataFrame, responses: DataFrame) -> DataFrame:
         ]
     )
     alive = (
-        summarize(
-            signs_of_life, POST_KEY, crawled_at=F.max("crawled_at"), loaded_at=F.max("fetched_at")
-        )
+        signs_of_life.groupBy(*POST_KEY)
+        .agg(F.max("crawled_at").alias("crawled_at"), F.max("fetched_at").alias("loaded_at"))
         .where(F.col("crawled_at").isNotNull())
         .select(*POST_KEY, F.greatest("crawled_at", "loaded_at").alias("last_alive_at"))
     )
     not_found = evidence.where((status == 404) & kind.isin(FALLBACK_KIND, *BOARD.detail_kinds))
     since = lookup(not_found, alive, POST_KEY).where(F.col("fetched_at") > F.col("last_alive_at"))
-    deaths = summarize(since, POST_KEY, deleted_at=F.min("fetched_at"))
+    deaths = since.groupBy(*POST_KEY).agg(F.min("fetched_at").alias("deleted_at"))
     return alive.join(deaths, POST_KEY, "left").withColumn(
         "deleted", F.col("deleted_at").isNotNull()
     )
@@ -138,20 +134,24 @@ def backfill_posts(spark: SparkSession, data_dir: str, output_dir: str | None =
     reader = ListingReader(fields=["post_id", "title", "date_text", "content"])
     pages = with_codes(reader.accepted_pages(responses), read_table(spark, data_dir, "feeds"))
     seen = F.struct("fetched_at", "response_id", "pos")
-    sighted = summarize(
-        reader.records(pages).where(F.col("post_id") != ""),
-        POST_KEY,
-        latest=F.max_by(F.struct("title", "date_text"), seen),
-        description=F.max_by("content", F.when(has_text("content"), seen)),
-        first_seen=F.min("fetched_at"),
-        last_seen=F.max("fetched_at"),
-        runs=F.count_distinct("run_id"),
+    sighted = (
+        reader.records(pages)
+        .where(F.col("post_id") != "")
+        .groupBy(*POST_KEY)
+        .agg(
+            F.max_by(F.struct("title", "date_text"), seen).alias("latest"),
+            F.max_by("content", F.when(has_text("content"), seen)).alias("description"),
+            F.min("fetched_at").alias("first_seen"),
+            F.max("fetched_at").alias("last_seen"),
+            F.count_distinct("run_id").alias("runs"),
+        )
     )
     preference = F.struct(F.col("kind") != FALLBACK_KIND, "fetched_at", "response_id")
-    texts = summarize(
-        accepted_details(responses, ["content"]).where(has_text("content")),
-        ["site", "dataset", F.col("item_id").alias("post_id")],
-        text=F.max_by("content", preference),
+    texts = (
+        accepted_details(responses, ["content"])
+        .where(has_text("content"))
+        .groupBy("site", "dataset", F.col("item_id").alias("post_id"))
+        .agg(F.max_by("content", preference).alias("text"))
     )
     content = F.coalesce("description", "text").alias("content")
     posts = sighted.join(texts, POST_KEY, "left").select(
@@ -174,6 +174,6 @@ def common_csv_export(
     posts = read_current_posts(spark, data_dir, "title", "author", "post_date", "url", "content")
     wanted = posts.where(F.col("post_date").between(start, end))
     with Versions(spark, output_folder(spark, output_dir, "common_csv_export")).publish() as folder:
-        dated = wanted.select("*", *named(date=F.col("post_date").cast("string")))
+        dated = wanted.withColumn("date", F.col("post_date").cast("string"))
         write_csv(dated, folder, COMMON_LAYOUT, ["dataset"])
     return read_csv(spark, folder, COMMON_LAYOUT, ["dataset"]).select("dataset", *COMMON_LAYOUT)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forumflow.operators import requests
 from forumflow.operators.crawl import Crawl
-from forumflow.operators.keyed import summarize, total
+from forumflow.operators.keyed import total
 from forumflow.operators.paging import RUN_FEED
 from forumflow.operators.runs import WINDOW, with_windows
 from forumflow.sources.tables import read_table
@@ -50,11 +50,9 @@ def listing_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pages = Crawl.load(spark, data_dir, fields=["date_text"]).listed_pages
     is_cut, hits = F.col("is_cut"), F.col("hits")
-    return summarize(
-        pages,
-        [*RUN_FEED, "stop_page", "reason"],
-        pages_kept=F.count_if(~is_cut),
-        hits_kept=total(F.when(~is_cut, hits)),
-        pages_cut=F.count_if(is_cut),
-        hits_cut=total(F.when(is_cut, hits)),
+    return pages.groupBy(*RUN_FEED, "stop_page", "reason").agg(
+        F.count_if(~is_cut).alias("pages_kept"),
+        total(F.when(~is_cut, hits)).alias("hits_kept"),
+        F.count_if(is_cut).alias("pages_cut"),
+        total(F.when(is_cut, hits)).alias("hits_cut"),
     )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from forumflow.datasets import RECORD_FIELDS, Dataset, exported
 from forumflow.functions.dates import iso_text, minute_stamp
 from forumflow.functions.text import has_text
-from forumflow.operators.keyed import named, summarize, total
+from forumflow.operators.keyed import total
 from forumflow.operators.runs import is_valid
 from forumflow.session import shuffle_width
 from forumflow.sources.csv_files import write_csv
@@ -77,9 +77,8 @@ class ExportFolder:
     def add(self, runs: DataFrame, rows: DataFrame, datasets: Sequence[Dataset]) -> None:
         """Write the exports of a batch of runs, and then list them as finished."""
         with self._batches.publish() as batch:
-            rows.withColumn(
-                "batch", F.lit(batch)
-            ).select(*_ROW_TYPES).write.parquet(f"{batch}/rows")
+            labelled = rows.withColumn("batch", F.lit(batch)).select(*_ROW_TYPES)
+            labelled.write.parquet(f"{batch}/rows")
             stored = self._read_rows(batch)
             exports = _name_exports(runs, datasets)
             for dataset in datasets:
@@ -89,7 +88,11 @@ class ExportFolder:
 
     def _list(self, entries: DataFrame) -> None:
         report = Observation()
-        totals = named(exports=F.count("path"), rows=total("records"), filled=total("with_content"))
+        totals = [
+            F.count("path").alias("exports"),
+            total("records").alias("rows"),
+            total("with_content").alias("filled"),
+        ]
         listed = entries.observe(report, *totals)
         if self.exists():
             listed = listed.unionByName(self.manifest().join(entries, EXPORT, "left_anti"))
@@ -134,23 +137,28 @@ def _write_files(rows: DataFrame, folder: str, dataset: Dataset) -> None:
 
 
 def _manifest_entries(exports: DataFrame, rows: DataFrame, batch: str) -> DataFrame:
-    counts = summarize(
-        rows, EXPORT, records=F.count("*"), with_content=F.count_if(has_text("content"))
+    counts = rows.groupBy(*EXPORT).agg(
+        F.count("*").alias("records"), F.count_if(has_text("content")).alias("with_content")
     )
     is_written = F.col("records").isNotNull()
     path = F.format_string(
         "%s/%s/site=%s/run_id=%d/export_name=%s",
-        *(F.lit(batch), "dataset", "site_folder", "run_id", "export_name"),
+        F.lit(batch),
+        "dataset",
+        "site_folder",
+        "run_id",
+        "export_name",
     )
     return exports.join(counts, EXPORT, "left").select(
         *EXPORT,
         "site",
-        *named(
-            outcome=F.when(is_written, "written").when(is_valid(), "empty").otherwise("invalid"),
-            export_name=F.when(is_written, F.col("export_name")),
-            records=F.zeroifnull("records"),
-            with_content=F.zeroifnull("with_content"),
-            batch=F.lit(batch),
-            path=F.when(is_written, path),
-        ),
+        F.when(is_written, "written")
+        .when(is_valid(), "empty")
+        .otherwise("invalid")
+        .alias("outcome"),
+        F.when(is_written, F.col("export_name")).alias("export_name"),
+        F.zeroifnull("records").alias("records"),
+        F.zeroifnull("with_content").alias("with_content"),
+        F.lit(batch).alias("batch"),
+        F.when(is_written, path).alias("path"),
     )

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from forumflow.datasets import listing_kinds
 from forumflow.operators import requests
 from forumflow.operators.bloom import single_bit
-from forumflow.operators.keyed import named, summarize
 from forumflow.operators.paging import RUN_FEED
 from forumflow.sources.storage import output_folder, stage
 from forumflow.sources.tables import read_stream, read_table
@@ -42,12 +41,14 @@ def stream_error_rates(
         "response_id", "site", "status", "fetched_at"
     )
     status, attempts = F.col("status"), F.col("attempts")
-    windows = summarize(
-        requests.distinct_responses(responses),
-        ["site", F.window("fetched_at", "5 minutes")],
-        attempts=F.count("*"),
-        failures=F.count_if(requests.is_failure(status)),
-        throttled=F.count_if(status == 429),
+    windows = (
+        requests.distinct_responses(responses)
+        .groupBy("site", F.window("fetched_at", "5 minutes"))
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count_if(requests.is_failure(status)).alias("failures"),
+            F.count_if(status == 429).alias("throttled"),
+        )
     )
     alert = (attempts >= ALERT_MIN_ATTEMPTS) & (F.col("failures") >= ALERT_FAILURE_SHARE * attempts)
     rates = windows.select(
@@ -99,18 +100,18 @@ def page_marks(responses: DataFrame, feeds: DataFrame) -> DataFrame:
         .select(
             *RUN_FEED,
             "first_page",
-            *named(
-                word=F.floor(offset / _PAGES_PER_WORD),
-                bits=F.when(done, single_bit(offset % _PAGES_PER_WORD)).otherwise(0),
-                highest_page=F.when(done, F.col("page")),
-            ),
+            F.floor(offset / _PAGES_PER_WORD).alias("word"),
+            F.when(done, single_bit(offset % _PAGES_PER_WORD)).otherwise(0).alias("bits"),
+            F.when(done, F.col("page")).alias("highest_page"),
         )
     )
 
 
 def merge_marks(marks: DataFrame) -> DataFrame:
     word = [*RUN_FEED, "first_page", "word"]
-    return summarize(marks, word, bits=F.bit_or("bits"), highest_page=F.max("highest_page"))
+    return marks.groupBy(*word).agg(
+        F.bit_or("bits").alias("bits"), F.max("highest_page").alias("highest_page")
+    )
 
 
 def feed_progress(marks: DataFrame) -> DataFrame:
@@ -126,10 +127,12 @@ def feed_progress(marks: DataFrame) -> DataFrame:
         leading_pages < _PAGES_PER_WORD,
         F.col("first_page") + word * _PAGES_PER_WORD + leading_pages,
     )
-    return summarize(
-        merge_marks(padded),
-        RUN_FEED,
-        pages_done=F.sum(F.bit_count(bits)),
-        highest_page=F.max("highest_page"),
-        last_page=(F.min(hole) - 1).cast("int"),
+    return (
+        merge_marks(padded)
+        .groupBy(*RUN_FEED)
+        .agg(
+            F.sum(F.bit_count(bits)).alias("pages_done"),
+            F.max("highest_page").alias("highest_page"),
+            (F.min(hole) - 1).cast("int").alias("last_page"),
+        )
     )

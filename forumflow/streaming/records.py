@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from forumflow.datasets import BOARD, exported, field_of
 from forumflow.operators.details import DETAIL_FIELDS, loaded_details, merge_detail
-from forumflow.operators.keyed import named
 from forumflow.operators.listings import ListingReader, with_codes
 from forumflow.operators.runs import WINDOW, is_valid, is_wanted, with_windows
 from forumflow.sources.storage import output_folder
@@ -18,8 +17,8 @@ from forumflow.streaming.sinks import append_stream
 DETAIL_DELAY_MICROS = 3_600_000_000
 
 _ENRICHED_COLUMNS = (
-    *("document_srl", "title", "category", "date"),
-    *("views", "assent", "dissent", "comments", "tags", "content_text"),
+    "document_srl", "title", "category", "date",
+    "views", "assent", "dissent", "comments", "tags", "content_text",
 )
 
 
@@ -37,13 +36,17 @@ def stream_listing_records(
     placed = with_codes(pages, read_table(spark, data_dir, "feeds")).join(
         windows.select("run_id", *WINDOW), "run_id"
     )
-    records = reader.records(placed).where(is_wanted(F.col("date_text"))).select(
-        "response_id",
-        "pos",
-        "run_id",
-        "dataset",
-        *reader.fields,
-        F.col("fetched_at").alias("crawled_at"),
+    records = (
+        reader.records(placed)
+        .where(is_wanted(F.col("date_text")))
+        .select(
+            "response_id",
+            "pos",
+            "run_id",
+            "dataset",
+            *reader.fields,
+            F.col("fetched_at").alias("crawled_at"),
+        )
     )
     return append_stream(records, output_folder(spark, output_dir, "stream_listing_records"))
 
@@ -61,20 +64,25 @@ def stream_board_enrichment(
     pages = with_codes(reader.loaded_pages(responses), read_table(spark, data_dir, "feeds"))
     # The hour is part of the join key, so a much-fetched post is spread over tasks and its rows
     # meet only nearby details. The short listing row waits under both hours that can match it.
-    rows = reader.records(pages).where(F.col("post_id") != "").select(
-        *("pos", "run_id", *reader.fields),
-        *named(listing_response_id=F.col("response_id"), listed=micros),
-        F.explode(F.array(_period(micros), _period(micros) + 1)).alias("period"),
+    rows = (
+        reader.records(pages)
+        .where(F.col("post_id") != "")
+        .select(
+            "pos",
+            "run_id",
+            *reader.fields,
+            F.col("response_id").alias("listing_response_id"),
+            micros.alias("listed"),
+            F.explode(F.array(_period(micros), _period(micros) + 1)).alias("period"),
+        )
     )
     details = loaded_details(responses, BOARD).select(
         "run_id",
-        *named(
-            post_id=F.col("item_id"),
-            period=_period(micros),
-            detail_response_id=F.col("response_id"),
-            fetched=micros,
-            detail=F.struct(*DETAIL_FIELDS[BOARD]),
-        ),
+        F.col("item_id").alias("post_id"),
+        _period(micros).alias("period"),
+        F.col("response_id").alias("detail_response_id"),
+        micros.alias("fetched"),
+        F.struct(*DETAIL_FIELDS[BOARD]).alias("detail"),
     )
     in_time = (F.col("fetched") - F.col("listed")).between(0, DETAIL_DELAY_MICROS)
     pairs = merge_detail(rows.join(details, ["run_id", "post_id", "period"]).where(in_time))

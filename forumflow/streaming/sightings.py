@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumflow.functions.text import has_text
-from forumflow.operators.keyed import summarize
 from forumflow.operators.posts import POST_KEY, POST_VALUES, recency
 from forumflow.sources.storage import output_folder
 from forumflow.sources.tables import read_stream
@@ -50,11 +49,9 @@ def stream_upsert_posts(
 def merge_sightings(sightings: DataFrame) -> DataFrame:
     """One row per post: its latest values, and its latest text as dated by ``content_recency``."""
     values = F.struct("snapshot_id", *[name for name in POST_VALUES if name != "content"])
-    merged = summarize(
-        sightings,
-        POST_KEY,
-        latest=F.max_by(values, recency()),
-        content=F.max_by("content", "content_recency"),
-        content_recency=F.max("content_recency"),
+    merged = sightings.groupBy(*POST_KEY).agg(
+        F.max_by(values, recency()).alias("latest"),
+        F.max_by("content", "content_recency").alias("content"),
+        F.max("content_recency").alias("content_recency"),
     )
     return merged.select(*POST_KEY, "latest.*", "content", "content_recency")

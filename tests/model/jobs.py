@@ -274,9 +274,8 @@ def compact_responses(m):
 def category_coverage(m):
     articles = [
         {"category": rows[-1]["category"], "body": any(row["content_text"] for row in rows)}
-        for rows in grouped(
-            sorted(m.articles_export, key=by("crawled_at", "run_id")), "url"
-        ).values()
+        for rows in grouped(sorted(m.articles_export, key=by("crawled_at", "run_id")), "url")
+        .values()
     ]
     for (category,), rows in grouped(articles, "category").items():
         with_body = sum(row["body"] for row in rows)

@@ -176,12 +176,15 @@ def board_detail(body):
         buttons = [figures(b.text()) for b in page.first(".rd_vote").all("a b")]
         detail |= dict(zip(("assent", "dissent"), buttons))
     tags = filter(None, (a.text() for a in page.all(".tag_list a", ".tags a", "a.tag")))
-    return detail | {
-        "content_text": content.text("\n"),
-        "category": page.first("strong.cate").text(),
-        "date": page.first("span.date.m_no").text(),
-        "tags": ", ".join(re.sub("^#+", "", tag) for tag in tags),
-    }
+    return (
+        detail
+        | {
+            "content_text": content.text("\n"),
+            "category": page.first("strong.cate").text(),
+            "date": page.first("span.date.m_no").text(),
+            "tags": ", ".join(re.sub("^#+", "", tag) for tag in tags),
+        }
+    )
 
 
 def article_text(response):

@@ -51,7 +51,11 @@ def rows_of(frame):
 
 def assert_rows(frame, expected, tolerance=1e-9):
     """Compare rows in any order. Expected rows are tuples, or dictionaries with all the columns."""
-    columns = frame.columns
+    assert_table(frame.toArrow(), expected, tolerance)
+
+
+def assert_table(table, expected, tolerance):
+    columns = table.column_names
 
     def plain(value):
         return value.astimezone(UTC) if isinstance(value, datetime) else value
@@ -64,7 +68,7 @@ def assert_rows(frame, expected, tolerance=1e-9):
     def roughly(row):
         return tuple(pytest.approx(v, rel=tolerance) if isinstance(v, float) else v for v in row)
 
-    found, wanted = in_order(rows_of(frame)), in_order(expected)
+    found, wanted = in_order(table.to_pylist()), in_order(expected)
     for found_row, wanted_row in zip(found, wanted):
         assert found_row == roughly(wanted_row), columns
     assert len(found) == len(wanted)

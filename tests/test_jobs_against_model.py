@@ -2,17 +2,31 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from forumflow.jobs import JOBS
 from tests.model import EXACT_JOBS, expected_results
-from tests.support import assert_rows
+from tests.support import assert_table
 
 TOLERANCES = {"post_link_rank": 1e-3}
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, capture):
+    """The selected jobs, run a few at a time because planning one leaves most cores idle."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            name: pool.submit(lambda job: job(spark, capture).toArrow(), JOBS[name])
+            for name in names
+        }
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_job_returns_the_expected_rows(spark, capture, model, name):
-    result = JOBS[name](spark, capture)
+def test_job_returns_the_expected_rows(results, model, name):
     for expected in expected_results(name, model):
-        assert_rows(result, expected, TOLERANCES.get(name, 1e-9))
+        assert_table(results[name].result(), expected, TOLERANCES.get(name, 1e-9))

@@ -12,7 +12,7 @@ from forumflow.jobs import JOBS
 from forumflow.operators import ordered
 from forumflow.operators.crawl import Crawl
 from forumflow.operators.details import post_details
-from forumflow.operators.keyed import lookup, summarize
+from forumflow.operators.keyed import lookup
 from forumflow.operators.listings import ListingReader
 from forumflow.sources.tables import read_table
 
@@ -91,21 +91,23 @@ def test_a_lookup_splits_a_hot_key_when_it_cannot_broadcast(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
     with settings(spark, as_if_large):
-        joined = lookup(rows, summarize(rows, ["key"], size=F.count("*")), ["key"])
+        joined = lookup(rows, rows.groupBy("key").agg(F.count("*").alias("size")), ["key"])
         assert "skew=true" in final_plan(joined.groupBy("size").agg(F.max("load")))
 
 
 @pytest.mark.parametrize("operator", ["previous", "number", "sorting"])
 def test_one_large_group_is_spread_over_the_tasks(spark, operator):
     rows, order = (
-        spark.range(400_000).withColumn("key", F.col("id") < 0), ordered.by_number(["key"], "id")
+        spark.range(400_000).withColumn("key", F.col("id") < 0),
+        ordered.by_number(["key"], "id"),
     )
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         if operator == "sorting":
             rows, order = ordered.by_sorting(rows, ["key"], "id")
         if operator == "previous":
             result, is_right = (
-                ordered.with_previous(rows, order, "id"), "nvl(previous.id, -1) = id - 1"
+                ordered.with_previous(rows, order, "id"),
+                "nvl(previous.id, -1) = id - 1",
             )
         else:
             result, is_right = ordered.with_row_number(rows, order, "number"), "number = id + 1"

@@ -26,10 +26,13 @@ def test_distinct_posts_and_authors(spark, capture, model):
             posts[group].add(by(*POST)(row))
             authors[group] |= {(row["site"], name)} if name else set()
     found = {row[:3]: row[3:] for row in sketches.approx_distinct_posts(spark, capture).collect()}
-    assert found == {
-        group: pytest.approx((len(posts[group]), len(authors[group])), rel=0.05, abs=2)
-        for group in posts
-    }
+    assert (
+        found
+        == {
+            group: pytest.approx((len(posts[group]), len(authors[group])), rel=0.05, abs=2)
+            for group in posts
+        }
+    )
 
 
 def test_view_quantiles(spark, capture, model):

@@ -63,7 +63,8 @@ def test_a_batch_that_is_written_but_not_confirmed_counts_once(
 
 def test_each_post_is_announced_once_and_never_changed(spark, messy, data_dir, tmp_path):
     post, sighting = (
-        by("site", "dataset", "post_id"), by("snapshot_id", "post_id", "title", "crawled_at")
+        by("site", "dataset", "post_id"),
+        by("snapshot_id", "post_id", "title", "crawled_at"),
     )
     rows, announced = messy.table("post_snapshots"), set()
     for arrival in (rows[:100], rows[50:]):
