@@ -106,7 +106,7 @@ def outage_episodes(spark: SparkSession, data_dir: str, min_failures: int = 3) -
     responses = requests.distinct_responses(read_table(spark, data_dir, "responses").drop("body"))
     failed = requests.is_failure(F.col("status"))
     recovery = (~failed).cast("bigint")
-    order = by_time(["site"], "fetched_at", "response_id")
+    order = by_time(["site"], "fetched_at", "response_id", block_seconds=60)
     counted = with_running_sum(responses, order, "recoveries", recovery)
     # An episode's failures and the response that ends it have seen the same earlier recoveries.
     episodes = counted.groupBy("site", (F.col("recoveries") - recovery).alias("episode")).agg(

@@ -8,6 +8,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A table of short rows may be broadcast up to this length, which is some tens of megabytes.
+MAX_BROADCAST_ROWS = 1_000_000
+
+# Into how many parts a key is split where Spark cannot do that by itself.
+SALTS = 32
+
 
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Column, **extra: Column
@@ -70,6 +76,25 @@ def lookup(
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
+def join_static(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows, which may be a stream, to a stored table of short rows, where a key may be hot.
+
+    Spark adapts a batch join by itself, but not a stream's. There the table is broadcast if it is
+    small enough, and otherwise copied so that each key's rows can be spread over several tasks.
+    """
+    if not rows.isStreaming:
+        return rows.join(table, key, how)
+    if table.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), key, how)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return rows.withColumn("_salt", salt()).join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def salt() -> Column:
+    """A number below ``SALTS`` that differs even between exact copies read by different tasks."""
+    return F.spark_partition_id() % SALTS
+
+
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name; a column that a part lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)

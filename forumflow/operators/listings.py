@@ -25,6 +25,7 @@ from forumflow.functions.cases import switch
 from forumflow.functions.html import html_text, listing_cells
 from forumflow.functions.text import non_empty
 from forumflow.operators import requests
+from forumflow.operators.keyed import join_static
 from forumflow.operators.layouts import JSON_LAYOUTS, read_board_page
 
 
@@ -103,7 +104,7 @@ class ListingReader:
 
 def with_codes(pages: DataFrame, feeds: DataFrame) -> DataFrame:
     """Add each feed's ``code``. A board page of an unknown feed is dropped: it has no addresses."""
-    coded = pages.join(feeds.select("feed_id", "code"), "feed_id", "left")
+    coded = join_static(pages, feeds.select("feed_id", "code"), "feed_id", "left")
     return coded.where((F.col("dataset") != BOARD.name) | F.col("code").isNotNull())
 
 

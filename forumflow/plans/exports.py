@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from forumflow.datasets import ARTICLES, BOARD, DATASETS, FEED_POSTS, QUESTIONS, Dataset, exported
 from forumflow.operators.checkpoints import DETAIL_STAGE, LIST_STAGE, STAGES, with_restart_points
 from forumflow.operators.crawl import Crawl
+from forumflow.operators.keyed import MAX_BROADCAST_ROWS
 from forumflow.operators.runs import is_valid, with_windows
 from forumflow.sources.export_folder import ExportFolder
 from forumflow.sources.storage import output_folder, stage_measured
@@ -29,9 +30,6 @@ log = logging.getLogger(__name__)
 # Each batch scans the responses again, so their number stays fixed however many runs there are.
 MAX_BATCHES = 8
 
-# Up to so many run ids (8 MB) are broadcast, to skip the bodies of all other runs.
-MAX_BROADCAST_RUNS = 1_000_000
-
 _BOARD_COLUMNS = ("run_id", "document_srl", "row_no", *BOARD.csv_columns)
 
 
@@ -73,7 +71,8 @@ class ExportJob:
         log.info("%s: %d runs due, %d with invalid settings", self.name, *tally.values())
         if folder.exists() and not tally["runs"]:
             return folder
-        if tally["runs"] <= MAX_BROADCAST_RUNS:
+        if tally["runs"] <= MAX_BROADCAST_ROWS:
+            # This only saves parsing the bodies of other runs; later joins drop them anyway.
             responses = responses.join(F.broadcast(due.select("run_id")), "run_id", "left_semi")
 
         for id_range in self._id_ranges(due, tally["runs"]):

@@ -30,7 +30,7 @@ log = logging.getLogger(__name__)
 EXPORT = ["run_id", "dataset"]
 
 # An export up to this size is one file. A larger one may be several, whose names sort in order.
-ROWS_PER_FILE = 250_000
+ROWS_PER_FILE = 100_000
 
 _ROW_TYPES = {
     "run_id": "bigint",

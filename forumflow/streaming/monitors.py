@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from forumflow.datasets import listing_kinds
 from forumflow.operators import requests
 from forumflow.operators.bloom import single_bit
+from forumflow.operators.keyed import join_static
 from forumflow.operators.paging import RUN_FEED
 from forumflow.sources.storage import output_folder, stage
 from forumflow.sources.tables import read_stream, read_table
@@ -95,7 +96,7 @@ def page_marks(responses: DataFrame, feeds: DataFrame) -> DataFrame:
     )
     offset, done = F.col("page").cast("bigint") - F.col("first_page"), F.col("done")
     return (
-        listings.join(feeds.select("feed_id", "first_page"), "feed_id")
+        join_static(listings, feeds.select("feed_id", "first_page"), "feed_id")
         .where(offset >= 0)
         .select(
             *RUN_FEED,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forumflow.datasets import BOARD, exported, field_of
 from forumflow.operators.details import DETAIL_FIELDS, loaded_details, merge_detail
+from forumflow.operators.keyed import join_static
 from forumflow.operators.listings import ListingReader, with_codes
 from forumflow.operators.runs import WINDOW, is_valid, is_wanted, with_windows
 from forumflow.sources.storage import output_folder
@@ -33,9 +34,8 @@ def stream_listing_records(
     reader = ListingReader(fields=["post_id", "title", "date_text"])
     pages = reader.loaded_pages(read_stream(spark, data_dir, "responses"))
     windows = with_windows(read_table(spark, data_dir, "crawl_runs")).where(is_valid())
-    placed = with_codes(pages, read_table(spark, data_dir, "feeds")).join(
-        windows.select("run_id", *WINDOW), "run_id"
-    )
+    coded = with_codes(pages, read_table(spark, data_dir, "feeds"))
+    placed = join_static(coded, windows.select("run_id", *WINDOW), "run_id")
     records = (
         reader.records(placed)
         .where(is_wanted(F.col("date_text")))

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumflow.functions.text import has_text
+from forumflow.operators.keyed import salt
 from forumflow.operators.posts import POST_KEY, POST_VALUES, recency
 from forumflow.sources.storage import output_folder
 from forumflow.sources.tables import read_stream
 from forumflow.streaming.sinks import MergedTable, append_stream, for_each_batch
 
-_SALTS = 64
-
 
 def stream_new_posts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -22,7 +21,7 @@ def stream_new_posts(
         *POST_KEY, "snapshot_id", "title", "crawled_at"
     )
     # A stream drops repeats only after the shuffle, so a much-seen post is first thinned in parts.
-    salted = sightings.withColumn("salt", F.spark_partition_id() % _SALTS)
+    salted = sightings.withColumn("salt", salt())
     thinned = salted.dropDuplicates([*POST_KEY, "salt"]).drop("salt")
     folder = output_folder(spark, output_dir, "stream_new_posts")
     return append_stream(thinned.dropDuplicates(POST_KEY), folder)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from forumflow.jobs import JOBS
+from forumflow.operators import keyed
 from forumflow.streaming import sinks
 from forumflow.streaming.monitors import stream_feed_progress
 from forumflow.streaming.sightings import stream_new_posts
@@ -61,6 +62,13 @@ def test_a_batch_that_is_written_but_not_confirmed_counts_once(
         assert_rows(JOBS[name](spark, messy.data_dir, str(tmp_path)), expected)
 
 
+@pytest.mark.parametrize("name", ["stream_listing_records", "stream_feed_progress"])
+def test_static_tables_too_large_to_broadcast_are_joined_in_parts(spark, messy, monkeypatch, name):
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_ROWS", 0)
+    for expected in expected_results(name, messy):
+        assert_rows(JOBS[name](spark, messy.data_dir), expected)
+
+
 def test_each_post_is_announced_once_and_never_changed(spark, messy, data_dir, tmp_path):
     post, sighting = (
         by("site", "dataset", "post_id"),
