@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forumflow.datasets import BOARD, field_of
+from forumflow.datasets import BOARD, RECORD_FIELDS, field_of
 from forumflow.functions import variants as V
 from forumflow.functions.dates import iso_instant
 from forumflow.operators.keyed import lookup
@@ -70,6 +70,7 @@ def saved_records(checkpoints: DataFrame) -> DataFrame:
     saved = inspect(checkpoints, columns).select(
         "checkpoint_id", F.posexplode(F.coalesce("records", F.array())).alias("pos", "record")
     )
-    texts = [V.untrimmed(F.col("record")[column]).alias(field_of(column)) for column in columns]
-    fields = saved.select("checkpoint_id", "pos", *texts)
-    return fields.withColumn("crawled_at", iso_instant(F.col("crawled_at")))
+    texts = {field_of(column): V.untrimmed(F.col("record")[column]) for column in columns}
+    fields = [texts.get(field, F.lit("")).alias(field) for field in RECORD_FIELDS]
+    crawled_at = iso_instant(texts["crawled_at"]).alias("crawled_at")
+    return saved.select("checkpoint_id", "pos", *fields, crawled_at)

@@ -41,7 +41,8 @@ class Crawl:
     Every step needs ``date_text``; removing repeats needs ``post_id``, and ``url`` on boards.
     ``runs`` must carry their windows (``with_windows``). If ``checkpoints`` are given, they must
     also carry their restart points (``with_restart_points``), and stopped runs go on from there.
-    Without ``stop_early``, the pages after a feed's stop page are read too.
+    Without ``stop_early``, the pages after a feed's stop page are read too. Without
+    ``read_listings``, the records are only those saved in the checkpoints.
     """
 
     responses: DataFrame
@@ -51,6 +52,7 @@ class Crawl:
     fields: Sequence[str] = RECORD_FIELDS
     checkpoints: DataFrame | None = None
     stop_early: bool = True
+    read_listings: bool = True
 
     @classmethod
     def load(
@@ -135,21 +137,15 @@ class Crawl:
     @cached_property
     def records(self) -> DataFrame:
         """The wanted records that each run collects, repeats included; ``site`` is the run's."""
-        pages = self.listed_pages.where(~F.col("is_cut") & (F.col("hits") > 0))
+        parts = []
+        if self.read_listings:
+            pages = self.listed_pages.where(~F.col("is_cut") & (F.col("hits") > 0))
+            listed = self.reader.records(pages).where(F.get("wanted", "pos"))
+            parts.append(listed.withColumnRenamed("fetched_at", "crawled_at"))
+        if self.checkpoints is not None:
+            parts.append(self._saved_records())
         about = ["run_id", "dataset", F.col("run_site").alias("site"), "fetch_detail", "stage"]
-        listed = (
-            self.reader.records(pages)
-            .where(F.get("wanted", "pos"))
-            .select(*about, *POSITION, *self.fields, F.col("fetched_at").alias("crawled_at"))
-        )
-        if self.checkpoints is None:
-            return listed
-        restarted = self._runs.where(is_valid()).withColumn("dataset", F.lit(BOARD.name))
-        chosen = self.checkpoints.join(restarted, "checkpoint_id", "left_semi")
-        saved = saved_records(chosen).join(restarted, "checkpoint_id")
-        held = [field for field in self.fields if field in saved.columns]
-        both = stack([listed, saved.select(*about, "pos", *held, "crawled_at")])
-        return both.fillna("", list(self.fields))
+        return stack(part.select(*about, *POSITION, *self.fields, "crawled_at") for part in parts)
 
     @cached_property
     def unique_records(self) -> DataFrame:
@@ -179,6 +175,13 @@ class Crawl:
             records = with_row_number(records, order, "row_no")
         return self._with_details(records)
 
+    def _saved_records(self) -> DataFrame:
+        restarted = self._runs.where(is_valid())
+        chosen = self.checkpoints.join(restarted, "checkpoint_id", "left_semi")
+        unplaced = dict.fromkeys(("feed_rank", "feed_id", "page"), F.lit(None).cast("int"))
+        saved = saved_records(chosen).join(restarted, "checkpoint_id")
+        return saved.withColumns({"dataset": F.lit(BOARD.name), **unplaced})
+
     def _with_details(self, records: DataFrame) -> DataFrame:
         wanted = set(self.fields)
         sources = [d for d in self.datasets if wanted.intersection(DETAIL_FIELDS.get(d, ()))]

@@ -90,13 +90,13 @@ def shortest_hops(starts: DataFrame, edges: DataFrame) -> DataFrame:
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each node's ``component``, named by its least node, and that component's ``size``.
 
-    Every node merges into the neighbour with the least hash until no edge is left (randomized
-    contraction; Bögeholz, Brand and Todor, 2020). Each step shrinks the graph by a constant factor
-    on average, whatever its shape.
+    Nodes merge into nearby nodes of lesser hash until no edge is left (randomized contraction;
+    Bögeholz, Brand and Todor, 2020). As the hashes are drawn afresh, the order of the nodes' names
+    cannot slow this down.
     """
     merges, edge_count = [], None
     while edge_count != 0:
-        roots = stage(_least_neighbours(edges, seed=len(merges)), "merges")
+        roots = stage(_roots(edges, seed=len(merges)), "merges")
         edges, edge_count = _staged_with_size(_contracted(edges, roots), "edges")
         merges.append(roots)
 
@@ -111,16 +111,22 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Each linked ``node`` and its ``root``: the least by hash of itself and its neighbours."""
-    ranked = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
-        for end in ("src", "dst")
+def _roots(edges: DataFrame, seed: int) -> DataFrame:
+    """Each linked ``node`` and the ``root`` that it merges into.
+
+    Every node picks its neighbour of least hash. The root is the lesser of that pick and the pick's
+    own pick, so a hub and all of its leaves merge in a single step.
+    """
+    sides = [
+        F.struct(F.col(own).alias("node"), F.col(other).alias("neighbour"))
+        for own, other in (("src", "dst"), ("dst", "src"))
     ]
-    ends = edges.select(
-        F.explode(F.array("src", "dst")).alias("node"), F.least(*ranked).alias("least")
+    ranked = F.struct(F.xxhash64(F.lit(seed), "neighbour").alias("rank"), "neighbour")
+    picks = edges.select(F.inline(F.array(*sides))).groupBy("node").agg(F.min(ranked).alias("pick"))
+    chained = lookup(
+        picks.select("*", "pick.neighbour"), picks.toDF("neighbour", "next"), ["neighbour"]
     )
-    return ends.groupBy("node").agg(F.min("least")["node"].alias("root"))
+    return chained.select("node", F.least("pick", "next")["neighbour"].alias("root"))
 
 
 def _contracted(edges: DataFrame, roots: DataFrame) -> DataFrame:

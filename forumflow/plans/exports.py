@@ -38,7 +38,8 @@ class ExportJob:
     """Which runs and datasets to export.
 
     ``condition`` is SQL over the columns of a run. ``stages`` are those of the checkpoints that
-    stopped runs may restart from; the one used is the run's column ``stage``.
+    stopped runs may restart from; the one used is the run's column ``stage``. The two switches
+    are those of ``Crawl``.
     """
 
     name: str
@@ -46,6 +47,7 @@ class ExportJob:
     condition: str = "true"
     stages: Sequence[str] = ()
     stop_early: bool = True
+    read_listings: bool = True
     runs_per_batch: int = 250_000
 
     def run(
@@ -84,6 +86,7 @@ class ExportJob:
                 self.datasets,
                 checkpoints=checkpoints,
                 stop_early=self.stop_early,
+                read_listings=self.read_listings,
             )
             folder.add(batch, crawl.posts(numbered=True), self.datasets)
         return folder
@@ -178,7 +181,9 @@ def board_resumed_details(
     ``origin`` is 'checkpoint' for a record saved with its text, 'detail' for one completed from a
     later response, and 'pending' for one that is exported as saved.
     """
-    job = ExportJob("board_resumed_details", [BOARD], "stage IS NOT NULL", [DETAIL_STAGE])
+    job = ExportJob(
+        "board_resumed_details", [BOARD], "stage IS NOT NULL", [DETAIL_STAGE], read_listings=False
+    )
     rows = job.run(spark, data_dir, output_dir, resume).rows()
     return rows.select(*exported(_BOARD_COLUMNS), "origin")
 
