@@ -1 +1,5 @@
-"""Analyses of the collected posts. Unless a job says otherwise, a post is its latest snapshot."""
+"""Analyses of the collected posts.
+
+Each job reads the snapshots, usually as one latest row per post, and hands them to a function of
+DataFrames. Those functions work on any table of posts, such as the one ``upsert_posts`` keeps.
+"""

@@ -2,52 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forumflow.functions.text import non_empty, strip
 from forumflow.operators.keyed import lookup, total
 from forumflow.operators.posts import read_current_posts
 
-
-def author_name() -> Column:
-    """The trimmed ``author``; null if it is blank."""
-    return non_empty(strip("author")).alias("author")
+_COUNTERS = ("views", "likes", "comments")
 
 
 def author_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author's posts, reception and active days, and their share of the site's posts."""
-    counters = ("views", "likes", "comments")
-    posts = (
-        read_current_posts(spark, data_dir, author_name(), "post_date", *counters)
-        .dropna(subset="author")
-    )
-    profiles = posts.groupBy("site", "author").agg(
+    return profile_authors(read_current_posts(spark, data_dir, "author", "post_date", *_COUNTERS))
+
+
+def author_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly cohorts: of the authors who first posted in a month, how many post months later."""
+    return monthly_cohorts(read_current_posts(spark, data_dir, "author", "post_date"))
+
+
+def with_author_names(posts: DataFrame) -> DataFrame:
+    """Trim ``author``, and make it null if it is blank."""
+    return posts.withColumn("author", non_empty(strip("author")))
+
+
+def profile_authors(posts: DataFrame) -> DataFrame:
+    """One row per site and author, over all datasets. Posts without an author are left out."""
+    signed = with_author_names(posts).dropna(subset="author")
+    profiles = signed.groupBy("site", "author").agg(
         F.count("*").alias("posts"),
-        *[total(name).alias(name) for name in counters],
+        *[total(name).alias(name) for name in _COUNTERS],
         F.min("post_date").alias("first_date"),
         F.max("post_date").alias("last_date"),
         F.count_distinct("post_date").alias("active_days"),
     )
-    sites = posts.groupBy("site").agg(F.count("*").alias("site_posts"))
+    sites = signed.groupBy("site").agg(F.count("*").alias("site_posts"))
     share = F.col("posts") / F.col("site_posts")
     return lookup(profiles, sites, ["site"]).withColumn("site_share", share).drop("site_posts")
 
 
-def author_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly cohorts: of the authors who first posted in a month, how many post months later."""
-    month = F.trunc("post_date", "month").alias("month")
-    posts = read_current_posts(spark, data_dir, author_name(), month).dropna(
-        subset=["author", "month"]
-    )
+def monthly_cohorts(posts: DataFrame) -> DataFrame:
+    """One row per dataset, month of its authors' first post, and later month with their posts."""
     # An author's set of months, like a cohort's window below, is as short as the calendar.
-    authors = posts.groupBy("site", "dataset", "author").agg(F.collect_set("month").alias("months"))
-    active = authors.select(
-        "dataset", F.array_min("months").alias("cohort"), F.explode("months").alias("month")
+    authors = (
+        with_author_names(posts)
+        .dropna(subset=["author", "post_date"])
+        .groupBy("site", "dataset", "author")
+        .agg(F.collect_set(F.trunc("post_date", "month")).alias("months"))
     )
     months_later = F.months_between("month", "cohort").cast("int").alias("months_later")
-    cohorts = active.groupBy("dataset", "cohort", months_later).agg(
-        F.count("*").alias("active_authors")
-    )
     size = F.max("active_authors").over(Window.partitionBy("dataset", "cohort"))
-    return cohorts.withColumns({"cohort_size": size, "retention": F.col("active_authors") / size})
+    return (
+        authors.withColumn("cohort", F.array_min("months"))
+        .withColumn("month", F.explode("months"))
+        .groupBy("dataset", "cohort", months_later)
+        .agg(F.count("*").alias("active_authors"))
+        .withColumns({"cohort_size": size, "retention": F.col("active_authors") / size})
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from forumflow.datasets import QUESTIONS
 from forumflow.functions.dates import month_text, utc_date
 from forumflow.functions.text import has_text, or_empty, strip
-from forumflow.operators.keyed import aliased, lookup, total, with_subtotals
+from forumflow.operators.keyed import aliased, lookup, top_per_key, total, with_subtotals
 from forumflow.operators.ordered import by_number, by_sorting, with_row_number, with_running_sum
 from forumflow.operators.posts import COUNTERS, read_current_posts
 from forumflow.sources.storage import stage
@@ -18,70 +18,73 @@ from forumflow.sources.storage import stage
 
 def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """New posts per site, dataset and day of publication, without gaps and with a 7-day total."""
-    posts = (
-        read_current_posts(spark, data_dir, "post_date", "views", "comments")
-        .dropna(subset="post_date")
-    )
-    counts = {"posts": F.count("*"), "views": total("views"), "comments": total("comments")}
-    active = (
-        posts.groupBy("site", "dataset", F.col("post_date").alias("active_date"))
-        .agg(*aliased(counts))
-    )
+    return daily_series(read_current_posts(spark, data_dir, "post_date", "views", "comments"))
+
+
+def engagement_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts, text coverage, counters and exact median views by dataset, category and month."""
+    filled = has_text("content").alias("filled")
+    posts = read_current_posts(spark, data_dir, "category", "post_date", *COUNTERS, filled)
+    return roll_up(posts, has_content=F.col("filled"))
+
+
+def top_posts(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
+    """The most viewed posts of every site, dataset and month, with their share of its views."""
+    posts = read_current_posts(spark, data_dir, "title", "post_date", "views", "likes")
+    return most_viewed(posts, places)
+
 
+def unanswered_questions(spark: SparkSession, data_dir: str, min_days: int = 7) -> DataFrame:
+    """The questions that had no answer ``min_days`` after they were asked, most viewed first."""
+    columns = ("title", "post_date", "views", "comments", "crawled_at")
+    return waiting_questions(read_current_posts(spark, data_dir, *columns), min_days)
+
+
+def daily_series(posts: DataFrame) -> DataFrame:
+    """One row per site, dataset and day from its first dated post to its last."""
+    counts = {"posts": F.count("*"), "views": total("views"), "comments": total("comments")}
+    is_active = F.col("post_date") == F.col("active_date")
+    filled = [F.when(is_active, F.col(name)).otherwise(0).alias(name) for name in counts]
     # One row per day, so even the largest site's window is as short as the calendar.
     series = Window.partitionBy("site", "dataset")
     eve_of_next = F.date_sub(F.lead("active_date").over(series.orderBy("active_date")), 1)
-    spans = active.withColumn("until", F.coalesce(eve_of_next, "active_date"))
-    days = spans.withColumn("post_date", F.explode(F.sequence("active_date", "until")))
-    is_active = F.col("post_date") == F.col("active_date")
-    filled = days.select(
-        "site",
-        "dataset",
-        "post_date",
-        *[F.when(is_active, F.col(c)).otherwise(0).alias(c) for c in counts],
-    )
-    return filled.withColumn(
-        "posts_7d", F.sum("posts").over(series.orderBy("post_date").rowsBetween(-6, 0))
+    last_seven = series.orderBy("post_date").rowsBetween(-6, 0)
+    return (
+        posts.dropna(subset="post_date")
+        .groupBy("site", "dataset", F.col("post_date").alias("active_date"))
+        .agg(*aliased(counts))
+        .withColumn("until", F.coalesce(eve_of_next, "active_date"))
+        .withColumn("post_date", F.explode(F.sequence("active_date", "until")))
+        .select("site", "dataset", "post_date", *filled)
+        .withColumn("posts_7d", F.sum("posts").over(last_seven))
     )
 
 
-def engagement_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Posts, text coverage, counters and exact median views by dataset, category and month.
+def roll_up(posts: DataFrame, has_content: Column) -> DataFrame:
+    """The dated posts by dataset, trimmed category and month, with subtotals.
 
     ``depth`` is the number of those three that a row is split by; the others hold '*'.
     """
-    posts = read_current_posts(
-        spark,
-        data_dir,
-        *COUNTERS,
-        or_empty(strip("category")).alias("category"),
-        month_text("post_date").alias("post_month"),
-        has_text("content").alias("filled"),
-    )
     levels = ["dataset", "category", "post_month"]
     group = ["depth", *levels]
     measures = {
         "posts": F.count("*"),
-        "with_content": F.count_if("filled"),
-        **{c: total(c) for c in COUNTERS},
+        "with_content": F.count_if(has_content),
+        **{name: total(name) for name in COUNTERS},
     }
-    sums = {name: F.sum(name) for name in measures}
-
+    sums = [F.sum(name).alias(name) for name in measures]
     finest = (
-        posts.dropna(subset="post_month")
+        posts.dropna(subset="post_date")
+        .withColumn("category", or_empty(strip("category")))
+        .withColumn("post_month", month_text("post_date"))
         .groupBy(*levels, F.col("views").alias("value"))
         .agg(*aliased(measures))
     )
-    histogram = stage(
-        with_subtotals(finest, levels).groupBy(*group, "value").agg(*aliased(sums)), "histogram"
-    )
+    by_views = with_subtotals(finest, levels).groupBy(*group, "value").agg(*sums)
+    histogram = stage(by_views, "histogram")
     medians = histogram_medians(histogram.dropna(subset="value"), group, "value", "posts")
-    return (
-        histogram.groupBy(*group)
-        .agg(*aliased(sums))
-        .join(medians, group, "left")
-        .withColumnRenamed("median", "median_views")
-    )
+    totals = histogram.groupBy(*group).agg(*sums)
+    return totals.join(medians.withColumnRenamed("median", "median_views"), group, "left")
 
 
 def histogram_medians(
@@ -105,35 +108,24 @@ def histogram_medians(
     )
 
 
-def top_posts(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
-    """The most viewed posts of every site, dataset and month, with their share of its views."""
-    month = F.trunc("post_date", "month").alias("post_month")
-    posts = read_current_posts(spark, data_dir, "title", "views", "likes", month)
-    posts = posts.dropna(subset=["post_month", "views"])
+def most_viewed(posts: DataFrame, places: int) -> DataFrame:
+    """The first places by views, then likes, then id. Undated and uncounted posts get none."""
+    month = F.trunc("post_date", "month")
+    rivals = posts.dropna(subset=["post_date", "views"]).withColumn("post_month", month)
     group = ["site", "dataset", "post_month"]
-    # Spark applies the limit on the place before the shuffle too: each task sends only its best.
-    ranking = Window.partitionBy(*group).orderBy(
-        F.desc("views"), F.zeroifnull("likes").desc(), "post_id"
-    )
-    best = posts.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)
+    order = [F.desc("views"), F.zeroifnull("likes").desc(), "post_id"]
+    totals = rivals.groupBy(*group).agg(F.sum("views").alias("all_views"))
     share = F.try_divide("views", "all_views").alias("view_share")
-    return best.join(posts.groupBy(*group).agg(F.sum("views").alias("all_views")), group).select(
-        *group, "place", "post_id", "title", "views", share
-    )
+    best = top_per_key(rivals, group, order, places).join(totals, group)
+    return best.select(*group, "place", "post_id", "title", "views", share)
 
 
-def unanswered_questions(spark: SparkSession, data_dir: str, min_days: int = 7) -> DataFrame:
-    """The questions that had no answer ``min_days`` after they were asked, most viewed first."""
-    days_open = F.date_diff(utc_date("crawled_at"), "post_date").alias("days_open")
-    posts = read_current_posts(
-        spark, data_dir, "title", "post_date", "views", "comments", days_open
-    )
-    waiting = posts.where(
-        (F.col("dataset") == QUESTIONS.name)
-        & (F.col("comments") == 0)
-        & (F.col("days_open") >= min_days)
+def waiting_questions(posts: DataFrame, min_days: int) -> DataFrame:
+    """The questions last seen without an answer, numbered within each site by ``priority``."""
+    days_open = F.date_diff(utc_date("crawled_at"), "post_date")
+    is_unanswered = (F.col("dataset") == QUESTIONS.name) & (F.col("comments") == 0)
+    waiting = posts.where(is_unanswered & (days_open >= min_days)).select(
+        "site", "post_id", "title", "post_date", days_open.alias("days_open"), "views"
     )
     rows, order = by_sorting(waiting, ["site"], F.desc_nulls_last("views"), "post_date", "post_id")
-    return with_row_number(rows, order, "priority").select(
-        "site", "post_id", "title", "post_date", "days_open", "views", "priority"
-    )
+    return with_row_number(rows, order, "priority").select(*waiting.columns, "priority")

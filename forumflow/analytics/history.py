@@ -18,21 +18,32 @@ _MICROS_PER_DAY = 86_400_000_000
 def post_edit_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Each post's versions of title and text, with the period in which each one was valid.
+    """Each post's versions of title and text, with the period in which each one was valid."""
+    history = text_versions(read_table(spark, data_dir, "post_snapshots"))
+    return save(history, output_dir, "post_edit_history")
+
+
+def counter_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The views, likes and comments that each post gained between successive crawls."""
+    return counter_gains(read_table(spark, data_dir, "post_snapshots"))
+
+
+def text_versions(snapshots: DataFrame) -> DataFrame:
+    """One row per post and ``version``, valid from its first sighting until the next version.
 
     Sightings without text are failed fetches and are ignored. An undone edit is a new version.
     """
-    snapshots = read_table(spark, data_dir, "post_snapshots").where(F.col("content") != "")
+    snapshots = snapshots.where(F.col("content") != "")
     # The ordered steps run on digests; the texts are shuffled once, to be attached at the end.
     text = digest(F.to_json(F.struct("title", "content"))).alias("text")
     sightings = snapshots.select(*POST_KEY, "crawled_at", "snapshot_id", text).distinct()
     texts = snapshots.select("snapshot_id", "title", "content").dropDuplicates(["snapshot_id"])
-    history = _versions(sightings).join(texts, "snapshot_id")
+    history = _periods(sightings).join(texts, "snapshot_id")
     columns = ["version", "title", "content", "valid_from", "valid_to", "sightings"]
-    return save(history.select(*POST_KEY, *columns), output_dir, "post_edit_history")
+    return history.select(*POST_KEY, *columns)
 
 
-def _versions(sightings: DataFrame) -> DataFrame:
+def _periods(sightings: DataFrame) -> DataFrame:
     """One row per stretch of a post's sightings with the same ``text``, with its first snapshot."""
     order = by_time(POST_KEY, "crawled_at", "snapshot_id")
     differs = ~F.col("text").eqNullSafe(F.col("previous.text"))
@@ -59,14 +70,12 @@ def _versions(sightings: DataFrame) -> DataFrame:
     )
 
 
-def counter_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The views, likes and comments that each post gained between successive crawls."""
+def counter_gains(snapshots: DataFrame) -> DataFrame:
+    """One row per post and crawl but the first. Of sightings at one instant, the last counts."""
     counters = ("views", "likes", "comments")
     instant = [*POST_KEY, "crawled_at"]
-    snapshots = read_table(spark, data_dir, "post_snapshots").select(
-        *instant, "snapshot_id", *counters
-    )
-    crawls = last_per_key(snapshots, instant, F.col("snapshot_id"))
+    readings = snapshots.select(*instant, "snapshot_id", *counters)
+    crawls = last_per_key(readings, instant, F.col("snapshot_id"))
     steps = with_previous(crawls, by_time(POST_KEY, "crawled_at"), "crawled_at", *counters)
 
     previous = F.col("previous")

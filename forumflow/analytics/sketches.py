@@ -7,12 +7,12 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumflow.analytics.authors import author_name
+from forumflow.analytics.authors import with_author_names
 from forumflow.datasets import dataset_of_kind, detail_kinds
 from forumflow.functions.dates import month_text, utc_date
 from forumflow.functions.text import words
 from forumflow.operators import bloom
-from forumflow.operators.keyed import aliased, with_subtotals
+from forumflow.operators.keyed import with_subtotals
 from forumflow.operators.posts import POST_KEY, read_current_posts
 from forumflow.sources.storage import save
 from forumflow.sources.tables import read_table
@@ -26,62 +26,21 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def approx_distinct_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different posts and authors were seen, by dataset and month of the crawl.
-
-    The monthly sketches are merged for the subtotals, where the columns summed over hold '*'.
-    """
-    snapshots = read_table(spark, data_dir, "post_snapshots").withColumn("author", author_name())
-    identities = {
-        "posts": F.xxhash64(*POST_KEY),
-        "authors": F.when(F.col("author").isNotNull(), F.xxhash64("site", "author")),
-    }
-    monthly = (
-        snapshots.groupBy("dataset", month_text(utc_date("crawled_at")).alias("crawl_month")).agg(
-            *[
-                F.hll_sketch_agg(value, _HLL_PRECISION).alias(name)
-                for name, value in identities.items()
-            ]
-        )
-    )
-    levels = ["dataset", "crawl_month"]
-    estimates = {name: F.hll_sketch_estimate(F.hll_union_agg(name)) for name in identities}
-    return with_subtotals(monthly, levels).groupBy("depth", *levels).agg(*aliased(estimates))
+    """Estimate how many different posts and authors were seen, by dataset and month of crawl."""
+    return estimate_distinct(read_table(spark, data_dir, "post_snapshots"))
 
 
 def approx_view_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and the upper percentiles of views for each site and dataset."""
-    groups = (
-        read_current_posts(spark, data_dir, "views")
-        .dropna(subset="views")
-        .groupBy("site", "dataset")
-        .agg(
-            F.count("*").alias("posts"),
-            F.percentile_approx("views", list(QUANTILES.values()), _QUANTILE_ACCURACY)
-            .alias("values"),
-        )
-    )
-    quantiles = [F.col("values")[index].alias(name) for index, name in enumerate(QUANTILES)]
-    return groups.select("site", "dataset", "posts", *quantiles)
+    return estimate_quantiles(read_current_posts(spark, data_dir, "views"))
 
 
 def approx_frequent_terms(
     spark: SparkSession, data_dir: str, min_share: float = 0.001
 ) -> DataFrame:
-    """Estimate the words that make up at least ``min_share`` of each dataset's text.
-
-    No such word is missed. Counts are never too low, and too high by under a fifth of that share.
-    """
+    """Estimate the words that make up at least ``min_share`` of each dataset's text."""
     posts = read_current_posts(spark, data_dir, "title", "content")
-    uses = posts.select("dataset", F.explode(words("title", "content")).alias("word"))
-    reported, tracked = (F.lit(math.ceil(factor / min_share)) for factor in (1.25, 20))
-    sketches = uses.groupBy("dataset").agg(
-        F.call_function("approx_top_k", F.col("word"), reported, tracked).alias("frequent"),
-        F.count("*").alias("total_words"),
-    )
-    terms = sketches.select(
-        "dataset", F.inline("frequent").alias("word", "occurrences"), "total_words"
-    )
-    return terms.where(F.col("occurrences") / F.col("total_words") >= min_share)
+    return estimate_frequent_words(posts, min_share)
 
 
 def approx_seen_posts(
@@ -101,3 +60,45 @@ def approx_seen_posts(
         "site", dataset_of_kind(kind).alias("dataset"), item_id.alias("post_id")
     )
     return bloom.with_membership(requested.distinct(), POST_KEY, seen, "maybe_seen")
+
+
+def estimate_distinct(snapshots: DataFrame) -> DataFrame:
+    """Monthly HyperLogLog sketches, merged for subtotals in which the summed columns hold '*'."""
+    author = F.when(F.col("author").isNotNull(), F.xxhash64("site", "author"))
+    levels = ["dataset", "crawl_month"]
+    monthly = (
+        with_author_names(snapshots)
+        .withColumn("crawl_month", month_text(utc_date("crawled_at")))
+        .groupBy(*levels)
+        .agg(
+            F.hll_sketch_agg(F.xxhash64(*POST_KEY), _HLL_PRECISION).alias("posts"),
+            F.hll_sketch_agg(author, _HLL_PRECISION).alias("authors"),
+        )
+    )
+    merged = [F.hll_sketch_estimate(F.hll_union_agg(c)).alias(c) for c in ("posts", "authors")]
+    return with_subtotals(monthly, levels).groupBy("depth", *levels).agg(*merged)
+
+
+def estimate_quantiles(posts: DataFrame) -> DataFrame:
+    """Per site and dataset, the posts with known views and values at about the ``QUANTILES``."""
+    values = F.percentile_approx("views", list(QUANTILES.values()), _QUANTILE_ACCURACY)
+    quantiles = [values[index].alias(name) for index, name in enumerate(QUANTILES)]
+    viewed = posts.dropna(subset="views")
+    return viewed.groupBy("site", "dataset").agg(F.count("*").alias("posts"), *quantiles)
+
+
+def estimate_frequent_words(posts: DataFrame, min_share: float) -> DataFrame:
+    """The frequent words of each dataset, from sketches instead of a shuffle of all words.
+
+    No word of ``min_share`` is missed. Counts are too high by less than a fifth of that share.
+    """
+    # The sketch's error is at most 3.5 / tracked; so no more than ``reported`` words can pass.
+    reported, tracked = (F.lit(math.ceil(factor / min_share)) for factor in (1.25, 20))
+    frequent = F.call_function("approx_top_k", F.col("word"), reported, tracked)
+    return (
+        posts.select("dataset", F.explode(words("title", "content")).alias("word"))
+        .groupBy("dataset")
+        .agg(frequent.alias("frequent"), F.count("*").alias("total_words"))
+        .select("dataset", F.inline("frequent").alias("word", "occurrences"), "total_words")
+        .where(F.col("occurrences") / F.col("total_words") >= min_share)
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forumflow.functions.text import clean_tags, words
-from forumflow.operators.keyed import total
+from forumflow.operators.keyed import top_per_key, total
 from forumflow.operators.posts import read_current_posts
 from forumflow.session import shuffle_width
 from forumflow.sources.storage import stage, stage_measured
@@ -21,33 +21,54 @@ _TAGS_PER_SLICE = 64
 
 def tag_pairs(spark: SparkSession, data_dir: str, min_posts: int = 2) -> DataFrame:
     """The pairs of tags that share at least ``min_posts`` posts, and their lift over chance."""
-    posts = read_current_posts(spark, data_dir, F.sort_array(clean_tags("tags")).alias("tags"))
+    return frequent_tag_pairs(read_current_posts(spark, data_dir, "tags"), min_posts)
+
+
+def keyword_mentions(
+    spark: SparkSession, data_dir: str, keywords: Sequence[str] = DEFAULT_KEYWORDS
+) -> DataFrame:
+    """Month by month, the share of each dataset's posts that mention each keyword."""
+    mentions = find_mentions(keywords).alias("mentions")
+    posts = read_current_posts(spark, data_dir, "post_date", "views", mentions)
+    return mention_shares(posts, F.col("mentions"))
+
+
+def trending_terms(
+    spark: SparkSession, data_dir: str, places: int = 20, min_posts: int = 5
+) -> DataFrame:
+    """Each week's words whose share of posts rose most against the week before."""
+    posts = read_current_posts(spark, data_dir, "post_date", "title", "content")
+    return rising_words(posts, places, min_posts)
+
+
+def frequent_tag_pairs(posts: DataFrame, min_posts: int) -> DataFrame:
+    """One row per pair of cleaned tags with enough shared posts, ``tag_a`` before ``tag_b``.
+
+    Equal sets of tags are paired once, and only after dropping the tags that are too rare by
+    themselves to be in such a pair.
+    """
     distinct_sets = (
-        posts.where(F.array_size("tags") > 0).groupBy("tags").agg(F.count("*").alias("posts"))
-    )
-    tag_sets, tagged = stage_measured(
-        distinct_sets.withColumn("set_id", F.monotonically_increasing_id()),
-        "tag_sets",
-        posts=total("posts"),
+        posts.groupBy(F.sort_array(clean_tags("tags")).alias("tags"))
+        .agg(F.count("*").alias("posts"))
+        .withColumn("set_id", F.monotonically_increasing_id())
+        .where(F.array_size("tags") > 0)
     )
+    tag_sets, tagged = stage_measured(distinct_sets, "tag_sets", posts=total("posts"))
     uses = tag_sets.select("set_id", "posts", F.explode("tags").alias("tag"))
     counts = uses.groupBy("tag").agg(F.sum("posts").alias("tag_posts"))
     frequent = stage(counts.where(F.col("tag_posts") >= min_posts), "tags")
-
-    # Equal sets are paired once, and a tag that is too rare by itself is in no frequent pair.
     pruned = (
         uses.join(frequent, "tag")
         .groupBy("set_id", "posts")
         .agg(F.sort_array(F.collect_list("tag")).alias("tags"))
     )
-    pairs = _ordered_pairs(pruned).groupBy("tag_a", "tag_b").agg(F.sum("posts").alias("posts"))
-    lift = (
-        F.col("posts")
-        * float(tagged["posts"])
-        / (F.col("posts_a").cast("double") * F.col("posts_b"))
-    )
+    by_chance = F.col("posts_a").cast("double") * F.col("posts_b")
+    lift = F.col("posts") * float(tagged["posts"]) / by_chance
     return (
-        pairs.where(F.col("posts") >= min_posts)
+        _ordered_pairs(pruned)
+        .groupBy("tag_a", "tag_b")
+        .agg(F.sum("posts").alias("posts"))
+        .where(F.col("posts") >= min_posts)
         .join(frequent.toDF("tag_a", "posts_a"), "tag_a")
         .join(frequent.toDF("tag_b", "posts_b"), "tag_b")
         .select("tag_a", "tag_b", "posts", "posts_a", "posts_b", lift.alias("lift"))
@@ -67,69 +88,70 @@ def _ordered_pairs(tag_sets: DataFrame) -> DataFrame:
     return firsts.select("posts", "tag_a", F.explode(later).alias("tag_b"))
 
 
-def keyword_mentions(
-    spark: SparkSession, data_dir: str, keywords: Sequence[str] = DEFAULT_KEYWORDS
-) -> DataFrame:
-    """Month by month, the share of each dataset's posts that mention each keyword."""
-    mentions = F.array(
-        *[F.struct(F.lit(k).alias("keyword"), _mentions(k).alias("mentioned")) for k in keywords]
-    )
-    month = F.trunc("post_date", "month").alias("post_month")
-    posts = read_current_posts(spark, data_dir, month, "views", mentions.alias("mentions"))
-    tested = posts.dropna(subset="post_month").select("*", F.inline("mentions"))
-    mentioned = F.col("mentioned")
-    return tested.groupBy("dataset", "post_month", "keyword").agg(
-        F.count("*").alias("posts"),
-        F.count_if(mentioned).alias("mentions"),
-        (F.count_if(mentioned) / F.count("*")).alias("mention_share"),
-        total(F.when(mentioned, F.col("views"))).alias("views"),
-    )
+def find_mentions(keywords: Sequence[str]) -> Column:
+    """For each ``keyword``, whether it is ``mentioned`` in the row's title or content.
 
+    Only ASCII letters and digits extend a keyword, so an attached Korean particle does not.
+    """
+    text = F.concat_ws("\n", "title", "content")
 
-def _mentions(keyword: str) -> Column:
-    """Only ASCII letters and digits extend a keyword, so an attached Korean particle does not."""
-    pattern = f"(?i)(?<![a-z0-9]){re.escape(keyword)}(?![a-z0-9])"
-    return F.concat_ws("\n", "title", "content").rlike(pattern)
+    def test(keyword: str) -> Column:
+        pattern = f"(?i)(?<![a-z0-9]){re.escape(keyword)}(?![a-z0-9])"
+        return F.struct(F.lit(keyword).alias("keyword"), text.rlike(pattern).alias("mentioned"))
 
+    return F.array(*map(test, keywords))
 
-def trending_terms(
-    spark: SparkSession, data_dir: str, places: int = 20, min_posts: int = 5
-) -> DataFrame:
-    """Each week's words whose share of posts rose most against the week before."""
-    monday = F.trunc("post_date", "week").alias("week_start")
-    posts = read_current_posts(spark, data_dir, monday, "title", "content")
-    # Every post also gets the empty word, whose count is the week's number of posts.
-    used = F.array_append(F.array_distinct(words("title", "content")), "")
-    uses = posts.dropna(subset="week_start").select("week_start", F.explode(used).alias("word"))
 
-    # One row per week, so even the commonest word's window is as short as the calendar.
-    week_before = Window.partitionBy("word").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
-    counts = (
-        uses.groupBy("week_start", "word")
-        .agg(F.count("*").alias("posts"))
-        .withColumn("previous_posts", F.coalesce(F.sum("posts").over(week_before), F.lit(0)))
+def mention_shares(posts: DataFrame, mentions: Column) -> DataFrame:
+    """One row per dataset, month with posts, and keyword of ``find_mentions``."""
+    mentioned = F.col("mentioned")
+    return (
+        posts.dropna(subset="post_date")
+        .select("*", F.inline(mentions))
+        .groupBy("dataset", F.trunc("post_date", "month").alias("post_month"), "keyword")
+        .agg(
+            F.count("*").alias("posts"),
+            F.count_if(mentioned).alias("mentions"),
+            (F.count_if(mentioned) / F.count("*")).alias("mention_share"),
+            total(F.when(mentioned, F.col("views"))).alias("views"),
+        )
     )
+
+
+def rising_words(posts: DataFrame, places: int, min_posts: int) -> DataFrame:
+    """Per week that follows a week with posts, the words of greatest ``growth``.
+
+    Growth is the ratio of the word's shares of the two weeks' posts, each count raised by one.
+    """
     is_word = F.col("word") != ""
-    counts = stage(counts.where(~is_word | (F.col("posts") >= min_posts)), "word_counts")
+    counts = _weekly_counts(posts).where(~is_word | (F.col("posts") >= min_posts))
+    counts = stage(counts, "word_counts")
     weeks = counts.where(~is_word & (F.col("previous_posts") > 0)).select(
         "week_start",
-        F.col("posts").alias("week_posts"),
-        F.col("previous_posts").alias("previous_week_posts"),
+        F.col("posts").cast("double").alias("this_week"),
+        F.col("previous_posts").cast("double").alias("last_week"),
     )
-
     now, before = F.col("posts") + 1, F.col("previous_posts") + 1
+    growth = now * F.col("last_week") / (before * F.col("this_week"))
     # With 25 decimals, different fractions of counts below 10**12 never compare equal.
     rise = now.cast("decimal(13,0)") / before.cast("decimal(24,0)")
-    ranking = Window.partitionBy("week_start").orderBy(rise.desc(), F.desc("posts"), "word")
-    growth = (
-        now.cast("double")
-        * F.col("previous_week_posts")
-        / (before.cast("double") * F.col("week_posts"))
-    )
+    order = [rise.desc(), F.desc("posts"), "word"]
     return (
-        counts.where(is_word)
-        .withColumn("place", F.row_number().over(ranking))
-        .where(F.col("place") <= places)
+        top_per_key(counts.where(is_word), ["week_start"], order, places)
         .join(weeks, "week_start")
         .select("week_start", "place", "word", "posts", "previous_posts", growth.alias("growth"))
     )
+
+
+def _weekly_counts(posts: DataFrame) -> DataFrame:
+    """The posts with each word in a week and in the one before. The word '' counts all posts."""
+    used = F.array_append(F.array_distinct(words("title", "content")), "")
+    # One row per week, so even the commonest word's window is as short as the calendar.
+    week_before = Window.partitionBy("word").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    return (
+        posts.dropna(subset="post_date")
+        .select(F.trunc("post_date", "week").alias("week_start"), F.explode(used).alias("word"))
+        .groupBy("week_start", "word")
+        .agg(F.count("*").alias("posts"))
+        .withColumn("previous_posts", F.coalesce(F.sum("posts").over(week_before), F.lit(0)))
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from forumflow.functions.dates import utc_date
 from forumflow.operators import requests
 from forumflow.operators.crawl import Crawl
 from forumflow.operators.keyed import aliased, lookup, total
-from forumflow.operators.ordered import by_time, with_running_sum
+from forumflow.operators.ordered import Ordering, with_running_max
 from forumflow.sources.storage import stage
 from forumflow.sources.tables import read_table
 
@@ -24,7 +26,11 @@ _MICROS_PER_BLOCK = 10 * _MICROS_PER_SECOND
 
 def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts by class of status, retries and volume per site, kind of request and UTC day."""
-    responses = read_table(spark, data_dir, "responses").withColumn("size", F.octet_length("body"))
+    return daily_attempts(read_table(spark, data_dir, "responses"))
+
+
+def daily_attempts(responses: DataFrame) -> DataFrame:
+    """Count each response once, on the day it was fetched; the classes sum to ``attempts``."""
     status = F.col("status")
     classes = {
         "succeeded": status == 200,
@@ -35,7 +41,7 @@ def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     counts = {name: F.count_if(test) for name, test in classes.items()}
     return (
-        requests.distinct_responses(responses)
+        requests.distinct_responses(responses.withColumn("size", F.octet_length("body")))
         .groupBy("site", "kind", utc_date("fetched_at").alias("fetch_date"))
         .agg(
             F.count("*").alias("attempts"),
@@ -51,44 +57,38 @@ def rate_cap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each run's request rate, over a sliding second, compares with its crawler's cap."""
     runs = read_table(spark, data_dir, "crawl_runs")
     caps = runs.select("run_id", switch(F.col("crawler"), RATE_CAPS).alias("rate_cap")).dropna()
-    loads = (
-        sliding_loads(read_table(spark, data_dir, "responses"))
-        .groupBy("run_id", "load")
-        .agg(
-            F.sum("attempts").alias("attempts"),
-            F.sum("throttled").alias("throttled"),
-            F.min("micros").alias("micros"),
-        )
-    )
+    responses = read_table(spark, data_dir, "responses").join(caps, "run_id")
+    load = F.col("load")
+    peak_micros = F.max_by("micros", F.struct(load, -F.col("micros")))
     return (
-        loads.join(caps, "run_id")
+        sliding_loads(responses, ["run_id", "rate_cap"])
         .groupBy("run_id", "rate_cap")
         .agg(
             F.sum("attempts").alias("attempts"),
-            F.max("load").alias("peak_load"),
-            F.timestamp_micros(F.max_by("micros", "load")).alias("peak_at"),
-            total(F.when(F.col("load") > F.col("rate_cap"), F.col("attempts"))).alias("over_cap"),
+            F.max(load).alias("peak_load"),
+            F.timestamp_micros(peak_micros).alias("peak_at"),
+            total(F.when(load > F.col("rate_cap"), F.col("attempts"))).alias("over_cap"),
             F.sum("throttled").alias("throttled"),
         )
     )
 
 
-def sliding_loads(responses: DataFrame) -> DataFrame:
-    """Per run and instant (``micros``), its attempts and the ``load`` of the second up to it.
+def sliding_loads(responses: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group and instant (``micros``), its attempts and the ``load`` of the second up to it.
 
-    Time is cut into blocks, so that a long run spreads over many tasks. An instant in the last
+    Time is cut into blocks, so that a large group spreads over many tasks. An instant in the last
     second of a block is also lent to the next block, whose first loads reach back to it.
     """
     instants = (
-        responses.select("run_id", "fetched_at", "response_id", "status")
+        responses.select(*keys, "fetched_at", "response_id", "status")
         .distinct()
-        .groupBy("run_id", F.unix_micros("fetched_at").alias("micros"))
+        .groupBy(*keys, F.unix_micros("fetched_at").alias("micros"))
         .agg(F.count("*").alias("attempts"), F.count_if(F.col("status") == 429).alias("throttled"))
     )
     own_block = F.floor(F.col("micros") / _MICROS_PER_BLOCK)
     reached_block = F.floor((F.col("micros") + _MICROS_PER_SECOND) / _MICROS_PER_BLOCK)
     # A difference of running sums; a sliding frame would be added up afresh for every row.
-    timeline = Window.partitionBy("run_id", "block").orderBy("micros")
+    timeline = Window.partitionBy(*keys, "block").orderBy("micros")
     until_now, until_a_second_ago = (
         F.sum("attempts").over(timeline.rangeBetween(Window.unboundedPreceding, end))
         for end in (0, -_MICROS_PER_SECOND)
@@ -103,27 +103,32 @@ def sliding_loads(responses: DataFrame) -> DataFrame:
 
 def outage_episodes(spark: SparkSession, data_dir: str, min_failures: int = 3) -> DataFrame:
     """The stretches in which a site failed attempt after attempt, and when it recovered."""
-    responses = requests.distinct_responses(read_table(spark, data_dir, "responses").drop("body"))
-    failed = requests.is_failure(F.col("status"))
-    recovery = (~failed).cast("bigint")
-    order = by_time(["site"], "fetched_at", "response_id", block_seconds=60)
-    counted = with_running_sum(responses, order, "recoveries", recovery)
-    # An episode's failures and the response that ends it have seen the same earlier recoveries.
-    episodes = counted.groupBy("site", (F.col("recoveries") - recovery).alias("episode")).agg(
-        F.min(F.struct("fetched_at", "response_id")).alias("first"),
-        F.max(F.when(failed, F.col("fetched_at"))).alias("ended_at"),
-        F.count_if(failed).alias("failures"),
-        F.count_distinct(F.when(failed, F.col("url"))).alias("urls"),
-        F.max(F.when(~failed, F.col("fetched_at"))).alias("recovered_at"),
-    )
-    return episodes.where(F.col("failures") >= min_failures).select(
-        "site",
-        F.col("first.response_id").alias("first_response_id"),
-        F.col("first.fetched_at").alias("started_at"),
-        "ended_at",
-        "failures",
-        "urls",
-        "recovered_at",
+    episodes = failure_stretches(read_table(spark, data_dir, "responses"))
+    return episodes.where(F.col("failures") >= min_failures)
+
+
+def failure_stretches(responses: DataFrame) -> DataFrame:
+    """One row per stretch of consecutive failing responses of a site, over all runs and kinds."""
+    failed_url = F.when(requests.is_failure(F.col("status")), F.col("url")).alias("failed_url")
+    attempts = responses.select("site", "fetched_at", "response_id", failed_url)
+    # Walking back in time, the failures of one episode have all just passed the same recovery.
+    rewind = F.struct(-F.unix_micros("fetched_at"), F.bitwise_not("response_id"))
+    backwards = Ordering(["site"], ["rewind"], -F.floor(F.unix_seconds("fetched_at") / 60))
+    recovery = F.when(F.col("failed_url").isNull(), F.struct("rewind", "fetched_at"))
+    timeline = attempts.distinct().withColumn("rewind", rewind)
+    return (
+        with_running_max(timeline, backwards, "recovery", recovery)
+        .where(F.col("failed_url").isNotNull())
+        .groupBy("site", "recovery")
+        .agg(
+            F.max_by("response_id", "rewind").alias("first_response_id"),
+            F.min("fetched_at").alias("started_at"),
+            F.max("fetched_at").alias("ended_at"),
+            F.count("*").alias("failures"),
+            F.count_distinct("failed_url").alias("urls"),
+        )
+        .withColumn("recovered_at", F.col("recovery.fetched_at"))
+        .drop("recovery")
     )
 
 

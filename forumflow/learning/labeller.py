@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumflow.operators.keyed import lookup, stack
+from forumflow.operators.keyed import lookup, stack, top_per_key
 from forumflow.operators.posts import POST_KEY
 
 # A word speaks for a label if they share this many standard deviations more posts than chance
@@ -81,10 +81,7 @@ class Labeller:
             "score", F.log("prior") + F.zeroifnull("weight")
         )
 
-        ranking = Window.partitionBy(*POST_KEY).orderBy(F.desc("score"), "label")
-        best = (
-            scored.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= count)
-        )
+        best = top_per_key(scored, POST_KEY, [F.desc("score"), "label"], count)
         ranked = best.groupBy(*POST_KEY).agg(
             F.sort_array(F.collect_list(F.struct("place", "label", "score"))).alias("best")
         )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from forumflow.functions.cases import let
 from forumflow.functions.text import words
 from forumflow.learning.training import prose_words, publish_results
+from forumflow.operators.keyed import top_per_key
 from forumflow.operators.posts import POST_KEY, read_current_posts
 from forumflow.sources.storage import stage, stage_measured
 
@@ -85,19 +86,13 @@ def with_tokens(posts: DataFrame) -> DataFrame:
 
 def typical_words(assigned: DataFrame) -> DataFrame:
     """Per topic, as ``topic_words``, the words that are both frequent in it and peculiar to it."""
+    posts = F.col("posts")
     counts = (
         assigned.select("topic", F.explode("words").alias("word"))
         .groupBy("topic", "word")
         .agg(F.count("*").alias("posts"))
+        .withColumn("typicality", posts * (posts / F.sum(posts).over(Window.partitionBy("word"))))
     )
-    typicality = F.col("posts") * (F.col("posts") / F.sum("posts").over(Window.partitionBy("word")))
-    ranking = Window.partitionBy("topic").orderBy(F.desc("typicality"), "word")
-    ranked = counts.withColumn("typicality", typicality).withColumn(
-        "place", F.row_number().over(ranking)
-    )
+    best = top_per_key(counts, ["topic"], [F.desc("typicality"), "word"], WORDS_PER_TOPIC)
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))
-    return (
-        ranked.where(F.col("place") <= WORDS_PER_TOPIC)
-        .groupBy("topic")
-        .agg(in_order["word"].alias("topic_words"))
-    )
+    return best.groupBy("topic").agg(in_order["word"].alias("topic_words"))

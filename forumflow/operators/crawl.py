@@ -75,7 +75,7 @@ class Crawl:
     @cached_property
     def run_feeds(self) -> DataFrame:
         """One row per run and feed that it covers."""
-        return covered_feeds(self._runs, self.feeds, self.datasets)
+        return stage(covered_feeds(self._runs, self.feeds, self.datasets), "run_feeds")
 
     @cached_property
     def page_counts(self) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A table of short rows may be broadcast up to this length, which is some tens of megabytes.
@@ -42,6 +42,17 @@ def _one_per_key(
     return chosen.select(*keys, "_row.*", *extra)
 
 
+def top_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], places: int
+) -> DataFrame:
+    """The first rows of each key, with their ``place`` from 1.
+
+    Spark applies a limit of up to 1,000 before the shuffle too, so each task sends only its best.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= places)
+
+
 def aliased(columns: Mapping[str, Column]) -> list[Column]:
     """The columns of a mapping, each under its key."""
     return [column.alias(name) for name, column in columns.items()]

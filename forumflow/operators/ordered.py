@@ -48,9 +48,9 @@ def by_number(keys: Sequence[str], number: str) -> Ordering:
     return Ordering(keys, [number], number_block(number))
 
 
-def by_time(keys: Sequence[str], instant: str, *ties: str, block_seconds: int = 3600) -> Ordering:
-    """Order by an instant and then by further columns, in blocks of so many seconds."""
-    return Ordering(keys, [instant, *ties], F.floor(F.unix_seconds(instant) / block_seconds))
+def by_time(keys: Sequence[str], instant: str, *tie_breakers: str) -> Ordering:
+    """Order by an instant; a block is what one group logged in one hour."""
+    return Ordering(keys, [instant, *tie_breakers], F.floor(F.unix_seconds(instant) / 3600))
 
 
 def by_sorting(

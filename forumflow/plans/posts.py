@@ -125,14 +125,19 @@ def _stored_posts(
 
 
 def backfill_posts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """One record per post from the whole capture, whatever the runs' windows and early stops.
+    """One record per post from the whole capture, whatever the runs' windows and early stops."""
+    responses, feeds = (read_table(spark, data_dir, name) for name in ("responses", "feeds"))
+    return save(all_sighted_posts(responses, feeds), output_dir, "backfilled_posts")
+
+
+def all_sighted_posts(responses: DataFrame, feeds: DataFrame) -> DataFrame:
+    """One row per post in any accepted listing, with when and by how many runs it was seen.
 
     The title and date are those of the latest sighting. The text is the latest that any run got;
     for articles, one from a JSON detail beats one from an HTML page.
     """
-    responses = read_table(spark, data_dir, "responses")
     reader = ListingReader(fields=["post_id", "title", "date_text", "content"])
-    pages = with_codes(reader.accepted_pages(responses), read_table(spark, data_dir, "feeds"))
+    pages = with_codes(reader.accepted_pages(responses), feeds)
     seen = F.struct("fetched_at", "response_id", "pos")
     sighted = (
         reader.records(pages)
@@ -154,10 +159,9 @@ def backfill_posts(spark: SparkSession, data_dir: str, output_dir: str | None =
         .agg(F.max_by("content", preference).alias("text"))
     )
     content = F.coalesce("description", "text").alias("content")
-    posts = sighted.join(texts, POST_KEY, "left").select(
+    return sighted.join(texts, POST_KEY, "left").select(
         *POST_KEY, "latest.*", content, "first_seen", "last_seen", "runs"
     )
-    return save(posts, output_dir, "backfilled_posts")
 
 
 def common_csv_export(

@@ -5,12 +5,14 @@
     batches/v00000001/<dataset>/site=.../run_id=.../export_name=.../part-*.csv
 
 An export counts as finished once the manifest lists it. Exporting a run again writes new files and
-points the manifest to them, so readers never see a half-written or mixed export.
+points the manifest to them, so readers never see a half-written or mixed export. Stored paths are
+relative, so the folder can be moved.
 """
 
 from __future__ import annotations
 
 import logging
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -60,7 +62,8 @@ class ExportFolder:
 
     def manifest(self) -> DataFrame:
         """One row per finished export; ``path`` is the folder of its CSV files, if it has rows."""
-        return self._manifest.read(_MANIFEST_SCHEMA)
+        path = F.concat(F.lit(f"{self._batches.root}/"), "path")
+        return self._manifest.read(_MANIFEST_SCHEMA).withColumn("path", path)
 
     def rows(self) -> DataFrame:
         """The rows of all exports that the manifest lists."""
@@ -76,14 +79,15 @@ class ExportFolder:
 
     def add(self, runs: DataFrame, rows: DataFrame, datasets: Sequence[Dataset]) -> None:
         """Write the exports of a batch of runs, and then list them as finished."""
-        with self._batches.publish() as batch:
+        exports = _name_exports(runs, datasets)
+        with self._batches.publish() as folder:
+            batch = posixpath.basename(folder)
             labelled = rows.withColumn("batch", F.lit(batch)).select(*_ROW_TYPES)
-            labelled.write.parquet(f"{batch}/rows")
+            labelled.write.parquet(f"{folder}/rows")
             stored = self._read_rows(batch)
-            exports = _name_exports(runs, datasets)
             for dataset in datasets:
                 own = stored.where(F.col("dataset") == dataset.name).join(exports, EXPORT)
-                _write_files(own, f"{batch}/{dataset.name}", dataset)
+                _write_files(own, f"{folder}/{dataset.name}", dataset)
         self._list(_manifest_entries(exports, stored, batch))
 
     def _list(self, entries: DataFrame) -> None:
@@ -95,12 +99,14 @@ class ExportFolder:
         ]
         listed = entries.observe(report, *totals)
         if self.exists():
-            listed = listed.unionByName(self.manifest().join(entries, EXPORT, "left_anti"))
+            earlier = self._manifest.read(_MANIFEST_SCHEMA)
+            listed = listed.unionByName(earlier.join(entries, EXPORT, "left_anti"))
         self._manifest.replace(listed)
         log.info("%(exports)d exports: %(rows)d rows, %(filled)d with content", report.get)
 
     def _read_rows(self, *batches: str) -> DataFrame:
-        return self.spark.read.schema(_ROW_SCHEMA).parquet(*[f"{batch}/rows" for batch in batches])
+        folders = [f"{self._batches.root}/{batch}/rows" for batch in batches]
+        return self.spark.read.schema(_ROW_SCHEMA).parquet(*folders)
 
 
 def export_name() -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import shutil
 from datetime import date, datetime
 from pathlib import Path
 
@@ -109,6 +110,15 @@ def test_a_second_restart_changes_nothing(spark, messy, tmp_path, job):
     assert files_in(tmp_path) == before
 
 
+def test_an_export_folder_can_be_copied_elsewhere(spark, messy, tmp_path):
+    exports.questions_export(spark, messy.data_dir, str(tmp_path))
+    copy = shutil.copytree(tmp_path / "questions_export", tmp_path / "copy")
+    folder = ExportFolder(spark, str(copy))
+    assert_files_match(folder, question_exports(messy))
+    paths = [row.path for row in folder.manifest().collect() if row.path]
+    assert all(str(copy) in path for path in paths + folder.rows().inputFiles())
+
+
 def test_a_table_with_other_columns_stops_the_export_before_it_writes(spark, tmp_path):
     data_dir, output_dir = tmp_path / "in", tmp_path / "out"
     spark.range(1).toDF("page").write.parquet(f"{data_dir}/responses.parquet")
