@@ -7,10 +7,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +22,7 @@ from forumflow.functions.text import strip
 from forumflow.learning.training import (
     DEFAULT_CUTOFF,
     is_training,
+    is_trait,
     magnitude,
     prose_words,
     publish_results,
@@ -33,6 +34,10 @@ from forumflow.sources.storage import stage_measured
 FEATURES = 2**16
 MAX_ITERATIONS = 30
 
+# Words in over this share of the training posts only add noise. So many at most are set aside.
+MAX_WORD_SHARE = 0.1
+MAX_STOP_WORDS = 1000
+
 # ln(1 + views) of the largest counter that the tables can hold.
 _MAX_LOG_VIEWS = 43.7
 
@@ -50,12 +55,10 @@ def view_tokens() -> Column:
 
 def question_tokens() -> Column:
     """The ``tokens`` that the model of answers expects of a question."""
-    traits = F.array(
-        trait("site", "site"),
-        trait("asks", F.col("title").contains("?")),
-        trait("length", magnitude(F.length("content"))),
-    )
-    return F.concat(prose_words(), traits)
+    # One trait for each doubling of the length, so that similar lengths share most of theirs.
+    doublings = F.sequence(F.lit(0), F.zeroifnull(magnitude(F.length("content"))))
+    lengths = F.transform(doublings, lambda doubling: trait("length", doubling))
+    return F.concat(prose_words(), lengths, F.array(trait("asks", F.col("title").contains("?"))))
 
 
 def predict_views(
@@ -85,7 +88,7 @@ def predict_views(
 def predict_answered(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """How likely each new question is to be answered, from its wording, length and site.
+    """How likely each new question is to be answered, from its wording and length.
 
     Reports the share of pairs of an answered and an unanswered question that are ordered rightly.
     """
@@ -126,12 +129,33 @@ def _fit_and_apply(
     others = posts.where(~F.col("is_training"))
     if not seen["examples"]:
         return others.withColumn("estimate", F.lit(None).cast("double"))
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES)
-    Pipeline(stages=[hashing, estimator]).fit(posts.where("is_training")).save(model_path)
+    training = posts.where("is_training")
+    stages = [*_feature_stages(training, seen["examples"]), estimator]
+    Pipeline(stages=stages).fit(training).save(model_path)
     # The saved model has no training summary, which refers to the session and cannot be shipped.
     return PipelineModel.load(model_path).transform(others).withColumn("estimate", estimate)
 
 
+def _feature_stages(training: DataFrame, post_count: int) -> list[Transformer]:
+    """The steps from ``tokens`` to ``features``: drop the commonest words, and hash the rest."""
+    common = (
+        training.select(F.explode("tokens").alias("token"))
+        .where(~is_trait(F.col("token")))
+        .groupBy("token")
+        .count()
+        .where(F.col("count") > MAX_WORD_SHARE * post_count)
+        .orderBy(F.desc("count"), "token")
+    )
+    stop_words = [row.token for row in common.take(MAX_STOP_WORDS)]
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES)
+    if not stop_words:
+        return [hashing]
+    remover = StopWordsRemover(
+        inputCol="tokens", outputCol="telling", stopWords=stop_words, caseSensitive=True
+    )
+    return [remover, hashing.setInputCol("telling")]
+
+
 def _ordering_report(tested: DataFrame) -> DataFrame:
     """The share of rightly ordered pairs is the area under the ROC curve."""
     answered, count = tested.agg(F.count_if("answered"), F.count("*")).first()

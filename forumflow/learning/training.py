@@ -40,6 +40,10 @@ def trait(name: str, value: Column | str) -> Column:
     return F.concat_ws("", F.lit(f"{name}="), value)
 
 
+def is_trait(token: Column) -> Column:
+    return token.contains("=")
+
+
 def magnitude(value: Column, steps_per_doubling: int = 1) -> Column:
     """A size on a coarse logarithmic scale; null stays null."""
     return F.floor(steps_per_doubling * F.log2(F.abs(value) + 1))
