@@ -89,7 +89,8 @@ class Crawl:
     def pages(self) -> DataFrame:
         """The accepted pages of ``run_feeds``, with ``raw_rows``, ``hits`` and the run's settings.
 
-        The array ``wanted`` says for each item whether it lies in the run's window.
+        The array ``wanted`` says for each item whether it lies in the run's window. Only those that
+        do keep their long texts.
         """
         settings = self.run_feeds.select(
             *RUN_FEED,
@@ -110,8 +111,14 @@ class Crawl:
             F.col("stage").isNull() | (~_merging_details() & (F.col("page") > F.col("last_page")))
         )
         is_read = is_valid() & F.col("is_page") & (F.col("page") >= F.col("first_page")) & is_new
+        items = F.zip_with(
+            "items",
+            "wanted",
+            lambda item, hit: F.when(hit, item).otherwise(self.reader.without_texts(item)),
+        )
         counted = pages.withColumn("wanted", wanted).withColumns(
             {
+                "items": items,
                 "raw_rows": F.array_size("items").cast("bigint"),
                 "hits": F.array_size(F.filter("wanted", lambda hit: hit)).cast("bigint"),
                 "is_read": is_read,

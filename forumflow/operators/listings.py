@@ -96,6 +96,13 @@ class ListingReader:
             items = items.withColumn("content", filled)
         return items.drop("items", "item", "content_html")
 
+    def without_texts(self, item: Column) -> Column:
+        """An item with its long texts blanked, for when it only has to be accounted for."""
+        for field in ("title", "content", "content_html"):
+            if field in self._item_fields:
+                item = item.withField(field, F.lit(""))
+        return item
+
     @property
     def _item_fields(self) -> list[str]:
         needs_html = "content" in self.fields and FEED_POSTS in self.datasets

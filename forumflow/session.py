@@ -21,15 +21,17 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
-# For sessions that this library starts.
-RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
+# For sessions that this library starts; these cannot be changed later.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One export compiles more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # The streams accept arbitrarily late rows, so their state must not live on the heap.
+}
+
+# Defaults for those sessions. The streams accept any lateness, so their state outgrows the heap.
+STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -37,11 +39,11 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def configure(spark: SparkSession) -> SparkSession:
+def configure(spark: SparkSession, defaults: Mapping[str, str] = DEFAULT_SETTINGS) -> SparkSession:
     """Apply the required settings to an existing session, and the defaults that it lacks."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
-    for name, value in DEFAULT_SETTINGS.items():
+    for name, value in defaults.items():
         spark.conf.set(name, spark.conf.get(name, value))
     return spark
 
@@ -53,7 +55,8 @@ def build_session(
     builder = SparkSession.builder.appName("forumflow")
     if master:
         builder = builder.master(master)
-    return configure(builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate())
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    return configure(spark, DEFAULT_SETTINGS | STATE_SETTINGS)
 
 
 def shuffle_width(spark: SparkSession) -> int:
