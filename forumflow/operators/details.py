@@ -97,14 +97,15 @@ def parse_board(responses: DataFrame) -> DataFrame:
     parts = F.col("parts")
     parsed = _without_body(responses, BOARD, parts=detail_parts("body"))
     tags = F.transform(F.array_remove(parts["tags"], ""), lambda tag: F.ltrim(tag, F.lit("#")))
-    labelled = parsed.withColumns(
+    counters = F.transform(parts["counters"], _named_counter)
+    labelled = parsed.withColumn("counters", counters).withColumns(
         {
             "readable": F.lit(True),
             "content": parts["content"],
             "category": parts["category"],
             "date_text": parts["date_text"],
             "tags": F.array_join(tags, ", "),
-            **{name: _labelled_figure(parts["counters"], name) for name in COUNTER_LABELS},
+            **{name: _last_figure("counters", name) for name in COUNTER_LABELS},
         }
     )
     has_votes = (F.col("likes") != "") | (F.col("dislikes") != "")
@@ -112,16 +113,19 @@ def parse_board(responses: DataFrame) -> DataFrame:
         name: F.when(has_votes, F.col(name)).otherwise(digits(F.get(parts["votes"], index)))
         for index, name in enumerate(("likes", "dislikes"))
     }
-    return labelled.withColumns(from_buttons).drop("parts")
+    return labelled.withColumns(from_buttons).drop("parts", "counters")
 
 
-def _labelled_figure(counters: Column, name: str) -> Column:
-    """The digits of the last counter whose label's first line has this word and no earlier one."""
-    words = list(COUNTER_LABELS.values())
-    word = COUNTER_LABELS[name]
-    no_earlier_word = "".join(rf"(?![^\n]*{other})" for other in words[: words.index(word)])
-    pattern = rf"\A{no_earlier_word}[^\n]*{word}"
-    matching = F.filter(counters, lambda counter: counter["label"].rlike(pattern))
+def _named_counter(counter: Column) -> Column:
+    """Add a counter's ``name``: that of the first known word in the first line of its label."""
+    line = F.substring_index(counter["label"], "\n", 1)
+    names = [F.when(line.contains(word), name) for name, word in COUNTER_LABELS.items()]
+    return counter.withField("name", F.coalesce(*names))
+
+
+def _last_figure(counters: str, name: str) -> Column:
+    """The digits of the last counter of this name; it overwrites earlier ones even if blank."""
+    matching = F.filter(counters, lambda counter: counter["name"] == name)
     return digits(F.try_element_at(matching, F.lit(-1))["figure"])
 
 
