@@ -8,27 +8,37 @@ once its marker file exists. A job that stops midway therefore leaves the old ou
 from __future__ import annotations
 
 import logging
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
+from forumflow.session import STAGING_SETTINGS, using
+
 log = logging.getLogger(__name__)
 
 _MARKER = "_PUBLISHED"
 _VERSION_PATTERN = "v" + "[0-9]" * 8
 
+# The folder that ``stage`` made for each table that it returned.
+_STAGED_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_dir(spark: SparkSession) -> str:
-    """The folder that all executors can reach, as named by ``spark.checkpoint.dir``."""
+    """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
+
+    Only a session that runs in a single process may leave it unset; it gets a temporary folder.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="forumflow-"))
     return context.getCheckpointDir()
@@ -45,17 +55,29 @@ def output_folder(spark: SparkSession, output_dir: str | None, name: str) -> str
 
 
 def stage(rows: DataFrame, name: str) -> DataFrame:
-    """Write rows to the shared folder and read them back; the copy goes when the session ends.
+    """Write rows to the shared folder and read them back.
 
     This cuts the lineage in a way that survives lost executors. Unlike with a cache, later steps
-    read only the columns that they need, and Spark knows the true size when it plans a join.
+    read only the columns that they need, and Spark knows the true size when it plans a join. The
+    copy goes when it is released, or else when the session ends.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, name)
-    rows.write.parquet(folder)
+    with using(spark, STAGING_SETTINGS):
+        rows.write.parquet(folder)
     file_system, path = _hadoop_path(spark, folder)
     file_system.deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(folder)
+    staged = spark.read.schema(rows.schema).parquet(folder)
+    _STAGED_FOLDERS[staged] = folder
+    return staged
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that ``stage`` returned, once nothing will read them again."""
+    for table in tables:
+        file_system, path = _hadoop_path(table.sparkSession, _STAGED_FOLDERS.pop(table))
+        file_system.cancelDeleteOnExit(path)
+        file_system.delete(path, True)
 
 
 def stage_measured(rows: DataFrame, name: str, **measures: Column) -> tuple[DataFrame, dict]:
