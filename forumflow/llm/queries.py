@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forumflow.llm.exact_duplicates import find_exact_duplicates
 from forumflow.llm.language import fit_language_model
 from forumflow.llm.mixing import mix_sources, repeating_weights
+from forumflow.llm.near_duplicates import find_near_duplicates
+from forumflow.llm.packing import cut_pieces, pack_pieces
+from forumflow.llm.repeated_spans import remove_repeated_spans
 from forumflow.llm.tables import in_fold, read_corpus_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
+TOKENIZER_FILE = "byte_bpe_50k.json"
+SEQUENCE_LENGTH = 1024
+END_OF_DOCUMENT = 2
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,3 +39,32 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(0, 5)
     predicted = fit_language_model(docs.where(~held_out)).predict(docs)
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, at a similarity of 0.8 in five-word shingles."""
+    return find_near_duplicates(read_corpus_table(spark, data_dir, "documents"))
+
+
+def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 100-byte strings that occurred earlier."""
+    cleaned = remove_repeated_spans(read_corpus_table(spark, data_dir, "documents"))
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str = "") -> DataFrame:
+    """Where each piece of each document lies in sequences of at most 1,024 tokens."""
+    pieces = token_pieces(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+
+
+def token_pieces(docs: DataFrame, tokenizer_dir: str = "") -> DataFrame:
+    """Cut documents with the tokenizer in a folder; by default, the one in ``TOKENIZER_DIR``."""
+    folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    return cut_pieces(docs, folder / TOKENIZER_FILE, SEQUENCE_LENGTH, END_OF_DOCUMENT)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forumflow.operators.keyed import first_per_key
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     # Judgements, 0 or 1, of some of the documents.
@@ -30,3 +32,17 @@ def in_fold(fold: int, folds: int) -> Column:
     """Whether a row's ``doc_id`` falls into one of several stable folds; false without an id."""
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
     return (checksum % folds).eqNullSafe(fold)
+
+
+def identified_texts(docs: DataFrame) -> DataFrame:
+    """The rows that have an id: ``doc_id``, ``text``, and a hash of the text as ``variant``."""
+    text = F.make_valid_utf8(whole_text())
+    with_id = docs.where(F.col("doc_id").isNotNull())
+    return with_id.select(
+        F.col("doc_id").cast("long"), text.alias("text"), F.xxhash64(whole_text()).alias("variant")
+    )
+
+
+def one_per_id(rows: DataFrame) -> DataFrame:
+    """Reduce rows derived from ``identified_texts`` to one per id, always that of the same text."""
+    return first_per_key(rows, ["doc_id"], F.col("variant")).drop("variant")
