@@ -5,17 +5,27 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumflow.llm.exact_duplicates import find_exact_duplicates
 from forumflow.llm.language import fit_language_model
 from forumflow.llm.mixing import mix_sources, repeating_weights
 from forumflow.llm.near_duplicates import find_near_duplicates
+from forumflow.llm.neighbours import nearest_neighbours
 from forumflow.llm.packing import cut_pieces, pack_pieces
+from forumflow.llm.personal_data import fit_personal_data_model
+from forumflow.llm.personal_patterns import KINDS
+from forumflow.llm.quality import QualityModel, fit_quality_model
 from forumflow.llm.repeated_spans import remove_repeated_spans
 from forumflow.llm.tables import in_fold, read_corpus_table
+from forumflow.llm.toxicity import fit_toxicity_model
 
+MIN_SCORE = 0.7
+# The fold that is held out from learning, and the number of folds.
+QUALITY_FOLD = (2, 4)
+TOXICITY_FOLD = (1, 3)
+LANGUAGE_FOLD = (0, 5)
 SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SEQUENCE_LENGTH = 1024
@@ -36,7 +46,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language; a fifth of them is held out from learning."""
-    docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(0, 5)
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(*LANGUAGE_FOLD)
     predicted = fit_language_model(docs.where(~held_out)).predict(docs)
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
@@ -68,3 +78,56 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str = "") -> DataFrame:
     """Cut documents with the tokenizer in a folder; by default, the one in ``TOKENIZER_DIR``."""
     folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
     return cut_pieces(docs, folder / TOKENIZER_FILE, SEQUENCE_LENGTH, END_OF_DOCUMENT)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality; a quarter of the labels is held out from learning."""
+    scores = quality_model(spark, data_dir).score(read_corpus_table(spark, data_dir, "documents"))
+    return _judged(scores, in_fold(*QUALITY_FOLD))
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    labels = _labels(spark, data_dir, "quality").where(~in_fold(*QUALITY_FOLD))
+    return fit_quality_model(read_corpus_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity; a third of the labels is held out from learning."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(*TOXICITY_FOLD)
+    model = fit_toxicity_model(docs, _labels(spark, data_dir, "toxic").where(~held_out))
+    return _judged(model.score(docs), held_out)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's matches of every kind of personal data, and all its spans as text."""
+
+    def count(kind: str) -> Column:
+        spans = F.filter("base_spans", lambda span: span.kind == kind)
+        return F.size(spans).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: str) -> Column:
+        parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(parts, ",")
+
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return fit_personal_data_model(docs).find(docs).select(
+        "doc_id",
+        *map(count, KINDS),
+        F.sha2(listed("base_spans"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest of all other vectors to each vector whose id is divisible by 20."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), count=20)
+
+
+def _labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    return read_corpus_table(spark, data_dir, "labels").select("doc_id", F.col(column).alias("label"))
+
+
+def _judged(scores: DataFrame, held_out: Column) -> DataFrame:
+    predicted = (F.col("score") >= MIN_SCORE).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))

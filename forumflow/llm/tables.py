@@ -38,11 +38,25 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     """The rows that have an id: ``doc_id``, ``text``, and a hash of the text as ``variant``."""
     text = F.make_valid_utf8(whole_text())
     with_id = docs.where(F.col("doc_id").isNotNull())
-    return with_id.select(
-        F.col("doc_id").cast("long"), text.alias("text"), F.xxhash64(whole_text()).alias("variant")
-    )
+    return with_id.select(F.col("doc_id").cast("long"), text.alias("text"), _variant())
 
 
 def one_per_id(rows: DataFrame) -> DataFrame:
     """Reduce rows derived from ``identified_texts`` to one per id, always that of the same text."""
     return first_per_key(rows, ["doc_id"], F.col("variant")).drop("variant")
+
+
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """The same choice among whole rows, which keep all their columns."""
+    rows = docs.select("doc_id", F.struct("*").alias("row"), _variant())
+    return one_per_id(rows).select("row.*")
+
+
+def with_ids(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose ``doc_id`` occurs in ``chosen``."""
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    return rows.join(chosen.select("doc_id"), "doc_id", "left_semi").select("row.*")
+
+
+def _variant() -> Column:
+    return F.xxhash64(whole_text()).alias("variant")
