@@ -155,8 +155,9 @@ def _likely_spans(
     for first, end in pairwise([*np.flatnonzero(begins), len(likely)]):
         run, offset = likely[first:end], tokens.buffer.offsets[rows[first]]
         if len(words := run[~tokens.is_mark[run]]):
-            start, end = tokens.words.starts[run[0]] - offset, tokens.words.ends[words[-1]] - offset
-            yield rows[first], Span(start, kinds[first], end)
+            start, end = tokens.words.starts[words[0]], tokens.words.ends[words[-1]]
+            start -= words[0] > run[0] and tokens.buffer.data[start - 1] == ord("(")
+            yield rows[first], Span(start - offset, kinds[first], end - offset)
 
 
 def _in_code_points(text: bytes, spans: list[Span]) -> list[dict]:

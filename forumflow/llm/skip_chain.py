@@ -16,6 +16,9 @@ from forumflow.llm.training import Parameters, minimize
 # Evidence travels one edge per sweep.
 SWEEPS = 10
 
+# One skip edge must be able to outweigh all features of a token, so its weight counts manifold.
+_SKIP_SCALE = np.float64(3)
+
 
 @dataclass(frozen=True)
 class TokenGraph:
@@ -38,7 +41,7 @@ class Beliefs:
 
     def __init__(self, weights: Parameters, graph: TokenGraph):
         self._graph = graph
-        self._chain, self._skip = np.exp(-weights["chain"]), np.exp(-weights["skip"])
+        self._chain, self._skip = np.exp(-weights["chain"]), np.exp(-_SKIP_SCALE * weights["skip"])
         scores = np.ascontiguousarray(sum(weights["token"].take(row, 0) for row in graph.features).T)
         own = np.exp(np.maximum(scores - scores.max(axis=0), -30))
         fixed = np.flatnonzero(graph.known)
@@ -84,7 +87,7 @@ class Beliefs:
         return {
             "token": np.stack(token, axis=1, dtype=observed.dtype),
             "chain": observed[:, lefts] @ observed[:, lefts + 1].T - chain,
-            "skip": observed[:, graph.sources] @ observed[:, graph.echoes].T - skip,
+            "skip": _SKIP_SCALE * (observed[:, graph.sources] @ observed[:, graph.echoes].T - skip),
         }
 
 
