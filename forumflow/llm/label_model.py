@@ -52,7 +52,7 @@ class LabelModel:
 
 
 def fit_label_model(
-    votes: np.ndarray, unlabelled: np.ndarray, labelled: np.ndarray, steps: int = 50
+    votes: np.ndarray, unlabelled: np.ndarray, labelled: np.ndarray, steps: int = 100
 ) -> LabelModel:
     """Fit the model to the distinct rows of ``votes`` (0 or 1) and their numbers of documents.
 
@@ -66,12 +66,14 @@ def fit_label_model(
     documents = max(unlabelled.sum() + labelled.sum(), 2)
     voters = votes.shape[1]
     one_hot = np.stack([1 - votes, votes], axis=-1).reshape(len(votes), 2 * voters).astype(float)
-    for _ in range(steps):
+    for step in range(steps):
         masses = known + unlabelled * np.stack([1 - belief, belief])
         pairs = np.stack([(one_hot.T * mass) @ one_hot for mass in masses]) + _PSEUDO_COUNT
         joint = pairs.reshape(2, voters, 2, voters, 2) / (masses.sum() + 8 * _PSEUDO_COUNT)
-        # An edge has two parameters, and must pay for them by the Bayesian information criterion.
-        model = LabelModel(joint, _spanning_forest(_dependence(joint), np.log(documents) / documents))
+        # An edge must pay for its two parameters by the Bayesian information criterion. At first it
+        # costs more, or the edges would explain the agreement that is due to the label.
+        price = max(np.log(documents) / documents, 0.1 * 0.95**step)
+        model = LabelModel(joint, _spanning_forest(_dependence(joint), price))
         belief = model.posterior(votes)
     return model
 
