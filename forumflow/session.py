@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Results or their spread over tasks depend on these, so they are applied to any session given.
+# Results depend on this when they are computed, however late, so it is set on any session given.
 REQUIRED_SETTINGS = {
     # A JSON object with a repeated key is valid; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Split the partitions of a hot join key even where that costs one more shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-# Applied unless the session sets them. Forum text compresses well and is costly to process, so a
-# few hundred kilobytes are worth a task while cores are idle. Large inputs are not affected.
+# Tuning for sessions that this library starts, unless they set these themselves.
 DEFAULT_SETTINGS = {
+    # Split the partitions of a hot join key even where that costs one more shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Forum text compresses well and is costly to process, so a few hundred kilobytes are worth a
+    # task while cores are idle. Large inputs are not affected.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
@@ -31,13 +34,13 @@ STAGING_SETTINGS = {
 # For sessions that this library starts; these cannot be changed later.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Recording the Python call site of every expression dominates the time to build a plan.
+    # Recording the call site of every expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One export compiles more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-# Defaults for those sessions. The streams accept any lateness, so their state outgrows the heap.
+# Defaults for every stream. The streams accept any lateness, so their state outgrows the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -45,30 +48,47 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Per session and setting that ``using`` has changed: how many blocks need it, and its old value.
+_USERS: Counter[tuple[SparkSession, str]] = Counter()
+_OWN_VALUES: dict[tuple[SparkSession, str], str | None] = {}
+_LOCK = threading.Lock()
+
 
-def configure(spark: SparkSession, defaults: Mapping[str, str] = DEFAULT_SETTINGS) -> SparkSession:
-    """Apply the required settings to an existing session, and the defaults that it lacks."""
+def configure(spark: SparkSession) -> SparkSession:
+    """Apply the required settings to an existing session."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
-    for name, value in defaults.items():
-        spark.conf.set(name, spark.conf.get(name, value))
     return spark
 
 
+def unset_among(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """The defaults for which the session has no value of its own."""
+    with _LOCK:
+        own = {
+            name: _OWN_VALUES.get((spark, name), spark.conf.get(name, None)) for name in defaults
+        }
+    return {name: value for name, value in defaults.items() if own[name] is None}
+
+
 @contextmanager
 def using(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for the length of a block, and then restore the session's own."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    """Apply settings until the last block that uses them ends, on whichever thread that is."""
+    with _LOCK:
+        for name, value in settings.items():
+            _OWN_VALUES.setdefault((spark, name), spark.conf.get(name, None))
+            _USERS[spark, name] += 1
+            spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _LOCK:
+            for name in settings:
+                _USERS[spark, name] -= 1
+                if not _USERS[spark, name]:
+                    del _USERS[spark, name]
+                    spark.conf.unset(name)
+                    if (own := _OWN_VALUES.pop((spark, name))) is not None:
+                        spark.conf.set(name, own)
 
 
 def build_session(
@@ -79,7 +99,9 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    return configure(spark, DEFAULT_SETTINGS | STATE_SETTINGS)
+    for name, value in unset_among(spark, DEFAULT_SETTINGS).items():
+        spark.conf.set(name, value)
+    return configure(spark)
 
 
 def shuffle_width(spark: SparkSession) -> int:

@@ -10,7 +10,7 @@ from forumflow.operators import requests
 from forumflow.operators.bloom import single_bit
 from forumflow.operators.keyed import join_static
 from forumflow.operators.paging import RUN_FEED
-from forumflow.sources.storage import output_folder, stage
+from forumflow.sources.storage import output_folder, release, stage_measured
 from forumflow.sources.tables import read_stream, read_table
 from forumflow.streaming.sinks import MergedTable, UpsertTable, for_each_batch, upsert_stream
 
@@ -20,6 +20,9 @@ ALERT_FAILURE_SHARE = 0.25
 
 _PAGES_PER_WORD = 64
 
+# Bitmaps are stored on so many shelves, each of which takes stretches of consecutive run ids.
+_SHELVES, _RUNS_PER_STRETCH = 1024, 4096
+
 
 def stream_request_outcomes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -76,14 +79,16 @@ def stream_feed_progress(
     marks = page_marks(
         read_stream(spark, data_dir, "responses"), read_table(spark, data_dir, "feeds")
     )
-    bitmaps = MergedTable(spark, f"{folder}/bitmaps", marks.schema, merge_marks)
+    bitmaps = MergedTable(spark, f"{folder}/bitmaps", marks.schema, merge_marks, ["shelf"])
     progress = UpsertTable(spark, f"{folder}/table", feed_progress(marks).schema, RUN_FEED)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        changes = stage(merge_marks(batch), "marks")
+        changes, seen = stage_measured(merge_marks(batch), "marks", shelves=F.collect_set("shelf"))
         bitmaps.add(changes, batch_id)
-        touched = bitmaps.read().join(changes.select(RUN_FEED).distinct(), RUN_FEED, "left_semi")
+        stored = bitmaps.read().where(F.col("shelf").isin(list(seen["shelves"])))
+        touched = stored.join(changes.select(RUN_FEED).distinct(), RUN_FEED, "left_semi")
         progress.add(feed_progress(touched), batch_id)
+        release(changes)
 
     for_each_batch(marks, folder, apply)
     return progress.read()
@@ -104,12 +109,13 @@ def page_marks(responses: DataFrame, feeds: DataFrame) -> DataFrame:
             F.floor(offset / _PAGES_PER_WORD).alias("word"),
             F.when(done, single_bit(offset % _PAGES_PER_WORD)).otherwise(0).alias("bits"),
             F.when(done, F.col("page")).alias("highest_page"),
+            F.pmod(F.floor(F.col("run_id") / _RUNS_PER_STRETCH), F.lit(_SHELVES)).alias("shelf"),
         )
     )
 
 
 def merge_marks(marks: DataFrame) -> DataFrame:
-    word = [*RUN_FEED, "first_page", "word"]
+    word = [*RUN_FEED, "shelf", "first_page", "word"]
     return marks.groupBy(*word).agg(
         F.bit_or("bits").alias("bits"), F.max("highest_page").alias("highest_page")
     )

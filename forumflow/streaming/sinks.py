@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from forumflow.operators.keyed import last_per_key
+from forumflow.session import STATE_SETTINGS, unset_among, using
 from forumflow.sources.storage import Table
 
 BATCHES_PER_COMPACTION = 50
@@ -20,7 +21,8 @@ class MergedTable:
 
     A batch appends its changes, and reading merges the rows of each key. ``merge`` must give the
     same result however its input is split or repeated, which makes a replayed batch harmless. From
-    time to time the merged rows are published as a new version, so that reads stay cheap.
+    time to time the merged rows are published as a new version, so that reads stay cheap. A
+    filter on keys that are in ``partition_by`` spares a read the other partitions.
     """
 
     def __init__(
@@ -29,15 +31,17 @@ class MergedTable:
         root: str,
         schema: StructType | str,
         merge: Callable[[DataFrame], DataFrame],
+        partition_by: Sequence[str] = (),
     ):
         self._table = Table(spark, root)
         self._schema = schema
         self._merge = merge
+        self._partition_by = partition_by
 
     def add(self, changes: DataFrame, batch_id: int) -> None:
-        self._table.append(changes)
+        self._table.append(changes, self._partition_by)
         if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
-            self._table.replace(self._merged())
+            self._table.replace(self._merged(), self._partition_by)
 
     def read(self) -> DataFrame:
         return self._merged()
@@ -67,7 +71,8 @@ class UpsertTable(MergedTable):
 
 def append_stream(rows: DataFrame, folder: str) -> DataFrame:
     """Append a stream's rows to a table exactly once, and return the table."""
-    _run_to_end(rows.writeStream.format("parquet").option("path", f"{folder}/table"), folder)
+    writer = rows.writeStream.format("parquet").option("path", f"{folder}/table")
+    _run_to_end(rows.sparkSession, writer, folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/table")
 
 
@@ -80,11 +85,13 @@ def upsert_stream(aggregates: DataFrame, folder: str, keys: Sequence[str]) -> Da
 
 def for_each_batch(rows: DataFrame, folder: str, apply: Callable[[DataFrame, int], None]) -> None:
     """Hand the new or changed rows of every batch to a function, at least once."""
-    _run_to_end(rows.writeStream.outputMode("update").foreachBatch(apply), folder)
+    writer = rows.writeStream.outputMode("update").foreachBatch(apply)
+    _run_to_end(rows.sparkSession, writer, folder)
 
 
-def _run_to_end(writer: DataStreamWriter, folder: str) -> None:
-    query = (
-        writer.option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True).start()
-    )
+def _run_to_end(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
+    writer = writer.option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True)
+    # A stream keeps the settings that it was started with.
+    with using(spark, unset_among(spark, STATE_SETTINGS)):
+        query = writer.start()
     query.awaitTermination()
