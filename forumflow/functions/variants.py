@@ -20,6 +20,13 @@ ANY = "variant"
 
 _END_MARK = "end_of_document_5f0c1b7e"
 
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "columnNameOfCorruptRecord": "damaged",
+}
+
 # Integers beyond 64 bits are stored as long decimals; short decimals were written like 12.0.
 _INTEGER_TYPES = r"\A(BIGINT|DECIMAL\((19|[23]\d),0\))\z"
 
@@ -56,6 +63,25 @@ def parse_document(text: Column | str, fields: str) -> Column:
     )
 
 
+def parse_large_object(text: Column | str, fields: str) -> Column:
+    """The declared fields of a JSON object that may be too large for one variant; else null.
+
+    The text is read as a stream, and only the fields or elements declared as ``ANY`` become
+    variants. Unlike with ``parse_document``, a declared array that is none voids the whole object.
+    """
+    marked = F.concat(F.lit('{"pair":['), text, F.lit(f',{{"{_END_MARK}":true}}]}}'))
+    schema = f"pair array<struct<{fields}, {_END_MARK} boolean>>, damaged string"
+    return let(
+        F.from_json(marked, schema, _STRICT_JSON),
+        lambda row: F.when(row.damaged.isNull() & F.get(row.pair, 1)[_END_MARK], row.pair[0]),
+    )
+
+
+def as_struct(value: Column, fields: str) -> Column:
+    """The declared fields of a JSON object; null for any other value."""
+    return F.try_variant_get(value, "$", f"struct<{fields}>")
+
+
 def untrimmed(field: Column) -> Column:
     """The text of a field declared as ``STRING``; '' if there was no string."""
     return or_empty(field.cast("string"))

@@ -23,11 +23,12 @@ def inspect(checkpoints: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     The records hold the given columns as fields declared as ``variants.STRING``.
     """
     record = ", ".join(f"{column} {V.STRING}" for column in columns)
-    parsed = V.parse_document("payload", f"last_page {V.ANY}, records array<struct<{record}>>")
-    read = checkpoints.withColumn("state", parsed["object"]).withColumns(
+    state = V.parse_large_object("payload", f"last_page {V.ANY}, records array<{V.ANY}>")
+    records = F.transform("state.records", lambda value: V.as_struct(value, record))
+    read = checkpoints.withColumn("state", state).withColumns(
         {
             "last_page": V.integer_text(F.col("state.last_page")).try_cast("bigint"),
-            "records": F.array_compact("state.records"),
+            "records": F.array_compact(records),
         }
     )
     usable = F.coalesce((F.col("last_page") >= 0) & F.col("records").isNotNull(), F.lit(False))
