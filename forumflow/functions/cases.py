@@ -26,7 +26,7 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with a costly value evaluated once however often ``use`` mentions it.
 
     Spark shares no subexpressions inside lambdas or conditional branches. Avoid this inside another
-    lambda that feeds a Python UDF: Spark then fails to plan the UDF.
+    lambda that feeds a UDF: Spark then fails to plan the UDF.
     """
     return F.transform(F.array(value), use)[0]
 

@@ -1,8 +1,8 @@
 """Column expressions over HTML.
 
-These are the library's only Python UDFs. They hand back raw strings; what the strings mean (ids,
-counters, tags, which rows count) is decided by Spark expressions in the operators. A UDF runs on
-every row, even under ``when``, so callers pass null for the rows that they want skipped.
+These are the library's only user-defined functions. They hand back raw strings; what the strings
+mean (ids, counters, tags, which rows count) is decided by Spark expressions in the operators. A UDF
+runs on every row, even under ``when``, so callers pass null for the rows that they want skipped.
 """
 
 from __future__ import annotations
@@ -42,8 +42,6 @@ def _per_value(read: Callable, result_type: str, values: Column | str) -> Column
     arrow_type = to_arrow_type(spark_type)
 
     def read_html(batch: pa.Array) -> pa.Array:
-        # By default a numeric entity of thousands of digits would raise an error.
-        sys.set_int_max_str_digits(0)
         results = [None if value is None else read(value) for value in batch.to_pylist()]
         return pa.array(results, arrow_type)
 

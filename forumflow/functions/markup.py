@@ -11,10 +11,10 @@ import re
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable
-from html import unescape
+from html import unescape as _decode_entities
 from html.entities import html5
 
-# These patterns mean the same to Python and to Spark, and take time linear in the page.
+# These patterns mean the same to ``re`` and to Spark, and take time linear in the page.
 ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
 _CODE = "|".join(
     rf"{name}(?=[\s/>]){ATTRIBUTES}>.*?(?:</{name}(?=[\s/>])[^>]*+>?|$)"
@@ -28,6 +28,8 @@ _ATTRIBUTE = re.compile(
     r"""(?s)([^\s/=]++)(?:\s*+=\s*+(?:(["'])(.*?)(?:\2|\Z)|(\S*+)))?""", re.ASCII
 )
 _ENTITY_IN_ATTRIBUTE = re.compile(r"&(#\w+;?|\w+;|\w++(?!=))", re.ASCII)
+# Eight significant digits already lie beyond Unicode, and thousands would raise an error.
+_LONG_NUMERIC_ENTITY = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # Elements that hold no text or other elements: HTML's void elements, then scripts and styles.
 _CHILDLESS = {
@@ -43,6 +45,10 @@ def text_of(html: str) -> str:
     return _join(_SPLITTER.split(html)[::2], "\n")
 
 
+def unescape(text: str) -> str:
+    return _decode_entities(_LONG_NUMERIC_ENTITY.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _join(pieces: list[str], separator: str) -> str:
     return separator.join(filter(None, [unescape(piece).strip() for piece in pieces if piece]))
 
