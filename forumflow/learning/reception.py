@@ -1,6 +1,7 @@
 """Linear models of how a post will be received: its views, and whether a question is answered.
 
-Words and traits are hashed into a fixed number of features, so a model's size is fixed too.
+Words and traits are hashed into a number of ``features``, which fixes a model's size. The log tells
+whether a fit converged within its ``max_iterations``.
 """
 
 from __future__ import annotations
@@ -10,9 +11,10 @@ from datetime import date
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF, StopWordsRemover
+from pyspark.ml.feature import ElementwiseProduct, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +23,10 @@ from forumflow.functions.dates import utc_date
 from forumflow.functions.text import strip
 from forumflow.learning.training import (
     DEFAULT_CUTOFF,
+    DEFAULT_FEATURES,
     is_training,
     is_trait,
+    log_convergence,
     magnitude,
     prose_words,
     publish_results,
@@ -31,12 +35,10 @@ from forumflow.learning.training import (
 from forumflow.operators.posts import POST_KEY, read_current_posts
 from forumflow.sources.storage import stage_measured
 
-FEATURES = 2**16
-MAX_ITERATIONS = 30
+DEFAULT_ITERATIONS = 30
 
-# Words in over this share of the training posts only add noise. So many at most are set aside.
+# Words in over this share of the training posts only add noise.
 MAX_WORD_SHARE = 0.1
-MAX_STOP_WORDS = 1000
 
 # ln(1 + views) of the largest counter that the tables can hold.
 _MAX_LOG_VIEWS = 43.7
@@ -62,7 +64,12 @@ def question_tokens() -> Column:
 
 
 def predict_views(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = DEFAULT_CUTOFF,
+    features: int = DEFAULT_FEATURES,
+    max_iterations: int = DEFAULT_ITERATIONS,
 ) -> DataFrame:
     """The views to expect of a post, from where it was posted, its length and its age.
 
@@ -72,10 +79,10 @@ def predict_views(
     views = F.col("views")
     examples = [view_tokens().alias("tokens"), F.log1p(views).alias("label")]
     posts = read_current_posts(spark, data_dir, views, *examples, is_training(views >= 0, cutoff))
-    model = LinearRegression(regParam=0.05, maxIter=MAX_ITERATIONS, tol=1e-3)
+    model = LinearRegression(regParam=0.05, maxIter=max_iterations, tol=1e-3)
     expected = F.expm1(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_MAX_LOG_VIEWS)))
     with publish_results(spark, output_dir, "predict_views") as results:
-        estimated = _fit_and_apply(posts, model, expected, results.model_path)
+        estimated = _fit_and_apply(posts, model, features, expected, results.model_path)
         predictions = results.save_predictions(
             estimated.select(*POST_KEY, views, F.col("estimate").alias("expected_views"))
         )
@@ -86,7 +93,12 @@ def predict_views(
 
 
 def predict_answered(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = DEFAULT_CUTOFF,
+    features: int = DEFAULT_FEATURES,
+    max_iterations: int = DEFAULT_ITERATIONS,
 ) -> DataFrame:
     """How likely each new question is to be answered, from its wording and length.
 
@@ -104,11 +116,11 @@ def predict_answered(
     questions = posts.where(F.col("dataset") == QUESTIONS.name)
     # Unstandardized, the penalty weighs most on rare words, which would otherwise be overfitted.
     model = LogisticRegression(
-        family="binomial", regParam=0.02, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4
+        family="binomial", regParam=0.02, standardization=False, maxIter=max_iterations, tol=1e-4
     )
     with publish_results(spark, output_dir, "predict_answered") as results:
         estimated = _fit_and_apply(
-            questions, model, vector_to_array("probability")[1], results.model_path
+            questions, model, features, vector_to_array("probability")[1], results.model_path
         )
         probability = F.col("estimate").alias("probability")
         predictions = results.save_predictions(
@@ -119,7 +131,7 @@ def predict_answered(
 
 
 def _fit_and_apply(
-    posts: DataFrame, estimator: Estimator, estimate: Column, model_path: str
+    posts: DataFrame, estimator: Estimator, features: int, estimate: Column, model_path: str
 ) -> DataFrame:
     """Fit ``label`` on the training posts' ``tokens``, and add an ``estimate`` to the other posts.
 
@@ -130,30 +142,30 @@ def _fit_and_apply(
     if not seen["examples"]:
         return others.withColumn("estimate", F.lit(None).cast("double"))
     training = posts.where("is_training")
-    stages = [*_feature_stages(training, seen["examples"]), estimator]
-    Pipeline(stages=stages).fit(training).save(model_path)
+    stages = [*_feature_stages(training, seen["examples"], features), estimator]
+    fitted = Pipeline(stages=stages).fit(training)
+    log_convergence(fitted.stages[-1].summary.totalIterations, estimator.getMaxIter())
+    fitted.save(model_path)
     # The saved model has no training summary, which refers to the session and cannot be shipped.
     return PipelineModel.load(model_path).transform(others).withColumn("estimate", estimate)
 
 
-def _feature_stages(training: DataFrame, post_count: int) -> list[Transformer]:
-    """The steps from ``tokens`` to ``features``: drop the commonest words, and hash the rest."""
+def _feature_stages(training: DataFrame, post_count: int, features: int) -> list[Transformer]:
+    """The steps from ``tokens`` to ``features``: hash them, and blank the commonest words."""
+    hashing = HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=features)
     common = (
         training.select(F.explode("tokens").alias("token"))
         .where(~is_trait(F.col("token")))
         .groupBy("token")
         .count()
         .where(F.col("count") > MAX_WORD_SHARE * post_count)
-        .orderBy(F.desc("count"), "token")
+        .select(F.array("token").alias("tokens"))
     )
-    stop_words = [row.token for row in common.take(MAX_STOP_WORDS)]
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES)
-    if not stop_words:
-        return [hashing]
-    remover = StopWordsRemover(
-        inputCol="tokens", outputCol="telling", stopWords=stop_words, caseSensitive=True
-    )
-    return [remover, hashing.setInputCol("telling")]
+    # The words stay in Spark; only one vector comes back. The empty row keeps its sum defined.
+    padded = common.union(training.sparkSession.range(1).select(F.array()))
+    marked = hashing.transform(padded).agg(Summarizer.sum(F.col("hashed"))).first()[0]
+    mask = (marked.toArray() == 0).astype(float)
+    return [hashing, ElementwiseProduct(scalingVec=mask, inputCol="hashed", outputCol="features")]
 
 
 def _ordering_report(tested: DataFrame) -> DataFrame:

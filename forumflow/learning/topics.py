@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forumflow.functions.cases import let
 from forumflow.functions.text import words
-from forumflow.learning.training import prose_words, publish_results
+from forumflow.learning.training import (
+    DEFAULT_FEATURES,
+    log_convergence,
+    prose_words,
+    publish_results,
+)
 from forumflow.operators.keyed import top_per_key
 from forumflow.operators.posts import POST_KEY, read_current_posts
 from forumflow.sources.storage import stage, stage_measured
 
 WORDS_PER_TOPIC = 10
 
-# Topics are told apart by the commonest words, except those in over this share of all posts.
-VOCABULARY_SIZE = 8192
+# Topics are told apart by all words that occur in so many posts, but in no greater share of them.
 MIN_WORD_POSTS = 5
 MAX_WORD_SHARE = 0.15
 
@@ -29,11 +32,17 @@ _FILLER, _FILLER_WEIGHT = "", 1e-3
 
 
 def post_topics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, topics: int = 12
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    topics: int = 12,
+    features: int = DEFAULT_FEATURES,
+    max_iterations: int = 20,
 ) -> DataFrame:
     """Assign every post that has words to a topic, which its most typical words describe.
 
-    The topics are clusters of TF-IDF vectors by cosine distance (spherical k-means).
+    The topics are clusters of TF-IDF vectors by cosine distance (spherical k-means). Words are
+    hashed into so many ``features``. The log tells whether ``max_iterations`` were enough.
     """
     # A post that has nothing but links goes by the words in those.
     terms = let(prose_words(), lambda prose: F.when(F.array_size(prose) > 0, prose))
@@ -44,7 +53,7 @@ def post_topics(
     with publish_results(spark, output_dir, "post_topics") as results:
         assigned = posts.withColumn("topic", F.lit(0))
         if seen["count"]:
-            model = _fit_topics(posts, seen["count"], topics)
+            model = _fit_topics(posts, topics, features, max_iterations)
             model.save(results.model_path)
             assigned = stage(model.transform(with_tokens(posts)).select(assigned.columns), "topics")
         # The descriptions are one short row per topic.
@@ -52,31 +61,29 @@ def post_topics(
         return results.save_predictions(described.select(*POST_KEY, "topic", "topic_words"))
 
 
-def _fit_topics(posts: DataFrame, post_count: int, topics: int) -> PipelineModel:
+def _fit_topics(posts: DataFrame, topics: int, features: int, max_iterations: int) -> PipelineModel:
     """A model that adds ``topic`` to rows with the ``tokens`` of ``with_tokens``."""
-    counts = (
-        posts.select(F.explode("words").alias("word"))
-        .groupBy("word")
-        .agg(F.count("*").alias("posts"))
-    )
-    telling = counts.where(F.col("posts").between(MIN_WORD_POSTS, MAX_WORD_SHARE * post_count))
-    vocabulary = telling.orderBy(F.desc("posts"), "word").take(VOCABULARY_SIZE)
-    weights = {_FILLER: _FILLER_WEIGHT} | {word: math.log(post_count / n) for word, n in vocabulary}
+    hashing = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=features, binary=True)
+    counted = IDF(inputCol="counts").fit(hashing.transform(with_tokens(posts)))
+    holders = np.array(counted.docFreq)
+    is_telling = (holders >= MIN_WORD_POSTS) & (holders <= MAX_WORD_SHARE * counted.numDocs)
+    weights = counted.idf.toArray() * is_telling
+    weights[hashing.indexOf(_FILLER)] = _FILLER_WEIGHT
     stages = [
-        CountVectorizerModel.from_vocabulary(list(weights), "tokens", "counts"),
-        ElementwiseProduct(
-            scalingVec=list(weights.values()), inputCol="counts", outputCol="features"
-        ),
+        hashing,
+        ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features"),
         KMeans(
             k=topics,
             predictionCol="topic",
             distanceMeasure="cosine",
             initMode="random",
-            maxIter=10,
+            maxIter=max_iterations,
             seed=1,
         ),
     ]
-    return Pipeline(stages=stages).fit(with_tokens(posts))
+    model = Pipeline(stages=stages).fit(with_tokens(posts))
+    log_convergence(model.stages[-1].summary.numIter, max_iterations)
+    return model
 
 
 def with_tokens(posts: DataFrame) -> DataFrame:

@@ -23,6 +23,16 @@ log = logging.getLogger(__name__)
 # Models learn from the posts published before this day.
 DEFAULT_CUTOFF = date(2026, 1, 1)
 
+# Words and traits are hashed into so many features; raise it as sites and vocabulary grow.
+DEFAULT_FEATURES = 2**16
+
+
+def log_convergence(iterations: int, max_iterations: int) -> None:
+    if iterations < max_iterations:
+        log.info("converged after %d iterations", iterations)
+    else:
+        log.warning("stopped at %d iterations; raise max_iterations to converge", iterations)
+
 
 def is_training(has_label: Column, cutoff: date) -> Column:
     """Whether a post is learned from. All others, the undated ones too, get a prediction."""
