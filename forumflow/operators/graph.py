@@ -7,14 +7,21 @@ logarithmic number of steps.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, GroupedData
+import operator
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forumflow.operators.keyed import lookup, stack
-from forumflow.sources.storage import stage, stage_measured
+from forumflow.operators.keyed import lookup, stack, total
+from forumflow.sources.storage import release, stage, stage_measured
+
+Combine = Callable[[Column, Column], Column]
 
-# Paths are doubled in length only if that takes at most so many joined rows per original edge.
-_DOUBLING_ALLOWANCE = 2
+_PATH = ("src", "dst", "weight")
+
+# Paths grow longer only while there are at most so many of them per original edge.
+_PATHS_PER_EDGE = 2
 
 
 def degrees(edges: DataFrame) -> DataFrame:
@@ -32,59 +39,115 @@ def page_rank(
 
     Nodes without outgoing edges share their score with all nodes. That only scales the solution, so
     it is enough to give every node one unit, add up what flows along paths of every length, and
-    normalize. Once no node gains more than the tolerance, all that is still to come is at most that
-    fraction of any node's score.
+    normalize. Once no node has more than the tolerance left to pass on, all that is still to come
+    is at most that fraction of any node's score.
     """
     linked = stage(degrees(edges), "degrees")
     shares = linked.select(F.col("node").alias("src"), "out_degree")
-    weighted = edges.join(shares, "src").select(
-        "src", "dst", (damping / F.col("out_degree")).alias("weight")
-    )
-    paths, size = _staged_with_size(weighted, "paths")
-
-    flowing = nodes.select("node", F.lit(1.0).alias("mass"))
-    gains, may_double = [flowing], True
-    while True:
-        arrived = _follow(flowing, paths).agg(F.sum(F.col("mass") * F.col("weight")).alias("mass"))
-        gain, seen = stage_measured(arrived, "gain", largest=F.max("mass"))
-        gains.append(gain)
-        if (seen["largest"] or 0) <= tolerance:
-            break
-        doubled = _doubled(paths, size) if may_double else None
-        if doubled is None:
-            flowing, may_double = gain, False
-        else:
-            paths, flowing = doubled, flowing.union(gain)
-
-    gathered = stack(gains).groupBy("node").agg(F.sum("mass").alias("mass"))
-    masses, seen = stage_measured(gathered, "masses", total=F.sum("mass"))
-    scores = masses.select("node", (F.col("mass") / F.lit(seen["total"])).alias("score"))
+    weighted = edges.join(shares, "src").withColumn("weight", damping / F.col("out_degree"))
+    paths = _Paths(weighted, extend=operator.mul, merge=F.sum)
+
+    state = stage(nodes.select("node", F.lit(0.0).alias("mass"), F.lit(1.0).alias("due")), "ranks")
+    seen = {"largest": 1.0}
+    while (seen["largest"] or 0) > tolerance:
+        passed, arrived = paths.advance(state.where(F.col("due") > 0).select("node", "due"))
+        parts = [state.drop("due"), passed.toDF("node", "mass"), arrived.toDF("node", "due")]
+        summed = stack(parts).groupBy("node").agg(*[total(n).alias(n) for n in ("mass", "due")])
+        spent = state
+        state, seen = stage_measured(summed, "ranks", largest=F.max("due"), total=F.sum("mass"))
+        release(spent)
+
+    scores = state.select("node", (F.col("mass") / F.lit(seen["total"])).alias("score"))
     return scores.join(linked, "node", "left").fillna(0, ["in_degree", "out_degree"])
 
 
 def shortest_hops(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """Every node reachable from the starts: its fewest ``hops``, and the least ``origin`` so near.
 
-    The frontier always holds the last ``stride`` layers of the search, and ``paths`` the walks of
-    exactly that many edges, so one step finds the next ``stride`` layers.
+    One table holds each node's best ``way`` so far, and only the ways that are new are passed on.
     """
-    frontier = stage(
-        starts.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin")), "starts"
-    )
-    paths, size = _staged_with_size(edges.select("src", "dst", F.lit(0.0).alias("weight")), "paths")
-    layers, stride = [frontier], 1
-    while True:
-        way = F.struct((F.col("hops") + stride).alias("hops"), "origin")
-        nearest = _follow(frontier, paths).agg(F.min(way).alias("way")).select("node", "way.*")
-        found, count = _staged_with_size(nearest.join(frontier, "node", "left_anti"), "layer")
-        if not count:
-            return stack(layers)
-        layers.append(found)
-        doubled = _doubled(paths, size)
-        if doubled is None:
-            paths, frontier = stage(_without_nodes(paths, frontier), "paths"), found
-        else:
-            paths, frontier, stride = doubled, frontier.union(found), 2 * stride
+    weighted = edges.withColumn("weight", F.lit(1).cast("bigint"))
+    paths = _Paths(weighted, extend=F.try_add, merge=F.min)
+
+    def follow(way: Column, hops: Column) -> Column:
+        # Walks round a cycle keep doubling, but no shortest way has more hops than there are edges.
+        return F.when(hops <= paths.edge_count, way.withField("hops", way.hops + hops))
+
+    at_start = F.struct(F.lit(0).cast("bigint").alias("hops"), F.col("node").alias("origin"))
+    state = stage(starts.select("node", at_start.alias("way"), F.lit(True).alias("new")), "ways")
+    seen = {"new": 1}
+    while seen["new"]:
+        passed, arrived = paths.advance(state.where("new").select("node", "way"), follow)
+        parts = [state.drop("new"), passed.toDF("node", "way"), arrived.toDF("node", "offer")]
+        known, best = F.min("way"), F.least(F.min("way"), F.min("offer"))
+        is_new = ~best.eqNullSafe(known)
+        merged = stack(parts).groupBy("node").agg(best.alias("best"), is_new.alias("new"))
+        spent = state
+        state, seen = stage_measured(merged.toDF(*state.columns), "ways", new=F.count_if("new"))
+        release(spent)
+    return state.select("node", F.col("way.hops").cast("int"), "way.origin")
+
+
+class _Paths:
+    """Weighted paths that stand in for a graph's edges, and grow longer with every step.
+
+    *Bypassing* a node replaces the paths that leave it by paths from its predecessors. That doubles
+    the stride along a chain, but would multiply the paths at a hub. So it is decided for each node,
+    the cheapest first, and a hub slows only what flows through it.
+
+    ``extend`` gives the weight of two paths in a row, and ``merge`` that of parallel ones.
+    """
+
+    def __init__(self, edges: DataFrame, extend: Combine, merge: Callable[[Column], Column]):
+        self._extend, self._merge = extend, merge
+        self._paths, self.edge_count = _staged_with_size(edges.select(*_PATH), "paths")
+        self._spent: list[DataFrame] = []
+        self._may_bypass = True
+
+    def advance(
+        self, values: DataFrame, follow: Combine | None = None
+    ) -> tuple[DataFrame, DataFrame]:
+        """Send rows of a node and a value one step on; the results hold until the next call.
+
+        Returns the values that have now been passed on in full, and those that have just arrived.
+        """
+        release(*self._spent)
+        self._spent, follow = [], follow or self._extend
+
+        def along(paths: DataFrame, rows: DataFrame) -> DataFrame:
+            leaving = paths.join(rows.toDF("src", "value"), "src")
+            return leaving.groupBy("dst").agg(self._merge(follow(F.col("value"), F.col("weight"))))
+
+        if self._may_bypass and (replaced := self._bypass()) is not None:
+            values = values.union(along(replaced, values))
+        return values, along(self._paths, values)
+
+    def _bypass(self) -> DataFrame | None:
+        """Bypass all nodes that the allowance has room for; returns the paths that left them."""
+        growth = (F.col("in_degree") - 1.0) * F.col("out_degree")
+        price = F.ceil(F.log2(F.greatest(growth, F.lit(0)) + 1))
+        priced = degrees(self._paths).where(F.col("out_degree") > 0).withColumn("price", price)
+        # A price is the number of bits in a count, so there are only a few dozen.
+        classes = priced.groupBy("price").agg(F.sum(growth), F.sum("out_degree")).collect()
+        room = _PATHS_PER_EDGE * self.edge_count - sum(paths for *_, paths in classes)
+        highest = None
+        for price, added, _ in sorted(classes):
+            room -= added
+            if room >= 0:
+                highest = price
+        if highest is None:
+            self._may_bypass = False
+            return None
+
+        old = self._paths
+        bypassed = priced.where(F.col("price") <= highest).select("node").toDF("src")
+        replaced = old.join(bypassed, "src", "left_semi")
+        joined = old.toDF("src", "via", "first").join(replaced.toDF("via", "dst", "second"), "via")
+        longer = joined.select("src", "dst", self._extend(F.col("first"), F.col("second")))
+        paths = old.join(bypassed, "src", "left_anti").union(longer).groupBy("src", "dst")
+        self._paths = stage(paths.agg(self._merge(F.col("weight")).alias("weight")), "paths")
+        self._spent.append(old)
+        return replaced
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -157,29 +220,6 @@ def _final_roots(merges: list[DataFrame]) -> DataFrame:
     return labels
 
 
-def _follow(nodes: DataFrame, paths: DataFrame) -> GroupedData:
-    """The rows of nodes joined to the paths that leave them, grouped by where those arrive."""
-    leaving = paths.join(nodes.withColumnRenamed("node", "src"), "src")
-    return leaving.groupBy(F.col("dst").alias("node"))
-
-
-def _doubled(paths: DataFrame, edge_count: int) -> DataFrame | None:
-    """The paths of twice the length, or None if hubs would make them too many."""
-    through = F.col("in_degree").cast("double") * F.col("out_degree")
-    if (degrees(paths).agg(F.sum(through)).first()[0] or 0) > _DOUBLING_ALLOWANCE * edge_count:
-        return None
-    joined = paths.toDF("src", "via", "first").join(paths.toDF("via", "dst", "second"), "via")
-    weight = F.sum(F.col("first") * F.col("second")).alias("weight")
-    return stage(joined.groupBy("src", "dst").agg(weight), "paths")
-
-
-def _without_nodes(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    kept = edges
-    for end in ("src", "dst"):
-        kept = kept.join(nodes.select(F.col("node").alias(end)), end, "left_anti")
-    return kept.select(edges.columns)
-
-
 def _staged_with_size(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
     staged, seen = stage_measured(rows, name, rows_seen=F.count("*"))
     return staged, seen["rows_seen"]

@@ -55,3 +55,28 @@ def test_shortest_hops(shape):
     starts = ["start", "also"]
     found = graph.shortest_hops(node_rows.where(node_rows.node.isin(starts)), edge_rows)
     assert_rows(found, links.hops(starts, edges))
+
+
+@pytest.fixture
+def steps(monkeypatch):
+    taken, advance = [], graph._Paths.advance
+    monkeypatch.setattr(graph._Paths, "advance", lambda *given: taken.append(1) or advance(*given))
+    return taken
+
+
+def test_a_hub_does_not_slow_a_chain_beside_it(spark, steps):
+    edges = chain("n", 250) | hub(40)
+    rows = spark.createDataFrame(list(edges), "src string, dst string")
+    found = graph.shortest_hops(spark.createDataFrame([("start",)], "node string"), rows)
+    assert_rows(found, links.hops(["start"], edges))
+    assert len(steps) <= 9
+
+
+def test_page_rank_round_a_hub_with_links_both_ways_takes_few_steps(spark, steps):
+    edges = {edge for n in range(30) for edge in pairwise(["hub", f"leaf{n}", "hub"])}
+    nodes = {node for node, _ in edges}
+    rows = spark.createDataFrame(list(edges), "src string, dst string")
+    ranks = graph.page_rank(rows.select(rows.src.alias("node")).distinct(), rows)
+    columns = ("node", "in_degree", "out_degree", "score")
+    assert_rows(ranks.select(*columns), links.ranks(nodes, edges), tolerance=1e-3)
+    assert len(steps) <= 8
