@@ -28,14 +28,14 @@ ALERT_MAX_BASELINE = 0.25
 
 def category_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, how many distinct articles the runs collected and how many have a body."""
-    fields = ["post_id", "url", "date_text", "category", "content"]
+    fields = ["post_id", "url", "date_text", "category"]
     articles = (
         Crawl.load(spark, data_dir, [ARTICLES], fields)
-        .posts()
+        .detail_outcomes()
         .groupBy("url")
         .agg(
             F.max_by("category", F.struct("crawled_at", "run_id")).alias("category"),
-            F.bool_or(has_text("content")).alias("has_body"),
+            F.bool_or("filled").alias("has_body"),
         )
     )
     counts = articles.groupBy("category").agg(
@@ -46,12 +46,12 @@ def category_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def article_tier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, where article texts came from and how often a stale build id forced the fallback."""
-    crawl = Crawl.load(spark, data_dir, [ARTICLES], ["post_id", "date_text", "content"])
-    filled = has_text("content")
+    crawl = Crawl.load(spark, data_dir, [ARTICLES], ["post_id", "date_text"])
+    filled = F.col("filled")
     from_html = filled & (F.col("detail.kind") == FALLBACK_KIND)
     is_stale = from_html & (F.col("main_status") == 404)
     counts = (
-        crawl.posts()
+        crawl.detail_outcomes()
         .groupBy("run_id")
         .agg(
             F.count("*").alias("articles"),

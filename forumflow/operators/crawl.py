@@ -20,7 +20,7 @@ from forumflow.datasets import BOARD, DATASETS, RECORD_FIELDS, Dataset, names
 from forumflow.operators import paging
 from forumflow.operators.checkpoints import DETAIL_STAGE, saved_records
 from forumflow.operators.details import DETAIL_FIELDS, merge_detail, post_details
-from forumflow.operators.keyed import first_per_key, stack
+from forumflow.operators.keyed import first_per_key, probably_among, stack
 from forumflow.operators.listings import ListingReader
 from forumflow.operators.ordered import Ordering, number_block, with_row_number
 from forumflow.operators.paging import RUN_FEED
@@ -41,8 +41,9 @@ class Crawl:
     Every step needs ``date_text``; removing repeats needs ``post_id``, and ``url`` on boards.
     ``runs`` must carry their windows (``with_windows``). If ``checkpoints`` are given, they must
     also carry their restart points (``with_restart_points``), and stopped runs go on from there.
-    Without ``stop_early``, the pages after a feed's stop page are read too. Without
-    ``read_listings``, the records are only those saved in the checkpoints.
+    Without ``stop_early``, all captured pages are read, even those after a feed's stop page or
+    beyond its page count. Without ``read_listings``, the records are only those saved in the
+    checkpoints. Without ``read_details``, no record is completed from its detail page.
     """
 
     responses: DataFrame
@@ -53,6 +54,7 @@ class Crawl:
     checkpoints: DataFrame | None = None
     stop_early: bool = True
     read_listings: bool = True
+    read_details: bool = True
 
     @classmethod
     def load(
@@ -136,8 +138,10 @@ class Crawl:
     @cached_property
     def listed_pages(self) -> DataFrame:
         """The pages of valid runs within their page counts; ``is_cut`` if after the stop page."""
+        if not self.stop_early:
+            return self.pages.where("is_read").withColumn("is_cut", F.lit(False))
         limits = self.extents.select(*RUN_FEED, "page_count", "stop_page", "reason")
-        is_cut = F.coalesce(F.col("page") > F.col("stop_page"), F.lit(False)) & self.stop_early
+        is_cut = F.coalesce(F.col("page") > F.col("stop_page"), F.lit(False))
         pages = self.pages.where("is_read").join(limits, RUN_FEED)
         return pages.where(paging.is_counted(F.col("page"))).withColumn("is_cut", is_cut)
 
@@ -177,11 +181,21 @@ class Crawl:
         """
         records = self.unique_records
         if numbered:
-            block = F.struct("feed_rank", "feed_id", number_block("page").alias("pages"))
+            stretch = F.coalesce(number_block("page"), number_block("pos"))
+            block = F.struct("feed_rank", "feed_id", stretch.alias("stretch"))
             order = Ordering(["run_id", "dataset"], POSITION, block)
             records = with_row_number(records, order, "row_no")
         return self._with_details(records)
 
+    def detail_outcomes(self) -> DataFrame:
+        """``unique_records`` with ``origin``, and whether a detail ``filled`` in a text.
+
+        They carry the columns of ``post_details`` but none of its fields, so no text is shuffled.
+        """
+        sources = [dataset for dataset in self.datasets if dataset in DETAIL_FIELDS]
+        joined = self._join_details(self.unique_records, [], sources)
+        return joined.withColumn("filled", F.col("detail.filled").eqNullSafe(True))
+
     def _saved_records(self) -> DataFrame:
         restarted = self._runs.where(is_valid())
         chosen = self.checkpoints.join(restarted, "checkpoint_id", "left_semi")
@@ -192,10 +206,19 @@ class Crawl:
     def _with_details(self, records: DataFrame) -> DataFrame:
         wanted = set(self.fields)
         sources = [d for d in self.datasets if wanted.intersection(DETAIL_FIELDS.get(d, ()))]
-        if not sources:
+        if not (sources and self.read_details):
             return records.withColumn("origin", F.lit("listing"))
         fields = sorted(wanted & {field for source in sources for field in DETAIL_FIELDS[source]})
-        joined = records.join(post_details(self.responses, fields, sources), RUN_POST, "left")
+        return merge_detail(self._join_details(records, fields, sources))
+
+    def _join_details(
+        self, records: DataFrame, fields: Sequence[str], sources: Sequence[Dataset]
+    ) -> DataFrame:
+        needy = self.records.where(_takes_details() & F.col("dataset").isin(names(sources)))
+        needed = probably_among(
+            self.responses, ["run_id", "item_id"], needy.select("run_id", "post_id")
+        )
+        joined = records.join(post_details(needed, fields, sources), RUN_POST, "left")
         was_finished = F.lit(False)
         if self.checkpoints is not None:
             was_finished = _merging_details() & (F.col("content") != "")
@@ -206,7 +229,7 @@ class Crawl:
             .otherwise("pending")
         )
         detail = F.when(F.col("origin") == "detail", F.col("detail"))
-        return merge_detail(joined.withColumn("origin", origin).withColumn("detail", detail))
+        return joined.withColumn("origin", origin).withColumn("detail", detail)
 
     @cached_property
     def _runs(self) -> DataFrame:

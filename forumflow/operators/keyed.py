@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 # A table of short rows may be broadcast up to this length, which is some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
 
+FILTER_SLOTS = 2**22
+
 # Into how many parts a key is split where Spark cannot do that by itself.
 SALTS = 32
 
@@ -87,6 +89,26 @@ def lookup(
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
+def among(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """The rows that match a table of so many short keys, which is broadcast if it is small."""
+    side = F.broadcast(keys) if key_count <= MAX_BROADCAST_ROWS else keys
+    return rows.join(side, keys.columns, "left_semi").select(rows.columns)
+
+
+def probably_among(rows: DataFrame, columns: Sequence[str], keys: DataFrame) -> DataFrame:
+    """Drop most of the rows whose columns match no key, and never one that does, without a shuffle.
+
+    Only the keys' distinct hashes are broadcast, of which there are ``FILTER_SLOTS`` at most. The
+    more keys there are, the more other rows pass.
+    """
+
+    def slot(names: Sequence[str]) -> Column:
+        return F.pmod(F.hash(*names), F.lit(FILTER_SLOTS))
+
+    taken = keys.select(slot(keys.columns).alias("_slot")).distinct()
+    return rows.join(F.broadcast(taken), slot(columns) == F.col("_slot"), "left_semi")
+
+
 def join_static(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join rows, which may be a stream, to a stored table of short rows, where a key may be hot.
 

@@ -12,8 +12,8 @@ from forumflow.functions.cases import computed_once
 from forumflow.functions.dates import utc_date
 from forumflow.functions.text import digest, strip
 from forumflow.operators import requests
-from forumflow.operators.keyed import stack
-from forumflow.sources.storage import Table, save, stage
+from forumflow.operators.keyed import among, stack
+from forumflow.sources.storage import Table, save, stage, stage_measured
 from forumflow.sources.tables import SCHEMAS, read_table
 
 STORED = "stored"
@@ -93,9 +93,12 @@ def with_verdicts(lines: DataFrame, runs: DataFrame, feeds: DataFrame) -> DataFr
         .when((F.col("status") == 200) & F.col("body").isNull(), "no_body")
         .otherwise(STORED)
     )
+    # Rows without a feed get an arbitrary key, or they would all meet in one task.
+    feed_key = F.coalesce("feed_id", F.xxhash64("response_id", "line"))
+    known_feeds = feeds.select(F.col("feed_id").alias("known_feed"))
     return (
         lines.join(runs.select("run_id", F.lit(True).alias("known_run")), "run_id", "left")
-        .join(feeds.select("feed_id", F.lit(True).alias("known_feed")), "feed_id", "left")
+        .join(known_feeds, feed_key == F.col("known_feed"), "left")
         .select(*lines.columns, verdict.alias("verdict"))
     )
 
@@ -120,8 +123,9 @@ def compact_responses(
             F.min("fetched_at").alias("first_fetched_at"),
         )
     )
-    candidates = requests.distinct_responses(requests.loaded(responses, requests.KNOWN_KINDS))
-    kept = candidates.join(addresses.drop("url"), "response_id")
+    winners, seen = stage_measured(addresses.drop("url"), "winners", count=F.count("*"))
+    copies = among(responses, winners.select("response_id"), seen["count"])
+    kept = requests.distinct_responses(copies).join(winners, "response_id")
     sized = kept.withColumn("body_bytes", F.octet_length("body").cast("bigint"))
     return save(sized, output_dir, "compacted_responses").select(
         "url",

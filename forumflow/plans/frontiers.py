@@ -74,13 +74,10 @@ def detail_refetch_queue(
 
     The addresses for which no run has a text are written as a table for the downloader.
     """
-    crawl = Crawl.load(spark, data_dir, DETAILED, ["post_id", "url", "date_text", "content"])
+    crawl = Crawl.load(spark, data_dir, DETAILED, ["post_id", "url", "date_text"])
     last_resorts = [FALLBACK_KIND, *BOARD.detail_kinds]
-    flags = [
-        has_text("content").alias("filled"),
-        F.col("detail.kind").isin(last_resorts).alias("loaded"),
-    ]
-    exported = crawl.posts().where(F.col("origin") != "listing")
+    flags = ["filled", F.col("detail.kind").isin(last_resorts).alias("loaded")]
+    exported = crawl.detail_outcomes().where(F.col("origin") != "listing")
     posts = stage(exported.select(*RUN_POST, "url", "crawled_at", *flags), "posts")
 
     donor = F.max_by("run_id", F.struct("crawled_at", "run_id"))

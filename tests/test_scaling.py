@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import re
-from contextlib import contextmanager
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
+from forumflow.datasets import ARTICLES, BOARD
 from forumflow.jobs import JOBS
 from forumflow.operators import ordered
 from forumflow.operators.crawl import Crawl
 from forumflow.operators.details import post_details
-from forumflow.operators.keyed import lookup
+from forumflow.operators.keyed import among, lookup, probably_among
 from forumflow.operators.listings import ListingReader
+from forumflow.session import using
 from forumflow.sources.tables import read_table
 
 
@@ -22,18 +24,6 @@ def final_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-@contextmanager
-def settings(spark, changes):
-    before = {name: spark.conf.get(name) for name in changes}
-    try:
-        for name, value in changes.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def shuffled_columns(frame):
     described = frame._sc._jvm.PythonSQLUtils.explainString(
         frame._jdf.queryExecution(), "formatted"
@@ -45,7 +35,7 @@ def shuffled_columns(frame):
 def test_bodies_are_parsed_once_and_never_shuffled(spark, messy):
     responses = read_table(spark, messy.data_dir, "responses")
     pages, details = ListingReader().accepted_pages(responses), post_details(responses, ["content"])
-    with settings(spark, {"spark.sql.debug.maxToStringFields": "1000"}):
+    with using(spark, {"spark.sql.debug.maxToStringFields": "1000"}):
         for frame, json_parses, html_parses in ((pages, 5, 1), (details, 1, 2)):
             assert "run_id" in shuffled_columns(frame) and "body" not in shuffled_columns(frame)
             plan = final_plan(frame)
@@ -56,7 +46,7 @@ def test_bodies_are_parsed_once_and_never_shuffled(spark, messy):
 
 
 @pytest.mark.parametrize("name", ["article_records", "question_records", "resolve_responses"])
-def test_json_needs_no_python(spark, messy, name):
+def test_json_stays_in_the_jvm(spark, messy, name):
     assert "Python" not in final_plan(JOBS[name](spark, messy.data_dir))
 
 
@@ -73,6 +63,26 @@ def test_numbering_a_runs_records_reuses_their_shuffle(spark, messy):
     assert "ReusedExchange" in final_plan(crawl.posts(numbered=True))
 
 
+def test_asking_only_whether_posts_have_text_shuffles_none(spark, messy):
+    outcomes = Crawl.load(
+        spark, messy.data_dir, [ARTICLES], ["post_id", "date_text"]
+    ).detail_outcomes()
+    assert outcomes.schema["detail"].dataType.names == ["kind", "status", "fetched_at", "filled"]
+    assert not {"body", "content"} & shuffled_columns(outcomes)
+
+
+def test_a_crawl_without_details_does_not_scan_them(spark, messy):
+    crawl = replace(Crawl.load(spark, messy.data_dir, [BOARD]), read_details=False)
+    assert not any("responses" in path for path in crawl.posts().inputFiles())
+
+
+def test_rows_are_filtered_by_key_at_any_size(spark):
+    rows, keys = spark.range(10_000), spark.range(0, 10_000, 10)
+    assert among(rows, keys, 1_000).count() == among(rows, keys, 10**9).count() == 1_000
+    passed = {row.id for row in probably_among(rows, ["id"], keys).collect()}
+    assert set(range(0, 10_000, 10)) <= passed and len(passed) < 1_020
+
+
 def test_the_best_posts_are_chosen_before_the_shuffle(spark, messy):
     assert re.search(
         "WindowGroupLimit .*Partial", final_plan(JOBS["top_posts"](spark, messy.data_dir))
@@ -90,7 +100,7 @@ def test_a_lookup_splits_a_hot_key_when_it_cannot_broadcast(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
-    with settings(spark, as_if_large):
+    with using(spark, as_if_large):
         joined = lookup(rows, rows.groupBy("key").agg(F.count("*").alias("size")), ["key"])
         assert "skew=true" in final_plan(joined.groupBy("size").agg(F.max("load")))
 
@@ -101,7 +111,7 @@ def test_one_large_group_is_spread_over_the_tasks(spark, operator):
         spark.range(400_000).withColumn("key", F.col("id") < 0),
         ordered.by_number(["key"], "id"),
     )
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with using(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         if operator == "sorting":
             rows, order = ordered.by_sorting(rows, ["key"], "id")
         if operator == "previous":
