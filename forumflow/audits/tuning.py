@@ -1,59 +1,140 @@
-"""Evidence for choosing the crawlers' settings: streak limits, retry budgets and run times."""
+"""Evidence for choosing the crawlers' settings: streak limits, retries, waits and run times."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumflow.datasets import detail_kinds, listing_kinds
+from forumflow.datasets import BOARD, detail_kinds, listing_kinds
+from forumflow.functions.cases import switch
+from forumflow.functions.text import strip
 from forumflow.operators import requests
 from forumflow.operators.crawl import Crawl
-from forumflow.operators.ordered import by_number, with_running_sum
-from forumflow.operators.paging import RUN_FEED
+from forumflow.operators.ordered import (
+    by_number,
+    by_time,
+    first_streak,
+    with_running_max,
+    with_running_sum,
+)
+from forumflow.operators.paging import RUN_FEED, empty_streak
 from forumflow.sources.tables import read_table
 
+# The seconds that a crawler waits before each attempt; on a board's posts the wait never grows.
+BACKOFF_SECONDS = {2: 0.5, 3: 1.0, 4: 2.0}
+BOARD_BACKOFF_SECONDS = 0.25
+
 
 def streak_limit_advice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per feed, the least ``streak_limit`` that would have reached every captured wanted post.
+    """Per feed, the least ``streak_limit`` that reaches every captured wanted post that any can.
 
-    ``runs`` counts the runs that found such posts, ``runs_cut_short`` those the limit fails.
+    ``runs`` counts the runs that captured wanted posts, and ``runs_cut_short`` those that the
+    present limit fails. No limit reaches the posts behind the empty pages that end a board's crawl;
+    ``runs_out_of_reach`` have such posts. The advice is null if there are no others.
     """
     pages = Crawl.load(spark, data_dir, fields=["date_text"]).listed_pages
-    is_hit = F.col("hits") > 0
-    counted = with_running_sum(pages, by_number(RUN_FEED, "page"), "hit_pages", is_hit.cast("int"))
+    order, is_hit = by_number(RUN_FEED, "page"), F.col("hits") > 0
+    ends = first_streak(pages, order, {"empty": empty_streak()}).withColumnRenamed("page", "end")
+    counted = with_running_sum(pages, order, "hit_pages", is_hit.cast("int"))
     # A page with hits is grouped with the fruitless pages that lead up to it.
     approach = (F.col("hit_pages") - is_hit.cast("int")).alias("approach")
     approaches = counted.groupBy(*RUN_FEED, "streak_limit", approach).agg(
-        F.count("*").alias("pages"), F.bool_or(is_hit).alias("arrives")
+        F.count("*").alias("pages"), F.max(F.when(is_hit, F.col("page"))).alias("hit_page")
     )
+    is_beyond = (F.col("hit_page") > F.col("end")).eqNullSafe(True)
     per_run = (
-        approaches.where("arrives")
+        approaches.dropna(subset="hit_page")
+        .join(ends, RUN_FEED, "left")
         .groupBy(*RUN_FEED, "streak_limit")
-        .agg(F.max("pages").alias("needed"))
+        .agg(
+            F.max(F.when(~is_beyond, F.col("pages"))).alias("needed"),
+            F.bool_or(is_beyond).alias("out_of_reach"),
+        )
     )
     return per_run.groupBy("feed_id", "streak_limit").agg(
         F.max("needed").alias("needed_limit"),
         F.count("*").alias("runs"),
         F.count_if(F.col("needed") > F.col("streak_limit")).alias("runs_cut_short"),
+        F.count_if("out_of_reach").alias("runs_out_of_reach"),
     )
 
 
 def retry_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per kind, how many requests first loaded at each attempt; a null attempt means never.
+    """Per kind, how many requests first got a usable body at each attempt; null means never.
 
-    Rows that are not ``within_budget`` show what a larger budget of attempts would have won.
+    A final refusal ends a request, whatever follows it. Rows that are not ``within_budget`` show
+    what a larger budget of attempts would have won.
     """
-    first_loaded = F.min(F.when(F.col("status") == 200, F.col("attempt")))
     attempts = requests.request_attempts(read_table(spark, data_dir, "responses"))
+    outcome = F.col("outcome")
+    final = F.when(outcome.isNotNull(), F.struct("attempt", "response_id", outcome))
+    winning = F.when(F.col("final.outcome") == "ok", F.col("final.attempt")).alias("attempt")
     counts = (
-        attempts.groupBy(*requests.REQUEST)
-        .agg(first_loaded.alias("attempt"))
-        .groupBy("kind", "attempt")
+        attempts.withColumn("outcome", requests.ending())
+        .groupBy(*requests.REQUEST)
+        .agg(F.min(final).alias("final"))
+        .groupBy("kind", winning)
         .agg(F.count("*").alias("requests"))
     )
     return counts.withColumn("within_budget", requests.within_budget())
 
 
+def backoff_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the wait before every retry against its crawler's back-off and the site's Retry-After.
+
+    The wait counts from the latest response of the attempt before that was not fetched later; if
+    there is none, nothing is checked. After status 429, the seconds that the site asked for replace
+    the back-off, and if it sent no such header the back-off doubles.
+    """
+    responses, headers = (read_table(spark, data_dir, n) for n in ("responses", "retry_headers"))
+    previous = F.col("previous")
+    seconds = F.regexp_extract(strip(previous.retry_after), r"\A[0-9]+(\.[0-9]+)?\z", 0)
+    asked, waited = seconds.try_cast("double"), (F.unix_micros("fetched_at") - previous.at) / 1e6
+    usual = switch(F.col("attempt"), BACKOFF_SECONDS)
+    throttled = F.when(previous.retry_after.isNull(), 2 * usual).otherwise(F.coalesce(asked, usual))
+    backoff = (
+        F.when(previous.isNull(), None)
+        .when(F.col("kind").isin(*BOARD.detail_kinds), BOARD_BACKOFF_SECONDS)
+        .when(previous.status == 429, throttled)
+        .otherwise(usual)
+    )
+    return _retries(responses, headers).select(
+        "response_id",
+        "run_id",
+        "kind",
+        "attempt",
+        previous.response_id.alias("previous_id"),
+        waited.alias("waited"),
+        asked.alias("asked"),
+        backoff.alias("backoff"),
+        (waited < backoff).alias("too_soon"),
+        (waited < asked).alias("before_asked"),
+    )
+
+
+def _retries(responses: DataFrame, headers: DataFrame) -> DataFrame:
+    """Each retry within its budget, with the response that it followed as the struct ``previous``.
+
+    Every response stands in two timelines: that of its own attempt, and as a forerunner in that of
+    the next. A running maximum then finds the latest forerunner without forming any pairs.
+    """
+    attempts = (
+        requests.request_attempts(responses.where(requests.within_budget()))
+        .select(*requests.REQUEST, "response_id", "attempt", "status", "fetched_at")
+        .distinct()
+        .join(requests.distinct_responses(headers), "response_id", "left")
+        .withColumn("is_own", F.explode(F.array(F.lit(False), F.lit(True))))
+        .withColumn("timeline", F.col("attempt") + (~F.col("is_own")).cast("int"))
+        .where(F.col("timeline") >= 2)
+    )
+    forerunner = F.struct(
+        F.unix_micros("fetched_at").alias("at"), "response_id", "status", "retry_after"
+    )
+    order = by_time([*requests.REQUEST, "timeline"], "fetched_at", "is_own", "response_id")
+    latest = with_running_max(attempts, order, "previous", F.when(~F.col("is_own"), forerunner))
+    return latest.where("is_own")
+
+
 def run_timings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many minutes each run took, in all and until its last listing, and what it requested."""
     responses = read_table(spark, data_dir, "responses").select(

@@ -45,14 +45,18 @@ def is_counted(page: Column) -> Column:
     return (page.cast("bigint") - F.col("first_page")).between(0, F.col("page_count") - 1)
 
 
+def empty_streak() -> Streak:
+    """The pages without rows that end a board's crawl, whatever its ``streak_limit``."""
+    return Streak(F.col("raw_rows") == 0, F.when(F.col("dataset") == BOARD.name, EMPTY_PAGE_LIMIT))
+
+
 def with_stops(counted_feeds: DataFrame, pages: DataFrame) -> DataFrame:
     """Add the ``stop_page`` at which a streak of fruitless pages ends a crawl, and the ``reason``.
 
     ``pages`` are those that were read; one that failed neither extends nor resets a streak.
     """
-    is_board = F.col("dataset") == BOARD.name
     streaks = {
-        "empty": Streak(F.col("raw_rows") == 0, F.when(is_board, EMPTY_PAGE_LIMIT)),
+        "empty": empty_streak(),
         "no_hits": Streak(F.col("hits") == 0, F.col("streak_limit")),
     }
     stops = first_streak(pages, by_number(RUN_FEED, "page"), streaks)

@@ -12,6 +12,7 @@ from forumflow.functions.cases import switch
 from forumflow.functions.text import WHITE_SPACE, non_empty
 from forumflow.functions.variants import is_json
 from forumflow.operators.keyed import aliased
+from forumflow.operators.ordered import by_number, with_running_max
 
 REQUEST = ("run_id", "kind", "feed_id", "page", "item_id")
 
@@ -34,6 +35,14 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["response_id"])
 
 
+def late_responses(responses: DataFrame) -> DataFrame:
+    """The responses that were logged after one of their run fetched over a second later."""
+    logged = responses.select("run_id", "response_id", F.unix_micros("fetched_at").alias("at"))
+    order = by_number(["run_id"], "response_id")
+    reached = with_running_max(logged.distinct(), order, "latest", F.col("at"))
+    return reached.where(F.col("latest") - F.col("at") > 1_000_000).select("run_id", "response_id")
+
+
 def loaded(responses: DataFrame, kinds: Sequence[str]) -> DataFrame:
     """The responses of some kinds that have status 200 and a body."""
     return responses.where(F.col("kind").isin(*kinds) & has_loaded())
@@ -62,10 +71,14 @@ def is_readable() -> Column:
     return ~F.col("kind").isin(*JSON_KINDS) | is_json("body")
 
 
+def ending() -> Column:
+    """The outcome with which a response ends its request; null if the crawler would try again."""
+    return F.when(has_loaded() & is_readable(), "ok").otherwise(_refusal())
+
+
 def judge_attempts(responses: DataFrame) -> DataFrame:
     """Each attempt of a request, with the struct ``final`` set if no retry would follow it."""
-    outcome = F.when(has_loaded() & is_readable(), "ok").otherwise(_refusal())
-    judged = request_attempts(responses).withColumn("outcome", F.when(within_budget(), outcome))
+    judged = request_attempts(responses).withColumn("outcome", F.when(within_budget(), ending()))
     final = F.struct("attempt", "response_id", "outcome", "status", "fetched_at")
     return judged.select(
         *REQUEST, "response_id", F.when(F.col("outcome").isNotNull(), final).alias("final")

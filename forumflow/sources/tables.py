@@ -17,6 +17,8 @@ SCHEMAS = {
     "responses": """
         response_id bigint, run_id bigint, site string, kind string, feed_id bigint, page int,
         item_id string, url string, attempt int, status int, body string, fetched_at timestamp""",
+    # The Retry-After header of some responses. Rows that are equal in response_id are copies.
+    "retry_headers": "response_id bigint, retry_after string",
     # One row per crawl of one site, with its settings as they were typed.
     "crawl_runs": """
         run_id bigint, site string, crawler string, feed_id bigint, started_at timestamp,

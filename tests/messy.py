@@ -103,6 +103,7 @@ WINDOWS = [
         ("2026-02-30", "어제"),
     ),
 ]
+RETRY_AFTER = ("1", " 2.5\u3000", "0", "9" * 30, "", "-1", "1.", "soon", None)
 
 
 class MessyCapture:
@@ -121,6 +122,11 @@ class MessyCapture:
         copies = self.random.choices(self.responses, k=40) + self.responses[5:6] * 300
         return {
             "responses": self._shuffled(self.responses + copies),
+            "retry_headers": [
+                {"response_id": row["response_id"], "retry_after": RETRY_AFTER[number % 9]}
+                for row in self.responses + copies
+                if (number := row["response_id"]) % 10
+            ],
             "crawl_runs": self.runs[1:],
             "feeds": self.feeds,
             "crawl_checkpoints": self.checkpoints,

@@ -21,7 +21,7 @@ EXACT_JOBS = [
 
 
 def expected_results(name, model):
-    """A job's rows according to the Python model, to its plain SQL, or to both."""
+    """A job's rows according to the model, to its plain SQL, or to both."""
     if name in _FUNCTIONS:
         yield _FUNCTIONS[name](model)
     if hasattr(CrawlModel, name):

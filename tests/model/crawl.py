@@ -127,6 +127,7 @@ class CrawlModel:
                 "outcome": final_outcome(final) if final else "exhausted",
                 "response_id": final and final["response_id"],
                 "final": final,
+                "history": rows,
             }
         return requests
 
@@ -183,11 +184,22 @@ class CrawlModel:
         size = len(results) if isinstance(results, list) and results else 1
         return max(math.ceil(count / size), 0) if type(count) in (int, float) else 0
 
+    @cached_property
+    def requested_pages(self):
+        pages = defaultdict(list)
+        places = {by("run_id", "feed_id", "page")(row) for row in self.responses.values()}
+        for run_id, feed_id, page in sorted(place for place in places if None not in place):
+            pages[run_id, feed_id].append(page)
+        return pages
+
     def walk(self, run, feed, after=-1):
         """The feed's readable pages with their hits, and where and why a crawl would stop."""
         pages, stop = [], {"stop_page": None, "reason": None}
         first = feed["first_page"]
-        for number in range(max(first, after + 1), first + self.page_count(run, feed)):
+        end = first + self.page_count(run, feed) if self.stop_early else math.inf
+        for number in self.requested_pages[run["run_id"], feed["feed_id"]]:
+            if not max(first, after + 1) <= number < end:
+                continue
             response = self.page(run, feed, number)
             if (
                 not response

@@ -13,6 +13,7 @@ from tests.model.crawl import (
     KIND_OF,
     CrawlModel,
     by,
+    final_outcome,
     firsts,
     grouped,
     inside,
@@ -468,14 +469,18 @@ def export_whole_windows(m):
 
 
 def streak_limit_advice(m):
-    needs = defaultdict(list)
+    runs = defaultdict(list)
     for _, feed, pages, _ in m.walks:
-        marks = "".join("x" if page["hits"] else "." for page in pages)
+        blank = "_" if feed["dataset"] == "board" else "."
+        marks = "".join("x" if p["hits"] else "." if p["raw_rows"] else blank for p in pages)
+        reachable, _, beyond = marks.partition("___")
         if "x" in marks:
-            needs[feed["feed_id"]].append(max(map(len, re.findall(r"\.*x", marks))))
-    for feed_id, limits in needs.items():
-        limit = m.feeds[feed_id]["streak_limit"]
-        yield feed_id, limit, max(limits), len(limits), sum(needed > limit for needed in limits)
+            needed = max(map(len, re.findall("[._]*x", reachable)), default=0)
+            runs[feed["feed_id"]].append((needed, "x" in beyond))
+    for feed_id, found in runs.items():
+        limit, (needs, lost) = m.feeds[feed_id]["streak_limit"], zip(*found)
+        cut_short = sum(needed > limit for needed in needs)
+        yield feed_id, limit, max(needs) or None, len(needs), cut_short, sum(lost)
 
 
 def undated_post_recovery(m):
@@ -496,3 +501,13 @@ def undated_post_recovery(m):
         rule = next(filter(days.get, days), None)
         if rule and inside(days[rule], m.runs[item["run_id"]]):
             yield item | {"date_text": text, "rule": rule, "post_date": days[rule]}
+
+
+def retry_yield(m):
+    wins = Counter()
+    for request in m.requests.values():
+        ends = [(final_outcome(row | {"attempt": 1}), row) for row in request["history"]]
+        outcome, row = next((end for end in ends if end[0]), (None, None))
+        won = (row["attempt"], row is request["final"]) if outcome == "ok" else (None, None)
+        wins[request["kind"], *won] += 1
+    return [(kind, attempt, count, in_budget) for (kind, attempt, in_budget), count in wins.items()]
