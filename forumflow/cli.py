@@ -1,4 +1,4 @@
-"""The command line: ``python -m forumflow JOB DATA_DIR OUTPUT_DIR [options]``."""
+"""The command line: ``forumflow JOB DATA_DIR OUTPUT_DIR [options]``."""
 
 from __future__ import annotations
 
@@ -36,6 +36,8 @@ def _option(parameter: inspect.Parameter) -> dict:
     default = parameter.default
     if default is parameter.empty:
         return {"required": True}
+    if default is None:
+        return {"type": int if parameter.annotation.startswith("int") else str}
     readers = {
         bool: {"action": argparse.BooleanOptionalAction},
         date: {"type": date.fromisoformat},

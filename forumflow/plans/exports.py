@@ -1,8 +1,8 @@
 """The whole jobs: from captured responses to one duplicate-free CSV export per run and dataset.
 
-Runs are exported in batches, and a manifest is published after each. With ``resume``, the runs that
-the manifest already lists are skipped, so a stopped job goes on where it was. Without it, their
-exports are replaced. See ``sources.export_folder`` for the layout on disk.
+Runs are exported in batches, and a job that was stopped always goes on where it was. With
+``resume``, the runs that earlier jobs exported are skipped too; without it, their exports are
+replaced. See ``sources.export_folder`` for the layout on disk.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,16 +19,17 @@ from pyspark.sql import functions as F
 from forumflow.datasets import ARTICLES, BOARD, DATASETS, FEED_POSTS, QUESTIONS, Dataset, exported
 from forumflow.operators.checkpoints import DETAIL_STAGE, LIST_STAGE, STAGES, with_restart_points
 from forumflow.operators.crawl import Crawl
-from forumflow.operators.keyed import MAX_BROADCAST_ROWS
+from forumflow.operators.keyed import among
+from forumflow.operators.requests import late_responses
 from forumflow.operators.runs import is_valid, with_windows
-from forumflow.sources.export_folder import ExportFolder
+from forumflow.sources.export_folder import EXPORT, ExportFolder
 from forumflow.sources.storage import output_folder, stage_measured
 from forumflow.sources.tables import check_schema, read_table
 
 log = logging.getLogger(__name__)
 
-# Each batch scans the responses again, so their number stays fixed however many runs there are.
-MAX_BATCHES = 8
+# Smaller batches lose less to a stop, but each scans the responses in its range of run ids.
+RUNS_PER_BATCH = 250_000
 
 _BOARD_COLUMNS = ("run_id", "document_srl", "row_no", *BOARD.csv_columns)
 
@@ -37,25 +38,31 @@ _BOARD_COLUMNS = ("run_id", "document_srl", "row_no", *BOARD.csv_columns)
 class ExportJob:
     """Which runs and datasets to export.
 
-    ``condition`` is SQL over the columns of a run. ``stages`` are those of the checkpoints that
-    stopped runs may restart from; the one used is the run's column ``stage``. The two switches
+    ``condition`` tests the columns of a run. ``stages`` are those of the checkpoints that
+    stopped runs may restart from; the one used is the run's column ``stage``. The three switches
     are those of ``Crawl``.
     """
 
     name: str
     datasets: Sequence[Dataset]
-    condition: str = "true"
+    condition: Column | str = "true"
     stages: Sequence[str] = ()
     stop_early: bool = True
     read_listings: bool = True
-    runs_per_batch: int = 250_000
+    read_details: bool = True
+    runs_per_batch: int = RUNS_PER_BATCH
 
     def run(
         self, spark: SparkSession, data_dir: str, output_dir: str | None, resume: bool
     ) -> ExportFolder:
-        responses, runs, feeds = (
-            read_table(spark, data_dir, name) for name in ("responses", "crawl_runs", "feeds")
-        )
+        return self.run_on(read_table(spark, data_dir, "responses"), data_dir, output_dir, resume)
+
+    def run_on(
+        self, responses: DataFrame, data_dir: str, output_dir: str | None, resume: bool
+    ) -> ExportFolder:
+        """Export the runs of a data folder from the given responses."""
+        spark = responses.sparkSession
+        runs, feeds = (read_table(spark, data_dir, name) for name in ("crawl_runs", "feeds"))
         runs = with_windows(runs.where(F.col("crawler").isin([d.crawler for d in self.datasets])))
         checkpoints = None
         if self.stages:
@@ -64,19 +71,19 @@ class ExportJob:
             runs = with_restart_points(runs, checkpoints)
 
         folder = ExportFolder(spark, output_folder(spark, output_dir, self.name))
+        folder.deliver(self.datasets)
         due, tally = stage_measured(
-            (folder.unfinished(runs) if resume else runs).where(self.condition),
+            folder.unfinished(runs, redo=not resume).where(self.condition),
             "runs",
             runs=F.count("*"),
             invalid=F.count_if(~is_valid()),
         )
         log.info("%s: %d runs due, %d with invalid settings", self.name, *tally.values())
         if folder.exists() and not tally["runs"]:
+            folder.close()
             return folder
-        if tally["runs"] <= MAX_BROADCAST_ROWS:
-            # This only saves parsing the bodies of other runs; later joins drop them anyway.
-            responses = responses.join(F.broadcast(due.select("run_id")), "run_id", "left_semi")
 
+        responses = among(responses, due.select("run_id"), tally["runs"])
         for id_range in self._id_ranges(due, tally["runs"]):
             batch, fetched = due.where(id_range), responses.where(id_range)
             crawl = Crawl(
@@ -87,13 +94,15 @@ class ExportJob:
                 checkpoints=checkpoints,
                 stop_early=self.stop_early,
                 read_listings=self.read_listings,
+                read_details=self.read_details,
             )
             folder.add(batch, crawl.posts(numbered=True), self.datasets)
+        folder.close()
         return folder
 
     def _id_ranges(self, runs: DataFrame, count: int) -> list[Column]:
         """Tests that split the runs into batches of consecutive ids, which Parquet can skip by."""
-        batches = min(math.ceil(count / self.runs_per_batch), MAX_BATCHES)
+        batches = math.ceil(count / self.runs_per_batch)
         if batches <= 1:
             return [F.lit(True)]
         run_id, shares = F.col("run_id"), [index / batches for index in range(1, batches)]
@@ -102,25 +111,59 @@ class ExportJob:
         return [run_id <= cuts[0], *inner, run_id > cuts[-1]]
 
 
+ALL_RUNS = ExportJob("export_all_runs", DATASETS, stages=STAGES)
+
+
 def export_all_runs(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, resume: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    resume: bool = True,
+    runs_per_batch: int = RUNS_PER_BATCH,
 ) -> DataFrame:
     """Export every run in one pass over the responses, and return the manifest.
 
     Stopped board runs go on from their checkpoints. Each run and dataset gets the outcome
     'written', 'empty' or 'invalid', with its number of records and of records with content.
     """
-    job = ExportJob("export_all_runs", DATASETS, stages=STAGES)
+    job = replace(ALL_RUNS, runs_per_batch=runs_per_batch)
     return _checked_manifest(job, spark, data_dir, output_dir, resume)
 
 
+def refresh_exports(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    site: str | None = None,
+    run_id: int | None = None,
+) -> DataFrame:
+    """Export one site or one run of ``export_all_runs`` again, and leave all others untouched.
+
+    Returns the manifest with the counts of each first export, and a ``state``: 'refreshed' for the
+    chosen runs, 'stale' for others that have a response which arrived late, and else 'current'.
+    """
+    is_chosen = F.col("site").eqNullSafe(site) | F.col("run_id").eqNullSafe(run_id)
+    folder = replace(ALL_RUNS, condition=is_chosen).run(spark, data_dir, output_dir, resume=False)
+    counts = [F.col(name).alias(f"{name}_before") for name in ("records", "with_content")]
+    late = late_responses(read_table(spark, data_dir, "responses")).groupBy("run_id").count()
+    state = F.when(is_chosen, "refreshed").when(F.col("count") > 0, "stale").otherwise("current")
+    return (
+        folder.manifest()
+        .join(folder.first_entries().select(*EXPORT, *counts), EXPORT)
+        .join(late, "run_id", "left")
+        .withColumn("state", state)
+        .drop("batch", "path", "count")
+    )
+
+
 def export_whole_windows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, resume: bool = True
 ) -> DataFrame:
     """Like ``export_all_runs``, but read every captured page instead of stopping early.
 
     On stored pages an early stop saves no download, and it loses the posts of a window that lies
-    behind a few pages of newer ones.
+    behind a few pages of newer ones. Nor does a feed's page count apply, which is 0 if its first
+    page failed.
     """
     job = ExportJob("export_whole_windows", DATASETS, stages=STAGES, stop_early=False)
     return _checked_manifest(job, spark, data_dir, output_dir, resume)
@@ -146,10 +189,14 @@ def articles_export(
 
 
 def board_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, resume: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    resume: bool = False,
+    runs_per_batch: int = RUNS_PER_BATCH,
 ) -> DataFrame:
     """Export the board posts in each run's days or year, with text, votes and tags."""
-    job = ExportJob("board_export", [BOARD], "fetch_detail")
+    job = ExportJob("board_export", [BOARD], "fetch_detail", runs_per_batch=runs_per_batch)
     return job.run(spark, data_dir, output_dir, resume).rows().select(exported(_BOARD_COLUMNS))
 
 
@@ -157,7 +204,7 @@ def board_listing_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, resume: bool = False
 ) -> DataFrame:
     """Export the board runs that fetch no details: listing rows only, one per address."""
-    job = ExportJob("board_listing_export", [BOARD], "NOT fetch_detail")
+    job = ExportJob("board_listing_export", [BOARD], "NOT fetch_detail", read_details=False)
     return job.run(spark, data_dir, output_dir, resume).rows().select(exported(_BOARD_COLUMNS))
 
 

@@ -1,8 +1,12 @@
 """The folder that holds the runs' exports, and its manifest.
 
-    manifest/v00000001/     one row per run and dataset: outcome, counts and where the files are
-    batches/v00000001/rows/ the exported rows of a batch of runs, as Parquet
-    batches/v00000001/<dataset>/site=.../run_id=.../export_name=.../part-*.csv
+    manifest/v00000001/         one row per run and dataset: outcome, counts and where the files are
+    batches/v00000001/rows/     the exported rows of a batch of runs, as Parquet by dataset
+    batches/v00000001/entries/  the batch's rows for the manifest
+    batches/v00000001/<dataset>/v00000001/site=.../run_id=.../export_name=.../part-*.csv
+
+A batch is saved before any of its CSV files are written, and each dataset's files are published by
+themselves, so a stopped job loses at most the step that it was in.
 
 An export counts as finished once the manifest lists it. Exporting a run again writes new files and
 points the manifest to them, so readers never see a half-written or mixed export. Stored paths are
@@ -14,14 +18,16 @@ from __future__ import annotations
 import logging
 import posixpath
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from forumflow.datasets import RECORD_FIELDS, Dataset, exported
+from forumflow.functions.cases import switch
 from forumflow.functions.dates import iso_text, minute_stamp
 from forumflow.functions.text import has_text
-from forumflow.operators.keyed import total
+from forumflow.operators.keyed import first_per_key, stack, total
 from forumflow.operators.runs import is_valid
 from forumflow.session import shuffle_width
 from forumflow.sources.csv_files import write_csv
@@ -44,9 +50,13 @@ _ROW_TYPES = {
     "dataset": "string",
 }
 _ROW_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _ROW_TYPES.items())
-_MANIFEST_SCHEMA = """
+_ENTRY_SCHEMA = """
     run_id bigint, dataset string, site string, outcome string, export_name string,
-    records bigint, with_content bigint, batch string, path string"""
+    records bigint, with_content bigint, batch string"""
+_MANIFEST_SCHEMA = f"{_ENTRY_SCHEMA}, path string"
+
+# Markers of a batch: the manifest lists it, and it was the last of a job that ran to its end.
+_LISTED, _LAST = "_LISTED", "_LAST"
 
 
 class ExportFolder:
@@ -71,24 +81,60 @@ class ExportFolder:
         batches = [row.batch for row in manifest.select("batch").distinct().collect()]
         if not batches:
             return self.spark.createDataFrame([], _ROW_SCHEMA)
-        rows = self._read_rows(*batches)
+        rows = stack(map(self._read_rows, batches))
         return rows if len(batches) == 1 else rows.join(manifest, [*EXPORT, "batch"], "left_semi")
 
-    def unfinished(self, runs: DataFrame) -> DataFrame:
-        return self._manifest.unseen(runs, "run_id")
+    def first_entries(self) -> DataFrame:
+        """The counts and outcome that each export had when it was made for the first time."""
+        entries = self.spark.read.schema(_ENTRY_SCHEMA).parquet(f"{self._batches.root}/*/entries")
+        return first_per_key(entries, EXPORT, F.col("batch"))
+
+    def unfinished(self, runs: DataFrame, redo: bool = False) -> DataFrame:
+        """The runs not listed; with ``redo``, those not listed since a job last ran to its end."""
+        if not self.exists():
+            return runs
+        listed = self.manifest()
+        if redo and (last := self._batches.current(_LAST)):
+            listed = listed.where(F.col("batch") > posixpath.basename(last))
+        return runs.join(listed, "run_id", "left_anti")
 
     def add(self, runs: DataFrame, rows: DataFrame, datasets: Sequence[Dataset]) -> None:
-        """Write the exports of a batch of runs, and then list them as finished."""
-        exports = _name_exports(runs, datasets)
+        """Save the rows of a batch of runs, and deliver them."""
         with self._batches.publish() as folder:
             batch = posixpath.basename(folder)
             labelled = rows.withColumn("batch", F.lit(batch)).select(*_ROW_TYPES)
-            labelled.write.parquet(f"{folder}/rows")
-            stored = self._read_rows(batch)
-            for dataset in datasets:
-                own = stored.where(F.col("dataset") == dataset.name).join(exports, EXPORT)
-                _write_files(own, f"{folder}/{dataset.name}", dataset)
-        self._list(_manifest_entries(exports, stored, batch))
+            labelled.write.partitionBy("dataset").parquet(f"{folder}/rows")
+            exports = _name_exports(runs, datasets)
+            entries = _manifest_entries(exports, self._read_rows(batch), batch)
+            entries.write.parquet(f"{folder}/entries")
+        self.deliver(datasets)
+
+    def deliver(self, datasets: Sequence[Dataset]) -> None:
+        """Write the files that the newest saved batch still lacks, and then list its exports."""
+        folder = self._batches.current()
+        if folder == self._batches.current(_LISTED):
+            return
+        entries = self.spark.read.schema(_ENTRY_SCHEMA).parquet(f"{folder}/entries")
+        rows = self._read_rows(posixpath.basename(folder)).join(entries, EXPORT)
+
+        def write(dataset: Dataset) -> tuple[str, str]:
+            files = Versions(self.spark, f"{folder}/{dataset.name}")
+            if not files.current():
+                with files.publish() as target:
+                    _write_files(rows.where(F.col("dataset") == dataset.name), target, dataset)
+            return dataset.name, files.current().removeprefix(f"{self._batches.root}/")
+
+        with ThreadPoolExecutor(len(datasets)) as pool:
+            root = switch(F.col("dataset"), dict(pool.map(write, datasets)))
+        path = F.format_string(
+            "%s/site=%s/run_id=%d/export_name=%s", root, _site_folder(), "run_id", "export_name"
+        )
+        self._list(entries.withColumn("path", F.when(F.col("outcome") == "written", path)))
+        self._batches.mark(folder, _LISTED)
+
+    def close(self) -> None:
+        """Note that a job has run to its end, so that the next one is no restart."""
+        self._batches.mark(self._batches.current(), _LAST)
 
     def _list(self, entries: DataFrame) -> None:
         report = Observation()
@@ -104,9 +150,8 @@ class ExportFolder:
         self._manifest.replace(listed)
         log.info("%(exports)d exports: %(rows)d rows, %(filled)d with content", report.get)
 
-    def _read_rows(self, *batches: str) -> DataFrame:
-        folders = [f"{self._batches.root}/{batch}/rows" for batch in batches]
-        return self.spark.read.schema(_ROW_SCHEMA).parquet(*folders)
+    def _read_rows(self, batch: str) -> DataFrame:
+        return self.spark.read.schema(_ROW_SCHEMA).parquet(f"{self._batches.root}/{batch}/rows")
 
 
 def export_name() -> Column:
@@ -122,18 +167,18 @@ def _name_exports(runs: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
     """One row per run and dataset of its crawler."""
     own = [F.when(F.col("crawler") == dataset.crawler, dataset.name) for dataset in datasets]
     return runs.withColumn("dataset", F.explode(F.array_compact(F.array(*own)))).select(
-        *EXPORT,
-        "site",
-        "mode",
-        export_name().alias("export_name"),
-        F.regexp_replace("site", r"[^\w.-]|\A\z", "_").alias("site_folder"),
+        *EXPORT, "site", "mode", export_name().alias("export_name")
     )
 
 
+def _site_folder() -> Column:
+    return F.regexp_replace("site", r"[^\w.-]|\A\z", "_")
+
+
 def _write_files(rows: DataFrame, folder: str, dataset: Dataset) -> None:
     folders = ["site", "run_id", "export_name"]
     chunk = F.floor((F.col("row_no") - 1) / ROWS_PER_FILE)
-    printed = rows.withColumns({"site": F.col("site_folder"), "crawled_at": iso_text("crawled_at")})
+    printed = rows.withColumns({"site": _site_folder(), "crawled_at": iso_text("crawled_at")})
     ordered = (
         printed.select(*folders, "row_no", *exported(dataset.csv_columns))
         .repartitionByRange(shuffle_width(rows.sparkSession), "run_id", chunk)
@@ -147,14 +192,6 @@ def _manifest_entries(exports: DataFrame, rows: DataFrame, batch: str) -> DataFr
         F.count("*").alias("records"), F.count_if(has_text("content")).alias("with_content")
     )
     is_written = F.col("records").isNotNull()
-    path = F.format_string(
-        "%s/%s/site=%s/run_id=%d/export_name=%s",
-        F.lit(batch),
-        "dataset",
-        "site_folder",
-        "run_id",
-        "export_name",
-    )
     return exports.join(counts, EXPORT, "left").select(
         *EXPORT,
         "site",
@@ -166,5 +203,4 @@ def _manifest_entries(exports: DataFrame, rows: DataFrame, batch: str) -> DataFr
         F.zeroifnull("records").alias("records"),
         F.zeroifnull("with_content").alias("with_content"),
         F.lit(batch).alias("batch"),
-        F.when(is_written, path).alias("path"),
     )

@@ -94,10 +94,10 @@ class Versions:
         self.spark = spark
         self.root = root
 
-    def current(self) -> str | None:
-        """The newest folder that was written to its end."""
-        markers = self._glob(f"{_VERSION_PATTERN}/{_MARKER}")
-        newest = max((marker.getParent().getName() for marker in markers), default=None)
+    def current(self, marker: str = _MARKER) -> str | None:
+        """The newest folder that was written to its end, or that was given another marker."""
+        markers = self._glob(f"{_VERSION_PATTERN}/{marker}")
+        newest = max((path.getParent().getName() for path in markers), default=None)
         return f"{self.root}/{newest}" if newest else None
 
     @contextmanager
@@ -106,10 +106,13 @@ class Versions:
         taken = [int(folder.getName()[1:]) for folder in self._glob(_VERSION_PATTERN)]
         folder = f"{self.root}/v{max(taken, default=0) + 1:08d}"
         yield folder
-        file_system, marker = _hadoop_path(self.spark, f"{folder}/{_MARKER}")
-        file_system.create(marker, False).close()
+        self.mark(folder, _MARKER)
         log.info("published %s", folder)
 
+    def mark(self, folder: str, marker: str) -> None:
+        file_system, path = _hadoop_path(self.spark, f"{folder}/{marker}")
+        file_system.createNewFile(path)
+
     def _glob(self, pattern: str) -> list:
         file_system, path = _hadoop_path(self.spark, f"{self.root}/{pattern}")
         return [status.getPath() for status in file_system.globStatus(path) or ()]

@@ -79,29 +79,50 @@ def test_a_rerun_replaces_exports_and_large_ones_span_files(spark, messy, tmp_pa
     assert any(len(list(path.glob("*.csv"))) > 1 for path in paths)
 
 
-def test_after_a_stop_finished_exports_stay_and_the_rest_are_redone(
-    spark, messy, tmp_path, monkeypatch
-):
-    job = exports.ExportJob("questions", [QUESTIONS], runs_per_batch=9)
+def stop_while_writing(monkeypatch, place):
+    """Make a job stop once, just after it has written the files of a folder named like this."""
     write_csv = export_folder.write_csv
 
-    def stop_in_second_batch(rows, folder, *layout):
+    def write_and_stop(rows, folder, *layout):
         write_csv(rows, folder, *layout)
-        if "v00000002" in folder:
-            raise KeyboardInterrupt
+        if folder.endswith(f"{place}/v00000001"):
+            raise InterruptedError
 
-    monkeypatch.setattr(export_folder, "write_csv", stop_in_second_batch)
-    with pytest.raises(KeyboardInterrupt):
-        job.run(spark, messy.data_dir, str(tmp_path), resume=True)
+    monkeypatch.setattr(export_folder, "write_csv", write_and_stop)
+    return pytest.raises(InterruptedError)
+
+
+def test_after_a_stop_finished_exports_stay_and_the_rest_are_redone(
+    spark, messy, tmp_path, monkeypatch
+):
+    job = exports.ExportJob("questions", [QUESTIONS], runs_per_batch=9)
+    with stop_while_writing(monkeypatch, "v00000002/questions"):
+        job.run(spark, messy.data_dir, str(tmp_path), resume=False)
     finished = set(ExportFolder(spark, f"{tmp_path}/questions").manifest().collect())
     assert 0 < len(finished) < len(question_exports(messy))
 
-    folder = job.run(spark, messy.data_dir, str(tmp_path), resume=True)
+    folder = job.run(spark, messy.data_dir, str(tmp_path), resume=False)
     assert finished < set(folder.manifest().collect())
     assert_files_match(folder, question_exports(messy))
     assert folder.rows().count() == len(messy.questions_export)
 
 
+@pytest.mark.parametrize("job", [exports.export_all_runs, exports.board_export])
+def test_a_restart_reuses_the_saved_rows_and_finished_files(
+    spark, messy, tmp_path, monkeypatch, job
+):
+    with stop_while_writing(monkeypatch, "board"):
+        job(spark, messy.data_dir, str(tmp_path))
+    before = files_in(tmp_path)
+
+    monkeypatch.setattr(exports, "Crawl", None)
+    assert_rows(job(spark, messy.data_dir, str(tmp_path)), getattr(messy, job.__name__))
+    after = files_in(tmp_path)
+    assert before.items() < after.items()
+    written = {str(path) for path in after.keys() - before.keys() if path.suffix == ".csv"}
+    assert written and all("/board/v00000002/" in path for path in written)
+
+
 @pytest.mark.parametrize("job", [exports.board_resumed_export, exports.board_resumed_details])
 def test_a_second_restart_changes_nothing(spark, messy, tmp_path, job):
     job(spark, messy.data_dir, str(tmp_path))
