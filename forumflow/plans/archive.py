@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumflow.datasets import ARTICLES, BOARD, DATASETS, FEED_POSTS, QUESTIONS, SOCIAL, names
 from forumflow.functions import dates
-from forumflow.functions.cases import computed_once
+from forumflow.functions.cases import computed_once, switch
 from forumflow.functions.csv import csv_fields, csv_records, is_complete
 from forumflow.functions.text import digest, non_empty
-from forumflow.operators.keyed import aliased, lookup
+from forumflow.operators.keyed import aliased, last_per_key, lookup
+from forumflow.operators.posts import POST_KEY, POST_VALUES, typed_posts
+from forumflow.plans.posts import merge_into_current
 from forumflow.sources.storage import Table, save, stage
 from forumflow.sources.tables import read_table
 
@@ -26,14 +30,33 @@ _HEADER_NAMES = {
     "views": ("views", "view_count"),
 }
 
+# The further fields of a typed post.
+_POST_HEADER_NAMES = _HEADER_NAMES | {
+    "url": ("url",),
+    "category": ("category",),
+    "likes": ("assent", "like_count"),
+    "dislikes": ("dissent",),
+    "comments": ("comments", "answer_count", "comment_count"),
+    "tags": ("tags",),
+    "crawled_at": ("crawled_at",),
+}
+
+# What stands before a post's id in its address.
+_ID_PREFIXES = {ARTICLES.name: "/articles/", BOARD.name: "document_srl="}
+
+_RECORD_KEY = ("file_id", "record_no")
+
 _DAY = r"\d{4}-\d\d-\d\d"
+_CRAWL_TIME = rf"\A{_DAY}T([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{{1,6}})?\z"
 _EXPORT_NAME = (
     rf"\A({'|'.join(names(DATASETS))})_(?:({_DAY})_to_({_DAY})_|(20\d\d)_)?"
     r"(\d{8})_([01]\d|2[0-3])([0-5]\d)\.csv\z"
 )
 
 
-def parse_exports(files: DataFrame) -> DataFrame:
+def parse_exports(
+    files: DataFrame, header_names: Mapping[str, Sequence[str]] = _HEADER_NAMES
+) -> DataFrame:
     """One row per record of each ``file_text``, with the file's other columns.
 
     Row 0 stands for the header or the file as a whole. ``problem`` is null on sound rows, and
@@ -50,7 +73,7 @@ def parse_exports(files: DataFrame) -> DataFrame:
 
     places = {
         "post_key": F.when(dataset.isin(names(SOCIAL)), place("id")).otherwise(place("url")),
-        **{field: place(*aliases) for field, aliases in _HEADER_NAMES.items()},
+        **{field: place(*aliases) for field, aliases in header_names.items()},
     }
     about = [name for name in files.columns if name != "file_text"]
     layout = [
@@ -116,15 +139,56 @@ def import_csv_exports(
     """
     files = read_table(spark, data_dir, "csv_exports").drop("file_name")
     rows = stage(parse_exports(files), "records")
-    key = ("file_id", "record_no")
+    _quarantine(rows, Table.of_job(spark, output_dir, "import_quarantine"))
+    columns = [*_RECORD_KEY, "site", "dataset", "post_key", *_HEADER_NAMES]
+    table = Table.of_job(spark, output_dir, "imported_records")
+    return table.append_unseen(rows.where(is_sound()).select(columns), *_RECORD_KEY)
+
+
+def migrate_csv_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Bring the posts of earlier CSV exports into the table of current posts, typed and with ids.
+
+    A record without a readable crawl time counts as crawled when its file was written. Each post's
+    newest record is merged as in ``upsert_posts``, with the newest text and tags that any has.
+    Records without an id go to a quarantine with the damaged ones. Returns the whole table, with
+    the ``file_id`` of each post's newest record.
+    """
+    files = with_name_parts(read_table(spark, data_dir, "csv_exports"))
+    in_address = {
+        dataset: F.regexp_extract("post_key", f"{prefix}([0-9]*)", 1)
+        for dataset, prefix in _ID_PREFIXES.items()
+    }
+    post_id = non_empty(switch(F.col("dataset"), in_address).otherwise(F.col("post_key")))
+    crawled_at = dates.iso_instant(F.regexp_extract("crawled_at", _CRAWL_TIME, 0))
+    identified = parse_exports(files, _POST_HEADER_NAMES).withColumns(
+        {
+            "post_id": post_id,
+            "crawled_at": F.coalesce(crawled_at, "written_at"),
+            "problem": F.when(is_sound() & post_id.isNull(), "no_id").otherwise(F.col("problem")),
+        }
+    )
+    rows = stage(identified, "records")
+    _quarantine(rows, Table.of_job(spark, output_dir, "migration_quarantine"))
+
+    newness = F.struct("crawled_at", "file_id", -F.col("record_no"))
+    kept = {
+        f"newest_{name}": F.max_by(name, F.when(F.col(name).isNotNull(), newness))
+        for name in ("content", "tags")
+    }
+    records = typed_posts(rows.where(is_sound())).select(*POST_KEY, *POST_VALUES, *_RECORD_KEY)
+    newest = last_per_key(records, POST_KEY, newness, **kept)
+    incoming = newest.withColumns({"content": newest.newest_content, "tags": newest.newest_tags})
+    origins = records.groupBy(*POST_KEY).agg(F.max_by("file_id", newness).alias("file_id"))
+    return merge_into_current(incoming, data_dir, output_dir).join(origins, POST_KEY, "left")
+
+
+def _quarantine(rows: DataFrame, table: Table) -> None:
     # A foreign file is reported once, not once for each of its records.
     is_reported = F.col("dataset").isNotNull() | (F.col("record_no") == 0)
-    damaged = (
-        rows.where(F.col("problem").isNotNull() & is_reported).select(*key, "problem", "record")
-    )
-    Table.of_job(spark, output_dir, "import_quarantine").append_unseen(damaged, *key)
-    records = rows.where(is_sound()).select(*key, "site", "dataset", "post_key", *_HEADER_NAMES)
-    return Table.of_job(spark, output_dir, "imported_records").append_unseen(records, *key)
+    damaged = rows.where(F.col("problem").isNotNull() & is_reported)
+    table.append_unseen(damaged.select(*_RECORD_KEY, "problem", "record"), *_RECORD_KEY)
 
 
 def csv_export_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

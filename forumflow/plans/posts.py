@@ -23,7 +23,7 @@ from forumflow.operators.posts import (
     typed_posts,
 )
 from forumflow.sources.csv_files import read_csv, write_csv
-from forumflow.sources.storage import Table, Versions, output_folder, save, stage
+from forumflow.sources.storage import Table, Versions, new_folder, output_folder, save, stage
 from forumflow.sources.tables import read_table
 
 COMMON_LAYOUT = ("title", "author", "date", "url", "content")
@@ -60,6 +60,12 @@ def upsert_posts(spark: SparkSession, data_dir: str, output_dir: str | None = No
     incoming = last_per_key(
         crawled.select(*POST_KEY, *POST_VALUES, order), POST_KEY, F.col("order")
     )
+    return merge_into_current(incoming, data_dir, output_dir)
+
+
+def merge_into_current(incoming: DataFrame, data_dir: str, output_dir: str | None) -> DataFrame:
+    """Merge one row per post into the table of current posts, but bring no deleted post back."""
+    spark = incoming.sparkSession
     removed = Table.of_job(spark, output_dir, "removed_posts")
     if removed.current():
         deletions = removed.read().groupBy(*POST_KEY).agg(F.max("deleted_at").alias("deleted_at"))
@@ -75,8 +81,30 @@ def apply_deletions(spark: SparkSession, data_dir: str, output_dir: str | None =
     Returns the verdict on every post.
     """
     snapshots = read_table(spark, data_dir, "post_snapshots")
+    return _remove_deleted(snapshots, data_dir, output_dir)
+
+
+def publish_current_posts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start: date = date(2026, 1, 1),
+    end: date = date(2026, 1, 31),
+) -> DataFrame:
+    """Bring the table of current posts up to date, and deliver its posts of a date range as CSV.
+
+    The runs' posts are merged first, so a new post can be found deleted too, and a post crawled
+    after its last 404 stays. Returns the records as read back from the files.
+    """
+    output_dir = output_dir or new_folder(spark, "delivery")
+    _remove_deleted(upsert_posts(spark, data_dir, output_dir), data_dir, output_dir)
+    return common_csv_export(spark, data_dir, output_dir, start, end, maintained=True)
+
+
+def _remove_deleted(sightings: DataFrame, data_dir: str, output_dir: str | None) -> DataFrame:
+    spark = sightings.sparkSession
     responses = read_table(spark, data_dir, "responses")
-    verdicts = stage(deletion_verdicts(snapshots, responses), "verdicts")
+    verdicts = stage(deletion_verdicts(sightings, responses), "verdicts")
     removals = verdicts.where("deleted").select(*POST_KEY, "deleted_at")
     table, stored = _stored_posts(spark, data_dir, output_dir)
     Table.of_job(spark, output_dir, "removed_posts").append_unseen(removals, *removals.columns)
@@ -170,12 +198,19 @@ def common_csv_export(
     output_dir: str | None = None,
     start: date = date(2026, 1, 1),
     end: date = date(2026, 1, 31),
+    maintained: bool = False,
 ) -> DataFrame:
     """Write the posts published from ``start`` to ``end`` as CSV in one layout for all datasets.
 
-    Each dataset gets a folder. Returns the records as read back from the files.
+    The posts are the latest snapshots or, if ``maintained``, the table of current posts in the
+    output folder. Each dataset gets a folder. Returns the records as read back from the files.
     """
-    posts = read_current_posts(spark, data_dir, "title", "author", "post_date", "url", "content")
+    if maintained:
+        _, posts = _stored_posts(spark, data_dir, output_dir)
+    else:
+        posts = read_current_posts(
+            spark, data_dir, "title", "author", "post_date", "url", "content"
+        )
     wanted = posts.where(F.col("post_date").between(start, end))
     with Versions(spark, output_folder(spark, output_dir, "common_csv_export")).publish() as folder:
         dated = wanted.withColumn("date", F.col("post_date").cast("string"))
