@@ -1,4 +1,4 @@
-"""Every job with an exact result returns the rows of the plain-Python model or of its plain SQL."""
+"""Every job with an exact result returns the rows of the plain model or of its plain SQL."""
 
 from __future__ import annotations
 
