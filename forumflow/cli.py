@@ -5,22 +5,22 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from forumflow.jobs import JOBS
+from forumflow.jobs import JOBS, Job
 from forumflow.session import build_session
 from forumflow.sources.storage import save
 from forumflow.sources.tables import SchemaError
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's own parameters."""
     parser = argparse.ArgumentParser(
         prog="forumflow", description="Run one job over a data folder."
     )
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="the folder of the input tables")
@@ -47,13 +47,13 @@ def _option(parameter: inspect.Parameter) -> dict:
     return {**reader, "default": default, "help": "default: %(default)s"}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run a job. The result of one that writes nothing itself is published under the job's name."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("forumflow").setLevel(logging.INFO)
     name = options.pop("job")
-    job, spark = JOBS[name], build_session()
+    job, spark = jobs[name], build_session()
     try:
         if "output_dir" in inspect.signature(job).parameters:
             job(spark, **options)
