@@ -54,7 +54,9 @@ def token_pieces(docs, tokenizer, capacity, end_id):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [end_id]
         for piece, end in enumerate(reversed(range(len(ids), 0, -capacity))):
             start = max(end - capacity, 0)
-            rows.append((doc_id, piece, start, end - start, np.array(ids[start:end], "<u4").tobytes()))
+            rows.append(
+                (doc_id, piece, start, end - start, np.array(ids[start:end], "<u4").tobytes())
+            )
     return rows
 
 
