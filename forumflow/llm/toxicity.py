@@ -35,14 +35,14 @@ log = logging.getLogger(__name__)
 
 # Common English words of abuse; each list is one voter.
 WORD_LISTS = {
-    "insult": "cretin dimwit dumbass idiot idiots imbecile jerk loser losers moron morons scum scumbag",
+    "insult": "cretin dumbass idiot idiots imbecile jerk loser losers moron morons scum scumbag",
     "contempt": "brainless despicable disgusting dumb idiotic pathetic stupid vile worthless",
     "profanity": "asshole bastard bitch bullshit dickhead fuck fucker fucking shit wanker",
 }
 
 # Regular expressions (RE2) for abusive turns of phrase; each is one voter.
 PATTERNS = {
-    "name_calling": r"(?i)\byou(?:'re| are)? (?:an? |such an? |so )?(?:idiot|moron|stupid|fool|ugly)\b",
+    "name_calling": r"(?i)\byou(?:'re| are)? (?:an? |so )?(?:idiot|moron|stupid|fool|ugly)\b",
     "threat": r"(?i)\b(?:i(?:'ll| will) (?:kill|hurt|destroy) you|kill yourself|go die)\b",
     "dismissal": r"(?i)\b(?:shut up|go to hell|screw you|nobody likes you)\b",
     "masked_word": r"(?i)\b(?:f[*#@]+c?k|sh[*#!1]t|b[*#!1]tch|1d1ot|id10t)",
@@ -58,7 +58,7 @@ MAX_VOTERS = 20
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Votes for a text that has one of the vocabulary's terms marked in ``members`` often enough."""
+    """Votes for a text that has one of the terms marked in ``members`` often enough."""
 
     members: np.ndarray
     min_count: int = 1
@@ -158,7 +158,8 @@ def _recruit(
     random = np.random.default_rng(seed)
     for number, rule in enumerate(MINED_RULES):
         empty = Lexicon(np.zeros(len(vocabulary.terms), bool), *rule)
-        lexicons[f"mined_{number}"] = _mine(empty, found, targets, random.random(len(targets)) < 0.8)
+        is_seen = random.random(len(targets)) < 0.8
+        lexicons[f"mined_{number}"] = _mine(empty, found, targets, is_seen)
     return Voters(vocabulary, lexicons, dict(patterns))
 
 
@@ -190,7 +191,9 @@ def _mine(
 def _weigh(ballots: DataFrame, voters: int) -> tuple[LabelModel, DataFrame]:
     """The label model, and a table of its posterior ``target`` for each pattern of ``votes``."""
     target = F.col("target")
-    counted = ballots.groupBy("votes").agg(F.count_if(target.isNull()), total(1 - target), total(target))
+    counted = ballots.groupBy("votes").agg(
+        F.count_if(target.isNull()), total(1 - target), total(target)
+    )
     patterns, unlabelled, *labelled = map(np.asarray, counted.toArrow().sort_by("votes").columns)
     votes = (patterns[:, None] >> np.arange(voters)) & 1
     model = fit_label_model(votes, unlabelled, np.stack(labelled))
@@ -199,7 +202,7 @@ def _weigh(ballots: DataFrame, voters: int) -> tuple[LabelModel, DataFrame]:
 
 
 def _features(found: TermCounts) -> np.ndarray:
-    """Two values per cell: one grows with the term's count, the other with its share of the text."""
+    """Two values per cell, which grow with the term's count and with its share of the text."""
     return np.stack([np.log2(1 + found.counts), prominence(found.shares)])
 
 
@@ -212,8 +215,10 @@ def _fit_classifier(
     the listed words that the sample lacks.
     """
     membership = np.array(groups, float).reshape(len(groups), terms)
-    fitted = {"own": np.zeros((2, terms)), "shared": np.zeros((2, len(groups))), "bias": np.zeros(1)}
-    features, penalty = _features(found), 0.2
+    shapes = {"own": (2, terms), "shared": (2, len(groups)), "bias": 1}
+    fitted = {name: np.zeros(shape) for name, shape in shapes.items()}
+    # Shares cost more than counts: where both explain the labels, padding should not hide abuse.
+    features, penalty = _features(found), np.array([[0.2], [0.6]])
 
     def weights() -> np.ndarray:
         return fitted["own"] + fitted["shared"] @ membership
@@ -221,8 +226,9 @@ def _fit_classifier(
     def gradient(_step: int) -> Parameters:
         evidence = found.per_text((weights()[:, found.columns] * features).sum(axis=0))
         errors = sigmoid(fitted["bias"] + evidence) - targets
-        slopes = np.stack([np.bincount(found.columns, row, terms) for row in features * errors[found.rows]])
-        return {"own": slopes + penalty, "shared": slopes @ membership.T + penalty, "bias": errors.sum()}
+        pulls = features * errors[found.rows]
+        own = np.stack([np.bincount(found.columns, row, terms) for row in pulls])
+        return {"own": own + penalty, "shared": own @ membership.T + penalty, "bias": errors.sum()}
 
     minimize(fitted, gradient, steps=600, rate=0.5, non_negative=("own", "shared"))
     return weights(), float(fitted["bias"][0])
