@@ -39,7 +39,8 @@ class ExportJob:
     """Which runs and datasets to export.
 
     ``condition`` tests the columns of a run. ``stages`` are those of the checkpoints that
-    stopped runs may restart from; the one used is the run's column ``stage``. The three switches
+    stopped runs may restart from; the one used is the run's column ``stage``. Without
+    ``goes_on``, even the runs that a stopped job finished are exported again. The other switches
     are those of ``Crawl``.
     """
 
@@ -47,6 +48,7 @@ class ExportJob:
     datasets: Sequence[Dataset]
     condition: Column | str = "true"
     stages: Sequence[str] = ()
+    goes_on: bool = True
     stop_early: bool = True
     read_listings: bool = True
     read_details: bool = True
@@ -72,8 +74,10 @@ class ExportJob:
 
         folder = ExportFolder(spark, output_folder(spark, output_dir, self.name))
         folder.deliver(self.datasets)
+        if self.goes_on:
+            runs = folder.unfinished(runs, redo=not resume)
         due, tally = stage_measured(
-            folder.unfinished(runs, redo=not resume).where(self.condition),
+            runs.where(self.condition),
             "runs",
             runs=F.count("*"),
             invalid=F.count_if(~is_valid()),
@@ -143,7 +147,8 @@ def refresh_exports(
     chosen runs, 'stale' for others that have a response which arrived late, and else 'current'.
     """
     is_chosen = F.col("site").eqNullSafe(site) | F.col("run_id").eqNullSafe(run_id)
-    folder = replace(ALL_RUNS, condition=is_chosen).run(spark, data_dir, output_dir, resume=False)
+    job = replace(ALL_RUNS, condition=is_chosen, goes_on=False)
+    folder = job.run(spark, data_dir, output_dir, resume=False)
     counts = [F.col(name).alias(f"{name}_before") for name in ("records", "with_content")]
     late = late_responses(read_table(spark, data_dir, "responses")).groupBy("run_id").count()
     state = F.when(is_chosen, "refreshed").when(F.col("count") > 0, "stale").otherwise("current")
