@@ -31,14 +31,18 @@ _SPANS = "array<struct<kind: string, start: long, end: long>>"
 
 # Ordinary uses of digits and marks, for the field to learn as such; # stands for a random digit.
 _HARMLESS = (
-    b"19##", b"20##", b"(20##)", b"19##-20##", b"20##-0#-1#", b"1#.0#.20##", b"1#:3#", b"##", b"###",
-    b"(###)", b"###-###", b"#####", b"#,###", b"$###.##", b"##%", b"[##]", b"#.#.##", b"+##", b"+# ###",
-    b"9##.##.3##.###", b"#############", b"####-####-####", b"at ####", b"(at ##)",
-    b"www.example.org", b"at example.org", b"notes.txt", b"[sic]", b"(at most)", b"x#.y.z", b"fig.##",
+    b"19##", b"20##", b"(20##)", b"19##-20##", b"20##-0#-1#", b"1#.0#.20##", b"1#:3#",
+    b"##", b"###", b"#####", b"#,###", b"$###.##", b"##%", b"[##]", b"(###)", b"###-###",
+    b"#.#.##", b"+##", b"+# ###", b"9##.##.3##.###", b"#############", b"####-####-####",
+    b"at ####", b"(at ##)", b"(at most)", b"at example.org", b"www.example.org",
+    b"notes.txt", b"[sic]", b"x#.y.z", b"fig.##",
 )
 # Random rows of these cover the contexts that no real example has.
 _CLUTTER = [*map(str.encode, string.punctuation), *[b" ", b" ", b"word", b"#", b"##"] * 6]
 
+# No real address has more bytes (RFC 5321); longer values and words would only bloat the examples.
+_LONGEST_PART = 254
+
 # A training text in parts, each with its label.
 Example = list[tuple[bytes, int]]
 
@@ -64,7 +68,9 @@ class PersonalDataModel:
             marginals = Beliefs(self.weights, tokens.graph(self.ordinary_words)).marginals
             for row, span in _likely_spans(tokens, marginals, min_probability):
                 found[row].append(span)
-            return [list(map(_in_code_points, tokens.texts, spans)) for spans in (tokens.matches, found)]
+            return [
+                list(map(_in_code_points, tokens.texts, spans)) for spans in (tokens.matches, found)
+            ]
 
         added = f"base_spans {_SPANS}, spans {_SPANS}"
         return map_texts(docs.select("doc_id", "text"), find_spans, added, chunk_bytes=2**16)
@@ -90,7 +96,8 @@ def fit_personal_data_model(
 
 
 def _fit(sample: Tokens, examples: int, random: Random) -> PersonalDataModel:
-    made = [text.example(random) for text in islice(cycle(map(_Material, sample.texts)), examples)]
+    usable = [material for material in map(_Material, sample.texts) if material.values]
+    made = [material.example(random) for material in islice(cycle(usable), examples)]
     ordinary = sample.ordinary_words()
     batches = [_labelled_graph(batch, ordinary) for batch in batched(made, 100)]
     return PersonalDataModel(fit_skip_chain(batches, FEATURES, LABELS), ordinary)
@@ -101,15 +108,17 @@ class _Material:
 
     def __init__(self, text: bytes):
         spans = pattern_spans(text)
-        self._values = [(kind, text[start:end]) for start, kind, end in spans]
+        self.values = [
+            (kind, text[start:end]) for start, kind, end in spans if end - start <= _LONGEST_PART
+        ]
         blanked = bytearray(text)
         for start, _, end in spans:
             blanked[start:end] = b" " * (end - start)
-        self._words = bytes(blanked).split()
+        self._words = [word for word in bytes(blanked).split() if len(word) <= _LONGEST_PART]
 
     def example(self, random: Random) -> Example:
-        """A value and a looser form of it, or that form alone, among words and harmless look-alikes."""
-        kind, value = random.choice(self._values)
+        """A value and a looser form of it, or that form alone, among words and look-alikes."""
+        kind, value = random.choice(self.values)
         name = "".join(random.choices(string.ascii_lowercase, k=7))
         value = re.sub(rb"\A[A-Za-z]++(?=.*@)", name.encode(), value)
         label, is_stated = 1 + kind, random.random() < 0.6

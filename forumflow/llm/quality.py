@@ -40,7 +40,7 @@ FEATURES = len(_BYTE_CLASSES) + 1 + _WORD_LENGTHS + _WORD_BUCKETS + 3
 def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """One row of features per passage, and the offsets at which each text's rows begin.
 
-    A text is cut into the fewest equal passages of at most ``PASSAGE_WORDS``; an empty text has one.
+    A text is cut into the fewest equal passages of at most ``PASSAGE_WORDS``, one at least.
     The features are the square roots of shares: of classes of bytes, of word lengths, of hashed
     words, of words that repeat the last one or an earlier one, and of a full passage's length.
     """
@@ -178,7 +178,7 @@ def fit_quality_model(
     centre, targets = features.mean(axis=0), bags["target"].to_numpy().astype(np.float32)
 
     def gradient(_step: int) -> Parameters:
-        batch = random.integers(len(targets), size=batch_size)
+        batch = random.permutation(len(targets))[:batch_size]
         sizes = offsets[batch + 1] - offsets[batch]
         passages = features[ranges(offsets[batch], sizes)] - centre
         slopes = Attention(weights, passages, offsets_of(sizes)).gradient(targets[batch])
