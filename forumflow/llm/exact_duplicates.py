@@ -77,7 +77,7 @@ def find_exact_duplicates(
 
     Returns ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the key's ``text_sha256``. Null
     texts and keys count as empty. Rows without an id take no part. Rows that repeat both an id and
-    a key all count in ``group_size``, but give one row.
+    a key all count in ``group_size``, but give one row. No documents give no rows.
     """
     key = without_white_space(whole_text()) if key is None else F.coalesce(key, F.lit(""))
     docs = docs.where(F.col("doc_id").isNotNull())
@@ -134,7 +134,8 @@ def build_index(entries: DataFrame, directory: Directory) -> HashIndex:
     )
     owned = directory.locate(links).repartitionByRange("bucket")
     chain = Window.partitionBy("bucket", "key_hash").orderBy("key")
-    return HashIndex(directory, stage(owned.withColumn("link", F.row_number().over(chain)), "chains"))
+    chains = owned.withColumn("link", F.row_number().over(chain))
+    return HashIndex(directory, stage(chains, "chains"))
 
 
 def _entries(docs: DataFrame, key: Column, hash_bits: int) -> DataFrame:

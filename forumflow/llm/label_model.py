@@ -56,9 +56,9 @@ def fit_label_model(
 ) -> LabelModel:
     """Fit the model to the distinct rows of ``votes`` (0 or 1) and their numbers of documents.
 
-    ``unlabelled`` counts the documents of each row whose label is unknown, and ``labelled[y]`` those
-    known to have label ``y``. Known labels are optional. Where there are some, together they weigh
-    as much as all others, which keeps the hidden label from drifting to another meaning.
+    ``unlabelled`` counts the documents of each row whose label is unknown, and ``labelled[y]``
+    those known to have label ``y``. Known labels are optional. Where there are some, together they
+    weigh as much as all others, which keeps the hidden label from drifting to another meaning.
     """
     known = labelled * max(unlabelled.sum() / max(labelled.sum(), 1), 1)
     guess = 1 - 0.95 * 0.5 ** votes.sum(axis=1)

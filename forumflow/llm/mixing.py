@@ -31,7 +31,8 @@ def repeating_weights(cycle: Sequence[float]) -> Weighting:
         )
         turn = ((F.col("place") - 1) % len(cycle)).cast("int")
         weight = F.lit([float(weight) for weight in cycle])[turn]
-        return with_row_number(rows, order, "place").select(*sources.columns, weight.alias("weight"))
+        placed = with_row_number(rows, order, "place")
+        return placed.select(*sources.columns, weight.alias("weight"))
 
     return weigh
 
@@ -53,9 +54,10 @@ def mix_sources(
     brings the source nearer to its target, which it thus misses by half a document at most.
 
     Returns ``doc_id``, ``source``, ``size`` in words, the source's ``source_size`` and ``target``,
-    ``copies`` and ``taken`` (copies times size). A null text has size 0, and null is a source like
-    any other. A source without words or weight is never taken. Repeated rows and rows without an
-    id count as documents of their own. The result does not depend on the partitioning.
+    the row's seeded ``draw``, ``copies``, and ``taken`` (copies times size). A null text has size
+    0, and null is a source like any other. A source without words or weight is never taken.
+    Repeated rows and rows without an id count as documents of their own. The result does not depend
+    on the partitioning, and no documents give no rows.
     """
     size = F.regexp_count(whole_text(), F.lit(f"[^{WHITE_SPACE}]+")).cast("long")
     sized = stage(docs.select("doc_id", "source", size.alias("size"), _draw(seed)), "sizes")
@@ -111,9 +113,11 @@ def fill_targets(sources: DataFrame, max_epochs: float, budget: float) -> DataFr
 
 
 def repeat_documents(docs: DataFrame, mix: DataFrame, seed: int = 0) -> DataFrame:
-    """The mixed corpus: each row of ``docs`` as often as ``mix_sources`` with this seed takes it."""
+    """Each row of ``docs`` as often as ``mix_sources`` with this seed takes it."""
     # The draw tells apart the rows that share an id. Rows equal even in that pool their copies.
-    wanted = mix.groupBy(F.struct("doc_id", "draw").alias("key")).agg(F.sum("copies").alias("copies"))
+    wanted = mix.groupBy(F.struct("doc_id", "draw").alias("key")).agg(
+        F.sum("copies").alias("copies")
+    )
     rows = docs.groupBy(F.struct("doc_id", _draw(seed)).alias("key")).agg(
         F.first(F.struct("*")).alias("row")
     )

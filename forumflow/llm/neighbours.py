@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from forumflow.llm.arrays import from_lists, offsets_of, owners_of, ranges, rows_to_lists
@@ -66,6 +66,7 @@ def nearest_neighbours(
     Ties go to the smaller id. A query has fewer rows only if there are fewer candidates. Rows
     without an id, and vectors that are null, zero or have a null or non-finite component, take no
     part. Of vectors that share an id the least counts. Shorter vectors are padded with zeros.
+    Without any usable vector or query there are no rows.
     """
     spark = vectors.sparkSession
     asked, seen = stage_measured(_usable(queries), "queries", queries=F.count("*"))
@@ -105,9 +106,11 @@ def build_index(
     size, dimension = seen["size"], seen["dimension"]
     if not size:
         return None
-    sample = _matrix(_sample(usable, min(sample_rows, MAX_MODEL_VALUES // dimension), seed), dimension)
+    sample_rows = min(sample_rows, MAX_MODEL_VALUES // dimension)
+    sample = _matrix(_sample(usable, sample_rows, seed), dimension)
     leaves = min(size // leaf_size, len(sample) // 4, MAX_MODEL_VALUES // (trees * (dimension + 1)))
-    fitted = ProjectionForest.fit(sample, seen["radius"], trees, max(leaves, 1).bit_length() - 1, seed)
+    depth = max(leaves, 1).bit_length() - 1
+    fitted = ProjectionForest.fit(sample, seen["radius"], trees, depth, seed)
     forest = vectors.sparkSession.sparkContext.broadcast(vars(fitted))
 
     def file(batch: pa.RecordBatch) -> pa.Array:
@@ -145,8 +148,8 @@ def _brute_force(vectors: DataFrame, ids: np.ndarray, queries: np.ndarray, count
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.sort_by("vec_id")
-            all_scores, vec_ids = queries @ _matrix(batch, queries.shape[1]).T, batch["vec_id"].to_numpy()
-            for query_id, scores in zip(ids, all_scores):
+            vec_ids = batch["vec_id"].to_numpy()
+            for query_id, scores in zip(ids, queries @ _matrix(batch, queries.shape[1]).T):
                 others = np.flatnonzero(vec_ids != query_id)
                 best = others[_largest(scores[others], count)]
                 found = batch.select(["vec_id", "leaves"]).take(best)
@@ -177,7 +180,9 @@ def _with_probes(queries: DataFrame, index: ForestIndex, probes: int, count: int
     return _with_leaves(queries, probe)
 
 
-def _rerank(block: pa.Table, shard: pa.Table, count: int, dimension: int, leaf_count: int) -> pa.Table:
+def _rerank(
+    block: pa.Table, shard: pa.Table, count: int, dimension: int, leaf_count: int
+) -> pa.Table:
     """Each query's best among the shard's vectors in its leaves, by their exact scores."""
     shard = shard.sort_by("vec_id")
     ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard, dimension)
@@ -217,7 +222,7 @@ def _best(found: DataFrame, count: int) -> DataFrame:
     return top_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], count)
 
 
-def _tiled(rows: DataFrame, own: tuple[str, int], other: tuple[str, int]):
+def _tiled(rows: DataFrame, own: tuple[str, int], other: tuple[str, int]) -> GroupedData:
     """Deal rows to the parts of their own side, and send each part to all of the other side's."""
     parts = {
         own[0]: F.pmod(F.xxhash64("vec_id"), F.lit(own[1])).cast("int"),
@@ -250,7 +255,7 @@ def _with_leaves(rows: DataFrame, leaves: Callable[[pa.RecordBatch], pa.Array])
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch, dimension: int) -> np.ndarray:
-    """The embeddings, padded or cut to the stored vectors' dimension, which keeps their products."""
+    """The embeddings, padded or cut to the stored vectors' dimension; no product changes."""
     values, offsets = from_lists(rows["embedding"])
     lengths = np.minimum(np.diff(offsets), dimension)
     matrix = np.zeros((len(lengths), dimension))

@@ -21,7 +21,7 @@ def plan_packing(histogram: np.ndarray) -> Counter[Pattern]:
     rounded. The items that are left over are packed by best fit.
     """
     patterns = full_patterns(histogram)
-    # Each pattern's rounding error is carried to the next, so that small fractions are not all lost.
+    # Rounding errors are carried from pattern to pattern, so that small fractions are not lost.
     repeats = np.diff(np.round(np.cumsum(fit_repeats(patterns, histogram))), prepend=0)
     left, plan = histogram.tolist(), Counter()
     for index in np.argsort(-repeats, kind="stable")[: np.count_nonzero(repeats)]:

@@ -10,7 +10,7 @@ KINDS = ("email", "ip", "card", "phone")
 
 _MAILBOX = rb"[A-Za-z0-9._%+-]"
 _EMAIL = re.compile(_MAILBOX + rb"++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
-# Looking behind spares these two a new attempt at each byte of a long run; the matches are the same.
+# Looking behind spares these two a new attempt at each byte of a long run, and loses no match.
 _NEXT_EMAIL = re.compile(rb"(?<!%s)%s" % (_MAILBOX, _EMAIL.pattern))
 _IP = re.compile(rb"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(rb"[0-9](?:[ -]?[0-9])++")
@@ -34,7 +34,9 @@ def pattern_spans(text: bytes) -> list[Span]:
         (match for match in _PHONE.finditer(text) if 10 <= len(_digits(match[0])) <= 15),
     )
     return sorted(
-        Span(match.start(), kind, match.end()) for kind, found in enumerate(matches) for match in found
+        Span(match.start(), kind, match.end())
+        for kind, found in enumerate(matches)
+        for match in found
     )
 
 

@@ -55,7 +55,9 @@ class Tokens:
         holders = np.searchsorted(self.words.ends, digits, "right")
         self._digits = np.bincount(holders, minlength=len(self.rows))
 
-        self.texts = [buffer.data[start : end - 1].tobytes() for start, end in pairwise(buffer.offsets)]
+        self.texts = [
+            buffer.data[start : end - 1].tobytes() for start, end in pairwise(buffer.offsets)
+        ]
         has_digit = np.bincount(self.rows[holders], minlength=len(texts))
         # Every pattern needs a digit or an at sign.
         self.matches = [

@@ -1,7 +1,7 @@
 """A forest of random-projection trees for the largest inner products.
 
 Stored vectors get one more component that brings them all to unit length, and queries get 0 there.
-The largest inner product is then the smallest distance (Bachrach et al., 2014), which trees can find.
+The largest inner product is then the smallest distance (Bachrach et al., 2014).
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import numpy as np
 
 @dataclass(frozen=True)
 class ProjectionForest:
-    """Complete binary trees. Node ``n``, from 1, splits by a plane into nodes ``2n`` and ``2n + 1``.
+    """Complete trees, in which a plane splits node ``n``, from 1, into ``2n`` and ``2n + 1``.
 
     Leaves are numbered through all trees. ``radius`` is the greatest length of a stored vector.
     """
@@ -73,7 +73,8 @@ class ProjectionForest:
         while queue:
             cost, tree, node = heapq.heappop(queue)
             while node < width:
-                margin = float(point.dot(self.normals[tree, node])) - self.thresholds.item(tree, node)
+                height = float(point.dot(self.normals[tree, node]))
+                margin = height - self.thresholds.item(tree, node)
                 node = 2 * node + (margin > 0)
                 heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
             yield tree * width + node - width

@@ -125,9 +125,10 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
-    return read_corpus_table(spark, data_dir, "labels").select("doc_id", F.col(column).alias("label"))
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return labels.select("doc_id", F.col(column).alias("label"))
 
 
 def _judged(scores: DataFrame, held_out: Column) -> DataFrame:
-    predicted = (F.col("score") >= MIN_SCORE).cast("int")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= MIN_SCORE).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)

@@ -36,7 +36,7 @@ class Forest:
 
     @classmethod
     def reaching(cls, similarity: float, recall: float, trees: int, seed: int = 0) -> Forest:
-        """The forest with the longest roots that still finds pairs this similar with that recall."""
+        """The forest with the longest roots that finds pairs this similar with that recall."""
         for depth in range(16, 0, -1):
             forest = cls(trees, depth, seed)
             if forest.recall(similarity, depth) >= recall:
@@ -86,7 +86,8 @@ def jaccard_matrix(texts: pa.Array, left: np.ndarray, right: np.ndarray, width:
 
     # Only the shingles that several texts have can add to an overlap.
     is_shared = np.bincount(shingles) > 1
-    rows, columns = rows[is_shared[shingles]], np.cumsum(is_shared)[shingles[is_shared[shingles]]] - 1
+    counted = is_shared[shingles]
+    rows, columns = rows[counted], np.cumsum(is_shared)[shingles[counted]] - 1
     overlaps = np.zeros((len(left), len(right)))
     shared, step = int(is_shared.sum()), max(_SLICE_CELLS // len(sizes), 1)
     for first in range(0, shared, step):
@@ -98,7 +99,7 @@ def jaccard_matrix(texts: pa.Array, left: np.ndarray, right: np.ndarray, width:
 
 
 def _shingle_sets(buffer: TextBuffer, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of text and shingle, by shingle. Bytes, not hashes, number the shingles."""
+    """The distinct pairs of text and shingle, by shingle. Bytes, not hashes, tell them apart."""
     words = buffer.words()
     spelled = to_binary(buffer.data[~is_space(buffer.data)], offsets_of(words.lengths))
     padded, firsts, counts = _lay_out(_numbered(spelled) + 1, words, width)

@@ -42,7 +42,7 @@ class Beliefs:
     def __init__(self, weights: Parameters, graph: TokenGraph):
         self._graph = graph
         self._chain, self._skip = np.exp(-weights["chain"]), np.exp(-_SKIP_SCALE * weights["skip"])
-        scores = np.ascontiguousarray(sum(weights["token"].take(row, 0) for row in graph.features).T)
+        scores = sum(weights["token"].take(row, axis=0) for row in graph.features).T.copy()
         own = np.exp(np.maximum(scores - scores.max(axis=0), -30))
         fixed = np.flatnonzero(graph.known)
         own[:, fixed] = np.eye(len(own))[:, graph.known[fixed]]

@@ -52,7 +52,7 @@ def map_texts(
     added: str,
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
-    """Replace ``text`` by the ``added`` columns, which ``compute`` derives from an array of texts."""
+    """Replace ``text`` by the ``added`` columns, which ``compute`` derives from the texts."""
     carried = rows.drop("text").schema
     names = carried.names
 
@@ -84,7 +84,8 @@ def is_alphanumeric(data: np.ndarray) -> np.ndarray:
     punctuation and symbols from U+2000 to U+2FFF.
     """
     folded = data | 0x20
-    found = ((folded >= 0x61) & (folded <= 0x7A)) | ((data >= 0x30) & (data <= 0x39)) | (data > 0x7F)
+    is_digit = (data >= ord("0")) & (data <= ord("9"))
+    found = ((folded >= ord("a")) & (folded <= ord("z"))) | is_digit | (data > 0x7F)
     for lead, length in ((0xC2, 2), (0xE2, 3)):
         found[np.flatnonzero(data == lead)[:, None] + np.arange(length)] = False
     return found
@@ -134,9 +135,8 @@ class TextBuffer:
         long = np.flatnonzero(lengths > 8)
         parts = (lengths[long] - 1) // 8
         skipped = 8 * ranges(1, parts)
-        rest = self.packed(
-            np.repeat(words.starts[long], parts) + skipped, np.repeat(lengths[long], parts) - skipped
-        )
+        owners = np.repeat(long, parts)
+        rest = self.packed(words.starts[owners] + skipped, lengths[owners] - skipped)
         placed = mix(rest + skipped.astype(np.uint64) * GOLDEN)
         sums[long] += np.add.reduceat(placed, offsets_of(parts)[:-1])
         return mix(sums)
