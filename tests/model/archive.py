@@ -5,11 +5,14 @@ from __future__ import annotations
 import csv
 import io
 import re
+from contextlib import suppress
 from datetime import UTC, date, datetime
 
 from tests.model.crawl import by, grouped
-from tests.model.payloads import loose_day
+from tests.model.payloads import iso_day, loose_day
 
+POST = ("site", "dataset", "post_id")
+NEVER = datetime.min.replace(tzinfo=UTC)
 TELLTALES = {
     "save_count": "feed_posts",
     "id": "questions",
@@ -40,7 +43,7 @@ def import_csv_exports(m):
                     "content": get("content_text", get("description")),
                     "views": get("views", get("view_count")),
                 }
-                rows.append(file | fields | {"record_no": number, "dataset": dataset})
+                rows.append(file | fields | {"record_no": number, "dataset": dataset, "get": get})
     return rows
 
 
@@ -78,3 +81,48 @@ def merge_csv_exports(m):
     for rows in grouped(keyed, "site", "dataset", "post_key").values():
         content = next((row["content"] for row in rows if row["content"]), None)
         yield rows[0] | {"content": content, "files": len(grouped(rows, "file_id"))}
+
+
+def migrate_csv_history(m):
+    table = {
+        key: max(rows, key=by("crawled_at", "snapshot_id")) | {"action": "kept", "file_id": None}
+        for key, rows in grouped(m.table("post_snapshots"), *POST).items()
+    }
+    posts = [post for post in map(_typed_post, import_csv_exports(m)) if post["post_id"]]
+    posts.sort(key=lambda post: (post["crawled_at"] or NEVER, post["file_id"], -post["record_no"]))
+    for key, rows in grouped(reversed(posts), *POST).items():
+        new, old = rows[0], table.get(key)
+        if old and (new["crawled_at"] or NEVER) <= old["crawled_at"]:
+            old["file_id"] = new["file_id"]
+            continue
+        for name in ("content", "tags"):
+            new[name] = next((row[name] for row in rows if row[name]), old and old[name])
+        table[key] = new | {"action": "updated" if old else "inserted"}
+    return table.values()
+
+
+def _typed_post(record):
+    get, dataset = record["get"], record["dataset"]
+
+    def count(*names):
+        text = next(filter(None, map(get, names)), "")
+        return int(text) if re.fullmatch("[0-9]{1,18}", text) else None
+
+    prefix = {"articles": "/articles/", "board": "document_srl="}.get(dataset)
+    key = record["post_key"] or ""
+    _, crawled_at, *_ = name_parts(record["file_name"])
+    if re.fullmatch(r"[0-9-]{10}T[0-9:]{8}(\.[0-9]{1,6})?", get("crawled_at") or ""):
+        with suppress(ValueError):
+            crawled_at = datetime.fromisoformat(get("crawled_at")).replace(tzinfo=UTC)
+    return record | {
+        "post_id": re.match("[0-9]*", key.partition(prefix)[2])[0] if prefix else key,
+        "post_date": (loose_day if prefix else iso_day)(record["date_text"] or ""),
+        "url": get("url"),
+        "category": get("category"),
+        "views": count("views", "view_count"),
+        "likes": count("assent", "like_count"),
+        "dislikes": count("dissent"),
+        "comments": count("comments", "answer_count", "comment_count"),
+        "tags": [tag for tag in (get("tags") or "").split(", ") if tag] or None,
+        "crawled_at": crawled_at,
+    }

@@ -511,3 +511,16 @@ def retry_yield(m):
         won = (row["attempt"], row is request["final"]) if outcome == "ok" else (None, None)
         wins[request["kind"], *won] += 1
     return [(kind, attempt, count, in_budget) for (kind, attempt, in_budget), count in wins.items()]
+
+
+def publish_current_posts(m):
+    details = [row for row in m.responses.values() if row["kind"] in DETAIL_DATASET]
+    about = [row | {"dataset": DETAIL_DATASET[row["kind"]]} for row in details]
+    evidence = grouped(about, "site", "dataset", "item_id")
+    for post in upsert_posts(m):
+        rows = evidence[by(*POST)(post)]
+        alive = max([post["crawled_at"], *(r["fetched_at"] for r in rows if r["status"] == 200)])
+        gone = [r for r in rows if r["status"] == 404 and r["kind"] != "article_json"]
+        day = str(post["post_date"])
+        if day.startswith("2026-01-") and all(row["fetched_at"] <= alive for row in gone):
+            yield {name: value or "" for name, value in post.items()} | {"date": day}
