@@ -45,6 +45,5 @@ JOBS = jobs_of(*_MODULES)
 
 def plain_sql(job: Job) -> str | None:
     """The job's result stated in plain SQL (DuckDB), if its package has such a statement."""
-    package = job.__module__.rpartition(".")[0]
-    statement = resources.files(package) / "sql" / f"{job.__name__}.sql"
+    statement = resources.files(job.__module__) / "sql" / f"{job.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
