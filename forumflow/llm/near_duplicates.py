@@ -51,12 +51,14 @@ def find_near_duplicates(
     and ``n_links``, the number of other documents linked to it, copies included. Words are compared
     as they are written. A text of fewer than ``width`` words is linked only to texts of the same
     words, and null counts as empty. Rows without an id take no part; rows that share an id are one
-    document, with the text of least hash.
+    document, with the text of least hash. No documents give no rows.
     """
     forest = Forest.reaching(threshold, target_recall, trees, seed)
     placed = stage(one_per_id(_place(identified_texts(docs), forest, width)), "paths")
     members = stage(placed.select("doc_id", "digest"), "members")
-    distinct = stage(first_per_key(placed, ["digest"], F.col("doc_id"), copies=F.count("*")), "texts")
+    distinct = stage(
+        first_per_key(placed, ["digest"], F.col("doc_id"), copies=F.count("*")), "texts"
+    )
     release(placed)
 
     leaves = stage(_leaves_of_shared_tries(distinct), "leaves")
@@ -104,17 +106,27 @@ def _place(texts: DataFrame, forest: Forest, width: int) -> DataFrame:
 
 
 def _leaves_of_shared_tries(distinct: DataFrame) -> DataFrame:
-    """A row for each text in each trie that holds several, with the trie's total weight."""
+    """A row for each text in each trie that holds several, with the trie's number of ``texts``."""
     leaves = distinct.select("doc_id", "weight", F.inline(F.arrays_zip("root", "path")))
-    tries = leaves.groupBy("root").agg(F.count("*").alias("texts"), F.sum("weight").alias("load"))
-    return lookup(leaves.drop("weight"), tries.where(F.col("texts") > 1).drop("texts"), ["root"])
+    tries = leaves.groupBy("root").agg(F.count("*").alias("texts"))
+    return lookup(leaves, tries.where(F.col("texts") > 1), ["root"])
 
 
 def _home_blocks(leaves: DataFrame, block_bytes: int) -> DataFrame:
-    """Put each text into one block of its heaviest trie, which its near copies tend to choose too."""
-    heaviest = leaves.groupBy("doc_id").agg(F.max(F.struct("load", "root")).alias("trie"))
-    part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("trie.load") / block_bytes))
-    return heaviest.select("doc_id", F.xxhash64("trie.root", part).alias("block"))
+    """Put each text into one block of the largest trie that it or a text beside it lies in.
+
+    Any choice of blocks covers all candidates, but a block travels once for each block that it
+    meets. Looking one step further keeps the outliers of a large group from each making their own.
+    """
+    largest = F.max("trie").alias("trie")
+    own = leaves.withColumn("trie", F.struct("texts", "root")).groupBy("doc_id").agg(largest)
+    beside = lookup(leaves, own, ["doc_id"]).groupBy("root").agg(largest)
+    chosen = stage(
+        lookup(leaves, beside, ["root"]).groupBy("doc_id", "weight").agg(largest), "tries"
+    )
+    loads = chosen.groupBy("trie").agg(F.sum("weight").alias("load"))
+    part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("load") / block_bytes))
+    return lookup(chosen, loads, ["trie"]).select("doc_id", F.xxhash64("trie", part).alias("block"))
 
 
 def _tiles(leaves: DataFrame, forest: Forest) -> DataFrame:
@@ -156,7 +168,7 @@ def _closest_paths() -> Column:
 
 
 def _verify(tiles: DataFrame, blocks: DataFrame, threshold: float, width: int) -> DataFrame:
-    """Per tile, each linked text with its number of ``links`` and the ``leader`` that they reach."""
+    """Per tile, each linked text with its number of ``links`` and the ``leader`` they reach."""
 
     def verify_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("doc_id")
