@@ -8,19 +8,34 @@ bucket sorts its suffixes once; merging the shards' transforms then lays equal w
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import batched
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forumflow.llm.arrays import changes, from_binary, mix, owners_of, ranges, to_lists, true_runs
+from forumflow.llm.arrays import (
+    changes,
+    from_binary,
+    mix,
+    offsets_of,
+    owners_of,
+    ranges,
+    to_binary,
+    to_lists,
+    true_runs,
+)
 from forumflow.llm.burrows_wheeler import Transform, later_occurrences
 from forumflow.llm.tables import identified_texts, one_per_id
-from forumflow.llm.texts import Columns, map_texts
+from forumflow.llm.texts import Columns, map_chunks, map_texts
 from forumflow.operators.keyed import lookup, stack, total
 from forumflow.session import shuffle_width
 from forumflow.sources.storage import release, stage, stage_measured
 
+_PIECES_PER_BATCH = 2**13
+
 _SHARD_SCHEMA = """
     bucket long, preceding binary, heads array<int>, lengths array<int>, doc_ids array<long>,
     starts array<int>"""
@@ -36,16 +51,15 @@ def remove_repeated_spans(docs: DataFrame, min_length: int = 100, **tuning: int)
     listed = spans.groupBy("doc_id").agg(
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
     )
-    rows = _bytes_by_id(docs).join(listed, "doc_id", "left").withColumns(
-        {"n_bytes": F.length("data"), "spans": F.coalesce("spans", F.array())}
-    )
-    between = F.zip_with(
-        F.array_prepend("spans.end", 0),
-        F.array_append("spans.start", F.col("n_bytes")),
-        lambda start, end: F.substring("data", start + 1, end - start).cast("string"),
+    rows = one_per_id(identified_texts(docs)).join(listed, "doc_id", "left")
+    data, has_spans = F.col("text").cast("binary"), F.col("spans").isNotNull()
+    cut = F.arrow_udf(_without_spans, "binary")(F.when(has_spans, data), "spans")
+    return rows.select(
+        "doc_id",
+        F.length(data).cast("long").alias("n_bytes"),
+        F.coalesce("spans", F.array()).alias("spans"),
+        F.coalesce(cut, data).alias("kept"),
     )
-    kept = F.array_join(between, "").cast("binary").alias("kept")
-    return rows.select("doc_id", F.col("n_bytes").cast("long"), "spans", kept)
 
 
 def find_repeated_spans(
@@ -65,13 +79,14 @@ def find_repeated_spans(
     are grouped by their bytes instead, which spreads them over all tasks.
 
     Null and short texts have no spans. Rows without an id take no part; rows that share an id are
-    one document, with the text of least hash.
+    one document, with the text of least hash. No documents give no rows.
     """
     anchored = stage(one_per_id(_with_anchors(identified_texts(docs), min_length)), "anchors")
     # A later copy of a whole text goes entirely, and none of its windows is the first of its kind.
     firsts = anchored.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
     later = anchored.where(F.col("n_bytes") >= min_length).join(firsts, "doc_id", "left_anti")
-    copies = stage(later.select("doc_id", F.lit(0), "n_bytes").toDF("doc_id", "start", "end"), "copies")
+    whole = later.select("doc_id", F.lit(0).alias("start"), F.col("n_bytes").alias("end"))
+    copies = stage(whole, "copies")
     originals = stage(anchored.join(copies, "doc_id", "left_anti").drop("digest"), "originals")
     release(anchored)
 
@@ -81,14 +96,13 @@ def find_repeated_spans(
     shared, seen = stage_measured(lookup(runs, recurring, ["anchor"]), "runs", bytes=total(length))
     release(originals)
 
-    pieces = shared.join(_bytes_by_id(docs), "doc_id").select(
-        *shared.columns, F.substring("data", F.col("start") + 1, length).alias("piece")
-    )
-    is_crowded = F.col("count") > crowd
-    transforms = _shard_transforms(pieces.where(~is_crowded), seen["bytes"] // bucket_bytes + 1, shards)
+    texts, is_crowded = one_per_id(identified_texts(docs)), F.col("count") > crowd
+    sparse, crowded = shared.where(~is_crowded), shared.where(is_crowded)
+    buckets = seen["bytes"] // bucket_bytes + 1
+    transforms = _shard_transforms(_pieces(sparse, texts, min_length), buckets, shards)
     repeats = [
         _repeats_by_merging(transforms, min_length),
-        _repeats_by_grouping(shared.where(is_crowded), pieces.where(is_crowded), min_length),
+        _repeats_by_grouping(crowded, _pieces(crowded, texts, min_length), min_length),
         copies,
     ]
     spans = stage(_maximal(stack(repeats)), "spans")
@@ -96,8 +110,32 @@ def find_repeated_spans(
     return spans
 
 
-def _bytes_by_id(docs: DataFrame) -> DataFrame:
-    return one_per_id(identified_texts(docs)).select("doc_id", F.col("text").cast("binary").alias("data"))
+def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    def keep(data: bytes, removed: list[dict]) -> bytes:
+        borders = [0, *(span[side] for span in removed for side in ("start", "end")), len(data)]
+        return b"".join(data[start:end] for start, end in batched(borders, 2))
+
+    rows = zip(texts.to_pylist(), spans.to_pylist())
+    return pa.array([data and keep(data, removed) for data, removed in rows], pa.binary())
+
+
+def _pieces(runs: DataFrame, texts: DataFrame, min_length: int) -> DataFrame:
+    """The bytes of each run. A text meets all its runs at once, or it would be copied for each."""
+
+    def cut(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for chunk in chunks:
+            data, offsets = from_binary(chunk["text"])
+            rows = owners_of(chunk["runs"].value_lengths().to_numpy())
+            anchors, starts, windows = map(np.asarray, chunk["runs"].flatten().flatten())
+            for part in np.array_split(np.arange(len(rows)), len(rows) // _PIECES_PER_BATCH + 1):
+                lengths = windows[part] + min_length - 1
+                places = ranges(offsets[rows[part]] + starts[part], lengths)
+                pieces = to_binary(data.take(places), offsets_of(lengths))
+                yield [chunk["doc_id"].take(rows[part]), anchors[part], starts[part], pieces]
+
+    listed = F.collect_list(F.struct("anchor", "start", "windows")).alias("runs")
+    joined = runs.groupBy("doc_id").agg(listed).join(texts, "doc_id")
+    return map_chunks(joined, cut, "doc_id long, anchor long, start int, piece binary")
 
 
 def _with_anchors(texts: DataFrame, min_length: int) -> DataFrame:
@@ -108,9 +146,12 @@ def _with_anchors(texts: DataFrame, min_length: int) -> DataFrame:
         hashes, anchors = _anchors(np.append(data, np.zeros(min_length, np.uint8)), min_length)
         ends = np.maximum(offsets[1:] - min_length + 1, offsets[:-1])
         is_cut = changes(anchors)
-        # A run ends with its anchor even if an equal one takes over, so its windows all differ.
-        is_cut[1:] |= hashes[: len(data)] == anchors[:-1]
         is_cut[offsets] = is_cut[ends] = True
+        # Where an equal anchor takes over, a run may repeat itself. A cut there makes the anchor
+        # recur, and one such cut per window's length keeps the runs of periodic text short but few.
+        relays = np.flatnonzero((hashes[: len(data)] == anchors[:-1]) & ~is_cut[1:]) + 1
+        stretches = np.searchsorted(np.flatnonzero(is_cut), relays)
+        is_cut[relays[changes(stretches) | changes(relays // min_length)]] = True
         cuts = np.flatnonzero(is_cut)
         rows = np.searchsorted(offsets, cuts[:-1], "right") - 1
         runs = np.flatnonzero(cuts[:-1] < ends[rows])
@@ -200,7 +241,10 @@ def _repeats_by_merging(transforms: DataFrame, min_length: int) -> DataFrame:
 
 def _repeats_by_grouping(runs: DataFrame, pieces: DataFrame, min_length: int) -> DataFrame:
     """Find each distinct window's first occurrence; all windows between those are repeats."""
-    windows = pieces.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("windows") - 1)))
+    # A crowd consists mostly of equal pieces, and only the earliest of those can hold a first.
+    distinct = pieces.groupBy("piece").agg(F.min(F.struct("doc_id", "start")).alias("earliest"))
+    every_step = F.explode(F.sequence(F.lit(0), F.length("piece") - min_length))
+    windows = distinct.select("piece", "earliest.*", every_step.alias("step"))
     firsts = (
         windows.groupBy(F.substring("piece", F.col("step") + 1, min_length))
         .agg(F.min(F.struct("doc_id", "start", "step")).alias("first"))

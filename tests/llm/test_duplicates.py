@@ -109,6 +109,11 @@ def test_spans_are_exact_with_overlaps_crowds_and_odd_rows(documents, odd_texts,
     assert_rows(found, brute_force.without_repeats(rows, length))
 
 
+def test_megabytes_of_one_letter_take_linear_time(documents):
+    found = remove_repeated_spans(documents([(1, "a" * 5_000_000)]))
+    assert_rows(found, [(1, 5_000_000, [{"start": 1, "end": 5_000_000}], b"a")])
+
+
 @settings(deadline=None)
 @given(
     st.lists(st.lists(st.text("ab", max_size=40), min_size=1, max_size=4), min_size=1, max_size=4),
