@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
 Each stage takes a session, the documents that the stage before kept, and the data folder. All but
-the last return those documents' own columns, whatever they are. The first three decide by id, so
-they drop the rows that have none. Null texts count as empty, and no documents give no sequences.
+the last return those documents' own columns, whatever they are. Deduplication decides by id, so
+it drops the rows that have none. Null texts count as empty, and no documents give no sequences.
 """
 
 from __future__ import annotations
@@ -21,9 +21,7 @@ from forumflow.sources.storage import release, stage
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality model, trained on the folder's labels, rejects."""
-    scores = queries.quality_model(spark, sf_dir).score(docs)
-    accepted = scores.where(F.col("score") >= queries.MIN_SCORE).select("doc_id")
-    return with_ids(docs, stage(accepted, "accepted"))
+    return queries.quality_model(spark, sf_dir).keep(docs, queries.MIN_SCORE)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from forumflow.llm.arrays import from_lists, offsets_of, owners_of, ranges, tally, to_lists
-from forumflow.llm.texts import Columns, TextBuffer, map_texts
+from forumflow.llm.texts import Columns, TextBuffer, map_texts, text_score
 from forumflow.llm.training import Parameters, SampleBound, binary_targets, minimize, sigmoid
 
 PASSAGE_WORDS = 48
@@ -140,13 +140,20 @@ class QualityModel:
         """
 
         def score_texts(texts: pa.Array) -> Columns:
-            features, offsets = passage_features(texts)
-            network = Attention(self.weights, features - self.centre, offsets)
+            network, offsets = self._attend(texts)
             return [network.scores.astype(np.float64), to_lists(network.shares, offsets)]
 
         added = "score double, attention array<float>"
         return map_texts(docs.select("doc_id", "text"), score_texts, added)
 
+    def keep(self, docs: DataFrame, min_score: float) -> DataFrame:
+        """The rows, unchanged, that have at least this ``score``. Nothing is shuffled."""
+        return docs.where(text_score(lambda texts: self._attend(texts)[0].scores) >= min_score)
+
+    def _attend(self, texts: pa.Array) -> tuple[Attention, np.ndarray]:
+        features, offsets = passage_features(texts)
+        return Attention(self.weights, features - self.centre, offsets), offsets
+
 
 def fit_quality_model(
     docs: DataFrame,

@@ -9,7 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -63,7 +63,17 @@ def map_texts(
     return map_chunks(rows, task, StructType([*carried, *StructType.fromDDL(added)]), chunk_bytes)
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
+def text_score(compute: Callable[[pa.Array], np.ndarray]) -> Column:
+    """The number that ``compute`` derives from ``text``, as a column beside all others."""
+
+    def score(texts: pa.Array) -> pa.Array:
+        chunks = _chunks(pa.table({"text": texts}).to_batches(), CHUNK_BYTES)
+        return pa.array(np.concatenate([[], *(compute(chunk["text"]) for chunk in chunks)]))
+
+    return F.arrow_udf(score, "double")(F.make_valid_utf8(whole_text()))
+
+
+def _chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         # Rows weigh something even when they are empty, which bounds their number too.
         starts = offsets_of(pc.binary_length(batch["text"]).to_numpy() + 64)[:-1]
