@@ -13,7 +13,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from forumflow.llm.arrays import from_lists, offsets_of, owners_of, ranges, tally, to_lists
+from forumflow.llm.arrays import (
+    from_binary,
+    offsets_of,
+    owners_of,
+    ranges,
+    tally,
+    to_binary,
+    to_lists,
+)
 from forumflow.llm.texts import Columns, TextBuffer, map_texts, text_score
 from forumflow.llm.training import Parameters, SampleBound, binary_targets, minimize, sigmoid
 
@@ -171,18 +179,19 @@ def fit_quality_model(
 
     def encode(texts: pa.Array) -> Columns:
         features, offsets = passage_features(texts)
-        return [to_lists(features.ravel(), offsets * FEATURES)]
+        halves = features.astype(np.float16, order="C")
+        return [to_binary(halves, offsets * FEATURES * halves.itemsize), np.diff(offsets)]
 
     drawn = sample.draw(docs, binary_targets(labels))
-    bags = map_texts(drawn, encode, "features array<float>").toArrow().sort_by("doc_id")
+    bags = map_texts(drawn, encode, "features binary, passages long").toArrow().sort_by("doc_id")
     random = np.random.default_rng(sample.seed)
     weights = initial_weights(hidden, random)
     if not len(bags):
         return QualityModel(weights, np.zeros(FEATURES, np.float32))
 
-    values, offsets = from_lists(bags["features"])
-    features, offsets = values.reshape(-1, FEATURES), offsets // FEATURES
-    centre, targets = features.mean(axis=0), bags["target"].to_numpy().astype(np.float32)
+    features = from_binary(bags["features"])[0].view(np.float16).reshape(-1, FEATURES)
+    centre, offsets = features.mean(axis=0, dtype=np.float32), offsets_of(bags["passages"])
+    targets = bags["target"].to_numpy().astype(np.float32)
 
     def gradient(_step: int) -> Parameters:
         batch = random.permutation(len(targets))[:batch_size]
