@@ -25,7 +25,9 @@ MAX_WIDTHS = 1024
 _SLOT_COLUMNS = ("width", "first_rank", "ranks", "first_sequence", "per_sequence")
 
 
-def cut_pieces(docs: DataFrame, tokenizer_file: str | Path, capacity: int, end_id: int) -> DataFrame:
+def cut_pieces(
+    docs: DataFrame, tokenizer_file: str | Path, capacity: int, end_id: int
+) -> DataFrame:
     """Tokenize each row of ``docs`` (``doc_id``, ``text``), append ``end_id``, and cut it to fit.
 
     Only a document longer than ``capacity`` is cut, so that all pieces but the first are full.
@@ -34,12 +36,14 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str | Path, capacity: int, end_i
     Repeated rows and rows without an id count as documents of their own.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    # A worker keeps a broadcast value from task to task, and with it the words that it has encoded.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        encoder = None
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
         for chunk in chunks:
-            encoder = encoder or Encoder(definition)
-            ids, offsets = encoder.encode(chunk["text"])
+            ids, offsets = shared.value["encoder"].encode(chunk["text"])
             ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             counts = -(-sizes // capacity)
             rows, pieces = owners_of(counts), ranges(0, counts)
@@ -58,6 +62,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     Sets the columns ``sequence_id`` and ``offset``, which runs from 0 without gaps; all others are
     carried along. Only the histogram of lengths is planned centrally. Each piece then finds its
     place by its rank among those of its length. A full piece is a sequence and is never shuffled.
+    No pieces give no rows.
     """
     carried = F.struct(*pieces.drop("sequence_id", "offset").columns).alias("row")
     rows = stage(
@@ -78,13 +83,13 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     order = Ordering(["width"], ["number"], F.shiftright("number", 33))
     beyond = F.col("rank") - F.col("first_rank")
     sequence = F.col("first_sequence") + F.floor(beyond / F.col("per_sequence"))
-    earlier = Window.partitionBy("sequence_id").orderBy("number")
+    end = F.sum("length").over(Window.partitionBy("sequence_id").orderBy("number"))
     shared = (
         with_row_number(short, order, "rank")
         .join(F.broadcast(_slots(pieces.sparkSession, plan)), "width")
         .where(beyond.between(0, F.col("ranks") - 1))
         .withColumn("sequence_id", sequence)
-        .select("row", "sequence_id", (F.sum("length").over(earlier) - F.col("length")).alias("offset"))
+        .select("row", "sequence_id", (end - F.col("length")).alias("offset"))
     )
     alone = rows.where(~is_short).select("row", F.col("number") + plan.total(), F.lit(0))
     return shared.union(alone).select("row.*", "sequence_id", "offset")
@@ -95,7 +100,9 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     pieces = F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, piece: F.concat(so_far, piece))
     sequences = packed.groupBy("sequence_id").agg(pieces)
-    return sequences.select("sequence_id", ids.alias("ids"), F.col("pieces.length").alias("lengths"))
+    return sequences.select(
+        "sequence_id", ids.alias("ids"), F.col("pieces.length").alias("lengths")
+    )
 
 
 def _slots(spark: SparkSession, plan: Counter[Pattern]) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import re
-from itertools import chain
+from collections import defaultdict
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -56,17 +57,16 @@ class Encoder:
         if len(self._words) > _MAX_KNOWN_WORDS:
             self._forget()
         known = len(self._words)
-        merged = pa.concat_arrays([self._words, words]).dictionary_encode()
-        data, offsets = from_binary(merged.dictionary[known:])
+        places = np.fromiter(map(self._words.__getitem__, np.asarray(words)), np.int64, len(words))
+        data, offsets = from_binary(words.filter(places >= known))
         # New words are asked for in rows of 64, which is faster, unless they would run together.
         breaks = ~_ends_word(data)[offsets]
         breaks[::64] = breaks[-1] = True
         ids, _ = self._ask(to_binary(data, offsets[breaks]).cast(pa.string()))
         ends = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets[1:])
-        self._words = merged.dictionary
         self._id_offsets = np.concatenate([self._id_offsets, len(self._ids) + ends])
         self._ids = np.concatenate([self._ids, ids])
-        return merged.indices.to_numpy()[known:]
+        return places
 
     def _ask(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         # One text at a time keeps the tokenizer on the task's own core.
@@ -77,7 +77,7 @@ class Encoder:
         return np.fromiter(chain.from_iterable(ids), TOKEN), offsets_of(list(map(len, ids)))
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.large_binary())
+        self._words: dict[bytes, int] = defaultdict(count().__next__)
         self._ids, self._id_offsets = np.empty(0, TOKEN), np.zeros(1, np.int64)
 
 
