@@ -16,10 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from forumflow.llm.anchors import window_runs
 from forumflow.llm.arrays import (
-    changes,
     from_binary,
-    mix,
     offsets_of,
     owners_of,
     ranges,
@@ -75,8 +74,8 @@ def find_repeated_spans(
     Returns the maximal spans as ``doc_id``, ``start`` and exclusive ``end``, in bytes of UTF-8.
 
     The result is exact whatever the other parameters are. A bucket holds about ``bucket_bytes`` in
-    so many ``shards``. An anchor with more than ``crowd`` pieces would overfill one, so its windows
-    are grouped by their bytes instead, which spreads them over all tasks.
+    so many ``shards``. An anchor with more than ``crowd`` pieces would overfill one, so these are
+    cut again by longer anchors. Where even those crowd, the windows are grouped by their bytes.
 
     Null and short texts have no spans. Rows without an id take no part; rows that share an id are
     one document, with the text of least hash. No documents give no rows.
@@ -91,22 +90,24 @@ def find_repeated_spans(
     release(anchored)
 
     runs = originals.select("doc_id", F.inline(F.arrays_zip("anchor", "start", "windows")))
-    recurring = runs.groupBy("anchor").count().where(F.col("count") > 1)
     length = F.col("windows") + (min_length - 1)
-    shared, seen = stage_measured(lookup(runs, recurring, ["anchor"]), "runs", bytes=total(length))
+    shared, seen = stage_measured(_recurring(runs), "runs", bytes=total(length))
     release(originals)
 
     texts, is_crowded = one_per_id(identified_texts(docs)), F.col("count") > crowd
-    sparse, crowded = shared.where(~is_crowded), shared.where(is_crowded)
-    buckets = seen["bytes"] // bucket_bytes + 1
-    transforms = _shard_transforms(_pieces(sparse, texts, min_length), buckets, shards)
+    crowded = _pieces(shared.where(is_crowded), texts, min_length)
+    finer = stage(_with_longer_anchors(crowded, min_length), "pieces")
+    sparse = _pieces(shared.where(~is_crowded), texts, min_length).unionByName(
+        _recurring(finer).where(~is_crowded).drop("count")
+    )
+    transforms = _shard_transforms(sparse, seen["bytes"] // bucket_bytes + 1, shards)
     repeats = [
         _repeats_by_merging(transforms, min_length),
-        _repeats_by_grouping(crowded, _pieces(crowded, texts, min_length), min_length),
+        _repeats_by_grouping(_recurring(finer).where(is_crowded), min_length),
         copies,
     ]
     spans = stage(_maximal(stack(repeats)), "spans")
-    release(shared, copies)
+    release(shared, finer, copies)
     return spans
 
 
@@ -128,9 +129,8 @@ def _pieces(runs: DataFrame, texts: DataFrame, min_length: int) -> DataFrame:
             rows = owners_of(chunk["runs"].value_lengths().to_numpy())
             anchors, starts, windows = map(np.asarray, chunk["runs"].flatten().flatten())
             for part in np.array_split(np.arange(len(rows)), len(rows) // _PIECES_PER_BATCH + 1):
-                lengths = windows[part] + min_length - 1
-                places = ranges(offsets[rows[part]] + starts[part], lengths)
-                pieces = to_binary(data.take(places), offsets_of(lengths))
+                places = offsets[rows[part]] + starts[part]
+                pieces = _slices(data, places, windows[part] + min_length - 1)
                 yield [chunk["doc_id"].take(rows[part]), anchors[part], starts[part], pieces]
 
     listed = F.collect_list(F.struct("anchor", "start", "windows")).alias("runs")
@@ -143,25 +143,9 @@ def _with_anchors(texts: DataFrame, min_length: int) -> DataFrame:
 
     def find_runs(chunk: pa.Array) -> Columns:
         data, offsets = from_binary(chunk)
-        hashes, anchors = _anchors(np.append(data, np.zeros(min_length, np.uint8)), min_length)
-        ends = np.maximum(offsets[1:] - min_length + 1, offsets[:-1])
-        is_cut = changes(anchors)
-        is_cut[offsets] = is_cut[ends] = True
-        # Where an equal anchor takes over, a run may repeat itself. A cut there makes the anchor
-        # recur, and one such cut per window's length keeps the runs of periodic text short but few.
-        relays = np.flatnonzero((hashes[: len(data)] == anchors[:-1]) & ~is_cut[1:]) + 1
-        stretches = np.searchsorted(np.flatnonzero(is_cut), relays)
-        is_cut[relays[changes(stretches) | changes(relays // min_length)]] = True
-        cuts = np.flatnonzero(is_cut)
-        rows = np.searchsorted(offsets, cuts[:-1], "right") - 1
-        runs = np.flatnonzero(cuts[:-1] < ends[rows])
-        starts = cuts[runs]
-        columns = (
-            anchors[starts].view(np.int64),
-            (starts - offsets[rows[runs]]).astype(np.int32),
-            (cuts[runs + 1] - starts).astype(np.int32),
-        )
-        return [to_lists(column, np.searchsorted(starts, offsets)) for column in columns]
+        rows, anchors, starts, windows = window_runs(data, offsets, min_length, min_length // 3)
+        per_text = np.searchsorted(rows, np.arange(len(offsets)))
+        return [to_lists(column, per_text) for column in (anchors, starts, windows)]
 
     described = texts.withColumns(
         {"n_bytes": F.octet_length("text"), "digest": F.unhex(F.sha2("text", 256))}
@@ -170,19 +154,29 @@ def _with_anchors(texts: DataFrame, min_length: int) -> DataFrame:
     return map_texts(described, find_runs, added, chunk_bytes=2**16)
 
 
-def _anchors(data: np.ndarray, min_length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all substrings of about a third of a window, and the least in each window."""
-    hashes, covered = mix(np.arange(1, 257, dtype=np.uint64))[data], 1
-    multipliers = iter(mix(np.arange(1, 65, dtype=np.uint64)) | 1)
-    while 6 * covered <= min_length:
-        hashes = hashes[:-covered] * next(multipliers) + hashes[covered:]
-        covered *= 2
-    least, compared, substrings = hashes, 1, min_length - covered + 1
-    while compared < substrings:
-        step = min(compared, substrings - compared)
-        least = np.minimum(least[:-step], least[step:])
-        compared += step
-    return hashes, least
+def _with_longer_anchors(pieces: DataFrame, min_length: int) -> DataFrame:
+    """Cut pieces by anchors of three quarters of a window, which few common lines fill."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = from_binary(batch["piece"])
+            found = window_runs(data, offsets, min_length, 3 * min_length // 4)
+            rows, anchors, starts, windows = found
+            parts = _slices(data, offsets[rows] + starts, windows + min_length - 1)
+            places = batch["start"].to_numpy()[rows] + starts
+            columns = [batch["doc_id"].take(rows), anchors, places, parts]
+            yield pa.record_batch(columns, schema=batch.schema)
+
+    return pieces.mapInArrow(cut, pieces.schema)
+
+
+def _slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    return to_binary(data.take(ranges(starts, lengths)), offsets_of(lengths))
+
+
+def _recurring(runs: DataFrame) -> DataFrame:
+    """The runs that share their anchor, with their ``count``; no other can hold a repeat."""
+    return lookup(runs, runs.groupBy("anchor").count().where(F.col("count") > 1), ["anchor"])
 
 
 def _shard_transforms(pieces: DataFrame, buckets: int, shards: int) -> DataFrame:
@@ -239,7 +233,7 @@ def _repeats_by_merging(transforms: DataFrame, min_length: int) -> DataFrame:
     return spread.groupBy("bucket").applyInArrow(merge_bucket, "doc_id long, start int, end int")
 
 
-def _repeats_by_grouping(runs: DataFrame, pieces: DataFrame, min_length: int) -> DataFrame:
+def _repeats_by_grouping(pieces: DataFrame, min_length: int) -> DataFrame:
     """Find each distinct window's first occurrence; all windows between those are repeats."""
     # A crowd consists mostly of equal pieces, and only the earliest of those can hold a first.
     distinct = pieces.groupBy("piece").agg(F.min(F.struct("doc_id", "start")).alias("earliest"))
@@ -254,12 +248,11 @@ def _repeats_by_grouping(runs: DataFrame, pieces: DataFrame, min_length: int) ->
     steps = F.coalesce("steps", F.array())
     gaps = F.arrays_zip(
         F.array_prepend(steps, -1).alias("after"),
-        F.array_append(steps, F.col("windows")).alias("before"),
+        F.array_append(steps, F.length("piece") - min_length + 1).alias("before"),
     )
     return (
-        runs.join(firsts, ["doc_id", "start"], "left")
-        .select("doc_id", "start", F.inline(gaps))
-        .where(F.col("before") - F.col("after") > 1)
+        pieces.join(firsts, ["doc_id", "start"], "left")
+        .select("doc_id", "start", F.inline(F.filter(gaps, lambda gap: gap.before > gap.after + 1)))
         .select(
             "doc_id",
             (F.col("start") + F.col("after") + 1).alias("start"),
