@@ -13,7 +13,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumflow.llm.anchors import window_runs
@@ -74,8 +74,8 @@ def find_repeated_spans(
     Returns the maximal spans as ``doc_id``, ``start`` and exclusive ``end``, in bytes of UTF-8.
 
     The result is exact whatever the other parameters are. A bucket holds about ``bucket_bytes`` in
-    so many ``shards``. An anchor with more than ``crowd`` pieces would overfill one, so these are
-    cut again by longer anchors. Where even those crowd, the windows are grouped by their bytes.
+    so many ``shards``. An anchor with more than ``crowd`` pieces would overfill one, so equal ones
+    are folded and the rest cut again by ever longer anchors before they are merged.
 
     Null and short texts have no spans. Rows without an id take no part; rows that share an id are
     one document, with the text of least hash. No documents give no rows.
@@ -90,24 +90,25 @@ def find_repeated_spans(
     release(anchored)
 
     runs = originals.select("doc_id", F.inline(F.arrays_zip("anchor", "start", "windows")))
-    length = F.col("windows") + (min_length - 1)
-    shared, seen = stage_measured(_recurring(runs), "runs", bytes=total(length))
+    length, is_crowded = F.col("windows") + (min_length - 1), F.col("count") > crowd
+    shared, seen = stage_measured(
+        _recurring(runs), "runs", bytes=total(length), crowded=F.count_if(is_crowded)
+    )
     release(originals)
 
-    texts, is_crowded = one_per_id(identified_texts(docs)), F.col("count") > crowd
-    crowded = _pieces(shared.where(is_crowded), texts, min_length)
-    finer = stage(_with_longer_anchors(crowded, min_length), "pieces")
-    sparse = _pieces(shared.where(~is_crowded), texts, min_length).unionByName(
-        _recurring(finer).where(~is_crowded).drop("count")
-    )
-    transforms = _shard_transforms(sparse, seen["bytes"] // bucket_bytes + 1, shards)
-    repeats = [
-        _repeats_by_merging(transforms, min_length),
-        _repeats_by_grouping(_recurring(finer).where(is_crowded), min_length),
-        copies,
-    ]
+    texts = one_per_id(identified_texts(docs))
+    pieces, repeats, levels = _pieces(shared.where(~is_crowded), texts, min_length), [copies], []
+    if seen["crowded"]:
+        crowded = shared.where(is_crowded)
+        levels = list(_dispersed(_pieces(crowded, texts, min_length), min_length, crowd))
+        remaining = stack(levels).where(~F.col("is_crowded"))
+        pieces = pieces.unionByName(remaining.where("recurs").select(pieces.columns))
+        repeats.append(_folded_spans(crowded, remaining, min_length))
+
+    transforms = _shard_transforms(pieces, seen["bytes"] // bucket_bytes + 1, shards)
+    repeats.append(_repeats_by_merging(transforms, min_length))
     spans = stage(_maximal(stack(repeats)), "spans")
-    release(shared, finer, copies)
+    release(shared, copies, *levels)
     return spans
 
 
@@ -154,14 +155,46 @@ def _with_anchors(texts: DataFrame, min_length: int) -> DataFrame:
     return map_texts(described, find_runs, added, chunk_bytes=2**16)
 
 
-def _with_longer_anchors(pieces: DataFrame, min_length: int) -> DataFrame:
-    """Cut pieces by anchors of three quarters of a window, which few common lines fill."""
+def _dispersed(pieces: DataFrame, min_length: int, crowd: int) -> Iterator[DataFrame]:
+    """Fold and cut crowded pieces until none crowd; yields a staged table per length of anchor.
+
+    The pieces marked ``is_crowded`` are the input of the next table. Of the others, only those
+    whose anchor ``recurs`` can hold a repeat. The last anchor is the whole window, whose pieces
+    differ only where they repeat one byte, so folding leaves few of them.
+    """
+    pieces = _earliest_copies(pieces)
+    for slack in (min_length // 4, min_length // 16, 0):
+        finer = _with_longer_anchors(pieces, min_length, min_length - slack)
+        distinct = stage(_earliest_copies(finer), "pieces")
+        anchors = distinct.groupBy("anchor").agg(
+            (F.sum("copies") > 1).alias("recurs"),
+            ((F.count("*") > crowd) & F.lit(slack > 0)).alias("is_crowded"),
+        )
+        marked = lookup(distinct, anchors.where("recurs"), ["anchor"], "left").fillna(False)
+        level, seen = stage_measured(marked, "level", crowded=F.count_if("is_crowded"))
+        release(distinct)
+        yield level
+        if not seen["crowded"]:
+            return
+        pieces = level.where("is_crowded")
+
+
+def _earliest_copies(pieces: DataFrame) -> DataFrame:
+    """Of equal pieces only the earliest can hold a first occurrence; it counts its ``copies``."""
+    folded = pieces.groupBy("anchor", "piece").agg(
+        F.min(F.struct("doc_id", "start")).alias("earliest"), F.count("*").alias("copies")
+    )
+    return folded.select("anchor", "piece", "earliest.*", "copies")
+
+
+def _with_longer_anchors(pieces: DataFrame, min_length: int, anchor_length: int) -> DataFrame:
+    """Cut pieces by anchors that fewer common lines fill."""
+    pieces = pieces.select("doc_id", "anchor", "start", "piece")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = from_binary(batch["piece"])
-            found = window_runs(data, offsets, min_length, 3 * min_length // 4)
-            rows, anchors, starts, windows = found
+            rows, anchors, starts, windows = window_runs(data, offsets, min_length, anchor_length)
             parts = _slices(data, offsets[rows] + starts, windows + min_length - 1)
             places = batch["start"].to_numpy()[rows] + starts
             columns = [batch["doc_id"].take(rows), anchors, places, parts]
@@ -233,31 +266,28 @@ def _repeats_by_merging(transforms: DataFrame, min_length: int) -> DataFrame:
     return spread.groupBy("bucket").applyInArrow(merge_bucket, "doc_id long, start int, end int")
 
 
-def _repeats_by_grouping(pieces: DataFrame, min_length: int) -> DataFrame:
-    """Find each distinct window's first occurrence; all windows between those are repeats."""
-    # A crowd consists mostly of equal pieces, and only the earliest of those can hold a first.
-    distinct = pieces.groupBy("piece").agg(F.min(F.struct("doc_id", "start")).alias("earliest"))
-    every_step = F.explode(F.sequence(F.lit(0), F.length("piece") - min_length))
-    windows = distinct.select("piece", "earliest.*", every_step.alias("step"))
-    firsts = (
-        windows.groupBy(F.substring("piece", F.col("step") + 1, min_length))
-        .agg(F.min(F.struct("doc_id", "start", "step")).alias("first"))
-        .groupBy("first.doc_id", "first.start")
-        .agg(F.sort_array(F.collect_list("first.step")).alias("steps"))
-    )
-    steps = F.coalesce("steps", F.array())
-    gaps = F.arrays_zip(
-        F.array_prepend(steps, -1).alias("after"),
-        F.array_append(steps, F.length("piece") - min_length + 1).alias("before"),
-    )
+def _folded_spans(runs: DataFrame, remaining: DataFrame, min_length: int) -> DataFrame:
+    """The windows of ``runs`` that no ``remaining`` piece holds: those folded into earlier ones.
+
+    A run steps up at its start and down at its end, and a piece does the reverse. Steps cancel
+    where they meet, so a copied passage of any length is left with two.
+    """
+
+    def steps(rows: DataFrame, windows: Column, step: int) -> DataFrame:
+        starts = rows.select("doc_id", "start", F.lit(step).alias("step"))
+        return starts.union(rows.select("doc_id", F.col("start") + windows, F.lit(-step)))
+
+    held = steps(remaining, F.length("piece") - (min_length - 1), -1)
+    following = F.lead("start").over(Window.partitionBy("doc_id").orderBy("start"))
     return (
-        pieces.join(firsts, ["doc_id", "start"], "left")
-        .select("doc_id", "start", F.inline(F.filter(gaps, lambda gap: gap.before > gap.after + 1)))
-        .select(
-            "doc_id",
-            (F.col("start") + F.col("after") + 1).alias("start"),
-            (F.col("start") + F.col("before") + (min_length - 1)).alias("end"),
-        )
+        steps(runs, F.col("windows"), 1)
+        .union(held)
+        .groupBy("doc_id", "start")
+        .agg(F.sum("step").alias("step"))
+        .where(F.col("step") != 0)
+        .withColumn("end", following + (min_length - 1))
+        .where(F.col("step") > 0)
+        .drop("step")
     )
 
 

@@ -109,6 +109,22 @@ def test_spans_are_exact_with_overlaps_crowds_and_odd_rows(documents, odd_texts,
     assert_rows(found, brute_force.without_repeats(rows, length))
 
 
+def test_spans_are_exact_where_anchors_of_every_length_crowd(documents):
+    draw = random.Random(0)
+
+    def noise(size):
+        return "".join(draw.choices("ab", k=size))
+
+    passage = noise(400)
+    near_copies = [f"{passage[:place]}c{passage[place:]}" for place in range(0, 400, 7)]
+    framed = [noise(30) + passage[:size] + noise(30) for size in (80, 96, 99, 100) * 40]
+    periodic = [f"{noise(9)}{unit * (90 + n)}" for unit in ("x", "xy") for n in range(0, 150, 5)]
+    texts = [*near_copies, *framed, *periodic]
+    rows = list(zip(draw.sample(range(1_000), len(texts)), texts))
+    found = remove_repeated_spans(documents(rows), bucket_bytes=2**14, crowd=2)
+    assert_rows(found, brute_force.without_repeats(rows))
+
+
 def test_megabytes_of_one_letter_take_linear_time(documents):
     found = remove_repeated_spans(documents([(1, "a" * 5_000_000)]))
     assert_rows(found, [(1, 5_000_000, [{"start": 1, "end": 5_000_000}], b"a")])
