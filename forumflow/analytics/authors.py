@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from forumflow.functions.text import non_empty, strip
 from forumflow.operators.keyed import lookup, total
 from forumflow.operators.posts import read_current_posts
+from forumflow.sources.storage import stage
 
 _COUNTERS = ("views", "likes", "comments")
 
@@ -30,14 +31,15 @@ def with_author_names(posts: DataFrame) -> DataFrame:
 def profile_authors(posts: DataFrame) -> DataFrame:
     """One row per site and author, over all datasets. Posts without an author are left out."""
     signed = with_author_names(posts).dropna(subset="author")
-    profiles = signed.groupBy("site", "author").agg(
+    per_author = signed.groupBy("site", "author").agg(
         F.count("*").alias("posts"),
         *[total(name).alias(name) for name in _COUNTERS],
         F.min("post_date").alias("first_date"),
         F.max("post_date").alias("last_date"),
         F.count_distinct("post_date").alias("active_days"),
     )
-    sites = signed.groupBy("site").agg(F.count("*").alias("site_posts"))
+    profiles = stage(per_author, "profiles")
+    sites = profiles.groupBy("site").agg(F.sum("posts").alias("site_posts"))
     share = F.col("posts") / F.col("site_posts")
     return lookup(profiles, sites, ["site"]).withColumn("site_share", share).drop("site_posts")
 

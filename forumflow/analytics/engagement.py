@@ -111,8 +111,9 @@ def histogram_medians(
 def most_viewed(posts: DataFrame, places: int) -> DataFrame:
     """The first places by views, then likes, then id. Undated and uncounted posts get none."""
     month = F.trunc("post_date", "month")
-    rivals = posts.dropna(subset=["post_date", "views"]).withColumn("post_month", month)
     group = ["site", "dataset", "post_month"]
+    dated = posts.dropna(subset=["post_date", "views"]).withColumn("post_month", month)
+    rivals = stage(dated.select(*group, "post_id", "title", "views", "likes"), "rivals")
     order = [F.desc("views"), F.zeroifnull("likes").desc(), "post_id"]
     totals = rivals.groupBy(*group).agg(F.sum("views").alias("all_views"))
     share = F.try_divide("views", "all_views").alias("view_share")

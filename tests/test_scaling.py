@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import re
 from dataclasses import replace
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from forumflow.analytics.authors import profile_authors
+from forumflow.analytics.engagement import most_viewed
 from forumflow.datasets import ARTICLES, BOARD
 from forumflow.jobs import JOBS
 from forumflow.operators import ordered
@@ -15,6 +18,7 @@ from forumflow.operators.crawl import Crawl
 from forumflow.operators.details import post_details
 from forumflow.operators.keyed import among, lookup, probably_among
 from forumflow.operators.listings import ListingReader
+from forumflow.operators.posts import read_current_posts
 from forumflow.session import using
 from forumflow.sources.tables import read_table
 
@@ -89,6 +93,19 @@ def test_the_best_posts_are_chosen_before_the_shuffle(spark, messy):
     )
 
 
+@pytest.mark.parametrize("summarize", [partial(most_viewed, places=3), profile_authors])
+def test_shares_of_a_total_take_one_pass_over_the_posts(spark, messy, summarize):
+    posts, seen = read_current_posts(spark, messy.data_dir), spark.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    assert summarize(posts.mapInArrow(tally, posts.schema)).collect()
+    assert seen.value == posts.count()
+
+
 def test_a_lookup_splits_a_hot_key_when_it_cannot_broadcast(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
     rows = spark.range(0, 300_000, 1, 8).withColumns(
