@@ -11,11 +11,11 @@ from forumflow.functions import variants as V
 from forumflow.functions.cases import computed_once, switch
 from forumflow.operators import requests
 from forumflow.operators.crawl import POSITION, RUN_POST, Crawl, lacks_needed_id
-from forumflow.operators.keyed import lookup, total
+from forumflow.operators.keyed import aliased, lookup, total
 from forumflow.operators.layouts import JSON_LAYOUTS
 from forumflow.operators.listings import ListingReader, with_codes
 from forumflow.operators.ordered import by_number, with_previous
-from forumflow.operators.paging import RUN_FEED
+from forumflow.operators.paging import RUN_FEED, is_counted
 from forumflow.operators.runs import in_window, post_date
 from forumflow.sources.storage import save, stage
 from forumflow.sources.tables import read_table
@@ -91,6 +91,20 @@ def record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(counts, datasets, ["run_id", "dataset"]).select(*counts.columns, "dataset_kept")
 
 
+def page_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feed's page count rests on, and how many pages with items lie beyond it.
+
+    A feed whose ``basis`` is 'overflow' states more pages than can be numbered, so the work lists
+    hold only some of them, or none. ``pages_beyond`` were captured, but the usual exports skip them.
+    """
+    crawl = Crawl.load(spark, data_dir, fields=["date_text"])
+    feeds = crawl.extents.select(*RUN_FEED, "dataset", "basis", "declared_pages", "page_count")
+    filled = crawl.pages.where(F.col("is_read") & (F.col("raw_rows") > 0)).join(feeds, RUN_FEED)
+    beyond = filled.where(~is_counted(F.col("page"))).groupBy(*RUN_FEED)
+    losses = {"pages_beyond": F.count("*"), "hits_beyond": F.sum("hits")}
+    return feeds.join(beyond.agg(*aliased(losses)), RUN_FEED, "left").fillna(0, list(losses))
+
+
 def cutoff_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wanted posts that a run lost by stopping early, and whether another run has them."""
     screened = screened_items(Crawl.load(spark, data_dir, fields=_FATE_FIELDS))

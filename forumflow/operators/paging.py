@@ -22,21 +22,29 @@ _HIGHEST_PAGE = 2**31 - 1
 
 
 def with_page_counts(run_feeds: DataFrame, pages: DataFrame) -> DataFrame:
-    """Add to each run's feeds the ``page_count`` that their accepted first page declares."""
+    """Add to each run's feeds the ``page_count`` that their accepted first page declares.
+
+    ``declared_pages`` is the number as stated, and ``basis`` says what the count rests on: 'limit'
+    or 'default' for a board that is not sized by its pager, else 'declared' or 'undeclared'. It is
+    'overflow' if the pages would run beyond the highest page number, so that not all can be listed.
+    """
     first_pages = pages.select(
         *RUN_FEED, "dataset", F.col("page").alias("first_page"), "declared_pages"
     )
     declared, limit = F.col("declared_pages"), F.col("max_pages")
-    of_board = F.coalesce(
-        F.when(limit > 0, limit),
-        F.when(declared < IMPLAUSIBLE_BOARD_PAGES, declared),
-        F.lit(DEFAULT_BOARD_PAGES),
+    is_board = F.col("dataset") == BOARD.name
+    by_limit = is_board & (limit > 0)
+    by_default = is_board & (declared.isNull() | (declared >= IMPLAUSIBLE_BOARD_PAGES))
+    count = F.when(by_limit, limit).when(by_default, DEFAULT_BOARD_PAGES).otherwise(declared)
+    basis = (
+        F.when(count + F.col("first_page") >= _HIGHEST_PAGE + 2, "overflow")
+        .when(by_limit, "limit")
+        .when(by_default, "default")
+        .when(declared >= 0, "declared")
+        .otherwise("undeclared")
     )
-    count = F.when(F.col("dataset") == BOARD.name, of_board).otherwise(declared)
-    return (
-        run_feeds.join(first_pages, [*RUN_FEED, "dataset", "first_page"], "left")
-        .withColumn("page_count", F.greatest(count.try_cast("bigint"), F.lit(0)))
-        .drop("declared_pages")
+    return run_feeds.join(first_pages, [*RUN_FEED, "dataset", "first_page"], "left").withColumns(
+        {"page_count": F.greatest(count.try_cast("bigint"), F.lit(0)), "basis": basis}
     )
 
 

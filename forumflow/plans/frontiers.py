@@ -20,7 +20,10 @@ from forumflow.sources.tables import read_table
 
 
 def page_frontier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every listing address that a full capture of each run would hold."""
+    """Every listing address that a full capture of each run would hold.
+
+    ``page_count_audit`` reports the feeds that state more pages than can be numbered.
+    """
     pages = expand_pages(Crawl.load(spark, data_dir).page_counts, F.col("page_count"))
     return save(pages.select(*RUN_FEED, "page", "url"), output_dir, "page_frontier")
 

@@ -69,6 +69,26 @@ def test_whole_windows_include_pages_behind_a_failed_first_page_or_the_total(job
     )
 
 
+def test_page_counts_that_overflow_or_hide_pages_are_reported(job):
+    totals = {1: 2, 2: 2**31, 3: 2**31 + 1, 4: 10**30, 5: None}
+    pages = [article_page(0, 1, total=total, run_id=run_id) for run_id, total in totals.items()]
+    pages += [article_page(2, 2, 3, run_id=run_id) for run_id in totals] + [article_page(3)]
+    runs = [run("articles", run_id=run_id) for run_id in totals]
+    runs += [run("board", run_id=6, feed_id=2), run("board", run_id=7, feed_id=2, max_pages=4)]
+    feeds = [feed("articles", 0), feed("board") | {"feed_id": 2}]
+    found = job("page_count_audit", responses=pages * 2, crawl_runs=runs, feeds=feeds)
+    expected = [
+        (1, "declared", 2.0, 2, 1, 2),
+        (2, "declared", 2.0**31, 2**31, 0, 0),
+        (3, "overflow", 2.0**31 + 1, 2**31 + 1, 0, 0),
+        (4, "overflow", 1e30, 0, 2, 3),
+        (5, "undeclared", None, 0, 2, 3),
+        (6, "default", None, 1100, 0, 0),
+        (7, "limit", None, 4, 0, 0),
+    ]
+    assert_rows(found.drop("feed_id", "dataset"), expected)
+
+
 def test_no_streak_limit_reaches_a_post_behind_three_empty_pages(job):
     row = '<tr><td class="title"><a href="?document_srl=1">ab</a></td>'
     row += '<td class="time">2026.01.05</td>'
