@@ -95,7 +95,7 @@ def page_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each feed's page count rests on, and how many pages with items lie beyond it.
 
     A feed whose ``basis`` is 'overflow' states more pages than can be numbered, so the work lists
-    hold only some of them, or none. ``pages_beyond`` were captured, but the usual exports skip them.
+    hold only some of them, or none. ``pages_beyond`` were captured, but most exports skip them.
     """
     crawl = Crawl.load(spark, data_dir, fields=["date_text"])
     feeds = crawl.extents.select(*RUN_FEED, "dataset", "basis", "declared_pages", "page_count")
