@@ -8,8 +8,11 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forumflow.llm.byte_pairs import BytePairCodec
+from forumflow.llm.collocations import mine_collocations
 from forumflow.llm.exact_duplicates import find_exact_duplicates
 from forumflow.llm.language import fit_language_model
+from forumflow.llm.lexical_search import build_lexical_index
 from forumflow.llm.mixing import mix_sources, repeating_weights
 from forumflow.llm.near_duplicates import find_near_duplicates
 from forumflow.llm.neighbours import nearest_neighbours
@@ -19,6 +22,7 @@ from forumflow.llm.personal_patterns import KINDS
 from forumflow.llm.quality import QualityModel, fit_quality_model
 from forumflow.llm.repeated_spans import remove_repeated_spans
 from forumflow.llm.tables import in_fold, read_corpus_table
+from forumflow.llm.tokens import TOKEN
 from forumflow.llm.toxicity import fit_toxicity_model
 
 MIN_SCORE = 0.7
@@ -28,6 +32,7 @@ TOXICITY_FOLD = (1, 3)
 LANGUAGE_FOLD = (0, 5)
 SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER_FILE = "byte_bpe_50k.json"
+WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_LENGTH = 1024
 END_OF_DOCUMENT = 2
 
@@ -76,8 +81,30 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str = ""
 
 def token_pieces(docs: DataFrame, tokenizer_dir: str = "") -> DataFrame:
     """Cut documents with the tokenizer in a folder; by default, the one in ``TOKENIZER_DIR``."""
-    folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
-    return cut_pieces(docs, folder / TOKENIZER_FILE, SEQUENCE_LENGTH, END_OF_DOCUMENT)
+    tokenizer = _tokenizer_path(tokenizer_dir, TOKENIZER_FILE)
+    return cut_pieces(docs, tokenizer, SEQUENCE_LENGTH, END_OF_DOCUMENT)
+
+
+def token_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str = "") -> DataFrame:
+    """Each document's number of tokens, and digests of its ids and of the text they decode to."""
+    codec = BytePairCodec.from_file(_tokenizer_path(tokenizer_dir, WORD_TOKENIZER_FILE))
+    return codec.round_trip(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        (F.length("ids") / TOKEN.itemsize).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by BM25."""
+    index = build_lexical_index(read_corpus_table(spark, data_dir, "documents"))
+    return index.search(read_corpus_table(spark, data_dir, "benchmark"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases among those that occur 30 times or more."""
+    return mine_collocations(read_corpus_table(spark, data_dir, "documents"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,6 +151,10 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), count=20)
 
 
+def _tokenizer_path(tokenizer_dir: str, name: str) -> Path:
+    return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / name
+
+
 def _labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     labels = read_corpus_table(spark, data_dir, "labels")
     return labels.select("doc_id", F.col(column).alias("label"))

@@ -11,6 +11,8 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     # Judgements, 0 or 1, of some of the documents.
     "labels": "doc_id bigint, quality int, toxic int",
+    # Texts to search the documents for.
+    "benchmark": "item_id bigint, text string",
     "embeddings": "vec_id bigint, embedding array<float>",
 }
 

@@ -9,7 +9,6 @@ from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
 
 from forumflow.llm.arrays import from_binary, offsets_of, ranges, to_binary
 from forumflow.llm.texts import is_space
@@ -29,6 +28,8 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        from tokenizers import Tokenizer
+
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -43,7 +44,7 @@ class Encoder:
         if not self._splits_at_spaces:
             return self._ask(texts)
         data, offsets = from_binary(texts)
-        is_cut = _ends_word(data)
+        is_cut = ends_word(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = to_binary(data, cuts).dictionary_encode()
@@ -60,7 +61,7 @@ class Encoder:
         places = np.fromiter(map(self._words.__getitem__, np.asarray(words)), np.int64, len(words))
         data, offsets = from_binary(words.filter(places >= known))
         # New words are asked for in rows of 64, which is faster, unless they would run together.
-        breaks = ~_ends_word(data)[offsets]
+        breaks = ~ends_word(data)[offsets]
         breaks[::64] = breaks[-1] = True
         ids, _ = self._ask(to_binary(data, offsets[breaks]).cast(pa.string()))
         ends = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets[1:])
@@ -98,7 +99,7 @@ def _is_plain_byte_level(definition: dict) -> bool:
     )
 
 
-def _ends_word(data: np.ndarray) -> np.ndarray:
+def ends_word(data: np.ndarray) -> np.ndarray:
     """For each of the places around the bytes, whether it is certain that no token spans it."""
     padded = np.append(data, np.uint8(0))
     follows_word = np.append(False, data > 0x20)

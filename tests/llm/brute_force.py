@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -101,3 +102,85 @@ def nearest(vectors, query_ids, count):
         order = [index for index in np.lexsort((ids, -scores)) if ids[index] != query]
         found[query] = [(int(ids[index]), float(scores[index])) for index in order[:count]]
     return found
+
+
+def merged(word, merges):
+    """The tokens of a word after applying each merge in turn, from left to right."""
+    tokens = list(word)
+    for left, right, result in merges:
+        place = 0
+        while place < len(tokens):
+            if tokens[place : place + 2] == [left, right]:
+                tokens[place : place + 2] = [result]
+            place += 1
+    return tokens
+
+
+def folded(text):
+    return (text or "").encode().lower().decode()
+
+
+def best_matches(docs, items, count=10, saturation=8, length_share=75):
+    """Rows of item, rank, document and score."""
+
+    def terms_of(text):
+        return re.findall("[0-9a-z\x80-\U0010ffff]+", folded(text))
+
+    bags = [(doc_id, Counter(terms_of(text))) for doc_id, text in docs if terms_of(text)]
+    length = sum(bag.total() for _, bag in bags)
+    holders = Counter(term for _, bag in bags for term in bag)
+
+    def score(terms, bag):
+        norm = 100 - length_share + length_share * bag.total() * len(bags) // length
+        return sum(
+            math.floor(1000 * math.log((2 * len(bags) + 2) / (2 * holders[term] + 1)))
+            * (10**9 * bag[term] // (1000 * bag[term] + saturation * norm))
+            for term in terms
+            if term in bag
+        )
+
+    rows = []
+    for item_id, text in items:
+        terms = terms_of(text)
+        best = sorted((-score(terms, bag), doc_id) for doc_id, bag in bags)[:count]
+        rows += [(item_id, n, doc_id, -low) for n, (low, doc_id) in enumerate(best, 1) if low]
+    return rows
+
+
+def phrase_counts(docs, max_words):
+    """The occurrences of each language and tuple of words."""
+    counts = Counter()
+    for text, lang in docs:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", folded(text)):
+            words = words_of(piece)
+            counts.update(
+                ("und" if lang is None else lang, tuple(words[start : start + size]))
+                for size in range(1, max_words + 1)
+                for start in range(len(words) - size + 1)
+            )
+    return counts
+
+
+def collocations(docs, min_count, max_words=4, places=2000):
+    """Rows of language, rank, phrase, its count, those of its parts, all words and score."""
+    counts, totals, ranked = phrase_counts(docs, max_words), Counter(), defaultdict(list)
+    for (lang, words), count in counts.items():
+        totals[lang] += count * (len(words) == 1)
+    candidates = {key: a for key, a in counts.items() if a >= min_count and len(key[1]) > 1}
+    nested = {
+        (lang, words[start:end])
+        for (lang, words), a in candidates.items()
+        for start, end in combinations(range(len(words) + 1), 2)
+        if end - start < len(words) and 100 * a >= 80 * counts[lang, words[start:end]]
+    }
+    for lang, words in candidates.keys() - nested:
+        a = candidates[lang, words]
+        parts = [(counts[lang, words[:k]], counts[lang, words[k:]]) for k in range(1, len(words))]
+        left, right = min(parts, key=lambda part: 2_000_000 * a // sum(part))
+        score = 2_000_000 * a // (left + right)
+        ranked[lang].append((-score, -a, " ".join(words).encode(), left, right))
+    return [
+        (lang, rank, phrase.decode(), -a, left, right, totals[lang], -score)
+        for lang, rows in ranked.items()
+        for rank, (score, a, phrase, left, right) in enumerate(sorted(rows)[:places], 1)
+    ]

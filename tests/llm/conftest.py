@@ -1,15 +1,18 @@
 from __future__ import annotations
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from forumflow.jobs import plain_sql
 from forumflow.llm.tables import SCHEMAS
 
 # Names that the operators use for columns of their own.
 CLASHING_COLUMNS = (
     "key count size score weight copies draw row variant digest block bucket start length piece "
-    "target label votes rank offset sequence_id spans kept"
+    "target label votes rank offset sequence_id spans kept ids decoded term terms shard segment "
+    "phrase words"
 ).split()
 
 
@@ -23,6 +26,19 @@ def table(corpus_dir):
     return lambda name: pq.read_table(f"{corpus_dir}/{name}.parquet").to_pylist()
 
 
+@pytest.fixture(scope="session")
+def by_sql(corpus_dir):
+    """Gives the rows of a job's plain SQL over the corpus."""
+
+    def run(job):
+        with duckdb.connect() as connection:
+            for name in SCHEMAS:
+                connection.execute(f"CREATE VIEW {name} AS FROM '{corpus_dir}/{name}.parquet'")
+            return connection.execute(plain_sql(job)).fetchall()
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def corpus(table):
     return [(row["doc_id"], row["text"]) for row in table("documents")]

@@ -5,14 +5,12 @@ from __future__ import annotations
 import hashlib
 import random
 
-import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from forumflow.jobs import plain_sql
 from forumflow.llm import burrows_wheeler, queries
 from forumflow.llm.arrays import from_binary
 from forumflow.llm.exact_duplicates import find_exact_duplicates, grow_directory
@@ -31,10 +29,8 @@ def test_no_documents_give_no_rows(documents, operator):
     assert operator(documents([])).collect() == []
 
 
-def test_exact_groups_agree_with_sql(spark, corpus_dir):
-    with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW documents AS FROM '{corpus_dir}/documents.parquet'")
-        expected = connection.execute(plain_sql(queries.exact_duplicate_groups)).fetchall()
+def test_exact_groups_agree_with_sql(spark, corpus_dir, by_sql):
+    expected = by_sql(queries.exact_duplicate_groups)
     assert_rows(queries.exact_duplicate_groups(spark, corpus_dir), expected)
 
 
