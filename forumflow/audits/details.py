@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forumflow.datasets import ARTICLES, BOARD, field_of
+from forumflow.datasets import ARTICLES, BOARD, DETAILED, dataset_of_kind, detail_kinds, field_of
 from forumflow.functions.dates import utc_date
 from forumflow.functions.text import digest, has_text, non_empty
 from forumflow.operators import requests
-from forumflow.operators.crawl import Crawl
+from forumflow.operators.crawl import RUN_POST, Crawl
 from forumflow.operators.details import FALLBACK_KIND, accepted_details, post_details
 from forumflow.operators.keyed import first_per_key, total
 from forumflow.operators.listings import ListingReader, with_codes
@@ -44,6 +44,35 @@ def category_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("coverage", F.col("with_body") / F.col("articles"))
 
 
+def needless_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and kind, the detail responses and bytes that none of the run's posts needed.
+
+    An export keeps these from its parser, and a crawler that skipped them would lose nothing. A
+    response without a post id is needless too. Stopped runs count by their captured listings alone.
+    """
+    crawl = Crawl.load(spark, data_dir, DETAILED, ["post_id", "url", "date_text"])
+    fetched = crawl.responses.where(F.col("kind").isin(detail_kinds())).select(
+        "response_id",
+        "run_id",
+        "kind",
+        dataset_of_kind(F.col("kind")).alias("dataset"),
+        F.col("item_id").alias("post_id"),
+        F.octet_length("body").alias("body_bytes"),
+    )
+    needed, is_needless = crawl.needy_posts().withColumn("needed", F.lit(True)), F.isnull("needed")
+    return (
+        requests.distinct_responses(fetched)
+        .join(needed, RUN_POST, "left")
+        .groupBy("run_id", "kind")
+        .agg(
+            F.count("*").alias("responses"),
+            total("body_bytes").alias("body_bytes"),
+            F.count_if(is_needless).alias("needless"),
+            total(F.when(is_needless, F.col("body_bytes"))).alias("needless_bytes"),
+        )
+    )
+
+
 def article_tier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, where article texts came from and how often a stale build id forced the fallback."""
     crawl = Crawl.load(spark, data_dir, [ARTICLES], ["post_id", "date_text"])

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import argparse
+import csv
 import inspect
 import logging
+import sys
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from forumflow.jobs import JOBS, Job
+from pyspark.sql import DataFrame
+
+from forumflow.jobs import ANSWERING_JOBS, JOBS, Job
 from forumflow.session import build_session
 from forumflow.sources.storage import save
-from forumflow.sources.tables import SchemaError
+from forumflow.sources.tables import InputError
 
 
 def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
@@ -55,10 +59,19 @@ def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> N
     name = options.pop("job")
     job, spark = jobs[name], build_session()
     try:
-        if "output_dir" in inspect.signature(job).parameters:
+        if job in ANSWERING_JOBS:
+            _print_rows(job(spark, **options))
+        elif "output_dir" in inspect.signature(job).parameters:
             job(spark, **options)
         else:
             output_dir = options.pop("output_dir")
             save(job(spark, **options), output_dir, name)
-    except SchemaError as error:
+    except InputError as error:
         raise SystemExit(f"forumflow: {error}") from error
+
+
+def _print_rows(rows: DataFrame) -> None:
+    """Print a header and the rows in their order, separated by tabs, a partition at a time."""
+    writer = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    writer.writerow(rows.columns)
+    writer.writerows(rows.toLocalIterator())

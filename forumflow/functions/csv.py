@@ -1,4 +1,4 @@
-"""Splitting of CSV text that is held in a column.
+"""Splitting and quoting of CSV text that is held in a column.
 
 Spark's CSV reader wants files with one header, and says neither which record a row was nor whether
 its quotes were closed. Records end at LF or CRLF. A field that starts with a double quote may hold
@@ -35,6 +35,13 @@ def is_complete(record: Column) -> Column:
     return record.rlike(rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z")
 
 
+def csv_field(value: Column | str) -> Column:
+    """A text as a field of a record, quoted only where it must be; null is an empty field."""
+    text = F.coalesce(value, F.lit(""))
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike('[",\r\n]'), quoted).otherwise(text)
+
+
 def _unquote(field: Column) -> Column:
     inside = F.regexp_replace(field, f'\\A"({_INSIDE_QUOTES})"', "$1")
     return (

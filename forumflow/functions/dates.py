@@ -88,10 +88,11 @@ def utc_year(instant: Column | str) -> Column:
 
 
 def iso_text(instant: Column | str) -> Column:
-    """An instant as ISO 8601 text in UTC with microseconds: 2026-01-05T11:19:52.004200."""
+    """An instant as ISO 8601 text in UTC, with microseconds if it has any: 2026-01-05T11:19:52."""
     seconds = F.translate(F.substring(utc_clock(instant).cast("string"), 1, 19), " ", "T")
     micros = F.pmod(F.unix_micros(instant), F.lit(1_000_000)).cast("string")
-    return F.concat(seconds, F.lit("."), F.lpad(micros, 6, "0"))
+    fraction = F.when(micros != "0", F.concat(F.lit("."), F.lpad(micros, 6, "0"))).otherwise("")
+    return F.concat(seconds, fraction)
 
 
 def minute_stamp(instant: Column | str) -> Column:

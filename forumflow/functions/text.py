@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Every Unicode white-space character; the ideographic space is the last. ``trim`` knows only ' '.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
+# As a range inside a character class.
+HANGUL_SYLLABLES = "가-힣"
+
 
 def strip(text: Column | str) -> Column:
     """Trim Unicode white space from both ends."""
@@ -56,6 +62,21 @@ def words(*texts: Column | str) -> Column:
     return F.array_remove(F.split(F.lower(F.array_join(runs, " ")), " "), "")
 
 
+def composed(text: Column | str) -> Column:
+    """A text in Unicode's composed form (NFC), where a syllable typed as letters is one character.
+
+    Latin letters and Hangul syllables are composed already, so most texts never leave the JVM.
+    """
+
+    def compose(texts: pa.Array) -> pa.Array:
+        forms = [text and unicodedata.normalize("NFC", text) for text in texts.to_pylist()]
+        return pa.array(forms, pa.string())
+
+    text = F.col(text) if isinstance(text, str) else text
+    doubtful = F.when(text.rlike(rf"[^\x00-\u02FF{HANGUL_SYLLABLES}]"), F.make_valid_utf8(text))
+    return F.coalesce(F.arrow_udf(compose, "string")(doubtful), text)
+
+
 def clean_tags(tags: Column | str) -> Column:
     """A post's distinct tags, trimmed and lower-cased; never null."""
     cleaned = F.transform(tags, lambda tag: F.lower(strip(tag)))

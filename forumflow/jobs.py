@@ -9,18 +9,27 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from forumflow.analytics import authors, engagement, history, links, sketches, terms
+from forumflow.analytics import authors, engagement, history, links, search, sketches, terms
 from forumflow.audits import details, fetching, listings, runs, tuning
 from forumflow.learning import labels, reception, topics
-from forumflow.plans import archive, capture, exports, extraction, frontiers, posts, steps
+from forumflow.plans import (
+    archive,
+    capture,
+    exports,
+    extraction,
+    frontiers,
+    posts,
+    site_exports,
+    steps,
+)
 from forumflow.streaming import monitors, records, sightings
 
 Job = Callable[..., DataFrame]
 
 _MODULES = (
-    exports, posts, steps, extraction, frontiers, capture, archive,
+    exports, site_exports, posts, steps, extraction, frontiers, capture, archive,
     fetching, listings, details, runs, tuning,
-    history, engagement, authors, terms, links, sketches,
+    history, engagement, authors, terms, search, links, sketches,
     records, monitors, sightings,
     labels, reception, topics,
 )
@@ -42,6 +51,9 @@ def jobs_of(*modules: ModuleType) -> dict[str, Job]:
 
 JOBS = jobs_of(*_MODULES)
 
+# The jobs that answer a question, whose result the command line prints.
+ANSWERING_JOBS = (search.search_posts,)
+
 
 def plain_sql(job: Job) -> str | None:
     """The job's result stated in plain SQL (DuckDB), if its package has such a statement."""

@@ -1,22 +1,47 @@
-"""A Bloom filter that is a table, so that neither building nor probing it needs one machine.
+"""Bloom filters that are tables, so that neither building nor probing one needs a single machine.
 
-Each key sets a few bits within one 64-bit word (a blocked Bloom filter; Putze, Sanders and Singler,
-2007). The table has one row per word in use, and a probe is a join on the word's number.
+Each key sets a few bits within one block (a blocked Bloom filter; Putze, Sanders and Singler,
+2007). The table has one row per block in use, and a probe is a join on the block's number. A stored
+filter has blocks of one 64-bit word. One that is broadcast has wider blocks, and so fewer rows.
 """
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forumflow.operators.keyed import MAX_BROADCAST_ROWS
 
 # Together these give about 0.15% false positives at 21 bits per key.
 KEYS_PER_WORD = 3
 BITS_PER_KEY = 7
 
+# With one bit in each word of a block, these give about 0.8% false positives at 11 bits per key.
+WORDS_PER_BLOCK = 8
+KEYS_PER_BLOCK = 48
+
+# The filter of so many keys takes about 100 MB when it is broadcast.
+MAX_BROADCAST_KEYS = KEYS_PER_BLOCK * MAX_BROADCAST_ROWS
+
+
+def probably_among(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """Drop 99% of the rows that match none of so many keys, and none that do, without a shuffle.
+
+    The filter grows with the keys, so there may be ``MAX_BROADCAST_KEYS`` at most.
+    """
+    if key_count > MAX_BROADCAST_KEYS:
+        raise ValueError(f"The filter of {key_count} keys is too large to broadcast.")
+    block = _word(keys.columns, key_count // KEYS_PER_BLOCK + 1)
+    bits = {f"_word{n}": bit for n, bit in enumerate(_single_bits(keys.columns, WORDS_PER_BLOCK))}
+    words = [F.bit_or(bit).alias(word) for word, bit in bits.items()]
+    blocks = keys.groupBy(block.alias("_block")).agg(*words)
+    is_set = reduce(operator.and_, [F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items()])
+    return rows.join(F.broadcast(blocks), (block == F.col("_block")) & is_set, "left_semi")
+
 
 def build_filter(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The filter of the rows' keys: ``word``, its ``bits``, and the filter's ``word_count``."""
@@ -42,10 +67,13 @@ def _word(keys: Sequence[str], word_count: int) -> Column:
 
 
 def _bits(keys: Sequence[str]) -> Column:
+    return reduce(lambda left, right: left.bitwiseOR(right), _single_bits(keys, BITS_PER_KEY))
+
+
+def _single_bits(keys: Sequence[str], count: int) -> list[Column]:
     """Bits chosen by successive groups of six bits of a second hash."""
     second = F.xxhash64(F.lit("bits"), *keys)
-    places = [F.shiftright(second, 6 * index).bitwiseAND(63) for index in range(BITS_PER_KEY)]
-    return reduce(lambda left, right: left.bitwiseOR(right), map(single_bit, places))
+    return [single_bit(F.shiftright(second, 6 * index).bitwiseAND(63)) for index in range(count)]
 
 
 def single_bit(place: Column) -> Column:

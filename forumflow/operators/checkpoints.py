@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +11,16 @@ from pyspark.sql import functions as F
 from forumflow.datasets import BOARD, RECORD_FIELDS, field_of
 from forumflow.functions import variants as V
 from forumflow.functions.dates import iso_instant
-from forumflow.operators.keyed import lookup
+from forumflow.operators.keyed import among, id_filter, lookup, stack, top_per_key
+from forumflow.sources.storage import stage_measured
 
 LIST_STAGE = "list"
 DETAIL_STAGE = "detail"
 STAGES = (LIST_STAGE, DETAIL_STAGE)
 
+# After so many damaged states in a row, each step opens as many as all before it together.
+_SINGLE_STEPS = 4
+
 
 def inspect(checkpoints: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """Replace each payload by ``usable`` and, if it is, ``last_page`` and the array ``records``.
@@ -45,33 +50,75 @@ def with_choice(inspected: DataFrame) -> DataFrame:
     )
 
 
-def with_restart_points(runs: DataFrame, checkpoints: DataFrame) -> DataFrame:
-    """Add the ``stage``, ``checkpoint_id`` and ``last_page`` that a stopped board run goes on from.
+@dataclass(frozen=True)
+class Restarts:
+    """The checkpoints that a search has opened, and how many of them were ``usable``.
 
-    That is the latest usable checkpoint of its furthest stage. Other runs get nulls.
+    ``opened`` has a row for each saved record, and one for each checkpoint that has none.
     """
-    known = inspect(checkpoints.where(F.col("stage").isin(*STAGES)))
-    point = F.struct("stage", "checkpoint_id", "last_page")
-    furthest = F.max_by(point, _if_usable(F.col("stage") == DETAIL_STAGE))
-    points = (
-        known.groupBy("run_id")
-        .agg(furthest.alias("point"))
-        .select("run_id", F.lit(BOARD.crawler).alias("crawler"), "point.*")
-    )
-    return runs.join(points, ["run_id", "crawler"], "left")
 
+    opened: DataFrame
+    usable: int
 
-def _if_usable(*first: Column) -> Column:
-    return F.when(F.col("usable"), F.struct(*first, "saved_at", "checkpoint_id"))
+    def with_points(self, runs: DataFrame) -> DataFrame:
+        """Add the ``stage``, ``checkpoint_id`` and ``last_page`` to go on from; null if none."""
+        point = F.struct("stage", "checkpoint_id", "last_page")
+        best = F.max_by(point, _if_usable(F.col("stage") == DETAIL_STAGE)).alias("point")
+        points = self.opened.where(_is_head()).groupBy("run_id").agg(best)
+        return runs.join(points.select("run_id", "point.*"), "run_id", "left")
 
+    def records(self) -> DataFrame:
+        """One row per saved record: ``checkpoint_id``, its place ``pos``, fields and crawl time."""
+        saved = self.opened.where(F.col("pos").isNotNull())
+        return saved.select("checkpoint_id", "pos", *RECORD_FIELDS, "crawled_at")
 
-def saved_records(checkpoints: DataFrame) -> DataFrame:
-    """One row per saved record: ``checkpoint_id``, its place ``pos``, its fields and crawl time."""
+
+def find_restarts(checkpoints: DataFrame, runs: DataFrame, run_count: int) -> Restarts:
+    """For so many runs at most, find the latest usable checkpoint of the furthest stage.
+
+    Every state holds all records so far, so a run's states together are far larger than its last.
+    Only the newest is parsed, and only once. The search goes further back just for the runs in
+    which that was damaged, and scans only theirs.
+    """
+    preference = [*map(F.desc, (F.col("stage") == DETAIL_STAGE, "saved_at", "checkpoint_id"))]
+    checkpoints = checkpoints.where(F.col("stage").isin(*STAGES))
+    searching, found, usable, depth = runs.select("run_id"), [], 0, 0
+    while True:
+        width = 1 if depth < _SINGLE_STEPS else depth
+        listed = among(checkpoints.drop("payload"), searching, run_count)
+        due = top_per_key(listed, ["run_id"], preference, depth + width).where(f"place > {depth}")
+        opened, seen = stage_measured(
+            _open(among(checkpoints, due.select("checkpoint_id"), run_count * width)),
+            "states",
+            usable=F.count_if(F.col("usable") & _is_head()),
+            damaged=F.count_if(~F.col("usable")),
+        )
+        found.append(opened)
+        usable += seen["usable"]
+        outcomes = opened.where(_is_head()).groupBy("run_id").agg(F.bool_or("usable").alias("done"))
+        searching = outcomes.where("NOT done").select("run_id")
+        run_count = seen["damaged"] if width == 1 else searching.count()
+        if not run_count:
+            return Restarts(stack(found), usable)
+        checkpoints, depth = id_filter(searching, run_count)(checkpoints), depth + width
+
+
+def _open(checkpoints: DataFrame) -> DataFrame:
     columns = ["document_srl", *BOARD.csv_columns]
+    about = ["run_id", "stage", "saved_at", "checkpoint_id", "usable", "last_page"]
     saved = inspect(checkpoints, columns).select(
-        "checkpoint_id", F.posexplode(F.coalesce("records", F.array())).alias("pos", "record")
+        *about, F.posexplode_outer("records").alias("pos", "record")
     )
     texts = {field_of(column): V.untrimmed(F.col("record")[column]) for column in columns}
     fields = [texts.get(field, F.lit("")).alias(field) for field in RECORD_FIELDS]
     crawled_at = iso_instant(texts["crawled_at"]).alias("crawled_at")
-    return saved.select("checkpoint_id", "pos", *fields, crawled_at)
+    return saved.select(*about, "pos", *fields, crawled_at)
+
+
+def _is_head() -> Column:
+    """True for one row of each opened checkpoint."""
+    return F.zeroifnull("pos") == 0
+
+
+def _if_usable(*first: Column) -> Column:
+    return F.when(F.col("usable"), F.struct(*first, "saved_at", "checkpoint_id"))

@@ -16,17 +16,17 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumflow.datasets import BOARD, DATASETS, RECORD_FIELDS, Dataset, names
+from forumflow.datasets import BOARD, DATASETS, DETAILED, RECORD_FIELDS, Dataset, names
 from forumflow.operators import paging
-from forumflow.operators.checkpoints import DETAIL_STAGE, saved_records
-from forumflow.operators.details import DETAIL_FIELDS, merge_detail, post_details
-from forumflow.operators.keyed import first_per_key, probably_among, stack
+from forumflow.operators.checkpoints import DETAIL_STAGE
+from forumflow.operators.details import DETAIL_FIELDS, merge_detail, post_details, wanted_details
+from forumflow.operators.keyed import first_per_key, stack
 from forumflow.operators.listings import ListingReader
 from forumflow.operators.ordered import Ordering, number_block, with_row_number
 from forumflow.operators.paging import RUN_FEED
 from forumflow.operators.runs import WINDOW, covered_feeds, is_valid, is_wanted, with_windows
-from forumflow.sources.storage import stage
-from forumflow.sources.tables import read_table
+from forumflow.sources.capture import Capture
+from forumflow.sources.storage import stage, stage_measured
 
 # The order in which a run meets its records. Records saved in a checkpoint have no feed or page,
 # which sorts them first.
@@ -39,8 +39,8 @@ class Crawl:
     """The runs of some datasets, read for some record fields.
 
     Every step needs ``date_text``; removing repeats needs ``post_id``, and ``url`` on boards.
-    ``runs`` must carry their windows (``with_windows``). If ``checkpoints`` are given, they must
-    also carry their restart points (``with_restart_points``), and stopped runs go on from there.
+    ``runs`` must carry their windows (``with_windows``). If the ``saved`` records of ``Restarts``
+    are given, they must also carry its points, and stopped runs go on from there.
     Without ``stop_early``, all captured pages are read, even those after a feed's stop page or
     beyond its page count. Without ``read_listings``, the records are only those saved in the
     checkpoints. Without ``read_details``, no record is completed from its detail page.
@@ -51,7 +51,7 @@ class Crawl:
     feeds: DataFrame
     datasets: Sequence[Dataset] = DATASETS
     fields: Sequence[str] = RECORD_FIELDS
-    checkpoints: DataFrame | None = None
+    saved: DataFrame | None = None
     stop_early: bool = True
     read_listings: bool = True
     read_details: bool = True
@@ -63,12 +63,13 @@ class Crawl:
         data_dir: str,
         datasets: Sequence[Dataset] = DATASETS,
         fields: Sequence[str] = RECORD_FIELDS,
+        site: str | None = None,
     ) -> Crawl:
-        """All runs of a data folder, each read from its first page."""
-        responses, runs, feeds = (
-            read_table(spark, data_dir, name) for name in ("responses", "crawl_runs", "feeds")
-        )
-        return cls(responses, with_windows(runs), feeds, datasets, fields)
+        """All runs of a data folder, or those of one site, each read from its first page."""
+        capture = Capture.load(spark, data_dir)
+        if site is not None:
+            capture = capture.of_runs(capture.runs.where(F.col("site") == site))
+        return cls(capture.responses, with_windows(capture.runs), capture.feeds, datasets, fields)
 
     @property
     def reader(self) -> ListingReader:
@@ -153,7 +154,7 @@ class Crawl:
             pages = self.listed_pages.where(~F.col("is_cut") & (F.col("hits") > 0))
             listed = self.reader.records(pages).where(F.get("wanted", "pos"))
             parts.append(listed.withColumnRenamed("fetched_at", "crawled_at"))
-        if self.checkpoints is not None:
+        if self.saved is not None:
             parts.append(self._saved_records())
         about = ["run_id", "dataset", F.col("run_site").alias("site"), "fetch_detail", "stage"]
         return stack(part.select(*about, *POSITION, *self.fields, "crawled_at") for part in parts)
@@ -179,13 +180,18 @@ class Crawl:
         ``origin`` says where a row got its last values: 'listing', 'checkpoint' or 'detail', or
         'pending' if it still lacks its detail.
         """
-        records = self.unique_records
+        wanted = set(self.fields) if self.read_details else set()
+        sources = [d for d in self.datasets if wanted.intersection(DETAIL_FIELDS.get(d, ()))]
+        records = self._settled_records[0] if sources else self.unique_records
         if numbered:
             stretch = F.coalesce(number_block("page"), number_block("pos"))
             block = F.struct("feed_rank", "feed_id", stretch.alias("stretch"))
             order = Ordering(["run_id", "dataset"], POSITION, block)
             records = with_row_number(records, order, "row_no")
-        return self._with_details(records)
+        if not sources:
+            return records.withColumn("origin", F.lit("listing"))
+        fields = sorted(wanted & {field for source in sources for field in DETAIL_FIELDS[source]})
+        return merge_detail(self._join_details(records, fields, sources))
 
     def detail_outcomes(self) -> DataFrame:
         """``unique_records`` with ``origin``, and whether a detail ``filled`` in a text.
@@ -193,37 +199,33 @@ class Crawl:
         They carry the columns of ``post_details`` but none of its fields, so no text is shuffled.
         """
         sources = [dataset for dataset in self.datasets if dataset in DETAIL_FIELDS]
-        joined = self._join_details(self.unique_records, [], sources)
+        joined = self._join_details(self._settled_records[0], [], sources)
         return joined.withColumn("filled", F.col("detail.filled").eqNullSafe(True))
 
+    def needy_posts(self) -> DataFrame:
+        """The key of each of the ``unique_records`` that its run completes from a detail."""
+        return self._settled_records[0].where(self._needs_detail()).select(RUN_POST)
+
+    @cached_property
+    def _settled_records(self) -> tuple[DataFrame, int]:
+        """``unique_records`` staged, which makes their keys cheap, and how many need a detail."""
+        needy = F.count_if(self._needs_detail())
+        records, seen = stage_measured(self.unique_records, "records", needy=needy)
+        return records, seen["needy"]
+
     def _saved_records(self) -> DataFrame:
-        restarted = self._runs.where(is_valid())
-        chosen = self.checkpoints.join(restarted, "checkpoint_id", "left_semi")
         unplaced = dict.fromkeys(("feed_rank", "feed_id", "page"), F.lit(None).cast("int"))
-        saved = saved_records(chosen).join(restarted, "checkpoint_id")
+        saved = self.saved.join(self._runs.where(is_valid()), "checkpoint_id")
         return saved.withColumns({"dataset": F.lit(BOARD.name), **unplaced})
 
-    def _with_details(self, records: DataFrame) -> DataFrame:
-        wanted = set(self.fields)
-        sources = [d for d in self.datasets if wanted.intersection(DETAIL_FIELDS.get(d, ()))]
-        if not (sources and self.read_details):
-            return records.withColumn("origin", F.lit("listing"))
-        fields = sorted(wanted & {field for source in sources for field in DETAIL_FIELDS[source]})
-        return merge_detail(self._join_details(records, fields, sources))
-
     def _join_details(
         self, records: DataFrame, fields: Sequence[str], sources: Sequence[Dataset]
     ) -> DataFrame:
-        needy = self.records.where(_takes_details() & F.col("dataset").isin(names(sources)))
-        needed = probably_among(
-            self.responses, ["run_id", "item_id"], needy.select("run_id", "post_id")
-        )
+        keys = self.needy_posts().select("run_id", F.col("post_id").alias("item_id"))
+        needed = wanted_details(self.responses, keys, self._settled_records[1])
         joined = records.join(post_details(needed, fields, sources), RUN_POST, "left")
-        was_finished = F.lit(False)
-        if self.checkpoints is not None:
-            was_finished = _merging_details() & (F.col("content") != "")
         origin = (
-            F.when(was_finished, "checkpoint")
+            F.when(self._was_finished(), "checkpoint")
             .when(~_takes_details() | ~F.col("dataset").isin(names(sources)), "listing")
             .when(F.col("detail").isNotNull(), "detail")
             .otherwise("pending")
@@ -231,10 +233,19 @@ class Crawl:
         detail = F.when(F.col("origin") == "detail", F.col("detail"))
         return joined.withColumn("origin", origin).withColumn("detail", detail)
 
+    def _needs_detail(self) -> Column:
+        return F.col("dataset").isin(names(DETAILED)) & _takes_details() & ~self._was_finished()
+
+    def _was_finished(self) -> Column:
+        """Whether a record was saved with its text."""
+        if self.saved is None:
+            return F.lit(False)
+        return _merging_details() & (F.col("content") != "")
+
     @cached_property
     def _runs(self) -> DataFrame:
         runs = self.runs.withColumn("run_site", F.col("site"))
-        if self.checkpoints is not None:
+        if self.saved is not None:
             return runs
         unset = F.lit(None)
         return runs.withColumns({"stage": unset.cast("string"), "last_page": unset.cast("bigint")})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +13,11 @@ from forumflow.functions import variants as V
 from forumflow.functions.cases import first_where, let
 from forumflow.functions.html import detail_parts, rich_texts, script_by_id
 from forumflow.functions.text import digits, has_text, non_empty, or_empty, strip
-from forumflow.operators import requests
+from forumflow.operators import bloom, requests
 from forumflow.operators.keyed import stack
+from forumflow.sources.capture import BUCKET_KEY, detail_key
+
+log = logging.getLogger(__name__)
 
 # Where an article's JSON may keep the text, each list in order of preference: the object that
 # stands for the article, the key of its text, and the key inside a text that is itself an object.
@@ -42,6 +46,22 @@ LISTING_WINS = ("category", "date_text", "views", "likes", "dislikes", "comments
 DETAIL_FIELDS = {ARTICLES: ("content",), BOARD: (*DETAIL_WINS, *LISTING_WINS)}
 
 
+def wanted_details(responses: DataFrame, posts: DataFrame, post_count: int) -> DataFrame:
+    """Keep from the parser all details but those of so many ``posts`` (``run_id``, ``item_id``).
+
+    * Responses in buckets are joined exactly, at any size, and only the posts' keys are shuffled.
+    * Others pass a broadcast Bloom filter of the posts' size, which lets about 1% too many through.
+    * Where that filter would be too large they are joined exactly too, which shuffles the bodies.
+    """
+    if BUCKET_KEY in responses.columns:
+        keys = posts.select(detail_key().alias(BUCKET_KEY)).hint("shuffle_hash")
+        return responses.join(keys, BUCKET_KEY, "left_semi")
+    if post_count <= bloom.MAX_BROADCAST_KEYS:
+        return bloom.probably_among(responses, posts, post_count)
+    log.warning("Shuffling the details of %d posts; bucket_capture would spare that.", post_count)
+    return responses.join(posts, posts.columns, "left_semi")
+
+
 def parse_articles(responses: DataFrame) -> DataFrame:
     """Replace the body of article details by ``content``, ``readable`` and ``body_bytes``."""
     is_html = F.col("kind") == FALLBACK_KIND

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 # A table of short rows may be broadcast up to this length, which is some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
 
-FILTER_SLOTS = 2**22
+# So many ids may be written into a plan.
+MAX_LISTED_IDS = 10_000
 
 # Into how many parts a key is split where Spark cannot do that by itself.
 SALTS = 32
@@ -95,18 +96,17 @@ def among(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
     return rows.join(side, keys.columns, "left_semi").select(rows.columns)
 
 
-def probably_among(rows: DataFrame, columns: Sequence[str], keys: DataFrame) -> DataFrame:
-    """Drop most of the rows whose columns match no key, and never one that does, without a shuffle.
+def id_filter(ids: DataFrame, at_most: int) -> Callable[[DataFrame], DataFrame]:
+    """Keeps the rows that have one of so many whole numbers, in a way that Parquet can skip by.
 
-    Only the keys' distinct hashes are broadcast, of which there are ``FILTER_SLOTS`` at most. The
-    more keys there are, the more other rows pass.
+    A few numbers are pushed into the scan as a list, and more of them as their range.
     """
-
-    def slot(names: Sequence[str]) -> Column:
-        return F.pmod(F.hash(*names), F.lit(FILTER_SLOTS))
-
-    taken = keys.select(slot(keys.columns).alias("_slot")).distinct()
-    return rows.join(F.broadcast(taken), slot(columns) == F.col("_slot"), "left_semi")
+    (name,) = ids.columns
+    if at_most <= MAX_LISTED_IDS:
+        listed = ", ".join(f"{number}L" for (number,) in ids.collect())
+        return lambda rows: rows.where(f"{name} IN ({listed or 'NULL'})")
+    lowest, highest = ids.agg(F.min(name), F.max(name)).first()
+    return lambda rows: among(rows.where(F.col(name).between(lowest, highest)), ids, at_most)
 
 
 def join_static(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:

@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forumflow.datasets import BOARD, dataset_of_kind, detail_kinds
 from forumflow.functions.text import non_empty, to_count
-from forumflow.operators.keyed import last_per_key
+from forumflow.operators.details import FALLBACK_KIND
+from forumflow.operators.keyed import last_per_key, lookup, stack
 from forumflow.operators.runs import post_date
-from forumflow.sources.tables import read_table
+from forumflow.sources.tables import SCHEMAS, read_table
 
 # The same id recurs on other sites and in other datasets.
 POST_KEY = ["site", "dataset", "post_id"]
@@ -20,6 +22,7 @@ POST_VALUES = (
     *COUNTERS,
     "tags", "crawled_at",
 )
+POST_SCHEMA = SCHEMAS["post_snapshots"].replace("snapshot_id bigint,", "")
 
 _TEXTS = ("post_id", "title", "author", "url", "content", "category")
 
@@ -68,11 +71,43 @@ def merge_posts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     updated = new
     for name in ("content", "tags"):
         updated = updated.withField(name, F.coalesce(new[name], old[name]))
-    is_later = new["crawled_at"] > old["crawled_at"]
-    merged = both.withColumns(
-        {
-            "row": F.when(is_later, updated).otherwise(F.coalesce(old, new)),
-            "action": F.when(old.isNull(), "inserted").when(is_later, "updated").otherwise("kept"),
-        }
+    action = merge_action(old, new)
+    row = F.when(action == "updated", updated).otherwise(F.coalesce(old, new))
+    return both.withColumns({"row": row, "action": action}).select(*POST_KEY, "row.*", "action")
+
+
+def merge_action(old: Column, new: Column) -> Column:
+    """'inserted', 'updated' or 'kept', for two structs of which either may be null.
+
+    An unknown ``crawled_at`` is the earliest time: it replaces nothing, and any other replaces it.
+    """
+    stored, offered = old["crawled_at"], new["crawled_at"]
+    is_later = F.coalesce(offered > stored, offered.isNotNull())
+    return F.when(old.isNull(), "inserted").when(is_later, "updated").otherwise("kept")
+
+
+def deletion_verdicts(sightings: DataFrame, responses: DataFrame) -> DataFrame:
+    """For each sighted post, when it was last seen alive and the first 404 of its page after that.
+
+    A 404 on an article's JSON address proves nothing, as the build id in it may have gone stale.
+    For a post that was seen at no known time, any other 404 counts.
+    """
+    kind, status, last_alive_at = F.col("kind"), F.col("status"), F.col("last_alive_at")
+    details = responses.where(kind.isin(detail_kinds()) & F.col("item_id").isNotNull())
+    evidence = details.withColumns({"dataset": dataset_of_kind(kind), "post_id": F.col("item_id")})
+    crawled = sightings.select(*POST_KEY, "crawled_at", F.lit(True).alias("known"))
+    loaded = evidence.where(status == 200).select(*POST_KEY, "fetched_at", F.lit(False))
+    alive = (
+        crawled.union(loaded)
+        .groupBy(*POST_KEY)
+        .agg(F.max("crawled_at").alias("last_alive_at"), F.bool_or("known").alias("known"))
+        .where("known")
+        .drop("known")
+    )
+    not_found = evidence.where((status == 404) & kind.isin(FALLBACK_KIND, *BOARD.detail_kinds))
+    is_later = last_alive_at.isNull() | (F.col("fetched_at") > last_alive_at)
+    since = lookup(not_found, alive, POST_KEY).where(is_later)
+    deaths = since.groupBy(*POST_KEY).agg(F.min("fetched_at").alias("deleted_at"))
+    return alive.join(deaths, POST_KEY, "left").withColumn(
+        "deleted", F.col("deleted_at").isNotNull()
     )
-    return merged.select(*POST_KEY, "row.*", "action")

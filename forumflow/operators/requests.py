@@ -43,6 +43,11 @@ def late_responses(responses: DataFrame) -> DataFrame:
     return reached.where(F.col("latest") - F.col("at") > 1_000_000).select("run_id", "response_id")
 
 
+def run_marks(responses: DataFrame) -> DataFrame:
+    """Each run's ``mark``: its highest ``response_id``, which grows whenever a response arrives."""
+    return responses.groupBy("run_id").agg(F.max("response_id").alias("mark"))
+
+
 def loaded(responses: DataFrame, kinds: Sequence[str]) -> DataFrame:
     """The responses of some kinds that have status 200 and a body."""
     return responses.where(F.col("kind").isin(*kinds) & has_loaded())

@@ -14,7 +14,7 @@ from forumflow.functions.csv import csv_fields, csv_records, is_complete
 from forumflow.functions.text import digest, non_empty
 from forumflow.operators.keyed import aliased, last_per_key, lookup
 from forumflow.operators.posts import POST_KEY, POST_VALUES, typed_posts
-from forumflow.plans.posts import merge_into_current
+from forumflow.plans.post_table import PostTable
 from forumflow.sources.storage import Table, save, stage
 from forumflow.sources.tables import read_table
 
@@ -181,7 +181,8 @@ def migrate_csv_history(
     newest = last_per_key(records, POST_KEY, newness, **kept)
     incoming = newest.withColumns({"content": newest.newest_content, "tags": newest.newest_tags})
     origins = records.groupBy(*POST_KEY).agg(F.max_by("file_id", newness).alias("file_id"))
-    return merge_into_current(incoming, data_dir, output_dir).join(origins, POST_KEY, "left")
+    merged = PostTable.started(spark, data_dir, output_dir).merge(incoming)
+    return merged.join(origins, POST_KEY, "left")
 
 
 def _quarantine(rows: DataFrame, table: Table) -> None:

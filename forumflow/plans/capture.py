@@ -1,4 +1,4 @@
-"""Jobs that load and shrink the table of captured responses."""
+"""Jobs that load, lay out and shrink the table of captured responses."""
 
 from __future__ import annotations
 
@@ -12,13 +12,18 @@ from forumflow.functions.cases import computed_once
 from forumflow.functions.dates import utc_date
 from forumflow.functions.text import digest, strip
 from forumflow.operators import requests
-from forumflow.operators.keyed import among, stack
+from forumflow.operators.keyed import among, stack, total
+from forumflow.session import shuffle_width
+from forumflow.sources.capture import MAX_BUCKETS, ResponseTable
 from forumflow.sources.storage import Table, save, stage, stage_measured
-from forumflow.sources.tables import SCHEMAS, read_table
+from forumflow.sources.tables import SCHEMAS, read_delivered, read_table
 
 STORED = "stored"
 UNREADABLE = "unreadable"
 
+# A bucket is what one task parses: with bodies of some 10 KB, about half a gigabyte.
+RESPONSES_PER_BUCKET = 50_000
+
 _REQUIRED = ("response_id", "run_id", "site", "kind", "url", "attempt", "fetched_at")
 
 
@@ -32,9 +37,8 @@ def load_capture(
     response that either table holds.
     """
     runs, feeds = (read_table(spark, data_dir, name) for name in ("crawl_runs", "feeds"))
-    table, quarantine = (
-        Table.of_job(spark, output_dir, name) for name in ("responses", "response_quarantine")
-    )
+    table = ResponseTable.of_job(spark, output_dir, "responses")
+    quarantine = Table.of_job(spark, output_dir, "response_quarantine")
     new = _new_lines(read_capture(spark, capture_dir), [table, quarantine])
     judged = stage(with_verdicts(new, runs, feeds), "capture")
 
@@ -103,6 +107,34 @@ def with_verdicts(lines: DataFrame, runs: DataFrame, feeds: DataFrame) -> DataFr
     )
 
 
+def bucket_capture(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Store the responses in buckets by request, so that exports find details without moving any.
+
+    Name the data folder as the output folder, and all jobs read the bucketed table from then on.
+    Running this again adds only the responses that the table lacks, as ``load_capture`` does too.
+    The table is laid out anew if other ``buckets`` are asked for, or else once it has outgrown its
+    own fourfold. Returns what it holds per run and kind.
+    """
+    table = ResponseTable.of_job(spark, output_dir, "responses")
+    new = table.unseen(read_delivered(spark, data_dir, "responses"), "response_id")
+    whole = stack([new, table.read(new.schema)]) if table.current() else new
+    if buckets is None:
+        fitting = min(max(whole.count() // RESPONSES_PER_BUCKET, 1), MAX_BUCKETS)
+        is_roomy = 4 * table.buckets() > fitting
+        buckets = table.buckets() if is_roomy else max(fitting, shuffle_width(spark))
+    if buckets != table.buckets():
+        table.lay_out(whole, buckets)
+    elif not new.isEmpty():
+        table.append(new)
+    return table.read(new.schema).groupBy("run_id", "kind").agg(
+        F.count("*").alias("responses"),
+        total(F.octet_length("body")).alias("body_bytes"),
+        F.max("response_id").alias("last_response_id"),
+    )
+
+
 def compact_responses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,118 +1,131 @@
 """The whole jobs: from captured responses to one duplicate-free CSV export per run and dataset.
 
 Runs are exported in batches, and a job that was stopped always goes on where it was. With
-``resume``, the runs that earlier jobs exported are skipped too; without it, their exports are
-replaced. See ``sources.export_folder`` for the layout on disk.
+``resume``, a run that an earlier job exported is skipped too, unless it has new responses; without
+it, all exports are made again. See ``sources.export_folder`` for the layout on disk.
 """
 
 from __future__ import annotations
 
 import logging
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumflow.datasets import ARTICLES, BOARD, DATASETS, FEED_POSTS, QUESTIONS, Dataset, exported
-from forumflow.operators.checkpoints import DETAIL_STAGE, LIST_STAGE, STAGES, with_restart_points
+from forumflow.operators.checkpoints import DETAIL_STAGE, LIST_STAGE, STAGES, find_restarts
 from forumflow.operators.crawl import Crawl
-from forumflow.operators.keyed import among
-from forumflow.operators.requests import late_responses
+from forumflow.operators.ordered import Ordering, by_number, number_block, with_row_number
+from forumflow.operators.requests import late_responses, run_marks
 from forumflow.operators.runs import is_valid, with_windows
-from forumflow.sources.export_folder import EXPORT, ExportFolder
-from forumflow.sources.storage import output_folder, stage_measured
+from forumflow.sources.capture import Capture
+from forumflow.sources.export_files import read_export_files
+from forumflow.sources.export_folder import EXPORT, FOLDERS, ExportFolder
+from forumflow.sources.named_files import publish_files
+from forumflow.sources.storage import output_folder, stage, stage_measured
 from forumflow.sources.tables import check_schema, read_table
 
 log = logging.getLogger(__name__)
 
 # Smaller batches lose less to a stop, but each scans the responses in its range of run ids.
-RUNS_PER_BATCH = 250_000
+RUNS_PER_BATCH = 100_000
+
+DELIVERY_REPORT = "delivered.txt"
 
 _BOARD_COLUMNS = ("run_id", "document_srl", "row_no", *BOARD.csv_columns)
+_MANIFEST_COLUMNS = (*EXPORT, "site", "outcome", "export_name", "records", "with_content")
 
 
 @dataclass(frozen=True)
 class ExportJob:
     """Which runs and datasets to export.
 
-    ``condition`` tests the columns of a run. ``stages`` are those of the checkpoints that
-    stopped runs may restart from; the one used is the run's column ``stage``. Without
-    ``goes_on``, even the runs that a stopped job finished are exported again. The other switches
-    are those of ``Crawl``.
+    ``condition`` tests the columns of a run. ``stages`` are those of the checkpoints that stopped
+    runs may restart from; with ``restarts_only``, no other run is exported. Without ``goes_on``,
+    even the runs that a stopped job finished are exported again. The other switches are those of
+    ``Crawl``.
     """
 
     name: str
     datasets: Sequence[Dataset]
     condition: Column | str = "true"
     stages: Sequence[str] = ()
+    restarts_only: bool = False
     goes_on: bool = True
     stop_early: bool = True
     read_listings: bool = True
     read_details: bool = True
     runs_per_batch: int = RUNS_PER_BATCH
 
+    def folder(self, spark: SparkSession, output_dir: str | None) -> ExportFolder:
+        return ExportFolder(spark, output_folder(spark, output_dir, self.name))
+
     def run(
         self, spark: SparkSession, data_dir: str, output_dir: str | None, resume: bool
     ) -> ExportFolder:
-        return self.run_on(read_table(spark, data_dir, "responses"), data_dir, output_dir, resume)
-
-    def run_on(
-        self, responses: DataFrame, data_dir: str, output_dir: str | None, resume: bool
-    ) -> ExportFolder:
-        """Export the runs of a data folder from the given responses."""
-        spark = responses.sparkSession
-        runs, feeds = (read_table(spark, data_dir, name) for name in ("crawl_runs", "feeds"))
-        runs = with_windows(runs.where(F.col("crawler").isin([d.crawler for d in self.datasets])))
-        checkpoints = None
-        if self.stages:
-            saved = read_table(spark, data_dir, "crawl_checkpoints")
-            checkpoints = saved.where(F.col("stage").isin(*self.stages))
-            runs = with_restart_points(runs, checkpoints)
+        capture = Capture.load(spark, data_dir, with_checkpoints=bool(self.stages))
+        return self.run_on(capture, self.folder(spark, output_dir), resume)
 
-        folder = ExportFolder(spark, output_folder(spark, output_dir, self.name))
+    def run_on(self, capture: Capture, folder: ExportFolder, resume: bool) -> ExportFolder:
+        """Export the runs of a capture that are due. No body or payload of any other is read."""
         folder.deliver(self.datasets)
+        runs = self.covered_runs(capture).join(run_marks(capture.responses), "run_id", "left")
         if self.goes_on:
-            runs = folder.unfinished(runs, redo=not resume)
+            runs = folder.outdated(runs, redo=not resume)
         due, tally = stage_measured(
-            runs.where(self.condition),
-            "runs",
-            runs=F.count("*"),
-            invalid=F.count_if(~is_valid()),
+            with_windows(runs), "runs", runs=F.count("*"), invalid=F.count_if(~is_valid())
         )
         log.info("%s: %d runs due, %d with invalid settings", self.name, *tally.values())
-        if folder.exists() and not tally["runs"]:
-            folder.close()
-            return folder
-
-        responses = among(responses, due.select("run_id"), tally["runs"])
-        for id_range in self._id_ranges(due, tally["runs"]):
-            batch, fetched = due.where(id_range), responses.where(id_range)
-            crawl = Crawl(
-                fetched,
-                batch,
-                feeds,
-                self.datasets,
-                checkpoints=checkpoints,
-                stop_early=self.stop_early,
-                read_listings=self.read_listings,
-                read_details=self.read_details,
-            )
-            folder.add(batch, crawl.posts(numbered=True), self.datasets)
+        if tally["runs"] or not folder.exists():
+            for batch, size in self._batches(due, tally["runs"]):
+                self._export(capture.of_runs(batch, size), size, folder)
         folder.close()
         return folder
 
-    def _id_ranges(self, runs: DataFrame, count: int) -> list[Column]:
-        """Tests that split the runs into batches of consecutive ids, which Parquet can skip by."""
-        batches = math.ceil(count / self.runs_per_batch)
-        if batches <= 1:
-            return [F.lit(True)]
-        run_id, shares = F.col("run_id"), [index / batches for index in range(1, batches)]
-        cuts = runs.agg(F.percentile_approx(run_id, shares)).first()[0]
-        inner = [(run_id > lower) & (run_id <= upper) for lower, upper in pairwise(cuts)]
-        return [run_id <= cuts[0], *inner, run_id > cuts[-1]]
+    def covered_runs(self, capture: Capture) -> DataFrame:
+        crawlers = [dataset.crawler for dataset in self.datasets]
+        runs = capture.runs.where(F.col("crawler").isin(crawlers)).where(self.condition)
+        if not self.restarts_only:
+            return runs
+        return runs.join(self._checkpoints(capture).select("run_id").distinct(), "run_id")
+
+    def _batches(self, runs: DataFrame, count: int) -> Iterator[tuple[DataFrame, int]]:
+        """Batches of consecutive run ids, which Parquet can skip by, with a bound on each size."""
+        if count <= self.runs_per_batch:
+            yield runs, count
+            return
+        numbered = stage(with_row_number(runs, by_number([], "run_id"), "place"), "runs")
+        for first in range(1, count + 1, self.runs_per_batch):
+            in_batch = F.col("place").between(first, first + self.runs_per_batch - 1)
+            yield numbered.where(in_batch).drop("place"), self.runs_per_batch
+
+    def _export(self, batch: Capture, size: int, folder: ExportFolder) -> None:
+        runs, saved = batch.runs, None
+        if self.stages:
+            boards = runs.where((F.col("crawler") == BOARD.crawler) & is_valid())
+            restarts = find_restarts(self._checkpoints(batch), boards, size)
+            if self.restarts_only and not restarts.usable and folder.exists():
+                return
+            runs, saved = restarts.with_points(runs), restarts.records()
+        if self.restarts_only:
+            runs = runs.where(F.col("stage").isNotNull())
+        crawl = Crawl(
+            batch.responses,
+            runs,
+            batch.feeds,
+            self.datasets,
+            saved=saved,
+            stop_early=self.stop_early,
+            read_listings=self.read_listings,
+            read_details=self.read_details,
+        )
+        listed = runs if self.restarts_only else batch.runs
+        folder.add(listed, crawl.posts(numbered=True), self.datasets)
+
+    def _checkpoints(self, capture: Capture) -> DataFrame:
+        return capture.checkpoints.where(F.col("stage").isin(*self.stages))
 
 
 ALL_RUNS = ExportJob("export_all_runs", DATASETS, stages=STAGES)
@@ -134,6 +147,63 @@ def export_all_runs(
     return _checked_manifest(job, spark, data_dir, output_dir, resume)
 
 
+def export_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the runs that are new or have new responses, and say what became of each export.
+
+    The same call makes the first exports and every later pass, in the folder of
+    ``export_all_runs``. See ``update_exports`` for the result.
+    """
+    return update_exports(_checked_capture(spark, data_dir), ALL_RUNS.folder(spark, output_dir))
+
+
+def update_exports(capture: Capture, folder: ExportFolder) -> DataFrame:
+    """Bring a folder's exports up to date with a capture, going by the marks in its manifest.
+
+    Returns the manifest with each export's ``mark``, what it listed before, and this pass's
+    ``action``: 'added', 'redone' or 'skipped'.
+    """
+    earlier = [f"{name}_before" for name in ("mark", "records", "with_content", "batch")]
+    before = folder.manifest().select(*EXPORT, "mark", "records", "with_content", "batch")
+    after = ALL_RUNS.run_on(capture, folder, resume=True).manifest()
+    action = (
+        F.when(F.col("batch_before").isNull(), "added")
+        .when(F.col("batch_before") != F.col("batch"), "redone")
+        .otherwise("skipped")
+    )
+    return after.join(before.toDF(*EXPORT, *earlier), EXPORT, "left").select(
+        *_MANIFEST_COLUMNS, action.alias("action"), "mark", *earlier[:-1]
+    )
+
+
+def deliver_csv_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, resume: bool = False
+) -> DataFrame:
+    """Hand over every current export as one plainly named CSV file, with a list of them as text.
+
+    Afterwards the folder mirrors the input, however that has changed: the file of an export that
+    was renamed, became empty or lost its run is withdrawn. With ``resume``, only the runs with new
+    responses are looked at. Returns the records as read back from the files, headers included.
+    """
+    job = replace(ALL_RUNS, name="deliver_csv_files", goes_on=resume)
+    capture = _checked_capture(spark, data_dir)
+    folder = job.run_on(capture, job.folder(spark, output_dir), resume)
+    folder.keep_only(job.covered_runs(capture))
+    publish_files(folder.root, _report_lines(folder))
+    return read_export_files(spark, folder.root, *FOLDERS).select(
+        F.col("run_id").cast("bigint"), "dataset", "record_no", "site", "file_name", "fields"
+    )
+
+
+def _report_lines(folder: ExportFolder) -> DataFrame:
+    """A header, and each file's path inside the folder with its number of records."""
+    files = folder.manifest().where(F.col("path").isNotNull())
+    numbered = with_row_number(files, Ordering([], EXPORT, number_block("run_id")), "place")
+    inside = F.substr("path", F.lit(len(folder.root) + 2))
+    lines = numbered.select(F.col("place") + 1, F.format_string("%s\t%s\n", inside, "records"))
+    header = folder.spark.range(1, 2, numPartitions=1).select("id", F.lit("path\trecords\n"))
+    return header.union(lines).toDF("line_no", "line").withColumn("path", F.lit(DELIVERY_REPORT))
+
+
 def refresh_exports(
     spark: SparkSession,
     data_dir: str,
@@ -149,16 +219,12 @@ def refresh_exports(
     is_chosen = F.col("site").eqNullSafe(site) | F.col("run_id").eqNullSafe(run_id)
     job = replace(ALL_RUNS, condition=is_chosen, goes_on=False)
     folder = job.run(spark, data_dir, output_dir, resume=False)
-    counts = [F.col(name).alias(f"{name}_before") for name in ("records", "with_content")]
+    counts = {name: f"{name}_before" for name in ("records", "with_content")}
+    firsts = folder.first_entries().select(*EXPORT, *counts).withColumnsRenamed(counts)
     late = late_responses(read_table(spark, data_dir, "responses")).groupBy("run_id").count()
     state = F.when(is_chosen, "refreshed").when(F.col("count") > 0, "stale").otherwise("current")
-    return (
-        folder.manifest()
-        .join(folder.first_entries().select(*EXPORT, *counts), EXPORT)
-        .join(late, "run_id", "left")
-        .withColumn("state", state)
-        .drop("batch", "path", "count")
-    )
+    listed = folder.manifest().join(firsts, EXPORT).join(late, "run_id", "left")
+    return listed.select(*_MANIFEST_COLUMNS, *counts.values(), state.alias("state"))
 
 
 def export_whole_windows(
@@ -177,9 +243,14 @@ def export_whole_windows(
 def _checked_manifest(
     job: ExportJob, spark: SparkSession, data_dir: str, output_dir: str | None, resume: bool
 ) -> DataFrame:
+    folder = job.run_on(_checked_capture(spark, data_dir), job.folder(spark, output_dir), resume)
+    return folder.manifest().select(*_MANIFEST_COLUMNS)
+
+
+def _checked_capture(spark: SparkSession, data_dir: str) -> Capture:
     for name in ("responses", "crawl_runs", "feeds", "crawl_checkpoints"):
         check_schema(spark, data_dir, name)
-    return job.run(spark, data_dir, output_dir, resume).manifest().drop("batch", "path")
+    return Capture.load(spark, data_dir, with_checkpoints=True)
 
 
 def articles_export(
@@ -221,7 +292,7 @@ def board_resumed_export(
     The saved records come first and beat refetched ones. Reading goes on after the saved page, with
     the streaks that end a crawl counted afresh.
     """
-    job = ExportJob("board_resumed_export", [BOARD], "stage IS NOT NULL", [LIST_STAGE])
+    job = ExportJob("board_resumed_export", [BOARD], stages=[LIST_STAGE], restarts_only=True)
     return job.run(spark, data_dir, output_dir, resume).rows().select(exported(_BOARD_COLUMNS))
 
 
@@ -234,7 +305,11 @@ def board_resumed_details(
     later response, and 'pending' for one that is exported as saved.
     """
     job = ExportJob(
-        "board_resumed_details", [BOARD], "stage IS NOT NULL", [DETAIL_STAGE], read_listings=False
+        "board_resumed_details",
+        [BOARD],
+        stages=[DETAIL_STAGE],
+        restarts_only=True,
+        read_listings=False,
     )
     rows = job.run(spark, data_dir, output_dir, resume).rows()
     return rows.select(*exported(_BOARD_COLUMNS), "origin")

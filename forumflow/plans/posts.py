@@ -7,23 +7,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumflow.datasets import BOARD, dataset_of_kind, detail_kinds
 from forumflow.functions.text import has_text
 from forumflow.operators.crawl import POSITION, Crawl
 from forumflow.operators.details import FALLBACK_KIND, accepted_details
-from forumflow.operators.keyed import last_per_key, lookup, stack
+from forumflow.operators.keyed import last_per_key
 from forumflow.operators.listings import ListingReader, with_codes
 from forumflow.operators.posts import (
     POST_KEY,
     POST_VALUES,
-    current_posts,
-    merge_posts,
     read_current_posts,
     recency,
     typed_posts,
 )
+from forumflow.plans.post_table import PostTable
 from forumflow.sources.csv_files import read_csv, write_csv
-from forumflow.sources.storage import Table, Versions, new_folder, output_folder, save, stage
+from forumflow.sources.storage import Versions, new_folder, output_folder, save
 from forumflow.sources.tables import read_table
 
 COMMON_LAYOUT = ("title", "author", "date", "url", "content")
@@ -48,31 +46,25 @@ def latest_posts(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return save(posts, output_dir, "latest_posts")
 
 
-def upsert_posts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_posts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, site: str | None = None
+) -> DataFrame:
     """Merge the runs' posts into the table of current posts, and return it with each ``action``.
 
     Older rows never replace newer ones and missing text never erases text, so merging the same
     input again changes nothing. A post that ``apply_deletions`` removed from the same table comes
-    back only if it was crawled after its deletion.
+    back only if it was crawled after its deletion. Only the sites in which a post changes are
+    rewritten, and with ``site``, only that site's responses are read.
     """
-    crawled = typed_posts(Crawl.load(spark, data_dir).posts()).where(F.col("post_id").isNotNull())
-    order = F.struct("crawled_at", "run_id", *POSITION).alias("order")
-    incoming = last_per_key(
-        crawled.select(*POST_KEY, *POST_VALUES, order), POST_KEY, F.col("order")
-    )
-    return merge_into_current(incoming, data_dir, output_dir)
+    incoming = newest_crawled(Crawl.load(spark, data_dir, site=site))
+    return PostTable.started(spark, data_dir, output_dir).merge(incoming)
 
 
-def merge_into_current(incoming: DataFrame, data_dir: str, output_dir: str | None) -> DataFrame:
-    """Merge one row per post into the table of current posts, but bring no deleted post back."""
-    spark = incoming.sparkSession
-    removed = Table.of_job(spark, output_dir, "removed_posts")
-    if removed.current():
-        deletions = removed.read().groupBy(*POST_KEY).agg(F.max("deleted_at").alias("deleted_at"))
-        is_alive = F.col("deleted_at").isNull() | (F.col("crawled_at") > F.col("deleted_at"))
-        incoming = incoming.join(deletions, POST_KEY, "left").where(is_alive)
-    table, stored = _stored_posts(spark, data_dir, output_dir)
-    return table.replace(merge_posts(stored, incoming))
+def newest_crawled(crawl: Crawl) -> DataFrame:
+    """Each post that has an id, typed, as the runs saw it last."""
+    crawled = typed_posts(crawl.posts()).where(F.col("post_id").isNotNull())
+    order = F.struct("crawled_at", "run_id", *POSITION).alias("order")
+    return last_per_key(crawled.select(*POST_KEY, *POST_VALUES, order), POST_KEY, F.col("order"))
 
 
 def apply_deletions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -80,8 +72,8 @@ def apply_deletions(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Returns the verdict on every post.
     """
-    snapshots = read_table(spark, data_dir, "post_snapshots")
-    return _remove_deleted(snapshots, data_dir, output_dir)
+    snapshots, responses = (read_table(spark, data_dir, t) for t in ("post_snapshots", "responses"))
+    return PostTable.started(spark, data_dir, output_dir).remove_deleted(snapshots, responses)
 
 
 def publish_current_posts(
@@ -93,65 +85,14 @@ def publish_current_posts(
 ) -> DataFrame:
     """Bring the table of current posts up to date, and deliver its posts of a date range as CSV.
 
-    The runs' posts are merged first, so a new post can be found deleted too, and a post crawled
-    after its last 404 stays. Returns the records as read back from the files.
+    The runs' posts count as merged first, so a new post can be found deleted too, and a post
+    crawled after its last 404 stays. Returns the records as read back from the files.
     """
-    output_dir = output_dir or new_folder(spark, "delivery")
-    _remove_deleted(upsert_posts(spark, data_dir, output_dir), data_dir, output_dir)
+    output_dir, crawl = output_dir or new_folder(spark, "delivery"), Crawl.load(spark, data_dir)
+    PostTable.started(spark, data_dir, output_dir).merge(newest_crawled(crawl), crawl.responses)
     return common_csv_export(spark, data_dir, output_dir, start, end, maintained=True)
 
 
-def _remove_deleted(sightings: DataFrame, data_dir: str, output_dir: str | None) -> DataFrame:
-    spark = sightings.sparkSession
-    responses = read_table(spark, data_dir, "responses")
-    verdicts = stage(deletion_verdicts(sightings, responses), "verdicts")
-    removals = verdicts.where("deleted").select(*POST_KEY, "deleted_at")
-    table, stored = _stored_posts(spark, data_dir, output_dir)
-    Table.of_job(spark, output_dir, "removed_posts").append_unseen(removals, *removals.columns)
-    table.replace(stored.join(removals, POST_KEY, "left_anti"))
-    return verdicts
-
-
-def deletion_verdicts(snapshots: DataFrame, responses: DataFrame) -> DataFrame:
-    """For each known post, when it was last seen alive and the first 404 of its page after that.
-
-    A 404 on an article's JSON address proves nothing, as the build id in it may have gone stale.
-    """
-    kind, status = F.col("kind"), F.col("status")
-    evidence = (
-        responses.where(kind.isin(detail_kinds()) & F.col("item_id").isNotNull()).withColumns(
-            {"dataset": dataset_of_kind(kind), "post_id": F.col("item_id")}
-        )
-    )
-    signs_of_life = stack(
-        [
-            snapshots.select(*POST_KEY, "crawled_at"),
-            evidence.where(status == 200).select(*POST_KEY, "fetched_at"),
-        ]
-    )
-    alive = (
-        signs_of_life.groupBy(*POST_KEY)
-        .agg(F.max("crawled_at").alias("crawled_at"), F.max("fetched_at").alias("loaded_at"))
-        .where(F.col("crawled_at").isNotNull())
-        .select(*POST_KEY, F.greatest("crawled_at", "loaded_at").alias("last_alive_at"))
-    )
-    not_found = evidence.where((status == 404) & kind.isin(FALLBACK_KIND, *BOARD.detail_kinds))
-    since = lookup(not_found, alive, POST_KEY).where(F.col("fetched_at") > F.col("last_alive_at"))
-    deaths = since.groupBy(*POST_KEY).agg(F.min("fetched_at").alias("deleted_at"))
-    return alive.join(deaths, POST_KEY, "left").withColumn(
-        "deleted", F.col("deleted_at").isNotNull()
-    )
-
-
-def _stored_posts(
-    spark: SparkSession, data_dir: str, output_dir: str | None
-) -> tuple[Table, DataFrame]:
-    """The table of current posts and its rows; a new table starts with the latest snapshots."""
-    table = Table.of_job(spark, output_dir, "current_posts")
-    latest = current_posts(read_table(spark, data_dir, "post_snapshots"))
-    return table, table.read(latest.schema) if table.current() else table.replace(latest)
-
-
 def backfill_posts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One record per post from the whole capture, whatever the runs' windows and early stops."""
     responses, feeds = (read_table(spark, data_dir, name) for name in ("responses", "feeds"))
@@ -206,7 +147,7 @@ def common_csv_export(
     output folder. Each dataset gets a folder. Returns the records as read back from the files.
     """
     if maintained:
-        _, posts = _stored_posts(spark, data_dir, output_dir)
+        posts = PostTable.started(spark, data_dir, output_dir).read()
     else:
         posts = read_current_posts(
             spark, data_dir, "title", "author", "post_date", "url", "content"

@@ -36,5 +36,10 @@ def read_csv(
     spark: SparkSession, folder: str, columns: Sequence[str], split_by: Sequence[str] = ()
 ) -> DataFrame:
     """Read back what ``write_csv`` wrote, all as text and with '' for empty fields."""
-    schema = ", ".join(f"`{name}` string" for name in (*columns, *split_by))
-    return spark.read.schema(schema).options(**_DIALECT, multiLine=True).csv(folder).fillna("")
+    return csv_reader(spark, [*columns, *split_by]).csv(folder).fillna("")
+
+
+def csv_reader(spark: SparkSession, columns: Sequence[str]) -> DataFrameReader:
+    """A reader for this dialect that takes all columns as text, unchanged."""
+    schema = ", ".join(f"`{name}` string" for name in columns)
+    return spark.read.schema(schema).options(**_DIALECT, multiLine=True)

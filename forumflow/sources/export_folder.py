@@ -1,16 +1,15 @@
 """The folder that holds the runs' exports, and its manifest.
 
-    manifest/v00000001/         one row per run and dataset: outcome, counts and where the files are
-    batches/v00000001/rows/     the exported rows of a batch of runs, as Parquet by dataset
-    batches/v00000001/entries/  the batch's rows for the manifest
-    batches/v00000001/<dataset>/v00000001/site=.../run_id=.../export_name=.../part-*.csv
-
-A batch is saved before any of its CSV files are written, and each dataset's files are published by
-themselves, so a stopped job loses at most the step that it was in.
-
-An export counts as finished once the manifest lists it. Exporting a run again writes new files and
-points the manifest to them, so readers never see a half-written or mixed export. Stored paths are
-relative, so the folder can be moved.
+    csv/site=.../run_id=.../<name>.csv  each current export, as one file in a place that stays
+    retired/<job>/...                   the files that were replaced or withdrawn
+    manifest/v00000001/                 one row per run and dataset: outcome, counts, mark and path
+    batches/v00000001/rows/             the exported rows of a batch of runs, as Parquet
+    batches/v00000001/entries/          the batch's rows for the manifest
+
+A batch is saved, then its files are published, and then the manifest lists it, so a stopped job
+loses at most the step that it was in. A run's *mark* is the highest ``response_id`` that its export
+saw. It advances with the manifest, and hence only once the run's files are complete. Stored paths
+are relative, so the folder can be moved.
 """
 
 from __future__ import annotations
@@ -18,27 +17,22 @@ from __future__ import annotations
 import logging
 import posixpath
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from forumflow.datasets import RECORD_FIELDS, Dataset, exported
-from forumflow.functions.cases import switch
-from forumflow.functions.dates import iso_text, minute_stamp
+from forumflow.datasets import RECORD_FIELDS, Dataset
 from forumflow.functions.text import has_text
 from forumflow.operators.keyed import first_per_key, stack, total
 from forumflow.operators.runs import is_valid
-from forumflow.session import shuffle_width
-from forumflow.sources.csv_files import write_csv
-from forumflow.sources.storage import Table, Versions
+from forumflow.sources.export_files import export_lines, export_name, export_path
+from forumflow.sources.named_files import publish_files
+from forumflow.sources.storage import Table, Versions, no_rows
 
 log = logging.getLogger(__name__)
 
 EXPORT = ["run_id", "dataset"]
-
-# An export up to this size is one file. A larger one may be several, whose names sort in order.
-ROWS_PER_FILE = 100_000
+FOLDERS = ("site", "run_id")
 
 _ROW_TYPES = {
     "run_id": "bigint",
@@ -52,8 +46,7 @@ _ROW_TYPES = {
 _ROW_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _ROW_TYPES.items())
 _ENTRY_SCHEMA = """
     run_id bigint, dataset string, site string, outcome string, export_name string,
-    records bigint, with_content bigint, batch string"""
-_MANIFEST_SCHEMA = f"{_ENTRY_SCHEMA}, path string"
+    records bigint, with_content bigint, mark bigint, batch string, path string"""
 
 # Markers of a batch: the manifest lists it, and it was the last of a job that ran to its end.
 _LISTED, _LAST = "_LISTED", "_LAST"
@@ -64,6 +57,7 @@ class ExportFolder:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
+        self.root = root
         self._manifest = Table(spark, f"{root}/manifest")
         self._batches = Versions(spark, f"{root}/batches")
 
@@ -71,120 +65,98 @@ class ExportFolder:
         return self._manifest.current() is not None
 
     def manifest(self) -> DataFrame:
-        """One row per finished export; ``path`` is the folder of its CSV files, if it has rows."""
-        path = F.concat(F.lit(f"{self._batches.root}/"), "path")
-        return self._manifest.read(_MANIFEST_SCHEMA).withColumn("path", path)
+        """One row per export that is finished by now; ``path`` is its file, if it has rows."""
+        return self._entries().withColumn("path", F.concat(F.lit(f"{self.root}/"), "path"))
 
     def rows(self) -> DataFrame:
         """The rows of all exports that the manifest lists."""
         manifest = self.manifest()
         batches = [row.batch for row in manifest.select("batch").distinct().collect()]
         if not batches:
-            return self.spark.createDataFrame([], _ROW_SCHEMA)
+            return no_rows(self.spark, _ROW_SCHEMA)
         rows = stack(map(self._read_rows, batches))
-        return rows if len(batches) == 1 else rows.join(manifest, [*EXPORT, "batch"], "left_semi")
+        return rows.join(manifest, [*EXPORT, "batch"], "left_semi")
 
     def first_entries(self) -> DataFrame:
         """The counts and outcome that each export had when it was made for the first time."""
         entries = self.spark.read.schema(_ENTRY_SCHEMA).parquet(f"{self._batches.root}/*/entries")
         return first_per_key(entries, EXPORT, F.col("batch"))
 
-    def unfinished(self, runs: DataFrame, redo: bool = False) -> DataFrame:
-        """The runs not listed; with ``redo``, those not listed since a job last ran to its end."""
-        if not self.exists():
-            return runs
-        listed = self.manifest()
+    def outdated(self, runs: DataFrame, redo: bool = False) -> DataFrame:
+        """The runs that are not listed with their present ``mark``.
+
+        With ``redo``, only what was listed since a job last ran to its end counts.
+        """
+        listed = self._entries().select(F.col("run_id").alias("id"), "batch", "mark")
         if redo and (last := self._batches.current(_LAST)):
             listed = listed.where(F.col("batch") > posixpath.basename(last))
-        return runs.join(listed, "run_id", "left_anti")
+        is_current = (runs["run_id"] == listed["id"]) & runs["mark"].eqNullSafe(listed["mark"])
+        return runs.join(listed, is_current, "left_anti")
 
     def add(self, runs: DataFrame, rows: DataFrame, datasets: Sequence[Dataset]) -> None:
         """Save the rows of a batch of runs, and deliver them."""
         with self._batches.publish() as folder:
             batch = posixpath.basename(folder)
             labelled = rows.withColumn("batch", F.lit(batch)).select(*_ROW_TYPES)
-            labelled.write.partitionBy("dataset").parquet(f"{folder}/rows")
+            labelled.write.parquet(f"{folder}/rows")
             exports = _name_exports(runs, datasets)
             entries = _manifest_entries(exports, self._read_rows(batch), batch)
             entries.write.parquet(f"{folder}/entries")
         self.deliver(datasets)
 
     def deliver(self, datasets: Sequence[Dataset]) -> None:
-        """Write the files that the newest saved batch still lacks, and then list its exports."""
+        """Publish the files of the newest saved batch and list its exports, unless that is done.
+
+        An export that has lost its rows or changed its name loses its earlier file.
+        """
         folder = self._batches.current()
         if folder == self._batches.current(_LISTED):
             return
         entries = self.spark.read.schema(_ENTRY_SCHEMA).parquet(f"{folder}/entries")
         rows = self._read_rows(posixpath.basename(folder)).join(entries, EXPORT)
+        earlier = self._entries()
+        superseded = earlier.join(entries, "run_id", "left_semi")
+        publish_files(self.root, export_lines(rows, datasets), withdrawn=superseded)
 
-        def write(dataset: Dataset) -> tuple[str, str]:
-            files = Versions(self.spark, f"{folder}/{dataset.name}")
-            if not files.current():
-                with files.publish() as target:
-                    _write_files(rows.where(F.col("dataset") == dataset.name), target, dataset)
-            return dataset.name, files.current().removeprefix(f"{self._batches.root}/")
-
-        with ThreadPoolExecutor(len(datasets)) as pool:
-            root = switch(F.col("dataset"), dict(pool.map(write, datasets)))
-        path = F.format_string(
-            "%s/site=%s/run_id=%d/export_name=%s", root, _site_folder(), "run_id", "export_name"
-        )
-        self._list(entries.withColumn("path", F.when(F.col("outcome") == "written", path)))
-        self._batches.mark(folder, _LISTED)
-
-    def close(self) -> None:
-        """Note that a job has run to its end, so that the next one is no restart."""
-        self._batches.mark(self._batches.current(), _LAST)
-
-    def _list(self, entries: DataFrame) -> None:
         report = Observation()
         totals = [
             F.count("path").alias("exports"),
             total("records").alias("rows"),
             total("with_content").alias("filled"),
         ]
-        listed = entries.observe(report, *totals)
-        if self.exists():
-            earlier = self._manifest.read(_MANIFEST_SCHEMA)
-            listed = listed.unionByName(earlier.join(entries, EXPORT, "left_anti"))
-        self._manifest.replace(listed)
+        others = earlier.join(entries, "run_id", "left_anti")
+        self._manifest.replace(entries.observe(report, *totals).unionByName(others))
+        self._batches.mark(folder, _LISTED)
         log.info("%(exports)d exports: %(rows)d rows, %(filled)d with content", report.get)
 
-    def _read_rows(self, batch: str) -> DataFrame:
-        return self.spark.read.schema(_ROW_SCHEMA).parquet(f"{self._batches.root}/{batch}/rows")
+    def keep_only(self, runs: DataFrame) -> None:
+        """Withdraw the files and the entries of all other runs."""
+        listed = self._entries()
+        gone = listed.join(runs, "run_id", "left_anti")
+        if not gone.isEmpty():
+            no_lines = no_rows(self.spark, "path string, line_no bigint, line string")
+            publish_files(self.root, no_lines, withdrawn=gone)
+            self._manifest.replace(listed.join(runs, "run_id", "left_semi"))
 
+    def close(self) -> None:
+        """Note that a job has run to its end, so that the next one is no restart."""
+        self._batches.mark(self._batches.current(), _LAST)
 
-def export_name() -> Column:
-    """The name of the row's export: its dataset, the run's window or year, and the run's start."""
-    mode, start = F.col("mode"), F.col("start_date")
-    window = F.when(mode == "range", F.concat_ws("_to_", start, "end_date")).when(
-        mode == "year", F.year(start).cast("string")
-    )
-    return F.concat_ws("_", "dataset", window, minute_stamp("started_at"))
+    def _entries(self) -> DataFrame:
+        if not self.exists():
+            return no_rows(self.spark, _ENTRY_SCHEMA)
+        return self._manifest.read(_ENTRY_SCHEMA)
+
+    def _read_rows(self, batch: str) -> DataFrame:
+        return self.spark.read.schema(_ROW_SCHEMA).parquet(f"{self._batches.root}/{batch}/rows")
 
 
 def _name_exports(runs: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
     """One row per run and dataset of its crawler."""
     own = [F.when(F.col("crawler") == dataset.crawler, dataset.name) for dataset in datasets]
     return runs.withColumn("dataset", F.explode(F.array_compact(F.array(*own)))).select(
-        *EXPORT, "site", "mode", export_name().alias("export_name")
-    )
-
-
-def _site_folder() -> Column:
-    return F.regexp_replace("site", r"[^\w.-]|\A\z", "_")
-
-
-def _write_files(rows: DataFrame, folder: str, dataset: Dataset) -> None:
-    folders = ["site", "run_id", "export_name"]
-    chunk = F.floor((F.col("row_no") - 1) / ROWS_PER_FILE)
-    printed = rows.withColumns({"site": _site_folder(), "crawled_at": iso_text("crawled_at")})
-    ordered = (
-        printed.select(*folders, "row_no", *exported(dataset.csv_columns))
-        .repartitionByRange(shuffle_width(rows.sparkSession), "run_id", chunk)
-        .sortWithinPartitions(*folders, "row_no")
+        *EXPORT, "site", "mode", "mark", export_name().alias("export_name")
     )
-    write_csv(ordered, folder, dataset.csv_columns, folders)
 
 
 def _manifest_entries(exports: DataFrame, rows: DataFrame, batch: str) -> DataFrame:
@@ -192,15 +164,15 @@ def _manifest_entries(exports: DataFrame, rows: DataFrame, batch: str) -> DataFr
         F.count("*").alias("records"), F.count_if(has_text("content")).alias("with_content")
     )
     is_written = F.col("records").isNotNull()
-    return exports.join(counts, EXPORT, "left").select(
+    outcome = F.when(is_written, "written").when(is_valid(), "empty").otherwise("invalid")
+    entries = exports.join(counts, EXPORT, "left").select(
         *EXPORT,
         "site",
-        F.when(is_written, "written")
-        .when(is_valid(), "empty")
-        .otherwise("invalid")
-        .alias("outcome"),
+        outcome.alias("outcome"),
         F.when(is_written, F.col("export_name")).alias("export_name"),
         F.zeroifnull("records").alias("records"),
         F.zeroifnull("with_content").alias("with_content"),
+        "mark",
         F.lit(batch).alias("batch"),
     )
+    return entries.withColumn("path", export_path(*FOLDERS))

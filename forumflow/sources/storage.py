@@ -8,14 +8,17 @@ once its marker file exists. A job that stops midway therefore leaves the old ou
 from __future__ import annotations
 
 import logging
+import posixpath
 import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from urllib.parse import quote
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forumflow.session import STAGING_SETTINGS, using
@@ -113,6 +116,12 @@ class Versions:
         file_system, path = _hadoop_path(self.spark, f"{folder}/{marker}")
         file_system.createNewFile(path)
 
+    def marker_suffix(self, prefix: str) -> str | None:
+        """The rest of the name of the current version's marker that begins like this, if any."""
+        folder = self.current()
+        markers = self._glob(f"{posixpath.basename(folder)}/{prefix}*") if folder else []
+        return markers[0].getName().removeprefix(prefix) if markers else None
+
     def _glob(self, pattern: str) -> list:
         file_system, path = _hadoop_path(self.spark, f"{self.root}/{pattern}")
         return [status.getPath() for status in file_system.globStatus(path) or ()]
@@ -162,6 +171,42 @@ def save(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     return Table.of_job(rows.sparkSession, output_dir, name).replace(rows)
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that Spark knows to be empty, so it drops the joins and unions with it."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
+    return spark.range(1).select(nulls).limit(0)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new, hidden folder below another for the length of a block."""
+    folder = f"{parent}/_scratch_{uuid.uuid4().hex}"
+    file_system, path = _hadoop_path(spark, folder)
+    file_system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)
+
+
+def make_folder(spark: SparkSession, location: str) -> None:
+    file_system, path = _hadoop_path(spark, location)
+    file_system.mkdirs(path)
+
+
+def full_address(spark: SparkSession, location: str) -> str:
+    """A location as a URI that means the same on every machine."""
+    file_system, path = _hadoop_path(spark, location)
+    uri = file_system.makeQualified(path).toUri()
+    return f"{uri.getScheme()}://{uri.getRawAuthority() or ''}{quote(uri.getPath())}"
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = _hadoop_path(spark, location)
+    return file_system.exists(path)
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     file_system, path = _hadoop_path(spark, location)
     return file_system.isFile(path)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from forumflow.session import configure
-from forumflow.sources.storage import Versions, is_file
+from forumflow.sources.storage import Versions, exists, is_file
 
 SCHEMAS = {
     # One row per logged HTTP attempt. Rows that are equal in response_id are copies.
@@ -42,7 +42,11 @@ SCHEMAS = {
 }
 
 
-class SchemaError(ValueError):
+class InputError(ValueError):
+    """A job was given something that it cannot work with, and has written nothing."""
+
+
+class SchemaError(InputError):
     """An input table lacks a declared column, or holds it with another type."""
 
 
@@ -54,6 +58,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.schema(SCHEMAS[name]).parquet(_location(spark, data_dir, name))
 
 
+def read_delivered(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table's own files, even where a published table stands in for them; without any, that."""
+    location = f"{data_dir}/{name}.parquet"
+    if not exists(spark, location):
+        return read_table(spark, data_dir, name)
+    return spark.read.schema(SCHEMAS[name]).parquet(location)
+
+
 def read_stream(
     spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 64 * 2**30
 ) -> DataFrame:

@@ -8,10 +8,10 @@ import duckdb
 
 from forumflow.jobs import JOBS, plain_sql
 from forumflow.sources.tables import SCHEMAS
-from tests.model import archive, jobs, links
+from tests.model import archive, deliveries, jobs, links
 from tests.model.crawl import CrawlModel
 
-_FUNCTIONS = vars(archive) | vars(jobs) | vars(links)
+_FUNCTIONS = vars(archive) | vars(deliveries) | vars(jobs) | vars(links)
 
 EXACT_JOBS = [
     name

@@ -283,6 +283,15 @@ def category_coverage(m):
         yield category, len(rows), with_body, with_body / len(rows)
 
 
+def needless_details(m):
+    needed = set(map(by("run_id", "dataset", "post_id"), m.articles_export + m.board_export))
+    details = [row for row in m.responses.values() if row["kind"] in DETAIL_DATASET]
+    for (run_id, kind), rows in grouped(details, "run_id", "kind").items():
+        spare = [r for r in rows if (run_id, DETAIL_DATASET[kind], r["item_id"]) not in needed]
+        sizes = [sum(len((r["body"] or "").encode()) for r in part) for part in (rows, spare)]
+        yield run_id, kind, len(rows), sizes[0], len(spare), sizes[1]
+
+
 def article_tier_report(m):
     builds = {run_id: build for run_id, _, build in build_ids(m)}
     for (run_id,), rows in grouped(m.articles_export, "run_id").items():

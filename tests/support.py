@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import codecs
+import csv
+import io
+import re
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -34,7 +39,9 @@ def add_file(data_dir, table, rows):
     folder = Path(data_dir) / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     name = f"part-{len(list(folder.iterdir())):04d}.parquet"
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / name)
+    # A live stream must not see the file before it is complete.
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / f"_{name}")
+    (folder / f"_{name}").rename(folder / name)
 
 
 def write_tables(data_dir, **tables):
@@ -77,3 +84,23 @@ def assert_table(table, expected, tolerance):
 def files_in(folder):
     """Every file below a folder, with the time it was last written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def explained(frame, mode="simple"):
+    """What ``explain`` prints of the plan in force; that is the final one once it has run."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    plan = printed.getvalue()
+    return plan.split("== Initial Plan ==")[0] if mode == "simple" else plan
+
+
+def shuffled_columns(frame):
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", explained(frame, "formatted"))
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
+def read_csv_file(path):
+    """The header and the records of a file that starts with one byte order mark."""
+    assert Path(path).read_bytes().startswith(codecs.BOM_UTF8)
+    with Path(path).open(encoding="utf-8-sig", newline="") as file:
+        return list(csv.reader(file))

@@ -2,39 +2,21 @@
 
 from __future__ import annotations
 
-import csv
 import shutil
-from datetime import date, datetime
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from forumflow import cli
-from forumflow.datasets import DATASETS, QUESTIONS
+from forumflow.datasets import QUESTIONS
 from forumflow.plans import exports
 from forumflow.plans.posts import common_csv_export
-from forumflow.sources import export_folder
+from forumflow.sources import export_folder, named_files
 from forumflow.sources.export_folder import ExportFolder
-from tests.support import assert_rows, at, files_in, write_tables
-
-BYTE_ORDER_MARK = b"\xef\xbb\xbf"
-
-
-def read_export(folder):
-    """The header and records of the CSV files in a folder, in the order of their names."""
-    headers, records = set(), []
-    for path in sorted(Path(folder).glob("*.csv")):
-        assert path.read_bytes().startswith(BYTE_ORDER_MARK)
-        with path.open(encoding="utf-8-sig", newline="") as file:
-            header, *rows = csv.reader(file)
-        headers.add(",".join(header))
-        records += rows
-    (header,) = headers
-    return header, records
-
-
-def printed(value):
-    return f"{value:%Y-%m-%dT%H:%M:%S.%f}" if isinstance(value, datetime) else value or ""
+from tests.made_up import AWKWARD_TEXTS
+from tests.model.deliveries import csv_records
+from tests.support import assert_rows, at, files_in, read_csv_file, write_tables
 
 
 def assert_files_match(folder, expected_manifest):
@@ -44,10 +26,9 @@ def assert_files_match(folder, expected_manifest):
         if not entry["rows"]:
             assert path is None
             continue
-        (dataset,) = (dataset for dataset in DATASETS if dataset.name == entry["dataset"])
-        records = [[printed(row[name]) for name in dataset.csv_columns] for row in entry["rows"]]
-        assert path.endswith(f"/run_id={entry['run_id']}/export_name={entry['export_name']}")
-        assert read_export(path) == (dataset.csv_header, records)
+        assert path.endswith(f"/run_id={entry['run_id']}/{entry['export_name']}.csv")
+        assert read_csv_file(path) == csv_records(entry["dataset"], entry["rows"])
+    assert set(map(str, Path(folder.root).rglob("*.csv"))) == set(filter(None, paths.values()))
 
 
 def question_exports(model):
@@ -65,30 +46,30 @@ def test_the_command_line_writes_every_export_in_order(spark, capture, model, tm
     assert files_in(tmp_path) == before
 
 
-def test_a_rerun_replaces_exports_and_large_ones_span_files(spark, messy, tmp_path, monkeypatch):
+def test_an_export_written_in_many_parts_is_the_same_file(spark, messy, tmp_path, monkeypatch):
     exports.questions_export(spark, messy.data_dir, str(tmp_path))
-    monkeypatch.setattr(export_folder, "ROWS_PER_FILE", 2)
+    before = files_in(tmp_path)
+    monkeypatch.setattr(named_files, "LINES_PER_PART", 2)
     assert_rows(
         exports.questions_export(spark, messy.data_dir, str(tmp_path)), messy.questions_export
     )
 
     folder = ExportFolder(spark, f"{tmp_path}/questions_export")
     assert_files_match(folder, question_exports(messy))
-    paths = [Path(row.path) for row in folder.manifest().collect() if row.path]
-    assert all("v00000002" in path.parts for path in paths)
-    assert any(len(list(path.glob("*.csv"))) > 1 for path in paths)
+    assert {row.batch for row in folder.manifest().collect()} == {"v00000002"}
+    assert before.items() < files_in(tmp_path).items()
 
 
-def stop_while_writing(monkeypatch, place):
-    """Make a job stop once, just after it has written the files of a folder named like this."""
-    write_csv = export_folder.write_csv
+def stop_after_publishing(monkeypatch, batch):
+    """Make a job stop once, when the files of a batch are in place but not yet listed."""
+    published = []
 
-    def write_and_stop(rows, folder, *layout):
-        write_csv(rows, folder, *layout)
-        if folder.endswith(f"{place}/v00000001"):
+    def publish_and_stop(*arguments, **options):
+        published.append(named_files.publish_files(*arguments, **options))
+        if len(published) == batch:
             raise InterruptedError
 
-    monkeypatch.setattr(export_folder, "write_csv", write_and_stop)
+    monkeypatch.setattr(export_folder, "publish_files", publish_and_stop)
     return pytest.raises(InterruptedError)
 
 
@@ -96,7 +77,7 @@ def test_after_a_stop_finished_exports_stay_and_the_rest_are_redone(
     spark, messy, tmp_path, monkeypatch
 ):
     job = exports.ExportJob("questions", [QUESTIONS], runs_per_batch=9)
-    with stop_while_writing(monkeypatch, "v00000002/questions"):
+    with stop_after_publishing(monkeypatch, batch=2):
         job.run(spark, messy.data_dir, str(tmp_path), resume=False)
     finished = set(ExportFolder(spark, f"{tmp_path}/questions").manifest().collect())
     assert 0 < len(finished) < len(question_exports(messy))
@@ -111,7 +92,7 @@ def test_after_a_stop_finished_exports_stay_and_the_rest_are_redone(
 def test_a_restart_reuses_the_saved_rows_and_finished_files(
     spark, messy, tmp_path, monkeypatch, job
 ):
-    with stop_while_writing(monkeypatch, "board"):
+    with stop_after_publishing(monkeypatch, batch=1):
         job(spark, messy.data_dir, str(tmp_path))
     before = files_in(tmp_path)
 
@@ -119,8 +100,7 @@ def test_a_restart_reuses_the_saved_rows_and_finished_files(
     assert_rows(job(spark, messy.data_dir, str(tmp_path)), getattr(messy, job.__name__))
     after = files_in(tmp_path)
     assert before.items() < after.items()
-    written = {str(path) for path in after.keys() - before.keys() if path.suffix == ".csv"}
-    assert written and all("/board/v00000002/" in path for path in written)
+    assert not any(".csv" in path.name for path in after.keys() - before.keys())
 
 
 @pytest.mark.parametrize("job", [exports.board_resumed_export, exports.board_resumed_details])
@@ -151,22 +131,6 @@ def test_a_table_with_other_columns_stops_the_export_before_it_writes(spark, tmp
 
 
 def test_awkward_texts_survive_the_common_layout(spark, tmp_path):
-    texts = [
-        '"',
-        '""',
-        "a\rb",
-        "a\r\nb\n",
-        "\n",
-        " x\t",
-        "\\",
-        '\\"',
-        "#1",
-        ",",
-        "\ufeff",
-        "\x00a",
-        "null",
-        "",
-    ]
     post = {
         "site": "s",
         "dataset": "board",
@@ -177,13 +141,14 @@ def test_awkward_texts_survive_the_common_layout(spark, tmp_path):
         post
         | {"snapshot_id": n, "post_id": str(n)}
         | dict.fromkeys(("title", "url", "content"), text)
-        for n, text in enumerate(texts * 2)
+        for n, text in enumerate(AWKWARD_TEXTS * 2)
     ]
     data_dir = write_tables(tmp_path / "in", post_snapshots=snapshots)
-    records = [[text, "", "2026-01-31", text, text] for text in texts * 2]
+    records = [[text, "", "2026-01-31", text, text] for text in AWKWARD_TEXTS * 2]
     for version in ("v00000001", "v00000002"):
         found = common_csv_export(spark, data_dir, str(tmp_path))
         assert_rows(found, [("board", *record) for record in records])
         (folder,) = (tmp_path / "common_csv_export" / version).glob("dataset=*")
-        header, written = read_export(folder)
-        assert (header, sorted(written)) == ("title,author,date,url,content", sorted(records))
+        files = [read_csv_file(path) for path in folder.glob("*.csv")]
+        assert {",".join(header) for header, *_ in files} == {"title,author,date,url,content"}
+        assert sorted(record for _, *written in files for record in written) == sorted(records)

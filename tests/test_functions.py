@@ -68,8 +68,8 @@ def test_relative_dates_are_days_in_the_sites_time_zone(check):
 def test_instants_are_read_and_written_in_utc(check):
     cases = {
         "2026-01-05T23:19:52.0042": "2026-01-05T23:19:52.004200",
-        "2026-01-05 08:00+09:00": "2026-01-04T23:00:00.000000",
-        "2026-01-05": "2026-01-05T00:00:00.000000",
+        "2026-01-05 08:00+09:00": "2026-01-04T23:00:00",
+        "2026-01-05": "2026-01-05T00:00:00",
     }
     check(
         lambda given: dates.iso_text(dates.iso_instant(given)),

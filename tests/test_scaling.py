@@ -13,27 +13,20 @@ from forumflow.analytics.authors import profile_authors
 from forumflow.analytics.engagement import most_viewed
 from forumflow.datasets import ARTICLES, BOARD
 from forumflow.jobs import JOBS
-from forumflow.operators import ordered
+from forumflow.operators import keyed, ordered
 from forumflow.operators.crawl import Crawl
 from forumflow.operators.details import post_details
-from forumflow.operators.keyed import among, lookup, probably_among
+from forumflow.operators.keyed import among, id_filter, lookup
 from forumflow.operators.listings import ListingReader
 from forumflow.operators.posts import read_current_posts
 from forumflow.session import using
 from forumflow.sources.tables import read_table
+from tests.support import explained, shuffled_columns
 
 
 def final_plan(frame):
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-
-
-def shuffled_columns(frame):
-    described = frame._sc._jvm.PythonSQLUtils.explainString(
-        frame._jdf.queryExecution(), "formatted"
-    )
-    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", described)
-    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+    return explained(frame)
 
 
 def test_bodies_are_parsed_once_and_never_shuffled(spark, messy):
@@ -51,7 +44,8 @@ def test_bodies_are_parsed_once_and_never_shuffled(spark, messy):
 
 @pytest.mark.parametrize("name", ["article_records", "question_records", "resolve_responses"])
 def test_json_stays_in_the_jvm(spark, messy, name):
-    assert "Python" not in final_plan(JOBS[name](spark, messy.data_dir))
+    plan = final_plan(JOBS[name](spark, messy.data_dir))
+    assert not re.search("ArrowEval|BatchEval|InArrow|InPandas", plan)
 
 
 @pytest.mark.parametrize(
@@ -83,8 +77,21 @@ def test_a_crawl_without_details_does_not_scan_them(spark, messy):
 def test_rows_are_filtered_by_key_at_any_size(spark):
     rows, keys = spark.range(10_000), spark.range(0, 10_000, 10)
     assert among(rows, keys, 1_000).count() == among(rows, keys, 10**9).count() == 1_000
-    passed = {row.id for row in probably_among(rows, ["id"], keys).collect()}
-    assert set(range(0, 10_000, 10)) <= passed and len(passed) < 1_020
+
+
+@pytest.mark.parametrize(
+    ("limit", "pushed"), [(9, "In(id, [-3,20,7])"), (2, "GreaterThanOrEqual(id,-3), LessThanOr")]
+)
+def test_chosen_ids_reach_the_scan_as_a_list_or_a_range(
+    spark, tmp_path, monkeypatch, limit, pushed
+):
+    monkeypatch.setattr(keyed, "MAX_LISTED_IDS", limit)
+    spark.range(-50, 50).write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows")
+    chosen = id_filter(spark.range(-9, 30).where("id * 2 IN (-6, 14, 40)"), 3)(rows)
+    assert sorted(chosen.collect()) == [(-3,), (7,), (20,)]
+    assert pushed in explained(chosen, "formatted")
+    assert id_filter(spark.range(0), 3)(rows).isEmpty()
 
 
 def test_the_best_posts_are_chosen_before_the_shuffle(spark, messy):

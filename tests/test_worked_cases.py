@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 from datetime import date, timedelta
-from itertools import count
 from pathlib import Path
 
 import pytest
@@ -14,43 +13,9 @@ from forumflow import cli
 from forumflow.jobs import JOBS
 from forumflow.sources.export_folder import ExportFolder
 from forumflow.sources.storage import Table
+from tests.made_up import JANUARY, NOON, article_page, feed, later, response, run, snapshot
 from tests.support import add_file, assert_rows, at, files_in, write_tables
 
-NOON = at("2026-02-01T12:00")
-JANUARY = date(2026, 1, 1)
-_IDS = count(1000)
-
-
-def later(seconds):
-    return NOON + timedelta(seconds=seconds)
-
-
-def response(kind, seconds=0, **fields):
-    usual = {"response_id": next(_IDS), "run_id": 1, "site": "s", "url": "u", "attempt": 1}
-    return usual | {"kind": kind, "status": 200, "fetched_at": later(seconds)} | fields
-
-
-def snapshot(post_id, seconds=0, **fields):
-    usual = {"snapshot_id": next(_IDS), "site": "s", "dataset": "questions", "post_date": JANUARY}
-    return usual | {"post_id": post_id, "crawled_at": later(seconds)} | fields
-
-
-def run(crawler, **fields):
-    usual = {"run_id": 1, "site": "s", "feed_id": 1, "started_at": NOON, "fetch_detail": False}
-    window = {"start_text": "2026-01-01", "end_text": "2026-01-31"}
-    return usual | window | {"crawler": crawler} | fields
-
-
-def feed(dataset, first_page=1):
-    place = {"feed_id": 1, "site": "s", "code": "c", "feed_rank": 1, "list_url_template": "{page}"}
-    return place | {"dataset": dataset, "first_page": first_page, "streak_limit": 5}
-
-
-def article_page(page, *ids, total=1, **fields):
-    items = [{"id": n, "title": f"t{n}", "dateCreated": "2026-01-05"} for n in ids]
-    body = json.dumps({"totalPages": total, "content": items})
-    return response("article_list", feed_id=1, page=page, body=body, **fields)
-
 
 @pytest.fixture
 def job(spark, tmp_path):
@@ -163,10 +128,10 @@ def test_refreshing_one_run_leaves_the_others_untouched_and_shows_them_stale(spa
     late = [article_page(1, 11, run_id=n, seconds=seconds) for n, seconds in arrivals.items()]
     add_file(data_dir, "responses", late)
     cli.main(["refresh_exports", data_dir, output_dir, "--run-id", "1"])
-    (new_file,) = (path for path in files_in(output_dir).keys() - before if path.suffix == ".csv")
+    ((replaced, _),) = before.items() - files_in(output_dir).items()
     manifest = ExportFolder(spark, f"{output_dir}/export_all_runs").manifest()
-    assert Path(manifest.where("run_id = 1").first().path) == new_file.parent
-    assert before.items() < files_in(output_dir).items()
+    assert Path(manifest.where("run_id = 1").first().path) == replaced
+    assert len(replaced.read_text(encoding="utf-8").splitlines()) == 3
 
     again = JOBS["refresh_exports"](spark, data_dir, output_dir, run_id=1)
     expected = [(1, 2, 1, "refreshed"), (2, 1, 1, "stale"), (3, 1, 1, "current")]
