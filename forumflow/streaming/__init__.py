@@ -1,6 +1,10 @@
 """Jobs that follow the input tables as new files arrive.
 
 Each call processes the files that have arrived since the last call with the same ``output_dir``,
-and returns the output table. Captures can be logged days late, so no stream has a watermark and
-none drops a late row; the price is state that grows with the ids seen.
+and returns the output table. With ``every_seconds``, it goes on looking for new files that often
+until its query, which is named after its output folder, is stopped.
+
+Captures can be logged days late, so no stream has a watermark and none drops a late row. Those that
+only have to know what they have seen look it up in their own output, and keep no state. The others'
+state grows with the ids seen.
 """

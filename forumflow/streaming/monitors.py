@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from forumflow.datasets import listing_kinds
 from forumflow.operators import requests
 from forumflow.operators.bloom import single_bit
-from forumflow.operators.keyed import join_static
 from forumflow.operators.paging import RUN_FEED
 from forumflow.sources.storage import output_folder, release, stage_measured
 from forumflow.sources.tables import read_stream, read_table
@@ -25,20 +24,19 @@ _SHELVES, _RUNS_PER_STRETCH = 1024, 4096
 
 
 def stream_request_outcomes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every_seconds: int = 0
 ) -> DataFrame:
     """Keep each request's outcome up to date as its attempts arrive, in any order.
 
     A request shows 'exhausted' until an attempt that decides it has arrived.
     """
     outcomes = requests.outcome_log(read_stream(spark, data_dir, "responses"))
-    return upsert_stream(
-        outcomes, output_folder(spark, output_dir, "stream_request_outcomes"), requests.REQUEST
-    )
+    folder = output_folder(spark, output_dir, "stream_request_outcomes")
+    return upsert_stream(outcomes, folder, requests.REQUEST, every_seconds)
 
 
 def stream_error_rates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every_seconds: int = 0
 ) -> DataFrame:
     """Count each site's failures and throttling per five minutes, and flag the bad windows."""
     responses = read_stream(spark, data_dir, "responses").select(
@@ -63,45 +61,47 @@ def stream_error_rates(
         "throttled",
         alert.alias("alert"),
     )
-    return upsert_stream(
-        rates, output_folder(spark, output_dir, "stream_error_rates"), ["site", "window_start"]
-    )
+    folder = output_folder(spark, output_dir, "stream_error_rates")
+    return upsert_stream(rates, folder, ["site", "window_start"], every_seconds)
 
 
 def stream_feed_progress(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every_seconds: int = 0
 ) -> DataFrame:
     """Keep up to date the ``last_page`` up to which each run's feeds are complete and can resume.
 
     Loaded pages are remembered as bits, so repeats need no state and a late page fills its hole.
     """
     folder = output_folder(spark, output_dir, "stream_feed_progress")
-    marks = page_marks(
-        read_stream(spark, data_dir, "responses"), read_table(spark, data_dir, "feeds")
-    )
+    pages = requested_pages(read_stream(spark, data_dir, "responses"))
+    marks = page_marks(pages, read_table(spark, data_dir, "feeds"))
     bitmaps = MergedTable(spark, f"{folder}/bitmaps", marks.schema, merge_marks, ["shelf"])
     progress = UpsertTable(spark, f"{folder}/table", feed_progress(marks).schema, RUN_FEED)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        changes, seen = stage_measured(merge_marks(batch), "marks", shelves=F.collect_set("shelf"))
+        new = page_marks(batch, read_table(batch.sparkSession, data_dir, "feeds"))
+        changes, seen = stage_measured(merge_marks(new), "marks", shelves=F.collect_set("shelf"))
         bitmaps.add(changes, batch_id)
         stored = bitmaps.read().where(F.col("shelf").isin(list(seen["shelves"])))
         touched = stored.join(changes.select(RUN_FEED).distinct(), RUN_FEED, "left_semi")
         progress.add(feed_progress(touched), batch_id)
         release(changes)
 
-    for_each_batch(marks, folder, apply)
+    for_each_batch(pages, folder, apply, every_seconds)
     return progress.read()
 
 
-def page_marks(responses: DataFrame, feeds: DataFrame) -> DataFrame:
-    """Each listing response as one 64-page ``word`` of its feed, with its bit set if it loaded."""
-    listings = responses.where(F.col("kind").isin(listing_kinds())).select(
-        *RUN_FEED, "page", requests.has_loaded().alias("done")
-    )
+def requested_pages(responses: DataFrame) -> DataFrame:
+    """The page of each listing response, and whether that is ``done`` with it."""
+    listings = responses.where(F.col("kind").isin(listing_kinds()))
+    return listings.select(*RUN_FEED, "page", requests.has_loaded().alias("done"))
+
+
+def page_marks(pages: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Each requested page as one 64-page ``word`` of its feed, with its bit set if it loaded."""
     offset, done = F.col("page").cast("bigint") - F.col("first_page"), F.col("done")
     return (
-        join_static(listings, feeds.select("feed_id", "first_page"), "feed_id")
+        pages.join(feeds.select("feed_id", "first_page"), "feed_id")
         .where(offset >= 0)
         .select(
             *RUN_FEED,

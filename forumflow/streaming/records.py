@@ -5,18 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumflow.datasets import BOARD, exported, field_of
+from forumflow.datasets import BOARD, exported, field_of, listing_kinds
 from forumflow.operators.details import DETAIL_FIELDS, loaded_details, merge_detail
-from forumflow.operators.keyed import join_static
 from forumflow.operators.listings import ListingReader, with_codes
+from forumflow.operators.requests import distinct_responses, loaded
 from forumflow.operators.runs import WINDOW, is_valid, is_wanted, with_windows
 from forumflow.sources.storage import output_folder
 from forumflow.sources.tables import read_stream, read_table
-from forumflow.streaming.sinks import append_stream
+from forumflow.streaming.sinks import FirstSeenTable, append_stream, for_each_batch
 
 # A detail page belongs to a listing row if it was fetched at most this much later.
 DETAIL_DELAY_MICROS = 3_600_000_000
 
+# Responses are numbered on arrival, so a batch falls into one or two stretches of so many ids.
+_RESPONSES_PER_STRETCH = 2**24
+
+_RECORD_KEY = ("response_id", "pos")
+_RECORD_SCHEMA = """response_id bigint, pos int, run_id bigint, dataset string,
+    post_id string, title string, date_text string, crawled_at timestamp"""
+
 _ENRICHED_COLUMNS = (
     "document_srl", "title", "category", "date",
     "views", "assent", "dissent", "comments", "tags", "content_text",
@@ -24,31 +31,35 @@ _ENRICHED_COLUMNS = (
 
 
 def stream_listing_records(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every_seconds: int = 0
 ) -> DataFrame:
     """Append the records of arriving listings, of all datasets, that lie in their run's window.
 
     Retry budgets and early stops need a whole run and do not apply. A response counts once, however
-    often it is delivered.
+    often it is delivered. Each batch reads the runs and feeds anew, so a live stream picks up a run
+    that was entered after it started, as long as that precedes the run's responses.
     """
     reader = ListingReader(fields=["post_id", "title", "date_text"])
-    pages = reader.loaded_pages(read_stream(spark, data_dir, "responses"))
-    windows = with_windows(read_table(spark, data_dir, "crawl_runs")).where(is_valid())
-    coded = with_codes(pages, read_table(spark, data_dir, "feeds"))
-    placed = join_static(coded, windows.select("run_id", *WINDOW), "run_id")
-    records = (
-        reader.records(placed)
-        .where(is_wanted(F.col("date_text")))
-        .select(
-            "response_id",
-            "pos",
-            "run_id",
-            "dataset",
-            *reader.fields,
-            F.col("fetched_at").alias("crawled_at"),
-        )
-    )
-    return append_stream(records, output_folder(spark, output_dir, "stream_listing_records"))
+    pages = reader.parse(loaded(read_stream(spark, data_dir, "responses"), listing_kinds()))
+    folder = output_folder(spark, output_dir, "stream_listing_records")
+    table = listing_records(spark, folder)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        runs, feeds = (read_table(batch.sparkSession, data_dir, t) for t in ("crawl_runs", "feeds"))
+        windows = with_windows(runs).where(is_valid()).select("run_id", *WINDOW)
+        placed = with_codes(distinct_responses(batch), feeds).join(windows, "run_id")
+        records = reader.records(placed).where(is_wanted(F.col("date_text")))
+        about, crawled_at = [*_RECORD_KEY, "run_id", "dataset"], F.col("fetched_at")
+        table.add(records.select(*about, *reader.fields, crawled_at.alias("crawled_at")), batch_id)
+
+    for_each_batch(pages, folder, append, every_seconds)
+    return table.read()
+
+
+def listing_records(spark: SparkSession, folder: str) -> FirstSeenTable:
+    """The table in the folder of ``stream_listing_records``, which can be read while it runs."""
+    stretch = F.floor(F.col("response_id") / _RESPONSES_PER_STRETCH)
+    return FirstSeenTable(spark, f"{folder}/table", _RECORD_SCHEMA, _RECORD_KEY, stretch)
 
 
 def stream_board_enrichment(

@@ -6,29 +6,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumflow.functions.text import has_text
-from forumflow.operators.keyed import salt
+from forumflow.operators.keyed import first_per_key
 from forumflow.operators.posts import POST_KEY, POST_VALUES, recency
 from forumflow.sources.storage import output_folder
 from forumflow.sources.tables import read_stream
-from forumflow.streaming.sinks import MergedTable, append_stream, for_each_batch
+from forumflow.streaming.sinks import FirstSeenTable, MergedTable, for_each_batch
+
+_ANNOUNCED = """site string, dataset string, post_id string,
+    snapshot_id bigint, title string, crawled_at timestamp"""
 
 
 def stream_new_posts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every_seconds: int = 0
 ) -> DataFrame:
-    """Announce each post exactly once, with a sighting from the first batch that holds it."""
+    """Announce each post exactly once, with its earliest sighting in its first batch."""
     sightings = read_stream(spark, data_dir, "post_snapshots").select(
         *POST_KEY, "snapshot_id", "title", "crawled_at"
     )
-    # A stream drops repeats only after the shuffle, so a much-seen post is first thinned in parts.
-    salted = sightings.withColumn("salt", salt())
-    thinned = salted.dropDuplicates([*POST_KEY, "salt"]).drop("salt")
     folder = output_folder(spark, output_dir, "stream_new_posts")
-    return append_stream(thinned.dropDuplicates(POST_KEY), folder)
+    posts = announced_posts(spark, folder)
+
+    def announce(batch: DataFrame, batch_id: int) -> None:
+        firsts = first_per_key(batch, POST_KEY, recency())
+        posts.add(firsts.hint("rebalance", "site"), batch_id)
+
+    for_each_batch(sightings, folder, announce, every_seconds)
+    return posts.read()
+
+
+def announced_posts(spark: SparkSession, folder: str) -> FirstSeenTable:
+    """The table in the folder of ``stream_new_posts``, which can be read while the stream runs."""
+    return FirstSeenTable(spark, f"{folder}/table", _ANNOUNCED, POST_KEY, F.xxhash64("site"))
 
 
 def stream_upsert_posts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every_seconds: int = 0
 ) -> DataFrame:
     """Keep a table of current posts up to date, never losing text to a failed fetch.
 
@@ -40,7 +52,10 @@ def stream_upsert_posts(
     )
     posts = MergedTable(spark, f"{folder}/table", sightings.schema, merge_sightings)
     for_each_batch(
-        sightings, folder, lambda batch, batch_id: posts.add(merge_sightings(batch), batch_id)
+        sightings,
+        folder,
+        lambda batch, batch_id: posts.add(merge_sightings(batch), batch_id),
+        every_seconds,
     )
     return posts.read().select(*POST_KEY, *POST_VALUES, "snapshot_id")
 

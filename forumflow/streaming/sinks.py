@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from forumflow.operators.keyed import last_per_key
+from forumflow.operators.keyed import among, last_per_key
 from forumflow.session import STATE_SETTINGS, unset_among, using
-from forumflow.sources.storage import Table
+from forumflow.sources.storage import Table, no_rows, release, stage_measured
 
 BATCHES_PER_COMPACTION = 50
+SHELVES = 1024
 
 
 class MergedTable:
@@ -69,29 +70,88 @@ class UpsertTable(MergedTable):
         return super().read().select(self._columns)
 
 
+class FirstSeenTable:
+    """An append-only table that takes each key once, and is itself the memory of the keys seen.
+
+    A stream into it needs no state store, and a key that comes years late is still known. A batch
+    that is replayed, even after half of it was written, adds only what is missing. The rows lie on
+    a bounded number of shelves, and a batch reads the keys of only the shelves that it touches.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, schema: str, keys: Sequence[str], shelf: Column
+    ):
+        self._table = Table(spark, root)
+        self._schema = f"{schema}, shelf bigint"
+        self._keys = list(keys)
+        self._shelf = F.pmod(shelf, F.lit(SHELVES))
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Append those of some rows with distinct keys whose keys are new."""
+        rows = rows.withColumn("shelf", self._shelf)
+        if self._table.current() is None:
+            self._table.replace(rows, ["shelf"])
+            return
+        arrived, seen = stage_measured(
+            rows, "arrivals", count=F.count("*"), shelves=F.collect_set("shelf")
+        )
+        nearby = self._stored().where(F.col("shelf").isin(list(seen["shelves"])))
+        known = among(nearby.select(self._keys), arrived.select(self._keys), seen["count"])
+        self._table.append(arrived.join(known, self._keys, "left_anti"), ["shelf"])
+        release(arrived)
+        # The small files are merged after twice as many batches each time, which keeps that cheap.
+        if batch_id >= BATCHES_PER_COMPACTION and batch_id.bit_count() == 1:
+            self._table.replace(self._stored().hint("rebalance", "shelf"), ["shelf"])
+
+    def read(self) -> DataFrame:
+        return self._stored().drop("shelf")
+
+    def _stored(self) -> DataFrame:
+        if self._table.current() is None:
+            return no_rows(self._table.spark, self._schema)
+        return self._table.read(self._schema)
+
+
 def append_stream(rows: DataFrame, folder: str) -> DataFrame:
     """Append a stream's rows to a table exactly once, and return the table."""
     writer = rows.writeStream.format("parquet").option("path", f"{folder}/table")
-    _run_to_end(rows.sparkSession, writer, folder)
+    _run(rows.sparkSession, writer, folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/table")
 
 
-def upsert_stream(aggregates: DataFrame, folder: str, keys: Sequence[str]) -> DataFrame:
+def upsert_stream(
+    aggregates: DataFrame, folder: str, keys: Sequence[str], every_seconds: int = 0
+) -> DataFrame:
     """Keep a table equal to a streaming aggregation after every batch, and return the table."""
     table = UpsertTable(aggregates.sparkSession, f"{folder}/table", aggregates.schema, keys)
-    for_each_batch(aggregates, folder, table.add)
+    for_each_batch(aggregates, folder, table.add, every_seconds)
     return table.read()
 
 
-def for_each_batch(rows: DataFrame, folder: str, apply: Callable[[DataFrame, int], None]) -> None:
+def for_each_batch(
+    rows: DataFrame, folder: str, apply: Callable[[DataFrame, int], None], every_seconds: int = 0
+) -> None:
     """Hand the new or changed rows of every batch to a function, at least once."""
     writer = rows.writeStream.outputMode("update").foreachBatch(apply)
-    _run_to_end(rows.sparkSession, writer, folder)
+    _run(rows.sparkSession, writer, folder, every_seconds)
 
 
-def _run_to_end(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
-    writer = writer.option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True)
+def _run(
+    spark: SparkSession, writer: DataStreamWriter, folder: str, every_seconds: int = 0
+) -> None:
+    """Run a stream over what has arrived or, with ``every_seconds``, until it is stopped.
+
+    Both ways share their saved progress, so a stream that has caught up can go live, and back.
+    """
+    writer = writer.queryName(folder).option("checkpointLocation", f"{folder}/progress")
+    if every_seconds:
+        writer = writer.trigger(processingTime=f"{every_seconds} seconds")
+    else:
+        writer = writer.trigger(availableNow=True)
     # A stream keeps the settings that it was started with.
     with using(spark, unset_among(spark, STATE_SETTINGS)):
         query = writer.start()
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

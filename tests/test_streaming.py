@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -9,7 +13,9 @@ from forumflow.jobs import JOBS
 from forumflow.operators import keyed
 from forumflow.streaming import sinks
 from forumflow.streaming.monitors import stream_feed_progress
-from forumflow.streaming.sightings import stream_new_posts
+from forumflow.streaming.records import listing_records, stream_listing_records
+from forumflow.streaming.sightings import announced_posts, stream_new_posts
+from tests.made_up import article_page, feed, run, snapshot
 from tests.model import expected_results
 from tests.model.crawl import by
 from tests.support import add_file, assert_rows, rows_of, write_tables
@@ -45,24 +51,27 @@ def test_restarts_and_late_rows_do_not_change_the_result(
         assert_rows(result, expected)
 
 
-@pytest.mark.parametrize("name", ["stream_error_rates", "stream_upsert_posts"])
+@pytest.mark.parametrize(
+    "name", ["stream_error_rates", "stream_upsert_posts", "stream_listing_records"]
+)
 def test_a_batch_that_is_written_but_not_confirmed_counts_once(
     spark, messy, tmp_path, monkeypatch, name
 ):
-    add = sinks.MergedTable.add
+    sink = sinks.FirstSeenTable if name == "stream_listing_records" else sinks.MergedTable
+    add = sink.add
 
     def add_and_stop(table, changes, batch_id):
         add(table, changes, batch_id)
         raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(sinks.MergedTable, "add", add_and_stop)
+        patch.setattr(sink, "add", add_and_stop)
         JOBS[name](spark, messy.data_dir, str(tmp_path))
     for expected in expected_results(name, messy):
         assert_rows(JOBS[name](spark, messy.data_dir, str(tmp_path)), expected)
 
 
-@pytest.mark.parametrize("name", ["stream_listing_records", "stream_feed_progress"])
+@pytest.mark.parametrize("name", ["stream_board_enrichment"])
 def test_static_tables_too_large_to_broadcast_are_joined_in_parts(spark, messy, monkeypatch, name):
     monkeypatch.setattr(keyed, "MAX_BROADCAST_ROWS", 0)
     for expected in expected_results(name, messy):
@@ -93,3 +102,62 @@ def test_a_late_page_fills_its_hole(spark, data_dir, tmp_path):
     for pages, progress in arrivals:
         add_file(data_dir, "responses", [page | {"page": number} for number in pages])
         assert_rows(stream_feed_progress(spark, data_dir, str(tmp_path)), [(1, 1, *progress)])
+
+
+@contextmanager
+def running(spark, stream, data_dir, output_dir):
+    """Keep a stream live for a block, which gets a function to wait until a test comes true."""
+    with ThreadPoolExecutor(1) as pool:
+        result = pool.submit(stream, spark, data_dir, str(output_dir), every_seconds=1)
+
+        def queries():
+            return [query for query in spark.streams.active if str(output_dir) in query.name]
+
+        def wait_until(test):
+            deadline = time.monotonic() + 120
+            while not test():
+                assert time.monotonic() < deadline and not result.done(), result.exception(0)
+                time.sleep(0.2)
+
+        try:
+            yield wait_until
+            wait_until(lambda: not any(query.status["isDataAvailable"] for query in queries()))
+        finally:
+            for query in queries():
+                query.stop()
+        result.result()
+
+
+def test_a_live_stream_follows_new_files_and_new_runs(spark, tmp_path):
+    first, other_run = article_page(0, 10), article_page(0, 20, run_id=2)
+    data_dir = write_tables(
+        tmp_path / "in", responses=[first], crawl_runs=[run("articles")], feeds=[feed("articles")]
+    )
+    table = listing_records(spark, f"{tmp_path}/stream_listing_records")
+
+    def titles():
+        return sorted(row.title for row in table.read().collect())
+
+    with running(spark, stream_listing_records, data_dir, tmp_path) as wait_until:
+        wait_until(lambda: titles() == ["t10"])
+        add_file(data_dir, "crawl_runs", [run("articles", run_id=2)])
+        add_file(data_dir, "responses", [first, other_run, article_page(1) | {"body": "{"}])
+        wait_until(lambda: titles() == ["t10", "t20"])
+
+    add_file(data_dir, "responses", [other_run, article_page(1, 11)])
+    stream_listing_records(spark, data_dir, str(tmp_path))
+    assert titles() == ["t10", "t11", "t20"]
+
+
+def test_seen_posts_need_no_state_and_a_late_one_is_announced_once(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", post_snapshots=[snapshot("1", title="first")])
+    table, years_ago = announced_posts(spark, f"{tmp_path}/stream_new_posts"), -(10**8)
+    late = [snapshot(post_id, years_ago, title="late") for post_id in "122"]
+    with running(spark, stream_new_posts, data_dir, tmp_path) as wait_until:
+        wait_until(lambda: table.read().count() == 1)
+        add_file(data_dir, "post_snapshots", [*late, snapshot("1", site="other")])
+        wait_until(lambda: table.read().count() > 2)
+
+    expected = [("s", "1", "first"), ("s", "2", "late"), ("other", "1", None)]
+    assert_rows(table.read().select("site", "post_id", "title"), expected)
+    assert not (tmp_path / "stream_new_posts/progress/state").exists()
