@@ -34,8 +34,6 @@ STAGING_SETTINGS = {
 # For sessions that this library starts; these cannot be changed later.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Recording the call site of every expression dominates the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One export compiles more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

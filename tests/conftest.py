@@ -20,6 +20,7 @@ def pytest_addoption(parser):
         default="sf0.01,messy1",
         help="the inputs to check every job on: folders in TEST_DATA_DIR, or messy<seed>",
     )
+    parser.addini("spark_settings", "further settings of the session, as name=value", "linelist")
 
 
 def pytest_generate_tests(metafunc):
@@ -29,14 +30,16 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark(pytestconfig, tmp_path_factory):
     """A session whose time zone is not UTC, to show that no result depends on it."""
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Seoul",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
+        **dict(setting.split("=", 1) for setting in pytestconfig.getini("spark_settings")),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
