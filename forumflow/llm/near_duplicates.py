@@ -8,7 +8,6 @@ reduces to one row per linked text. A group of near copies of any size thus spre
 from __future__ import annotations
 
 import hashlib
-import logging
 from itertools import pairwise
 
 import numpy as np
@@ -17,16 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumflow.llm.arrays import rows_to_lists
-from forumflow.llm.shingles import DIGIT_BITS, PATH_LEVELS, Forest, jaccard_matrix, shingle_hashes
+from forumflow.llm.shingles import Forest, jaccard_matrix, shingle_hashes
 from forumflow.llm.tables import identified_texts, one_per_id
 from forumflow.llm.texts import Columns, TextBuffer, is_space, map_texts
+from forumflow.operators.bloom import MAX_BROADCAST_KEYS, probably_among
 from forumflow.operators.graph import connected_components
 from forumflow.operators.keyed import first_per_key, lookup, stack
 from forumflow.session import shuffle_width
 from forumflow.sources.storage import release, stage, stage_measured
 
-log = logging.getLogger(__name__)
-
 # A text weighs its bytes, but at least this much, which bounds the number of texts in a block.
 _LEAST_WEIGHT = 2048
 
@@ -42,10 +40,9 @@ def find_near_duplicates(
 ) -> DataFrame:
     """Link the rows of ``docs`` (``doc_id``, ``text``) that are at least ``threshold`` similar.
 
-    The search first verifies the texts whose whole paths match. It then shortens the matched
-    prefix until even a link as weak as the weakest one found so far would be found with
-    ``target_recall``. A corpus that holds only close copies is thus spared the short prefixes,
-    which bring most false candidates. Every link is verified exactly.
+    The matched prefixes are shortened until a pair right at the threshold is found with
+    ``target_recall``; closer pairs are found more surely still. Whether two texts are candidates
+    does not depend on any other text. Every link is verified exactly.
 
     Returns per document ``doc_id``, ``class_id`` (the least id that links lead to), ``class_size``
     and ``n_links``, the number of other documents linked to it, copies included. Words are compared
@@ -62,26 +59,17 @@ def find_near_duplicates(
     release(placed)
 
     leaves = stage(_leaves_of_shared_tries(distinct), "leaves")
-    homes = stage(_home_blocks(leaves, block_bytes), "homes")
-    tiles = stage(_tiles(leaves.join(homes, "doc_id"), forest), "tiles")
+    homes, seen = stage_measured(_home_blocks(leaves, block_bytes), "homes", texts=F.count("*"))
+    tiles = stage(_tiles(leaves.join(homes, "doc_id")), "tiles")
     candidates = homes.join(distinct.select("doc_id", "copies"), "doc_id")
-    blocks = stage(one_per_id(identified_texts(docs)).join(candidates, "doc_id"), "blocks")
-
-    found, searched, depth, weakest = [], forest.height + 1, forest.height, []
-    while depth < searched:
-        due = tiles.where(F.col("depth").between(depth, searched - 1))
-        links, seen = stage_measured(
-            _verify(due, blocks, threshold, width), "links", weakest=F.min("weakest")
-        )
-        found.append(links)
-        weakest += filter(None, [seen["weakest"]])
-        searched = depth
-        while forest.recall(min(weakest, default=threshold), depth) < target_recall:
-            depth -= 1
-    log.info("matched prefixes of %d of %d hashes", depth, forest.height)
-
-    classes = stage(_classes(members, distinct, stack(found)), "classes")
-    release(members, distinct, leaves, homes, tiles, blocks, *found)
+    texts = identified_texts(docs)
+    if seen["texts"] <= MAX_BROADCAST_KEYS:
+        texts = probably_among(texts, homes.select("doc_id"), seen["texts"])
+    blocks = stage(one_per_id(texts).join(candidates, "doc_id"), "blocks")
+
+    links = stage(_verify(tiles, blocks, threshold, width), "links")
+    classes = stage(_classes(members, distinct, links), "classes")
+    release(members, distinct, leaves, homes, tiles, blocks, links)
     return classes
 
 
@@ -129,21 +117,14 @@ def _home_blocks(leaves: DataFrame, block_bytes: int) -> DataFrame:
     return lookup(chosen, loads, ["trie"]).select("doc_id", F.xxhash64("trie", part).alias("block"))
 
 
-def _tiles(leaves: DataFrame, forest: Forest) -> DataFrame:
-    """The blocks ``left`` and ``right`` that meet in a trie, and their longest common prefix."""
+def _tiles(leaves: DataFrame) -> DataFrame:
+    """The blocks ``left`` and ``right`` of which two texts match in a trie down to its depth."""
     tries = leaves.groupBy("root", "block").agg(F.sort_array(F.collect_list("path")))
     meetings = tries.toDF("root", "left", "left_paths").join(
         tries.toDF("root", "right", "right_paths"), "root"
     )
-    closest = (
-        meetings.where(F.col("left") <= F.col("right"))
-        .groupBy("left", "right")
-        .agg(F.min(_closest_paths()).alias("difference"))
-        .where(F.col("difference").isNotNull())
-    )
-    matched = [F.col("difference") < 2 ** (DIGIT_BITS * level) for level in range(PATH_LEVELS)]
-    depth = forest.root_depth + sum(level.cast("int") for level in matched)
-    return closest.select("left", "right", depth.alias("depth"))
+    matches = meetings.where((F.col("left") <= F.col("right")) & (_closest_paths() == 0))
+    return matches.select("left", "right").distinct()
 
 
 def _closest_paths() -> Column:
@@ -174,8 +155,7 @@ def _verify(tiles: DataFrame, blocks: DataFrame, threshold: float, width: int) -
         tile = tile.sort_by("doc_id")
         ids, copies, block = (tile[name].to_numpy() for name in ("doc_id", "copies", "block"))
         left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("left", "right"))
-        similarity = jaccard_matrix(tile["text"], left, right, width)
-        is_link = similarity >= threshold
+        is_link = jaccard_matrix(tile["text"], left, right, width) >= threshold
         if left[0] == right[0]:
             is_link = np.triu(is_link, 1)
         rows, columns = np.nonzero(is_link)
@@ -187,7 +167,6 @@ def _verify(tiles: DataFrame, blocks: DataFrame, threshold: float, width: int) -
                 "doc_id": ids[linked],
                 "links": links[linked],
                 "leader": ids[_leaders(len(ids), ends, partners)[linked]],
-                "weakest": np.full(len(linked), similarity[is_link].min(initial=1)),
             }
         )
 
@@ -197,7 +176,7 @@ def _verify(tiles: DataFrame, blocks: DataFrame, threshold: float, width: int) -
         .join(blocks, "block")
         .repartition(shuffle_width(tiles.sparkSession), "left", "right")
         .groupBy("left", "right")
-        .applyInArrow(verify_tile, "doc_id long, links long, leader long, weakest double")
+        .applyInArrow(verify_tile, "doc_id long, links long, leader long")
     )
 
 

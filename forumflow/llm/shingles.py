@@ -5,6 +5,7 @@ A text's shingles are its runs of ``width`` words. A shorter text has one shingl
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,8 +15,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from forumflow.llm.arrays import GOLDEN, mix, offsets_of, owners_of, ranges, tally, to_binary
 from forumflow.llm.texts import TextBuffer, Words, is_space
 
-# Below its root, a trie has so many levels, and keeps so many bits of the MinHash of each.
-PATH_LEVELS = 3
+# The prefixes start with so many hashes. Below its root, a trie keeps so many bits of each hash.
+TREE_HEIGHT = 16
 DIGIT_BITS = 10
 
 # The incidence matrix of texts by shingles is multiplied in slices of so many cells.
@@ -26,35 +27,41 @@ _SLICE_CELLS = 2**22
 class Forest:
     """Trees in each of which a text's path is a sequence of MinHashes (Bawa et al., 2005).
 
-    Two texts share a prefix of ``d`` hashes with the probability ``similarity ** d``. No search
-    shortens a prefix beyond ``root_depth``, so a tree falls apart into one trie per such prefix.
+    Two texts share a prefix of ``d`` hashes with the probability ``similarity ** d``. They are
+    candidates if they match in some tree to its entry in ``depths``. A tree thus falls apart into
+    one trie for each prefix of ``root_depth`` hashes.
     """
 
-    trees: int
-    root_depth: int
+    depths: tuple[int, ...]
     seed: int = 0
 
     @classmethod
     def reaching(cls, similarity: float, recall: float, trees: int, seed: int = 0) -> Forest:
-        """The forest with the longest roots that finds pairs this similar with that recall."""
-        for depth in range(16, 0, -1):
-            forest = cls(trees, depth, seed)
-            if forest.recall(similarity, depth) >= recall:
-                return forest
-        raise ValueError(f"{trees} trees cannot reach a recall of {recall} at {similarity}.")
+        """Shorten the longest prefix, a hash at a time, until such pairs have that recall."""
+        forest = cls((TREE_HEIGHT,) * trees, seed)
+        while forest.recall(similarity) < recall:
+            longest, *others = forest.depths
+            if longest == 1:
+                raise ValueError(f"{trees} trees cannot reach a recall of {recall}.")
+            forest = cls((*others, longest - 1), seed)
+        return forest
 
     @property
-    def height(self) -> int:
-        return self.root_depth + PATH_LEVELS
+    def trees(self) -> int:
+        return len(self.depths)
 
-    def recall(self, similarity: float, depth: int) -> float:
-        """The chance that two texts share a prefix of this length in some tree."""
-        return 1 - (1 - similarity**depth) ** self.trees
+    @property
+    def root_depth(self) -> int:
+        return min(self.depths)
+
+    def recall(self, similarity: float) -> float:
+        """The chance that two texts are candidates."""
+        return 1 - math.prod(1 - similarity**depth for depth in self.depths)
 
     def place(self, shingles: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each text and tree, the root of the text's trie and its path below that root."""
         multipliers = np.random.default_rng(self.seed).integers(
-            2**32, size=(self.height, self.trees), dtype=np.uint32
+            2**32, size=(max(self.depths), self.trees), dtype=np.uint32
         )
         minima = np.empty((*multipliers.shape, len(offsets) - 1), np.uint64)
         permuted = np.empty_like(shingles)
@@ -62,11 +69,12 @@ class Forest:
             np.multiply(shingles, multiplier, out=permuted)
             minima[index] = np.minimum.reduceat(permuted, offsets[:-1])
 
-        roots, paths = np.arange(self.trees, dtype=np.uint64)[:, None], np.uint64(0)
+        roots, paths = np.arange(self.trees, dtype=np.uint64)[:, None], np.zeros_like(minima[0])
         for level in minima[: self.root_depth]:
             roots = mix(roots * GOLDEN + level)
-        for level in minima[self.root_depth :]:
-            paths = (paths << DIGIT_BITS) | (mix(level) >> (64 - DIGIT_BITS))
+        for depth, level in enumerate(minima[self.root_depth :], self.root_depth):
+            is_matched = depth < np.array(self.depths)[:, None]
+            paths = (paths << DIGIT_BITS) | (mix(level) >> (64 - DIGIT_BITS)) * is_matched
         return roots.T.astype(np.int64), paths.T.astype(np.int32)
 
 
