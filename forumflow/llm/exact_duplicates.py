@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumflow.llm.tables import WHITE_SPACE, whole_text
+from forumflow.operators.keyed import SALTS, stack
 from forumflow.sources.storage import release, stage, stage_measured
 
 
@@ -81,21 +82,24 @@ def find_exact_duplicates(
     """
     key = without_white_space(whole_text()) if key is None else F.coalesce(key, F.lit(""))
     docs = docs.where(F.col("doc_id").isNotNull())
-    entries = stage(_entries(docs, key, hash_bits).drop("key"), "entries")
-    hashes = stage(entries.groupBy("key_hash").count(), "hashes")
+    hashed = stage(_entries(docs, key, hash_bits).drop("key"), "entries")
+    hashes = stage(hashed.groupBy("key_hash").count(), "hashes")
 
     # A key that is alone with its hash is never compared, so its bytes need not be stored.
-    shared = entries.join(hashes.where(F.col("count") > 1), "key_hash", "left_semi")
+    shared = hashed.join(hashes.where(F.col("count") > 1), "key_hash", "left_semi")
     contested = stage(shared.select("doc_id"), "contested")
     compared = stage(_entries(docs.join(contested, "doc_id", "left_semi"), key, hash_bits), "keys")
-    alone = entries.join(contested, "doc_id", "left_anti")
-    entries = compared.unionByName(alone, allowMissingColumns=True)
+    alone = hashed.join(contested, "doc_id", "left_anti")
+    entries = stack([compared, alone])
 
-    index = build_index(entries, grow_directory(hashes, bucket_capacity, hash_bits))
-    release(hashes)
+    crowded = hashes.where(F.col("count") > bucket_capacity).select("key_hash")
+    claims = stack([fold_crowds(_claims(compared), crowded), _claims(alone)])
+    index = build_index(claims, grow_directory(hashes, bucket_capacity, hash_bits))
     kept = (F.col("doc_id") == F.col("keep_id")).alias("kept")
     found = index.probe(entries).select("doc_id", "keep_id", "group_size", kept, "text_sha256")
-    return stage(found.distinct(), "duplicates")
+    duplicates = stage(found.distinct(), "duplicates")
+    release(hashed, hashes, contested, compared, index.chains)
+    return duplicates
 
 
 def grow_directory(hashes: DataFrame, bucket_capacity: int, hash_bits: int) -> Directory:
@@ -123,21 +127,42 @@ def grow_directory(hashes: DataFrame, bucket_capacity: int, hash_bits: int) -> D
         directory = directory.doubled(overfull)
 
 
-def build_index(entries: DataFrame, directory: Directory) -> HashIndex:
-    """Write the chains. Each task owns a range of buckets, and writes them to a file of its own.
+def fold_crowds(claims: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Shrink the claims of the ``crowded`` hashes to a few per key, so that no owner is swamped."""
+    crowds = claims.join(crowded, "key_hash", "left_semi")
+    folded = crowds.groupBy("key_hash", "key", F.pmod("holder.doc_id", SALTS).alias("salt")).agg(
+        F.min("holder").alias("holder"), F.sum("rows").alias("rows")
+    )
+    return claims.join(crowded, "key_hash", "left_anti").unionByName(folded.drop("salt"))
+
 
-    Equal keys are folded where they are read, so an owner never receives a group's copies.
+def build_index(claims: DataFrame, directory: Directory) -> HashIndex:
+    """Route the claims through the directory to tasks that each own a range of buckets.
+
+    An owner orders the claims of a hash by their bytes, begins a new link of its chain wherever
+    those differ, and gives each link to its best holder. It writes its chains to a file of its own.
     """
-    best = F.min(F.struct((-F.col("code_points")).alias("shortness"), "doc_id"))
-    links = entries.groupBy("key_hash", "key").agg(
-        best["doc_id"].alias("keep_id"), F.count("*").alias("group_size")
-    )
-    owned = directory.locate(links).repartitionByRange("bucket")
+    owned = directory.locate(claims).repartitionByRange("bucket")
     chain = Window.partitionBy("bucket", "key_hash").orderBy("key")
-    chains = owned.withColumn("link", F.row_number().over(chain))
+    chains = (
+        owned.withColumn("link", F.dense_rank().over(chain))
+        .groupBy("bucket", "key_hash", "link")
+        .agg(
+            F.first("key").alias("key"),
+            F.min("holder")["doc_id"].alias("keep_id"),
+            F.sum("rows").alias("group_size"),
+        )
+    )
     return HashIndex(directory, stage(chains, "chains"))
 
 
+def _claims(entries: DataFrame) -> DataFrame:
+    """Each entry's claim to its key, on behalf of so many ``rows``; the least ``holder`` wins."""
+    holder = F.struct((-F.col("code_points")).alias("shortness"), "doc_id")
+    claims = entries.withColumns({"holder": holder, "rows": F.lit(1).cast("long")})
+    return claims.drop("doc_id", "code_points", "text_sha256")
+
+
 def _entries(docs: DataFrame, key: Column, hash_bits: int) -> DataFrame:
     keyed = docs.select(
         "doc_id", F.length(whole_text()).alias("code_points"), key.cast("binary").alias("key")
