@@ -90,8 +90,11 @@ def prominence(shares: np.ndarray) -> np.ndarray:
     return np.tanh(100 * shares)
 
 
-def telling_terms(sample: DataFrame, most: int) -> np.ndarray:
-    """Of all terms in the sample's texts, those whose prominence best tells a high ``target``."""
+def telling_terms(sample: DataFrame, significance: float) -> np.ndarray:
+    """Every term that several of the sample's texts have, and whose prominence tells a high target.
+
+    Its correlation with ``target`` must lie so many standard deviations above that of chance.
+    """
 
     def count(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in chunks:
@@ -100,18 +103,19 @@ def telling_terms(sample: DataFrame, most: int) -> np.ndarray:
             weights = np.ceil(_UNITS * prominence(counts / words_per_text[rows])).astype(np.int64)
             firsts = np.flatnonzero(changes(terms))
             products = (weights * weights, weights * chunk["excess"].to_numpy()[rows])
-            yield [terms[firsts], *(np.add.reduceat(values, firsts) for values in products)]
+            sums = [np.add.reduceat(values, firsts) for values in products]
+            yield [terms[firsts], np.diff(firsts, append=len(terms)), *sums]
 
-    excess = F.round(_UNITS * (F.col("target") - (sample.agg(F.avg("target")).first()[0] or 0)))
+    mean, spread = sample.agg(F.avg("target"), F.stddev_pop("target")).fillna(0).first()
+    excess = F.round(_UNITS * (F.col("target") - mean))
     rows = sample.select("text", excess.cast("long").alias("excess"))
-    best = (
-        map_chunks(rows, count, "term long, square long, product long", CHUNK_BYTES)
+    correlation = F.sum("product") / F.sqrt(F.sum("square") + _UNITS**2) / _UNITS
+    telling = (
+        map_chunks(rows, count, "term long, texts long, square long, product long", CHUNK_BYTES)
         .groupBy("term")
-        .agg((F.sum("product") / F.sqrt(F.sum("square") + _UNITS**2)).alias("correlation"))
-        .where(F.col("correlation") > 0)
-        .orderBy(F.desc("correlation"), "term")
+        .agg(((F.sum("texts") > 1) & (correlation > significance * spread)).alias("tells"))
     )
-    return best.limit(most).toArrow()["term"].to_numpy()
+    return telling.where("tells").select("term").toArrow()["term"].to_numpy()
 
 
 def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

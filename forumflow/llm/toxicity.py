@@ -117,20 +117,21 @@ def fit_toxicity_model(
     word_lists: Mapping[str, str] = WORD_LISTS,
     patterns: Mapping[str, str] = PATTERNS,
     sample: SampleBound = SampleBound(rows=20_000, text_bytes=2**26),
-    max_terms: int = 4096,
+    significance: float = 2.0,
 ) -> ToxicityModel:
     """Learn from ``docs`` (``doc_id``, ``text``) and any ``labels`` (``doc_id``, ``label`` 0 or 1).
 
     All documents vote, and the label model is fitted to all votes. The lexicons are mined from a
     bounded ``sample`` of the labelled documents, and the classifier is fitted on such a sample of
-    all documents; each picks its terms among the ``max_terms`` most telling ones. Without labels
-    only the ``word_lists`` and ``patterns`` vote. Null labels count as unknown.
+    all documents; each may use every term that tells toxicity with this ``significance``, in
+    standard deviations. Without labels only the ``word_lists`` and ``patterns`` vote. Null labels
+    count as unknown.
     """
     if len(word_lists) + len(patterns) + len(MINED_RULES) > MAX_VOTERS:
         raise ValueError(f"At most {MAX_VOTERS - len(MINED_RULES)} lists and patterns can vote.")
     listed = {name: word_terms(words.split()) for name, words in word_lists.items()}
     known = binary_targets(labels)
-    voters = _recruit(sample.draw(docs, known), listed, patterns, max_terms, sample.seed)
+    voters = _recruit(sample.draw(docs, known), listed, patterns, significance, sample.seed)
 
     texts = docs.select("doc_id", "text")
     ballots = stage(map_texts(texts, voters.vote, "votes long", CHUNK_BYTES), "votes")
@@ -138,21 +139,27 @@ def fit_toxicity_model(
     log.info("voters' accuracies: %s", dict(zip(voters.names, label_model.accuracies.round(3))))
 
     taught = sample.draw(docs, ballots.join(F.broadcast(posteriors), "votes").drop("votes"))
-    vocabulary = Vocabulary(np.concatenate([telling_terms(taught, max_terms), *listed.values()]))
+    vocabulary = _vocabulary(taught, significance, listed)
     groups = [np.isin(vocabulary.terms, terms) for terms in listed.values()]
     weights, bias = _fit_classifier(*vocabulary.gather(taught), groups, len(vocabulary.terms))
     return ToxicityModel(voters.names, label_model, vocabulary, weights, bias)
 
 
+def _vocabulary(
+    sample: DataFrame, significance: float, listed: Mapping[str, np.ndarray]
+) -> Vocabulary:
+    return Vocabulary(np.concatenate([telling_terms(sample, significance), *listed.values()]))
+
+
 def _recruit(
     labelled: DataFrame,
     listed: Mapping[str, np.ndarray],
     patterns: Mapping[str, str],
-    max_terms: int,
+    significance: float,
     seed: int,
 ) -> Voters:
     """The given voters, and a lexicon per rule mined from its own part of the labelled sample."""
-    vocabulary = Vocabulary(np.concatenate([telling_terms(labelled, max_terms), *listed.values()]))
+    vocabulary = _vocabulary(labelled, significance, listed)
     lexicons = {name: Lexicon(np.isin(vocabulary.terms, terms)) for name, terms in listed.items()}
     found, targets = vocabulary.gather(labelled)
     random = np.random.default_rng(seed)

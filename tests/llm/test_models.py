@@ -17,6 +17,7 @@ from forumflow.llm.language import fit_language_model
 from forumflow.llm.personal_data import fit_personal_data_model
 from forumflow.llm.personal_patterns import KINDS, pattern_spans
 from forumflow.llm.tables import read_corpus_table
+from forumflow.llm.terms import telling_terms, word_terms
 from forumflow.llm.toxicity import fit_toxicity_model
 from forumflow.llm.training import SampleBound
 from tests.llm import brute_force
@@ -130,6 +131,14 @@ def test_the_classifier_learns_from_word_lists_alone(spark, documents):
     assert scores[0] < 0.1 and min(scores[1], scores[2]) >= 0.7
 
 
+def test_every_telling_term_is_kept_however_many_there_are(spark):
+    # The terms are made up: 6,000 words, each of which two of the marked texts have.
+    words = [f"{number:04d}" for number in range(6_000)]
+    marked = [(" ".join(words[first : first + 10]), 1.0) for first in range(0, 6_000, 10)]
+    sample = spark.createDataFrame([*marked * 2, *[("plain", 0.0)] * 9_000], ["text", "target"])
+    assert np.isin(word_terms([*words, "plain"]), telling_terms(sample, 2.0)).sum() == len(words)
+
+
 def test_languages_of_held_out_documents(spark, corpus_dir, table):
     truth = {row["doc_id"]: row["lang"] for row in table("documents")}
     rows = rows_of(queries.document_languages(spark, corpus_dir))
