@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -38,53 +39,80 @@ class Transform:
             is_sorted = splits.all()
         return cls(spaced[suffixes - 1], blocks[offsets_of(lengths + 1)[:-1]], lengths)
 
-    def locate(self) -> tuple[np.ndarray, np.ndarray]:
-        """The position and the first byte of each row, by walking all strings from their heads.
-
-        Equal bytes come in the same order in the last column as in the first, which leads from
-        each row to that of the next shorter suffix.
-        """
+    def symbols(self) -> np.ndarray:
+        """Each row's preceding byte plus 1, and 0 for the heads, which have none."""
         symbols = self.preceding.astype(np.uint16) + 1
         symbols[self.heads] = 0
-        following = np.argsort(symbols, kind="stable")
+        return symbols
+
+    @cached_property
+    def shorter_rows(self) -> np.ndarray:
+        """For each row, that of the next shorter suffix; for a terminator's, that of some head.
+
+        Equal bytes come in the same order in the last column as in the first.
+        """
+        return np.argsort(self.symbols(), kind="stable")
+
+    def positions(self) -> np.ndarray:
+        """The position of each row, by walking all strings from their heads."""
+        following = self.shorter_rows
         walk = np.empty((self.lengths.max() + 1, len(self.heads)), np.int64)
         walk[0] = self.heads
         for step in range(1, len(walk)):
             walk[step] = following[walk[step - 1]]
-        positions = np.empty(len(symbols), np.int64)
-        positions[walk.T[np.arange(len(walk)) <= self.lengths[:, None]]] = np.arange(len(symbols))
-        return positions, self.preceding[following]
+        return _inverse(walk.T[np.arange(len(walk)) <= self.lengths[:, None]])
+
 
+@dataclass(frozen=True)
+class Repeats:
+    """The merged ``rows`` that share a whole prefix with another, in ``intervals`` of equal ones.
+
+    Rows are counted through all shards, and ``intervals`` holds where each begins in ``rows``. For
+    every row, ``common`` is the depth of the last pass after which it still agreed with another.
+    """
+
+    rows: np.ndarray
+    intervals: np.ndarray
+    common: np.ndarray
 
-def merge(shards: Sequence[Transform], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Interleave the shards' rows until they are in order by their first ``depth`` bytes.
 
-    This refines an interleave as Holt and McMillan (2014) do: rows that agree so far form a block,
-    and a pass splits the blocks by what follows, while each shard's rows keep their order. Since
-    the blocks of one pass serve as the symbols of the next, the depth multiplies with every pass.
+def merge(shards: Sequence[Transform], depth: int) -> Repeats:
+    """Refine the interleave of the shards' rows until their first ``depth`` bytes are in order.
 
-    Returns the position of each merged row, counting through all shards, and the prefix that it has
-    in common with the row before. As in Egidi and Manzini (2017), that is read from the last pass
-    which left both in one block: it is a lower bound, and it is ``depth`` if they share that much.
+    As in Holt and McMillan (2014), a pass deals the interleaved rows out by their symbol of the
+    transform, and steps from each to the row that is longer by that symbol. What was in order so
+    far is then in order by one more symbol. No text is rebuilt, and no two suffixes are compared.
+
+    Rows that agree so far form a block. As in Egidi and Manzini (2017), the pass that leaves a row
+    alone in its block gives its common prefix, and later passes skip it. The blocks that the rows
+    have stepped to also serve as the symbols of a wider transform, so the depth can double.
     """
-    located = [shard.locate() for shard in shards]
     starts = offsets_of([len(shard.preceding) for shard in shards])
-    rows = np.concatenate([positions + start for (positions, _), start in zip(located, starts)])
-    spaced = np.empty(len(rows), np.uint8)
-    spaced[rows] = np.concatenate([first_bytes for _, first_bytes in located])
-    blocks = _first_symbols(spaced, np.concatenate([shard.lengths for shard in shards]))
-
-    common, reached = np.zeros(len(rows), np.int32), 1
-    while True:
-        keys, reached = _longer_prefixes(blocks, reached, depth)
-        keys = keys[rows]
-        # The keys of each shard already ascend, and numpy's stable sort only merges such runs.
-        interleave = np.argsort(keys, kind="stable")
-        merged, splits = rows[interleave], changes(keys[interleave])
-        common[~splits] = reached
-        if reached == depth:
-            return merged, common
-        blocks[merged] = np.cumsum(splits) - 1
+    longer = np.concatenate([_inverse(s.shorter_rows) + at for s, at in zip(shards, starts)])
+    transforms = {1: (np.concatenate([shard.symbols() for shard in shards]), longer)}
+
+    rows = origins = np.arange(starts[-1])
+    blocks, common, reached = np.ones(len(rows), np.uint8), np.zeros(len(rows), np.int32), 0
+    while reached < depth:
+        width = max(width for width in transforms if reached + width <= depth)
+        symbols, longer = transforms[width]
+        dealt, blocks = _deal(symbols[rows], blocks)
+        rows, origins, reached = longer[rows[dealt]], origins[dealt], reached + width
+        common[rows] = reached
+        symbols, longer = np.zeros(len(common), blocks.dtype), np.zeros_like(longer)
+        symbols[origins], longer[origins] = blocks, rows
+        transforms[reached] = symbols, longer
+    return Repeats(rows, np.flatnonzero(changes(blocks)), common)
+
+
+def _deal(symbols: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Deal rows out by symbol. Returns those that still share a block, and its number from 1."""
+    # For symbols of up to 16 bits, this counts and places them without any comparison.
+    order = np.argsort(symbols, kind="stable")[len(symbols) - np.count_nonzero(symbols) :]
+    splits = changes(symbols[order]) | changes(blocks[order])
+    shared = np.flatnonzero(~(splits & np.append(splits[1:], True)))
+    numbers = np.cumsum(splits[shared])
+    return order[shared], numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
 
 
 def later_occurrences(shards: Sequence[Transform], depth: int, age: np.ndarray) -> np.ndarray:
@@ -92,14 +120,20 @@ def later_occurrences(shards: Sequence[Transform], depth: int, age: np.ndarray)
 
     All occurrences of such a string form one interval of merged rows.
     """
-    merged, common = merge(shards, depth)
-    ages, intervals = age[merged], np.flatnonzero(common < depth)
-    earliest = np.repeat(np.minimum.reduceat(ages, intervals), np.diff(intervals, append=len(ages)))
-    is_later = np.empty(len(merged), bool)
-    is_later[merged] = ages > earliest
+    repeats, starts = merge(shards, depth), offsets_of([len(shard.preceding) for shard in shards])
+    positions = np.concatenate([s.positions() + at for s, at in zip(shards, starts)])[repeats.rows]
+    ages, sizes = age[positions], np.diff(repeats.intervals, append=len(positions))
+    is_later = np.zeros(len(age), bool)
+    is_later[positions] = ages > np.repeat(np.minimum.reduceat(ages, repeats.intervals), sizes)
     return is_later
 
 
+def _inverse(permutation: np.ndarray) -> np.ndarray:
+    inverse = np.empty_like(permutation)
+    inverse[permutation] = np.arange(len(permutation))
+    return inverse
+
+
 def _first_symbols(spaced: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Number the terminators from 0, and the bytes after them."""
     symbols = spaced.astype(np.int64) + len(lengths)

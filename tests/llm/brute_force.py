@@ -14,6 +14,14 @@ def words_of(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def exact_duplicates(docs):
+    """Rows of id, the id that stays, the size of the group and whether this one stays."""
+    groups = defaultdict(list)
+    for doc_id, text in sorted(docs, key=lambda doc: (-len(doc[1] or ""), doc[0])):
+        groups["".join(words_of(text))].append(doc_id)
+    return [(key, ids[0], len(ids), key == ids[0]) for ids in groups.values() for key in ids]
+
+
 def near_duplicates(docs, threshold=0.8, width=5):
     """Rows of id, class, size of the class and number of links."""
     sets, holders = {}, defaultdict(list)

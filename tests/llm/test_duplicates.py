@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,14 @@ def test_bytes_decide_between_keys_whose_hashes_collide(documents, odd_texts):
     assert_rows(found.drop("text_sha256"), expected)
 
 
+def test_owners_settle_crowded_and_small_groups_as_brute_force_does(documents):
+    draw = random.Random(0)
+    texts = ["".join(draw.choices("ab \n", k=draw.randint(0, 9))) for _ in range(600)]
+    rows = list(enumerate([*texts, *["the same"] * 300]))
+    found = find_exact_duplicates(documents(rows), bucket_capacity=16, hash_bits=6)
+    assert_rows(found.drop("text_sha256"), brute_force.exact_duplicates(rows))
+
+
 def test_only_overfull_buckets_split_when_the_directory_doubles(spark):
     hashes = spark.createDataFrame([(value,) for value in (0, 1, 2, 3, 9)], "key_hash long")
     directory = grow_directory(hashes, bucket_capacity=2, hash_bits=4)
@@ -72,15 +81,30 @@ def test_links_are_exact_across_blocks_chains_and_odd_rows(documents, odd_texts)
     assert_rows(found, brute_force.near_duplicates(rows))
 
 
+def test_a_close_pair_elsewhere_costs_no_link_at_the_threshold(documents):
+    pair = [" ".join(f"p17w{number}" for number in range(size)) for size in (84, 104)]
+    close = " ".join(f"c{number}" for number in range(500))
+    rows = list(enumerate([*pair, close, f"{close} x"]))
+    expected = [(0, 0, 2, 1), (1, 0, 2, 1), (2, 2, 2, 1), (3, 2, 2, 1)]
+    assert_rows(find_near_duplicates(documents(rows)), expected)
+
+
+@pytest.mark.parametrize(("similarity", "recall"), [(0.8, 0.9999), (0.8, 0.9), (0.5, 0.99)])
+def test_prefixes_are_shortened_just_until_the_target_recall(similarity, recall):
+    forest = Forest.reaching(similarity, recall, trees=40)
+    one_step_before = Forest((*forest.depths[:-1], forest.depths[-1] + 1))
+    assert one_step_before.recall(similarity) < recall <= forest.recall(similarity)
+
+
 def test_texts_share_a_prefix_as_often_as_their_similarity_says():
     texts = [
         " ".join(f"p{pair}w{n}" for n in range(size)) for pair in range(300) for size in (84, 104)
     ]
     buffer, forest = TextBuffer(pa.array(texts)), Forest.reaching(0.8, 0.9999, trees=40)
-    roots, _ = forest.place(*shingle_hashes(buffer, buffer.words(), 5))
+    roots, paths = forest.place(*shingle_hashes(buffer, buffer.words(), 5))
     shared = roots[::2] == roots[1::2]
     assert shared.mean() == pytest.approx(0.8**forest.root_depth, abs=0.015)
-    assert shared.any(axis=1).all()
+    assert (shared & (paths[::2] == paths[1::2])).any(axis=1).all()
 
 
 def test_span_removal_agrees_with_brute_force(spark, corpus_dir, corpus):
@@ -133,11 +157,16 @@ def test_megabytes_of_one_letter_take_linear_time(documents):
 )
 def test_merged_transforms_are_in_order_and_know_their_common_prefixes(shards, depth):
     transforms = [burrows_wheeler.Transform.of(*from_binary(pa.array(shard))) for shard in shards]
-    merged, common = burrows_wheeler.merge(transforms, depth)
-    suffixes = [
-        text[start:] for shard in shards for text in shard for start in range(len(text) + 1)
+    repeats = burrows_wheeler.merge(transforms, depth)
+    prefixes = [
+        prefix
+        for shard in shards
+        for prefix in sorted(text[at:][:depth] for text in shard for at in range(len(text) + 1))
     ]
-    prefixes = [suffixes[position][:depth] for position in merged]
-    assert prefixes == sorted(suffix[:depth] for suffix in suffixes)
-    repeats = [len(own) == depth and own == last for last, own in zip(["", *prefixes], prefixes)]
-    assert np.array_equal(common == depth, repeats)
+    repeated = sorted(own for own in prefixes if len(own) == depth and prefixes.count(own) > 1)
+    assert [prefixes[row] for row in repeats.rows] == repeated
+    assert list(repeats.intervals) == sorted(set(map(repeated.index, repeated)))
+    holders = Counter(own[:end] for own in prefixes for end in range(1, len(own) + 1))
+    shared = [sum(holders[own[: end + 1]] > 1 for end in range(len(own))) for own in prefixes]
+    assert all(found <= true <= 2 * found for found, true in zip(repeats.common, shared))
+    assert np.array_equal(repeats.common == depth, np.equal(shared, depth))
