@@ -1,5 +1,13 @@
-from forumflow.cli import main
+"""The command line: ``forumflow-corpus JOB DATA_DIR OUTPUT_DIR [options]``."""
+
+from forumflow import cli
 from forumflow.jobs import jobs_of
 from forumflow.llm import queries
 
-main(jobs=jobs_of(queries))
+
+def main() -> None:
+    cli.main(jobs=jobs_of(queries))
+
+
+if __name__ == "__main__":
+    main()
