@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from forumflow.datasets import BOARD, dataset_of_kind, detail_kinds
 from forumflow.functions.text import non_empty, to_count
 from forumflow.operators.details import FALLBACK_KIND
-from forumflow.operators.keyed import last_per_key, lookup, stack
+from forumflow.operators.keyed import last_per_key, lookup
 from forumflow.operators.runs import post_date
 from forumflow.sources.tables import SCHEMAS, read_table
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Set
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumflow.operators.keyed import stack
@@ -19,7 +19,7 @@ from forumflow.operators.posts import (
     read_current_posts,
 )
 from forumflow.sources.site_table import SiteTable, site_shard
-from forumflow.sources.storage import Table, no_rows, output_folder, release, stage_measured
+from forumflow.sources.storage import Table, no_rows, output_folder, release, stage, stage_measured
 
 
 @dataclass(frozen=True)
@@ -30,9 +30,8 @@ class _Staged:
     shards: Set[int]
 
     @classmethod
-    def of(cls, rows: DataFrame, name: str, matters: Column | None = None) -> _Staged:
-        shard = site_shard() if matters is None else F.when(matters, site_shard())
-        staged, seen = stage_measured(rows, name, shards=F.collect_set(shard))
+    def of(cls, rows: DataFrame, name: str) -> _Staged:
+        staged, seen = stage_measured(rows, name, shards=F.collect_set(site_shard()))
         return cls(staged, set(seen["shards"]))
 
 
@@ -65,10 +64,10 @@ class PostTable:
         A removed post comes back only if it was crawled after its deletion. If responses are given
         as ``evidence``, the same write removes the posts that they show deleted after the merge.
         """
-        changes, verdicts = self._changes(incoming), None
+        changes, removals = self._changes(incoming), self._nothing()
         if evidence is not None:
-            verdicts = self._judge(changes.rows, evidence)
-        self._write(changes, verdicts)
+            removals = self._log_removals(self._verdicts(changes.rows, evidence))
+        self._write(changes, removals)
         actions = changes.rows.select(*POST_KEY, "action")
         return self.read().join(actions, POST_KEY, "left").fillna("kept", ["action"])
 
@@ -77,9 +76,10 @@ class PostTable:
 
         Returns the verdict on each of the stored and the sighted posts.
         """
-        verdicts = self._judge(sightings, evidence)
-        self._write(_Staged(no_rows(self._table.spark, POST_SCHEMA), set()), verdicts)
-        return verdicts.rows
+        verdicts = stage(self._verdicts(sightings, evidence), "verdicts")
+        of_stored = verdicts.join(self.read(), POST_KEY, "left_semi")
+        self._write(self._nothing(), self._log_removals(of_stored))
+        return verdicts
 
     def _changes(self, incoming: DataFrame) -> _Staged:
         """The incoming posts that are new or later than the stored ones, with their ``action``."""
@@ -100,21 +100,21 @@ class PostTable:
         release(offered.rows)
         return changes
 
-    def _judge(self, sightings: DataFrame, evidence: DataFrame) -> _Staged:
+    def _verdicts(self, sightings: DataFrame, evidence: DataFrame) -> DataFrame:
         known = stack(rows.select(*POST_KEY, "crawled_at") for rows in (self.read(), sightings))
-        return _Staged.of(deletion_verdicts(known, evidence), "verdicts", F.col("deleted"))
-
-    def _write(self, changes: _Staged, verdicts: _Staged | None) -> None:
-        shards = changes.shards | (verdicts.shards if verdicts else set())
-        posts = self._table.read(shards)
-        if changes.shards:
-            posts = merge_posts(posts, changes.rows).drop("action")
-        if verdicts:
-            removals = verdicts.rows.where("deleted").select(*POST_KEY, "deleted_at")
-            if verdicts.shards or not self._removed.current():
-                self._removed.append_unseen(removals, *removals.columns)
-            if not changes.shards and posts.join(removals, POST_KEY, "left_semi").isEmpty():
-                return
-            posts = posts.join(removals, POST_KEY, "left_anti")
-        if shards:
-            self._table.rewrite(posts, shards)
+        return deletion_verdicts(known, evidence)
+
+    def _log_removals(self, verdicts: DataFrame) -> _Staged:
+        """The deleted posts. They are logged before they go, so that a stop loses no entry."""
+        removals = _Staged.of(verdicts.where("deleted").select(*POST_KEY, "deleted_at"), "removals")
+        if removals.shards or not self._removed.current():
+            self._removed.append_unseen(removals.rows, *removals.rows.columns)
+        return removals
+
+    def _write(self, changes: _Staged, removals: _Staged) -> None:
+        if shards := changes.shards | removals.shards:
+            merged = merge_posts(self._table.read(shards), changes.rows).drop("action")
+            self._table.rewrite(merged.join(removals.rows, POST_KEY, "left_anti"), shards)
+
+    def _nothing(self) -> _Staged:
+        return _Staged(no_rows(self._table.spark, POST_SCHEMA), set())

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from forumflow.datasets import RECORD_FIELDS, Dataset
 from forumflow.functions.text import has_text
-from forumflow.operators.keyed import first_per_key, stack, total
+from forumflow.operators.keyed import first_per_key, total
 from forumflow.operators.runs import is_valid
 from forumflow.sources.export_files import export_lines, export_name, export_path
 from forumflow.sources.named_files import publish_files
@@ -74,8 +74,7 @@ class ExportFolder:
         batches = [row.batch for row in manifest.select("batch").distinct().collect()]
         if not batches:
             return no_rows(self.spark, _ROW_SCHEMA)
-        rows = stack(map(self._read_rows, batches))
-        return rows.join(manifest, [*EXPORT, "batch"], "left_semi")
+        return self._read_rows(*batches).join(manifest, [*EXPORT, "batch"], "left_semi")
 
     def first_entries(self) -> DataFrame:
         """The counts and outcome that each export had when it was made for the first time."""
@@ -147,8 +146,9 @@ class ExportFolder:
             return no_rows(self.spark, _ENTRY_SCHEMA)
         return self._manifest.read(_ENTRY_SCHEMA)
 
-    def _read_rows(self, batch: str) -> DataFrame:
-        return self.spark.read.schema(_ROW_SCHEMA).parquet(f"{self._batches.root}/{batch}/rows")
+    def _read_rows(self, *batches: str) -> DataFrame:
+        folders = [f"{self._batches.root}/{batch}/rows" for batch in batches]
+        return self.spark.read.schema(_ROW_SCHEMA).parquet(*folders)
 
 
 def _name_exports(runs: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
