@@ -1,8 +1,12 @@
 """Approximate nearest neighbours by inner product: a random-projection forest and exact reranking.
 
-The trees are fitted on a bounded sample and broadcast, and every vector is filed under its leaves.
-The vectors are then sharded by id rather than by leaf, so a crowd of equal vectors cannot overload
-a task. Blocks of queries visit the shards, and look only into the leaves that their search chose.
+Several trees share their upper levels, a *crown*. The crowns are fitted on a bounded sample and
+broadcast, and their leaves are the *cells* by which the vectors are partitioned. Below a cell, a
+task grows the trees on all of its vectors, so the leaves stay small however large the table is.
+
+One priority queue over all crowns chooses a query's cells, and the query travels only to those.
+There, one queue over all of the cell's trees chooses the leaves whose vectors are scored. A crowded
+cell is dealt to several *parts*, and its visitors to several *blocks*.
 """
 
 from __future__ import annotations
@@ -14,33 +18,26 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from forumflow.llm.arrays import from_lists, offsets_of, owners_of, ranges, rows_to_lists
+from forumflow.llm.arrays import rows_to_lists
+from forumflow.llm.forest_cells import Cell, Growth, depth_for, largest, matrix_of, steps_to_reach
 from forumflow.llm.projection_forest import ProjectionForest
-from forumflow.operators.keyed import top_per_key
+from forumflow.llm.sharing import share
+from forumflow.operators.keyed import among, top_per_key
 from forumflow.session import shuffle_width
-from forumflow.sources.storage import release, stage, stage_measured
+from forumflow.sources.storage import no_rows, release, stage, stage_measured
 
 log = logging.getLogger(__name__)
 
-# Neither the sample nor the broadcast forest holds more numbers than this.
+# Neither the sample nor the broadcast crowns hold more numbers than this.
 MAX_MODEL_VALUES = 2**24
 
 _RESULT = "query_id long, rank int, vec_id long, score double"
-_FILED = "vec_id long, embedding array<double>, leaves array<int>"
-
-
-@dataclass(frozen=True)
-class ForestIndex:
-    """A forest, every vector with its ``leaves``, and the number of vectors in each leaf."""
-
-    forest: Broadcast
-    vectors: DataFrame
-    leaf_sizes: np.ndarray
-    size: int
-    dimension: int
+_FOUND = "query_id long, vec_id long, score double"
+_TILE = ("cell", "part", "block")
 
 
 def nearest_neighbours(
@@ -48,19 +45,15 @@ def nearest_neighbours(
     queries: DataFrame,
     count: int,
     target_recall: float = 0.96,
-    trees: int = 32,
-    leaf_size: int = 64,
-    sample_rows: int = 65_536,
     trial_queries: int = 200,
-    tile_rows: int = 8_192,
-    seed: int = 0,
+    **layout: int,
 ) -> DataFrame:
     """The ``count`` vectors found to have the largest inner product with each query.
 
     Both tables have ``vec_id`` and ``embedding``, and a query never finds the row with its own id.
-    The trees are fitted on ``sample_rows`` vectors at most. For ``trial_queries`` of the queries
-    the true neighbours are found by brute force; all queries then search as many leaves as those
-    needed to reach ``target_recall``. A task reranks about ``tile_rows`` vectors and queries.
+    For ``trial_queries`` of the queries the true neighbours are found by brute force; all queries
+    then search as many cells and leaves as those needed to reach ``target_recall``. See
+    ``build_index`` for the settings of ``layout``.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score`` in double precision.
     Ties go to the smaller id. A query has fewer rows only if there are fewer candidates. Rows
@@ -68,196 +61,232 @@ def nearest_neighbours(
     part. Of vectors that share an id the least counts. Shorter vectors are padded with zeros.
     Without any usable vector or query there are no rows.
     """
-    spark = vectors.sparkSession
-    asked, seen = stage_measured(_usable(queries), "queries", queries=F.count("*"))
-    index = build_index(vectors, trees, leaf_size, sample_rows, seed)
-    if index is None or not seen["queries"]:
-        return spark.createDataFrame([], _RESULT)
-
-    trial = _sample(asked, trial_queries, seed)
-    probes, recall = probes_for_recall(index, trial, count, target_recall)
-    log.info("searching %d leaves gives a recall of %.3f on %d queries", probes, recall, len(trial))
-
-    routed = _with_probes(asked.repartition(shuffle_width(spark)), index, probes, count)
-    blocks, shards = (-(-rows // tile_rows) for rows in (seen["queries"], index.size))
-    tiles = _tiled(routed, ("block", blocks), ("shard", shards)).cogroup(
-        _tiled(index.vectors, ("shard", shards), ("block", blocks))
-    )
-    dimension, leaf_count = index.dimension, len(index.leaf_sizes)
-    found = tiles.applyInArrow(
-        lambda block, shard: _rerank(block, shard, count, dimension, leaf_count),
-        "query_id long, vec_id long, score double",
-    )
-    return _best(found, count).select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+    index = build_index(vectors, **layout)
+    if index is None:
+        return no_rows(vectors.sparkSession, _RESULT)
+    asked = stage(usable_vectors(queries), "queries")
+    effort = index.effort_for(asked, count, target_recall, trial_queries)
+    log.info("searching with %s", effort)
+    found = index.search(asked, count, effort)
+    release(asked)
+    return found
+
+
+@dataclass(frozen=True)
+class Effort:
+    """So many ``cells`` for a query and ``leaves`` in each, with the ``recall`` measured so."""
+
+    cells: int
+    leaves: int
+    recall: float
+
+
+@dataclass(frozen=True)
+class ForestIndex:
+    """The ``crowns``, every vector with its ``cells``, and the number of vectors in each cell."""
+
+    crowns: Broadcast
+    vectors: DataFrame
+    cell_sizes: np.ndarray
+    growth: Growth
+    tile_rows: int
+
+    def search(self, queries: DataFrame, count: int, effort: Effort) -> DataFrame:
+        """The ranked neighbours of ``usable_vectors``."""
+        growth, width = self.growth, shuffle_width(queries.sparkSession)
+        visitors, residents = (
+            side.repartition(width, *_TILE).groupBy(*_TILE)
+            for side in self.tiles(queries, count, effort)
+        )
+        found = visitors.cogroup(residents).applyInArrow(
+            lambda block, part: Cell(part, growth).nearest(block, count, effort.leaves), _FOUND
+        )
+        best = _best(found.repartition("query_id").dropDuplicates(["query_id", "vec_id"]), count)
+        return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+
+    def tiles(self, queries: DataFrame, count: int, effort: Effort) -> tuple[DataFrame, DataFrame]:
+        """All that a search shuffles: the queries and the vectors, once for each of their tiles."""
+        crowns, sizes, dimension = self.crowns, self.cell_sizes, self.growth.dimension
+
+        def probe(batch: pa.RecordBatch) -> pa.Array:
+            cells = [
+                crowns.value.probe(query, effort.cells, sizes, count + 1)
+                for query in matrix_of(batch, dimension)
+            ]
+            return pa.array(cells, pa.list_(pa.int32()))
+
+        spread = queries.repartition(shuffle_width(queries.sparkSession))
+        visits = _per_cell(stage(_with_cells(spread, probe), "routes"))
+        blocks = visits.groupBy("cell").agg(F.ceil(F.count("*") / self.tile_rows).alias("blocks"))
+        layout = F.broadcast(blocks.join(self._parts(), "cell"))
+        return tuple(
+            rows.join(layout, "cell")
+            .withColumns({own: _one_of(f"{own}s"), other: _each_of(f"{other}s")})
+            .select(*_TILE, "vec_id", "embedding")
+            for rows, own, other in (
+                (visits, "block", "part"),
+                (_per_cell(self.vectors), "part", "block"),
+            )
+        )
+
+    def effort_for(self, queries: DataFrame, count: int, recall: float, trials: int) -> Effort:
+        """The least effort with which a sample of so many queries reaches a recall."""
+        trial = _sample(queries, trials, self.growth.seed)
+        points = dict(zip(trial["vec_id"].to_pylist(), matrix_of(trial, self.growth.dimension)))
+        truth = _brute_force(self.vectors, points, count).toArrow() if points else ()
+        if not len(truth):
+            return Effort(1, 1, 1.0)
+        ways = self._ways_to(truth, points).toArrow()
+        pairs, homes, leaves = (ways[name].to_numpy() for name in ("pair", "cell", "leaves"))
+        askers, cells = truth["query_id"].to_numpy()[pairs], np.zeros(len(pairs), np.int64)
+        for query_id, point in points.items():
+            own = askers == query_id
+            cells[own] = steps_to_reach(self.crowns.value.search(point), homes[own, None])
+        return _least_effort(pairs, cells, leaves, recall, self.growth.trees)
+
+    def _ways_to(self, truth: pa.Table, points: dict[int, np.ndarray]) -> DataFrame:
+        """For each true ``pair`` and ``cell`` of its neighbour, the ``leaves`` to search there."""
+        askers, neighbours = truth["query_id"].to_numpy(), truth["vec_id"].to_numpy()
+        growth = self.growth
+
+        def trace(rows: pa.Table) -> pa.Table:
+            cell = Cell(rows, growth)
+            pairs = np.flatnonzero(np.isin(neighbours, cell.ids))
+            leaves = np.zeros(len(pairs), np.int64)
+            for query_id in np.unique(askers[pairs]):
+                own = askers[pairs] == query_id
+                leaves[own] = cell.leaves_needed(points[query_id], neighbours[pairs[own]])
+            return pa.table({"pair": pairs, "cell": rows["cell"].take(0 * pairs), "leaves": leaves})
+
+        dealt = _per_cell(self.vectors).join(F.broadcast(self._parts()), "cell")
+        dealt = dealt.select("cell", _one_of("parts").alias("part"), "vec_id", "embedding")
+        sought = self.vectors.sparkSession.createDataFrame(truth.select(["vec_id"]))
+        holding = among(dealt, sought, len(truth)).select("cell", "part")
+        parts = among(dealt, holding, len(truth) * len(self.crowns.value.thresholds))
+        return parts.groupBy("cell", "part").applyInArrow(trace, "pair long, cell int, leaves long")
+
+    def _parts(self) -> DataFrame:
+        """Into how many ``parts`` each ``cell`` is dealt; the crowns bound the number of rows."""
+        cells = np.flatnonzero(self.cell_sizes).astype(np.int32)
+        parts = pa.table({"cell": cells, "parts": -(-self.cell_sizes[cells] // self.tile_rows)})
+        return self.vectors.sparkSession.createDataFrame(parts)
 
 
 def build_index(
-    vectors: DataFrame, trees: int, leaf_size: int, sample_rows: int, seed: int
+    vectors: DataFrame,
+    trees: int = 32,
+    crowns: int = 2,
+    leaf_size: int = 64,
+    cell_size: int = 2_048,
+    tile_rows: int = 65_536,
+    sample_rows: int = 65_536,
+    seed: int = 0,
 ) -> ForestIndex | None:
-    """Fit a forest and file every usable vector in it; None if there is none."""
-    squares = F.aggregate("embedding", F.lit(0.0), lambda so_far, value: so_far + value * value)
+    """File every usable vector in one cell of each crown; None if there is none.
+
+    The ``trees`` are divided among the ``crowns``. Those are fitted on ``sample_rows`` vectors at
+    most, down to cells of about ``cell_size`` or as far as the sample reaches. A task holds about
+    ``tile_rows`` vectors, and as many queries, at most.
+    """
+    squares = F.aggregate("embedding", F.lit(0.0), lambda so_far, value: so_far + F.pow(value, 2))
     usable, seen = stage_measured(
-        _usable(vectors),
+        usable_vectors(vectors),
         "vectors",
         size=F.count("*"),
         dimension=F.max(F.size("embedding")),
         radius=F.sqrt(F.max(squares)),
     )
-    size, dimension = seen["size"], seen["dimension"]
+    size, dimension, radius = seen["size"], seen["dimension"], seen["radius"]
     if not size:
         return None
     sample_rows = min(sample_rows, MAX_MODEL_VALUES // dimension)
-    sample = _matrix(_sample(usable, sample_rows, seed), dimension)
-    leaves = min(size // leaf_size, len(sample) // 4, MAX_MODEL_VALUES // (trees * (dimension + 1)))
-    depth = max(leaves, 1).bit_length() - 1
-    fitted = ProjectionForest.fit(sample, seen["radius"], trees, depth, seed)
-    forest = vectors.sparkSession.sparkContext.broadcast(vars(fitted))
+    sample = matrix_of(_sample(usable, sample_rows, seed), dimension)
+    cells = min(
+        size // min(cell_size, tile_rows),
+        len(sample) // 4,
+        MAX_MODEL_VALUES // (crowns * (dimension + 1)),
+    )
+    fitted = ProjectionForest.fit(sample, radius, crowns, depth_for(cells), seed)
+    shared = share(vectors.sparkSession, fitted)
 
     def file(batch: pa.RecordBatch) -> pa.Array:
-        return rows_to_lists(ProjectionForest(**forest.value).leaves_of(_matrix(batch, dimension)))
+        return rows_to_lists(shared.value.leaves_of(matrix_of(batch, dimension)))
 
-    filed = stage(_with_leaves(usable, file), "index")
+    filed = stage(_with_cells(usable, file), "index")
     release(usable)
-    counted = filed.select(F.explode("leaves").alias("leaf")).groupBy("leaf").count().toArrow()
-    leaf_sizes = np.bincount(counted["leaf"], counted["count"], fitted.thresholds.size)
-    return ForestIndex(forest, filed, leaf_sizes, size, dimension)
-
-
-def probes_for_recall(
-    index: ForestIndex, trial: pa.Table, count: int, target_recall: float
-) -> tuple[int, float]:
-    """How many leaves the trial queries must search to reach a recall, and the recall reached."""
-    ids, queries = trial["vec_id"].to_numpy(), _matrix(trial, index.dimension)
-    truth = _brute_force(index.vectors, ids, queries, count).toArrow()
-    if not len(truth):
-        return 1, 1.0
-    owners = np.searchsorted(ids, truth["query_id"])
-    homes = from_lists(truth["leaves"])[0].reshape(len(truth), -1)
-    is_found = np.zeros(len(truth), bool)
-    searches = map(ProjectionForest(**index.forest.value).search, queries)
-    for probes, leaves in enumerate(zip(*searches), 1):
-        is_found |= (homes == np.array(leaves)[owners, None]).any(axis=1)
-        if is_found.mean() >= target_recall:
-            break
-    return probes, is_found.mean()
-
-
-def _brute_force(vectors: DataFrame, ids: np.ndarray, queries: np.ndarray, count: int) -> DataFrame:
-    """The true neighbours of a few queries, with their leaves."""
+    counted = _per_cell(filed).groupBy("cell").count().toArrow()
+    sizes = np.bincount(counted["cell"], counted["count"], fitted.thresholds.size).astype(np.int64)
+    growth = Growth(dimension, radius, max(trees // crowns, 1), leaf_size, seed)
+    return ForestIndex(shared, filed, sizes, growth, tile_rows)
+
+
+def usable_vectors(vectors: DataFrame) -> DataFrame:
+    """One finite ``embedding`` that is not zero for each ``vec_id`` that has any."""
+    values = F.col("embedding").cast("array<double>")
+    is_usable = (
+        F.col("vec_id").isNotNull()
+        & F.forall(values, lambda value: F.abs(value) < float("inf"))
+        & F.exists(values, lambda value: value != 0)
+    )
+    by_id = vectors.where(is_usable).groupBy(F.col("vec_id").cast("long").alias("vec_id"))
+    return by_id.agg(F.min("embedding").alias("embedding"))
+
+
+def _least_effort(
+    pairs: np.ndarray, cells: np.ndarray, leaves: np.ndarray, recall: float, trees: int
+) -> Effort:
+    """The cheapest effort that finds such a share of the pairs, given the ways to find each.
+
+    Sending a query to a cell is taken to cost as much as one descent through all of its trees.
+    """
+    efforts, needed = [], np.full(pairs.max() + 1, np.inf)
+    for reach in np.unique(cells):
+        np.minimum.at(needed, pairs[cells == reach], leaves[cells == reach])
+        if np.isfinite(enough := np.quantile(needed, recall, method="higher")):
+            efforts.append(Effort(int(reach), int(enough), float((needed <= enough).mean())))
+    return min(efforts, key=lambda effort: effort.cells * (effort.leaves + trees))
+
+
+def _brute_force(vectors: DataFrame, points: dict[int, np.ndarray], count: int) -> DataFrame:
+    """The true neighbours of a few queries."""
+    queries = np.array(list(points.values()))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.sort_by("vec_id")
             vec_ids = batch["vec_id"].to_numpy()
-            for query_id, scores in zip(ids, queries @ _matrix(batch, queries.shape[1]).T):
+            for query_id, scores in zip(points, queries @ matrix_of(batch, queries.shape[1]).T):
                 others = np.flatnonzero(vec_ids != query_id)
-                best = others[_largest(scores[others], count)]
-                found = batch.select(["vec_id", "leaves"]).take(best)
-                yield found.append_column("score", pa.array(scores[best])).append_column(
-                    "query_id", pa.array(np.full(len(best), query_id))
-                )
-
-    schema = "vec_id long, leaves array<int>, score double, query_id long"
-    return _best(vectors.mapInArrow(compare, schema), count)
-
-
-def _with_probes(queries: DataFrame, index: ForestIndex, probes: int, count: int) -> DataFrame:
-    """Add the ``leaves`` to look into: ``probes`` of them, or more if those may hold too few."""
-    shared, leaf_sizes, dimension = index.forest, index.leaf_sizes, index.dimension
-
-    def probe(batch: pa.RecordBatch) -> pa.Array:
-        forest, chosen = ProjectionForest(**shared.value), []
-        for query in _matrix(batch, dimension):
-            leaves, wanted = [], len(forest.thresholds) * (count + 1)
-            for leaf in forest.search(query):
-                leaves.append(leaf)
-                wanted -= leaf_sizes.item(leaf)
-                if len(leaves) >= probes and wanted <= 0:
-                    break
-            chosen.append(np.array(leaves, np.int32))
-        return pa.array(chosen, pa.list_(pa.int32()))
-
-    return _with_leaves(queries, probe)
-
-
-def _rerank(
-    block: pa.Table, shard: pa.Table, count: int, dimension: int, leaf_count: int
-) -> pa.Table:
-    """Each query's best among the shard's vectors in its leaves, by their exact scores."""
-    shard = shard.sort_by("vec_id")
-    ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard, dimension)
-    homes, offsets = from_lists(shard["leaves"])
-    members = owners_of(np.diff(offsets))[np.argsort(homes, kind="stable")]
-    sizes = np.bincount(homes, minlength=leaf_count)
-    firsts = offsets_of(sizes)
-
-    query_ids, found, scores = block["vec_id"].to_numpy(), [], []
-    for query_id, query, leaves in zip(query_ids, _matrix(block, dimension), block["leaves"]):
-        leaves = leaves.values.to_numpy()
-        is_candidate = np.zeros(len(ids), bool)
-        is_candidate[members[ranges(firsts[leaves], sizes[leaves])]] = True
-        candidates = np.flatnonzero(is_candidate & (ids != query_id))
-        # Unlike a matrix product, this sums every row alike, so equal vectors tie exactly.
-        exact = np.einsum("nd,d->n", vectors.take(candidates, axis=0), query)
-        best = _largest(exact, count)
-        found.append(ids[candidates[best]])
-        scores.append(exact[best])
-    return pa.table(
-        {
-            "query_id": np.repeat(query_ids, np.fromiter(map(len, found), np.int64)),
-            "vec_id": np.concatenate([ids[:0], *found]),
-            "score": np.concatenate([[], *scores]),
-        }
-    )
-
+                best = others[largest(scores[others], count)]
+                columns = [np.full(len(best), query_id), vec_ids[best], scores[best]]
+                yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
 
-def _largest(scores: np.ndarray, count: int) -> np.ndarray:
-    """The places of the largest scores; of equal ones, the first."""
-    least = np.partition(scores, -count)[-count] if len(scores) > count else -np.inf
-    places = np.flatnonzero(scores >= least)
-    return places[np.argsort(-scores[places], kind="stable")[:count]]
+    return _best(vectors.select("vec_id", "embedding").mapInArrow(compare, _FOUND), count)
 
 
 def _best(found: DataFrame, count: int) -> DataFrame:
     return top_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], count)
 
 
-def _tiled(rows: DataFrame, own: tuple[str, int], other: tuple[str, int]) -> GroupedData:
-    """Deal rows to the parts of their own side, and send each part to all of the other side's."""
-    parts = {
-        own[0]: F.pmod(F.xxhash64("vec_id"), F.lit(own[1])).cast("int"),
-        other[0]: F.explode(F.sequence(F.lit(0), F.lit(other[1] - 1))),
-    }
-    spread = rows.withColumns(parts).repartition(shuffle_width(rows.sparkSession), "block", "shard")
-    return spread.groupBy("block", "shard")
-
-
-def _usable(vectors: DataFrame) -> DataFrame:
-    values = F.col("embedding").cast("array<double>")
-    is_usable = (
-        F.col("vec_id").isNotNull()
-        & F.forall(values, lambda value: F.abs(value) < float("inf"))
-        & F.exists(values, lambda value: value != 0)
-    )
-    by_id = vectors.where(is_usable).groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-    return by_id.agg(F.min("embedding").cast("array<double>").alias("embedding"))
-
-
 def _sample(rows: DataFrame, most: int, seed: int) -> pa.Table:
     chosen = rows.select("vec_id").orderBy(F.xxhash64(F.lit(seed), "vec_id")).limit(most)
     return rows.join(F.broadcast(chosen), "vec_id").toArrow().sort_by("vec_id")
 
 
-def _with_leaves(rows: DataFrame, leaves: Callable[[pa.RecordBatch], pa.Array]) -> DataFrame:
+def _with_cells(rows: DataFrame, cells: Callable[[pa.RecordBatch], pa.Array]) -> DataFrame:
+    schema = StructType(list(rows.schema)).add("cells", ArrayType(IntegerType()))
     return rows.mapInArrow(
-        lambda batches: (batch.append_column("leaves", leaves(batch)) for batch in batches), _FILED
+        lambda batches: (batch.append_column("cells", cells(batch)) for batch in batches), schema
     )
 
 
-def _matrix(rows: pa.Table | pa.RecordBatch, dimension: int) -> np.ndarray:
-    """The embeddings, padded or cut to the stored vectors' dimension; no product changes."""
-    values, offsets = from_lists(rows["embedding"])
-    lengths = np.minimum(np.diff(offsets), dimension)
-    matrix = np.zeros((len(lengths), dimension))
-    matrix[np.arange(dimension) < lengths[:, None]] = values[ranges(offsets[:-1], lengths)]
-    return matrix
+def _per_cell(rows: DataFrame) -> DataFrame:
+    return rows.select("vec_id", "embedding", F.explode("cells").alias("cell"))
+
+
+def _one_of(number: str) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.col(number))
+
+
+def _each_of(number: str) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(number) - 1))

@@ -79,6 +79,16 @@ class ProjectionForest:
                 heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
             yield tree * width + node - width
 
+    def probe(self, query: np.ndarray, leaves: int, sizes: np.ndarray, least: int) -> np.ndarray:
+        """The first ``leaves`` of a search, and more until they surely hold ``least`` vectors."""
+        chosen, wanted = [], len(self.thresholds) * least
+        for leaf in self.search(query):
+            chosen.append(leaf)
+            wanted -= sizes.item(leaf)
+            if len(chosen) >= leaves and wanted <= 0:
+                break
+        return np.array(chosen, np.int32)
+
 
 def _lifted(vectors: np.ndarray, radius: float) -> np.ndarray:
     scaled = vectors / radius

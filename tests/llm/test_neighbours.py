@@ -5,10 +5,13 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from forumflow.llm import queries
-from forumflow.llm.neighbours import nearest_neighbours
+from forumflow.llm.arrays import rows_to_lists
+from forumflow.llm.forest_cells import Cell, Growth
+from forumflow.llm.neighbours import Effort, build_index, nearest_neighbours
 from forumflow.llm.tables import SCHEMAS
 from tests.llm import brute_force
 from tests.model.crawl import by, grouped
@@ -28,6 +31,45 @@ def assert_recall(found, vectors, count):
     assert hits / (count * len(truth)) >= 0.9
 
 
+def numbered(matrix):
+    return pa.table({"vec_id": np.arange(len(matrix)), "embedding": rows_to_lists(matrix)})
+
+
+def clustered(size):
+    """Unit vectors in tight clusters of about 100."""
+    draw = np.random.default_rng(1)
+    centres = draw.normal(size=(size // 100, 24))
+    matrix = draw.choice(centres, size) + draw.normal(0, 0.1, (size, 24))
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def test_the_shuffle_grows_with_the_table_rather_than_with_its_square(spark):
+    moved = []
+    for size in (4_000, 16_000):
+        rows = spark.createDataFrame(numbered(clustered(size)))
+        index = build_index(rows, cell_size=250, tile_rows=2_000, leaf_size=16)
+        effort = index.effort_for(rows, 10, 0.96, 100)
+        assert effort.recall >= 0.96
+        moved.append(sum(side.count() for side in index.tiles(rows, 10, effort)))
+    assert moved[1] < 6 * moved[0]
+
+
+def test_a_crowd_of_equal_vectors_and_queries_is_spread_over_bounded_tiles(spark):
+    matrix = clustered(3_000)
+    matrix[::3] = matrix[0]
+    rows = spark.createDataFrame(numbered(matrix))
+    for side in build_index(rows, tile_rows=200).tiles(rows, 10, Effort(2, 1, 1.0)):
+        tiles = side.groupBy("cell", "part", "block").count().toArrow()
+        assert max(tiles["count"].to_pylist()) < 300
+        assert side.select("vec_id").distinct().count() == len(matrix)
+
+
+def test_leaves_stay_small_in_a_cell_of_any_size():
+    growth = Growth(dimension=24, radius=1.0, trees=2, leaf_size=16, seed=0)
+    for size in (300, 30_000):
+        assert Cell(numbered(clustered(size)), growth).leaf_sizes.max() <= 4 * growth.leaf_size
+
+
 def test_recall_on_the_sample_table(spark, corpus_dir, table):
     vectors = {row["vec_id"]: row["embedding"] for row in table("embeddings")}
     assert_recall(queries.embedding_neighbours(spark, corpus_dir), vectors, 20)
@@ -56,3 +98,4 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
     assert_rows(found, [(0, 1, 1, 3.0), (0, 2, 2, 3.0), (0, 3, 3, -1.0)])
     for stored in (rows.where("vec_id = 0"), rows.where("false")):
         assert nearest_neighbours(stored, stored, 20).collect() == []
+    assert nearest_neighbours(rows, rows.where("false"), 20).collect() == []
