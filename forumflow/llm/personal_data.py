@@ -18,14 +18,18 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from forumflow.llm.arrays import changes
 from forumflow.llm.personal_patterns import KINDS, Span, partial_forms, pattern_spans, telling_forms
-from forumflow.llm.personal_tokens import FEATURES, LABELS, Tokens
+from forumflow.llm.personal_tokens import FEATURES, LABELS, Tokens, word_uses
+from forumflow.llm.sharing import share
 from forumflow.llm.skip_chain import Beliefs, TokenGraph, fit_skip_chain
 from forumflow.llm.tables import whole_text
-from forumflow.llm.texts import Columns, map_texts
+from forumflow.llm.texts import Columns, map_chunks, map_texts
 from forumflow.llm.training import Parameters, SampleBound
+from forumflow.operators.keyed import total
+from forumflow.sources.storage import release, stage_measured
 
 _SPANS = "array<struct<kind: string, start: long, end: long>>"
 
@@ -59,13 +63,14 @@ class PersonalDataModel:
         A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points. Spans are in
         order of start, then of ``KINDS``. The field adds the runs of tokens outside the base spans
         that have one kind with ``min_probability``. Null and empty texts have no spans. Every row
-        is searched, whatever its id.
+        is searched, whatever its id. A text is one graph, which takes some sixty times its bytes.
         """
+        weights, ordinary = self.weights, share(docs.sparkSession, self.ordinary_words)
 
         def find_spans(texts: pa.Array) -> Columns:
             tokens = Tokens(texts)
             found = [list(spans) for spans in tokens.matches]
-            marginals = Beliefs(self.weights, tokens.graph(self.ordinary_words)).marginals
+            marginals = Beliefs(weights, tokens.graph(ordinary.value)).marginals
             for row, span in _likely_spans(tokens, marginals, min_probability):
                 found[row].append(span)
             return [
@@ -80,10 +85,12 @@ def fit_personal_data_model(
     docs: DataFrame,
     sample: SampleBound = SampleBound(rows=1_000, text_bytes=2**23),
     examples: int = 2_000,
+    ordinary_share: float = 1e-6,
 ) -> PersonalDataModel:
     """Train the field on so many ``examples``, made from a ``sample`` of the texts with a match.
 
-    On a corpus without any match, the field learns nothing and adds nothing.
+    The ``ordinary_words`` are counted over all of ``docs``. On a corpus without any match, the
+    field learns nothing and adds nothing.
     """
 
     def has_match(texts: pa.Array) -> Columns:
@@ -92,13 +99,39 @@ def fit_personal_data_model(
     possible = docs.where(whole_text().rlike("[0-9@]")).select("doc_id", "text")
     matched = map_texts(possible, has_match, "has_match boolean").where("has_match")
     drawn = sample.draw(docs, matched).toArrow().sort_by("doc_id")
-    return _fit(Tokens(drawn["text"]), examples, Random(sample.seed))
+    texts = drawn["text"].cast(pa.binary()).to_pylist()
+    return _fit(texts, ordinary_words(docs, ordinary_share), examples, Random(sample.seed))
 
 
-def _fit(sample: Tokens, examples: int, random: Random) -> PersonalDataModel:
-    usable = [material for material in map(_Material, sample.texts) if material.values]
+def ordinary_words(docs: DataFrame, min_share: float) -> np.ndarray:
+    """The sorted hashes of the words that several texts use, with ``min_share`` of all such uses.
+
+    A text uses each of its words once, but not those in its own email addresses. No corpus has
+    more than ``1 / min_share`` such words.
+    """
+
+    def count(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for chunk in chunks:
+            words, texts = word_uses(chunk["text"])
+            yield [words.view(np.int64), texts]
+
+    counted, seen = stage_measured(
+        map_chunks(docs.select("text"), count, "word long, texts long", chunk_bytes=2**21)
+        .groupBy("word")
+        .agg(F.sum("texts").alias("texts")),
+        "word_uses",
+        uses=total("texts"),
+    )
+    common = counted.where(F.col("texts") >= max(2, min_share * seen["uses"])).toArrow()
+    release(counted)
+    return np.sort(common["word"].to_numpy().view(np.uint64))
+
+
+def _fit(
+    texts: list[bytes], ordinary: np.ndarray, examples: int, random: Random
+) -> PersonalDataModel:
+    usable = [material for material in map(_Material, texts) if material.values]
     made = [material.example(random) for material in islice(cycle(usable), examples)]
-    ordinary = sample.ordinary_words()
     batches = [_labelled_graph(batch, ordinary) for batch in batched(made, 100)]
     return PersonalDataModel(fit_skip_chain(batches, FEATURES, LABELS), ordinary)
 

@@ -28,7 +28,7 @@ class Span(NamedTuple):
 def pattern_spans(text: bytes) -> list[Span]:
     """Of each kind's leftmost matches that do not overlap, those that pass the kind's check."""
     matches = (
-        _emails(text) if b"@" in text else (),
+        emails(text) if b"@" in text else (),
         (match for match in _IP.finditer(text) if _is_address(match[0])),
         (match for match in _CARD.finditer(text) if _is_card(_digits(match[0]))),
         (match for match in _PHONE.finditer(text) if 10 <= len(_digits(match[0])) <= 15),
@@ -64,7 +64,8 @@ def partial_forms(kind: str, value: bytes) -> list[bytes]:
     return [number[-10:], number[-7:], number[-7:-4] + b"-" + number[-4:], number[-4:]]
 
 
-def _emails(text: bytes) -> Iterator[re.Match]:
+def emails(text: bytes) -> Iterator[re.Match]:
+    """The leftmost email addresses that do not overlap."""
     position = 0
     while match := _EMAIL.match(text, position) or _NEXT_EMAIL.search(text, position):
         yield match

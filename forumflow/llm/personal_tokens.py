@@ -8,9 +8,10 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from forumflow.llm.arrays import changes, mix, offsets_of, owners_of, tally
-from forumflow.llm.personal_patterns import KINDS, pattern_spans
+from forumflow.llm.personal_patterns import KINDS, emails, pattern_spans
 from forumflow.llm.skip_chain import TokenGraph
 from forumflow.llm.texts import TextBuffer, is_alphanumeric
 
@@ -34,7 +35,8 @@ _SHAPES = 2 * (_AT + 1) + 1
 _NEIGHBOURS = (-2, -1, 1, 2)
 FEATURES = 1 + _SHAPES + len(_NEIGHBOURS) * _SHAPES**2
 
-_LOWER_CASE = np.uint64(0x2020202020202020)
+# Shorter tokens recur by chance, and get no skip edges.
+_LEAST_ECHO_BYTES = 3
 
 
 class Tokens:
@@ -42,6 +44,7 @@ class Tokens:
 
     def __init__(self, texts: pa.Array):
         self.buffer = buffer = TextBuffer(texts)
+        self._folded = TextBuffer(pc.ascii_lower(texts))
         is_word = is_alphanumeric(buffer.data)
         is_mark = ~is_word & (buffer.data > 0x20) & (buffer.data < 0x7F)
         # The buffer ends in a line feed, so rolling it brings no word to either end.
@@ -82,18 +85,10 @@ class Tokens:
         )
 
     def graph(self, ordinary: np.ndarray) -> TokenGraph:
-        """The tokens' graph, in which the ``ordinary_words`` of a corpus have no skip edges."""
+        """The tokens' graph, in which words with these sorted hashes have no skip edges."""
         lasts = np.flatnonzero(np.diff(self.rows))
         return TokenGraph(self._features(), self.matched, lasts, *self._skip_edges(ordinary))
 
-    def ordinary_words(self) -> np.ndarray:
-        """The words that occur outside of matches in several of the texts."""
-        tokens = np.flatnonzero(self.matched == 0)
-        words = self._likeness(tokens)
-        _, firsts = np.unique(words + self.rows[tokens].astype(np.uint64), return_index=True)
-        words, texts = tally(words[firsts])
-        return words[texts > 1]
-
     def _features(self) -> np.ndarray:
         """A bias, each token's shape, and that shape together with each neighbour's."""
         starts, lengths = self.words.starts, self.words.lengths
@@ -115,14 +110,14 @@ class Tokens:
     def _likeness(self, tokens: np.ndarray) -> np.ndarray:
         """A hash that similar tokens share.
 
-        Numbers are similar if they end in the same four digits, and words if they agree in length
-        and, but for case, in their first eight bytes.
+        Numbers are similar if they end in the same four digits, and words if they differ only in
+        the case of A to Z.
         """
         starts, ends = self.words.starts[tokens], self.words.ends[tokens]
         lengths, tails = ends - starts, np.minimum(ends - starts, 4)
-        of_word = mix(self.buffer.packed(starts, lengths) | _LOWER_CASE) + lengths.astype(np.uint64)
-        of_number = self.buffer.packed(ends - tails, tails)
-        return mix(np.where(self._digits[tokens] == lengths, of_number, of_word))
+        of_word = self._folded.hashes(self._folded.slices(starts, ends))
+        of_number = mix(self.buffer.packed(ends - tails, tails))
+        return np.where(self._digits[tokens] == lengths, of_number, of_word)
 
     def _skip_edges(self, ordinary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Join the similar tokens of a text to the one that a pattern matched, or else the first.
@@ -133,13 +128,37 @@ class Tokens:
         lengths = self.words.lengths
         is_number = self._digits == lengths
         has_mailbox = np.bincount(self.rows[self._is_mailbox], minlength=len(self.texts)) > 0
-        tokens = np.flatnonzero((lengths >= 3) & (is_number | has_mailbox[self.rows]))
+        may_recur = is_number | has_mailbox[self.rows]
+        tokens = np.flatnonzero((lengths >= _LEAST_ECHO_BYTES) & may_recur)
         likeness = self._likeness(tokens)
         keys = likeness + self.rows[tokens].astype(np.uint64)
         names = np.flatnonzero(self._is_mailbox[tokens])
-        counts = is_number[tokens] | np.isin(keys, keys[names[~np.isin(likeness[names], ordinary)]])
+        first, end = (ordinary.searchsorted(likeness[names], side) for side in ("left", "right"))
+        counts = is_number[tokens] | np.isin(keys, keys[names[first == end]])
         tokens, keys = tokens[counts], keys[counts]
         order = np.lexsort((tokens, self.matched[tokens] == 0, keys))
         tokens, is_source = tokens[order], changes(keys[order])
         sources = tokens[is_source][np.cumsum(is_source) - 1]
         return sources[~is_source], tokens[~is_source]
+
+
+def word_uses(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of words, and how many of the texts use each without having it in an address."""
+    buffer = TextBuffer(pc.ascii_lower(texts))
+    words = buffer.words(is_alphanumeric(buffer.data))
+    is_long = words.lengths >= _LEAST_ECHO_BYTES
+    words = buffer.slices(words.starts[is_long], words.ends[is_long])
+    hashes = buffer.hashes(words)
+    uses = hashes + owners_of(words.per_text).astype(np.uint64)
+
+    in_address = np.zeros(len(uses), bool)
+    signs = np.flatnonzero(buffer.data == ord("@"))
+    for row in np.unique(np.searchsorted(buffer.offsets, signs, "right")) - 1:
+        start, end = buffer.offsets[row : row + 2]
+        for match in emails(buffer.data[start:end].tobytes()):
+            in_address[slice(*np.searchsorted(words.starts, start + np.array(match.span())))] = True
+
+    order = np.argsort(uses)
+    firsts = np.flatnonzero(changes(uses[order]))
+    is_plain = ~np.logical_or.reduceat(in_address[order], firsts)
+    return tally(hashes[order[firsts[is_plain]]])

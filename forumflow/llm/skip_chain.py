@@ -13,8 +13,11 @@ import numpy as np
 
 from forumflow.llm.training import Parameters, minimize
 
-# Evidence travels one edge per sweep.
-SWEEPS = 10
+# Evidence travels one edge per sweep, until no sweep moves a probability by more than this.
+TOLERANCE = 1e-3
+
+# Around loops messages need not settle; after so many sweeps the last beliefs stand.
+MAX_SWEEPS = 200
 
 # One skip edge must be able to outweigh all features of a token, so its weight counts manifold.
 _SKIP_SCALE = np.float64(3)
@@ -37,9 +40,9 @@ class TokenGraph:
 
 
 class Beliefs:
-    """The outcome of passing messages along all edges at once, ``SWEEPS`` times."""
+    """The outcome of passing messages along all edges at once, for as many ``sweeps`` as needed."""
 
-    def __init__(self, weights: Parameters, graph: TokenGraph):
+    def __init__(self, weights: Parameters, graph: TokenGraph, tolerance: float = TOLERANCE):
         self._graph = graph
         self._chain, self._skip = np.exp(-weights["chain"]), np.exp(-_SKIP_SCALE * weights["skip"])
         scores = sum(weights["token"].take(row, axis=0) for row in graph.features).T.copy()
@@ -50,8 +53,8 @@ class Beliefs:
 
         rightward, leftward = np.ones((2, *own[:, 1:].shape), own.dtype)
         to_echo, to_source = np.ones((2, len(own), len(graph.echoes)), own.dtype)
-        beliefs = own
-        for _ in range(SWEEPS):
+        beliefs, change, self.sweeps = _normalized(own), np.inf, 0
+        while change > tolerance and self.sweeps < MAX_SWEEPS:
             # What each end of an edge believes without the message that came over that edge.
             self._lefts, self._rights = beliefs[:, :-1] / leftward, beliefs[:, 1:] / rightward
             self._sources = beliefs[:, graph.sources] / to_source
@@ -59,7 +62,7 @@ class Beliefs:
             rightward = _normalized(self._chain.T @ self._lefts)
             leftward = _normalized(self._chain @ self._rights)
             rightward[:, graph.lasts] = leftward[:, graph.lasts] = 1
-            beliefs = own.copy()
+            before, beliefs = beliefs, own.copy()
             beliefs[:, 1:] *= rightward
             beliefs[:, :-1] *= leftward
             if len(linked):
@@ -70,7 +73,9 @@ class Beliefs:
                 summed = np.stack([np.bincount(ends, row) for row in logs])
                 beliefs[:, linked] *= np.exp(summed - summed.max(axis=0))
             beliefs[:, fixed] = own[:, fixed]
-        self.marginals = _normalized(beliefs)
+            change = np.abs(_normalized(beliefs) - before).max(initial=0)
+            self.sweeps += 1
+        self.marginals = beliefs
 
     def gradient(self, labels: np.ndarray, feature_count: int) -> Parameters:
         """The gradient of the labels' negative log-likelihood: expected against observed counts."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 
@@ -100,6 +100,16 @@ def pattern_spans(text):
     return sorted(spans, key=lambda span: span[1])
 
 
+def label_marginals(scores, edges):
+    """Each token's distribution of labels, by trying all labellings; an edge has its own costs."""
+    tokens, labels = scores.shape
+    marginals = np.zeros((labels, tokens))
+    for chosen in product(range(labels), repeat=tokens):
+        cost = sum(costs[chosen[one], chosen[other]] for one, other, costs in edges)
+        marginals[chosen, range(tokens)] += np.exp(scores[range(tokens), chosen].sum() - cost)
+    return marginals / marginals.sum(axis=0)
+
+
 def nearest(vectors, query_ids, count):
     """For each query, the ids and inner products of its nearest other vectors."""
     ids = np.array(list(vectors))

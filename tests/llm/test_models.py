@@ -16,6 +16,7 @@ from forumflow.llm.label_model import fit_label_model
 from forumflow.llm.language import fit_language_model
 from forumflow.llm.personal_data import fit_personal_data_model
 from forumflow.llm.personal_patterns import KINDS, pattern_spans
+from forumflow.llm.skip_chain import Beliefs, TokenGraph
 from forumflow.llm.tables import read_corpus_table
 from forumflow.llm.terms import telling_terms, word_terms
 from forumflow.llm.toxicity import fit_toxicity_model
@@ -189,6 +190,24 @@ def test_base_spans_stay_and_clean_documents_get_none(spark, corpus_dir, corpus)
         assert set(listed) <= set(row["spans"].split(",")) and bool(row["spans"]) == bool(spans)
 
 
+@pytest.mark.parametrize("lasts, error", [([2], 1e-6), ([], 0.02)], ids=["tree", "loop"])
+def test_messages_give_the_marginals_of_all_labellings(lasts, error):
+    draw, lasts = np.random.default_rng(3), np.array(lasts, int)
+    chain, skip = draw.uniform(0, 1, (2, 3, 3)) * (1 - np.eye(3))
+    weights = {"token": draw.normal(size=(7, 3)), "chain": chain, "skip": skip}
+    graph = TokenGraph(np.arange(7)[None], np.zeros(7, int), lasts, np.array([1]), np.array([5]))
+    edges = [(n, n + 1, chain) for n in range(6) if n not in lasts] + [(1, 5, 3 * skip)]
+    exact = brute_force.label_marginals(weights["token"], edges)
+    assert Beliefs(weights, graph, tolerance=1e-9).marginals == pytest.approx(exact, abs=error)
+
+
+def test_evidence_travels_as_far_as_it_reaches():
+    weights = {"token": np.zeros((1, 2)), "chain": 9 * (1 - np.eye(2)), "skip": np.zeros((2, 2))}
+    known, none = np.r_[1, np.zeros(39, int)], np.zeros(0, int)
+    beliefs = Beliefs(weights, TokenGraph(np.zeros((1, 40), int), known, none, none, none))
+    assert beliefs.marginals[1].min() > 0.99 and beliefs.sweeps == 40
+
+
 def test_a_distant_mention_counts_only_beside_its_value(spark, corpus_dir, documents, odd_texts):
     far = " and so on" * 200
     card, phone, email = "4111 1111 1111 1111", "+1 (316) 555-2121", "quillon.7@mail.example.org"
@@ -198,11 +217,20 @@ def test_a_distant_mention_counts_only_beside_its_value(spark, corpus_dir, docum
         f"write to {email} today{far} we met Quillon in town": [email, "Quillon"],
         f"we met Quillon in town{far} the one ending in 1111 or 555-2121": [],
         "ask info@example.org for info about it": ["info@example.org"],
+        f"write to marzipan@example.org today{far} we met Marzipan in town": [
+            "marzipan@example.org"
+        ],
+        f"write to quillonaxa@example.org today{far} we met Quillonaxb in town": [
+            "quillonaxa@example.org"
+        ],
         "ring (212) 555-0100 now": ["(212) 555-0100"],
         "version 1.2.3 of 2024-01-02 " + "2024 " * 300: [],
         "@" + "x" * 200_000 + " " + "9" * 200_000: [],
     } | dict.fromkeys(odd_texts, [])
-    model = fit_personal_data_model(read_corpus_table(spark, corpus_dir, "documents"))
+    # These texts have no match, so no training sample holds them.
+    plain = documents([(-1, "marzipan is sweet"), (-2, "more Marzipan")]).select("doc_id", "text")
+    corpus = read_corpus_table(spark, corpus_dir, "documents").select("doc_id", "text")
+    model = fit_personal_data_model(corpus.union(plain))
     texts = list(cases)
     for row in model.find(documents(list(enumerate(texts)))).collect():
         text = texts[row.doc_id]
