@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumflow.operators.keyed import stack
+from forumflow.operators.crawl import POSITION, Crawl
+from forumflow.operators.keyed import last_per_key, stack
 from forumflow.operators.posts import (
     POST_KEY,
     POST_SCHEMA,
@@ -17,7 +18,11 @@ from forumflow.operators.posts import (
     merge_action,
     merge_posts,
     read_current_posts,
+    typed_posts,
 )
+from forumflow.operators.runs import with_windows
+from forumflow.plans.run_log import RunLog
+from forumflow.sources.capture import Capture
 from forumflow.sources.site_table import SiteTable, site_shard
 from forumflow.sources.storage import Table, no_rows, output_folder, release, stage, stage_measured
 
@@ -45,6 +50,7 @@ class PostTable:
     def __init__(self, spark: SparkSession, output_dir: str | None):
         folder = output_folder(spark, output_dir, "current_posts")
         self._table = SiteTable(spark, folder, POST_SCHEMA)
+        self._merged_runs = RunLog(spark, f"{folder}/merged_runs")
         self._removed = Table.of_job(spark, output_dir, "removed_posts")
 
     @classmethod
@@ -64,12 +70,17 @@ class PostTable:
         A removed post comes back only if it was crawled after its deletion. If responses are given
         as ``evidence``, the same write removes the posts that they show deleted after the merge.
         """
-        changes, removals = self._changes(incoming), self._nothing()
-        if evidence is not None:
-            removals = self._log_removals(self._verdicts(changes.rows, evidence))
-        self._write(changes, removals)
-        actions = changes.rows.select(*POST_KEY, "action")
-        return self.read().join(actions, POST_KEY, "left").fillna("kept", ["action"])
+        return self._apply(self._changes(incoming), evidence)
+
+    def merge_runs(self, capture: Capture, evidence: DataFrame | None = None) -> DataFrame:
+        """``merge`` the posts of a capture's runs.
+
+        Merging a run again would change nothing, so only the runs that are new, or whose responses
+        or settings have changed since, are replayed. No body of any other run is read.
+        """
+        with self._merged_runs.changes(capture) as due:
+            changes = self._changes(_newest_crawled(due)) if due else self._nothing()
+            return self._apply(changes, evidence)
 
     def remove_deleted(self, sightings: DataFrame, evidence: DataFrame) -> DataFrame:
         """Remove the posts that responses show deleted since they were last stored or sighted.
@@ -81,6 +92,14 @@ class PostTable:
         self._write(self._nothing(), self._log_removals(of_stored))
         return verdicts
 
+    def _apply(self, changes: _Staged, evidence: DataFrame | None) -> DataFrame:
+        removals = self._nothing()
+        if evidence is not None:
+            removals = self._log_removals(self._verdicts(changes.rows, evidence))
+        self._write(changes, removals)
+        actions = changes.rows.select(*POST_KEY, "action")
+        return self.read().join(actions, POST_KEY, "left").fillna("kept", ["action"])
+
     def _changes(self, incoming: DataFrame) -> _Staged:
         """The incoming posts that are new or later than the stored ones, with their ``action``."""
         if self._removed.current():
@@ -117,4 +136,12 @@ class PostTable:
             self._table.rewrite(merged.join(removals.rows, POST_KEY, "left_anti"), shards)
 
     def _nothing(self) -> _Staged:
-        return _Staged(no_rows(self._table.spark, POST_SCHEMA), set())
+        return _Staged(no_rows(self._table.spark, f"{POST_SCHEMA}, action string"), set())
+
+
+def _newest_crawled(capture: Capture) -> DataFrame:
+    """Each post that has an id, typed, as the runs saw it last."""
+    crawl = Crawl(capture.responses, with_windows(capture.runs), capture.feeds)
+    crawled = typed_posts(crawl.posts()).where(F.col("post_id").isNotNull())
+    order = F.struct("crawled_at", "run_id", *POSITION).alias("order")
+    return last_per_key(crawled.select(*POST_KEY, *POST_VALUES, order), POST_KEY, F.col("order"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumflow.functions.text import has_text
-from forumflow.operators.crawl import POSITION, Crawl
+from forumflow.operators.crawl import Crawl
 from forumflow.operators.details import FALLBACK_KIND, accepted_details
 from forumflow.operators.keyed import last_per_key
 from forumflow.operators.listings import ListingReader, with_codes
@@ -20,6 +20,7 @@ from forumflow.operators.posts import (
     typed_posts,
 )
 from forumflow.plans.post_table import PostTable
+from forumflow.sources.capture import Capture
 from forumflow.sources.csv_files import read_csv, write_csv
 from forumflow.sources.storage import Versions, new_folder, output_folder, save
 from forumflow.sources.tables import read_table
@@ -53,18 +54,13 @@ def upsert_posts(
 
     Older rows never replace newer ones and missing text never erases text, so merging the same
     input again changes nothing. A post that ``apply_deletions`` removed from the same table comes
-    back only if it was crawled after its deletion. Only the sites in which a post changes are
-    rewritten, and with ``site``, only that site's responses are read.
+    back only if it was crawled after its deletion. Only the runs that changed since the last merge
+    are read, of all sites or of one ``site``, and only sites in which a post changes are rewritten.
     """
-    incoming = newest_crawled(Crawl.load(spark, data_dir, site=site))
-    return PostTable.started(spark, data_dir, output_dir).merge(incoming)
-
-
-def newest_crawled(crawl: Crawl) -> DataFrame:
-    """Each post that has an id, typed, as the runs saw it last."""
-    crawled = typed_posts(crawl.posts()).where(F.col("post_id").isNotNull())
-    order = F.struct("crawled_at", "run_id", *POSITION).alias("order")
-    return last_per_key(crawled.select(*POST_KEY, *POST_VALUES, order), POST_KEY, F.col("order"))
+    capture = Capture.load(spark, data_dir)
+    if site is not None:
+        capture = capture.of_runs(capture.runs.where(F.col("site") == site))
+    return PostTable.started(spark, data_dir, output_dir).merge_runs(capture)
 
 
 def apply_deletions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -88,8 +84,8 @@ def publish_current_posts(
     The runs' posts count as merged first, so a new post can be found deleted too, and a post
     crawled after its last 404 stays. Returns the records as read back from the files.
     """
-    output_dir, crawl = output_dir or new_folder(spark, "delivery"), Crawl.load(spark, data_dir)
-    PostTable.started(spark, data_dir, output_dir).merge(newest_crawled(crawl), crawl.responses)
+    output_dir, capture = output_dir or new_folder(spark, "delivery"), Capture.load(spark, data_dir)
+    PostTable.started(spark, data_dir, output_dir).merge_runs(capture, capture.responses)
     return common_csv_export(spark, data_dir, output_dir, start, end, maintained=True)
 
 
