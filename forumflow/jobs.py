@@ -22,7 +22,7 @@ from forumflow.plans import (
     site_exports,
     steps,
 )
-from forumflow.streaming import monitors, records, sightings
+from forumflow.streaming import deliveries, monitors, records, sightings
 
 Job = Callable[..., DataFrame]
 
@@ -30,7 +30,7 @@ _MODULES = (
     exports, site_exports, posts, steps, extraction, frontiers, capture, archive,
     fetching, listings, details, runs, tuning,
     history, engagement, authors, terms, search, links, sketches,
-    records, monitors, sightings,
+    records, monitors, sightings, deliveries,
     labels, reception, topics,
 )
 

@@ -35,7 +35,7 @@ RUNS_PER_BATCH = 100_000
 DELIVERY_REPORT = "delivered.txt"
 
 _BOARD_COLUMNS = ("run_id", "document_srl", "row_no", *BOARD.csv_columns)
-_MANIFEST_COLUMNS = (*EXPORT, "site", "outcome", "export_name", "records", "with_content")
+MANIFEST_COLUMNS = (*EXPORT, "site", "outcome", "export_name", "records", "with_content")
 
 
 @dataclass(frozen=True)
@@ -171,7 +171,7 @@ def update_exports(capture: Capture, folder: ExportFolder) -> DataFrame:
         .otherwise("skipped")
     )
     return after.join(before.toDF(*EXPORT, *earlier), EXPORT, "left").select(
-        *_MANIFEST_COLUMNS, action.alias("action"), "mark", *earlier[:-1]
+        *MANIFEST_COLUMNS, action.alias("action"), "mark", *earlier[:-1]
     )
 
 
@@ -224,7 +224,7 @@ def refresh_exports(
     late = late_responses(read_table(spark, data_dir, "responses")).groupBy("run_id").count()
     state = F.when(is_chosen, "refreshed").when(F.col("count") > 0, "stale").otherwise("current")
     listed = folder.manifest().join(firsts, EXPORT).join(late, "run_id", "left")
-    return listed.select(*_MANIFEST_COLUMNS, *counts.values(), state.alias("state"))
+    return listed.select(*MANIFEST_COLUMNS, *counts.values(), state.alias("state"))
 
 
 def export_whole_windows(
@@ -244,7 +244,7 @@ def _checked_manifest(
     job: ExportJob, spark: SparkSession, data_dir: str, output_dir: str | None, resume: bool
 ) -> DataFrame:
     folder = job.run_on(_checked_capture(spark, data_dir), job.folder(spark, output_dir), resume)
-    return folder.manifest().select(*_MANIFEST_COLUMNS)
+    return folder.manifest().select(*MANIFEST_COLUMNS)
 
 
 def _checked_capture(spark: SparkSession, data_dir: str) -> Capture:

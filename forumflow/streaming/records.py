@@ -63,7 +63,7 @@ def listing_records(spark: SparkSession, folder: str) -> FirstSeenTable:
 
 
 def stream_board_enrichment(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every_seconds: int = 0
 ) -> DataFrame:
     """Append board rows merged with their detail pages as both arrive, whichever comes first.
 
@@ -100,7 +100,8 @@ def stream_board_enrichment(
     enriched = pairs.select(
         "listing_response_id", "pos", "detail_response_id", "run_id", *exported(_ENRICHED_COLUMNS)
     )
-    return append_stream(enriched, output_folder(spark, output_dir, "stream_board_enrichment"))
+    folder = output_folder(spark, output_dir, "stream_board_enrichment")
+    return append_stream(enriched, folder, every_seconds)
 
 
 def _period(micros: Column) -> Column:

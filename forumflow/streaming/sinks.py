@@ -112,10 +112,10 @@ class FirstSeenTable:
         return self._table.read(self._schema)
 
 
-def append_stream(rows: DataFrame, folder: str) -> DataFrame:
+def append_stream(rows: DataFrame, folder: str, every_seconds: int = 0) -> DataFrame:
     """Append a stream's rows to a table exactly once, and return the table."""
     writer = rows.writeStream.format("parquet").option("path", f"{folder}/table")
-    _run(rows.sparkSession, writer, folder)
+    _run(rows.sparkSession, writer, folder, every_seconds)
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/table")
 
 
@@ -136,9 +136,7 @@ def for_each_batch(
     _run(rows.sparkSession, writer, folder, every_seconds)
 
 
-def _run(
-    spark: SparkSession, writer: DataStreamWriter, folder: str, every_seconds: int = 0
-) -> None:
+def _run(spark: SparkSession, writer: DataStreamWriter, folder: str, every_seconds: int) -> None:
     """Run a stream over what has arrived or, with ``every_seconds``, until it is stopped.
 
     Both ways share their saved progress, so a stream that has caught up can go live, and back.

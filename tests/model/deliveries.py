@@ -59,3 +59,7 @@ def export_site_dates(m, start=date(2026, 1, 10), end=date(2026, 2, 5)):
             elif dataset == "articles":
                 row |= {"tags": "", "content_text": m.text_of(detail)}
             yield row | dict.fromkeys(lacking)
+
+
+def stream_exports(model):
+    return model.export_all_runs

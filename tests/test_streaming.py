@@ -12,13 +12,14 @@ from pyspark.errors import StreamingQueryException
 from forumflow.jobs import JOBS
 from forumflow.operators import keyed
 from forumflow.streaming import sinks
+from forumflow.streaming.deliveries import stream_exports
 from forumflow.streaming.monitors import stream_feed_progress
 from forumflow.streaming.records import listing_records, stream_listing_records
 from forumflow.streaming.sightings import announced_posts, stream_new_posts
-from tests.made_up import article_page, feed, run, snapshot
+from tests.made_up import article_page, feed, question_page, run, snapshot
 from tests.model import expected_results
 from tests.model.crawl import by
-from tests.support import add_file, assert_rows, rows_of, write_tables
+from tests.support import add_file, assert_rows, files_in, read_csv_file, rows_of, write_tables
 
 SOURCES = {
     "stream_listing_records": "responses",
@@ -161,3 +162,28 @@ def test_seen_posts_need_no_state_and_a_late_one_is_announced_once(spark, tmp_pa
     expected = [("s", "1", "first"), ("s", "2", "late"), ("other", "1", None)]
     assert_rows(table.read().select("site", "post_id", "title"), expected)
     assert not (tmp_path / "stream_new_posts/progress/state").exists()
+
+
+def test_live_exports_replace_only_the_files_of_runs_with_arrivals(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path / "in",
+        responses=[question_page("done"), question_page(run_id=2, status=500)],
+        crawl_runs=[run("social"), run("social", run_id=2)],
+        feeds=[feed("questions")],
+    )
+    root = tmp_path / "stream_exports/csv"
+
+    def titles():
+        return sorted(read_csv_file(path)[1][1] for path in root.rglob("*.csv"))
+
+    with running(spark, stream_exports, data_dir, tmp_path) as wait_until:
+        wait_until(lambda: titles() == ["done"])
+        before = files_in(root)
+        add_file(data_dir, "responses", [question_page("retried", run_id=2, attempt=2)])
+        wait_until(lambda: titles() == ["done", "retried"])
+    assert before.items() < files_in(root).items()
+
+    before = files_in(tmp_path / "stream_exports/batches")
+    manifest = stream_exports(spark, data_dir, str(tmp_path)).where("dataset = 'questions'")
+    assert_rows(manifest.select("run_id", "records"), [(1, 1), (2, 1)])
+    assert files_in(tmp_path / "stream_exports/batches") == before
