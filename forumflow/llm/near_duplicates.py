@@ -2,7 +2,11 @@
 
 Pairs of documents never become rows. Texts that share a trie are dealt to *blocks* of bounded size.
 Two blocks whose texts share a prefix make a *tile*, which one task verifies by a matrix product and
-reduces to one row per linked text. A group of near copies of any size thus spreads over many tasks.
+reduces to one row per linked text.
+
+A group that fills several blocks is first compared with its centre. The texts near enough to that
+are proven to be a *clique*, so their links are counted without comparing any two of them. Only the
+others need tiles, because their exact numbers of links cannot be had in any other way.
 """
 
 from __future__ import annotations
@@ -16,18 +20,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumflow.llm.arrays import rows_to_lists
-from forumflow.llm.shingles import Forest, jaccard_matrix, shingle_hashes
+from forumflow.llm.shingles import Forest, jaccard_matrix, near_centre, shingle_hashes
 from forumflow.llm.tables import identified_texts, one_per_id
 from forumflow.llm.texts import Columns, TextBuffer, is_space, map_texts
 from forumflow.operators.bloom import MAX_BROADCAST_KEYS, probably_among
 from forumflow.operators.graph import connected_components
-from forumflow.operators.keyed import first_per_key, lookup, stack
+from forumflow.operators.keyed import first_per_key, lookup, stack, top_per_key
 from forumflow.session import shuffle_width
 from forumflow.sources.storage import release, stage, stage_measured
 
 # A text weighs its bytes, but at least this much, which bounds the number of texts in a block.
 _LEAST_WEIGHT = 2048
 
+# So many texts of a group decide its centre by their majority.
+_MODELS = 5
+
 
 def find_near_duplicates(
     docs: DataFrame,
@@ -42,7 +49,8 @@ def find_near_duplicates(
 
     The matched prefixes are shortened until a pair right at the threshold is found with
     ``target_recall``; closer pairs are found more surely still. Whether two texts are candidates
-    does not depend on any other text. Every link is verified exactly.
+    does not depend on any other text. Every link is verified exactly, for which a task needs some
+    twenty times the bytes of two blocks, or of two texts that are longer than ``block_bytes``.
 
     Returns per document ``doc_id``, ``class_id`` (the least id that links lead to), ``class_size``
     and ``n_links``, the number of other documents linked to it, copies included. Words are compared
@@ -59,17 +67,35 @@ def find_near_duplicates(
     release(placed)
 
     leaves = stage(_leaves_of_shared_tries(distinct), "leaves")
-    homes, seen = stage_measured(_home_blocks(leaves, block_bytes), "homes", texts=F.count("*"))
-    tiles = stage(_tiles(leaves.join(homes, "doc_id")), "tiles")
-    candidates = homes.join(distinct.select("doc_id", "copies"), "doc_id")
+    groups = stage(_home_groups(leaves), "groups")
+    copies = distinct.select("doc_id", "copies")
+    is_crowded = (F.col("blocks") > 1) & (F.col("texts") > 2 * _MODELS)
+    dealt, seen = stage_measured(
+        _in_blocks(groups, ["group"], block_bytes).join(copies, "doc_id"),
+        "dealt",
+        texts=F.count("*"),
+        crowded=F.count_if(is_crowded),
+    )
     texts = identified_texts(docs)
     if seen["texts"] <= MAX_BROADCAST_KEYS:
-        texts = probably_among(texts, homes.select("doc_id"), seen["texts"])
-    blocks = stage(one_per_id(texts).join(candidates, "doc_id"), "blocks")
-
-    links = stage(_verify(tiles, blocks, threshold, width), "links")
+        texts = probably_among(texts, dealt.select("doc_id"), seen["texts"])
+    blocks = stage(one_per_id(texts).join(dealt, "doc_id"), "blocks")
+    spent = [members, distinct, leaves, groups, dealt, blocks]
+
+    homes = dealt.withColumn("clique", F.lit(None).cast("long"))
+    if seen["crowded"]:
+        cliques = stage(_cliques(blocks.where(is_crowded), threshold, width), "cliques")
+        marked = dealt.select("doc_id", "weight", "copies", "group").join(cliques, "doc_id", "left")
+        homes = stage(_in_blocks(marked, ["group", "clique"], block_bytes), "homes")
+        blocks = blocks.select("doc_id", "text").join(homes, "doc_id")
+        spent += [cliques, homes]
+
+    tries = stage(_tries_of_blocks(leaves, homes), "tries")
+    tiles = stage(_tiles(tries), "tiles")
+    verified = _verify(tiles, blocks.select("block", "doc_id", "copies", "text"), threshold, width)
+    links = stage(stack([verified, _clique_links(homes)]), "links")
     classes = stage(_classes(members, distinct, links), "classes")
-    release(members, distinct, leaves, homes, tiles, blocks, links)
+    release(*spent, tries, tiles, links)
     return classes
 
 
@@ -100,8 +126,8 @@ def _leaves_of_shared_tries(distinct: DataFrame) -> DataFrame:
     return lookup(leaves, tries.where(F.col("texts") > 1), ["root"])
 
 
-def _home_blocks(leaves: DataFrame, block_bytes: int) -> DataFrame:
-    """Put each text into one block of the largest trie that it or a text beside it lies in.
+def _home_groups(leaves: DataFrame) -> DataFrame:
+    """Each text's ``group``: the root of the largest trie that it or a text beside it lies in.
 
     Any choice of blocks covers all candidates, but a block travels once for each block that it
     meets. Looking one step further keeps the outliers of a large group from each making their own.
@@ -109,22 +135,68 @@ def _home_blocks(leaves: DataFrame, block_bytes: int) -> DataFrame:
     largest = F.max("trie").alias("trie")
     own = leaves.withColumn("trie", F.struct("texts", "root")).groupBy("doc_id").agg(largest)
     beside = lookup(leaves, own, ["doc_id"]).groupBy("root").agg(largest)
-    chosen = stage(
-        lookup(leaves, beside, ["root"]).groupBy("doc_id", "weight").agg(largest), "tries"
+    chosen = lookup(leaves, beside, ["root"]).groupBy("doc_id", "weight").agg(largest)
+    return chosen.select("doc_id", "weight", F.col("trie.root").alias("group"))
+
+
+def _in_blocks(texts: DataFrame, keys: list[str], block_bytes: int) -> DataFrame:
+    """Give a ``block`` to each of the ``texts`` that agree in some keys, one of their ``blocks``."""
+    keyed = texts.withColumn("key", F.struct(*keys))
+    loads = keyed.groupBy("key").agg(
+        F.count("*").alias("texts"), F.ceil(F.sum("weight") / block_bytes).alias("blocks")
+    )
+    part = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    return lookup(keyed, loads, ["key"]).withColumn("block", F.xxhash64("key", part)).drop("key")
+
+
+def _cliques(crowds: DataFrame, threshold: float, width: int) -> DataFrame:
+    """The ``doc_id`` of each text near the centre of its group, which then names its ``clique``."""
+
+    def find_members(block: pa.Table) -> pa.Table:
+        is_model = block["is_model"].to_numpy()
+        is_member = near_centre(block["text"], is_model, threshold, width) & ~is_model
+        return pa.table({"doc_id": block["doc_id"], "clique": block["group"]}).filter(is_member)
+
+    texts = crowds.select("group", "block", "doc_id", "text")
+    models = top_per_key(texts.drop("block"), ["group"], [F.xxhash64("doc_id"), "doc_id"], _MODELS)
+    shown = models.drop("place").join(texts.select("group", "block").distinct(), "group")
+    return (
+        stack([shown.withColumn("is_model", F.lit(True)), texts])
+        .fillna(False)
+        .repartition(shuffle_width(crowds.sparkSession), "block")
+        .groupBy("block")
+        .applyInArrow(find_members, "doc_id long, clique long")
     )
-    loads = chosen.groupBy("trie").agg(F.sum("weight").alias("load"))
-    part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("load") / block_bytes))
-    return lookup(chosen, loads, ["trie"]).select("doc_id", F.xxhash64("trie", part).alias("block"))
 
 
-def _tiles(leaves: DataFrame) -> DataFrame:
-    """The blocks ``left`` and ``right`` of which two texts match in a trie down to its depth."""
-    tries = leaves.groupBy("root", "block").agg(F.sort_array(F.collect_list("path")))
-    meetings = tries.toDF("root", "left", "left_paths").join(
-        tries.toDF("root", "right", "right_paths"), "root"
+def _clique_links(homes: DataFrame) -> DataFrame:
+    """Each member of a clique with its number of ``links`` to the others, and their ``leader``."""
+    members = homes.where(F.col("clique").isNotNull())
+    sums = members.groupBy("clique").agg(
+        F.sum("copies").alias("size"), F.min("doc_id").alias("leader")
     )
-    matches = meetings.where((F.col("left") <= F.col("right")) & (_closest_paths() == 0))
-    return matches.select("left", "right").distinct()
+    links = (F.col("size") - F.col("copies")).alias("links")
+    return lookup(members, sums, ["clique"]).select("doc_id", links, "leader")
+
+
+def _tries_of_blocks(leaves: DataFrame, homes: DataFrame) -> DataFrame:
+    paths = F.sort_array(F.collect_list("path")).alias("paths")
+    placed = leaves.join(homes.select("doc_id", "clique", "block"), "doc_id")
+    return placed.groupBy("root", "clique", "block").agg(paths)
+
+
+def _tiles(tries: DataFrame) -> DataFrame:
+    """The blocks ``left`` and ``right`` of which two texts match in a trie down to its depth.
+
+    Two blocks of one clique never meet, not even as a row of a join.
+    """
+    left, right = (tries.toDF("root", f"{n}_clique", n, f"{n}_paths") for n in ("left", "right"))
+    own, other = F.col("left_clique"), F.col("right_clique")
+    is_in_order = other.isNotNull() | (F.col("left") <= F.col("right"))
+    loose = left.where(own.isNull()).join(right, "root").where(is_in_order)
+    cliques = right.select("root", "right_clique").distinct()
+    across = left.join(cliques, "root").where(own < other).join(right, cliques.columns)
+    return stack([loose, across]).where(_closest_paths() == 0).select("left", "right").distinct()
 
 
 def _closest_paths() -> Column:

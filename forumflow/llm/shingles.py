@@ -106,6 +106,19 @@ def jaccard_matrix(texts: pa.Array, left: np.ndarray, right: np.ndarray, width:
     return overlaps / (sizes[left, None] + sizes[right] - overlaps)
 
 
+def near_centre(texts: pa.Array, is_model: np.ndarray, threshold: float, width: int) -> np.ndarray:
+    """Which texts are so near a centre that any two of them are ``threshold`` similar for certain.
+
+    The centre is the set of shingles that most of the model texts have. At worst, two texts lack
+    different ones of those and add different ones of their own.
+    """
+    rows, shingles = _shingle_sets(TextBuffer(texts), width)
+    in_centre = 2 * np.bincount(shingles, is_model[rows]) > is_model.sum()
+    size, held = in_centre.sum(), np.bincount(rows, in_centre[shingles])
+    lacking, added = size - held, np.bincount(rows) - held
+    return (size - 2 * lacking) / (size + 2 * added) >= threshold
+
+
 def _shingle_sets(buffer: TextBuffer, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of text and shingle, by shingle. Bytes, not hashes, tell them apart."""
     words = buffer.words()

@@ -11,8 +11,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from forumflow.llm import burrows_wheeler, queries
+from forumflow.llm import burrows_wheeler, near_duplicates, queries
 from forumflow.llm.arrays import from_binary
 from forumflow.llm.exact_duplicates import find_exact_duplicates, grow_directory
 from forumflow.llm.near_duplicates import find_near_duplicates
@@ -81,6 +82,40 @@ def test_links_are_exact_across_blocks_chains_and_odd_rows(documents, odd_texts)
     assert_rows(found, brute_force.near_duplicates(rows))
 
 
+def edited_copies(words, count, name):
+    """Copies of a text, each with another word replaced by one of its own."""
+    places = (number % len(words) for number in range(count))
+    return [" ".join([*words[:at], f"{name}{n}", *words[at + 1 :]]) for n, at in enumerate(places)]
+
+
+def test_the_tiles_of_a_tight_group_grow_with_it_rather_than_with_its_square(
+    documents, monkeypatch
+):
+    words, tiles, verify = [f"w{number}" for number in range(150)], [], near_duplicates._verify
+    monkeypatch.setattr(
+        near_duplicates, "_verify", lambda *given: tiles.append(given[0].count()) or verify(*given)
+    )
+    for size in (200, 800):
+        rows = list(enumerate([*edited_copies(words, size, "own"), " ".join(words[:115])]))
+        found = find_near_duplicates(documents(rows), block_bytes=2**15)
+        assert_rows(found, [*((n, 0, size, size - 1) for n in range(size)), (size, size, 1, 0)])
+    assert tiles[1] <= 4 * tiles[0] <= 60
+
+
+def test_links_between_two_cliques_are_verified(documents, monkeypatch):
+    words, home_groups = [f"w{number}" for number in range(100)], near_duplicates._home_groups
+    texts = [*edited_copies(words[:95], 40, "a"), *edited_copies(words[4:], 40, "b")]
+    monkeypatch.setattr(
+        near_duplicates,
+        "_home_groups",
+        lambda leaves: home_groups(leaves).withColumn("group", F.expr("doc_id div 40")),
+    )
+    rows = list(enumerate([*texts, texts[7]]))
+    expected = brute_force.near_duplicates(rows)
+    assert len({links for *_, links in expected}) > 4
+    assert_rows(find_near_duplicates(documents(rows), block_bytes=2**15), expected)
+
+
 def test_a_close_pair_elsewhere_costs_no_link_at_the_threshold(documents):
     pair = [" ".join(f"p17w{number}" for number in range(size)) for size in (84, 104)]
     close = " ".join(f"c{number}" for number in range(500))
