@@ -8,6 +8,9 @@ import numpy as np
 
 from forumflow.llm.arrays import changes, mix
 
+# A long text is hashed in slices of so many times the length of a window.
+_WINDOWS_PER_SLICE = 2**13
+
 
 def window_runs(
     data: np.ndarray, offsets: np.ndarray, window: int, anchor_length: int
@@ -19,29 +22,41 @@ def window_runs(
     two runs have their anchor.
     """
     padded = np.append(data, np.zeros(window, np.uint8))
-    anchor_length = max(anchor_length, 1)
-    table = mix(np.arange(1, 257, dtype=np.uint64))
-    hashes = table.take(padded)
-    for step, multiplier in zip(_doublings(anchor_length), mix(table) | 1):
-        hashes = hashes[:-step] * multiplier + hashes[step:]
-    anchors = hashes
-    for step in _doublings(window - anchor_length + 1):
-        anchors = np.minimum(anchors[:-step], anchors[step:])
-
     ends = np.maximum(offsets[1:] - window + 1, offsets[:-1])
-    is_cut = changes(anchors)
+    is_cut, at_cuts, step = np.zeros(len(data) + 1, bool), [], window * _WINDOWS_PER_SLICE
     is_cut[offsets] = is_cut[ends] = True
-    # Where an equal anchor takes over, a run may repeat itself, so it is cut. One such cut in a
-    # window's length is enough, and keeps the runs of periodic text few.
-    relays = np.flatnonzero((hashes[: len(data)] == anchors[:-1]) & ~is_cut[1:]) + 1
-    stretches = np.searchsorted(np.flatnonzero(is_cut), relays)
-    is_cut[relays[changes(stretches) | changes(relays // window)]] = True
+    for first in range(0, len(is_cut), step):
+        lead, own = min(first, 1), is_cut[first : first + step]
+        covered = padded[first - lead : first + step + window - 1]
+        hashes, anchors = _hashes_and_anchors(covered, window, max(anchor_length, 1))
+        own |= changes(anchors)[lead:]
+        # Where an equal anchor takes over, a run may repeat itself, so it is cut. One such cut in
+        # a window's length is enough, and keeps the runs of periodic text few.
+        relays = np.flatnonzero(hashes[: len(anchors) - 1] == anchors[:-1]) + 1 - lead
+        relays = relays[~own[relays]]
+        stretches = np.searchsorted(np.flatnonzero(own), relays)
+        own[relays[changes(stretches) | changes(relays // window)]] = True
+        at_cuts.append(anchors[lead:][own])
 
-    cuts = np.flatnonzero(is_cut)
+    cuts, anchors = np.flatnonzero(is_cut), np.concatenate(at_cuts)
     rows = np.searchsorted(offsets, cuts[:-1], "right") - 1
     runs = np.flatnonzero(cuts[:-1] < ends[rows])
     starts, sizes = cuts[runs] - offsets[rows[runs]], np.diff(cuts)[runs]
-    return rows[runs], anchors[cuts[runs]].view(np.int64), np.int32(starts), np.int32(sizes)
+    return rows[runs], anchors[runs].view(np.int64), np.int32(starts), np.int32(sizes)
+
+
+def _hashes_and_anchors(
+    data: np.ndarray, window: int, anchor_length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every substring of ``anchor_length``, and the least of them in every window."""
+    table = mix(np.arange(1, 257, dtype=np.uint64))
+    hashes = table.take(data)
+    for step, multiplier in zip(_doublings(anchor_length), mix(table) | 1):
+        hashes = hashes[:-step] * multiplier + hashes[step:]
+    anchors = hashes
+    for step in _doublings(window - anchor_length + 1):
+        anchors = np.minimum(anchors[:-step], anchors[step:])
+    return hashes, anchors
 
 
 def _doublings(length: int) -> Iterator[int]:

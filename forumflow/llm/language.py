@@ -11,9 +11,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumflow.llm.arrays import segment_sums, tally
+from forumflow.llm.arrays import segment_sums, sum_tallies, tally
 from forumflow.llm.tables import whole_text
-from forumflow.llm.texts import Columns, map_chunks, map_texts
+from forumflow.llm.texts import BETWEEN_CHARACTERS, Columns, map_chunks, map_texts, slices
 
 UNDETERMINED = "und"
 
@@ -41,17 +41,26 @@ class CharacterGrams:
 
     def counts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A sparse matrix of texts by buckets, as rows, columns and counts in row order."""
-        padded = [f" {text} " for text in pc.utf8_lower(texts).to_pylist()]
-        points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
-        numbers = np.arange(len(padded), dtype=np.uint32)
-        rows = np.repeat(numbers << self.bits, [len(text) for text in padded])
+        padded = pc.binary_join_element_wise("", pc.utf8_lower(texts), "", " ")
+        numbers = np.arange(len(texts), dtype=np.uint32) << self.bits
+        tallies, letters = [], np.empty((2, 0), np.uint32)
+        for parts in map(pa.Array.to_pylist, slices(padded, BETWEEN_CHARACTERS)):
+            points = np.frombuffer("".join(parts).encode("utf-32-le"), np.uint32)
+            lead = letters[:, -self.longest :]
+            letters = np.hstack([lead, [points, np.repeat(numbers, list(map(len, parts)))]])
+            tallies.append(tally(self._cells(*letters, lead.shape[1])))
+        filled, counts = sum_tallies(tallies)
+        return filled >> self.bits, filled & (2**self.bits - 1), counts
+
+    def _cells(self, points: np.ndarray, rows: np.ndarray, counted: int) -> np.ndarray:
+        """The row and bucket of each n-gram that ends after the code points already ``counted``."""
         cells, hashes = [], np.ones(len(points) + 1, np.uint32)
         for last in range(self.longest):
             hashes = ((hashes[:-1] >> 15) ^ hashes[:-1] ^ points[last:]) * _MULTIPLIER
-            is_in_one_text = rows[: len(hashes)] == rows[last:]
-            cells.append((rows[last:] | (hashes >> (32 - self.bits)))[is_in_one_text])
-        filled, counts = tally(np.concatenate(cells))
-        return filled >> self.bits, filled & (2**self.bits - 1), counts
+            is_new = rows[: len(hashes)] == rows[last:]
+            is_new[: max(counted - last, 0)] = False
+            cells.append((rows[last:] | (hashes >> (32 - self.bits)))[is_new])
+        return np.concatenate(cells)
 
 
 @dataclass(frozen=True)
@@ -66,6 +75,7 @@ class LanguageModel:
 
         A text that is null or has no letter gets 'und' and 0, as do all texts if no language was
         learned. Ties go to the language that sorts first. Every row is scored, whatever its id.
+        A long text is counted a slice at a time, and needs some ten times its bytes.
         """
         if not self.languages:
             return docs.select(

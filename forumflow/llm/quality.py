@@ -22,11 +22,13 @@ from forumflow.llm.arrays import (
     to_binary,
     to_lists,
 )
-from forumflow.llm.texts import Columns, TextBuffer, map_texts, text_score
+from forumflow.llm.texts import Columns, TextBuffer, Words, map_texts, text_score
 from forumflow.llm.training import Parameters, SampleBound, binary_targets, minimize, sigmoid
 
 PASSAGE_WORDS = 48
 
+_PASSAGES_PER_SLICE = 2**12
+
 # Bytes are counted in these classes, and all others in one more.
 _BYTE_CLASSES = (
     b"aeiou",
@@ -54,32 +56,44 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """
     buffer = TextBuffer(texts)
     words = buffer.words()
-    hashes = buffer.hashes(words)
     counts = np.maximum(-(-words.per_text // PASSAGE_WORDS), 1)
     text, place, offsets = owners_of(counts), ranges(0, counts), offsets_of(counts)
     first_words = words.offsets[text] + place * words.per_text[text] // counts[text]
     first_bytes = np.append(words.starts, 0)[first_words]
     first_bytes[offsets[:-1]] = buffer.offsets[:-1]
-    word_counts = np.diff(first_words, append=len(hashes))
-    byte_counts = np.diff(first_bytes, append=len(buffer.data))
+    borders = np.c_[[first_words, first_bytes], [len(words.starts), len(buffer.data)]]
+    features = [
+        _describe(buffer, words, *borders[:, first : first + _PASSAGES_PER_SLICE + 1])
+        for first in range(0, len(text), _PASSAGES_PER_SLICE)
+    ]
+    return np.concatenate(features), offsets
+
+
+def _describe(
+    buffer: TextBuffer, all_words: Words, word_borders: np.ndarray, byte_borders: np.ndarray
+) -> np.ndarray:
+    """The features of the consecutive passages between some borders."""
+    own, data = slice(*word_borders[[0, -1]]), buffer.data[byte_borders[0] : byte_borders[-1]]
+    words = buffer.slices(all_words.starts[own], all_words.ends[own])
+    word_counts, byte_counts = np.diff(word_borders), np.diff(byte_borders)
 
     def shares(classes: np.ndarray, width: int, sizes: np.ndarray) -> np.ndarray:
-        cells = np.repeat(np.arange(len(text)) * width, sizes) + classes
-        counted = np.bincount(cells, minlength=len(text) * width).reshape(-1, width)
+        cells = np.repeat(np.arange(len(sizes)) * width, sizes) + classes
+        counted = np.bincount(cells, minlength=len(sizes) * width).reshape(-1, width)
         return counted / np.maximum(sizes, 1)[:, None]
 
     # Each word's hash gets its passage's number in the upper bits.
-    placed = (owners_of(word_counts) << 32) | (hashes >> 32).astype(np.int64)
-    distinct = np.bincount(tally(placed)[0] >> 32, minlength=len(text))
+    placed = (owners_of(word_counts) << 32) | (buffer.hashes(words) >> 32).astype(np.int64)
+    distinct = np.bincount(tally(placed)[0] >> 32, minlength=len(word_counts))
     columns = [
-        shares(_CLASS_OF_BYTE[buffer.data], len(_BYTE_CLASSES) + 1, byte_counts),
+        shares(_CLASS_OF_BYTE[data], len(_BYTE_CLASSES) + 1, byte_counts),
         shares(np.minimum(words.lengths, _WORD_LENGTHS) - 1, _WORD_LENGTHS, word_counts),
         shares(placed % _WORD_BUCKETS, _WORD_BUCKETS, word_counts),
         shares(np.diff(placed, prepend=-1) == 0, 2, word_counts)[:, 1],
         (word_counts - distinct) / np.maximum(word_counts, 1),
         word_counts / PASSAGE_WORDS,
     ]
-    return np.sqrt(np.column_stack(columns), dtype=np.float32), offsets
+    return np.sqrt(np.column_stack(columns), dtype=np.float32)
 
 
 class Attention:
@@ -144,7 +158,8 @@ class QualityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id``, ``score`` from 0 to 1, and the ``attention`` on each passage.
 
-        Only the text counts, and null is empty. Every row is scored, whatever its id.
+        Only the text counts, and null is empty. Every row is scored, whatever its id. A long text
+        is described some passages at a time, and needs about ten times its bytes.
         """
 
         def score_texts(texts: pa.Array) -> Columns:

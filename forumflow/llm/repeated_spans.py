@@ -78,7 +78,8 @@ def find_repeated_spans(
     are folded and the rest cut again by ever longer anchors before they are merged.
 
     Null and short texts have no spans. Rows without an id take no part; rows that share an id are
-    one document, with the text of least hash. No documents give no rows.
+    one document, with the text of least hash. No documents give no rows. A long text is hashed a
+    slice at a time, and needs a few times its bytes.
     """
     anchored = stage(one_per_id(_with_anchors(identified_texts(docs), min_length)), "anchors")
     # A later copy of a whole text goes entirely, and none of its windows is the first of its kind.

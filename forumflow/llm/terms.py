@@ -11,8 +11,25 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumflow.llm.arrays import changes, from_lists, mix, offsets_of, owners_of, tally, to_lists
-from forumflow.llm.texts import Columns, TextBuffer, is_alphanumeric, map_chunks, map_texts
+from forumflow.llm.arrays import (
+    changes,
+    from_lists,
+    mix,
+    offsets_of,
+    owners_of,
+    sum_tallies,
+    tally,
+    to_lists,
+)
+from forumflow.llm.texts import (
+    BETWEEN_WORDS,
+    Columns,
+    TextBuffer,
+    is_alphanumeric,
+    map_chunks,
+    map_texts,
+    slices,
+)
 
 # Stems of these numbers of bytes match the inflections of a word in any language.
 STEM_LENGTHS = (4, 5, 6, 7)
@@ -52,12 +69,10 @@ class Vocabulary:
         self.terms = np.unique(terms)
 
     def count(self, texts: pa.Array) -> TermCounts:
-        terms, rows, words_per_text = _occurrences(texts)
         # A table of bits turns away nearly all other terms before the exact search.
         may_be_known = np.zeros(2**_FILTER_BITS, bool)
         may_be_known[self.terms & (2**_FILTER_BITS - 1)] = True
-        passed = np.flatnonzero(may_be_known[terms & (2**_FILTER_BITS - 1)])
-        terms, rows, counts = _distinct(terms[passed], rows[passed])
+        terms, rows, counts, words_per_text = _counted(texts, may_be_known)
         known = np.isin(terms, self.terms)
         columns = np.searchsorted(self.terms, terms[known])
         return TermCounts(rows[known], columns, counts[known], words_per_text)
@@ -98,8 +113,7 @@ def telling_terms(sample: DataFrame, significance: float) -> np.ndarray:
 
     def count(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in chunks:
-            *occurrences, words_per_text = _occurrences(chunk["text"])
-            terms, rows, counts = _distinct(*occurrences)
+            terms, rows, counts, words_per_text = _counted(chunk["text"], np.ones(1, bool))
             weights = np.ceil(_UNITS * prominence(counts / words_per_text[rows])).astype(np.int64)
             firsts = np.flatnonzero(changes(terms))
             products = (weights * weights, weights * chunk["excess"].to_numpy()[rows])
@@ -132,6 +146,13 @@ def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return terms, np.concatenate(rows), words.per_text
 
 
-def _distinct(terms: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    cells, counts = tally((terms.view(np.uint64) << _ROW_BITS) | rows.view(np.uint64))
-    return (cells >> _ROW_BITS).view(np.int64), cells.view(np.int64) % 2**_ROW_BITS, counts
+def _counted(texts: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The terms whose lowest bits are ``wanted``, their rows and counts; and each row's words."""
+    tallies, words_per_text = [], 0
+    for terms, rows, words in map(_occurrences, slices(texts, BETWEEN_WORDS)):
+        passed = np.flatnonzero(wanted[terms & (len(wanted) - 1)])
+        tallies.append(tally((terms[passed] << _ROW_BITS | rows[passed]).view(np.uint64)))
+        words_per_text += words
+    cells, counts = sum_tallies(tallies)
+    terms, rows = (cells >> _ROW_BITS).view(np.int64), cells.view(np.int64) % 2**_ROW_BITS
+    return terms, rows, counts, words_per_text

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -14,12 +15,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from forumflow.llm.arrays import GOLDEN, changes, from_binary, mix, offsets_of, ranges, true_runs
+from forumflow.llm.arrays import (
+    GOLDEN,
+    changes,
+    from_binary,
+    mix,
+    offsets_of,
+    ranges,
+    to_binary,
+    true_runs,
+)
 from forumflow.llm.tables import whole_text
 
 # The arrays derived from so much text still fit a core's cache.
 CHUNK_BYTES = 2**18
 
+# A longer text is worked through in slices of about this size.
+SLICE_BYTES = 2**21
+
+# The bytes before which a slice may end.
+BETWEEN_WORDS = re.compile(rb"[\x09-\x0D\x20]")
+BETWEEN_CHARACTERS = re.compile(rb"[^\x80-\xBF]")
+
 Columns = Sequence[np.ndarray | pa.Array | list]
 
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
@@ -82,6 +99,16 @@ def _chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.
             yield batch.slice(first, end - first)
 
 
+def slices(texts: pa.Array, border: re.Pattern) -> Iterator[pa.Array]:
+    """For one slice of their bytes after another, the part of each text in it, empty or not."""
+    data, offsets = from_binary(texts)
+    start = 0
+    while found := border.search(data, start + SLICE_BYTES):
+        yield to_binary(data, offsets.clip(start, found.start())).cast(pa.string())
+        start = found.start()
+    yield to_binary(data, offsets.clip(start)).cast(pa.string()) if start else texts
+
+
 def is_space(data: np.ndarray) -> np.ndarray:
     """Which bytes are in ``WHITE_SPACE``."""
     return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))

@@ -101,6 +101,7 @@ class ToxicityModel:
         """Each row's ``doc_id`` and ``score`` from 0 to 1, by its text alone.
 
         A null or empty text gets the lowest score there is. Every row is scored, whatever its id.
+        A long text is counted a slice at a time, so it needs little more room than its own bytes.
         """
 
         def score_texts(texts: pa.Array) -> Columns:
