@@ -34,6 +34,7 @@ _SHAPE_BY_FIRST_BYTE[list(string.punctuation.encode())] = range(_NUMBER)
 _SHAPES = 2 * (_AT + 1) + 1
 _NEIGHBOURS = (-2, -1, 1, 2)
 FEATURES = 1 + _SHAPES + len(_NEIGHBOURS) * _SHAPES**2
+_FEATURE = np.min_scalar_type(FEATURES)
 
 # Shorter tokens recur by chance, and get no skip edges.
 _LEAST_ECHO_BYTES = 3
@@ -97,15 +98,15 @@ class Tokens:
         shapes[self._digits > 0] = _WITH_DIGITS
         numbers = np.flatnonzero(self._digits == lengths)
         shapes[numbers] = _NUMBER + np.minimum(lengths[numbers], _LONGEST_NUMBER) - 1
-        shapes = 2 * shapes + (starts != np.roll(self.words.ends, 1))
+        shapes = (2 * shapes + (starts != np.roll(self.words.ends, 1))).astype(_FEATURE)
 
         gap = max(_NEIGHBOURS)
         places = np.arange(len(shapes)) + gap * (self.rows + 1)
-        spaced = np.full(len(shapes) + gap * (len(self.texts) + 1), _SHAPES - 1)
+        spaced = np.full(len(shapes) + gap * (len(self.texts) + 1), _SHAPES - 1, _FEATURE)
         spaced[places] = shapes
         pairs = [shapes * _SHAPES + spaced[places + distance] for distance in _NEIGHBOURS]
         firsts = offsets_of([1, _SHAPES, *[_SHAPES**2] * len(pairs)])[:-1]
-        return np.stack([0 * shapes, shapes, *pairs]) + firsts[:, None]
+        return np.stack([0 * shapes, shapes, *pairs]) + firsts[:, None].astype(_FEATURE)
 
     def _likeness(self, tokens: np.ndarray) -> np.ndarray:
         """A hash that similar tokens share.

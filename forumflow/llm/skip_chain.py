@@ -40,7 +40,7 @@ class TokenGraph:
 
 
 class Beliefs:
-    """The outcome of passing messages along all edges at once, for as many ``sweeps`` as needed."""
+    """The outcome of passing messages along all edges at once, for the ``sweeps`` needed."""
 
     def __init__(self, weights: Parameters, graph: TokenGraph, tolerance: float = TOLERANCE):
         self._graph = graph
@@ -55,12 +55,13 @@ class Beliefs:
         to_echo, to_source = np.ones((2, len(own), len(graph.echoes)), own.dtype)
         beliefs, change, self.sweeps = _normalized(own), np.inf, 0
         while change > tolerance and self.sweeps < MAX_SWEEPS:
-            # What each end of an edge believes without the message that came over that edge.
-            self._lefts, self._rights = beliefs[:, :-1] / leftward, beliefs[:, 1:] / rightward
+            # Each end of an edge sends what it believes without the message from the other end.
             self._sources = beliefs[:, graph.sources] / to_source
             self._echoes = beliefs[:, graph.echoes] / to_echo
-            rightward = _normalized(self._chain.T @ self._lefts)
-            leftward = _normalized(self._chain @ self._rights)
+            rightward, leftward = (
+                _normalized(self._chain.T @ (beliefs[:, :-1] / leftward)),
+                _normalized(self._chain @ (beliefs[:, 1:] / rightward)),
+            )
             rightward[:, graph.lasts] = leftward[:, graph.lasts] = 1
             before, beliefs = beliefs, own.copy()
             beliefs[:, 1:] *= rightward
@@ -75,7 +76,7 @@ class Beliefs:
             beliefs[:, fixed] = own[:, fixed]
             change = np.abs(_normalized(beliefs) - before).max(initial=0)
             self.sweeps += 1
-        self.marginals = beliefs
+        self.marginals, self._rightward, self._leftward = beliefs, rightward, leftward
 
     def gradient(self, labels: np.ndarray, feature_count: int) -> Parameters:
         """The gradient of the labels' negative log-likelihood: expected against observed counts."""
@@ -87,7 +88,11 @@ class Beliefs:
             for errors in self.marginals - observed
         ]
         lefts = np.delete(np.arange(len(labels) - 1), graph.lasts)
-        chain = _expected_pairs(self._lefts[:, lefts], self._chain, self._rights[:, lefts])
+        chain = _expected_pairs(
+            self.marginals[:, lefts] / self._leftward[:, lefts],
+            self._chain,
+            self.marginals[:, lefts + 1] / self._rightward[:, lefts],
+        )
         skip = _expected_pairs(self._sources, self._skip, self._echoes)
         return {
             "token": np.stack(token, axis=1, dtype=observed.dtype),
