@@ -69,6 +69,71 @@ def token_pieces(docs, tokenizer, capacity, end_id):
     return rows
 
 
+def source_targets(sizes, weights, max_epochs=3):
+    """Share all words by weight, and keep resharing what sources above their cap cannot take."""
+    clamped = {}
+    while True:
+        free = {source: weight for source, weight in weights.items() if source not in clamped}
+        words = sum(sizes.values()) - sum(clamped.values())
+        shares = {source: words * weight / sum(free.values()) for source, weight in free.items()}
+        above = [source for source in free if shares[source] > max_epochs * sizes[source]]
+        if not above:
+            return clamped | shares
+        clamped |= {source: max_epochs * sizes[source] for source in above}
+
+
+def fewest_sequences(lengths, capacity, loads=()):
+    """Try every sequence for every length."""
+    if not lengths:
+        return len(loads)
+    first, *rest = lengths
+    options = [(*loads[:n], load + first, *loads[n + 1 :]) for n, load in enumerate((*loads, 0))]
+    return min(fewest_sequences(rest, capacity, own) for own in options if max(own) <= capacity)
+
+
+def language_posteriors(training, text, buckets, smoothing=0.01):
+    """Naive Bayes over n-grams of one to three characters that are spelled out, not hashed."""
+
+    def grams(text):
+        padded = f" {text.lower()} "
+        return [padded[at : at + n] for n in (1, 2, 3) for at in range(len(padded) - n + 1)]
+
+    joint = {}
+    for lang in sorted({lang for _, lang in training}):
+        own = [text for text, other in training if other == lang]
+        counts = Counter(gram for text in own for gram in grams(text))
+        joint[lang] = len(own) * math.prod(
+            (1 - smoothing) * counts[gram] / counts.total() + smoothing / buckets
+            for gram in grams(text)
+        )
+    return {lang: value / sum(joint.values()) for lang, value in joint.items()}
+
+
+def attended_score(weights, passages):
+    """A document's score under gated attention, one passage after another."""
+
+    def logistic(value):
+        return 1 / (1 + np.exp(-value))
+
+    pooled, total = 0, 0
+    for passage in passages:
+        encoded = np.tanh(passage @ weights["encoder"] + weights["encoder_bias"])
+        gated = np.tanh(encoded @ weights["content"]) * logistic(encoded @ weights["gate"])
+        odds = math.exp(gated @ weights["attention"])
+        pooled, total = pooled + odds * encoded, total + odds
+    return logistic(pooled / total @ weights["output"] + weights["output_bias"][0])
+
+
+def word_score(weights, bias, text):
+    """A linear score of each known word's count and share, for which it has a weight each."""
+    words, logit = re.findall("[a-z0-9]+", text.lower()), bias
+    for word, (by_count, by_share) in weights.items():
+        if count := words.count(word):
+            share = count / len(words)
+            logit += by_count * math.log2(1 + count) + by_share * math.tanh(100 * share)
+    return 1 / (1 + math.exp(-logit))
+
+
 def pattern_spans(text):
     """The kind, start and end of every email, IP address, card and phone number, in order."""
 

@@ -6,7 +6,7 @@ import json
 import os
 import zlib
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, cycle
 from pathlib import Path
 
 import numpy as np
@@ -59,6 +59,14 @@ def test_excess_weight_is_reshared_until_no_source_is_above_its_cap(documents):
     assert_rows(mix_sources(docs.repartition(3), repeating_weights([5, 2, 1])), rows_of(mix))
 
 
+def test_targets_are_those_of_plain_water_filling(documents):
+    sizes = {f"s{number:02d}": 1 + number**3 % 97 * (number % 3) for number in range(20)}
+    docs = documents([(0, "word " * size, None, source) for source, size in sizes.items()])
+    expected = brute_force.source_targets(sizes, dict(zip(sizes, cycle([5, 2, 1]))))
+    mix = mix_sources(docs, repeating_weights([5, 2, 1]))
+    assert dict(mix.select("source", "target").collect()) == pytest.approx(expected)
+
+
 def test_the_mixed_corpus_repeats_whole_rows(spark, documents, odd_texts):
     rows = [(1, "a b", None, "small")] * 2 + [(1, "c", None, "small"), (None, "d", None, None)]
     docs = documents([*rows, (2, odd_texts[-1], None, "unlisted")])
@@ -133,6 +141,13 @@ def test_a_plan_has_one_place_for_every_item(counts):
     assert placed == Counter(dict(enumerate(counts, 1)))
 
 
+@settings(deadline=None, max_examples=50, derandomize=True)
+@given(st.lists(st.integers(1, 12), min_size=1, max_size=8))
+def test_a_plan_needs_at_most_one_sequence_more_than_the_best_packing(lengths):
+    planned = packing_plan.plan_packing(np.bincount(lengths, minlength=13)).total()
+    assert 0 <= planned - brute_force.fewest_sequences(lengths, 12) <= 1
+
+
 def test_fitted_patterns_beat_best_fit_where_that_is_weak():
     histogram = np.bincount([51, 27, 22] * 600 + [40, 30, 30] * 300, minlength=101)
     assert packing_plan.plan_packing(histogram).total() == 900

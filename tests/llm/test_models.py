@@ -13,13 +13,13 @@ from hypothesis import strategies as st
 
 from forumflow.llm import quality, queries
 from forumflow.llm.label_model import fit_label_model
-from forumflow.llm.language import fit_language_model
+from forumflow.llm.language import CharacterGrams, fit_language_model
 from forumflow.llm.personal_data import fit_personal_data_model
 from forumflow.llm.personal_patterns import KINDS, pattern_spans
 from forumflow.llm.skip_chain import Beliefs, TokenGraph
 from forumflow.llm.tables import read_corpus_table
-from forumflow.llm.terms import telling_terms, word_terms
-from forumflow.llm.toxicity import fit_toxicity_model
+from forumflow.llm.terms import Vocabulary, telling_terms, word_terms
+from forumflow.llm.toxicity import ToxicityModel, fit_toxicity_model
 from forumflow.llm.training import SampleBound
 from tests.llm import brute_force
 from tests.support import assert_rows, rows_of
@@ -93,6 +93,15 @@ def test_attention_finds_the_one_bad_passage(spark, documents):
         assert row.score >= 0.7 or np.argmax(row.attention) == row.doc_id // 2 % 8
 
 
+def test_attention_over_many_documents_equals_that_over_each():
+    draw = np.random.default_rng(0)
+    shapes = quality.initial_weights(4, draw)
+    weights = {name: draw.normal(0, 0.5, values.shape) for name, values in shapes.items()}
+    features, offsets = draw.normal(0, 0.3, (12, quality.FEATURES)), np.array([0, 1, 8, 12])
+    plain = [brute_force.attended_score(weights, bag) for bag in np.split(features, offsets[1:-1])]
+    assert quality.Attention(weights, features, offsets).scores == pytest.approx(plain)
+
+
 def test_the_attention_gradient_matches_finite_differences():
     draw = np.random.default_rng(0)
     shapes = quality.initial_weights(4, draw)
@@ -132,6 +141,16 @@ def test_the_classifier_learns_from_word_lists_alone(spark, documents):
     assert scores[0] < 0.1 and min(scores[1], scores[2]) >= 0.7
 
 
+def test_toxicity_scores_equal_a_plain_linear_model(documents):
+    weights = {"bad": (1.0, 0.5), "dreadfully": (2.0, 0.0), "meh": (0.0, 1.5)}
+    terms = word_terms(list(weights))
+    matrix = np.array(list(weights.values()))[np.argsort(terms)].T
+    model = ToxicityModel([], None, Vocabulary(terms), matrix, -3.0)
+    texts = ["", "fine", "Bad, bad... DREADFULLY bad!", "meh " + "fine " * 300, "badge meh-bad"]
+    expected = enumerate(brute_force.word_score(weights, -3.0, text) for text in texts)
+    assert_rows(model.score(documents(enumerate(texts))), expected)
+
+
 def test_every_telling_term_is_kept_however_many_there_are(spark):
     # The terms are made up: 6,000 words, each of which two of the marked texts have.
     words = [f"{number:04d}" for number in range(6_000)]
@@ -151,6 +170,25 @@ def test_languages_of_held_out_documents(spark, corpus_dir, table):
     ) > 0.98
 
 
+def test_language_scores_equal_naive_bayes_without_hashing(documents):
+    training = [("the cat", "en"), ("The hat", "en"), ("le chat", "fr"), ("가 cat", "ko")]
+    docs = documents([(number, *row) for number, row in enumerate(training)])
+    model, texts = fit_language_model(docs, CharacterGrams(bits=20)), ["at", "Hat", "cat", "le 가"]
+    for row in model.predict(documents(enumerate(texts))).collect():
+        plain = brute_force.language_posteriors(training, texts[row.doc_id], 2**20)
+        assert row.lang_pred == max(plain, key=plain.get)
+        assert row.score == pytest.approx(plain[row.lang_pred], rel=1e-4)
+
+
+def test_held_out_languages_stay_unlearned_and_ties_go_to_the_first(spark, documents, tmp_path):
+    held_out = [number for number in range(30) if fold_of(number, 5) == 0]
+    one, other, *_ = sorted({*range(30)} - {*held_out})
+    rows = [(one, "same", "y"), (other, "same", "x"), *((n, "same", "a") for n in held_out)]
+    documents(rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.document_languages(spark, str(tmp_path))
+    assert_rows(found.select("lang_pred", "score"), [("x", 0.5)] * len(rows))
+
+
 def test_only_texts_with_letters_get_a_learned_language(documents, odd_texts):
     training = [(1, "a w w1 zzz", "en"), (2, "가나 다라", "ko"), (3, "가나", None), (None, None, "en")]
     docs = documents([*enumerate(odd_texts), (None, "A W"), (None, "A W")])
