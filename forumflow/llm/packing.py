@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from forumflow.llm.arrays import offsets_of, owners_of, ranges, to_binary
 from forumflow.llm.packing_plan import Pattern, plan_packing
@@ -26,14 +27,19 @@ _SLOT_COLUMNS = ("width", "first_rank", "ranks", "first_sequence", "per_sequence
 
 
 def cut_pieces(
-    docs: DataFrame, tokenizer_file: str | Path, capacity: int, end_id: int
+    docs: DataFrame,
+    tokenizer_file: str | Path,
+    capacity: int,
+    end_id: int,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Tokenize each row of ``docs`` (``doc_id``, ``text``), append ``end_id``, and cut it to fit.
 
     Only a document longer than ``capacity`` is cut, so that all pieces but the first are full.
     Returns ``doc_id``, ``piece`` from 0, its ``start`` in the document, ``length``, and ``ids`` as
     little-endian unsigned 32-bit numbers. A null or empty text gives one piece, the end id alone.
-    Repeated rows and rows without an id count as documents of their own.
+    Repeated rows and rows without an id count as documents of their own. Each piece also gets the
+    ``carried`` columns of its row.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     # A worker keeps a broadcast value from task to task, and with it the words that it has encoded.
@@ -50,10 +56,12 @@ def cut_pieces(
             ends = sizes[rows] - (counts[rows] - 1 - pieces) * capacity
             starts = np.maximum(ends - capacity, 0)
             payloads = to_binary(ids, offsets_of(ends - starts) * TOKEN.itemsize)
-            yield [chunk["doc_id"].take(rows), pieces, starts, ends - starts, payloads]
+            doc_ids, *others = chunk.drop_columns("text").take(rows).columns
+            yield [doc_ids, pieces, starts, ends - starts, payloads, *others]
 
-    schema = "doc_id long, piece int, start long, length long, ids binary"
-    return map_chunks(docs.select("doc_id", "text"), cut, schema, chunk_bytes=2**22)
+    own = StructType.fromDDL("doc_id long, piece int, start long, length long, ids binary")
+    schema = StructType([*own, *docs.select(*carried).schema])
+    return map_chunks(docs.select("doc_id", "text", *carried), cut, schema, chunk_bytes=2**22)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:

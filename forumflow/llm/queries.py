@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -79,10 +80,12 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str = ""
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
 
 
-def token_pieces(docs: DataFrame, tokenizer_dir: str = "") -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer_dir: str = "", carried: Sequence[str] = ()
+) -> DataFrame:
     """Cut documents with the tokenizer in a folder; by default, the one in ``TOKENIZER_DIR``."""
     tokenizer = _tokenizer_path(tokenizer_dir, TOKENIZER_FILE)
-    return cut_pieces(docs, tokenizer, SEQUENCE_LENGTH, END_OF_DOCUMENT)
+    return cut_pieces(docs, tokenizer, SEQUENCE_LENGTH, END_OF_DOCUMENT, carried)
 
 
 def token_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str = "") -> DataFrame:
