@@ -4,7 +4,8 @@
 2. Prefix polynomials give every n-gram of a segment a fingerprint. Its occurrences there are folded
    into one entry of twelve bytes: the fingerprint, a pointer to one of them, and their number.
 3. The entries are shuffled to buckets of fingerprints. A bucket adds their numbers up, and sends
-   the pointers of the frequent fingerprints back to their segments.
+   the pointers of the frequent fingerprints back to their segments. Phrases of one length are
+   shuffled at a time, so the disks never hold more than one entry per word.
 4. Only those pointers are spelled out. Counting them again by their text parts the phrases whose
    fingerprints collided, so a collision costs a little work but never changes a count.
 
@@ -36,8 +37,7 @@ from forumflow.llm.arrays import (
 )
 from forumflow.llm.segments import fold_case, map_segments, spelled_words
 from forumflow.llm.texts import Columns, TextBuffer
-from forumflow.operators.keyed import total
-from forumflow.session import shuffle_width
+from forumflow.operators.keyed import stack, total
 from forumflow.sources.storage import release, stage, stage_measured
 
 UNKNOWN_LANGUAGE = "und"
@@ -88,18 +88,21 @@ def count_phrases(
         "segments",
         words=total(F.length("words").cast("long")) / _FIELD.itemsize,
     )
-    buckets = max(math.ceil(seen["words"] * max_words / bucket_entries), shuffle_width(spark))
+    buckets = max(math.ceil(seen["words"] / bucket_entries), spark.sparkContext.defaultParallelism)
     scheme = _Fingerprints(max_words, buckets, fingerprint_bits)
 
-    replies = stage(
-        segments.mapInArrow(lambda batches: scheme.entries(batches), _ENTRIES)
-        .groupBy("bucket")
-        .applyInArrow(lambda entries: _frequent_entries(entries, min_count), _REPLIES),
-        "pointers",
-    )
+    def frequent_pointers(length: int) -> DataFrame:
+        return (
+            segments.mapInArrow(lambda batches: scheme.entries(batches, length), _ENTRIES)
+            .repartition(buckets, "bucket")
+            .groupBy("bucket")
+            .applyInArrow(lambda entries: _frequent_entries(entries, min_count), _REPLIES)
+        )
+
+    replies = [stage(frequent_pointers(length), "pointers") for length in range(1, max_words + 1)]
     phrases = stage(
         segments.groupBy("segment")
-        .cogroup(replies.groupBy("segment"))
+        .cogroup(stack(replies).groupBy("segment"))
         .applyInArrow(lambda segment, found: _spell(segment, found, max_words), _PHRASES)
         .groupBy("lang", "phrase")
         .agg(F.sum("count").alias("count"))
@@ -108,7 +111,7 @@ def count_phrases(
     )
     sizes = segments.select(F.inline(F.arrays_zip("langs", "sizes"))).toDF("lang", "size")
     words = stage(sizes.groupBy("lang").agg(F.sum("size").alias("n")), "words")
-    release(segments, replies)
+    release(segments, *replies)
     return PhraseCounts(phrases, words)
 
 
@@ -177,19 +180,18 @@ class _Fingerprints:
     buckets: int
     bits: int
 
-    def entries(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each segment, length of phrase and bucket, one row of packed entries."""
+    def entries(self, batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+        """For each segment and bucket, one row of the packed entries of phrases of one length."""
         for batch in batches:
             for index, number in enumerate(batch["segment"].to_pylist()):
                 segment = _Segment.read(batch, index)
                 polynomial = PrefixPolynomial(segment.word_values())
                 pieces = np.cumsum(segment.begins_piece, dtype=_FIELD)
-                for length in range(1, min(self.max_words, len(pieces)) + 1):
-                    last_pieces = pieces[length - 1 :]
-                    starts = np.flatnonzero(pieces[: len(last_pieces)] == last_pieces)
-                    starts, counts = _fold(segment, polynomial, starts, length)
-                    pointers = starts * self.max_words + length - 1
-                    yield self._pack(number, polynomial.of(starts, length), pointers, counts)
+                last_pieces = pieces[length - 1 :]
+                starts = np.flatnonzero(pieces[: len(last_pieces)] == last_pieces)
+                starts, counts = _fold(segment, polynomial, starts, length)
+                pointers = starts * self.max_words + length - 1
+                yield self._pack(number, polynomial.of(starts, length), pointers, counts)
 
     def _pack(
         self, segment: int, hashes: np.ndarray, pointers: np.ndarray, counts: np.ndarray
