@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumflow.llm.phrase_counts import PhraseCounts, count_phrases
-from forumflow.operators.keyed import first_per_key, top_per_key
-from forumflow.session import using
+from forumflow.operators.keyed import first_per_key
+from forumflow.operators.ordered import by_sorting, with_row_number
 from forumflow.sources.storage import release, stage
 
 # A score is the Dice coefficient of a phrase's two parts, in millionths.
@@ -36,9 +36,7 @@ def mine_collocations(
     ``count_phrases`` for nulls, long texts and repeated rows, and for the settings of ``counting``.
     """
     counts = count_phrases(docs, min_count, max_words, **counting)
-    # With this setting each task sends on only its own best phrases of a language.
-    with using(docs.sparkSession, {"spark.sql.optimizer.windowGroupLimitThreshold": str(places)}):
-        ranked = stage(rank_collocations(counts, nested_percent, places), "collocations")
+    ranked = stage(rank_collocations(counts, nested_percent, places), "collocations")
     release(counts.phrases, counts.words)
     return ranked
 
@@ -54,9 +52,10 @@ def rank_collocations(counts: PhraseCounts, nested_percent: int, places: int) ->
         .join(_most_frequent_containers(candidates), _PHRASE, "left")
         .where(F.col("longer").isNull() | ~is_nested)
     )
-    best = top_per_key(standing, ["lang"], [F.desc("score"), F.desc("a"), "phrase"], places)
-    rank = F.col("place").cast("long").alias("rank")
-    return best.join(counts.words, "lang").select("lang", rank, "phrase", *"alrn", "score")
+    # A distributed sort, because one language may have nearly all of the phrases.
+    in_order = by_sorting(standing, ["lang"], F.desc("score"), F.desc("a"), "phrase")
+    best = with_row_number(*in_order, "rank").where(F.col("rank") <= places)
+    return best.join(counts.words, "lang").select("lang", "rank", "phrase", *"alrn", "score")
 
 
 def _weakest_cuts(candidates: DataFrame, phrases: DataFrame) -> DataFrame:
