@@ -15,7 +15,7 @@ from forumflow.llm.exact_duplicates import find_exact_duplicates
 from forumflow.llm.mixing import mix_sources, repeat_documents, repeating_weights
 from forumflow.llm.near_duplicates import find_near_duplicates
 from forumflow.llm.packing import pack_pieces
-from forumflow.llm.tables import fold_repeats, one_row_per_id, read_corpus_table, with_ids
+from forumflow.llm.tables import one_row_per_id, read_corpus_table, with_ids
 from forumflow.sources.storage import release, stage
 
 
@@ -42,11 +42,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every row, in pieces placed in training sequences.
 
-    A document that the mix repeats is tokenized once, and ``copy`` numbers its repetitions from 0.
+    Each row gets a number of its own as ``copy``, which tells a document's repetitions apart.
     """
-    pieces = queries.token_pieces(fold_repeats(docs), carried=["copies"])
-    copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
-    return pack_pieces(pieces.withColumn("copy", copy).drop("copies"), queries.SEQUENCE_LENGTH)
+    numbered = docs.withColumn("copy", F.monotonically_increasing_id())
+    return pack_pieces(queries.token_pieces(numbered, carried=["copy"]), queries.SEQUENCE_LENGTH)
 
 
 STAGES = [
