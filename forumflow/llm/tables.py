@@ -54,13 +54,6 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return one_per_id(rows).select("row.*")
 
 
-def fold_repeats(docs: DataFrame) -> DataFrame:
-    """Each distinct pair of ``doc_id`` and ``text`` with its number of ``copies``."""
-    copies = F.count("*").alias("copies")
-    folded = docs.groupBy("doc_id", _variant()).agg(F.first("text").alias("text"), copies)
-    return folded.drop("variant")
-
-
 def with_ids(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows of ``docs``, unchanged, whose ``doc_id`` occurs in ``chosen``."""
     rows = docs.select("doc_id", F.struct("*").alias("row"))
