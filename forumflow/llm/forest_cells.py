@@ -39,9 +39,10 @@ class Cell:
         self._firsts = offsets_of(self.leaf_sizes)
 
     def nearest(self, queries: pa.Table, count: int, leaves: int) -> pa.Table:
-        """Each query's best among the vectors of its most promising leaves, by exact scores."""
+        """Each query's best in its most promising leaves, by exact scores from its ``floor`` up."""
         query_ids, found, scores = queries["vec_id"].to_numpy(), [], []
-        for query_id, query in zip(query_ids, matrix_of(queries, self._vectors.shape[1])):
+        points, floors = matrix_of(queries, self._vectors.shape[1]), queries["floor"].to_numpy()
+        for query_id, query, floor in zip(query_ids, points, floors):
             probed = self._forest.probe(query, leaves, self.leaf_sizes, count + 1)
             is_candidate = np.zeros(len(self.ids), bool)
             is_candidate[self._members[ranges(self._firsts[probed], self.leaf_sizes[probed])]] = 1
@@ -49,6 +50,7 @@ class Cell:
             # Unlike a matrix product, this sums every row alike, so equal vectors tie exactly.
             exact = np.einsum("nd,d->n", self._vectors.take(candidates, axis=0), query)
             best = largest(exact, count)
+            best = best[exact[best] >= floor]
             found.append(self.ids[candidates[best]])
             scores.append(exact[best])
         return pa.table(

@@ -35,6 +35,9 @@ log = logging.getLogger(__name__)
 # Neither the sample nor the broadcast crowns hold more numbers than this.
 MAX_MODEL_VALUES = 2**24
 
+# Each wave of a search takes a query to so many times the cells that it has visited.
+_WAVE_GROWTH = 4
+
 _RESULT = "query_id long, rank int, vec_id long, score double"
 _FOUND = "query_id long, vec_id long, score double"
 _TILE = ("cell", "part", "block")
@@ -92,20 +95,31 @@ class ForestIndex:
     tile_rows: int
 
     def search(self, queries: DataFrame, count: int, effort: Effort) -> DataFrame:
-        """The ranked neighbours of ``usable_vectors``."""
-        growth, width = self.growth, shuffle_width(queries.sparkSession)
-        visitors, residents = (
-            side.repartition(width, *_TILE).groupBy(*_TILE)
-            for side in self.tiles(queries, count, effort)
-        )
-        found = visitors.cogroup(residents).applyInArrow(
-            lambda block, part: Cell(part, growth).nearest(block, count, effort.leaves), _FOUND
+        """The ranked neighbours of ``usable_vectors``.
+
+        A query visits its cells in growing waves, and takes the last score that it holds along as
+        its ``floor``. Nothing below that could be chosen, so most later cells return no row at all.
+        """
+        routes, seen = stage_measured(
+            self.route(queries, count, effort), "routes", longest=F.max(F.size("cells"))
         )
-        best = _best(found.repartition("query_id").dropDuplicates(["query_id", "vec_id"]), count)
+        best, visited = no_rows(queries.sparkSession, f"{_FOUND}, place int"), 0
+        while visited < (seen["longest"] or 0):
+            reach = max(_WAVE_GROWTH * visited, 1)
+            lasts = best.where(F.col("place") == count).select("query_id", "score")
+            wave = (
+                routes.withColumn("cells", F.slice("cells", visited + 1, reach - visited))
+                .join(lasts.toDF("vec_id", "floor"), "vec_id", "left")
+                .fillna(-np.inf, ["floor"])
+            )
+            found = best.drop("place").union(self._visit(wave, count, effort.leaves))
+            distinct = found.repartition("query_id").dropDuplicates(["query_id", "vec_id"])
+            best, visited = stage(_best(distinct, count), "neighbours"), reach
+        release(routes)
         return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
-    def tiles(self, queries: DataFrame, count: int, effort: Effort) -> tuple[DataFrame, DataFrame]:
-        """All that a search shuffles: the queries and the vectors, once for each of their tiles."""
+    def route(self, queries: DataFrame, count: int, effort: Effort) -> DataFrame:
+        """Add the ``cells`` that each query must visit, the most promising first."""
         crowns, sizes, dimension = self.crowns, self.cell_sizes, self.growth.dimension
 
         def probe(batch: pa.RecordBatch) -> pa.Array:
@@ -115,14 +129,17 @@ class ForestIndex:
             ]
             return pa.array(cells, pa.list_(pa.int32()))
 
-        spread = queries.repartition(shuffle_width(queries.sparkSession))
-        visits = _per_cell(stage(_with_cells(spread, probe), "routes"))
+        return _with_cells(queries.repartition(shuffle_width(queries.sparkSession)), probe)
+
+    def tiles(self, routes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """What some visits shuffle: the queries and the vectors, once for each of their tiles."""
+        visits = _per_cell(routes)
         blocks = visits.groupBy("cell").agg(F.ceil(F.count("*") / self.tile_rows).alias("blocks"))
         layout = F.broadcast(blocks.join(self._parts(), "cell"))
         return tuple(
             rows.join(layout, "cell")
             .withColumns({own: _one_of(f"{own}s"), other: _each_of(f"{other}s")})
-            .select(*_TILE, "vec_id", "embedding")
+            .drop("blocks", "parts")
             for rows, own, other in (
                 (visits, "block", "part"),
                 (_per_cell(self.vectors), "part", "block"),
@@ -144,6 +161,15 @@ class ForestIndex:
             cells[own] = steps_to_reach(self.crowns.value.search(point), homes[own, None])
         return _least_effort(pairs, cells, leaves, recall, self.growth.trees)
 
+    def _visit(self, routes: DataFrame, count: int, leaves: int) -> DataFrame:
+        growth, width = self.growth, shuffle_width(routes.sparkSession)
+        visitors, residents = (
+            side.repartition(width, *_TILE).groupBy(*_TILE) for side in self.tiles(routes)
+        )
+        return visitors.cogroup(residents).applyInArrow(
+            lambda block, part: Cell(part, growth).nearest(block, count, leaves), _FOUND
+        )
+
     def _ways_to(self, truth: pa.Table, points: dict[int, np.ndarray]) -> DataFrame:
         """For each true ``pair`` and ``cell`` of its neighbour, the ``leaves`` to search there."""
         askers, neighbours = truth["query_id"].to_numpy(), truth["vec_id"].to_numpy()
@@ -281,7 +307,7 @@ def _with_cells(rows: DataFrame, cells: Callable[[pa.RecordBatch], pa.Array]) ->
 
 
 def _per_cell(rows: DataFrame) -> DataFrame:
-    return rows.select("vec_id", "embedding", F.explode("cells").alias("cell"))
+    return rows.withColumn("cell", F.explode("cells")).drop("cells")
 
 
 def _one_of(number: str) -> Column:

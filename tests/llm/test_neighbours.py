@@ -50,7 +50,7 @@ def test_the_shuffle_grows_with_the_table_rather_than_with_its_square(spark):
         index = build_index(rows, cell_size=250, tile_rows=2_000, leaf_size=16)
         effort = index.effort_for(rows, 10, 0.96, 100)
         assert effort.recall >= 0.96
-        moved.append(sum(side.count() for side in index.tiles(rows, 10, effort)))
+        moved.append(sum(side.count() for side in index.tiles(index.route(rows, 10, effort))))
     assert moved[1] < 6 * moved[0]
 
 
@@ -58,12 +58,22 @@ def test_a_crowd_of_equal_vectors_and_queries_is_spread_over_bounded_tiles(spark
     matrix = clustered(3_000)
     matrix[::3] = matrix[0]
     rows = spark.createDataFrame(numbered(matrix))
-    for side in build_index(rows, tile_rows=200).tiles(rows, 10, Effort(2, 1, 1.0)):
+    index = build_index(rows, tile_rows=200)
+    for side in index.tiles(index.route(rows, 10, Effort(2, 1, 1.0))):
         tiles = side.groupBy("cell", "part", "block").count().toArrow()
         assert max(tiles["count"].to_pylist()) < 300
         assert side.select("vec_id").distinct().count() == len(matrix)
 
 
+def test_floors_lose_no_neighbour_and_no_tie_when_all_leaves_are_searched(spark):
+    matrix = np.random.default_rng(2).integers(1, 5, (400, 6)) - 2.5
+    rows = spark.createDataFrame(numbered(matrix))
+    index = build_index(rows, trees=2, cell_size=50)
+    found = index.search(rows.where("vec_id < 40"), 7, Effort(cells=16, leaves=99, recall=1.0))
+    truth = brute_force.nearest(dict(enumerate(matrix)), range(40), 7)
+    assert_rows(found, [(q, n, *hit) for q in truth for n, hit in enumerate(truth[q], 1)])
+
+
 def test_leaves_stay_small_in_a_cell_of_any_size():
     growth = Growth(dimension=24, radius=1.0, trees=2, leaf_size=16, seed=0)
     for size in (300, 30_000):
