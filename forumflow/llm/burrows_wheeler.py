@@ -32,9 +32,12 @@ class Transform:
         blocks, suffixes = _first_symbols(spaced, lengths), np.arange(len(spaced))
         depth, is_sorted = 1, False
         while not is_sorted:
+            is_first = depth == 1
             keys, depth = _longer_prefixes(blocks, depth, lengths.max() + 1)
-            suffixes = suffixes[np.argsort(keys[suffixes], kind="stable")]
-            splits = changes(keys[suffixes])
+            keys = _at(keys, suffixes)
+            # After the first pass the keys are nearly in order, which a merging sort exploits.
+            order = np.argsort(keys, kind="quicksort" if is_first else "stable")
+            suffixes, splits = _at(suffixes, order), changes(_at(keys, order))
             blocks[suffixes] = np.cumsum(splits) - 1
             is_sorted = splits.all()
         return cls(spaced[suffixes - 1], blocks[offsets_of(lengths + 1)[:-1]], lengths)
@@ -88,20 +91,23 @@ def merge(shards: Sequence[Transform], depth: int) -> Repeats:
     have stepped to also serve as the symbols of a wider transform, so the depth can double.
     """
     starts = offsets_of([len(shard.preceding) for shard in shards])
-    longer = np.concatenate([_inverse(s.shorter_rows) + at for s, at in zip(shards, starts)])
-    transforms = {1: (np.concatenate([shard.symbols() for shard in shards]), longer)}
+    longer = [_inverse(shard.shorter_rows) + start for shard, start in zip(shards, starts)]
+    symbols = np.concatenate([shard.symbols() for shard in shards])
+    transforms = {1: (_narrow(symbols), np.concatenate(longer, dtype=np.int32))}
 
-    rows = origins = np.arange(starts[-1])
-    blocks, common, reached = np.ones(len(rows), np.uint8), np.zeros(len(rows), np.int32), 0
+    rows, blocks = np.arange(starts[-1], dtype=np.int32), np.ones(starts[-1], np.uint8)
+    common, reached = np.zeros(len(rows), np.min_scalar_type(depth)), 0
     while reached < depth:
         width = max(width for width in transforms if reached + width <= depth)
         symbols, longer = transforms[width]
-        dealt, blocks = _deal(symbols[rows], blocks)
-        rows, origins, reached = longer[rows[dealt]], origins[dealt], reached + width
-        common[rows] = reached
-        symbols, longer = np.zeros(len(common), blocks.dtype), np.zeros_like(longer)
-        symbols[origins], longer[origins] = blocks, rows
-        transforms[reached] = symbols, longer
+        dealt, blocks = _deal(_at(symbols, rows), blocks)
+        rows, reached = _at(longer, _at(rows, dealt)), reached + width
+        block_of_row = np.zeros(len(common), blocks.dtype)
+        block_of_row[rows.astype(np.intp)] = blocks
+        common += (block_of_row > 0) * common.dtype.type(width)
+        if reached == 2 * width and 2 * reached <= depth:
+            longer = _at(longer, longer)
+            transforms[reached] = _at(block_of_row, longer), longer
     return Repeats(rows, np.flatnonzero(changes(blocks)), common)
 
 
@@ -109,10 +115,19 @@ def _deal(symbols: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarr
     """Deal rows out by symbol. Returns those that still share a block, and its number from 1."""
     # For symbols of up to 16 bits, this counts and places them without any comparison.
     order = np.argsort(symbols, kind="stable")[len(symbols) - np.count_nonzero(symbols) :]
-    splits = changes(symbols[order]) | changes(blocks[order])
-    shared = np.flatnonzero(~(splits & np.append(splits[1:], True)))
-    numbers = np.cumsum(splits[shared])
-    return order[shared], numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
+    splits = changes(_at(symbols, order)) | changes(_at(blocks, order))
+    is_shared = ~(splits & np.append(splits[1:], True))
+    begins = splits[is_shared]
+    return order[is_shared], np.cumsum(begins, dtype=np.min_scalar_type(np.count_nonzero(begins)))
+
+
+def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The values at places that are known to exist, which is faster than indexing."""
+    return values.take(places, mode="wrap")
+
+
+def _narrow(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.min_scalar_type(values.max()))
 
 
 def later_occurrences(shards: Sequence[Transform], depth: int, age: np.ndarray) -> np.ndarray:
