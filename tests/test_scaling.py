@@ -56,9 +56,11 @@ def test_jobs_that_need_no_long_texts_read_none(spark, messy, name):
     assert scans and not re.search("body#|content#", " ".join(scans))
 
 
-def test_numbering_a_runs_records_reuses_their_shuffle(spark, messy):
+def test_numbering_reuses_the_records_shuffle_or_their_staged_copy(spark, messy):
     crawl = Crawl.load(spark, messy.data_dir, fields=["post_id", "url", "date_text"])
-    assert "ReusedExchange" in final_plan(crawl.posts(numbered=True))
+    assert "ReusedExchange" in final_plan(replace(crawl, read_details=False).posts(numbered=True))
+    staged = re.findall(r"/forumflow/(\w+)-", " ".join(crawl.posts(numbered=True).inputFiles()))
+    assert set(staged) == {"records"}
 
 
 def test_asking_only_whether_posts_have_text_shuffles_none(spark, messy):
