@@ -140,7 +140,7 @@ def _home_groups(leaves: DataFrame) -> DataFrame:
 
 
 def _in_blocks(texts: DataFrame, keys: list[str], block_bytes: int) -> DataFrame:
-    """Give a ``block`` to each of the ``texts`` that agree in some keys, one of their ``blocks``."""
+    """Deal the ``texts`` that agree in some keys to so many ``blocks``, and add each ``block``."""
     keyed = texts.withColumn("key", F.struct(*keys))
     loads = keyed.groupBy("key").agg(
         F.count("*").alias("texts"), F.ceil(F.sum("weight") / block_bytes).alias("blocks")
