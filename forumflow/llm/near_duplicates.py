@@ -11,18 +11,16 @@ others need tiles, because their exact numbers of links cannot be had in any oth
 
 from __future__ import annotations
 
-import hashlib
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumflow.llm.arrays import rows_to_lists
-from forumflow.llm.shingles import Forest, jaccard_matrix, near_centre, shingle_hashes
+from forumflow.llm.shingles import Forest, jaccard_matrix, near_centre, read_words, shingle_hashes
 from forumflow.llm.tables import identified_texts, one_per_id
-from forumflow.llm.texts import Columns, TextBuffer, is_space, map_texts
+from forumflow.llm.texts import Columns, map_texts
 from forumflow.operators.bloom import MAX_BROADCAST_KEYS, probably_among
 from forumflow.operators.graph import connected_components
 from forumflow.operators.keyed import first_per_key, lookup, stack, top_per_key
@@ -50,7 +48,7 @@ def find_near_duplicates(
     The matched prefixes are shortened until a pair right at the threshold is found with
     ``target_recall``; closer pairs are found more surely still. Whether two texts are candidates
     does not depend on any other text. Every link is verified exactly, for which a task needs some
-    twenty times the bytes of two blocks, or of two texts that are longer than ``block_bytes``.
+    twenty times the bytes of two blocks. Longer texts are read whole, but in slices.
 
     Returns per document ``doc_id``, ``class_id`` (the least id that links lead to), ``class_size``
     and ``n_links``, the number of other documents linked to it, copies included. Words are compared
@@ -103,17 +101,10 @@ def _place(texts: DataFrame, forest: Forest, width: int) -> DataFrame:
     """Each text's ``root`` and ``path`` in every tree, its weight, and a digest of its words."""
 
     def place(chunk: pa.Array) -> Columns:
-        buffer = TextBuffer(chunk)
-        words = buffer.words()
-        roots, paths = forest.place(*shingle_hashes(buffer, words, width))
-        is_kept = ~is_space(buffer.data)
-        spaced = np.where(is_kept, buffer.data, ord(" "))
-        is_kept[words.ends] = True
-        digests = [
-            hashlib.sha256(spaced[start:end][is_kept[start:end]]).digest()
-            for start, end in pairwise(buffer.offsets)
-        ]
-        weights = np.maximum(np.diff(buffer.offsets), _LEAST_WEIGHT)
+        words, per_text, digests = read_words(chunk)
+        roots, paths = forest.place(*shingle_hashes(words, per_text, width))
+        sizes = pc.binary_length(chunk).to_numpy().astype(np.int64) + 1
+        weights = np.maximum(sizes, _LEAST_WEIGHT)
         return [digests, weights, rows_to_lists(roots), rows_to_lists(paths)]
 
     return map_texts(texts, place, "digest binary, weight long, root array<long>, path array<int>")

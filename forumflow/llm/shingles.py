@@ -5,15 +5,18 @@ A text's shingles are its runs of ``width`` words. A shorter text has one shingl
 
 from __future__ import annotations
 
+import hashlib
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
 from forumflow.llm.arrays import GOLDEN, mix, offsets_of, owners_of, ranges, tally, to_binary
-from forumflow.llm.texts import TextBuffer, Words, is_space
+from forumflow.llm.texts import BETWEEN_WORDS, TextBuffer, Words, is_space, slices
 
 # The prefixes start with so many hashes. Below its root, a trie keeps so many bits of each hash.
 TREE_HEIGHT = 16
@@ -22,6 +25,9 @@ DIGIT_BITS = 10
 # The incidence matrix of texts by shingles is multiplied in slices of so many cells.
 _SLICE_CELLS = 2**22
 
+# About so many shingles are hashed or compared at a time.
+_SHINGLES_PER_PART = 2**19
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -78,31 +84,44 @@ class Forest:
         return roots.T.astype(np.int64), paths.T.astype(np.int32)
 
 
-def shingle_hashes(buffer: TextBuffer, words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """A 32-bit hash of every shingle, and the offsets at which each text's hashes begin."""
-    padded, firsts, counts = _lay_out(buffer.hashes(words), words, width)
-    sums = padded[: len(padded) - width + 1]
-    for step in range(1, width):
-        sums = sums * GOLDEN + padded[step : step + len(sums)]
-    return (mix(sums[firsts]) >> 32).astype(np.uint32), offsets_of(counts)
+def read_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """The hashes of all words, their number in each text, and a digest of each text's words."""
+    hashes, per_text, digests = [], 0, [hashlib.sha256() for _ in range(len(texts))]
+    for buffer, words in _sliced_words(texts):
+        hashes.append(buffer.hashes(words))
+        per_text += words.per_text
+        is_kept = ~is_space(buffer.data)
+        spaced = np.where(is_kept, buffer.data, ord(" "))
+        is_kept[words.ends] = True
+        for digest, (start, end) in zip(digests, pairwise(buffer.offsets)):
+            digest.update(spaced[start:end][is_kept[start:end]])
+    return np.concatenate(hashes), per_text, [digest.digest() for digest in digests]
+
+
+def shingle_hashes(
+    words: np.ndarray, per_text: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """From the hashes of words, a 32-bit one of every shingle, and where each text's begin."""
+    padded, is_first, counts = _lay_out(words, per_text, width)
+    return _window_hashes(padded, width)[is_first], offsets_of(counts)
 
 
 def jaccard_matrix(texts: pa.Array, left: np.ndarray, right: np.ndarray, width: int) -> np.ndarray:
     """The exact similarity of each of the texts numbered ``left`` to each of those in ``right``."""
-    rows, shingles = _shingle_sets(TextBuffer(texts), width)
-    sizes = np.bincount(rows)
-
-    # Only the shingles that several texts have can add to an overlap.
-    is_shared = np.bincount(shingles) > 1
-    counted = is_shared[shingles]
-    rows, columns = rows[counted], np.cumsum(is_shared)[shingles[counted]] - 1
-    overlaps = np.zeros((len(left), len(right)))
-    shared, step = int(is_shared.sum()), max(_SLICE_CELLS // len(sizes), 1)
-    for first in range(0, shared, step):
-        cells = slice(*np.searchsorted(columns, [first, first + step]))
-        incidence = np.zeros((len(sizes), min(step, shared - first)), np.float32)
-        incidence[rows[cells], columns[cells] - first] = 1
-        overlaps += incidence[left] @ incidence[right].T
+    sizes, overlaps = np.zeros(len(texts)), np.zeros((len(left), len(right)))
+    for rows, shingles in _shingle_sets(texts, width):
+        sizes += np.bincount(rows, minlength=len(texts))
+
+        # Only the shingles that several texts have can add to an overlap.
+        is_shared = np.bincount(shingles) > 1
+        counted = is_shared[shingles]
+        holders, columns = rows[counted], np.cumsum(is_shared)[shingles[counted]] - 1
+        shared, step = int(is_shared.sum()), max(_SLICE_CELLS // len(texts), 1)
+        for first in range(0, shared, step):
+            cells = slice(*np.searchsorted(columns, [first, first + step]))
+            incidence = np.zeros((len(texts), min(step, shared - first)), np.float32)
+            incidence[holders[cells], columns[cells] - first] = 1
+            overlaps += incidence[left] @ incidence[right].T
     return overlaps / (sizes[left, None] + sizes[right] - overlaps)
 
 
@@ -112,34 +131,81 @@ def near_centre(texts: pa.Array, is_model: np.ndarray, threshold: float, width:
     The centre is the set of shingles that most of the model texts have. At worst, two texts lack
     different ones of those and add different ones of their own.
     """
-    rows, shingles = _shingle_sets(TextBuffer(texts), width)
-    in_centre = 2 * np.bincount(shingles, is_model[rows]) > is_model.sum()
-    size, held = in_centre.sum(), np.bincount(rows, in_centre[shingles])
-    lacking, added = size - held, np.bincount(rows) - held
-    return (size - 2 * lacking) / (size + 2 * added) >= threshold
+    size, held, added = 0, np.zeros(len(texts)), np.zeros(len(texts))
+    for rows, shingles in _shingle_sets(texts, width):
+        in_centre = 2 * np.bincount(shingles, is_model[rows]) > is_model.sum()
+        size += in_centre.sum()
+        held += np.bincount(rows, in_centre[shingles], len(texts))
+        added += np.bincount(rows, ~in_centre[shingles], len(texts))
+    return (size - 2 * (size - held)) / (size + 2 * added) >= threshold
 
 
-def _shingle_sets(buffer: TextBuffer, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of text and shingle, by shingle. Bytes, not hashes, tell them apart."""
-    words = buffer.words()
-    spelled = to_binary(buffer.data[~is_space(buffer.data)], offsets_of(words.lengths))
-    padded, firsts, counts = _lay_out(_numbered(spelled) + 1, words, width)
-    sequences = sliding_window_view(padded, width)[firsts]
-    shingles = _numbered(to_binary(sequences, np.arange(len(firsts) + 1) * width * padded.itemsize))
-    pairs, _ = tally(shingles.astype(np.int64) << 32 | owners_of(counts))
-    return pairs & (2**32 - 1), pairs >> 32
+def _shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The distinct pairs of text and shingle, by shingle, in parts that share no shingle.
 
-
-def _numbered(values: pa.Array) -> np.ndarray:
+    A hash deals the shingles to the parts, but their bytes tell them apart.
+    """
+    numbers, per_text = _numbered_words(texts)
+    padded, is_first, _ = _lay_out(numbers, per_text, width)
+    windows, text_starts = sliding_window_view(padded, width), offsets_of(per_text + width)
+    parts = len(windows) // _SHINGLES_PER_PART + 1
+    dealt = _window_hashes(padded, width) % parts if parts > 1 else 0
+    for part in range(parts):
+        firsts = np.flatnonzero(is_first & (dealt == part))
+        if len(firsts):
+            offsets = np.arange(len(firsts) + 1) * width * padded.itemsize
+            shingles = _numbered([to_binary(windows[firsts], offsets)])
+            rows = owners_of(np.diff(firsts.searchsorted(text_starts)))
+            pairs, _ = tally(shingles.astype(np.int64) << 32 | rows)
+            yield pairs & (2**32 - 1), pairs >> 32
+
+
+def _sliced_words(texts: pa.Array) -> Iterator[tuple[TextBuffer, Words]]:
+    for buffer in map(TextBuffer, slices(texts, BETWEEN_WORDS)):
+        yield buffer, buffer.words()
+
+
+def _numbered_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each word a number from 1 that only equal words share, and the words per text."""
+    encoded, per_text = [], 0
+    for buffer, words in _sliced_words(texts):
+        spelled = to_binary(buffer.data[~is_space(buffer.data)], offsets_of(words.lengths))
+        encoded.append(spelled.dictionary_encode())
+        per_text += words.per_text
+    if len(encoded) == 1:
+        return encoded[0].indices.to_numpy() + 1, per_text
+    common = _numbered([part.dictionary for part in encoded]) + 1
+    firsts = offsets_of([len(part.dictionary) for part in encoded])
+    numbers = [common[first:][part.indices.to_numpy()] for first, part in zip(firsts, encoded)]
+    return np.concatenate(numbers), per_text
+
+
+def _numbered(parts: list[pa.Array]) -> np.ndarray:
+    values = pa.concat_arrays(parts) if len(parts) > 1 else parts[0]
     return values.dictionary_encode().indices.to_numpy()
 
 
+def _window_hashes(values: np.ndarray, width: int) -> np.ndarray:
+    """A 32-bit hash of every run of so many values."""
+    hashes = np.empty(len(values) - width + 1, np.uint32)
+    for first in range(0, len(hashes), _SHINGLES_PER_PART):
+        part = values[first : first + _SHINGLES_PER_PART + width - 1].astype(np.uint64, copy=False)
+        sums = part[: len(part) - width + 1]
+        for step in range(1, width):
+            sums = sums * GOLDEN + part[step : step + len(sums)]
+        hashes[first : first + len(sums)] = mix(sums) >> 32
+    return hashes
+
+
 def _lay_out(
-    values: np.ndarray, words: Words, width: int
+    values: np.ndarray, per_text: np.ndarray, width: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The words' values with zeros between texts, where shingles start, and each text's number."""
-    starts = words.offsets + width * np.arange(len(words.offsets))
-    padded = np.zeros(starts[-1], values.dtype)
-    padded[ranges(starts[:-1], words.per_text)] = values
-    counts = np.maximum(words.per_text - width + 1, 1)
-    return padded, ranges(starts[:-1], counts), counts
+    """The words' values with zeros between texts, which start a shingle, and how many per text."""
+    room, counts = per_text + width, np.maximum(per_text - width + 1, 1)
+
+    def leading(lengths: np.ndarray) -> np.ndarray:
+        return np.tile([True, False], len(room)).repeat(np.c_[lengths, room - lengths].ravel())
+
+    padded = np.zeros(room.sum(), values.dtype)
+    padded[leading(per_text)] = values
+    return padded, leading(counts)[: len(padded) - width + 1], counts

@@ -102,11 +102,19 @@ def _chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.
 def slices(texts: pa.Array, border: re.Pattern) -> Iterator[pa.Array]:
     """For one slice of their bytes after another, the part of each text in it, empty or not."""
     data, offsets = from_binary(texts)
+    for start, end in slice_ranges(data, border):
+        # Some of Arrow's string functions misread a column whose first offset is not 0.
+        part = to_binary(data[start:end], offsets.clip(start, end) - start)
+        yield texts if end - start == len(data) else part.cast(pa.string())
+
+
+def slice_ranges(data: np.ndarray, border: re.Pattern) -> Iterator[tuple[int, int]]:
+    """The start and the end of each slice of some bytes; there is one even of none."""
     start = 0
     while found := border.search(data, start + SLICE_BYTES):
-        yield to_binary(data, offsets.clip(start, found.start())).cast(pa.string())
+        yield start, found.start()
         start = found.start()
-    yield to_binary(data, offsets.clip(start)).cast(pa.string()) if start else texts
+    yield start, len(data)
 
 
 def is_space(data: np.ndarray) -> np.ndarray:
