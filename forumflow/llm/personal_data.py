@@ -24,7 +24,7 @@ from forumflow.llm.arrays import changes
 from forumflow.llm.personal_patterns import KINDS, Span, partial_forms, pattern_spans, telling_forms
 from forumflow.llm.personal_tokens import FEATURES, LABELS, Tokens, word_uses
 from forumflow.llm.sharing import share
-from forumflow.llm.skip_chain import Beliefs, TokenGraph, fit_skip_chain
+from forumflow.llm.skip_chain import TokenGraph, block_marginals, fit_skip_chain
 from forumflow.llm.tables import whole_text
 from forumflow.llm.texts import Columns, map_chunks, map_texts
 from forumflow.llm.training import Parameters, SampleBound
@@ -63,24 +63,34 @@ class PersonalDataModel:
         A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points. Spans are in
         order of start, then of ``KINDS``. The field adds the runs of tokens outside the base spans
         that have one kind with ``min_probability``. Null and empty texts have no spans. Every row
-        is searched, whatever its id. A text is one graph, which takes some sixty times its bytes.
+        is searched, whatever its id. A text is one graph however long it is, but is solved in
+        blocks: 20 MB of prose take about 300 MB, and a text of mere numbers more.
         """
         weights, ordinary = self.weights, share(docs.sparkSession, self.ordinary_words)
 
         def find_spans(texts: pa.Array) -> Columns:
-            tokens = Tokens(texts)
-            found = [list(spans) for spans in tokens.matches]
-            marginals = Beliefs(weights, tokens.graph(ordinary.value)).marginals
-            for row, span in _likely_spans(tokens, marginals, min_probability):
-                found[row].append(span)
-            return [
-                list(map(_in_code_points, tokens.texts, spans)) for spans in (tokens.matches, found)
-            ]
+            return spans_of(texts, weights, ordinary.value, min_probability)
 
         added = f"base_spans {_SPANS}, spans {_SPANS}"
         return map_texts(docs.select("doc_id", "text"), find_spans, added, chunk_bytes=2**16)
 
 
+def spans_of(
+    texts: pa.Array, weights: Parameters, ordinary: np.ndarray, min_probability: float
+) -> Columns:
+    """For each text the spans of the patterns, and those together with the field's."""
+    tokens = Tokens(texts)
+    labels = np.zeros_like(tokens.matched)
+    for block, marginals in block_marginals(weights, tokens.graph(ordinary)):
+        likely = np.flatnonzero(marginals[1:].max(axis=0) >= min_probability)
+        labels[block] = 0
+        labels[block.start + likely] = 1 + marginals[1:, likely].argmax(axis=0)
+    found = [list(spans) for spans in tokens.matches]
+    for row, span in _added_spans(tokens, labels):
+        found[row].append(span)
+    return [list(map(_in_code_points, tokens.texts, spans)) for spans in (tokens.matches, found)]
+
+
 def fit_personal_data_model(
     docs: DataFrame,
     sample: SampleBound = SampleBound(rows=1_000, text_bytes=2**23),
@@ -187,12 +197,10 @@ def _labelled_graph(
     return tokens.graph(ordinary), np.where(tokens.matched, tokens.matched, labels)
 
 
-def _likely_spans(
-    tokens: Tokens, marginals: np.ndarray, min_probability: float
-) -> Iterator[tuple[int, Span]]:
-    """The row and the range of bytes of each run of likely tokens that is not mere punctuation."""
-    likely = np.flatnonzero((marginals[1:].max(axis=0) >= min_probability) & (tokens.matched == 0))
-    kinds, rows = marginals[1:, likely].argmax(axis=0), tokens.rows[likely]
+def _added_spans(tokens: Tokens, labels: np.ndarray) -> Iterator[tuple[int, Span]]:
+    """The row and the bytes of each run of labelled, unmatched tokens that are not all marks."""
+    likely = np.flatnonzero((labels > 0) & (tokens.matched == 0))
+    kinds, rows = labels[likely] - 1, tokens.rows[likely]
     begins = changes(likely - np.arange(len(likely))) | changes(kinds) | changes(rows)
     for first, end in pairwise([*np.flatnonzero(begins), len(likely)]):
         run, offset = likely[first:end], tokens.buffer.offsets[rows[first]]
@@ -202,11 +210,8 @@ def _likely_spans(
             yield rows[first], Span(start - offset, kinds[first], end - offset)
 
 
-def _in_code_points(text: bytes, spans: list[Span]) -> list[dict]:
+def _in_code_points(text: bytes, spans: list[Span]) -> list[tuple[str, int, int]]:
     borders = sorted({0, *(span.start for span in spans), *(span.end for span in spans)})
     lengths = (len(text[start:end].decode()) for start, end in pairwise(borders))
     points = dict(zip(borders, accumulate(lengths, initial=0)))
-    return [
-        {"kind": KINDS[kind], "start": points[start], "end": points[end]}
-        for start, kind, end in sorted(spans)
-    ]
+    return [(KINDS[kind], points[start], points[end]) for start, kind, end in sorted(spans)]

@@ -13,7 +13,8 @@ _EMAIL = re.compile(_MAILBOX + rb"++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 # Looking behind spares these two a new attempt at each byte of a long run, and loses no match.
 _NEXT_EMAIL = re.compile(rb"(?<!%s)%s" % (_MAILBOX, _EMAIL.pattern))
 _IP = re.compile(rb"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
-_CARD = re.compile(rb"[0-9](?:[ -]?[0-9])++")
+# A run of fewer than 14 digits is no card, nor is any part of it.
+_CARD = re.compile(rb"[0-9](?:[ -]?[0-9]){13,}+")
 _PHONE = re.compile(rb"\+[0-9][ ().0-9-]+[0-9]")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import string
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -13,7 +14,7 @@ import pyarrow.compute as pc
 from forumflow.llm.arrays import changes, mix, offsets_of, owners_of, tally
 from forumflow.llm.personal_patterns import KINDS, emails, pattern_spans
 from forumflow.llm.skip_chain import TokenGraph
-from forumflow.llm.texts import TextBuffer, is_alphanumeric
+from forumflow.llm.texts import BETWEEN_WORDS, TextBuffer, is_alphanumeric, slice_ranges, slices
 
 # Label 0 is ordinary text, and the kinds follow.
 LABELS = 1 + len(KINDS)
@@ -28,7 +29,7 @@ _ROLE_MAILBOX = re.compile(
 _NUMBER = len(string.punctuation)
 _LONGEST_NUMBER = 12
 _WORD, _WITH_DIGITS, _AT = range(_NUMBER + _LONGEST_NUMBER, _NUMBER + _LONGEST_NUMBER + 3)
-_SHAPE_BY_FIRST_BYTE = np.full(256, _WORD)
+_SHAPE_BY_FIRST_BYTE = np.full(256, _WORD, np.uint8)
 _SHAPE_BY_FIRST_BYTE[list(string.punctuation.encode())] = range(_NUMBER)
 # Each shape comes with and without space before it, and one more stands beyond a text's ends.
 _SHAPES = 2 * (_AT + 1) + 1
@@ -36,39 +37,41 @@ _NEIGHBOURS = (-2, -1, 1, 2)
 FEATURES = 1 + _SHAPES + len(_NEIGHBOURS) * _SHAPES**2
 _FEATURE = np.min_scalar_type(FEATURES)
 
+# No token goes on across one of these bytes.
+_BETWEEN_TOKENS = re.compile(rb"[^0-9A-Za-z\x80-\xFF]")
+
 # Shorter tokens recur by chance, and get no skip edges.
 _LEAST_ECHO_BYTES = 3
 
 
 class Tokens:
-    """The words, numbers and punctuation marks of some texts, and what the patterns say of them."""
+    """The words, numbers and punctuation marks of some texts, and what the patterns say of them.
+
+    The bytes are read in slices, and only a few narrow numbers are kept of each token.
+    """
 
     def __init__(self, texts: pa.Array):
+        self._column = texts
         self.buffer = buffer = TextBuffer(texts)
-        self._folded = TextBuffer(pc.ascii_lower(texts))
-        is_word = is_alphanumeric(buffer.data)
-        is_mark = ~is_word & (buffer.data > 0x20) & (buffer.data < 0x7F)
-        # The buffer ends in a line feed, so rolling it brings no word to either end.
-        self.words = buffer.slices(
-            np.flatnonzero(is_mark | (is_word & ~np.roll(is_word, 1))),
-            np.flatnonzero(is_mark | (is_word & ~np.roll(is_word, -1))) + 1,
-        )
-        self.rows = owners_of(self.words.per_text)
-        self.is_mark = is_mark[self.words.starts]
-        digits = np.flatnonzero((buffer.data >= ord("0")) & (buffer.data <= ord("9")))
-        holders = np.searchsorted(self.words.ends, digits, "right")
-        self._digits = np.bincount(holders, minlength=len(self.rows))
+        scanned = [self._scan(*bounds) for bounds in slice_ranges(buffer.data, _BETWEEN_TOKENS)]
+        self._slice_offsets = offsets_of([len(shapes) for *_, shapes in scanned])
+        starts, ends, self._shapes = map(np.concatenate, zip(*scanned))
+        self.words = buffer.slices(starts, ends)
+        self.rows = np.repeat(np.arange(len(texts), dtype=np.int32), self.words.per_text)
+        self.is_mark = self._shapes < _NUMBER
+        self._is_number = ~self.is_mark & (self._shapes < _WORD)
 
         self.texts = [
             buffer.data[start : end - 1].tobytes() for start, end in pairwise(buffer.offsets)
         ]
-        has_digit = np.bincount(self.rows[holders], minlength=len(texts))
+        has_digit = np.zeros(len(texts), bool)
+        has_digit[self.rows[self._is_number | (self._shapes == _WITH_DIGITS)]] = True
         # Every pattern needs a digit or an at sign.
         self.matches = [
             pattern_spans(text) if digit or b"@" in text else []
             for text, digit in zip(self.texts, has_digit)
         ]
-        self.matched = np.zeros(len(self.rows), np.int64)
+        self.matched = np.zeros(len(self.rows), np.int8)
         self._is_mailbox = np.zeros(len(self.rows), bool)
         for row, spans in enumerate(self.matches):
             for start, kind, end in reversed(spans):
@@ -79,87 +82,122 @@ class Tokens:
 
     def covering(self, row: int, start: int, end: int) -> slice:
         """The tokens that overlap a range of bytes of one text."""
-        offset = self.buffer.offsets[row]
-        return slice(
-            np.searchsorted(self.words.ends, offset + start, "right"),
-            np.searchsorted(self.words.starts, offset + end),
-        )
+        # A wider number would have all positions converted for each search.
+        start, end = (np.int32(self.buffer.offsets[row] + place) for place in (start, end))
+        first = self.words.ends.searchsorted(start, "right")
+        return slice(first, self.words.starts.searchsorted(end))
 
     def graph(self, ordinary: np.ndarray) -> TokenGraph:
         """The tokens' graph, in which words with these sorted hashes have no skip edges."""
-        lasts = np.flatnonzero(np.diff(self.rows))
-        return TokenGraph(self._features(), self.matched, lasts, *self._skip_edges(ordinary))
+        lasts, skip_edges = np.flatnonzero(np.diff(self.rows)), self._skip_edges(ordinary)
+        return TokenGraph(self._features(), self.matched, lasts, *skip_edges)
+
+    def _scan(self, first: int, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The start, the end and the shape of each token in a slice of the bytes."""
+        data = self.buffer.data[first:end]
+        is_word = is_alphanumeric(data)
+        is_mark = ~is_word & (data > 0x20) & (data < 0x7F)
+        turns = np.diff(is_word, prepend=False, append=False)
+        starts = first + np.flatnonzero(is_mark | (is_word & turns[:-1]))
+        ends = first + 1 + np.flatnonzero(is_mark | (is_word & turns[1:]))
+        lengths = ends - starts
+        places = first + np.flatnonzero((data >= ord("0")) & (data <= ord("9")))
+        digits = np.bincount(ends.searchsorted(places, "right"), minlength=len(ends))
 
-    def _features(self) -> np.ndarray:
-        """A bias, each token's shape, and that shape together with each neighbour's."""
-        starts, lengths = self.words.starts, self.words.lengths
         shapes = _SHAPE_BY_FIRST_BYTE[self.buffer.data[starts]]
         shapes[self.buffer.packed(starts, lengths) == int.from_bytes(b"at", "little")] = _AT
-        shapes[self._digits > 0] = _WITH_DIGITS
-        numbers = np.flatnonzero(self._digits == lengths)
+        shapes[digits > 0] = _WITH_DIGITS
+        numbers = np.flatnonzero(digits == lengths)
         shapes[numbers] = _NUMBER + np.minimum(lengths[numbers], _LONGEST_NUMBER) - 1
-        shapes = (2 * shapes + (starts != np.roll(self.words.ends, 1))).astype(_FEATURE)
+        return starts.astype(np.int32), ends.astype(np.int32), shapes
 
-        gap = max(_NEIGHBOURS)
-        places = np.arange(len(shapes)) + gap * (self.rows + 1)
-        spaced = np.full(len(shapes) + gap * (len(self.texts) + 1), _SHAPES - 1, _FEATURE)
-        spaced[places] = shapes
-        pairs = [shapes * _SHAPES + spaced[places + distance] for distance in _NEIGHBOURS]
-        firsts = offsets_of([1, _SHAPES, *[_SHAPES**2] * len(pairs)])[:-1]
-        return np.stack([0 * shapes, shapes, *pairs]) + firsts[:, None].astype(_FEATURE)
-
-    def _likeness(self, tokens: np.ndarray) -> np.ndarray:
+    def _features(self) -> np.ndarray:
+        """A bias, each token's shape, and that shape together with each neighbour's."""
+        is_spaced = self.words.starts != np.roll(self.words.ends, 1)
+        shapes, gap = (2 * self._shapes + is_spaced).astype(_FEATURE), max(_NEIGHBOURS)
+        all_shapes, all_rows = np.pad(shapes, gap), np.pad(self.rows, gap, constant_values=-1)
+        features = np.zeros((2 + len(_NEIGHBOURS), len(shapes)), _FEATURE)
+        features[1] = shapes
+        for pairs, distance in zip(features[2:], _NEIGHBOURS):
+            beside = slice(gap + distance, gap + distance + len(shapes))
+            others = np.where(all_rows[beside] == self.rows, all_shapes[beside], _SHAPES - 1)
+            pairs[:] = shapes * _SHAPES + others
+        firsts = offsets_of([1, _SHAPES, *[_SHAPES**2] * len(_NEIGHBOURS)])[:-1]
+        features += firsts[:, None].astype(_FEATURE)
+        return features
+
+    def _likeness(self, folded: TextBuffer, tokens: np.ndarray) -> np.ndarray:
         """A hash that similar tokens share.
 
         Numbers are similar if they end in the same four digits, and words if they differ only in
         the case of A to Z.
         """
         starts, ends = self.words.starts[tokens], self.words.ends[tokens]
-        lengths, tails = ends - starts, np.minimum(ends - starts, 4)
-        of_word = self._folded.hashes(self._folded.slices(starts, ends))
-        of_number = mix(self.buffer.packed(ends - tails, tails))
-        return np.where(self._digits[tokens] == lengths, of_number, of_word)
+        tails = np.minimum(ends - starts, 4)
+        of_word = folded.hashes(folded.slices(starts, ends))
+        return np.where(self._is_number[tokens], mix(folded.packed(ends - tails, tails)), of_word)
 
     def _skip_edges(self, ordinary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Join the similar tokens of a text to the one that a pattern matched, or else the first.
 
-        Only tokens of three bytes or more count, and among words only those of a mailbox name. A
-        star has as few edges as a chain, and brings the evidence to every mention in one step.
+        A star has as few edges as a chain, and brings the evidence to every mention in one step.
         """
-        lengths = self.words.lengths
-        is_number = self._digits == lengths
-        has_mailbox = np.bincount(self.rows[self._is_mailbox], minlength=len(self.texts)) > 0
-        may_recur = is_number | has_mailbox[self.rows]
-        tokens = np.flatnonzero((lengths >= _LEAST_ECHO_BYTES) & may_recur)
-        likeness = self._likeness(tokens)
-        keys = likeness + self.rows[tokens].astype(np.uint64)
-        names = np.flatnonzero(self._is_mailbox[tokens])
-        first, end = (ordinary.searchsorted(likeness[names], side) for side in ("left", "right"))
-        counts = is_number[tokens] | np.isin(keys, keys[names[first == end]])
-        tokens, keys = tokens[counts], keys[counts]
+        tokens, keys = map(np.concatenate, zip(*self._recurring(ordinary)))
         order = np.lexsort((tokens, self.matched[tokens] == 0, keys))
         tokens, is_source = tokens[order], changes(keys[order])
         sources = tokens[is_source][np.cumsum(is_source) - 1]
         return sources[~is_source], tokens[~is_source]
 
+    def _recurring(self, ordinary: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Slice by slice, the tokens that may have skip edges, with a key of text and likeness.
+
+        Only tokens of three bytes or more count, and among words only those of a mailbox name.
+        """
+        folded = TextBuffer(pc.ascii_lower(self._column))
+        is_long = self.words.lengths >= _LEAST_ECHO_BYTES
+        names = np.flatnonzero(is_long & self._is_mailbox)
+        likeness = self._likeness(folded, names)
+        is_rare = ordinary.searchsorted(likeness) == ordinary.searchsorted(likeness, "right")
+        name_keys = (likeness + self.rows[names].astype(np.uint64))[is_rare]
+        has_name = np.bincount(self.rows[names[is_rare]], minlength=len(self.texts)) > 0
+        may_recur = is_long & (self._is_number | np.repeat(has_name, self.words.per_text))
+        for first, end in pairwise(self._slice_offsets):
+            tokens = first + np.flatnonzero(may_recur[first:end])
+            keys = self._likeness(folded, tokens) + self.rows[tokens].astype(np.uint64)
+            counts = self._is_number[tokens] | np.isin(keys, name_keys)
+            yield tokens[counts], keys[counts]
+
 
 def word_uses(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of words, and how many of the texts use each without having it in an address."""
+    parts = [_once_each(*_uses(part)) for part in slices(texts, BETWEEN_WORDS)]
+    if len(parts) > 1:
+        parts = [_once_each(*map(np.concatenate, zip(*parts)))]
+    _, hashes, in_address = parts[0]
+    return tally(hashes[~in_address])
+
+
+def _uses(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of each word, a key of it and its text, its own hash, and whether it is in an address."""
     buffer = TextBuffer(pc.ascii_lower(texts))
     words = buffer.words(is_alphanumeric(buffer.data))
     is_long = words.lengths >= _LEAST_ECHO_BYTES
     words = buffer.slices(words.starts[is_long], words.ends[is_long])
     hashes = buffer.hashes(words)
-    uses = hashes + owners_of(words.per_text).astype(np.uint64)
 
-    in_address = np.zeros(len(uses), bool)
+    in_address = np.zeros(len(hashes), bool)
     signs = np.flatnonzero(buffer.data == ord("@"))
     for row in np.unique(np.searchsorted(buffer.offsets, signs, "right")) - 1:
         start, end = buffer.offsets[row : row + 2]
         for match in emails(buffer.data[start:end].tobytes()):
             in_address[slice(*np.searchsorted(words.starts, start + np.array(match.span())))] = True
+    return hashes + owners_of(words.per_text).astype(np.uint64), hashes, in_address
+
 
+def _once_each(
+    uses: np.ndarray, hashes: np.ndarray, in_address: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     order = np.argsort(uses)
     firsts = np.flatnonzero(changes(uses[order]))
-    is_plain = ~np.logical_or.reduceat(in_address[order], firsts)
-    return tally(hashes[order[firsts[is_plain]]])
+    kept = order[firsts]
+    return uses[kept], hashes[kept], np.logical_or.reduceat(in_address[order], firsts)

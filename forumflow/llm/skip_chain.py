@@ -6,7 +6,7 @@ are, so that what is clear at one mention decides the others. Arrays hold labels
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +19,9 @@ TOLERANCE = 1e-3
 # Around loops messages need not settle; after so many sweeps the last beliefs stand.
 MAX_SWEEPS = 200
 
+# Messages are held for so many tokens at a time, which takes about 30 MB.
+BLOCK_TOKENS = 2**17
+
 # One skip edge must be able to outweigh all features of a token, so its weight counts manifold.
 _SKIP_SCALE = np.float64(3)
 
@@ -38,18 +41,44 @@ class TokenGraph:
     sources: np.ndarray
     echoes: np.ndarray
 
+    def part(self, first: int, end: int) -> TokenGraph:
+        """A range of the tokens, numbered from 0, with the edges that lie within it."""
+
+        def is_inside(tokens: np.ndarray, end: int = end) -> np.ndarray:
+            return (first <= tokens) & (tokens < end)
+
+        inner = is_inside(self.sources) & is_inside(self.echoes)
+        return TokenGraph(
+            self.features[:, first:end],
+            self.known[first:end],
+            self.lasts[is_inside(self.lasts, end - 1)] - first,
+            self.sources[inner] - first,
+            self.echoes[inner] - first,
+        )
+
 
 class Beliefs:
-    """The outcome of passing messages along all edges at once, for the ``sweeps`` needed."""
+    """The outcome of passing messages along all edges at once, for the ``sweeps`` needed.
+
+    If the graph is part of a larger one, ``outside`` holds the tokens that have edges into the
+    rest, and the summed logarithms of the messages that each gets from there.
+    """
 
-    def __init__(self, weights: Parameters, graph: TokenGraph, tolerance: float = TOLERANCE):
+    def __init__(
+        self,
+        weights: Parameters,
+        graph: TokenGraph,
+        tolerance: float = TOLERANCE,
+        outside: tuple[np.ndarray, np.ndarray] | None = None,
+    ):
         self._graph = graph
-        self._chain, self._skip = np.exp(-weights["chain"]), np.exp(-_SKIP_SCALE * weights["skip"])
+        self._chain, self._skip = _potentials(weights)
         scores = sum(weights["token"].take(row, axis=0) for row in graph.features).T.copy()
         own = np.exp(np.maximum(scores - scores.max(axis=0), -30))
         fixed = np.flatnonzero(graph.known)
         own[:, fixed] = np.eye(len(own))[:, graph.known[fixed]]
-        linked, ends = np.unique(np.r_[graph.sources, graph.echoes], return_inverse=True)
+        reached, heard = outside or (fixed[:0], own[:, :0])
+        linked, ends = np.unique(np.r_[graph.sources, graph.echoes, reached], return_inverse=True)
 
         rightward, leftward = np.ones((2, *own[:, 1:].shape), own.dtype)
         to_echo, to_source = np.ones((2, len(own), len(graph.echoes)), own.dtype)
@@ -70,7 +99,7 @@ class Beliefs:
                 to_echo = _normalized(self._skip.T @ self._sources)
                 to_source = _normalized(self._skip @ self._echoes)
                 # A source may have any number of echoes, so their messages are added as logarithms.
-                logs = np.log(np.hstack([to_source, to_echo]))
+                logs = np.hstack([np.log(to_source), np.log(to_echo), heard])
                 summed = np.stack([np.bincount(ends, row) for row in logs])
                 beliefs[:, linked] *= np.exp(summed - summed.max(axis=0))
             beliefs[:, fixed] = own[:, fixed]
@@ -101,6 +130,58 @@ class Beliefs:
         }
 
 
+class _Crossings:
+    """The edges between a graph's blocks, with the message that last reached each of their ends."""
+
+    def __init__(self, weights: Parameters, graph: TokenGraph):
+        borders = np.arange(BLOCK_TOKENS, len(graph.known), BLOCK_TOKENS)
+        lefts = np.setdiff1d(borders - 1, graph.lasts)
+        is_far = graph.sources // BLOCK_TOKENS != graph.echoes // BLOCK_TOKENS
+        sides = [lefts, graph.sources[is_far], lefts + 1, graph.echoes[is_far]]
+        chain, skip = _potentials(weights)
+        self._potentials = [chain.T, skip.T, chain, skip]
+        self._sides = np.repeat(np.arange(len(sides), dtype=np.int8), list(map(len, sides)))
+        self._blocks, self._tokens = np.divmod(np.concatenate(sides, dtype=np.int32), BLOCK_TOKENS)
+        self._messages = np.full((len(chain), len(self._tokens)), 1 / len(chain), chain.dtype)
+
+    def into(self, block: int) -> tuple[np.ndarray, np.ndarray]:
+        """What a block hears from the others, as ``Beliefs`` takes it."""
+        ends = np.flatnonzero(self._blocks == block)
+        tokens, places = np.unique(self._tokens[ends], return_inverse=True)
+        return tokens, np.stack([np.bincount(places, np.log(row[ends])) for row in self._messages])
+
+    def send(self, block: int, marginals: np.ndarray) -> set[int]:
+        """Pass on what a block now believes, and return the blocks to which that is news."""
+        own, told = np.flatnonzero(self._blocks == block), set()
+        for side in np.unique(self._sides[own]):
+            ends = own[self._sides[own] == side]
+            others = (ends + len(self._tokens) // 2) % len(self._tokens)
+            without_reply = marginals[:, self._tokens[ends]] / self._messages[:, ends]
+            sent = _normalized(self._potentials[side] @ without_reply)
+            is_news = (np.abs(sent / self._messages[:, others] - 1) > TOLERANCE).any(axis=0)
+            self._messages[:, others] = sent
+            told.update(np.unique(self._blocks[others[is_news]]).tolist())
+        return told
+
+
+def block_marginals(weights: Parameters, graph: TokenGraph) -> Iterator[tuple[slice, np.ndarray]]:
+    """The marginals of one block of tokens after another; a block's last ones are final.
+
+    This is ``Beliefs`` in another order, and no edge is left out. Only the messages between blocks
+    are kept, and a block is solved again whenever one that reaches it has changed.
+    """
+    count, crossings = len(graph.known), _Crossings(weights, graph)
+    due = set(range(-(-count // BLOCK_TOKENS)))
+    for _ in range(MAX_SWEEPS):
+        for block in sorted(due):
+            first, end = block * BLOCK_TOKENS, min((block + 1) * BLOCK_TOKENS, count)
+            beliefs = Beliefs(weights, graph.part(first, end), outside=crossings.into(block))
+            due = (due - {block}) | crossings.send(block, beliefs.marginals)
+            yield slice(first, end), beliefs.marginals
+        if not due:
+            return
+
+
 def fit_skip_chain(
     batches: Sequence[tuple[TokenGraph, np.ndarray]],
     feature_count: int,
@@ -128,6 +209,10 @@ def fit_skip_chain(
     return weights
 
 
+def _potentials(weights: Parameters) -> tuple[np.ndarray, np.ndarray]:
+    return np.exp(-weights["chain"]), np.exp(-_SKIP_SCALE * weights["skip"])
+
+
 def _normalized(values: np.ndarray) -> np.ndarray:
     values *= 1 / values.sum(axis=0)
     return values

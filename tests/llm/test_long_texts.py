@@ -10,18 +10,39 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from forumflow.llm import anchors, quality, texts
+from forumflow.llm import anchors, personal_data, quality, shingles, skip_chain, texts
 from forumflow.llm.arrays import from_binary
 from forumflow.llm.language import CharacterGrams
+from forumflow.llm.personal_tokens import Tokens, word_uses
 from forumflow.llm.terms import Vocabulary, word_terms
 
 WORDS = ["a", "The", "가나다", "😀", "é,", "stemming", "stems", "x" * 40, "\n"]
+# Made up for the tests: an address and a phone number, and looser mentions of them.
+WORDS += ["quillon@example.org", "Quillon", "+1 (316) 555-2121", "555-2121", "(at)"]
+
+NO_WORDS = np.zeros(0, np.uint64)
+
+
+def signatures(given):
+    words, per_text, digests = shingles.read_words(given)
+    return *shingles.shingle_hashes(words, per_text, 3), digests
+
+
+def similarities(given):
+    rows = np.arange(len(given))
+    is_near = shingles.near_centre(given, rows == rows[-1] // 4, 0.5, 2)
+    return shingles.jaccard_matrix(given, rows, rows, 2), is_near
+
 
 STEPS = {
     "language": CharacterGrams().counts,
     "quality": quality.passage_features,
     "toxicity": lambda given: astuple(Vocabulary(word_terms(WORDS)).count(given)),
     "spans": lambda given: anchors.window_runs(*from_binary(given), 30, 10),
+    "signatures": signatures,
+    "similarities": similarities,
+    "word uses": word_uses,
+    "token graph": lambda given: astuple(Tokens(given).graph(NO_WORDS)),
 }
 
 
@@ -37,16 +58,52 @@ def test_slices_of_any_size_give_the_same_result(monkeypatch, name, size):
     monkeypatch.setattr(texts, "SLICE_BYTES", size)
     monkeypatch.setattr(quality, "_PASSAGES_PER_SLICE", size)
     monkeypatch.setattr(anchors, "_WINDOWS_PER_SLICE", size)
+    monkeypatch.setattr(shingles, "_SHINGLES_PER_PART", size)
     for sliced, expected in zip(STEPS[name](given), whole, strict=True):
         assert np.array_equal(sliced, expected)
 
 
-@pytest.mark.parametrize("name", STEPS)
-def test_twenty_megabytes_take_less_than_300(name):
-    given = pa.array([" ".join(f"w{number}" for number in range(10_000)) * 340])
+def with_peak(compute, *arguments):
+    """A function's result, and the most bytes that it held at once outside Arrow."""
     tracemalloc.start()
     try:
-        STEPS[name](given)
-        assert tracemalloc.get_traced_memory()[1] < 300e6 and given.nbytes > 20e6
+        return compute(*arguments), tracemalloc.get_traced_memory()[1]
     finally:
         tracemalloc.stop()
+
+
+def twenty_megabytes():
+    return " ".join(f"w{number}" for number in range(10_000)) * 340
+
+
+@pytest.mark.parametrize("name", STEPS)
+def test_twenty_megabytes_take_less_than_300(name):
+    given = pa.array([twenty_megabytes()])
+    assert with_peak(STEPS[name], given)[1] < 300e6 and given.nbytes > 20e6
+
+
+@pytest.mark.parametrize("size", [1, 4, 25])
+def test_messages_between_blocks_give_the_marginals_of_the_whole_graph(monkeypatch, size):
+    draw = np.random.default_rng(size)
+    chain, skip = draw.uniform(0, 1, (2, 3, 3)) * (1 - np.eye(3))
+    weights = {"token": draw.normal(size=(60, 3)), "chain": chain, "skip": skip}
+    known, lasts = 2 * (np.arange(60) == 41), np.array([11, 24])
+    edges = np.array([[2, 2, 2, 41, 41, 30], [3, 20, 58, 7, 50, 45]])
+    graph = skip_chain.TokenGraph(np.arange(60)[None], known, lasts, *edges)
+    monkeypatch.setattr(skip_chain, "BLOCK_TOKENS", size)
+    found = np.zeros((3, 60))
+    for block, marginals in skip_chain.block_marginals(weights, graph):
+        found[:, block] = marginals
+    assert found == pytest.approx(skip_chain.Beliefs(weights, graph, 1e-9).marginals, abs=2e-3)
+
+
+def test_a_mention_is_found_twenty_megabytes_before_its_value():
+    # Made up for the test.
+    value = "write to quillon@example.org today or on any other day of the week"
+    model = personal_data._fit([value.encode()], NO_WORDS, 1_000, random.Random(0))
+    text = f"we met Quillon in town {twenty_megabytes()} {value}"
+    (_, (spans,)), peak = with_peak(
+        personal_data.spans_of, pa.array([text]), model.weights, NO_WORDS, 0.8
+    )
+    found = [text[start:end] for _, start, end in spans]
+    assert found == ["Quillon", "quillon@example.org"] and peak < 300e6
