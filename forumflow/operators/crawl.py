@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from forumflow.datasets import BOARD, DATASETS, DETAILED, RECORD_FIELDS, Dataset, names
 from forumflow.operators import paging
 from forumflow.operators.checkpoints import DETAIL_STAGE
-from forumflow.operators.details import DETAIL_FIELDS, merge_detail, post_details, wanted_details
+from forumflow.operators.details import DETAIL_FIELDS, detail_passes, merge_detail, post_details
 from forumflow.operators.keyed import first_per_key, stack
 from forumflow.operators.listings import ListingReader
 from forumflow.operators.ordered import Ordering, number_block, with_row_number
@@ -219,7 +219,7 @@ class Crawl:
         self, records: DataFrame, fields: Sequence[str], sources: Sequence[Dataset]
     ) -> DataFrame:
         keys = self.needy_posts().select("run_id", F.col("post_id").alias("item_id"))
-        needed = wanted_details(self.responses, keys, self._settled_records[1])
+        needed = detail_passes(self.responses, keys, self._settled_records[1])
         joined = records.join(post_details(needed, fields, sources), RUN_POST, "left")
         origin = (
             F.when(self._was_finished(), "checkpoint")

@@ -14,8 +14,10 @@ from forumflow.functions.cases import first_where, let
 from forumflow.functions.html import detail_parts, rich_texts, script_by_id
 from forumflow.functions.text import digits, has_text, non_empty, or_empty, strip
 from forumflow.operators import bloom, requests
+from forumflow.operators.bitmaps import semi_join_in_passes
 from forumflow.operators.keyed import stack
 from forumflow.sources.capture import BUCKET_KEY, detail_key
+from forumflow.sources.storage import stage
 
 log = logging.getLogger(__name__)
 
@@ -46,6 +48,16 @@ LISTING_WINS = ("category", "date_text", "views", "likes", "dislikes", "comments
 DETAIL_FIELDS = {ARTICLES: ("content",), BOARD: (*DETAIL_WINS, *LISTING_WINS)}
 
 
+def detail_passes(responses: DataFrame, posts: DataFrame, post_count: int) -> list[DataFrame]:
+    """``wanted_details``, but in several passes where that spares the bodies a shuffle.
+
+    That takes responses which are stored roughly in the order of their ids, as those of a log are.
+    """
+    would_shuffle = BUCKET_KEY not in responses.columns and post_count > bloom.MAX_BROADCAST_KEYS
+    passes = semi_join_in_passes(responses, posts, "response_id") if would_shuffle else []
+    return passes or [wanted_details(responses, posts, post_count)]
+
+
 def wanted_details(responses: DataFrame, posts: DataFrame, post_count: int) -> DataFrame:
     """Keep from the parser all details but those of so many ``posts`` (``run_id``, ``item_id``).
 
@@ -164,23 +176,39 @@ def loaded_details(responses: DataFrame, dataset: Dataset) -> DataFrame:
 
 
 def accepted_details(
-    responses: DataFrame, fields: Sequence[str | Column], datasets: Sequence[Dataset] = DETAILED
+    responses: DataFrame | list[DataFrame],
+    fields: Sequence[str | Column],
+    datasets: Sequence[Dataset] = DETAILED,
 ) -> DataFrame:
     """The accepted response of every detail request, with some of its parsed fields."""
+    return requests.accepted(_parse_contenders(responses, fields, datasets))
+
+
+def _parse_contenders(
+    responses: DataFrame | list[DataFrame],
+    fields: Sequence[str | Column],
+    datasets: Sequence[Dataset],
+) -> DataFrame:
+    """Parse responses or ``detail_passes``, which are staged so that one runs at a time."""
     about = ["response_id", "site", "dataset", "attempt", "status", "fetched_at", "readable"]
-    parsed = _parse_contenders(responses, datasets)
-    return requests.accepted(parsed.select(*requests.REQUEST, *about, *fields))
 
+    def parse(part: DataFrame) -> DataFrame:
+        parsed = stack(
+            _PARSERS[dataset](requests.contenders(part, dataset.detail_kinds))
+            for dataset in datasets
+        )
+        return parsed.select(*requests.REQUEST, *about, *fields)
 
-def _parse_contenders(responses: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
-    return stack(
-        _PARSERS[dataset](requests.contenders(responses, dataset.detail_kinds))
-        for dataset in datasets
-    )
+    passes = responses if isinstance(responses, list) else [responses]
+    if len(passes) == 1:
+        return parse(passes[0])
+    return stack(stage(parse(part), "details") for part in passes)
 
 
 def post_details(
-    responses: DataFrame, fields: Sequence[str], datasets: Sequence[Dataset] = DETAILED
+    responses: DataFrame | list[DataFrame],
+    fields: Sequence[str],
+    datasets: Sequence[Dataset] = DETAILED,
 ) -> DataFrame:
     """Per run and post, the struct ``detail`` with the ``kind`` and fields of its best response.
 
@@ -189,11 +217,9 @@ def post_details(
     requests are decided in one aggregation, so the texts are shuffled once, on the post's key.
     """
     is_fallback = F.col("kind") == FALLBACK_KIND
-    response = F.struct(
-        "kind", "status", "fetched_at", has_text("content").alias("filled"), *fields
-    )
+    response = F.struct("kind", "status", "fetched_at", "filled", *fields)
     decided = (
-        _parse_contenders(responses, datasets)
+        _parse_contenders(responses, [has_text("content").alias("filled"), *fields], datasets)
         .groupBy("run_id", "dataset", F.col("item_id").alias("post_id"))
         .agg(
             requests.deciding(response, ~is_fallback).alias("main"),

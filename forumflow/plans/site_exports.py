@@ -25,8 +25,8 @@ from forumflow.operators.details import (
     DETAIL_FIELDS,
     FALLBACK_KIND,
     accepted_details,
+    detail_passes,
     merge_detail,
-    wanted_details,
 )
 from forumflow.operators.keyed import first_per_key
 from forumflow.operators.listings import ListingReader
@@ -162,7 +162,7 @@ def _details_of(posts: DataFrame, responses: DataFrame, fields: Sequence[str]) -
     keys, seen = stage_measured(
         asked.select("run_id", "item_id").distinct(), "requests", count=F.count("*")
     )
-    details = accepted_details(wanted_details(responses, keys, seen["count"]), fields)
+    details = accepted_details(detail_passes(responses, keys, seen["count"]), fields)
     return details.withColumnRenamed("item_id", "post_id")
 
 
