@@ -24,7 +24,7 @@ from forumflow.sources.capture import Capture
 from forumflow.sources.export_files import read_export_files
 from forumflow.sources.export_folder import EXPORT, FOLDERS, ExportFolder
 from forumflow.sources.named_files import publish_files
-from forumflow.sources.storage import output_folder, stage, stage_measured
+from forumflow.sources.storage import output_folder, save, stage, stage_measured
 from forumflow.sources.tables import check_schema, read_table
 
 log = logging.getLogger(__name__)
@@ -175,6 +175,27 @@ def update_exports(capture: Capture, folder: ExportFolder) -> DataFrame:
     )
 
 
+def repair_exports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, restore: bool = True
+) -> DataFrame:
+    """Find the CSV files that were lost, cut off or edited since their export, and restore them.
+
+    A rerun goes by the marks alone, so it would never notice. This job first catches up on the
+    folder of ``export_all_runs``, then checks every file. With ``restore``, damaged ones are
+    written again from their saved rows, without any response, and what they held is retired. Stray
+    files are only reported. The findings (see ``ExportFolder.inspect``) go to ``export_findings``.
+    """
+    folder = ALL_RUNS.folder(spark, output_dir)
+    ALL_RUNS.run_on(_checked_capture(spark, data_dir), folder, resume=True)
+    findings = save(folder.inspect(), output_dir, "export_findings")
+    damaged = findings.where(F.col("state").isin("missing", "changed"))
+    if count := damaged.count():
+        log.warning("%d files in %s are missing or changed", count, folder.root)
+        if restore:
+            folder.restore(damaged)
+    return findings
+
+
 def deliver_csv_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, resume: bool = False
 ) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from forumflow.functions.dates import iso_text, minute_stamp
 from forumflow.functions.text import or_empty
 from forumflow.operators.keyed import lookup, stack
 from forumflow.sources.csv_files import csv_reader
-from forumflow.sources.storage import make_folder, stage
+from forumflow.sources.storage import full_address, make_folder, stage
 
 CSV_FOLDER = "csv"
 
@@ -63,6 +64,58 @@ def read_export_files(spark: SparkSession, root: str, *folders: str) -> DataFram
     Returns ``dataset``, ``record_no`` (0 for the header), ``file_name``, the values as ``fields``,
     and as text the ``folders`` that were given to ``export_path``.
     """
+    records = _numbered_records(spark, root, lambda columns: F.array(*map(or_empty, columns)))
+    names = F.split(F.url_decode("address"), "/")
+    values = [
+        F.url_decode(F.substring_index(F.element_at(names, place), "=", -1)).alias(folder)
+        for place, folder in enumerate(folders, -len(folders) - 1)
+    ]
+    file_name = F.element_at(names, -1).alias("file_name")
+    return records.select("dataset", "record_no", file_name, F.col("kept").alias("fields"), *values)
+
+
+def line_checksums(lines: DataFrame) -> DataFrame:
+    """Per ``path`` of some ``export_lines``, the ``records``, ``bytes`` and ``checksum`` to expect.
+
+    Each record is hashed with its number, so their order counts although no text is shuffled.
+    """
+    header, first = (F.split("line", "\n", 2)[part] for part in range(2))
+    names = F.concat(F.substr(header, F.lit(len(BYTE_ORDER_MARK) + 1)), F.lit("\n"))
+    opening = _placed(F.lit(0), F.xxhash64(names)).bitwiseXOR(_placed(F.lit(1), F.xxhash64(first)))
+    later = _placed(F.col("line_no"), F.xxhash64("line"))
+    return lines.groupBy("path").agg(
+        F.count("*").alias("records"),
+        F.sum(F.octet_length("line")).alias("bytes"),
+        F.bit_xor(F.when(F.col("line_no") == 1, opening).otherwise(later)).alias("checksum"),
+    )
+
+
+def file_checksums(spark: SparkSession, root: str) -> DataFrame:
+    """The same as ``line_checksums``, from the export files below ``root`` that have bytes."""
+
+    def line_hash(columns: Sequence[str]) -> Column:
+        return F.xxhash64(F.concat(F.concat_ws(",", *map(csv_field, columns)), F.lit("\n")))
+
+    without_host = F.regexp_replace("address", "^[^:]+:(//[^/]*)?", "")
+    encoded = F.replace(without_host, F.lit("+"), F.lit("%2B"))
+    prefix = unquote(urlsplit(full_address(spark, root)).path)
+    path = F.substr(F.url_decode(encoded), F.lit(len(prefix) + 2))
+    files = _numbered_records(spark, root, line_hash).groupBy("address").agg(
+        F.max("record_no").alias("records"),
+        F.max("file_bytes").alias("bytes"),
+        F.bit_xor(_placed(F.col("record_no"), F.col("kept"))).alias("checksum"),
+    )
+    return files.select(path.alias("path"), "records", "bytes", "checksum")
+
+
+def _placed(number: Column, line_hash: Column) -> Column:
+    return F.xxhash64(number.cast("bigint"), line_hash)
+
+
+def _numbered_records(
+    spark: SparkSession, root: str, keep: Callable[[Sequence[str]], Column]
+) -> DataFrame:
+    """What is ``kept`` of each record's columns, with its file and its ``record_no`` there."""
     make_folder(spark, f"{root}/{CSV_FOLDER}")
 
     def read(dataset: Dataset) -> DataFrame:
@@ -75,22 +128,13 @@ def read_export_files(spark: SparkSession, root: str, *folders: str) -> DataFram
         return records.select(
             F.lit(dataset.name).alias("dataset"),
             F.col("_metadata.file_path").alias("address"),
-            F.array(*map(or_empty, dataset.csv_columns)).alias("fields"),
+            F.col("_metadata.file_size").alias("file_bytes"),
+            keep(dataset.csv_columns).alias("kept"),
         )
 
     # One task reads a file from its start to its end, so its records get consecutive numbers.
     placed = stack(map(read, DATASETS)).withColumn("place", F.monotonically_increasing_id())
     records = stage(placed, "csv_records")
     starts = records.groupBy("address").agg(F.min("place").alias("start"))
-    names = F.split(F.url_decode("address"), "/")
-    values = [
-        F.url_decode(F.substring_index(F.element_at(names, place), "=", -1)).alias(folder)
-        for place, folder in enumerate(folders, -len(folders) - 1)
-    ]
-    return lookup(records, starts, ["address"]).select(
-        "dataset",
-        (F.col("place") - F.col("start")).alias("record_no"),
-        F.element_at(names, -1).alias("file_name"),
-        "fields",
-        *values,
-    )
+    record_no = F.col("place") - F.col("start")
+    return lookup(records, starts, ["address"]).withColumn("record_no", record_no)

@@ -25,7 +25,13 @@ from forumflow.datasets import RECORD_FIELDS, Dataset
 from forumflow.functions.text import has_text
 from forumflow.operators.keyed import first_per_key, total
 from forumflow.operators.runs import is_valid
-from forumflow.sources.export_files import export_lines, export_name, export_path
+from forumflow.sources.export_files import (
+    export_lines,
+    export_name,
+    export_path,
+    file_checksums,
+    line_checksums,
+)
 from forumflow.sources.named_files import publish_files
 from forumflow.sources.storage import Table, Versions, no_rows
 
@@ -70,11 +76,34 @@ class ExportFolder:
 
     def rows(self) -> DataFrame:
         """The rows of all exports that the manifest lists."""
-        manifest = self.manifest()
-        batches = [row.batch for row in manifest.select("batch").distinct().collect()]
-        if not batches:
-            return no_rows(self.spark, _ROW_SCHEMA)
-        return self._read_rows(*batches).join(manifest, [*EXPORT, "batch"], "left_semi")
+        return self._rows_of(self._entries())
+
+    def inspect(self) -> DataFrame:
+        """Compare the files with the saved rows, and give each ``path`` a ``state``.
+
+        A listed file is 'intact', 'changed', or 'missing' if it is absent or has no bytes. One that
+        is named like an export but not listed is 'stray'. ``records`` and ``bytes`` are those that
+        it should have, ``records_found`` and ``bytes_found`` those that it has.
+        """
+        measures = ("records", "bytes", "checksum")
+        as_found = [f"{name}_found" for name in measures]
+        listed = self._entries().where(F.col("path").isNotNull())
+        due = line_checksums(self._lines_of(listed))
+        found = file_checksums(self.spark, self.root).toDF("path", *as_found)
+        state = (
+            F.when(F.col("run_id").isNull(), "stray")
+            .when(F.col("bytes_found").isNull(), "missing")
+            .when(F.array(*measures) == F.array(*as_found), "intact")
+            .otherwise("changed")
+        )
+        files = listed.select("path", *EXPORT, "site").join(due, "path", "left")
+        compared = files.join(found, "path", "full").withColumn("state", state)
+        return compared.drop("checksum", "checksum_found")
+
+    def restore(self, exports: DataFrame) -> None:
+        """Write the files of some listed exports again from their saved rows."""
+        entries = self._entries().join(exports, EXPORT, "left_semi")
+        publish_files(self.root, self._lines_of(entries))
 
     def first_entries(self) -> DataFrame:
         """The counts and outcome that each export had when it was made for the first time."""
@@ -146,6 +175,15 @@ class ExportFolder:
             return no_rows(self.spark, _ENTRY_SCHEMA)
         return self._manifest.read(_ENTRY_SCHEMA)
 
+    def _rows_of(self, entries: DataFrame) -> DataFrame:
+        batches = [row.batch for row in entries.select("batch").distinct().collect()]
+        if not batches:
+            return no_rows(self.spark, _ROW_SCHEMA)
+        return self._read_rows(*batches).join(entries, [*EXPORT, "batch"], "left_semi")
+
+    def _lines_of(self, entries: DataFrame) -> DataFrame:
+        return export_lines(self._rows_of(entries).join(entries.select(*EXPORT, "path"), EXPORT))
+
     def _read_rows(self, *batches: str) -> DataFrame:
         folders = [f"{self._batches.root}/{batch}/rows" for batch in batches]
         return self.spark.read.schema(_ROW_SCHEMA).parquet(*folders)
