@@ -13,7 +13,7 @@ from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumflow.llm.arrays import changes, offsets_of, owners_of, tally, to_binary
@@ -25,7 +25,7 @@ from forumflow.llm.texts import Columns, TextBuffer
 from forumflow.operators.keyed import among, first_per_key, lookup, stack, top_per_key, total
 from forumflow.operators.ordered import by_number, with_running_sum
 from forumflow.session import shuffle_width
-from forumflow.sources.storage import release, stage, stage_measured
+from forumflow.sources.storage import Table, release, stage, stage_measured
 
 # A term is a run of ASCII letters, ASCII digits and characters beyond ASCII.
 TERM_PATTERN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -131,16 +131,41 @@ def build_lexical_index(docs: DataFrame, shard_bytes: int = 2**23) -> LexicalInd
     ``shard_bytes`` of text plus one more row, and building it needs some twelve times that room.
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-    is_roster = F.col("term") == ROSTER
-    postings, seen = stage_measured(
-        map_segments(texts, _index_shard, _POSTINGS, shard_bytes),
-        "postings",
-        documents=total(F.when(is_roster, F.col("df"))),
-        length=total(F.when(is_roster, F.col("occurrences"))),
-    )
+    shards = map_segments(texts, _index_shard, _POSTINGS, shard_bytes)
+    postings, seen = stage_measured(shards, "postings", **_totals())
     return LexicalIndex(postings, **seen)
 
 
+def add_to_lexical_index(folder: str, docs: DataFrame, shard_bytes: int = 2**23) -> LexicalIndex:
+    """Index more ``docs`` into the index that is stored in a folder, or start one there.
+
+    They get shards of their own, so nothing stored is rewritten. Weights and mean lengths are only
+    taken when searching, so the scores equal those of an index built in one go. Rows count as in
+    ``build_lexical_index``: a document that is added twice is two. Let one job add at a time.
+    """
+    table = Table(docs.sparkSession, folder)
+    last = table.read(_POSTINGS).agg(F.max("shard")).first()[0] if table.current() else None
+    added = build_lexical_index(docs, shard_bytes).postings
+    table.append(added.withColumn("shard", F.col("shard") + (last or 0) + 1))
+    release(added)
+    return read_lexical_index(docs.sparkSession, folder)
+
+
+def read_lexical_index(spark: SparkSession, folder: str) -> LexicalIndex:
+    """The index that ``add_to_lexical_index`` has stored in a folder, as it is now."""
+    postings, totals = Table(spark, folder).read(_POSTINGS), _totals()
+    sums = postings.where(F.col("term") == ROSTER).agg(*totals.values()).first()
+    return LexicalIndex(postings, **dict(zip(totals, sums)))
+
+
+def _totals() -> dict[str, Column]:
+    is_roster = F.col("term") == ROSTER
+    return {
+        "documents": total(F.when(is_roster, F.col("df"))),
+        "length": total(F.when(is_roster, F.col("occurrences"))),
+    }
+
+
 def _index_shard(rows: pa.RecordBatch) -> Iterator[Columns]:
     """The roster, and a row for each term: its documents by their place, and its count in each."""
     buffer = TextBuffer(rows["text"])

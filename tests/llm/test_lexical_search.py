@@ -10,10 +10,10 @@ import pyarrow as pa
 import pytest
 
 from forumflow.llm import queries
-from forumflow.llm.lexical_search import build_lexical_index
+from forumflow.llm.lexical_search import add_to_lexical_index, build_lexical_index, read_lexical_index
 from forumflow.llm.presence_masks import ItemBlock, Leaders, Scoring, Shard, group_by_mask
 from tests.llm import brute_force
-from tests.support import assert_rows
+from tests.support import assert_rows, files_in
 
 
 def skewed_texts(seed, count, longest):
@@ -59,6 +59,21 @@ def test_rankings_are_exact_across_shards_blocks_ties_and_odd_rows(
     assert_rows(found, brute_force.best_matches(rows, searches, **settings))
 
 
+def test_a_stored_index_that_grows_ranks_like_one_of_all_documents(
+    spark, documents, items, tmp_path
+):
+    rows = list(enumerate([*skewed_texts(3, 100, 10), *skewed_texts(4, 100, 80), None]))
+    searches = list(enumerate(skewed_texts(5, 8, 12)))
+    assert add_to_lexical_index(str(tmp_path), documents([])).documents == 0
+    add_to_lexical_index(str(tmp_path), documents(rows[:100]))
+    before = {path: time for path, time in files_in(tmp_path).items() if path.suffix == ".parquet"}
+    add_to_lexical_index(str(tmp_path), documents(rows[100:]))
+
+    found = read_lexical_index(spark, str(tmp_path)).search(items(searches))
+    assert_rows(found, brute_force.best_matches(rows, searches))
+    assert before and before.items() < files_in(tmp_path).items()
+
+
 def test_a_term_of_nearly_all_documents_weighs_nothing(documents, items):
     index = build_lexical_index(documents([(n, "all" + " one" * (n == 7)) for n in range(600)]))
     found = index.search(items([(1, "all"), (2, "all one")]))
