@@ -18,8 +18,7 @@ from forumflow.llm.arrays import from_binary
 from forumflow.llm.exact_duplicates import find_exact_duplicates, grow_directory
 from forumflow.llm.near_duplicates import find_near_duplicates
 from forumflow.llm.repeated_spans import remove_repeated_spans
-from forumflow.llm.shingles import Forest, shingle_hashes
-from forumflow.llm.texts import TextBuffer
+from forumflow.llm.shingles import Forest, read_words, shingle_hashes
 from tests.llm import brute_force
 from tests.support import assert_rows
 
@@ -135,8 +134,8 @@ def test_texts_share_a_prefix_as_often_as_their_similarity_says():
     texts = [
         " ".join(f"p{pair}w{n}" for n in range(size)) for pair in range(300) for size in (84, 104)
     ]
-    buffer, forest = TextBuffer(pa.array(texts)), Forest.reaching(0.8, 0.9999, trees=40)
-    roots, paths = forest.place(*shingle_hashes(buffer, buffer.words(), 5))
+    (hashes, per_text, _), forest = read_words(pa.array(texts)), Forest.reaching(0.8, 0.9999, trees=40)
+    roots, paths = forest.place(*shingle_hashes(hashes, per_text, 5))
     shared = roots[::2] == roots[1::2]
     assert shared.mean() == pytest.approx(0.8**forest.root_depth, abs=0.015)
     assert (shared & (paths[::2] == paths[1::2])).any(axis=1).all()

@@ -10,7 +10,11 @@ import pyarrow as pa
 import pytest
 
 from forumflow.llm import queries
-from forumflow.llm.lexical_search import add_to_lexical_index, build_lexical_index, read_lexical_index
+from forumflow.llm.lexical_search import (
+    add_to_lexical_index,
+    build_lexical_index,
+    read_lexical_index,
+)
 from forumflow.llm.presence_masks import ItemBlock, Leaders, Scoring, Shard, group_by_mask
 from tests.llm import brute_force
 from tests.support import assert_rows, files_in
