@@ -44,7 +44,7 @@ def test_every_bit_counts_at_any_number_and_copies_stay(spark, tmp_path):
     assert numbers_in(passes_for(log, 99)) == []
 
 
-def test_passes_split_an_ordered_log_by_pushed_ranges_and_move_no_body(spark, tmp_path, monkeypatch):
+def test_an_ordered_log_is_read_in_pushed_ranges_and_no_body_moves(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(bitmaps, "BLOCKS_PER_PASS", 3)
     log = log_in_files(spark, tmp_path, *(range(n, n + 1000) for n in range(0, 6000, 1000)))
     with using(spark, AS_IF_LARGE):
