@@ -134,7 +134,8 @@ def test_texts_share_a_prefix_as_often_as_their_similarity_says():
     texts = [
         " ".join(f"p{pair}w{n}" for n in range(size)) for pair in range(300) for size in (84, 104)
     ]
-    (hashes, per_text, _), forest = read_words(pa.array(texts)), Forest.reaching(0.8, 0.9999, trees=40)
+    hashes, per_text, _ = read_words(pa.array(texts))
+    forest = Forest.reaching(0.8, 0.9999, trees=40)
     roots, paths = forest.place(*shingle_hashes(hashes, per_text, 5))
     shared = roots[::2] == roots[1::2]
     assert shared.mean() == pytest.approx(0.8**forest.root_depth, abs=0.015)
