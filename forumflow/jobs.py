@@ -18,6 +18,7 @@ from forumflow.plans import (
     exports,
     extraction,
     frontiers,
+    post_changes,
     posts,
     site_exports,
     steps,
@@ -27,7 +28,7 @@ from forumflow.streaming import deliveries, monitors, records, sightings
 Job = Callable[..., DataFrame]
 
 _MODULES = (
-    exports, site_exports, posts, steps, extraction, frontiers, capture, archive,
+    exports, site_exports, posts, post_changes, steps, extraction, frontiers, capture, archive,
     fetching, listings, details, runs, tuning,
     history, engagement, authors, terms, search, links, sketches,
     records, monitors, sightings, deliveries,

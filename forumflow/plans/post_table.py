@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forumflow.operators.changes import row_changes
 from forumflow.operators.crawl import POSITION, Crawl
 from forumflow.operators.keyed import last_per_key, stack
 from forumflow.operators.posts import (
@@ -64,6 +65,15 @@ class PostTable:
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def versions(self) -> list[int]:
+        return self._table.versions()
+
+    def changes_between(self, since: int, until: int) -> DataFrame:
+        """The ``row_changes`` from one version to another, read from the rewritten sites alone."""
+        shards = self._table.rewritten(since, until)
+        before, after = (self._table.read(shards, version) for version in (since, until))
+        return row_changes(before, after, POST_KEY, long_texts=["content"])
+
     def merge(self, incoming: DataFrame, evidence: DataFrame | None = None) -> DataFrame:
         """Merge one row per post into the table, and return all its posts with their ``action``.
 

@@ -36,9 +36,17 @@ class SiteTable(Versions):
         super().__init__(spark, root)
         self._schema = schema
 
-    def read(self, shards: Collection[int] | None = None) -> DataFrame:
-        """The present rows, of all partitions or only of some."""
-        index = self._index()
+    def versions(self) -> list[int]:
+        """The numbers of the published versions, ascending. Version 0 stands for no rows."""
+        return sorted(self.published())
+
+    def rewritten(self, since: int, until: int) -> set[int]:
+        """The partitions that were written or emptied between two versions."""
+        return {shard for shard, _ in self._index(since).items() ^ self._index(until).items()}
+
+    def read(self, shards: Collection[int] | None = None, version: int | None = None) -> DataFrame:
+        """The present rows or those of a version, of all partitions or only of some."""
+        index = self._index(version)
         chosen = sorted(index if shards is None else index.keys() & shards)
         folders = [f"{self.root}/{index[shard]}/rows/shard={shard}" for shard in chosen]
         reader = self.spark.read.schema(self._schema)
@@ -57,7 +65,9 @@ class SiteTable(Versions):
             listed = self.spark.createDataFrame(entries, _INDEX_SCHEMA)
             listed.coalesce(1).write.parquet(f"{folder}/index")
 
-    def _index(self) -> dict[int, str]:
-        folder = self.current()
+    def _index(self, version: int | None = None) -> dict[int, str]:
+        if version == 0:
+            return {}
+        folder = self.current() if version is None else self.published()[version]
         reader = self.spark.read.schema(_INDEX_SCHEMA)
         return dict(reader.parquet(f"{folder}/index").collect()) if folder else {}

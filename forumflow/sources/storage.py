@@ -103,6 +103,11 @@ class Versions:
         newest = max((path.getParent().getName() for path in markers), default=None)
         return f"{self.root}/{newest}" if newest else None
 
+    def published(self) -> dict[int, str]:
+        """All folders that were written to their end, by number."""
+        names = [path.getParent().getName() for path in self._glob(f"{_VERSION_PATTERN}/{_MARKER}")]
+        return {int(name[1:]): f"{self.root}/{name}" for name in names}
+
     @contextmanager
     def publish(self) -> Iterator[str]:
         """Yield a new folder to fill; it becomes current unless the block fails."""
