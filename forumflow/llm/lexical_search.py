@@ -7,6 +7,7 @@ of its shards by presence masks, and only those few meet for the final ranking.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby, pairwise
@@ -16,12 +17,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumflow.llm.arrays import changes, offsets_of, owners_of, tally, to_binary
+from forumflow.llm.arrays import changes, offsets_of, owners_of, sum_tallies, tally, to_binary
 from forumflow.llm.presence_masks import POSTING, ItemBlock, Leaders, Scoring, Shard
 from forumflow.llm.segments import fold_case, map_segments, spelled_words
 from forumflow.llm.sharing import share
 from forumflow.llm.tables import whole_text
-from forumflow.llm.texts import Columns, TextBuffer
+from forumflow.llm.texts import Columns, TextBuffer, slices
 from forumflow.operators.keyed import among, first_per_key, lookup, stack, top_per_key, total
 from forumflow.operators.ordered import by_number, with_running_sum
 from forumflow.session import shuffle_width
@@ -30,6 +31,7 @@ from forumflow.sources.storage import Table, release, stage, stage_measured
 # A term is a run of ASCII letters, ASCII digits and characters beyond ASCII.
 TERM_PATTERN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _IN_TERM = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])
+_BETWEEN_TERMS = re.compile(rb"[^0-9A-Za-z\x80-\xFF]")
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 # The row that lists a shard's documents: their ids in ``docs`` and their lengths in ``counts``.
@@ -128,7 +130,8 @@ def build_lexical_index(docs: DataFrame, shard_bytes: int = 2**23) -> LexicalInd
 
     Only A to Z are lower-cased. Texts that are null or have no term, and rows without an id, are no
     documents. Every other row is a document of its own, even if it repeats another. A shard takes
-    ``shard_bytes`` of text plus one more row, and building it needs some twelve times that room.
+    ``shard_bytes`` of text plus one more row. Its terms are counted a slice at a time, so beyond
+    its own bytes a very long text needs room only for its distinct terms.
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
     shards = map_segments(texts, _index_shard, _POSTINGS, shard_bytes)
@@ -168,19 +171,17 @@ def _totals() -> dict[str, Column]:
 
 def _index_shard(rows: pa.RecordBatch) -> Iterator[Columns]:
     """The roster, and a row for each term: its documents by their place, and its count in each."""
-    buffer = TextBuffer(rows["text"])
-    inside = _IN_TERM[buffer.data]
-    words = buffer.words(inside)
-    doc_ids, lengths = rows["doc_id"].to_numpy(), words.per_text
-    doc_ids, lengths = doc_ids[lengths > 0], lengths[lengths > 0]
+    terms, pairs, counts = _count_terms(rows["text"])
+    owners = pairs.astype(POSTING)
+    lengths = np.bincount(owners, counts, len(rows)).astype(np.int64)
+    places = (np.cumsum(lengths > 0) - 1).astype(POSTING)[owners]
+    doc_ids, lengths = rows["doc_id"].to_numpy()[lengths > 0], lengths[lengths > 0]
     if not len(doc_ids):
         return
     listed = [doc_ids.astype("<i8").tobytes(), lengths.astype(POSTING).tobytes()]
     yield [[value] for value in (ROSTER, len(doc_ids), int(lengths.sum()), 0, 0, *listed)]
 
-    terms, codes = spelled_words(fold_case(buffer.data[inside]), words)
-    pairs, counts = tally(codes.astype(np.int64) << 32 | owners_of(lengths))
-    places, firsts = pairs.astype(POSTING), np.flatnonzero(changes(pairs >> 32))
+    firsts = np.flatnonzero(changes(pairs >> 32))
     frequencies = np.diff(firsts, append=len(pairs))
     borders = offsets_of(frequencies) * POSTING.itemsize
     yield [
@@ -194,6 +195,26 @@ def _index_shard(rows: pa.RecordBatch) -> Iterator[Columns]:
     ]
 
 
+def _count_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct terms, and the ``tally`` of a term's place among them above that of a text."""
+    vocabularies, tallies = [], []
+    for part in slices(texts, _BETWEEN_TERMS):
+        buffer = TextBuffer(part)
+        inside = _IN_TERM[buffer.data]
+        words = buffer.words(inside)
+        terms, codes = spelled_words(fold_case(buffer.data[inside]), words)
+        vocabularies.append(terms)
+        tallies.append(tally(codes.astype(np.int64) << 32 | owners_of(words.per_text)))
+
+    united = pa.concat_arrays(vocabularies).dictionary_encode()
+    codes = united.indices.to_numpy().astype(np.int64)
+    recoded = [
+        (codes[first + (pairs >> 32)] << 32 | pairs.astype(POSTING), counts)
+        for first, (pairs, counts) in zip(offsets_of(list(map(len, vocabularies))), tallies)
+    ]
+    return united.dictionary, *sum_tallies(recoded)
+
+
 def _in_blocks(weighted: DataFrame, block_terms: int) -> DataFrame:
     """One row per item with its ``terms``, and the number of its ``block``."""
     items = weighted.groupBy("item_id").agg(
