@@ -15,8 +15,10 @@ Nothing is broadcast, and a phrase of any frequency costs one entry per segment.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +38,7 @@ from forumflow.llm.arrays import (
     to_lists,
 )
 from forumflow.llm.segments import fold_case, map_segments, spelled_words
-from forumflow.llm.texts import Columns, TextBuffer
+from forumflow.llm.texts import Columns, TextBuffer, slice_ranges
 from forumflow.operators.keyed import stack, total
 from forumflow.sources.storage import release, stage, stage_measured
 
@@ -46,13 +48,15 @@ UNKNOWN_LANGUAGE = "und"
 PIECE_ENDS, BLANKS = b".,;:!?\n\v\f\r", b" \t"
 _ENDS_PIECE = np.isin(np.arange(256), list(PIECE_ENDS))
 _IN_WORD = ~np.isin(np.arange(256), list(PIECE_ENDS + BLANKS))
+_BETWEEN_WORDS = re.compile(b"[%s]" % (PIECE_ENDS + BLANKS))
 
 _FIELD = np.dtype("<u4")
 
 # ``words`` holds twice each word's place in the vocabulary, plus one if the word begins a piece.
-# They lie in the order of ``langs``, which have ``sizes`` words each.
+# They lie in the order of ``langs``, which have ``sizes`` words each. A segment that continues a
+# text begins with ``borrowed`` words of the one before, so that no phrase is lost at the cut.
 _SEGMENTS = """segment long, langs array<string>, sizes array<long>, vocabulary array<string>,
-    words binary"""
+    words binary, borrowed int"""
 _ENTRIES = "bucket long, segment long, fingerprints binary, pointers binary, counts binary"
 _REPLIES = "segment long, pointers binary, counts binary"
 _PHRASES = "lang string, phrase string, count long"
@@ -77,14 +81,17 @@ def count_phrases(
     """Count per ``lang`` the phrases of 1 to ``max_words`` words that occur ``min_count`` times.
 
     A to Z are lower-cased, and overlapping occurrences all count. A null language is 'und', a null
-    text is empty, and a repeated row counts again. A segment takes ``segment_bytes`` of text plus
-    one more row, and needs some fifteen times that room. A bucket gets ``bucket_entries`` n-grams
-    on average at most, and tells them apart by ``fingerprint_bits`` further bits.
+    text is empty, and a repeated row counts again. A segment takes about ``segment_bytes`` of text,
+    and needs some fifteen times that room. A text of more than a quarter of that is cut between
+    words into overlapping segments. A bucket gets ``bucket_entries`` n-grams on average at most,
+    and tells them apart by ``fingerprint_bits`` further bits.
     """
     spark = docs.sparkSession
     lang = F.coalesce(F.make_valid_utf8(F.col("lang").cast("string")), F.lit(UNKNOWN_LANGUAGE))
+    texts = docs.select(lang.alias("lang"), "text", F.lit(0).alias("borrowed"))
+    cut = partial(_cut_long_texts, size=math.ceil(segment_bytes / 4), overlap=max_words - 1)
     segments, seen = stage_measured(
-        map_segments(docs.select(lang.alias("lang"), "text"), _encode, _SEGMENTS, segment_bytes),
+        map_segments(texts, _encode, _SEGMENTS, segment_bytes, cut),
         "segments",
         words=total(F.length("words").cast("long")) / _FIELD.itemsize,
     )
@@ -109,12 +116,28 @@ def count_phrases(
         .where(F.col("count") >= min_count),
         "phrases",
     )
-    sizes = segments.select(F.inline(F.arrays_zip("langs", "sizes"))).toDF("lang", "size")
-    words = stage(sizes.groupBy("lang").agg(F.sum("size").alias("n")), "words")
+    sizes = segments.select(F.inline(F.arrays_zip("langs", "sizes")), "borrowed")
+    own = F.sum(F.col("sizes") - F.col("borrowed")).alias("n")
+    words = stage(sizes.groupBy(F.col("langs").alias("lang")).agg(own), "words")
     release(segments, *replies)
     return PhraseCounts(phrases, words)
 
 
+def _cut_long_texts(rows: pa.RecordBatch, size: int, overlap: int) -> Iterator[pa.RecordBatch]:
+    """The short rows, then each slice of a longer text after the last words of the one before."""
+    is_long = pc.binary_length(rows["text"]).to_numpy() > size
+    if not is_long.all():
+        yield rows.filter(~is_long) if is_long.any() else rows
+    for index in np.flatnonzero(is_long):
+        row, borrowed = rows.slice(index, 1), []
+        data = from_binary(row["text"])[0]
+        for start, end in slice_ranges(data, _BETWEEN_WORDS, size):
+            text = b" ".join(borrowed) + data[start:end].tobytes()
+            yield pa.record_batch([row["lang"], [text], [len(borrowed)]], schema=rows.schema)
+            last_piece = text[max(map(text.rfind, PIECE_ENDS)) + 1 :]
+            borrowed = last_piece.rsplit(None, overlap)[-overlap:] if overlap else []
+
+
 def _encode(rows: pa.RecordBatch) -> Iterator[Columns]:
     """The one row of a segment; none if it has no words."""
     rows = rows.sort_by("lang")
@@ -129,7 +152,7 @@ def _encode(rows: pa.RecordBatch) -> Iterator[Columns]:
     langs = rows["lang"].dictionary_encode()
     sizes = np.bincount(langs.indices.to_numpy(), words.per_text).astype(np.int64)
     lists = [to_lists(values, [0, len(values)]) for values in (langs.dictionary, sizes, vocabulary)]
-    yield [*lists, [(2 * codes + begins_piece[:-1]).astype(_FIELD).tobytes()]]
+    yield [*lists, [(2 * codes + begins_piece[:-1]).astype(_FIELD).tobytes()], rows["borrowed"][:1]]
 
 
 @dataclass(frozen=True)
@@ -141,13 +164,22 @@ class _Segment:
     vocabulary: pa.Array
     codes: np.ndarray
     begins_piece: np.ndarray
+    borrowed: int
 
     @classmethod
     def read(cls, rows: pa.RecordBatch | pa.Table, index: int) -> _Segment:
         words = np.frombuffer(rows["words"][index].as_buffer(), _FIELD)
         langs, sizes, vocabulary = (rows[n][index].values for n in ("langs", "sizes", "vocabulary"))
         lang_codes = owners_of(sizes.to_numpy()).astype(np.min_scalar_type(len(langs)))
-        return cls(langs, lang_codes, vocabulary, words >> 1, (words & 1).astype(bool))
+        borrowed = rows["borrowed"][index].as_py()
+        return cls(langs, lang_codes, vocabulary, words >> 1, (words & 1).astype(bool), borrowed)
+
+    def phrase_starts(self, length: int) -> np.ndarray:
+        """Where so many words lie in one piece, of which the last at least is the segment's own."""
+        first = max(self.borrowed - length + 1, 0)
+        pieces = np.cumsum(self.begins_piece[first:], dtype=_FIELD)
+        last_pieces = pieces[length - 1 :]
+        return np.flatnonzero(pieces[: len(last_pieces)] == last_pieces) + first
 
     def word_values(self) -> np.ndarray:
         """A number for each word that depends only on its bytes and its language."""
@@ -186,10 +218,7 @@ class _Fingerprints:
             for index, number in enumerate(batch["segment"].to_pylist()):
                 segment = _Segment.read(batch, index)
                 polynomial = PrefixPolynomial(segment.word_values())
-                pieces = np.cumsum(segment.begins_piece, dtype=_FIELD)
-                last_pieces = pieces[length - 1 :]
-                starts = np.flatnonzero(pieces[: len(last_pieces)] == last_pieces)
-                starts, counts = _fold(segment, polynomial, starts, length)
+                starts, counts = _fold(segment, polynomial, segment.phrase_starts(length), length)
                 pointers = starts * self.max_words + length - 1
                 yield self._pack(number, polynomial.of(starts, length), pointers, counts)
 

@@ -18,16 +18,19 @@ def map_segments(
     describe: Callable[[pa.RecordBatch], Iterable[Columns]],
     schema: str,
     segment_bytes: int,
+    cut: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]] = lambda rows: [rows],
 ) -> DataFrame:
     """Describe each segment by some rows, whose first column in ``schema`` is the segment's number.
 
-    A segment holds at most ``segment_bytes`` of ``text`` plus one more row. Stage the result before
-    it is used twice: another evaluation may cut the corpus otherwise.
+    A segment holds at most ``segment_bytes`` of ``text`` plus one more row, and ``cut`` may make
+    several of it. Stage the result before it is used twice: another evaluation may cut the corpus
+    otherwise.
     """
 
     def task(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for number, chunk in enumerate(chunks, TaskContext.get().partitionId() << 32):
-            for columns in describe(chunk):
+        segments = (segment for chunk in chunks for segment in cut(chunk))
+        for number, segment in enumerate(segments, TaskContext.get().partitionId() << 32):
+            for columns in describe(segment):
                 yield [np.full(len(columns[0]), number), *columns]
 
     return map_chunks(rows, task, schema, segment_bytes)

@@ -108,10 +108,12 @@ def slices(texts: pa.Array, border: re.Pattern) -> Iterator[pa.Array]:
         yield texts if end - start == len(data) else part.cast(pa.string())
 
 
-def slice_ranges(data: np.ndarray, border: re.Pattern) -> Iterator[tuple[int, int]]:
+def slice_ranges(
+    data: np.ndarray, border: re.Pattern, size: int | None = None
+) -> Iterator[tuple[int, int]]:
     """The start and the end of each slice of some bytes; there is one even of none."""
     start = 0
-    while found := border.search(data, start + SLICE_BYTES):
+    while found := border.search(data, start + (size or SLICE_BYTES)):
         yield start, found.start()
         start = found.start()
     yield start, len(data)

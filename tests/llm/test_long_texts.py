@@ -3,14 +3,25 @@
 from __future__ import annotations
 
 import random
+import re
 import tracemalloc
+from collections import Counter
 from dataclasses import astuple
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from forumflow.llm import anchors, personal_data, quality, shingles, skip_chain, texts
+from forumflow.llm import (
+    anchors,
+    lexical_search,
+    personal_data,
+    phrase_counts,
+    quality,
+    shingles,
+    skip_chain,
+    texts,
+)
 from forumflow.llm.arrays import from_binary
 from forumflow.llm.language import CharacterGrams
 from forumflow.llm.personal_tokens import Tokens, word_uses
@@ -34,7 +45,13 @@ def similarities(given):
     return shingles.jaccard_matrix(given, rows, rows, 2), is_near
 
 
+def postings(given):
+    rows = pa.record_batch({"doc_id": np.arange(len(given)), "text": given})
+    return [pa.array(column) for part in lexical_search._index_shard(rows) for column in part]
+
+
 STEPS = {
+    "postings": postings,
     "language": CharacterGrams().counts,
     "quality": quality.passage_features,
     "toxicity": lambda given: astuple(Vocabulary(word_terms(WORDS)).count(given)),
@@ -82,6 +99,37 @@ def test_twenty_megabytes_take_less_than_300(name):
     assert with_peak(STEPS[name], given)[1] < 300e6 and given.nbytes > 20e6
 
 
+@pytest.mark.parametrize(("segment_bytes", "max_words"), [(1, 4), (90, 3), (30, 1)])
+def test_a_phrase_across_the_cut_of_a_text_counts_once(spark, segment_bytes, max_words):
+    blanks = " \t" * 40
+    rows = [("a", prose(150)), ("b", "a a"), ("a", f"x{blanks}y z.{blanks}z y;;x"), ("c", blanks)]
+    phrases, sizes = Counter(), Counter()
+    for lang, text in rows:
+        for words in map(str.split, re.split("[.,;\n]", text.lower())):
+            sizes.update([lang] * len(words))
+            for length in range(1, max_words + 1):
+                starts = range(len(words) - length + 1)
+                phrases.update((lang, " ".join(words[at : at + length])) for at in starts)
+
+    docs = spark.createDataFrame(rows, "lang string, text string").coalesce(1)
+    found = phrase_counts.count_phrases(docs, 1, max_words, segment_bytes)
+    assert {(lang, phrase): count for lang, phrase, count in found.phrases.collect()} == phrases
+    assert dict(found.words.collect()) == sizes
+
+
+def test_a_piece_of_twenty_megabytes_is_stored_in_small_segments():
+    rows = pa.record_batch({"lang": ["a"], "text": [twenty_megabytes()], "borrowed": [0]})
+
+    def own_words():
+        parts = phrase_counts._cut_long_texts(rows, size=2**21, overlap=3)
+        segments = (row for part in parts for row in phrase_counts._encode(part))
+        return [len(words[0]) // 4 - borrowed[0].as_py() for *_, words, borrowed in segments]
+
+    sizes, peak = with_peak(own_words)
+    assert sum(sizes) == twenty_megabytes().count(" ") + 1
+    assert max(sizes) < 400_000 and peak < 60e6
+
+
 @pytest.mark.parametrize("size", [1, 4, 25])
 def test_messages_between_blocks_give_the_marginals_of_the_whole_graph(monkeypatch, size):
     draw = np.random.default_rng(size)
