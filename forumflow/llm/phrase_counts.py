@@ -9,7 +9,8 @@
 4. Only those pointers are spelled out. Counting them again by their text parts the phrases whose
    fingerprints collided, so a collision costs a little work but never changes a count.
 
-Nothing is broadcast, and a phrase of any frequency costs one entry per segment.
+Nothing is broadcast, and a phrase of any frequency costs one entry per segment. A larger corpus
+makes more tasks, not larger ones, and each works on one segment or one bucket at a time.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +54,9 @@ _BETWEEN_WORDS = re.compile(b"[%s]" % (PIECE_ENDS + BLANKS))
 
 _FIELD = np.dtype("<u4")
 
+# In a large corpus most of a segment's phrases are frequent, so they are spelled so many at a time.
+SPELLED_AT_ONCE = 2**16
+
 # ``words`` holds twice each word's place in the vocabulary, plus one if the word begins a piece.
 # They lie in the order of ``langs``, which have ``sizes`` words each. A segment that continues a
 # text begins with ``borrowed`` words of the one before, so that no phrase is lost at the cut.
@@ -93,6 +98,7 @@ def count_phrases(
     segments, seen = stage_measured(
         map_segments(texts, _encode, _SEGMENTS, segment_bytes, cut),
         "segments",
+        large_rows=True,
         words=total(F.length("words").cast("long")) / _FIELD.itemsize,
     )
     buckets = max(math.ceil(seen["words"] / bucket_entries), spark.sparkContext.defaultParallelism)
@@ -108,9 +114,10 @@ def count_phrases(
 
     replies = [stage(frequent_pointers(length), "pointers") for length in range(1, max_words + 1)]
     phrases = stage(
-        segments.groupBy("segment")
-        .cogroup(stack(replies).groupBy("segment"))
-        .applyInArrow(lambda segment, found: _spell(segment, found, max_words), _PHRASES)
+        stack([segments, *replies])
+        .repartition(buckets, "segment")
+        .sortWithinPartitions("segment", F.col("words").isNull())
+        .mapInArrow(lambda batches: _spell(batches, max_words), _PHRASES)
         .groupBy("lang", "phrase")
         .agg(F.sum("count").alias("count"))
         .where(F.col("count") >= min_count),
@@ -167,7 +174,7 @@ class _Segment:
     borrowed: int
 
     @classmethod
-    def read(cls, rows: pa.RecordBatch | pa.Table, index: int) -> _Segment:
+    def read(cls, rows: pa.RecordBatch, index: int) -> _Segment:
         words = np.frombuffer(rows["words"][index].as_buffer(), _FIELD)
         langs, sizes, vocabulary = (rows[n][index].values for n in ("langs", "sizes", "vocabulary"))
         lang_codes = owners_of(sizes.to_numpy()).astype(np.min_scalar_type(len(langs)))
@@ -279,16 +286,32 @@ def _frequent_entries(entries: pa.Table, min_count: int) -> pa.Table:
     return pa.table(replies).filter(np.diff(borders) > 0)
 
 
-def _spell(stored: pa.Table, replies: pa.Table, max_words: int) -> pa.Table:
+def _spell(batches: Iterator[pa.RecordBatch], max_words: int) -> Iterator[pa.RecordBatch]:
+    """The phrases and counts of rows in which each segment is followed by the replies to it."""
+    for batch in batches:
+        is_segment = batch["words"].is_valid().to_numpy(zero_copy_only=False)
+        for first, end in pairwise([*np.flatnonzero(changes(is_segment)), len(batch)]):
+            if is_segment[first]:
+                # Of several segments in a row, only the last can have replies.
+                segment = _Segment.read(batch, end - 1)
+                continue
+            pointers, counts = (_unpacked(batch[n][first:end]) for n in ("pointers", "counts"))
+            for start in range(0, len(pointers), SPELLED_AT_ONCE):
+                part = slice(start, start + SPELLED_AT_ONCE)
+                yield _phrases_at(segment, pointers[part], counts[part], max_words)
+
+
+def _phrases_at(
+    segment: _Segment, pointers: np.ndarray, counts: np.ndarray, max_words: int
+) -> pa.RecordBatch:
     """The phrases that some pointers into one segment lead to, with their counts there."""
-    segment = _Segment.read(stored, 0)
-    starts, further = np.divmod(_unpacked(replies["pointers"]).astype(np.int64), max_words)
+    starts, further = np.divmod(pointers.astype(np.int64), max_words)
     words = segment.vocabulary.take(segment.codes[ranges(starts, further + 1)])
-    return pa.table(
+    return pa.record_batch(
         {
             "lang": segment.langs.take(segment.lang_codes[starts]),
             "phrase": pc.binary_join(to_lists(words, offsets_of(further + 1)), " "),
-            "count": _unpacked(replies["counts"]).astype(np.int64),
+            "count": counts.astype(np.int64),
         }
     )
 
@@ -297,5 +320,5 @@ def _packed(values: np.ndarray, borders: np.ndarray) -> pa.Array:
     return to_binary(values.astype(_FIELD), borders * _FIELD.itemsize).cast(pa.binary())
 
 
-def _unpacked(column: pa.ChunkedArray) -> np.ndarray:
+def _unpacked(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return from_binary(column)[0].view(_FIELD)

@@ -28,6 +28,14 @@ log = logging.getLogger(__name__)
 _MARKER = "_PUBLISHED"
 _VERSION_PATTERN = "v" + "[0-9]" * 8
 
+# Parquet buffers whole pages and row groups, and looks at their size only after a hundred rows. It
+# also keeps each group's least and greatest values until the file is closed.
+_LARGE_ROW_OPTIONS = {
+    "parquet.block.row.count.limit": "1",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.enable.dictionary": "false",
+}
+
 # The folder that ``stage`` made for each table that it returned.
 _STAGED_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -57,17 +65,18 @@ def output_folder(spark: SparkSession, output_dir: str | None, name: str) -> str
     return f"{output_dir}/{name}" if output_dir else new_folder(spark, name)
 
 
-def stage(rows: DataFrame, name: str) -> DataFrame:
+def stage(rows: DataFrame, name: str, large_rows: bool = False) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
     This cuts the lineage in a way that survives lost executors. Unlike with a cache, later steps
     read only the columns that they need, and Spark knows the true size when it plans a join. The
-    copy goes when it is released, or else when the session ends.
+    copy goes when it is released, or else when the session ends. With ``large_rows``, for rows of
+    megabytes, a task writes and reads them one at a time.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, name)
     with using(spark, STAGING_SETTINGS):
-        rows.write.parquet(folder)
+        rows.write.options(**(_LARGE_ROW_OPTIONS if large_rows else {})).parquet(folder)
     file_system, path = _hadoop_path(spark, folder)
     file_system.deleteOnExit(path)
     staged = spark.read.schema(rows.schema).parquet(folder)
@@ -83,11 +92,13 @@ def release(*tables: DataFrame) -> None:
         file_system.delete(path, True)
 
 
-def stage_measured(rows: DataFrame, name: str, **measures: Column) -> tuple[DataFrame, dict]:
+def stage_measured(
+    rows: DataFrame, name: str, large_rows: bool = False, **measures: Column
+) -> tuple[DataFrame, dict]:
     """Stage rows, and take named aggregates over all of them in the same pass."""
     observation = Observation()
     observed = rows.observe(observation, *[value.alias(key) for key, value in measures.items()])
-    return stage(observed, name), observation.get
+    return stage(observed, name, large_rows), observation.get
 
 
 class Versions:

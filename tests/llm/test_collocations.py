@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from forumflow.llm import queries
+from forumflow.llm import phrase_counts, queries
 from forumflow.llm.collocations import mine_collocations, rank_collocations
 from forumflow.llm.phrase_counts import PhraseCounts, PrefixPolynomial, count_phrases
 from tests.llm import brute_force
@@ -51,6 +53,35 @@ def test_without_a_frequent_phrase_there_are_no_rows(documents, texts):
     assert mine_collocations(documents(list(enumerate(texts)))).collect() == []
 
 
+def test_segments_are_stored_so_that_a_task_holds_one_at_a_time(documents, monkeypatch):
+    spent = []
+    monkeypatch.setattr(phrase_counts, "release", lambda *tables: spent.extend(tables))
+    docs = documents([(n, "to and fro " * 20) for n in range(40)]).coalesce(1)
+    counts = count_phrases(docs, 800, 1, segment_bytes=2**10)
+    assert_rows(counts.phrases.select("phrase", "count"), [("to", 800), ("and", 800), ("fro", 800)])
+    (stored,) = (pq.read_metadata(path) for path in spent[0].inputFiles())
+    assert stored.num_row_groups == stored.num_rows > 5
+
+
+def test_the_frequent_phrases_of_a_segment_are_spelled_a_few_at_a_time(monkeypatch):
+    monkeypatch.setattr(phrase_counts, "SPELLED_AT_ONCE", 2)
+
+    def packed(*values):
+        return np.array(values, "<u4").tobytes()
+
+    def segment(*vocabulary):
+        shape = {"langs": ["en"], "sizes": [3], "words": packed(0, 2, 4), "borrowed": 0}
+        return shape | {"vocabulary": vocabulary, "pointers": None, "counts": None}
+
+    def reply(*pointers):
+        return {"pointers": packed(*pointers), "counts": packed(*[1] * len(pointers))}
+
+    rows = [segment(*"xyz"), segment(*"abc"), reply(0, 1, 2), reply(3), segment(*"def"), reply(1)]
+    spelled = phrase_counts._spell(pa.Table.from_pylist(rows).to_batches(3), max_words=2)
+    phrases = [batch["phrase"].to_pylist() for batch in spelled]
+    assert phrases == [["a", "a b"], ["b"], ["b c"], ["d e"]]
+
+
 def test_products_beyond_64_bits_are_exact(spark):
     huge = 2**62
     counts = {"a": huge + 1, "b": huge + 2, "c": huge, "a b": huge, "b c": huge * 4 // 5 + 1}
