@@ -1,15 +1,19 @@
 """A table partitioned by site, of which a change rewrites only the sites that it touches.
 
-    v00000002/rows/shard=.../   the partitions that this version wrote
-    v00000002/index/            for every partition of the table, the version that holds it
+    v00000002/rows/bundle=.../  the partitions that this version wrote, many to a file
+    v00000002/index/            for every partition of the table, the folder that holds it
 
+The number of files follows the size of the table, not its number of sites. A partition that was
+rewritten stays in its old file, where only readers of older versions see it.
 A version becomes current in one step, so a reader sees all of a change or none of it.
 """
 
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Collection
+from collections import Counter
+from collections.abc import Collection, Mapping
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -21,7 +25,20 @@ from forumflow.sources.storage import Versions, no_rows
 # Sites are hashed to so many partitions. Few share one, yet the index has a fixed bound.
 SHARDS = 2**16
 
-_INDEX_SCHEMA = "shard bigint, version string"
+# So many consecutive partitions share a folder.
+SHARDS_PER_BUNDLE = 2**10
+
+# A bundle is spread over so many versions at most, which bounds the outdated rows in a scan.
+MAX_LAYERS = 4
+
+_INDEX_SCHEMA = "shard bigint, version string, folder string"
+
+
+class _Place(NamedTuple):
+    """The version that holds a partition, and the folder among that version's rows."""
+
+    version: str
+    folder: str
 
 
 def site_shard() -> Column:
@@ -34,7 +51,7 @@ class SiteTable(Versions):
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType | str):
         super().__init__(spark, root)
-        self._schema = schema
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def versions(self) -> list[int]:
         """The numbers of the published versions, ascending. Version 0 stands for no rows."""
@@ -48,26 +65,61 @@ class SiteTable(Versions):
         """The present rows or those of a version, of all partitions or only of some."""
         index = self._index(version)
         chosen = sorted(index if shards is None else index.keys() & shards)
-        folders = [f"{self.root}/{index[shard]}/rows/shard={shard}" for shard in chosen]
-        reader = self.spark.read.schema(self._schema)
-        return reader.parquet(*folders) if folders else no_rows(self.spark, self._schema)
+        if not chosen:
+            return no_rows(self.spark, self._schema)
+        places = {shard: index[shard] for shard in chosen}
+        folders = [f"{self.root}/{p.version}/rows/{p.folder}" for p in sorted(set(places.values()))]
+        stored = StructType([*self._schema]).add("shard", "long")
+        rows, held = self.spark.read.schema(stored).parquet(*folders), self._listed(places)
+        # Parquet skips by this range. The files of a folder for one partition lack the column.
+        in_reach = rows["shard"].between(chosen[0], chosen[-1]) | rows["shard"].isNull()
+        inside_root = F.substring_index("_metadata.file_path", "/", -4)
+        is_held = (site_shard() == held["shard"]) & inside_root.startswith(held["version"])
+        return rows.where(in_reach).join(F.broadcast(held), is_held, "left_semi").drop("shard")
 
     def rewrite(self, rows: DataFrame, shards: Collection[int] = ()) -> None:
-        """Make the rows the whole content of their partitions, and empty the rest of ``shards``."""
+        """Make the rows the whole content of their partitions, and empty the rest of ``shards``.
+
+        If any ``shards`` are given, all partitions of the rows must be among them.
+        """
         index, written = self._index(), Observation()
-        dealt = rows.withColumn("shard", site_shard()).hint("rebalance", "shard")
-        observed = dealt.observe(written, F.collect_set("shard").alias("shards"))
+        if scattered := _scattered(index, set(shards)):
+            rows = rows.unionByName(self.read(scattered))
+        dealt = (
+            rows.withColumn("shard", site_shard())
+            .withColumn("bundle", F.floor(F.col("shard") / SHARDS_PER_BUNDLE))
+            .hint("rebalance", "bundle")
+            .observe(written, F.collect_set("shard").alias("shards"))
+            .sortWithinPartitions("bundle", "shard")
+        )
         with self.publish() as folder:
-            observed.write.partitionBy("shard").parquet(f"{folder}/rows")
+            dealt.write.partitionBy("bundle").parquet(f"{folder}/rows")
             index = {shard: index[shard] for shard in index.keys() - shards}
-            index |= dict.fromkeys(written.get["shards"], posixpath.basename(folder))
-            entries = pa.table({"shard": list(index), "version": list(index.values())})
-            listed = self.spark.createDataFrame(entries, _INDEX_SCHEMA)
-            listed.coalesce(1).write.parquet(f"{folder}/index")
+            for shard in written.get["shards"]:
+                index[shard] = _Place(posixpath.basename(folder), f"bundle={_bundle(shard)}")
+            self._listed(index).coalesce(1).write.parquet(f"{folder}/index")
 
-    def _index(self, version: int | None = None) -> dict[int, str]:
+    def _index(self, version: int | None = None) -> dict[int, _Place]:
+        """Where each partition lies. One that is listed without a folder has its own."""
         if version == 0:
             return {}
         folder = self.current() if version is None else self.published()[version]
         reader = self.spark.read.schema(_INDEX_SCHEMA)
-        return dict(reader.parquet(f"{folder}/index").collect()) if folder else {}
+        entries = reader.parquet(f"{folder}/index").collect() if folder else []
+        return {shard: _Place(name, own or f"shard={shard}") for shard, name, own in entries}
+
+    def _listed(self, index: Mapping[int, _Place]) -> DataFrame:
+        places = {name: [getattr(p, name) for p in index.values()] for name in _Place._fields}
+        return self.spark.createDataFrame(pa.table({"shard": list(index), **places}), _INDEX_SCHEMA)
+
+
+def _bundle(shard: int) -> int:
+    return shard // SHARDS_PER_BUNDLE
+
+
+def _scattered(index: Mapping[int, _Place], shards: set[int]) -> set[int]:
+    """The partitions to rewrite along with ``shards``, lest a bundle exceed ``MAX_LAYERS``."""
+    touched = set(map(_bundle, shards))
+    others = [shard for shard in index.keys() - shards if _bundle(shard) in touched]
+    layers = Counter(bundle for bundle, _ in {(_bundle(s), index[s].version) for s in others})
+    return {shard for shard in others if layers[_bundle(shard)] >= MAX_LAYERS}
