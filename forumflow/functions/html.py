@@ -26,6 +26,9 @@ from forumflow.functions.markup import ATTRIBUTES, MARKUP, Page, text_of
 cloudpickle.register_pickle_by_value(markup)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Python's objects take many times the room of Arrow's, so only so many results exist as such.
+_VALUES_AT_ONCE = 64
+
 _LISTING_CELLS = """struct<
     rows: array<struct<row_class: string, title: string, href: string, viewer: string,
         replies: string, category: string, day: string, time: string, views: string>>,
@@ -42,8 +45,12 @@ def _per_value(read: Callable, result_type: str, values: Column | str) -> Column
     arrow_type = to_arrow_type(spark_type)
 
     def read_html(batch: pa.Array) -> pa.Array:
-        results = [None if value is None else read(value) for value in batch.to_pylist()]
-        return pa.array(results, arrow_type)
+        parts = [pa.array([], arrow_type)]
+        for start in range(0, len(batch), _VALUES_AT_ONCE):
+            unpacked = batch.slice(start, _VALUES_AT_ONCE).to_pylist()
+            results = [None if value is None else read(value) for value in unpacked]
+            parts.append(pa.array(results, arrow_type))
+        return pa.concat_arrays(parts)
 
     return F.arrow_udf(read_html, spark_type)(values)
 
