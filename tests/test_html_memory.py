@@ -36,3 +36,12 @@ def test_the_rows_of_many_listings_are_not_all_held_as_objects(read_batch):
     titles = [row["title"] for page in cells.to_pylist() for row in page["rows"]]
     assert titles == [f"post {number}.{n}" for number in range(1_500) for n in range(5)]
     assert peak < 1e6
+
+
+@pytest.mark.parametrize("count", [0, 1, 2_049])
+def test_missing_listings_keep_their_places_in_a_batch_of_any_length(read_batch, count):
+    pages = [listing(number) if number % 3 else None for number in range(count)]
+    cells, peak = read_batch(html.listing_cells, pages)
+    firsts = [page and page["rows"][0]["title"] for page in cells.to_pylist()]
+    assert firsts == [page and f"post {number}.0" for number, page in enumerate(pages)]
+    assert peak < 1e6
