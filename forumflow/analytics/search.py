@@ -7,6 +7,7 @@ with Hangul syllables only. Those words lie together, and a search reads only th
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Sequence
 from functools import reduce
@@ -16,9 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumflow.functions.text import HANGUL_SYLLABLES, composed, words
-from forumflow.operators.keyed import lookup
+from forumflow.operators.keyed import lookup, total
 from forumflow.operators.posts import POST_KEY, read_current_posts
-from forumflow.sources.storage import Versions, output_folder, release, stage
+from forumflow.sources.storage import Versions, output_folder, release, stage_measured
 
 # BM25's k1 and b: how soon a repeated word stops adding, and how much a post's length counts.
 SATURATION, LENGTH_SHARE = 1.2, 0.75
@@ -26,6 +27,9 @@ SATURATION, LENGTH_SHARE = 1.2, 0.75
 # What a search shows of a post beside its key.
 SHOWN = ("title", "post_date", "url")
 
+# A task counts and sorts about so many words of the index, however many posts there are.
+WORDS_PER_TASK = 2**20
+
 # Spark cannot plan a filter with very many alternatives, so a scan tests so many prefixes at most.
 _MAX_PREFIXES = 100
 
@@ -56,12 +60,16 @@ class PostIndex(Versions):
         """Index the ``title`` and ``content`` of one row per post."""
         own_words = words(composed(F.concat_ws(" ", "title", "content"))).alias("words")
         number = F.monotonically_increasing_id().alias("post")
-        numbered = stage(posts.select(number, *POST_KEY, *SHOWN, own_words), "words")
+        numbered, seen = stage_measured(
+            posts.select(number, *POST_KEY, *SHOWN, own_words), "words", size=total(F.size("words"))
+        )
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = max(math.ceil(seen["size"] / WORDS_PER_TASK), cores)
         length = F.size("words").alias("length")
         # The post is part of the range, so a word that every post has is spread over many tasks.
         postings = (
             numbered.select("post", length, F.explode("words").alias("word"))
-            .repartitionByRange("word", "post")
+            .repartitionByRange(tasks, "word", "post")
             .groupBy("word", "post", "length")
             .agg(F.count("*").alias("count"))
             .sortWithinPartitions("word", "post")

@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 import unicodedata
 
+import pyarrow.parquet as pq
 import pytest
 
 from forumflow import cli
+from forumflow.analytics import search
 from forumflow.analytics.search import PostIndex, search_posts
 from tests.made_up import snapshot
 from tests.support import add_file, assert_rows, explained, write_tables
@@ -56,6 +58,16 @@ def test_terms_are_pushed_into_the_scan_however_many_there_are(spark, folder):
     assert_rows(many.select("term", "count"), [("ai2", 1)])
 
 
+def test_more_words_make_more_tasks_instead_of_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(search, "WORDS_PER_TASK", 100)
+    posts = [snapshot(str(n), title=f"common a{n} b{n} c{n}") for n in range(1_000)]
+    data_dir = write_tables(tmp_path / "in", post_snapshots=posts)
+    assert search_posts(spark, data_dir, str(tmp_path), ["common"]).count() == 1_000
+    parts = tmp_path.glob("post_index/*/postings/*.parquet")
+    sizes = [pq.read_metadata(part).num_rows for part in parts]
+    assert sum(sizes) == 4_000 and max(sizes) <= 200
+
+
 def test_the_command_line_answers_from_the_stored_index_best_first(spark, tmp_path, capsys):
     posts = [snapshot("long", title="sql and much else"), snapshot("short", title="SQL")]
     data_dir = write_tables(tmp_path / "in", post_snapshots=posts)
