@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from urllib.parse import unquote, urlsplit
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumflow.datasets import DATASETS, Dataset, field_of
 from forumflow.functions.cases import switch
-from forumflow.functions.csv import BYTE_ORDER_MARK, csv_field
+from forumflow.functions.csv import BYTE_ORDER_MARK, csv_field, csv_fields
 from forumflow.functions.dates import iso_text, minute_stamp
-from forumflow.functions.text import or_empty
-from forumflow.operators.keyed import lookup, stack
-from forumflow.sources.csv_files import csv_reader
-from forumflow.sources.storage import full_address, make_folder, stage
+from forumflow.sources.file_records import list_files, read_records
+from forumflow.sources.storage import stage
 
 CSV_FOLDER = "csv"
 
@@ -64,14 +61,18 @@ def read_export_files(spark: SparkSession, root: str, *folders: str) -> DataFram
     Returns ``dataset``, ``record_no`` (0 for the header), ``file_name``, the values as ``fields``,
     and as text the ``folders`` that were given to ``export_path``.
     """
-    records = _numbered_records(spark, root, lambda columns: F.array(*map(or_empty, columns)))
-    names = F.split(F.url_decode("address"), "/")
+    records = stage(_export_records(spark, root), "csv_records")
+    width = switch(_dataset_of_path(), {d.name: len(d.csv_columns) for d in DATASETS})
+    written = csv_fields(F.make_valid_utf8(F.col("record").cast("string")))
+    fields = F.slice(F.concat(written, F.array_repeat(F.lit(""), width)), 1, width).alias("fields")
+    names = F.split("path", "/")
     values = [
         F.url_decode(F.substring_index(F.element_at(names, place), "=", -1)).alias(folder)
         for place, folder in enumerate(folders, -len(folders) - 1)
     ]
+    dataset = _dataset_of_path().alias("dataset")
     file_name = F.element_at(names, -1).alias("file_name")
-    return records.select("dataset", "record_no", file_name, F.col("kept").alias("fields"), *values)
+    return records.select(dataset, "record_no", file_name, fields, *values)
 
 
 def line_checksums(lines: DataFrame) -> DataFrame:
@@ -92,49 +93,24 @@ def line_checksums(lines: DataFrame) -> DataFrame:
 
 def file_checksums(spark: SparkSession, root: str) -> DataFrame:
     """The same as ``line_checksums``, from the export files below ``root`` that have bytes."""
-
-    def line_hash(columns: Sequence[str]) -> Column:
-        return F.xxhash64(F.concat(F.concat_ws(",", *map(csv_field, columns)), F.lit("\n")))
-
-    without_host = F.regexp_replace("address", "^[^:]+:(//[^/]*)?", "")
-    encoded = F.replace(without_host, F.lit("+"), F.lit("%2B"))
-    prefix = unquote(urlsplit(full_address(spark, root)).path)
-    path = F.substr(F.url_decode(encoded), F.lit(len(prefix) + 2))
-    files = _numbered_records(spark, root, line_hash).groupBy("address").agg(
+    return _export_records(spark, root).groupBy("path").agg(
         F.max("record_no").alias("records"),
         F.max("file_bytes").alias("bytes"),
-        F.bit_xor(_placed(F.col("record_no"), F.col("kept"))).alias("checksum"),
+        F.bit_xor(_placed(F.col("record_no"), F.xxhash64("record"))).alias("checksum"),
     )
-    return files.select(path.alias("path"), "records", "bytes", "checksum")
 
 
 def _placed(number: Column, line_hash: Column) -> Column:
     return F.xxhash64(number.cast("bigint"), line_hash)
 
 
-def _numbered_records(
-    spark: SparkSession, root: str, keep: Callable[[Sequence[str]], Column]
-) -> DataFrame:
-    """What is ``kept`` of each record's columns, with its file and its ``record_no`` there."""
-    make_folder(spark, f"{root}/{CSV_FOLDER}")
-
-    def read(dataset: Dataset) -> DataFrame:
-        records = csv_reader(spark, dataset.csv_columns).csv(
-            f"{root}/{CSV_FOLDER}",
-            header=False,
-            recursiveFileLookup=True,
-            pathGlobFilter=f"{dataset.name}_*.csv",
-        )
-        return records.select(
-            F.lit(dataset.name).alias("dataset"),
-            F.col("_metadata.file_path").alias("address"),
-            F.col("_metadata.file_size").alias("file_bytes"),
-            keep(dataset.csv_columns).alias("kept"),
-        )
-
-    # One task reads a file from its start to its end, so its records get consecutive numbers.
-    placed = stack(map(read, DATASETS)).withColumn("place", F.monotonically_increasing_id())
-    records = stage(placed, "csv_records")
-    starts = records.groupBy("address").agg(F.min("place").alias("start"))
-    record_no = F.col("place") - F.col("start")
-    return lookup(records, starts, ["address"]).withColumn("record_no", record_no)
+def _dataset_of_path() -> Column:
+    """The dataset that the file at ``path`` is named after; '' if it is not named like an export."""
+    names = "|".join(dataset.name for dataset in DATASETS)
+    return F.regexp_extract(F.substring_index("path", "/", -1), rf"(?s)\A({names})_.*\.csv\z", 1)
+
+
+def _export_records(spark: SparkSession, root: str) -> DataFrame:
+    """``read_records`` of the export files. Both the sites and their runs may be very many."""
+    files = list_files(spark, root, CSV_FOLDER, levels=2)
+    return read_records(root, files.where(_dataset_of_path() != ""))

@@ -71,6 +71,12 @@ def publish_files(root: str, lines: DataFrame, withdrawn: DataFrame | None = Non
         log.info("files in %s: %s", root, dict(changes.groupBy("change").count().collect()))
 
 
+def open_folder(address: str) -> tuple[fs.FileSystem, str]:
+    """For a task, the file system of a ``full_address`` and the path on it."""
+    scheme, rest = address.split(":", 1)
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
+
+
 @dataclass(frozen=True)
 class _Folder:
     """A folder as tasks see it, with the places inside it for one job's drafts and old files."""
@@ -139,8 +145,7 @@ class _Folder:
 
     @cached_property
     def _opened(self) -> tuple[fs.FileSystem, str]:
-        scheme, rest = self.address.split(":", 1)
-        return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
+        return open_folder(self.address)
 
 
 def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, int, pa.Array]]:

@@ -206,11 +206,6 @@ def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         file_system.delete(path, True)
 
 
-def make_folder(spark: SparkSession, location: str) -> None:
-    file_system, path = _hadoop_path(spark, location)
-    file_system.mkdirs(path)
-
-
 def full_address(spark: SparkSession, location: str) -> str:
     """A location as a URI that means the same on every machine."""
     file_system, path = _hadoop_path(spark, location)
