@@ -5,7 +5,7 @@ from __future__ import annotations
 import codecs
 
 from forumflow.sources import file_records
-from forumflow.sources.export_files import file_checksums
+from forumflow.sources.export_files import file_checksums, read_export_files
 from forumflow.sources.file_records import list_files, read_records
 from tests.support import assert_rows
 
@@ -38,6 +38,20 @@ def test_checking_the_files_of_many_sites_takes_few_tasks(spark, tmp_path):
     assert tasks < 100
 
 
+def test_reading_back_the_files_of_many_sites_takes_few_tasks(spark, tmp_path):
+    content = codecs.BOM_UTF8 + b'title,url\n"a,""b""\n",\n'
+    root = write_files(tmp_path, {f"csv/site={n}%2B/board_1.csv": content for n in range(300)})
+
+    def read():
+        records = read_export_files(spark, root, "site")
+        return records.selectExpr("site", "record_no", "fields[0]", "fields[1]").collect()
+
+    found, tasks = with_task_count(spark, root, read)
+    records = [(0, "title", "url"), (1, 'a,"b"\n', "")]
+    assert sorted(found) == sorted((f"{n}+", *record) for n in range(300) for record in records)
+    assert tasks < 100
+
+
 def test_files_are_found_at_any_depth_unless_they_are_hidden(spark, tmp_path):
     shown = ["top/a", "top/b/c", "top/_k=v/d", "top/e f/%41+/g/h/가"]
     hidden = ["top/.a", "top/_b/c", "top/e/f/.g/h", "other/a"]
