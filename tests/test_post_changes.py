@@ -9,6 +9,7 @@ from forumflow.operators.changes import apply_changes, row_changes
 from forumflow.operators.posts import POST_KEY, POST_SCHEMA, POST_VALUES
 from forumflow.plans.post_changes import deliver_post_changes
 from forumflow.plans.post_table import PostTable
+from forumflow.sources import site_table
 from forumflow.sources.storage import Table
 from forumflow.sources.tables import InputError
 from tests.made_up import snapshot
@@ -51,6 +52,18 @@ def test_a_delivery_is_the_plain_difference_of_two_versions(spark, messy, tmp_pa
     assert_rows(apply_changes(copy, changes, POST_KEY), new.values())
 
 
+def test_unchanged_sites_in_a_shared_file_are_not_delivered(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(site_table, "SHARDS_PER_BUNDLE", site_table.SHARDS)
+    stored = [snapshot("1", site=site, title="old") for site in "abcde"]
+    data_dir = write_tables(tmp_path / "in", post_snapshots=stored)
+    posts = PostTable.started(spark, data_dir, str(tmp_path))
+    edited = [snapshot("1", 5, site=site, title="new") for site in "ace"]
+    posts.merge(spark.createDataFrame(edited, POST_SCHEMA))
+    assert len(posts.read().inputFiles()) == 2
+    changes = posts.changes_between(1, 2).select("site", "change", "title")
+    assert_rows(changes, [(site, "updated", "new") for site in "ace"])
+
+
 def test_each_consumer_gets_each_change_once_even_after_a_stop(spark, tmp_path, monkeypatch):
     stored = [snapshot("1", site=site, title="first") for site in "ab"]
     data_dir, output_dir = write_tables(tmp_path / "in", post_snapshots=stored), str(tmp_path)
