@@ -45,3 +45,10 @@ def test_missing_listings_keep_their_places_in_a_batch_of_any_length(read_batch,
     firsts = [page and page["rows"][0]["title"] for page in cells.to_pylist()]
     assert firsts == [page and f"post {number}.0" for number, page in enumerate(pages)]
     assert peak < 1e6
+
+
+def test_the_texts_of_many_post_pages_are_not_all_held_as_objects(read_batch):
+    texts = [f"{'word ' * 200}{number}" for number in range(1_500)]
+    parts, peak = read_batch(html.detail_parts, [f'<p class="xe_content">{t}</p>' for t in texts])
+    assert parts.field("content").to_pylist() == texts
+    assert peak < 1e6
