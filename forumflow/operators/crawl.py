@@ -9,7 +9,7 @@ that it needs. Response bodies are parsed where they are scanned and never enter
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -44,6 +44,7 @@ class Crawl:
     Without ``stop_early``, all captured pages are read, even those after a feed's stop page or
     beyond its page count. Without ``read_listings``, the records are only those saved in the
     checkpoints. Without ``read_details``, no record is completed from its detail page.
+    If ``choose`` is given, it picks the ``chosen_records``, and only their details are parsed.
     """
 
     responses: DataFrame
@@ -55,6 +56,7 @@ class Crawl:
     stop_early: bool = True
     read_listings: bool = True
     read_details: bool = True
+    choose: Callable[[DataFrame], DataFrame] | None = None
 
     @classmethod
     def load(
@@ -170,8 +172,13 @@ class Crawl:
         keyed = records.withColumn("_key", key)
         return first_per_key(keyed, ["run_id", "dataset", "_key"], F.struct(*POSITION)).drop("_key")
 
+    @cached_property
+    def chosen_records(self) -> DataFrame:
+        """What ``choose`` returns of the ``unique_records``; without it, all of them."""
+        return self.choose(self.unique_records) if self.choose else self.unique_records
+
     def posts(self, numbered: bool = False) -> DataFrame:
-        """The rows of the runs' exports: ``unique_records`` completed from their details.
+        """The rows of the runs' exports: ``chosen_records`` completed from their details.
 
         With ``numbered``, ``row_no`` counts each run's rows of a dataset in the order met.
         ``origin`` says where a row got its last values: 'listing', 'checkpoint' or 'detail', or
@@ -179,7 +186,7 @@ class Crawl:
         """
         wanted = set(self.fields) if self.read_details else set()
         sources = [d for d in self.datasets if wanted.intersection(DETAIL_FIELDS.get(d, ()))]
-        records = self._settled_records[0] if sources else self.unique_records
+        records = self._settled_records[0] if sources else self.chosen_records
         if numbered:
             stretch = F.coalesce(number_block("page"), number_block("pos"))
             block = F.struct("feed_rank", "feed_id", stretch.alias("stretch"))
@@ -191,7 +198,7 @@ class Crawl:
         return merge_detail(self._join_details(records, fields, sources))
 
     def detail_outcomes(self) -> DataFrame:
-        """``unique_records`` with ``origin``, and whether a detail ``filled`` in a text.
+        """``chosen_records`` with ``origin``, and whether a detail ``filled`` in a text.
 
         They carry the columns of ``post_details`` but none of its fields, so no text is shuffled.
         """
@@ -200,14 +207,14 @@ class Crawl:
         return joined.withColumn("filled", F.col("detail.filled").eqNullSafe(True))
 
     def needy_posts(self) -> DataFrame:
-        """The key of each of the ``unique_records`` that its run completes from a detail."""
+        """The key of each of the ``chosen_records`` that its run completes from a detail."""
         return self._settled_records[0].where(self._needs_detail()).select(RUN_POST)
 
     @cached_property
     def _settled_records(self) -> tuple[DataFrame, int]:
-        """``unique_records`` staged, which makes their keys cheap, and how many need a detail."""
+        """``chosen_records`` staged, which makes their keys cheap, and how many need a detail."""
         needy = F.count_if(self._needs_detail())
-        records, seen = stage_measured(self.unique_records, "records", needy=needy)
+        records, seen = stage_measured(self.chosen_records, "records", needy=needy)
         return records, seen["needy"]
 
     def _saved_records(self) -> DataFrame:

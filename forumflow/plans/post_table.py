@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Set
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forumflow.functions.text import has_text
 from forumflow.operators.changes import row_changes
 from forumflow.operators.crawl import POSITION, Crawl
 from forumflow.operators.keyed import last_per_key, stack
@@ -89,7 +90,7 @@ class PostTable:
         or settings have changed since, are replayed. No body of any other run is read.
         """
         with self._merged_runs.changes(capture) as due:
-            changes = self._changes(_newest_crawled(due)) if due else self._nothing()
+            changes = self._crawled_changes(due) if due else self._nothing()
             return self._apply(changes, evidence)
 
     def remove_deleted(self, sightings: DataFrame, evidence: DataFrame) -> DataFrame:
@@ -111,23 +112,41 @@ class PostTable:
         return self.read().join(actions, POST_KEY, "left").fillna("kept", ["action"])
 
     def _changes(self, incoming: DataFrame) -> _Staged:
-        """The incoming posts that are new or later than the stored ones, with their ``action``."""
+        offered = _Staged.of(incoming.select(*POST_KEY, *POST_VALUES), "incoming")
+        changes = _Staged.of(self._changing(offered.rows, offered.shards), "changes")
+        release(offered.rows)
+        return changes
+
+    def _crawled_changes(self, capture: Capture) -> _Staged:
+        """The runs' posts that change the table, typed.
+
+        A post's key and crawl time come from its listing. So the sighting that counts is known
+        before any detail is parsed, and the texts of details move only on their way to the table.
+        """
+        shards = set(capture.runs.agg(F.collect_set(site_shard())).first()[0])
+        newest = _newest_crawled(capture)
+        crawl = replace(newest, choose=lambda rows: self._changing(newest.choose(rows), shards))
+        posts = typed_posts(crawl.posts())
+        return _Staged.of(posts.select(*POST_KEY, *POST_VALUES, "action"), "changes")
+
+    def _changing(self, incoming: DataFrame, shards: Set[int]) -> DataFrame:
+        """The incoming posts that are new or later than the stored ones, with their ``action``.
+
+        All of them must belong to the given partitions.
+        """
         if self._removed.current():
             end = F.max("deleted_at").alias("end")
             deletions = self._removed.read().groupBy(*POST_KEY).agg(end)
             is_alive = F.col("end").isNull() | (F.col("crawled_at") > F.col("end"))
-            incoming = incoming.join(deletions, POST_KEY, "left").where(is_alive)
-        offered = _Staged.of(incoming.select(*POST_KEY, *POST_VALUES), "incoming")
+            incoming = incoming.join(deletions, POST_KEY, "left").where(is_alive).drop("end")
         time = F.struct("crawled_at")
-        stored = self._table.read(offered.shards).select(*POST_KEY, time.alias("old"))
-        changing = (
-            offered.rows.join(stored, POST_KEY, "left")
+        stored = self._table.read(shards).select(*POST_KEY, time.alias("old"))
+        return (
+            incoming.join(stored, POST_KEY, "left")
             .withColumn("action", merge_action(F.col("old"), time))
             .where(F.col("action") != "kept")
+            .drop("old")
         )
-        changes = _Staged.of(changing.drop("old"), "changes")
-        release(offered.rows)
-        return changes
 
     def _verdicts(self, sightings: DataFrame, evidence: DataFrame) -> DataFrame:
         known = stack(rows.select(*POST_KEY, "crawled_at") for rows in (self.read(), sightings))
@@ -149,9 +168,11 @@ class PostTable:
         return _Staged(no_rows(self._table.spark, f"{POST_SCHEMA}, action string"), set())
 
 
-def _newest_crawled(capture: Capture) -> DataFrame:
-    """Each post that has an id, typed, as the runs saw it last."""
-    crawl = Crawl(capture.responses, with_windows(capture.runs), capture.feeds)
-    crawled = typed_posts(crawl.posts()).where(F.col("post_id").isNotNull())
-    order = F.struct("crawled_at", "run_id", *POSITION).alias("order")
-    return last_per_key(crawled.select(*POST_KEY, *POST_VALUES, order), POST_KEY, F.col("order"))
+def _newest_crawled(capture: Capture) -> Crawl:
+    """The crawl that yields each post that has an id, as the runs saw it last."""
+
+    def newest(records: DataFrame) -> DataFrame:
+        order = F.struct("crawled_at", "run_id", *POSITION)
+        return last_per_key(records.where(has_text("post_id")), POST_KEY, order)
+
+    return Crawl(capture.responses, with_windows(capture.runs), capture.feeds, choose=newest)
