@@ -31,6 +31,10 @@ STAGING_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
+# For work that sends long texts to Python. By itself Spark sends up to 64 MB at once, and a worker
+# holds several times what it was sent. A longer text still travels whole.
+TEXT_BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**21)}
+
 # For sessions that this library starts; these cannot be changed later.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -59,6 +63,15 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def configure_for_pages(spark: SparkSession) -> SparkSession:
+    """``configure`` a session, and have it send pages to Python in small batches.
+
+    Spark looks the size of a batch up only when a result is computed, so the setting has to stay.
+    """
+    _set_defaults(spark, TEXT_BATCH_SETTINGS)
+    return configure(spark)
+
+
 def unset_among(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
     """The defaults for which the session has no value of its own."""
     with _LOCK:
@@ -68,6 +81,12 @@ def unset_among(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, s
     return {name: value for name, value in defaults.items() if own[name] is None}
 
 
+def _set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    """Apply the defaults for which the session has no value of its own, for good."""
+    for name, value in unset_among(spark, defaults).items():
+        spark.conf.set(name, value)
+
+
 @contextmanager
 def using(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings until the last block that uses them ends, on whichever thread that is."""
@@ -97,8 +116,7 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    for name, value in unset_among(spark, DEFAULT_SETTINGS).items():
-        spark.conf.set(name, value)
+    _set_defaults(spark, DEFAULT_SETTINGS)
     return configure(spark)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumflow.operators.keyed import id_filter
-from forumflow.session import configure
+from forumflow.session import configure_for_pages
 from forumflow.sources.storage import Table, stage_measured
 from forumflow.sources.tables import SCHEMAS, read_table
 
@@ -76,7 +76,7 @@ class ResponseTable(Table):
 
     def read_buckets(self) -> DataFrame:
         with self._declared(self.current(), self.buckets()) as name:
-            return configure(self.spark).table(name)
+            return configure_for_pages(self.spark).table(name)
 
     def lay_out(self, responses: DataFrame, buckets: int) -> None:
         """Make one copy of each response the table's content, in so many buckets."""

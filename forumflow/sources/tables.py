@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from forumflow.session import configure
+from forumflow.session import configure_for_pages
 from forumflow.sources.storage import Versions, exists, is_file
 
 SCHEMAS = {
@@ -55,7 +55,8 @@ def _location(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return configure(spark).read.schema(SCHEMAS[name]).parquet(_location(spark, data_dir, name))
+    reader = configure_for_pages(spark).read.schema(SCHEMAS[name])
+    return reader.parquet(_location(spark, data_dir, name))
 
 
 def read_delivered(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -70,7 +71,7 @@ def read_stream(
     spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 64 * 2**30
 ) -> DataFrame:
     """A table's files as a stream, in the order of their arrival."""
-    reader = configure(spark).readStream.schema(SCHEMAS[name])
+    reader = configure_for_pages(spark).readStream.schema(SCHEMAS[name])
     location = _location(spark, data_dir, name)
     if is_file(spark, location):
         # A stream takes a folder or a pattern; the braces turn the file's name into a pattern.
