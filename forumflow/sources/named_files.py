@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumflow.operators.keyed import stack
-from forumflow.session import shuffle_width
+from forumflow.session import TEXT_BATCH_SETTINGS, shuffle_width, unset_among, using
 from forumflow.sources.storage import full_address, scratch_folder
 
 # Task code travels with the job, so executors do not need the library installed.
@@ -49,8 +49,8 @@ def publish_files(root: str, lines: DataFrame, withdrawn: DataFrame | None = Non
     that both Spark and pyarrow reach: a shared disk, HDFS, S3, GCS or Azure.
     """
     spark = lines.sparkSession
-    width = shuffle_width(spark)
-    with scratch_folder(spark, root) as scratch:
+    width, small_batches = shuffle_width(spark), unset_among(spark, TEXT_BATCH_SETTINGS)
+    with using(spark, small_batches), scratch_folder(spark, root) as scratch:
         job = f"{datetime.now(UTC):%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:8]}"
         folder = _Folder(full_address(spark, root), posixpath.basename(scratch), f"{RETIRED}/{job}")
         part = F.floor((F.col("line_no") - 1) / LINES_PER_PART)
