@@ -39,7 +39,8 @@ def csv_field(value: Column | str) -> Column:
     """A text as a field of a record, quoted only where it must be; null is an empty field."""
     text = F.coalesce(value, F.lit(""))
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(text.rlike('[",\r\n]'), quoted).otherwise(text)
+    has_break = text.contains("\n") | text.contains("\r")
+    return F.when(has_break | text.contains(",") | text.contains('"'), quoted).otherwise(text)
 
 
 def _unquote(field: Column) -> Column:

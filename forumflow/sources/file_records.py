@@ -108,7 +108,11 @@ def _join_quoted(lines: Iterable[bytes]) -> Iterator[bytes]:
     held = []
     for number, line in enumerate(lines):
         line = line if number else line.removeprefix(codecs.BOM_UTF8)
-        if not _CLOSED_LINE.fullmatch(b'"' + line if held else line):
+        # Only a quote can open or close a field, and most lines of a long text have none.
+        is_open = bool(held)
+        if b'"' in line:
+            is_open = not _CLOSED_LINE.fullmatch(b'"' + line if held else line)
+        if is_open:
             held.append(line)
         elif held or line.strip(b"\n"):
             yield b"".join([*held, line])

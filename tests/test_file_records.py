@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import codecs
+from unittest.mock import Mock
 
 from forumflow.sources import file_records
 from forumflow.sources.export_files import file_checksums, read_export_files
@@ -73,3 +74,12 @@ def test_a_long_file_is_handed_on_in_batches(monkeypatch):
     monkeypatch.setattr(file_records, "BATCH_BYTES", 3_000)
     batches = file_records._in_batches(("file", 7_000, n, b"x" * 1_000) for n in range(7))
     assert [batch["record_no"].to_pylist() for batch in batches] == [[0, 1, 2], [3, 4, 5], [6]]
+
+
+def test_only_lines_with_a_quote_are_searched_for_open_fields(monkeypatch):
+    pattern = Mock(wraps=file_records._CLOSED_LINE)
+    monkeypatch.setattr(file_records, "_CLOSED_LINE", pattern)
+    long_record = [b'1,"first\n', *[b"more, text\n", b"\n"] * 50, b'last",x\n']
+    records = file_records._join_quoted([b"a,b,c\n", b"\n", *long_record, b"2,plain,y"])
+    assert list(records) == [b"a,b,c\n", b"".join(long_record), b"2,plain,y"]
+    assert pattern.fullmatch.call_count == 2

@@ -64,3 +64,13 @@ def test_deep_nesting_and_stray_end_tags_take_linear_time():
     page = Page("<p>x" * 100_000 + "</div>" * 100_000 + "<a " * 100_000)
     assert len(page.all("p p")) == 99_999
     assert time.process_time() - started < 20
+
+
+def test_the_cells_of_all_rows_are_found_in_one_search_of_the_page():
+    cells = (f'<th class="x">-</th><td class="x">{n}</td>' if n % 3 else "" for n in range(10))
+    page = Page("".join(f"<tr>{row}</tr>" for row in cells))
+    rows = page.all("tr")
+    assert page.first("td.x", rows[0]) is None
+    page._tags = None
+    found = [page.text(page.first("td.x", row)) for row in rows]
+    assert found == [str(n) if n % 3 else "" for n in range(10)]
