@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,10 +28,15 @@ _FATE_FIELDS = ("post_id", "url", "date_text")
 _ITEM = [*RUN_FEED, "page", "pos"]
 
 
+def _crawl_of_all_items(spark: SparkSession, data_dir: str) -> Crawl:
+    return replace(Crawl.load(spark, data_dir, fields=_FATE_FIELDS), keep_unwanted=True)
+
+
 def screened_items(crawl: Crawl) -> DataFrame:
     """One row per raw item of the listed pages, with its ``key`` and why it is dropped, if it is.
 
-    ``fate`` is null on the items that go on to the removal of repeats.
+    ``fate`` is null on the items that go on to the removal of repeats. The crawl must
+    ``keep_unwanted``.
     """
     items = crawl.reader.items(crawl.listed_pages)
     wanted = F.get("wanted", "pos")
@@ -61,7 +68,7 @@ def listing_item_fates(
     The reasons are 'invalid', 'undated', 'outside', 'after_stop', 'no_id' and 'repeat'. Items that
     are faulty rather than unwanted are also written to a quarantine table.
     """
-    screened = screened_items(Crawl.load(spark, data_dir, fields=_FATE_FIELDS))
+    screened = screened_items(_crawl_of_all_items(spark, data_dir))
     # Joined by place, not by key: a place is unique however often a post repeats.
     # Spark would size this side by the compressed pages and might broadcast it; the hint says no.
     kept = _kept_items(screened).withColumn("if_first", F.lit("kept")).hint("merge")
@@ -76,7 +83,7 @@ def listing_item_fates(
 
 def record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and feed, the pages and items read and the records before and after deduplication."""
-    crawl = Crawl.load(spark, data_dir, fields=_FATE_FIELDS)
+    crawl = _crawl_of_all_items(spark, data_dir)
     read = crawl.listed_pages.groupBy(*RUN_FEED).agg(
         F.count("*").alias("pages"),
         F.sum("raw_rows").alias("items"),
@@ -107,7 +114,7 @@ def page_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cutoff_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wanted posts that a run lost by stopping early, and whether another run has them."""
-    screened = screened_items(Crawl.load(spark, data_dir, fields=_FATE_FIELDS))
+    screened = screened_items(_crawl_of_all_items(spark, data_dir))
     is_collected, is_cut = F.col("fate").isNull(), F.col("fate") == "after_stop"
     per_run = (
         screened.where((is_collected | is_cut) & (F.col("post_id") != ""))
@@ -132,7 +139,7 @@ def undated_post_recovery(
     ``rule`` names the reading: a 'compact' or 'unpadded' date, or a 'relative' one such as "3 hours
     ago", which is counted back from the fetch in the sites' time zone.
     """
-    screened = screened_items(Crawl.load(spark, data_dir, fields=_FATE_FIELDS))
+    screened = screened_items(_crawl_of_all_items(spark, data_dir))
     text = F.col("date_text")
     days = {
         "unpadded": dates.unpadded_date(text),

@@ -10,7 +10,7 @@ that it needs. Response bodies are parsed where they are scanned and never enter
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +20,7 @@ from forumflow.datasets import BOARD, DATASETS, DETAILED, RECORD_FIELDS, Dataset
 from forumflow.operators import paging
 from forumflow.operators.checkpoints import DETAIL_STAGE
 from forumflow.operators.details import DETAIL_FIELDS, detail_passes, merge_detail, post_details
-from forumflow.operators.keyed import first_per_key, stack
+from forumflow.operators.keyed import MAX_BROADCAST_ROWS, first_per_key, stack
 from forumflow.operators.listings import ListingReader
 from forumflow.operators.ordered import Ordering, number_block, with_row_number
 from forumflow.operators.paging import RUN_FEED
@@ -45,6 +45,7 @@ class Crawl:
     beyond its page count. Without ``read_listings``, the records are only those saved in the
     checkpoints. Without ``read_details``, no record is completed from its detail page.
     If ``choose`` is given, it picks the ``chosen_records``, and only their details are parsed.
+    With ``keep_unwanted``, the ``pages`` also tell of the posts outside their run's window.
     """
 
     responses: DataFrame
@@ -57,6 +58,7 @@ class Crawl:
     read_listings: bool = True
     read_details: bool = True
     choose: Callable[[DataFrame], DataFrame] | None = None
+    keep_unwanted: bool = False
 
     @classmethod
     def load(
@@ -92,7 +94,7 @@ class Crawl:
         """The accepted pages of ``run_feeds``, with ``raw_rows``, ``hits`` and the run's settings.
 
         The array ``wanted`` says for each item whether it lies in the run's window. Only those that
-        do keep their long texts.
+        do keep their long texts, and without ``keep_unwanted`` the others may be null.
         """
         settings = self.run_feeds.select(
             *RUN_FEED,
@@ -107,7 +109,7 @@ class Crawl:
             "stage",
             "last_page",
         )
-        pages = self.reader.accepted_pages(self.responses).join(settings, [*RUN_FEED, "dataset"])
+        pages = self._accepted_pages().join(settings, [*RUN_FEED, "dataset"])
         wanted = F.transform("items", lambda item: is_wanted(item["date_text"]))
         is_new = (
             F.col("stage").isNull() | (~_merging_details() & (F.col("page") > F.col("last_page")))
@@ -217,6 +219,20 @@ class Crawl:
         records, seen = stage_measured(self.chosen_records, "records", needy=needy)
         return records, seen["needy"]
 
+    def _accepted_pages(self) -> DataFrame:
+        """The parsed pages, as far as possible without the posts that their runs do not want.
+
+        While the windows can be broadcast, those posts are neither cleaned nor shuffled. A run that
+        is listed with several windows keeps all of its posts here.
+        """
+        if self.keep_unwanted or self.runs.count() > MAX_BROADCAST_ROWS:
+            return self.reader.accepted_pages(self.responses)
+        listed = self.run_feeds.groupBy("run_id").agg(F.collect_set(F.struct(*WINDOW)).alias("all"))
+        windows = listed.where(F.array_size("all") == 1).select("run_id", F.inline("all"))
+        reader = replace(self.reader, date_test=lambda text: F.isnull("mode") | is_wanted(text))
+        responses = self.responses.join(F.broadcast(windows), "run_id", "left")
+        return reader.accepted_pages(responses).drop(*WINDOW)
+
     def _saved_records(self) -> DataFrame:
         unplaced = dict.fromkeys(("feed_rank", "feed_id", "page"), F.lit(None).cast("int"))
         saved = self.saved.join(self._runs.where(is_valid()), "checkpoint_id")

@@ -2,6 +2,7 @@
 
 Reading a page gives a struct of ``is_page``, ``declared_pages`` and ``items``, which has a record
 for each raw item or null where the item is no post. Fields that a dataset lacks are ''.
+With a ``date_test``, a post whose date text does not pass is null too, and is read no further.
 """
 
 from __future__ import annotations
@@ -26,11 +27,16 @@ Reader = Callable[[Column], Column]
 
 
 def _records(
-    items: Column, is_post: Reader, readers: Mapping[str, Reader], fields: Sequence[str]
+    items: Column,
+    is_post: Reader,
+    readers: Mapping[str, Reader],
+    fields: Sequence[str],
+    date_test: Reader | None,
 ) -> Column:
     def record(item: Column) -> Column:
         values = {name: readers[name](item) if name in readers else F.lit("") for name in fields}
-        return F.when(is_post(item), F.struct(*aliased(values)))
+        is_due = date_test(readers["date_text"](item)) if date_test else F.lit(True)
+        return F.when(is_due & is_post(item), F.struct(*aliased(values)))
 
     return F.transform(items, record)
 
@@ -61,7 +67,9 @@ class JsonLayout:
     fields: Mapping[str, Members]
     requirement: Members | None = None
 
-    def read_page(self, body: Column, fields: Sequence[str]) -> Column:
+    def read_page(
+        self, body: Column, fields: Sequence[str], date_test: Reader | None = None
+    ) -> Column:
         """The page in a body, converting only what the fields need; null unless it is JSON."""
         needs = filter(None, [self.requirement, *map(self.fields.get, fields)])
         schema = f"{self.size_key} {V.ANY}, {self.items_key} array<struct<{_declare(*needs)}>>"
@@ -72,7 +80,7 @@ class JsonLayout:
             parts = [
                 page.isNotNull().alias("is_page"),
                 self.pages_for_size(page[self.size_key], items).alias("declared_pages"),
-                _records(items, self.requirement or F.isnotnull, self.fields, fields)
+                _records(items, self.requirement or F.isnotnull, self.fields, fields, date_test)
                 .alias("items"),
             ]
             return F.when(document.isNotNull(), F.struct(*parts))
@@ -166,7 +174,9 @@ JSON_LAYOUTS = {
 }
 
 
-def read_board_page(cells: Column, fields: Sequence[str]) -> Column:
+def read_board_page(
+    cells: Column, fields: Sequence[str], date_test: Reader | None = None
+) -> Column:
     """The page in the ``listing_cells`` of a board listing."""
     readers = {
         "post_id": _board_post_id,
@@ -182,7 +192,7 @@ def read_board_page(cells: Column, fields: Sequence[str]) -> Column:
         parts = [
             F.lit(True).alias("is_page"),
             F.array_max(F.transform(page["pager_links"], _linked_page)).alias("declared_pages"),
-            _records(page["rows"], _is_board_post, readers, fields).alias("items"),
+            _records(page["rows"], _is_board_post, readers, fields, date_test).alias("items"),
         ]
         return F.struct(*parts)
 

@@ -34,10 +34,13 @@ class ListingReader:
     """Reads some fields of the listings of some datasets.
 
     Spark cannot prune the fields of records that sit in an array, so a job names those it needs.
+    With a ``date_test``, which may read the page's columns, only the items whose date text passes
+    count as posts.
     """
 
     datasets: Sequence[Dataset] = DATASETS
     fields: Sequence[str] = RECORD_FIELDS
+    date_test: Callable[[Column], Column] | None = None
 
     def loaded_pages(self, responses: DataFrame) -> DataFrame:
         """Every distinct listing response with status 200, parsed. Works on a stream too."""
@@ -64,17 +67,17 @@ class ListingReader:
         def read_page(dataset: Dataset) -> Column:
             if dataset is BOARD:
                 cells = listing_cells(F.when(kind == BOARD.listing_kind, body))
-                return read_board_page(cells, self._item_fields)
-            return JSON_LAYOUTS[dataset].read_page(body, self._item_fields)
+                return read_board_page(cells, self._item_fields, self.date_test)
+            return JSON_LAYOUTS[dataset].read_page(body, self._item_fields, self.date_test)
 
         parts = {
-            "dataset": by_kind(lambda dataset: dataset.name),
             "readable": content.isNotNull(),
             "is_page": content["is_page"],
             "declared_pages": content["declared_pages"],
             "items": F.coalesce(content["items"], F.array()),
         }
-        parsed = responses.withColumn("page_content", by_kind(read_page))
+        named = responses.withColumn("dataset", by_kind(lambda dataset: dataset.name))
+        parsed = named.withColumn("page_content", by_kind(read_page))
         return parsed.withColumns(parts).drop("url", "body", "page_content")
 
     def records(self, pages: DataFrame) -> DataFrame:
