@@ -15,9 +15,14 @@ RELATIVE_PHRASES = {"분 전": 1, "시간 전": 60, "일 전": 1440, "방금": 0
 _ISO_INSTANT = r"\A\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:?\d\d)?)?\z"
 
 
+def _first_match(text: Column | str, pattern: str) -> Column:
+    """Null if there is none. An empty text would cost the cast that follows an exception."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), 0), 0)
+
+
 def _first_date(text: Column | str, pattern: str) -> Column:
     """The date in the eight digits of a pattern's first match; null unless it is a real day."""
-    packed = F.translate(F.regexp_extract(text, pattern, 0), "-./", "")
+    packed = F.translate(_first_match(text, pattern), "-./", "")
     return F.regexp_replace(packed, r"\A(?!0000)(....)(..)(..)", "$1-$2-$3").try_cast("date")
 
 
@@ -38,7 +43,7 @@ def exact_date(text: Column | str) -> Column:
 
 def inferred_year(text: Column, crawl_year: Column) -> Column:
     """The first 20YY in a text; else the year of the crawl if the text is a relative date."""
-    written = F.regexp_extract(text, r"20\d\d", 0).try_cast("int")
+    written = _first_match(text, r"20\d\d").try_cast("int")
     return F.coalesce(written, F.when(text.rlike("|".join(RELATIVE_PHRASES)), crawl_year))
 
 

@@ -47,7 +47,9 @@ def is_digits(text: Column) -> Column:
 
 def to_count(text: Column | str) -> Column:
     """The number that a text of 1 to 18 ASCII digits spells; null for any other text."""
-    return F.regexp_extract(text, r"\A[0-9]{1,18}\z", 0).try_cast("bigint")
+    # A cast that fails costs an exception even where it gives null, and many counters are blank.
+    text = F.col(text) if isinstance(text, str) else text
+    return F.when(text.rlike(r"\A[0-9]{1,18}\z"), text.try_cast("bigint"))
 
 
 def tokens(text: Column | str) -> Column:

@@ -35,6 +35,14 @@ def test_digits_and_counts(check):
     check(text.to_count, {"007": 7, "9" * 18: 10**18 - 1, "9" * 19: None, "-3": None, "3\n": None})
 
 
+def test_blank_counters_and_dates_cost_no_failed_cast(check, monkeypatch):
+    column = type(F.col("given"))
+    monkeypatch.setattr(column, "try_cast", column.cast)
+    check(text.to_count, {"12": 12, "": None, "1.2k": None, "9" * 19: None})
+    check(dates.loose_date, {"2026.01.05 2026.02.06": date(2026, 1, 5), "": None, "3분 전": None})
+    check(lambda given: dates.inferred_year(given, F.lit(2026)), {"3분 전": 2026, "": None})
+
+
 def test_words_are_split_before_they_are_lower_cased(check):
     check(text.words, {"AI는 x²_b2": ["ai는", "x", "b2"], "İş": ["i̇ş"], "?!": [], None: []})
 
